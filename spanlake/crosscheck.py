@@ -16,22 +16,25 @@ _INSTANT = r"""(CASE WHEN regexp_full_match(TEXT,
         INTERVAL 0 HOUR) END)"""
 
 
-def statements() -> dict[str, str]:
-    """Each query's complete statement, by the query's name."""
-    shared = {path.stem: path.read_text() for path in _ROOT.glob("sql/*.sql")}
-    return {path.stem: _complete(path.read_text(), shared) for path in sorted(_ROOT.glob("*/sql/*.sql"))}
+def stated_queries() -> list[str]:
+    """The names of the queries whose result SQL can state."""
+    return sorted(path.stem for path in _ROOT.glob("*/sql/*.sql"))
 
 
-def _complete(statement: str, shared: dict[str, str]) -> str:
-    used = {}
+def statement(query: str) -> str:
+    """A query's statement, preceded by the shared relations that it selects from."""
+    (path,) = _ROOT.glob(f"*/sql/{query}.sql")
+    shared = {}
 
-    def include(text: str) -> None:
+    def include_relations(text: str) -> str:
         for name in re.findall(r"(?:FROM|JOIN) (\w+)", text):
-            if name in shared and name not in used:
-                include(shared[name])
-                used[name] = f"{name} AS (\n{shared[name]})"
-
-    include(statement)
-    if used:
-        statement = f"WITH {',\n'.join(used.values())}\nSELECT * FROM (\n{statement})"
-    return re.sub(r"\binstant\(([\w.]+)\)", lambda call: _INSTANT.replace("TEXT", call[1]), statement)
+            relation = _ROOT / "sql" / f"{name}.sql"
+            if name not in shared and relation.exists():
+                definition = include_relations(relation.read_text())
+                shared[name] = f"{name} AS (\n{definition})"
+        return text
+
+    text = include_relations(path.read_text())
+    if shared:
+        text = "WITH " + ",\n".join(shared.values()) + f"\nSELECT * FROM (\n{text})"
+    return re.sub(r"\binstant\(([\w.]+)\)", lambda call: _INSTANT.replace("TEXT", call[1]), text)

@@ -57,6 +57,11 @@ def day_of(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY_SECONDS).cast("int"))
 
 
+def midnight_of(day: Column | str) -> Column:
+    """The instant at which a UTC date begins."""
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * DAY_SECONDS)
+
+
 def hours(count: int) -> Column:
     """An interval of `count` hours to add to a timestamp; 24 of them are not a calendar day."""
     return F.make_interval(hours=F.lit(count))

@@ -35,9 +35,10 @@ def _with_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def train_failure_model(labelled: DataFrame) -> PipelineModel:
-    """Learn from the `train` rows of `labelled_conversations`."""
-    return linear.fit_probability(_with_features(labelled.where(F.col("split") == "train")), _NUMBERS, _SHRINKAGE)
+def train_failure_model(labelled: DataFrame, path: str) -> PipelineModel:
+    """Learn from the `train` rows of `labelled_conversations`, and store the model at `path`."""
+    train = _with_features(labelled.where(F.col("split") == "train"))
+    return linear.fit_probability(train, _NUMBERS, _SHRINKAGE, path)
 
 
 def with_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:

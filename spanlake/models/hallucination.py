@@ -53,9 +53,9 @@ def _with_terms(answers: DataFrame) -> DataFrame:
     return answers.withColumn("terms", F.concat(words, origin))
 
 
-def train_classifier(labelled: DataFrame) -> PipelineModel:
+def train_classifier(labelled: DataFrame, path: str) -> PipelineModel:
     """Learn from the `train` rows of `labelled_answers` which wording and origin go with the label."""
-    return linear.fit_probability(_with_terms(labelled.where(F.col("split") == "train")), [], _SHRINKAGE)
+    return linear.fit_probability(_with_terms(labelled.where(F.col("split") == "train")), [], _SHRINKAGE, path)
 
 
 def classifier_scorer(model: PipelineModel) -> Scorer:

@@ -48,10 +48,10 @@ def _with_features(calls: DataFrame) -> DataFrame:
     )
 
 
-def train_latency_model(calls: DataFrame) -> PipelineModel:
+def train_latency_model(calls: DataFrame, path: str) -> PipelineModel:
     """Fit the logarithm of the duration, on which a model's speed is a summand and outliers are mild."""
     train = _with_features(calls.where(F.col("split") == "train"))
-    return linear.fit_quantity(train.withColumn("target", F.log("duration_ms")), _NUMBERS, _SHRINKAGE)
+    return linear.fit_quantity(train.withColumn("target", F.log("duration_ms")), _NUMBERS, _SHRINKAGE, path)
 
 
 def with_expected_latency(model: PipelineModel, calls: DataFrame) -> DataFrame:

@@ -29,29 +29,33 @@ def _fit(train: DataFrame, numbers: Sequence[str], vocabulary: int, learner: Est
     return Pipeline(stages=[terms, features, learner]).fit(train)
 
 
-def fit_probability(train: DataFrame, numbers: Sequence[str], shrinkage: float) -> PipelineModel:
-    """A logistic regression of the boolean `label`; a constant if `train` lacks one of the classes.
+def _stored(model: PipelineModel, path: str) -> PipelineModel:
+    # A model fresh from training refers to the session through its summary, so tasks cannot be sent it.
+    model.save(path)
+    return PipelineModel.load(path)
+
+
+def fit_probability(train: DataFrame, numbers: Sequence[str], shrinkage: float, path: str) -> PipelineModel:
+    """A logistic regression of the boolean `label`, stored at `path`; a constant given only one class.
 
     `shrinkage` is the precision of a normal prior on the weights, so it fades as the data grows.
     """
     rows, positives = train.agg(F.count("*"), F.count_if("label")).first()
     if positives in (0, rows):
-        return _constant((positives + 0.001) / (rows + 0.002))
+        return _stored(_constant((positives + 0.001) / (rows + 0.002)), path)
     learner = LogisticRegression(
         labelCol="target", regParam=shrinkage / rows, standardization=False, maxIter=50, tol=1e-4
     )
-    return _fit(train.withColumn("target", F.col("label").cast("double")), numbers, 1 << 16, learner)
+    return _stored(_fit(train.withColumn("target", F.col("label").cast("double")), numbers, 1 << 16, learner), path)
 
 
-def fit_quantity(train: DataFrame, numbers: Sequence[str], shrinkage: float) -> PipelineModel:
-    """A ridge regression of `target`, solved in one pass; a constant if the target never varies."""
+def fit_quantity(train: DataFrame, numbers: Sequence[str], shrinkage: float, path: str) -> PipelineModel:
+    """A ridge regression of `target`, solved in one pass and stored at `path`; a constant if it never varies."""
     rows, least, greatest = train.agg(F.count("*"), F.min("target"), F.max("target")).first()
     if least == greatest:
-        return _constant(least or 0.0)
-    learner = LinearRegression(
-        labelCol="target", regParam=shrinkage / rows, standardization=False, solver="normal"
-    )
-    return _fit(train, numbers, 1 << 10, learner)
+        return _stored(_constant(least or 0.0), path)
+    learner = LinearRegression(labelCol="target", regParam=shrinkage / rows, standardization=False, solver="normal")
+    return _stored(_fit(train, numbers, 1 << 10, learner), path)
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

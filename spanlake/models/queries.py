@@ -38,8 +38,7 @@ def hallucination_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Scratch(spark)
     bronze, reviews = (read_input(spark, data_dir, name) for name in ("bronze_events", "span_reviews"))
     answers = work.keep(hallucination.labelled_answers(bronze, reviews).drop("user_message"))
-    model = hallucination.train_classifier(answers)
-    model.save(work.path("model"))
+    model = hallucination.train_classifier(answers, work.path("model"))
     scored = hallucination.classifier_scorer(model)(answers)
     log.info("hallucination AUC: %s", linear.area_under_roc(scored.where(F.col("split") == "test"), "score"))
     return scored.select("event_id", "split", "label", "score")
@@ -49,8 +48,7 @@ def llm_latency_model(spark: SparkSession, data_dir: str, cutoff: datetime = CAL
     """Every successful LLM call's expected duration, and whether it was far slower."""
     work = Scratch(spark)
     calls = work.keep(latency.timed_calls(read_input(spark, data_dir, "bronze_events"), cutoff))
-    model = latency.train_latency_model(calls)
-    model.save(work.path("model"))
+    model = latency.train_latency_model(calls, work.path("model"))
     scored = latency.with_expected_latency(model, calls)
     log.info("latency model: %s", latency.held_out_errors(scored))
     return scored.select("event_id", "split", "duration_ms", "predicted_ms", "is_slow")
@@ -63,8 +61,7 @@ def conversation_failure_model(
     work = Scratch(spark)
     conversations = read_input(spark, data_dir, "silver_conversations")
     labelled = work.keep(failure.labelled_conversations(conversations, cutoff))
-    model = failure.train_failure_model(labelled)
-    model.save(work.path("model"))
+    model = failure.train_failure_model(labelled, work.path("model"))
     scored = failure.with_risk(model, labelled)
     log.info("failure model: %s", failure.held_out_quality(scored))
     return scored.select("trace_id", "split", "label", "risk")

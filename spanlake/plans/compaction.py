@@ -79,5 +79,4 @@ def _take_over(staged: DataFrame, bronze: str) -> None:
     tasks = sizes.agg(F.sum("extra_files")).first()[0] + staged.sparkSession.sparkContext.defaultParallelism
     task = F.pmod(F.hash(*_HOUR) + F.col("_file"), F.lit(tasks)).cast("int")
     merged = zero_padded(staged.repartitionById(tasks, task).drop("_file"))
-    writer = merged.write.format("parquet").option("compression", "gzip").partitionBy(*_HOUR)
-    writers.overwrite_partitions(writer, bronze)
+    writers.write_as_distributed(merged, bronze, _HOUR, "overwrite")

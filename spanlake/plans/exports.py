@@ -44,13 +44,12 @@ def export_jsonl(bronze: DataFrame, path: str) -> None:
     for character in _UNICODE_LINE_BREAKS:
         line = F.replace(line, F.lit(character), F.lit(f"\\u{ord(character):04x}"))
     lines = zero_padded(spans.select(line.alias("json_line"), "arrival.*"))
-    writer = lines.hint("rebalance", *ARRIVAL_COLUMNS).write.format("text")
-    writers.overwrite_partitions(writer.partitionBy(*ARRIVAL_COLUMNS), path)
+    writers.write_partitions(lines, path, ARRIVAL_COLUMNS, "overwrite", options=writers.PLAIN_TEXT)
 
     if earlier:
         outdated = earlier.intersection(files.data_files(spark, path, len(ARRIVAL_COLUMNS)))
         folders = {name.rpartition("/")[0] for name in outdated}
-        writers.write_empty_partitions(lines.select("json_line"), path, folders, "text")
+        writers.write_empty_partitions(lines.select("json_line"), path, folders, writers.PLAIN_TEXT)
 
 
 def read_jsonl(spark: SparkSession, path: str) -> DataFrame:

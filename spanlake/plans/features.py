@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanlake.functions.measures import is_error
-from spanlake.functions.times import DAY_SECONDS, day_of, hour_number
+from spanlake.functions.times import DAY_SECONDS, hour_number
 from spanlake.operators.conversations import started
 from spanlake.operators.ordered import hot_keys, with_preceding
 from spanlake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
@@ -23,7 +23,7 @@ FEATURES = Layout(
         agent_error_rate_prev_hour=DOUBLE,
     ),
     key=("trace_id",),
-    by_day=lambda: day_of("start_ts"),
+    by_time="start_ts",
     rows_can_move=True,
 )
 

@@ -11,7 +11,7 @@ from spanlake.operators.evaluation import counting
 from spanlake.operators.joins import rows_matching
 from spanlake.operators.rollups import by_start_hour, daily_metrics, hourly_metrics
 from spanlake.sources.bronze import Hours
-from spanlake.sources.keyed import KeyedTable, Written, days_holding
+from spanlake.sources.keyed import KeyedTable, Written, extent_of
 from spanlake.sources.pending import PendingWork
 from spanlake.sources.scratch import Scratch
 from spanlake.sources.tables import HOURLY_KEY, Lake
@@ -23,8 +23,10 @@ def _days_of_range(hours: Hours | None) -> Column | None:
 
 def conversations_of(silver: KeyedTable, hours: Hours | None = None) -> DataFrame:
     """The conversations that started in `hours`, with `start_ts` and `hour_bucket`."""
-    rows = by_start_hour(silver.read(_days_of_range(hours)))
-    return rows.where(F.col("hour_bucket").between(hours.first, hours.last)) if hours else rows
+    if not hours:
+        return by_start_hour(silver.read())
+    rows = silver.read(_days_of_range(hours) & F.col("utc_hour").between(hours.first, hours.last))
+    return by_start_hour(rows).where(F.col("hour_bucket").between(hours.first, hours.last))
 
 
 def _counts(written: Written) -> dict[str, int]:
@@ -34,7 +36,7 @@ def _counts(written: Written) -> dict[str, int]:
 def upsert_hourly(silver: KeyedTable, hourly: KeyedTable, hours: Hours | None = None) -> dict[str, int]:
     """Aggregate the conversations that started in `hours` and upsert the hourly rows."""
     with counting(silver.spark) as count:
-        written = hourly.upsert(hourly_metrics(count("loaded", conversations_of(silver, hours))))
+        written = hourly.upsert(hourly_metrics(count("loaded", conversations_of(silver.recover(), hours))))
     return {"loaded": count["loaded"], **_counts(written)}
 
 
@@ -51,7 +53,7 @@ def upsert_late(arrivals: DataFrame, silver: KeyedTable, hourly: KeyedTable) ->
     """
     with Scratch(silver.spark) as scratch:
         groups = scratch.keep(by_start_hour(arrivals).select(*HOURLY_KEY).distinct())
-        members = rows_matching(by_start_hour(silver.read(days_holding(groups, "hour_bucket"))), groups)
+        members = rows_matching(by_start_hour(silver.read(extent_of(groups, "hour_bucket").hours)), groups)
         return hourly.upsert(hourly_metrics(members))
 
 
@@ -60,11 +62,11 @@ def replace_hours(lake: Lake, hours: DataFrame) -> dict[str, dict[str, int]]:
 
     Unlike an upsert, this also removes the groups that no longer have conversations.
     """
-    days = days_holding(hours, "hour_bucket")
-    members = rows_matching(by_start_hour(lake.silver.recover().read(days)), hours)
-    hourly = _counts(lake.hourly.replace(hours, hourly_metrics(members), within=days))
+    extent = extent_of(hours, "hour_bucket")
+    members = rows_matching(by_start_hour(lake.silver.recover().read(extent.hours)), hours)
+    hourly = _counts(lake.hourly.replace(hours, hourly_metrics(members), extent.hours))
     dates = hours.select(day_of("hour_bucket").alias("day_bucket"))
-    daily = _counts(lake.daily.replace(dates, daily_metrics(lake.hourly.read(days))))
+    daily = _counts(lake.daily.replace(dates, daily_metrics(lake.hourly.read(extent.days))))
     return {"hourly": hourly, "daily": daily}
 
 

@@ -150,8 +150,8 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = Scratch(spark).path("bronze")
     spans = read_input(spark, data_dir, "bronze_events")
     mean_hour = spans.groupBy(*ARRIVAL_COLUMNS).count().agg(F.avg("count")).first()[0] or 0
-    deliveries = writers.partitioned(zero_padded(spans), ARRIVAL_COLUMNS)
-    deliveries.option("maxRecordsPerFile", min(int(mean_hour / 3) + 1, 100_000)).save(bronze)
+    small_files = writers.GZIP_PARQUET | {"maxRecordsPerFile": min(int(mean_hour / 3) + 1, 100_000)}
+    writers.write_partitions(zero_padded(spans), bronze, ARRIVAL_COLUMNS, options=small_files)
 
     def file_counts(name: str) -> DataFrame:
         return compaction.file_inventory(spark, bronze).select(*ARRIVAL_COLUMNS, F.col("files").alias(name))

@@ -27,7 +27,7 @@ HOURLY_SKETCHES = Layout(
         latencies=BinaryType(),
     ),
     HOURLY_KEY,
-    by_day=lambda: day_of("hour_bucket"),
+    by_time="hour_bucket",
 )
 
 

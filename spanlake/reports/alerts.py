@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanlake.functions.measures import is_error
-from spanlake.functions.times import hour_number
+from spanlake.functions.times import hour_number, midnight_of
 from spanlake.operators.ordered import run_id
 from spanlake.operators.percentiles import exact_percentiles
 from spanlake.operators.rollups import by_start_day, by_start_hour
@@ -35,7 +35,7 @@ COST_ALERTS = Layout(
         top_agent_name=STRING,
     ),
     key=("customer_id", "day_bucket"),
-    by_day=lambda: F.col("day_bucket"),
+    by_time=lambda: midnight_of("day_bucket"),
 )
 
 

@@ -93,7 +93,7 @@ def append_bronze(rows: DataFrame, path: str, delivery: str | None = None) -> No
     if delivery:
         writers.append_once(zero_padded(rows), path, delivery, ARRIVAL_COLUMNS)
     else:
-        writers.partitioned(zero_padded(rows), ARRIVAL_COLUMNS).mode("append").save(path)
+        writers.write_partitions(zero_padded(rows), path, ARRIVAL_COLUMNS, "append")
 
 
 def flat_span_columns() -> list[str]:

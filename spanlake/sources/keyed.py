@@ -7,12 +7,13 @@ the next one. A table takes one writer at a time.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spanlake.functions.times import day_of
+from spanlake.functions.times import day_of, hour_of
 from spanlake.operators.joins import replace_rows, rows_matching
 from spanlake.schemas import DATE, STRING, TIMESTAMP, record
 from spanlake.sources import files, writers
@@ -32,29 +33,32 @@ class Layout:
 
     by_agent: partition by `agent`, a spelling of `agent_name` that is safe in a path. The exact
         name stays in the files, since a folder cannot tell empty from null or hold any length.
-    by_day: the date to partition by, as `utc_day`.
+    by_time: partition by the day of this timestamp, `utc_day`, and sort the files by its hour,
+        `utc_hour`, so that reading one hour skips the pages of the others.
     rows_can_move: whether a new version of a row may belong in another partition than the old.
     """
 
     columns: StructType
     key: tuple[str, ...]
     by_agent: bool = False
-    by_day: Callable[[], Column] | None = None
+    by_time: Callable[[], Column] | str | None = None
     rows_can_move: bool = False
 
     def __post_init__(self):
         if not self.partition_types:
-            raise ValueError("a keyed table is partitioned by agent, by day or by both")
+            raise ValueError("a keyed table is partitioned by agent, by time or by both")
 
     @property
     def partition_types(self) -> dict:
-        return ({"agent": STRING} if self.by_agent else {}) | (
-            {"utc_day": DATE} if self.by_day else {}
-        )
+        return ({"agent": STRING} if self.by_agent else {}) | ({"utc_day": DATE} if self.by_time else {})
+
+    @property
+    def sort_types(self) -> dict:
+        return {"utc_hour": TIMESTAMP} if self.by_time else {}
 
     @property
     def schema(self) -> StructType:
-        return record(self.columns, processed_at=TIMESTAMP, **self.partition_types)
+        return record(self.columns, processed_at=TIMESTAMP, **self.sort_types, **self.partition_types)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """`rows` with exactly the stored columns, stamped unless they have a `processed_at`."""
@@ -62,20 +66,35 @@ class Layout:
         if self.by_agent:
             safe_name = F.regexp_replace(F.substring("agent_name", 1, 64), r"[^A-Za-z0-9-]", "_")
             values["agent"] = F.nullif(F.lower(safe_name), F.lit(""))
-        if self.by_day:
-            values["utc_day"] = self.by_day()
+        if self.by_time:
+            time = self.by_time() if callable(self.by_time) else self.by_time
+            values |= {"utc_day": day_of(time), "utc_hour": hour_of(time)}
+        absent = F.lit(None)
         return rows.select(
-            *(
-                values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name)
-                for field in self.schema
-            )
+            *(values.get(field.name, absent).cast(field.dataType).alias(field.name) for field in self.schema)
         )
 
 
-def days_holding(rows: DataFrame, time: str) -> Column:
-    """The `utc_day` partitions that the timestamps in `rows` lie in, as literals that prune a scan."""
-    days = rows.select(F.unix_date(day_of(time))).distinct().collect()
-    return F.unix_date("utc_day").isin([day for (day,) in days])
+@dataclass(frozen=True)
+class Extent:
+    """Conditions that prune a table to some whole `days`, or to their `hours` from a first to a last."""
+
+    days: Column
+    hours: Column
+
+
+def extent_of(rows: DataFrame, time: Column | str) -> Extent:
+    """The part of a table that holds every `time` in `rows`, null included. One row per day is fetched."""
+    seconds = F.unix_seconds(hour_of(time))
+    found = rows.groupBy(F.unix_date(day_of(time))).agg(F.min(seconds), F.max(seconds)).collect()
+    dated = [day for day in found if day[0] is not None]
+    undated = F.col("utc_day").isNull() if len(dated) < len(found) else F.lit(False)
+    if not dated:
+        return Extent(undated, undated)
+    numbers, firsts, lasts = zip(*dated)
+    days = F.unix_date("utc_day").isin(*numbers)
+    first, last = (F.timestamp_seconds(F.lit(end)) for end in (min(firsts), max(lasts)))
+    return Extent(undated | days, undated | (days & F.col("utc_hour").between(first, last)))
 
 
 @dataclass(frozen=True)
@@ -98,9 +117,9 @@ class KeyedTable:
         self._staging = PendingWork(spark, f"{path}/_staging")
 
     def read(self, within: Column | None = None) -> DataFrame:
-        """The rows with their partition columns, skipping partitions that are not `within`.
+        """The rows with all stored columns, skipping the days and hours that are not `within`.
 
-        An unpartitioned copy of the table can be read too. It has no partitions to skip.
+        An unpartitioned copy of the table can be read too. It has nothing to skip.
         """
         rows = files.read_parquet(self.spark, self.path, self.layout.schema)
         return rows.where(within) if within is not None and self._has_partitions() else rows
@@ -117,55 +136,47 @@ class KeyedTable:
 
     def create(self, rows: DataFrame) -> "KeyedTable":
         """Fill a new table with `rows`, whose keys the caller knows to be unique."""
-        writers.partitioned(self.layout.conform(rows), self._partition_columns).save(self.path)
+        self._write(self.layout.conform(rows), "errorifexists")
         return self
 
-    def upsert(self, rows: DataFrame) -> Written:
-        """Replace the rows with these keys and insert the others. Null keys match each other."""
-        return self._change(rows, obsolete=None)
+    def upsert(self, rows: DataFrame, within: Column | None = None) -> Written:
+        """Replace the rows with these keys and insert the others. Null keys match each other.
 
-    def delete(self, matching: DataFrame) -> Written:
+        `within` is a condition on `utc_day` and `utc_hour` that all replaced rows are known to
+        meet. It spares searching the rest of the table.
+        """
+        return self._change(rows, None, within)
+
+    def delete(self, matching: DataFrame, within: Column | None = None) -> Written:
         """Delete the rows that agree with a row of `matching` in all of its columns."""
-        return self.replace(matching, files.no_rows(self.spark, self.layout.columns))
+        return self._change(None, matching, within)
 
     def replace(self, matching: DataFrame, rows: DataFrame, within: Column | None = None) -> Written:
-        """Delete the `matching` rows and upsert `rows` in one change.
-
-        `within` is a condition on the partition columns that all matching rows meet. It spares
-        searching the other partitions.
-        """
+        """Delete the `matching` rows and upsert `rows` in one change."""
         return self._change(rows, matching, within)
 
-    def _change(
-        self, rows: DataFrame, obsolete: DataFrame | None, within: Column | None = None
-    ) -> Written:
+    def _change(self, rows: DataFrame | None, obsolete: DataFrame | None, within: Column | None) -> Written:
         self._check_location()
-        self.recover()
+        stored = self.recover().read()
+        searched = stored if within is None else stored.where(within)
         with Scratch(self.spark) as scratch:
-            rows = scratch.keep(self.layout.conform(rows))
-            incoming = self._count_by_folder(rows)
+            rows = stored.limit(0) if rows is None else scratch.keep(self.layout.conform(rows))
+            leaving = [] if obsolete is None else [obsolete]
+            if self.layout.rows_can_move:
+                leaving.append(rows.select(*self.layout.key))
+            incoming = self._incoming_by_folder(rows, [rows_matching(searched, match) for match in leaving])
             count = sum(incoming.values())
+            if not incoming:
+                return Written(0, stored.count)
             if not self._has_partitions():
-                writers.partitioned(rows, self._partition_columns).mode("append").save(self.path)
+                self._write(rows, "append")
                 return Written(count, lambda: count)
 
-            stored = self.read()
-            touched = set(incoming)
-            if self.layout.rows_can_move and count:
-                touched |= self._folders(rows_matching(stored, rows.select(*self.layout.key)))
-            if obsolete is not None:
-                searched = stored if within is None else stored.where(within)
-                touched |= self._folders(
-                    rows_matching(searched.where(~self._folder.isin(touched)), obsolete)
-                )
-            if not touched:
-                return Written(0, stored.count)
-
-            is_touched = self._folder.isin(touched)
+            is_touched = self._folder.isin(list(incoming))
             kept = stored.where(is_touched)
             if obsolete is not None:
                 kept = rows_matching(kept, obsolete, negate=True)
-            rewritten = self._rewrite(touched, replace_rows(kept, rows, self.layout.key))
+            rewritten = self._rewrite(sorted(incoming), replace_rows(kept, rows, self.layout.key))
         return Written(count, lambda: rewritten + stored.where(~is_touched).count())
 
     def _has_partitions(self) -> bool:
@@ -177,40 +188,35 @@ class KeyedTable:
         if not all(name.startswith(own) for name in files.names_in(self.spark, self.path)):
             raise ValueError(f"{self.path} is no table partitioned by {self._partition_columns}")
 
-    def _folders(self, rows: DataFrame) -> set[str]:
-        """The partition folders of `rows`. They number agents times days, whatever the volume."""
-        return {row[0] for row in rows.select(self._folder).distinct().collect()}
-
-    def _count_by_folder(self, rows: DataFrame) -> dict[str, int]:
-        folders = (
-            rows.groupBy(*self.layout.key)
-            .agg(F.count("*").alias("_copies"), F.min(self._folder).alias("_folder"))
-            .groupBy("_folder")
-            .agg(F.count("*"), F.max("_copies"))
-            .collect()
-        )
+    def _incoming_by_folder(self, rows: DataFrame, displaced: list[DataFrame]) -> dict[str, int]:
+        """The number of `rows` for each folder that gains them or loses `displaced` ones.
+
+        Folders number agents times days, whatever the volume.
+        """
+        keys = rows.groupBy(*self.layout.key).agg(F.min(self._folder).alias("_folder"), F.count("*").alias("_copies"))
+        losses = (lost.select(self._folder, F.lit(0)) for lost in displaced)
+        changes = reduce(DataFrame.union, losses, keys.select("_folder", "_copies"))
+        folders = changes.groupBy("_folder").agg(F.sum("_copies"), F.max("_copies")).collect()
         if any(copies > 1 for _, _, copies in folders):
             raise RepeatedKeyError(f"the rows for {self.path} repeat a key {self.layout.key}")
         return {folder: count for folder, count, _ in folders}
 
-    def _rewrite(self, folders: set[str], content: DataFrame) -> int:
+    def _rewrite(self, folders: list[str], content: DataFrame) -> int:
         """Make `content` the rows of `folders`. The staged copy lists the folders in extra rows."""
-        listing = self.spark.range(0, 1, 1, 1).select(
-            F.explode(F.split(F.lit(",".join(sorted(folders))), ",")).alias("_folder")
-        )
+        names = F.split(F.lit(",".join(folders)), ",")
+        listing = self.spark.range(0, 1, 1, 1).select(F.explode(names).alias("_folder"))
         with self._staging.note(content.unionByName(listing, allowMissingColumns=True)) as staged:
-            return self._publish(staged, folders)
-
-    def _publish(self, staged: DataFrame, folders: set[str] | None = None) -> int:
-        if folders is None:
-            folders = {row[0] for row in staged.select("_folder").dropna().collect()}
-        content = staged.where(F.col("_folder").isNull()).drop("_folder")
-        filled = dict(content.groupBy(self._folder).count().collect())
-        if filled:
-            writers.overwrite_partitions(
-                writers.partitioned(content, self._partition_columns), self.path
-            )
-        writers.write_empty_partitions(
-            content.drop(*self._partition_columns), self.path, folders - set(filled)
-        )
-        return sum(filled.values())
+            return self._publish(staged)
+
+    def _publish(self, staged: DataFrame) -> int:
+        is_content = F.col("_folder").isNull()
+        sizes = dict(staged.groupBy(F.coalesce("_folder", self._folder)).agg(F.count_if(is_content)).collect())
+        content = staged.where(is_content).drop("_folder")
+        if any(sizes.values()):
+            self._write(content, "overwrite")
+        emptied = [folder for folder, size in sizes.items() if not size]
+        writers.write_empty_partitions(content.drop(*self._partition_columns), self.path, emptied)
+        return sum(sizes.values())
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        writers.write_partitions(rows, self.path, self._partition_columns, mode, list(self.layout.sort_types))

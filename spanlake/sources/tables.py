@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from spanlake import schemas
-from spanlake.functions.times import day_of, instant
+from spanlake.functions.times import instant
 from spanlake.schemas import record
 from spanlake.sources.bronze import read_bronze
 from spanlake.sources.keyed import KeyedTable, Layout
@@ -19,12 +19,10 @@ SILVER = Layout(
     record(schemas.CONVERSATION, source_partition=schemas.ARRIVAL),
     key=("trace_id",),
     by_agent=True,
-    by_day=lambda: day_of(instant("conversation_start")),
+    by_time=lambda: instant("conversation_start"),
     rows_can_move=True,
 )
-GOLD_HOURLY = Layout(
-    schemas.HOURLY_METRICS, HOURLY_KEY, by_agent=True, by_day=lambda: day_of("hour_bucket")
-)
+GOLD_HOURLY = Layout(schemas.HOURLY_METRICS, HOURLY_KEY, by_agent=True, by_time="hour_bucket")
 GOLD_DAILY = Layout(schemas.DAILY_METRICS, DAILY_KEY, by_agent=True)
 
 INPUT_SCHEMAS = {

@@ -2,14 +2,21 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.session import settings
 from spanlake.sources import files
 from spanlake.sources.scratch import Scratch
 
+GZIP_PARQUET = {"format": "parquet", "compression": "gzip"}
+PLAIN_TEXT = {"format": "text"}
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Creating a file costs the same whatever its size, so small partitions are spread over all cores too.
+_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def folder_name(partition_columns: Sequence[str]) -> Column:
     """The partition folder of a row, such as `agent=x/utc_day=2026-05-01`.
@@ -23,36 +30,42 @@ def folder_name(partition_columns: Sequence[str]) -> Column:
     return F.concat_ws("/", *levels)
 
 
-def partitioned(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrameWriter:
-    """A writer of GZIP Parquet with well-sized files in each partition folder.
+def write_partitions(
+    rows: DataFrame,
+    path: str,
+    partition_columns: Sequence[str],
+    mode: str = "errorifexists",
+    order: Sequence[str] = (),
+    options: dict = GZIP_PARQUET,
+) -> None:
+    """Write well-sized files, sorted by `order`, into the partition folders that `rows` belong in.
 
     Rebalancing gathers a small partition in one task and spreads a large one over many.
     """
     balanced = rows.hint("rebalance", *partition_columns)
-    return balanced.write.format("parquet").option("compression", "gzip").partitionBy(
-        *partition_columns
-    )
+    if order:
+        balanced = balanced.sortWithinPartitions(*partition_columns, *order)
+    with settings(rows.sparkSession, _USE_ALL_CORES if partition_columns else {}):
+        write_as_distributed(balanced, path, partition_columns, mode, options)
 
 
-def overwrite_partitions(writer: DataFrameWriter, path: str) -> None:
-    """Give the partitions that `writer` has rows for their new content, and leave the others."""
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
+def write_as_distributed(
+    rows: DataFrame, path: str, partition_columns: Sequence[str], mode: str, options: dict = GZIP_PARQUET
+) -> None:
+    """Write one file per task and partition. Mode `overwrite` replaces only the partitions with rows."""
+    rows.write.save(path, mode=mode, partitionBy=list(partition_columns), partitionOverwriteMode="dynamic", **options)
 
 
-def write_empty_partitions(
-    like: DataFrame, path: str, folders: Iterable[str], file_format: str = "parquet"
-) -> None:
-    """Complete `overwrite_partitions` for the partitions whose new content is no rows at all.
+def write_empty_partitions(like: DataFrame, path: str, folders: Iterable[str], options: dict = GZIP_PARQUET) -> None:
+    """Complete an overwrite for the partitions whose new content is no rows at all.
 
     Spark would leave their old rows in place. `like` has the columns of the table's files.
     """
     for folder in folders:
-        like.limit(0).write.mode("overwrite").format(file_format).save(f"{path}/{folder}")
+        like.limit(0).write.save(f"{path}/{folder}", mode="overwrite", **options)
 
 
-def append_once(
-    rows: DataFrame, path: str, delivery: str, partition_columns: Sequence[str] = ()
-) -> None:
+def append_once(rows: DataFrame, path: str, delivery: str, partition_columns: Sequence[str] = ()) -> None:
     """Append `rows` to a Parquet table exactly once, however often `delivery` is attempted.
 
     The files are written aside, marked as complete and then moved into the partition folders. A
@@ -67,7 +80,7 @@ def append_once(
             files.move_data_files(spark, f"{receipt}/{name.removesuffix('.complete')}/rows", path, depth)
             return
     attempt = Scratch(spark, receipt, survives_exit=True)
-    partitioned(rows, partition_columns).save(attempt.path("rows"))
+    write_partitions(rows, attempt.path("rows"), partition_columns)
     files.touch(spark, f"{attempt.root}.complete")
     files.move_data_files(spark, attempt.path("rows"), path, depth)
     attempt.close()

@@ -9,7 +9,7 @@ from spanlake.functions.times import HOUR_SECONDS, day_of, hour_number, hours
 from spanlake.models.hallucination import ANSWER_FIELDS, Scorer
 from spanlake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from spanlake.sources import files
-from spanlake.sources.keyed import KeyedTable, Layout, days_holding
+from spanlake.sources.keyed import KeyedTable, Layout, extent_of
 from spanlake.sources.scratch import Scratch
 from spanlake.sources.writers import append_once
 from spanlake.streaming.runtime import Batch, Run
@@ -21,17 +21,17 @@ _WINDOW = record(agent_name=STRING, window_start=TIMESTAMP, window_end=TIMESTAMP
 CALL_WINDOWS = Layout(
     record(_WINDOW, calls=LONG, failed_calls=LONG, last_batch=STRING),
     key=tuple(_WINDOW.names),
-    by_day=lambda: day_of("window_start"),
+    by_time="window_start",
 )
 ERROR_ALERTS = Layout(
     record(_WINDOW, calls=LONG, failed_calls=LONG, failure_rate=DOUBLE),
     key=("agent_name", "window_start"),
-    by_day=lambda: day_of("window_start"),
+    by_time="window_start",
 )
 STALLED_TRACES = Layout(
     record(trace_id=STRING, first_hour=TIMESTAMP, spans_by_deadline=LONG, resolved_hour=TIMESTAMP),
     key=("trace_id",),
-    by_day=lambda: day_of("first_hour"),
+    by_time="first_hour",
 )
 ANSWER_SCORE = record(
     event_id=STRING, trace_id=STRING, agent_name=STRING, model=STRING, start_ts=TIMESTAMP, score=DOUBLE
@@ -56,14 +56,14 @@ def start_error_alerts(
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
             .drop("window")
         )
-        days = days_holding(additions, "window_start")
+        within = extent_of(additions, "window_start").hours
         with Scratch(alerts.spark) as scratch:
-            totals = scratch.keep(added_to_stored(additions, windows, days, batch))
+            totals = scratch.keep(added_to_stored(additions, windows, within, batch))
             windows.upsert(totals)
             alarming = totals.withColumn("failure_rate", F.col("failed_calls") / F.col("calls")).where(
                 (F.col("failed_calls") >= fewest_failures) & (F.col("failure_rate") >= lowest_rate)
             )
-            return alerts.replace(totals.select(*ERROR_ALERTS.key), alarming, within=days).rows
+            return alerts.replace(totals.select(*ERROR_ALERTS.key), alarming, within).rows
 
     failed = F.when(is_kind("llm_call", "tool_call"), has_failed("status")).alias("failed")
     return start_on_new_spans(bronze, ["agent_name", failed], run.part("alerts"), update)

@@ -119,7 +119,7 @@ def stream_hallucination_scoring(
         bronze, reviews = (read_input(spark, data_dir, name) for name in ("bronze_events", "span_reviews"))
         reviewed = bronze.join(reviews, "event_id", "left_semi")
         labelled = work.keep(hallucination.labelled_answers(reviewed, reviews))
-        scorer = hallucination.classifier_scorer(hallucination.train_classifier(labelled))
+        scorer = hallucination.classifier_scorer(hallucination.train_classifier(labelled, work.path("model")))
     finish(alerts.start_answer_scoring(work.stream, scorer, work.path("scores"), work.path("alerts"), work.run))
     scores, raised = (read_parquet(spark, work.path(name), alerts.ANSWER_SCORE) for name in ("scores", "alerts"))
     key = ["event_id", "start_ts"]

@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT *, span_kind = 'conversation' AS is_root, span_kind = 'llm_call' AS is_call,
-        coalesce(start_ts > lag(start_ts) OVER (PARTITION BY trace_id ORDER BY start_ts) + INTERVAL 30 MINUTE, true) AS opens
+        coalesce(start_ts > lag(start_ts) OVER (PARTITION BY trace_id ORDER BY start_ts) + INTERVAL 30 MINUTE, true)
+            AS opens
     FROM live_spans
 )
 SELECT trace_id, min(start_ts) AS session_start, max(start_ts) AS last_start, count(*) AS spans,

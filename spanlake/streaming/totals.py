@@ -10,7 +10,7 @@ from spanlake.operators.joins import join_on, replace_rows
 from spanlake.operators.pricing import with_list_cost
 from spanlake.operators.spans import latest_spans, start_ts
 from spanlake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
-from spanlake.sources.keyed import KeyedTable, Layout, days_holding
+from spanlake.sources.keyed import KeyedTable, Layout, extent_of
 from spanlake.sources.tables import HOURLY_KEY
 from spanlake.streaming.runtime import Batch, Run
 from spanlake.streaming.spans import start_on_new_spans
@@ -26,7 +26,7 @@ LEDGER = Layout(
         last_batch=STRING,
     ),
     key=("customer_id", "arrival_hour"),
-    by_day=lambda: day_of("arrival_hour"),
+    by_time="arrival_hour",
 )
 LIVE_FIGURES = Layout(
     record(
@@ -39,7 +39,7 @@ LIVE_FIGURES = Layout(
         last_batch=STRING,
     ),
     HOURLY_KEY,
-    by_day=lambda: day_of("hour_bucket"),
+    by_time="hour_bucket",
 )
 
 _FIGURES = ("roots", "errors", "tokens")
@@ -107,8 +107,8 @@ def start_live_figures(bronze: DataFrame, figures: KeyedTable, run: Run) -> Stre
     """Keep the live path's count of conversations, errors and tokens per agent, tenant and hour."""
 
     def add(batch: Batch) -> int:
-        days = days_holding(batch.rows, "start_ts")
-        return figures.upsert(added_to_stored(_hourly_figures(batch.rows), figures, days, batch)).rows
+        within = extent_of(batch.rows, "start_ts").hours
+        return figures.upsert(added_to_stored(_hourly_figures(batch.rows), figures, within, batch)).rows
 
     return start_on_new_spans(bronze, _FIGURE_FIELDS, run, add)
 

@@ -9,7 +9,7 @@ trace is ever gathered in one task. Every pass is written to shared storage.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlake.operators.joins import join_on, rows_matching
@@ -19,13 +19,6 @@ NODE = ["trace_id", "span_id"]
 _LINK = ["trace_id", "next_id"]
 
 
-def _keep_measured(scratch: Scratch, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
-    """Store one pass and aggregate it in the same job."""
-    observation = Observation()
-    named = (measure.alias(name) for name, measure in measures.items())
-    return scratch.keep(rows.observe(observation, *named)), observation.get
-
-
 def _as_targets(nodes: DataFrame, *columns: str) -> DataFrame:
     """Nodes keyed by the link that leads to them, with `columns` in a struct `target`."""
     return nodes.select("trace_id", F.col("span_id").alias("next_id"), F.struct(*columns).alias("target"))
@@ -57,8 +50,7 @@ def follow_links(nodes: DataFrame, path: str | None = None) -> DataFrame:
 
     while True:
         jumped = passes[-1].where(~F.col("ended")).join(_as_targets(current(), *jump), _LINK, "left")
-        rows, seen = _keep_measured(
-            scratch,
+        rows, seen = scratch.keep_measured(
             jumped.withColumns(jump).drop("target"),
             unfinished=F.count_if(~F.col("ended")),
             longest=F.max(F.when(F.col("ended"), F.col("steps") + 1)),
@@ -102,8 +94,7 @@ def totals_below(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
                 F.col("received").isNotNull().alias("reached"),
             )
         )
-        linked, seen = _keep_measured(
-            scratch,
+        linked, seen = scratch.keep_measured(
             jumped,
             linked=F.count("*"),
             reached=F.count_if("reached"),
@@ -157,7 +148,7 @@ def shortest_hops(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
             .distinct()
         )
         unseen = rows_matching(longer, reached.select(*pair), negate=True)
-        newest, seen = _keep_measured(scratch, unseen, routes=F.count("*"))
+        newest, seen = scratch.keep_measured(unseen, routes=F.count("*"))
         if not seen["routes"]:
             return reached
         reached = reached.unionByName(newest)

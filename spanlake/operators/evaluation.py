@@ -1,4 +1,4 @@
-"""Doing work once: computing a costly column a single time, and counting rows in passing."""
+"""Doing work once: computing costly columns and rows a single time, and counting rows in passing."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -24,6 +24,15 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, held by the executors inside a `with` block. What one of them loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class RowCounter:
     """Counts rows at several points of a plan during the one action that runs it."""
 

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from spanlake.schemas import ARRIVAL_COLUMNS, BRONZE
 from spanlake.sources import writers
-from spanlake.sources.bronze import Hours, between_partitions, read_bronze, zero_padded
-from spanlake.sources.pending import PendingWork
-from spanlake.sources.scratch import Scratch
+from spanlake.sources.bronze import Hours, between_partitions, zero_padded
+from spanlake.sources.pending import Note, unfinished_notes
 
 TARGET_FILE_BYTES = 64 * 1024 * 1024
 
@@ -38,17 +37,18 @@ def compact_bronze(
     The rows are staged and counted before any partition is overwritten, and a run that stops while
     overwriting is completed by the next. Only compact `hours` that receive no more deliveries.
     """
-    staging = PendingWork(spark, f"{bronze}/_compaction")
-    for staged in staging.left_over():
-        _take_over(staged, bronze)
+    notes = f"{bronze}/_compaction"
+    for folder in unfinished_notes(spark, notes):
+        _take_over(spark, folder, bronze)
 
     inventory = file_inventory(spark, bronze)
     if hours:
         inventory = inventory.where(between_partitions(*hours.partitions))
     wanted = F.greatest(F.round(F.col("bytes") / target_bytes), F.lit(1)).cast("int")
-    with Scratch(spark) as scratch:
-        plan = scratch.keep(inventory.withColumn("_files", wanted).where("_files < files"))
-        folders = [row[0] for row in plan.select(writers.folder_name(_HOUR)).collect()]
+    with Note(spark, notes) as note:
+        fragmented = inventory.withColumn("_files", wanted).where("_files < files")
+        plan, planned = note.keep_measured(fragmented, "plan", folders=F.collect_set(writers.folder_name(_HOUR)))
+        folders = list(planned["folders"])
         if not folders:
             return {"hours": 0, "rows": 0}
         # Merging the files' own schemas keeps the fields that later schema versions added.
@@ -59,10 +59,10 @@ def compact_bronze(
             .join(plan.select(*_HOUR, "_files"), _HOUR)
             .select(*rows.columns, F.pmod("_file", "_files").alias("_file"))
         )
-        with staging.note(assigned, check=lambda staged: _check_counts(staged, plan)) as staged:
-            _take_over(staged, bronze)
-            stored = read_bronze(spark, bronze).where(writers.folder_name(_HOUR).isin(folders))
-            return {"hours": len(folders), "rows": _check_counts(stored, plan)}
+        total = _check_counts(note.keep(assigned, "rows"), plan)
+        note.commit()
+        _take_over(spark, note.root, bronze)
+    return {"hours": len(folders), "rows": total}
 
 
 def _check_counts(rows: DataFrame, plan: DataFrame) -> int:
@@ -73,10 +73,10 @@ def _check_counts(rows: DataFrame, plan: DataFrame) -> int:
     return total
 
 
-def _take_over(staged: DataFrame, bronze: str) -> None:
+def _take_over(spark: SparkSession, note: str, bronze: str) -> None:
     """Overwrite the staged hours. The files of one hour go to different tasks."""
-    sizes = staged.groupBy(*_HOUR).agg(F.max("_file").alias("extra_files"))
-    tasks = sizes.agg(F.sum("extra_files")).first()[0] + staged.sparkSession.sparkContext.defaultParallelism
+    staged, plan = (spark.read.parquet(f"{note}/{name}") for name in ("rows", "plan"))
+    tasks = plan.agg(F.sum("_files")).first()[0]
     task = F.pmod(F.hash(*_HOUR) + F.col("_file"), F.lit(tasks)).cast("int")
     merged = zero_padded(staged.repartitionById(tasks, task).drop("_file"))
     writers.write_as_distributed(merged, bronze, _HOUR, "overwrite")

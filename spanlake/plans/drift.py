@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spanlake.functions.json_text import json_type
+from spanlake.functions.json_text import outline
 from spanlake.operators.evaluation import with_column_once
 from spanlake.operators.requests import validate_requests
 from spanlake.schemas import SPAN
+from spanlake.session import settings
 from spanlake.sources.scratch import materialize
 
 _JSON_TYPES = {
@@ -20,6 +21,9 @@ _JSON_TYPES = {
     "struct": "object",
 }
 
+# Standard JSON may repeat a key. As in conversion, the last value counts.
+_ALLOW_REPEATED_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 
 def expected_types(schema: StructType) -> dict[str, str]:
     """The JSON type of every field path of `schema`."""
@@ -40,32 +44,49 @@ def _members(value: Column | str, parent: str | None = None) -> Column:
     return F.coalesce(F.map_entries(members), F.array())
 
 
+def _json_type(variant_type: Column) -> Column:
+    return (
+        F.when(variant_type.isin("STRING", "BOOLEAN"), F.lower(variant_type))
+        .when(variant_type.startswith("OBJECT"), "object")
+        .when(variant_type.startswith("ARRAY"), "array")
+        .when(variant_type == "BIGINT", "integer")
+        .otherwise("number")
+    )
+
+
+def _observed_fields(requests: DataFrame, parents: list[str]) -> DataFrame:
+    """How often and when each field path had each JSON type.
+
+    Requests are counted by outline first, and only the outlines are taken apart into fields.
+    """
+    times = F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+    outlines = (
+        validate_requests(requests)
+        .where(F.col("outcome") == "accepted")
+        .withColumns({"first_seen": F.col("received_at"), "last_seen": F.col("received_at")})
+        .groupBy(outline("text").alias("outline"))
+        .agg(F.count("*").alias("requests"), *times)
+    )
+    entries = F.concat(_members("document"), *(_members("document", parent) for parent in parents))
+    return (
+        with_column_once(outlines, "document", F.try_parse_json("outline"))
+        .select("requests", "first_seen", "last_seen", F.inline(entries))
+        .where(~F.is_variant_null("value"))
+        .groupBy(F.col("key").alias("field_path"), _json_type(F.schema_of_variant("value")).alias("observed_type"))
+        .agg(F.sum("requests").alias("requests"), *times)
+    )
+
+
 def find_drift(requests: DataFrame, schema: StructType = SPAN) -> DataFrame:
     """One row per field path and JSON type in accepted requests, and per path that none has.
 
     `drift` is `ok`, `added`, `retyped` or `missing`. Every request is looked at, not a sample, so
     the first one with a new field shows.
     """
-    expected = expected_types(schema)
+    spark = requests.sparkSession
     parents = [field.name for field in schema if isinstance(field.dataType, StructType)]
-    entries = F.concat(_members("document"), *(_members("document", parent) for parent in parents))
-    values = (
-        validate_requests(requests)
-        .where(F.col("outcome") == "accepted")
-        .select("received_at", F.inline(entries))
-    )
-    observed = (
-        with_column_once(values, "observed_type", json_type("value"))
-        .where(F.col("observed_type") != "null")
-        .groupBy(F.col("key").alias("field_path"), "observed_type")
-        .agg(
-            F.count("*").alias("requests"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-        )
-    )
-    types = F.create_map(*(F.lit(part) for pair in expected.items() for part in pair))
-    declared = requests.sparkSession.range(1).select(F.explode(types).alias("field_path", "expected_type"))
+    types = F.create_map(*(F.lit(part) for pair in expected_types(schema).items() for part in pair))
+    declared = spark.range(0, 1, 1, 1).select(F.explode(types).alias("field_path", "expected_type"))
     seen, wanted = F.col("observed_type"), F.col("expected_type")
     drift = (
         F.when(seen.isNull(), "missing")
@@ -73,19 +94,14 @@ def find_drift(requests: DataFrame, schema: StructType = SPAN) -> DataFrame:
         .when((seen == wanted) | ((seen == "integer") & (wanted == "number")), "ok")
         .otherwise("retyped")
     )
-    return observed.join(declared, "field_path", "full").select(
-        "field_path",
-        seen,
-        wanted,
-        drift.alias("drift"),
-        F.zeroifnull("requests").alias("requests"),
-        "first_seen",
-        "last_seen",
-    )
+    columns = [seen, wanted, drift.alias("drift"), F.zeroifnull("requests").alias("requests")]
+    with settings(spark, _ALLOW_REPEATED_KEYS):
+        compared = _observed_fields(requests, parents).join(declared, "field_path", "full")
+        return materialize(compared.select("field_path", *columns, "first_seen", "last_seen"))
 
 
 def log_drift(requests: DataFrame, log: str, schema: StructType = SPAN) -> DataFrame:
     """Append the findings to the drift log and return them. The schema itself is never changed."""
-    findings = materialize(find_drift(requests, schema))
+    findings = find_drift(requests, schema)
     findings.withColumn("checked_at", F.current_timestamp()).write.mode("append").parquet(log)
     return findings

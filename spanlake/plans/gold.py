@@ -12,7 +12,7 @@ from spanlake.operators.joins import rows_matching
 from spanlake.operators.rollups import by_start_hour, daily_metrics, hourly_metrics
 from spanlake.sources.bronze import Hours
 from spanlake.sources.keyed import KeyedTable, Written, extent_of
-from spanlake.sources.pending import PendingWork
+from spanlake.sources.pending import Note, unfinished_notes
 from spanlake.sources.scratch import Scratch
 from spanlake.sources.tables import HOURLY_KEY, Lake
 
@@ -79,10 +79,12 @@ def following_silver(lake: Lake, changing: DataFrame) -> Iterator[dict]:
     stops in between leaves the note, and the next run refreshes those hours first. Yields a
     dictionary that receives the Gold row counts.
     """
-    stale_hours = PendingWork(lake.spark, f"{lake.hourly.path}/_stale_hours")
-    for hours in stale_hours.left_over():
-        replace_hours(lake, hours)
+    notes = f"{lake.hourly.path}/_stale_hours"
+    for folder in unfinished_notes(lake.spark, notes):
+        replace_hours(lake, lake.spark.read.parquet(f"{folder}/hours"))
     counts = {}
-    with stale_hours.note(by_start_hour(changing).select("hour_bucket").distinct()) as hours:
+    with Note(lake.spark, notes) as note:
+        hours = note.keep(by_start_hour(changing).select("hour_bucket").distinct(), "hours")
+        note.commit()
         yield counts
         counts |= replace_hours(lake, hours)

@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, StructType
 
 from spanlake.functions.measures import total
 from spanlake.functions.times import arrival_columns, instant
+from spanlake.operators.evaluation import cached
 from spanlake.operators.requests import (
     convert_requests,
     delivered_spans,
@@ -100,11 +101,8 @@ def land_requests(
 
     Bodies are parsed once. Repeating a `delivery` adds nothing to either place.
     """
-    converted = convert_requests(requests, version.span).withColumns(
-        {"body": F.when(~is_delivered(), F.col("body")), "span": F.when(is_delivered(), F.col("span"))}
-    )
-    with Scratch(requests.sparkSession) as scratch:
-        converted = scratch.keep(converted)
+    body = F.when(~is_delivered(), F.col("body"))
+    with cached(convert_requests(requests, version.span).withColumn("body", body)) as converted:
         spans = delivered_spans(converted).withColumn("schema_version", F.lit(version.number))
         append_bronze(spans, bronze, delivery)
         refused = zero_padded(undelivered_requests(converted))

@@ -3,57 +3,44 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlake.functions import json_text
-from spanlake.operators.evaluation import with_column_once
-from spanlake.schemas import ARRIVAL_COLUMNS, SPAN
+from spanlake.functions.json_text import parse_object
+from spanlake.operators.evaluation import cached, with_column_once
+from spanlake.schemas import ARRIVAL_COLUMNS, SPAN, STRING, record
 from spanlake.sources.bronze import append_bronze
 from spanlake.sources.landing import arrival_from_path, stream_lines
-from spanlake.sources.scratch import Scratch
 from spanlake.sources.writers import append_once
 from spanlake.streaming.runtime import Batch, Run, finish
 
-
-def _with_document(lines: DataFrame) -> DataFrame:
-    """Add `document`: the line, parsed, if it is exactly one JSON object."""
-    json_text.allow_repeated_keys(lines.sparkSession)
-    document = F.when(json_text.opens_object("line_text"), json_text.parse_strict("line_text"))
-    return with_column_once(lines, "document", document)
+# Every JSON object fits this schema.
+_ANY_EVENT = record(agent_name=STRING)
 
 
 def convert_lines(lines: DataFrame) -> DataFrame:
     """Each line that is not blank, as a `span` with its arrival hour or with the `reason` it is none."""
-    rows = _with_document(lines.where(F.trim("line_text") != ""))
-    is_object = F.col("document").isNotNull()
-    rows = with_column_once(rows, "span", F.when(is_object, json_text.convert("line_text", SPAN)))
-    reason = (
-        F.when(~is_object, "invalid_json")
-        .when(F.col("span")[json_text.MISFIT].isNotNull(), "conversion_failed")
-        .when(F.exists(F.array(*ARRIVAL_COLUMNS), F.isnull), "no_hour_in_path")
-    )
+    fault = F.when(parse_object("line_text", _ANY_EVENT).isNull(), "invalid_json").otherwise("conversion_failed")
+    lacks_hour = F.exists(F.array(*ARRIVAL_COLUMNS), F.isnull)
     return (
-        rows.withColumns(arrival_from_path("file_path"))
-        .withColumn("reason", reason)
+        with_column_once(lines.where(F.trim("line_text") != ""), "span", parse_object("line_text", SPAN))
+        .withColumns(arrival_from_path("file_path"))
+        .withColumn("reason", F.when(F.col("span").isNull(), fault).when(lacks_hour, "no_hour_in_path"))
         .select(
             "file_path",
             "reason",
             F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
-            F.col("span").dropFields(json_text.MISFIT).alias("span"),
+            "span",
             *ARRIVAL_COLUMNS,
         )
     )
 
 
-def load_landing_files(
-    spark: SparkSession, folder: str, bronze: str, quarantine: str, checkpoint: str
-) -> None:
+def load_landing_files(spark: SparkSession, folder: str, bronze: str, quarantine: str, checkpoint: str) -> None:
     """Load the files below `folder` that no earlier load with this `checkpoint` has seen.
 
     A file is read once, so it must be complete when it appears in the folder.
     """
 
     def deliver(batch: Batch) -> None:
-        with Scratch(batch.rows.sparkSession) as scratch:
-            lines = scratch.keep(convert_lines(batch.rows))
+        with cached(convert_lines(batch.rows)) as lines:
             fits = F.col("reason").isNull()
             append_bronze(lines.where(fits).select("span.*", *ARRIVAL_COLUMNS), bronze, batch.name)
             misfits = lines.where(~fits).select("file_path", "line_text", "reason")
@@ -65,8 +52,8 @@ def load_landing_files(
 def events_by_agent(lines: DataFrame) -> DataFrame:
     """How many events, in how many files, each agent wrote: a quick check of a client run."""
     return (
-        _with_document(lines)
-        .where(F.col("document").isNotNull())
-        .groupBy(json_text.member("document", "agent_name", "string").alias("agent_name"))
+        with_column_once(lines, "event", parse_object("line_text", _ANY_EVENT))
+        .where(F.col("event").isNotNull())
+        .groupBy("event.agent_name")
         .agg(F.count("*").alias("events"), F.count_distinct("file_path").alias("files"))
     )

@@ -5,20 +5,26 @@ That is not atomic, so the new content is staged first and a run that stops midw
 the next one. A table takes one writer at a time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanlake.functions.times import day_of, hour_of
-from spanlake.operators.joins import replace_rows, rows_matching
+from spanlake.operators.evaluation import counting
+from spanlake.operators.joins import rows_matching
 from spanlake.schemas import DATE, STRING, TIMESTAMP, record
 from spanlake.sources import files, writers
-from spanlake.sources.pending import PendingWork
-from spanlake.sources.scratch import Scratch
+from spanlake.sources.pending import Note, unfinished_notes
+
+_REPEATED_KEY = "the source of an upsert repeats a key"
 
 
 class RepeatedKeyError(ValueError):
@@ -62,17 +68,15 @@ class Layout:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """`rows` with exactly the stored columns, stamped unless they have a `processed_at`."""
-        values = {"processed_at": F.current_timestamp()} | {name: F.col(name) for name in rows.columns}
+        derived = {} if "processed_at" in rows.columns else {"processed_at": F.current_timestamp()}
         if self.by_agent:
             safe_name = F.regexp_replace(F.substring("agent_name", 1, 64), r"[^A-Za-z0-9-]", "_")
-            values["agent"] = F.nullif(F.lower(safe_name), F.lit(""))
+            derived["agent"] = F.when(F.col("agent_name") != "", F.lower(safe_name))
         if self.by_time:
             time = self.by_time() if callable(self.by_time) else self.by_time
-            values |= {"utc_day": day_of(time), "utc_hour": hour_of(time)}
-        absent = F.lit(None)
-        return rows.select(
-            *(values.get(field.name, absent).cast(field.dataType).alias(field.name) for field in self.schema)
-        )
+            rows = rows.withColumn("utc_hour", hour_of(time))
+            derived["utc_day"] = day_of("utc_hour")
+        return rows.withColumns(derived).to(self.schema)
 
 
 @dataclass(frozen=True)
@@ -114,7 +118,7 @@ class KeyedTable:
         self.layout = layout
         self._partition_columns = list(layout.partition_types)
         self._folder = writers.folder_name(self._partition_columns)
-        self._staging = PendingWork(spark, f"{path}/_staging")
+        self._staging = f"{path}/_staging"
 
     def read(self, within: Column | None = None) -> DataFrame:
         """The rows with all stored columns, skipping the days and hours that are not `within`.
@@ -130,8 +134,8 @@ class KeyedTable:
 
     def recover(self) -> "KeyedTable":
         """Complete the change of a stopped run. Jobs that write call this before they read."""
-        for staged in self._staging.left_over():
-            self._publish(staged)
+        for note in unfinished_notes(self.spark, self._staging):
+            self._publish(note)
         return self
 
     def create(self, rows: DataFrame) -> "KeyedTable":
@@ -149,35 +153,57 @@ class KeyedTable:
 
     def delete(self, matching: DataFrame, within: Column | None = None) -> Written:
         """Delete the rows that agree with a row of `matching` in all of its columns."""
-        return self._change(None, matching, within)
+        return self._change(files.no_rows(self.spark, self.layout.schema), matching, within)
 
     def replace(self, matching: DataFrame, rows: DataFrame, within: Column | None = None) -> Written:
         """Delete the `matching` rows and upsert `rows` in one change."""
         return self._change(rows, matching, within)
 
-    def _change(self, rows: DataFrame | None, obsolete: DataFrame | None, within: Column | None) -> Written:
+    def _change(self, rows: DataFrame, obsolete: DataFrame | None, within: Column | None) -> Written:
         self._check_location()
-        stored = self.recover().read()
-        searched = stored if within is None else stored.where(within)
-        with Scratch(self.spark) as scratch:
-            rows = stored.limit(0) if rows is None else scratch.keep(self.layout.conform(rows))
-            leaving = [] if obsolete is None else [obsolete]
-            if self.layout.rows_can_move:
-                leaving.append(rows.select(*self.layout.key))
-            incoming = self._incoming_by_folder(rows, [rows_matching(searched, match) for match in leaving])
-            count = sum(incoming.values())
-            if not incoming:
+        if not self.recover()._has_partitions():
+            with self._unique(rows) as unique, counting(self.spark) as count:
+                self._write(count("written", unique), "append")
+            return Written(count["written"], lambda: count["written"])
+
+        stored = self.read()
+        measures = {"rows": F.count("*"), "folders": F.collect_set(self._folder)}
+        with Note(self.spark, self._staging) as note:
+            with self._unique(rows) as unique:
+                incoming, added = note.keep_measured(unique, "incoming", **measures)
+            replaced = incoming.select(*self.layout.key)
+            deleted = [] if obsolete is None else [obsolete]
+            elsewhere = [replaced, *deleted] if self.layout.rows_can_move else deleted
+            searched = stored if within is None else stored.where(within)
+            touched = {*added["folders"], *self._folders_matching(searched, elsewhere)}
+            if not touched:
                 return Written(0, stored.count)
-            if not self._has_partitions():
-                self._write(rows, "append")
-                return Written(count, lambda: count)
 
-            is_touched = self._folder.isin(list(incoming))
-            kept = stored.where(is_touched)
-            if obsolete is not None:
-                kept = rows_matching(kept, obsolete, negate=True)
-            rewritten = self._rewrite(sorted(incoming), replace_rows(kept, rows, self.layout.key))
-        return Written(count, lambda: rewritten + stored.where(~is_touched).count())
+            is_touched = self._folder.isin(sorted(touched))
+            remaining = stored.where(is_touched)
+            for leaving in (replaced, *deleted):
+                remaining = rows_matching(remaining, leaving, negate=True)
+            _, kept = note.keep_measured(remaining, "kept", **measures)
+            for folder in touched.difference(added["folders"], kept["folders"]):
+                files.touch(self.spark, note.path(f"emptied/{quote(folder, safe='')}"))
+            note.commit()
+            self._publish(note.root)
+        return Written(added["rows"], lambda: added["rows"] + kept["rows"] + stored.where(~is_touched).count())
+
+    @contextmanager
+    def _unique(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """`rows` as they are stored. Writing them inside the block fails if they repeat a key.
+
+        Rows that were just aggregated by their key are checked without another shuffle.
+        """
+        copy = F.row_number().over(Window.partitionBy(*self.layout.key).orderBy(*self.layout.key))
+        checked = rows.withColumn("_copy", copy).where(F.assert_true(F.col("_copy") == 1, _REPEATED_KEY).isNull())
+        try:
+            yield self.layout.conform(checked)
+        except (PySparkException, Py4JJavaError) as error:
+            if _REPEATED_KEY in str(error) and "USER_RAISED_EXCEPTION" in str(error):
+                raise RepeatedKeyError(f"the rows for {self.path} repeat a key {self.layout.key}") from error
+            raise
 
     def _has_partitions(self) -> bool:
         return any("=" in name for name in files.names_in(self.spark, self.path))
@@ -188,35 +214,19 @@ class KeyedTable:
         if not all(name.startswith(own) for name in files.names_in(self.spark, self.path)):
             raise ValueError(f"{self.path} is no table partitioned by {self._partition_columns}")
 
-    def _incoming_by_folder(self, rows: DataFrame, displaced: list[DataFrame]) -> dict[str, int]:
-        """The number of `rows` for each folder that gains them or loses `displaced` ones.
-
-        Folders number agents times days, whatever the volume.
-        """
-        keys = rows.groupBy(*self.layout.key).agg(F.min(self._folder).alias("_folder"), F.count("*").alias("_copies"))
-        losses = (lost.select(self._folder, F.lit(0)) for lost in displaced)
-        changes = reduce(DataFrame.union, losses, keys.select("_folder", "_copies"))
-        folders = changes.groupBy("_folder").agg(F.sum("_copies"), F.max("_copies")).collect()
-        if any(copies > 1 for _, _, copies in folders):
-            raise RepeatedKeyError(f"the rows for {self.path} repeat a key {self.layout.key}")
-        return {folder: count for folder, count, _ in folders}
-
-    def _rewrite(self, folders: list[str], content: DataFrame) -> int:
-        """Make `content` the rows of `folders`. The staged copy lists the folders in extra rows."""
-        names = F.split(F.lit(",".join(folders)), ",")
-        listing = self.spark.range(0, 1, 1, 1).select(F.explode(names).alias("_folder"))
-        with self._staging.note(content.unionByName(listing, allowMissingColumns=True)) as staged:
-            return self._publish(staged)
-
-    def _publish(self, staged: DataFrame) -> int:
-        is_content = F.col("_folder").isNull()
-        sizes = dict(staged.groupBy(F.coalesce("_folder", self._folder)).agg(F.count_if(is_content)).collect())
-        content = staged.where(is_content).drop("_folder")
-        if any(sizes.values()):
-            self._write(content, "overwrite")
-        emptied = [folder for folder, size in sizes.items() if not size]
+    def _folders_matching(self, stored: DataFrame, matchings: list[DataFrame]) -> list[str]:
+        """The folders that hold a match. There are at most agents times days, whatever the volume."""
+        found = [rows_matching(stored, matching).select(*self._partition_columns) for matching in matchings]
+        if not found:
+            return []
+        return [row[0] for row in reduce(DataFrame.union, found).distinct().select(self._folder).collect()]
+
+    def _publish(self, note: str) -> None:
+        """Overwrite partitions with the content that was staged for them. This can be repeated."""
+        content = self.spark.read.schema(self.layout.schema).parquet(f"{note}/incoming", f"{note}/kept")
+        self._write(content, "overwrite")
+        emptied = map(unquote, files.names_in(self.spark, f"{note}/emptied"))
         writers.write_empty_partitions(content.drop(*self._partition_columns), self.path, emptied)
-        return sum(sizes.values())
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writers.write_partitions(rows, self.path, self._partition_columns, mode, list(self.layout.sort_types))

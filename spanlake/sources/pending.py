@@ -1,10 +1,9 @@
 """Notes of work in progress, so that the next run can finish what a stopped run began."""
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from spanlake.sources import files
 from spanlake.sources.scratch import Scratch
@@ -12,45 +11,38 @@ from spanlake.sources.scratch import Scratch
 log = logging.getLogger(__name__)
 
 
-class PendingWork:
-    """A folder of notes. A note is a Parquet table that describes a step before it is taken."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    @contextmanager
-    def note(
-        self, rows: DataFrame, check: Callable[[DataFrame], object] | None = None
-    ) -> Iterator[DataFrame]:
-        """Store `rows` and yield them as stored. The note goes away only if the block succeeds.
-
-        If `check` raises on the stored rows, the note never counts.
-        """
-        entry = Scratch(self.spark, self.folder, survives_exit=True)
-        try:
-            rows.write.parquet(entry.path("rows"))
-            stored = self.spark.read.schema(rows.schema).parquet(entry.path("rows"))
-            if check:
-                check(stored)
-        except Exception:
-            entry.close()
-            raise
-        files.touch(self.spark, entry.path("ready"))
-        yield stored
-        files.touch(self.spark, entry.path("finished"))
-        entry.remove(entry.path("ready"))
-        entry.close()
-
-    def left_over(self) -> Iterator[DataFrame]:
-        """Yield each note of a stopped run, and mark it finished once the caller has handled it.
-
-        Another run made these folders, so they are left for the table's owner to clear.
-        """
-        for name in files.names_in(self.spark, self.folder):
-            entry = f"{self.folder}/{name}"
-            markers = files.names_in(self.spark, entry)
-            if "ready" in markers and "finished" not in markers:
-                yield self.spark.read.parquet(f"{entry}/rows")
-                files.touch(self.spark, f"{entry}/finished")
-                log.warning("finished the work of a stopped run; %s is no longer needed", entry)
+class Note(Scratch):
+    """A new folder under `parent` for all that is needed to take a step, or to take it again.
+
+    Fill it, `commit` it and then take the step, inside its `with` block. If the block fails after
+    the commit, the note stays for `unfinished_notes` to find.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, survives_exit=True)
+        self._committed = False
+
+    def commit(self) -> None:
+        """From now on the step is going to be taken, by this run or by the next."""
+        files.touch(self.spark, self.path("committed"))
+        self._committed = True
+
+    def __exit__(self, error_type, *details) -> None:
+        if error_type is None or not self._committed:
+            # The mark goes first, so that a half-removed note is never acted on.
+            self.remove(self.path("committed"))
+            self.close()
+
+
+def unfinished_notes(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield the folder of each note that a stopped run left, and mark it once it has been handled.
+
+    Another run made these folders, so they are left for the table's owner to clear.
+    """
+    for name in files.names_in(spark, parent):
+        folder = f"{parent}/{name}"
+        marks = files.names_in(spark, folder)
+        if "committed" in marks and "finished" not in marks:
+            yield folder
+            files.touch(spark, f"{folder}/finished")
+            log.warning("finished the work of a stopped run; %s is no longer needed", folder)

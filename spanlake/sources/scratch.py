@@ -3,7 +3,7 @@
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from spanlake.sources.files import hadoop_path
 
@@ -38,15 +38,21 @@ class Scratch:
         """A location inside this folder."""
         return f"{self.root}/{name}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Compute `rows` once into a table here and read them from it.
 
         This cuts the lineage, and tells the planner their true size.
         """
-        path = self.path(uuid4().hex)
+        path = self.path(name or uuid4().hex)
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def keep_measured(self, rows: DataFrame, name: str | None = None, /, **measures: Column) -> tuple[DataFrame, dict]:
+        """`keep` the rows, and compute the aggregates `measures` over them in the same job."""
+        observation = Observation()
+        named = (measure.alias(alias) for alias, measure in measures.items())
+        return self.keep(rows.observe(observation, *named), name), observation.get
+
     def remove(self, path: str) -> None:
         """Remove something that was written inside this folder. Any other path is refused."""
         if not path.startswith(f"{self.root}/") or ".." in path[len(self.root) :].split("/"):

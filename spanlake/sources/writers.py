@@ -45,7 +45,7 @@ def write_partitions(
     balanced = rows.hint("rebalance", *partition_columns)
     if order:
         balanced = balanced.sortWithinPartitions(*partition_columns, *order)
-    with settings(rows.sparkSession, _USE_ALL_CORES if partition_columns else {}):
+    with settings(rows.sparkSession, _USE_ALL_CORES):
         write_as_distributed(balanced, path, partition_columns, mode, options)
 
 
@@ -65,7 +65,7 @@ def write_empty_partitions(like: DataFrame, path: str, folders: Iterable[str], o
         like.limit(0).write.save(f"{path}/{folder}", mode="overwrite", **options)
 
 
-def append_once(rows: DataFrame, path: str, delivery: str, partition_columns: Sequence[str] = ()) -> None:
+def append_once(rows: DataFrame, path: str, delivery: str, partition_columns: Sequence[str]) -> None:
     """Append `rows` to a Parquet table exactly once, however often `delivery` is attempted.
 
     The files are written aside, marked as complete and then moved into the partition folders. A

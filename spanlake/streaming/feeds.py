@@ -12,12 +12,12 @@ from spanlake.schemas import ARRIVAL_COLUMNS
 from spanlake.sources import files
 from spanlake.sources.tables import input_path, read_input
 
-_FILE_BYTES = 16 * 1024 * 1024
+# A replayed batch has a file for each core, as far as these bounds on a file's share allow.
+_SMALLEST_FILE_BYTES = 128 * 1024
+_LARGEST_FILE_BYTES = 64 * 1024 * 1024
 
 
-def follow(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
+def follow(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files in `folder` as a stream, oldest first, including those still to come."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -33,23 +33,28 @@ def replay(
     rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(folder)
     # A file stream goes by modification time, which parallel tasks leave in no useful order.
     system, root = files.hadoop_path(spark, folder)
-    now = int(time.time())
+    now = int(time.time() * 1000)
     for age, name in enumerate(reversed(files.data_files(spark, folder))):
-        system.setTimes(root.suffix(f"/{name}"), (now - age) * 1000, -1)
+        system.setTimes(root.suffix(f"/{name}"), now - age, -1)
     return follow(spark, folder, rows.schema, files_per_batch)
 
 
 def arrival_order(table: str) -> list[Column | str]:
     """The order in which the rows of an input table once arrived."""
     return {
-        "ingest_requests": ["received_at", "request_id"],
-        "bronze_events": [*ARRIVAL_COLUMNS, instant("ingested_at").asc_nulls_last(), "event_id"],
-        "silver_conversations": ["processed_at", "trace_id"],
+        "ingest_requests": ["received_at"],
+        "bronze_events": [*ARRIVAL_COLUMNS, instant("ingested_at").asc_nulls_last()],
+        "silver_conversations": ["processed_at"],
     }[table]
 
 
-def replay_input(spark: SparkSession, data_dir: str, table: str, folder: str, batches: int = 3) -> DataFrame:
-    """An input table as a stream in arrival order. A larger table has more files in each batch."""
-    size = files.size_in_bytes(spark, input_path(data_dir, table))
-    files_per_batch = max(1, math.ceil(size / batches / _FILE_BYTES))
-    return replay(read_input(spark, data_dir, table), arrival_order(table), folder, batches, files_per_batch)
+def replay_input(
+    spark: SparkSession, data_dir: str, table: str, folder: str, batches: int, without: Sequence[str] = ()
+) -> DataFrame:
+    """An input table, `without` the columns that a job never reads, as a stream in arrival order."""
+    batch_bytes = files.size_in_bytes(spark, input_path(data_dir, table)) / batches
+    per_core = min(spark.sparkContext.defaultParallelism, batch_bytes / _SMALLEST_FILE_BYTES)
+    files_per_batch = math.ceil(max(1, per_core, batch_bytes / _LARGEST_FILE_BYTES))
+    # The position in the file splits even a flood of identical rows over many tasks.
+    order = [*arrival_order(table), "_metadata.row_index"]
+    return replay(read_input(spark, data_dir, table).drop(*without), order, folder, batches, files_per_batch)

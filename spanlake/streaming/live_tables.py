@@ -7,14 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from spanlake.functions.measures import user_sketch
 from spanlake.functions.times import hours, instant
 from spanlake.operators.conversations import assemble, conversation_part
-from spanlake.operators.evaluation import with_column_once
+from spanlake.operators.evaluation import cached, with_column_once
 from spanlake.operators.rollups import measure_hours
 from spanlake.operators.spans import is_well_formed, last_of, latest_copies
 from spanlake.schemas import REPLAY_WINDOW_HOURS
 from spanlake.sources.files import read_parquet
 from spanlake.sources.keyed import KeyedTable
 from spanlake.sources.scratch import Scratch
-from spanlake.sources.writers import append_once
 from spanlake.streaming.runtime import Batch, Run
 from spanlake.streaming.spans import start_setting_aside
 
@@ -23,25 +22,24 @@ def revise_silver(batch: Batch, silver: KeyedTable, seen: str) -> int:
     """Rebuild the conversations that a batch of Bronze rows touches, and return their number.
 
     No span is too late, so what is needed of each is kept in the narrow table `seen` rather than
-    in streaming state. A correction may move an event to another trace or take a root away, so
-    the traces of all its copies are rebuilt, each from all copies of all its events.
+    in streaming state. A repeated batch only adds copies to it, which change nothing. A correction
+    may move an event to another trace or take a root away, so the traces of all its copies are
+    rebuilt, each from all copies of all its events.
     """
     spark = batch.rows.sparkSession
     trace_id = F.col("content.trace_id")
-    with Scratch(spark) as scratch:
-        arrived = scratch.keep(latest_copies(batch.rows.where(is_well_formed()), conversation_part()))
-        append_once(arrived, seen, batch.name)
-        copies = read_parquet(spark, seen, arrived.schema)
-
-        def copies_of(events: DataFrame) -> DataFrame:
-            return copies.join(events.select("event_id"), "event_id", "left_semi")
-
-        def in_touched_traces(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("trace_id", trace_id).join(touched, "trace_id", "left_semi").drop("trace_id")
-
-        touched = scratch.keep(copies_of(arrived).select(trace_id).dropna().distinct())
-        spans = in_touched_traces(last_of(copies_of(in_touched_traces(copies))))
-        return silver.replace(touched, assemble(spans)).rows
+    with cached(latest_copies(batch.rows.where(is_well_formed()), conversation_part())) as arrived:
+        earlier = read_parquet(spark, seen, arrived.schema)
+        claims = earlier.select("event_id", trace_id).dropna()
+        with Scratch(spark) as scratch:
+            former_traces = claims.join(arrived, "event_id", "left_semi").select("trace_id")
+            touched = scratch.keep(former_traces.union(arrived.select(trace_id)).dropna().distinct())
+            members = claims.join(touched, "trace_id", "left_semi").select("event_id")
+            concerned = earlier.join(members.union(arrived.select("event_id")), "event_id", "left_semi")
+            rebuilt = assemble(last_of(arrived.unionByName(concerned))).join(touched, "trace_id", "left_semi")
+            written = silver.replace(touched, rebuilt)
+        arrived.write.mode("append").parquet(seen)
+    return written.rows
 
 
 def start_silver(bronze: DataFrame, silver: KeyedTable, run: Run) -> StreamingQuery:

@@ -18,13 +18,15 @@ from spanlake.streaming.runtime import Run, finish
 
 BATCHES = 3
 
+_PAYLOADS = ("input_payload", "output_payload")
+
 
 class _Replay(Scratch):
     """Scratch space with an input table as a `stream`, and a `run` that ends where that does."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, table: str, batches: int):
+    def __init__(self, spark: SparkSession, data_dir: str, table: str, batches: int, without: tuple[str, ...] = ()):
         super().__init__(spark)
-        self.stream = replay_input(spark, data_dir, table, self.path("feed"), batches)
+        self.stream = replay_input(spark, data_dir, table, self.path("feed"), batches, without)
         self.run = Run(self.path("checkpoint"), catch_up=True)
 
     def table(self, layout: Layout) -> KeyedTable:
@@ -49,7 +51,7 @@ def stream_dedup_spans(spark: SparkSession, data_dir: str, batches: int = BATCHE
 
 def stream_conversation_assembly(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The sessions of every trace, including those that the end of the input closes."""
-    work = _Replay(spark, data_dir, "bronze_events", batches)
+    work = _Replay(spark, data_dir, "bronze_events", batches, without=_PAYLOADS)
     finish(sessions.start_sessions(work.stream, work.path("sessions"), work.run))
     sessions.advance_clock(spark, work.run)
     finish(sessions.start_sessions(work.stream, work.path("sessions"), work.run))
@@ -58,7 +60,7 @@ def stream_conversation_assembly(spark: SparkSession, data_dir: str, batches: in
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Silver as the span stream builds and revises it."""
-    work = _Replay(spark, data_dir, "bronze_events", batches)
+    work = _Replay(spark, data_dir, "bronze_events", batches, without=_PAYLOADS)
     silver = work.table(SILVER)
     finish(live_tables.start_silver(work.stream, silver, work.run))
     return silver.rows().drop("source_partition")
@@ -74,7 +76,7 @@ def stream_gold_hourly(spark: SparkSession, data_dir: str, batches: int = BATCHE
 
 def stream_error_alerts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The quarter hours in which an agent's calls failed at a high rate."""
-    work = _Replay(spark, data_dir, "bronze_events", batches)
+    work = _Replay(spark, data_dir, "bronze_events", batches, without=_PAYLOADS)
     table = work.table(alerts.ERROR_ALERTS)
     finish(alerts.start_error_alerts(work.stream, table, work.run))
     return table.rows()
@@ -82,7 +84,7 @@ def stream_error_alerts(spark: SparkSession, data_dir: str, batches: int = BATCH
 
 def stream_stalled_traces(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The traces that had no root within two hours, and when one came after all."""
-    work = _Replay(spark, data_dir, "bronze_events", batches)
+    work = _Replay(spark, data_dir, "bronze_events", batches, without=_PAYLOADS)
     table = work.table(alerts.STALLED_TRACES)
     finish(alerts.start_stalled_traces(work.stream, table, work.run))
     return table.rows()
@@ -90,7 +92,7 @@ def stream_stalled_traces(spark: SparkSession, data_dir: str, batches: int = BAT
 
 def stream_tenant_spend(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The ledger of each tenant's spend per hour and for the month so far."""
-    work = _Replay(spark, data_dir, "bronze_events", batches)
+    work = _Replay(spark, data_dir, "bronze_events", batches, without=_PAYLOADS)
     ledger = work.table(totals.LEDGER)
     finish(totals.start_tenant_spend(work.stream, read_input(spark, data_dir, "model_prices"), ledger, work.run))
     return ledger.rows().drop("last_batch")
@@ -98,7 +100,7 @@ def stream_tenant_spend(spark: SparkSession, data_dir: str, batches: int = BATCH
 
 def stream_batch_reconciliation(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The live and the batch path's hourly figures. Those that differ also go to a repair list."""
-    work = _Replay(spark, data_dir, "bronze_events", batches)
+    work = _Replay(spark, data_dir, "bronze_events", batches, without=_PAYLOADS)
     figures = work.table(totals.LIVE_FIGURES)
     finish(totals.start_live_figures(work.stream, figures, work.run))
     compared = work.keep(totals.reconcile(figures.rows(), read_input(spark, data_dir, "bronze_events")))

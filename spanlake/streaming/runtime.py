@@ -17,6 +17,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -47,9 +48,7 @@ class Run:
         """The run of one of several queries that make up a job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
-    def start(
-        self, stream: DataFrame, deliver: Callable[[Batch], object], mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, deliver: Callable[[Batch], object], mode: str = "append") -> StreamingQuery:
         """Start handing the micro-batches of `stream` to `deliver`, and log what it reports."""
 
         def each_batch(rows: DataFrame, number: int) -> None:
@@ -59,7 +58,9 @@ class Run:
 
         pace = {"availableNow": True} if self.catch_up else {"processingTime": self.interval}
         writer = stream.writeStream.outputMode(mode).foreachBatch(each_batch).trigger(**pace)
-        with settings(stream.sparkSession, _STATE_SETTINGS):
+        # Only append mode has anything to emit when the watermark moves and no rows arrive.
+        idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append").lower()}
+        with settings(stream.sparkSession, _STATE_SETTINGS | idle_batches):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 

@@ -22,19 +22,24 @@ def stated_queries() -> list[str]:
 
 
 def statement(query: str) -> str:
-    """A query's statement, preceded by the shared relations that it selects from."""
+    """The complete statement of a query."""
     (path,) = _ROOT.glob(f"*/sql/{query}.sql")
+    return expand(path.read_text())
+
+
+def expand(text: str) -> str:
+    """A statement, preceded by the shared relations that it selects from and with `instant` spelled out."""
     shared = {}
 
-    def include_relations(text: str) -> str:
-        for name in re.findall(r"(?:FROM|JOIN) (\w+)", text):
+    def include_relations(select: str) -> str:
+        for name in re.findall(r"(?:FROM|JOIN) (\w+)", select):
             relation = _ROOT / "sql" / f"{name}.sql"
             if name not in shared and relation.exists():
                 definition = include_relations(relation.read_text())
                 shared[name] = f"{name} AS (\n{definition})"
-        return text
+        return select
 
-    text = include_relations(path.read_text())
+    include_relations(text)
     if shared:
         text = "WITH " + ",\n".join(shared.values()) + f"\nSELECT * FROM (\n{text})"
     return re.sub(r"\binstant\(([\w.]+)\)", lambda call: _INSTANT.replace("TEXT", call[1]), text)

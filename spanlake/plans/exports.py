@@ -55,7 +55,8 @@ def export_jsonl(bronze: DataFrame, path: str) -> None:
 def read_jsonl(spark: SparkSession, path: str) -> DataFrame:
     """Every line of an export: its `folder`, the `json_line` and the `span` parsed from it."""
     schema = record(**dict.fromkeys(("json_line", *ARRIVAL_COLUMNS), STRING))
-    return spark.read.schema(schema).text(path).select(
+    lines = spark.read.schema(schema).text(path) if files.has_partitions(spark, path) else files.no_rows(spark, schema)
+    return lines.select(
         writers.folder_name(ARRIVAL_COLUMNS).alias("folder"),
         "json_line",
         F.from_json("json_line", SPAN).alias("span"),

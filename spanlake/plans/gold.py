@@ -45,6 +45,14 @@ def upsert_daily(hourly: KeyedTable, daily: KeyedTable, hours: Hours | None = No
     return _counts(daily.upsert(daily_metrics(hourly.recover().read(_days_of_range(hours)))))
 
 
+def upsert_gold(lake: Lake, hours: Hours | None = None) -> dict[str, dict[str, int]]:
+    """`upsert_hourly`, then `upsert_daily`. Hours without conversations leave both tables alone."""
+    counts = {"hourly": upsert_hourly(lake.silver, lake.hourly, hours)}
+    if counts["hourly"]["built"]:
+        counts["daily"] = upsert_daily(lake.hourly, lake.daily, hours)
+    return counts
+
+
 def upsert_late(arrivals: DataFrame, silver: KeyedTable, hourly: KeyedTable) -> Written:
     """Recompute only the hourly groups that late `arrivals` belong to.
 

@@ -45,6 +45,7 @@ from spanlake.sources.landing import restore_files
 from spanlake.sources.scratch import Scratch, materialize
 from spanlake.sources.tables import HOURLY_KEY, SILVER, Lake, input_path, read_input
 from spanlake.streaming.feeds import replay_input
+from spanlake.streaming.runtime import Run
 
 log = logging.getLogger(__name__)
 
@@ -265,9 +266,8 @@ def silver_to_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_to_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily Gold table, rolled up from the stored hourly one."""
-    lake = _empty_lake(spark, data_dir)
-    log.info("hourly: %s", gold.upsert_hourly(_given_silver(spark, data_dir), lake.hourly))
-    log.info("daily: %s", gold.upsert_daily(lake.hourly, lake.daily))
+    lake = Lake.at(spark, Scratch(spark).root, silver=input_path(data_dir, "silver_conversations"))
+    log.info("gold: %s", gold.upsert_gold(lake))
     return lake.daily.rows()
 
 
@@ -309,7 +309,7 @@ def requests_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Scratch(spark)
     lake = Lake.at(spark, work.root)
     requests = replay_input(spark, data_dir, "ingest_requests", work.path("requests"), batches=1)
-    log.info("refresh: %s", refresh.refresh_from_requests(requests, lake, work.path("checkpoint")))
+    log.info("refresh: %s", refresh.refresh_from_requests(requests, lake, Run(work.path("checkpoint"))))
     return lake.hourly.rows()
 
 

@@ -1,5 +1,7 @@
 """Runs through several layers: Bronze to Gold, and raw requests to Gold."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from spanlake.operators.evaluation import counting
@@ -30,13 +32,13 @@ def refresh_from_bronze(lake: Lake, hours: Hours | None = None) -> dict[str, dic
     return counts
 
 
-def refresh_from_requests(requests: DataFrame, lake: Lake, checkpoint: str) -> dict[str, dict[str, int]]:
+def refresh_from_requests(requests: DataFrame, lake: Lake, run: Run) -> dict[str, dict[str, int]]:
     """Land what is new in the stream of `requests`, then rebuild Silver and Gold from Bronze.
 
     Each stage reads what the one before it stored and can be repeated, so after a stop anywhere
     the same call completes the tables.
     """
-    finish(start_ingest(requests, lake.bronze, lake.errors, Run(checkpoint, catch_up=True)))
+    finish(start_ingest(requests, lake.bronze, lake.errors, replace(run, catch_up=True)))
     landed = {
         "stored": read_bronze(lake.spark, lake.bronze).count(),
         "errors": read_parquet(lake.spark, lake.errors, REQUEST).count(),

@@ -16,12 +16,6 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at `path`."""
-    system, location = hadoop_path(spark, path)
-    return system.exists(location)
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it is missing or a file."""
     system, location = hadoop_path(spark, folder)
@@ -30,6 +24,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def has_partitions(spark: SparkSession, table: str) -> bool:
+    """Whether there is any partition folder in `table`."""
+    return any("=" in name for name in names_in(spark, table))
+
+
 def data_files(spark: SparkSession, folder: str, depth: int = 0) -> list[str]:
     """The sorted relative paths of the data files that lie `depth` partition folders down."""
     system, pattern = hadoop_path(spark, folder + "/*=*" * depth + "/part-*")
@@ -70,9 +69,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
-def read_parquet(
-    spark: SparkSession, path: str, schema: StructType, folders: list[str] | None = None
-) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType, folders: list[str] | None = None) -> DataFrame:
     """A Parquet table read through `schema`; a table that does not exist yet has no rows.
 
     With `folders`, only those partition folders are listed.

@@ -206,7 +206,7 @@ class KeyedTable:
             raise
 
     def _has_partitions(self) -> bool:
-        return any("=" in name for name in files.names_in(self.spark, self.path))
+        return files.has_partitions(self.spark, self.path)
 
     def _check_location(self) -> None:
         """Refuse to write into a folder that holds anything but this table."""

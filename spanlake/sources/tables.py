@@ -1,4 +1,4 @@
-"""The Silver and Gold tables, the standard layout of a lake, and loose input tables."""
+"""The Silver and Gold tables, and the layout of a lake: a folder with one `<name>.parquet` per table."""
 
 from dataclasses import dataclass
 
@@ -37,7 +37,7 @@ INPUT_SCHEMAS = {
 
 
 def input_path(data_dir: str, name: str) -> str:
-    """Where the input table `name` lies in a data folder."""
+    """Where the table `name`, a Parquet file or folder, lies in a data folder."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -50,6 +50,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class Lake:
     """The locations of all tables from Bronze to Gold."""
 
+    spark: SparkSession
+    root: str
     bronze: str
     errors: str
     silver: KeyedTable
@@ -57,19 +59,25 @@ class Lake:
     daily: KeyedTable
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, bronze: str | None = None) -> "Lake":
-        """The tables under their usual names in `root`; Bronze may lie elsewhere."""
+    def at(cls, spark: SparkSession, root: str, bronze: str | None = None, silver: str | None = None) -> "Lake":
+        """The tables under their usual names in `root`; Bronze and Silver may lie elsewhere."""
         return cls(
-            bronze=bronze or f"{root}/bronze_events",
-            errors=f"{root}/ingest_errors",
-            silver=KeyedTable(spark, f"{root}/silver_conversations", SILVER),
-            hourly=KeyedTable(spark, f"{root}/gold_agent_hourly", GOLD_HOURLY),
-            daily=KeyedTable(spark, f"{root}/gold_daily_summary", GOLD_DAILY),
+            spark,
+            root,
+            bronze=bronze or input_path(root, "bronze_events"),
+            errors=input_path(root, "ingest_errors"),
+            silver=KeyedTable(spark, silver or input_path(root, "silver_conversations"), SILVER),
+            hourly=KeyedTable(spark, input_path(root, "gold_agent_hourly"), GOLD_HOURLY),
+            daily=KeyedTable(spark, input_path(root, "gold_daily_summary"), GOLD_DAILY),
         )
 
-    @property
-    def spark(self) -> SparkSession:
-        return self.silver.spark
+    def path(self, name: str) -> str:
+        """The location of a further table."""
+        return input_path(self.root, name)
+
+    def table(self, name: str, layout: Layout) -> KeyedTable:
+        """A further keyed table."""
+        return KeyedTable(self.spark, self.path(name), layout)
 
     def register_views(self) -> None:
         """Make the tables available by name in `spark.sql`."""

@@ -128,7 +128,10 @@ def start_stalled_traces(bronze: DataFrame, alerts: KeyedTable, run: Run, deadli
 def start_answer_scoring(
     bronze: DataFrame, scorer: Scorer, scores: str, alerts: str, run: Run, threshold: float = 0.5
 ) -> StreamingQuery:
-    """Score each answer once as it arrives. Those that reach `threshold` also go to `alerts`."""
+    """Score each answer once as it arrives, even if only a correction of its span brings it.
+
+    Those that reach `threshold` also go to `alerts`.
+    """
 
     def deliver(batch: Batch) -> None:
         with Scratch(batch.rows.sparkSession) as scratch:

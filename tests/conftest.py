@@ -8,6 +8,7 @@ import pytest
 from spanlake.catalog import QUERIES
 from spanlake.operators.ordered import HOT_KEY_ROWS
 from spanlake.session import build_session
+from spanlake.sources.tables import Lake
 from tests.odd_tables import odd_tables
 from tests.support import records, run_sql, write_tables
 
@@ -36,6 +37,12 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    """A lake without any table yet."""
+    return Lake.at(spark, str(tmp_path / "lake"))
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """The folders of the `sample`, `odd` and `empty` input tables."""

@@ -2,13 +2,16 @@
 
 import json
 import math
-from collections.abc import Iterable
-from datetime import UTC, datetime
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +22,11 @@ from spanlake.sources.tables import INPUT_SCHEMAS
 NOON = datetime(2026, 5, 20, 12, tzinfo=UTC)
 
 
+def after(hours: float = 0, minutes: float = 0, seconds: float = 0) -> datetime:
+    """A time after `NOON`."""
+    return NOON + timedelta(hours=hours, minutes=minutes, seconds=seconds)
+
+
 def text(time: datetime) -> str:
     """A time as clients write it."""
     return time.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
@@ -111,6 +119,30 @@ def _nulls_first(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
 
+def data_files(table: str) -> list[str]:
+    """The relative paths of the files that readers of a table see."""
+    paths = (path.relative_to(table) for path in Path(table).rglob("part-*"))
+    return sorted(str(path) for path in paths if not path.parts[0].startswith(("_", ".")))
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, call: int = 1, finish_call: bool = False) -> Iterator[None]:
+    """Expect the job in the block to stop at the `call`-th call of a function, before or after its work."""
+    original, calls = getattr(owner, name), []
+
+    def stop(*arguments, **keywords):
+        calls.append(name)
+        if len(calls) != call:
+            return original(*arguments, **keywords)
+        if finish_call:
+            original(*arguments, **keywords)
+        raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, name, stop)
+        yield
+
+
 def run_sql(data_dir: str, statement: str) -> list[dict]:
     """The result of a DuckDB statement over a data folder."""
     with duckdb.connect() as database:
@@ -118,7 +150,23 @@ def run_sql(data_dir: str, statement: str) -> list[dict]:
         for name in INPUT_SCHEMAS:
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = database.sql(statement)
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+        return [dict(zip(result.columns, map(_in_utc, row))) for row in result.fetchall()]
+
+
+def _in_utc(value):
+    return value.replace(tzinfo=value.tzinfo or UTC).astimezone(UTC) if isinstance(value, datetime) else value
+
+
+def by_key(rows: list[dict], *key: str) -> dict:
+    """Rows by the value of their key, or by the tuple of a key with several columns. It must be unique."""
+    keyed = {itemgetter(*key)(row): row for row in rows}
+    assert len(keyed) == len(rows)
+    return keyed
+
+
+def only(rows: list[dict], *columns: str) -> list[dict]:
+    """Some columns of the rows."""
+    return [{name: row[name] for name in columns} for row in rows]
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
@@ -131,15 +179,11 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
 
 def _in_order(rows: list[dict]) -> list[dict]:
-    def plain(value):
-        is_zoned = isinstance(value, datetime) and value.tzinfo
-        return value.astimezone(UTC).replace(tzinfo=None) if is_zoned else value
-
     def key(row: dict) -> tuple:
         exact = [repr(value) for value in row.values() if not isinstance(value, float)]
         return exact, [round(value, 6) for value in row.values() if isinstance(value, float)]
 
-    return sorted(({name: plain(value) for name, value in row.items()} for row in rows), key=key)
+    return sorted(({name: _in_utc(value) for name, value in row.items()} for row in rows), key=key)
 
 
 def _equal(found, wanted) -> bool:

@@ -26,7 +26,7 @@ def token_trend_forecast(spark: SparkSession, data_dir: str, as_of: date = TREND
 
 def token_forecast_hourly(spark: SparkSession, data_dir: str, cutoff: datetime = CONVERSATION_CUTOFF) -> DataFrame:
     """The Gold table of each agent's hourly token forecast for the week from `cutoff`."""
-    table = KeyedTable(spark, Scratch(spark).path("forecasts"), forecasts.HOURLY_FORECASTS)
+    table = KeyedTable.temporary(spark, forecasts.HOURLY_FORECASTS)
     table.upsert(forecasts.hourly_rhythm(read_input(spark, data_dir, "silver_conversations"), cutoff))
     stored = table.rows()
     log.info("token forecast: %s", forecasts.backtest(stored))

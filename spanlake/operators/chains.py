@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlake.operators.joins import join_on, rows_matching
+from spanlake.operators.skew import hot_keys, look_up
 from spanlake.sources.scratch import Scratch
 
 NODE = ["trace_id", "span_id"]
@@ -24,6 +25,11 @@ def _as_targets(nodes: DataFrame, *columns: str) -> DataFrame:
     return nodes.select("trace_id", F.col("span_id").alias("next_id"), F.struct(*columns).alias("target"))
 
 
+def _with_target(nodes: DataFrame, count: int | None, targets: DataFrame, how: str) -> DataFrame:
+    """Join `count` nodes to the targets of their links, many of which may lead to the same one."""
+    return look_up(nodes, targets, _LINK, hot_keys(nodes, *_LINK, count=count), how)
+
+
 def follow_links(nodes: DataFrame, path: str | None = None) -> DataFrame:
     """Follow every node's links to where they end. Other columns are kept.
 
@@ -31,37 +37,39 @@ def follow_links(nodes: DataFrame, path: str | None = None) -> DataFrame:
     never end. `next_id` becomes that of the last node: null, or the id of a node that is missing.
     A `path` column of names becomes the names from the last node down to this one, joined by `>`.
     """
-    scratch = Scratch(nodes.sparkSession)
+    ended = F.col("ended")
     start = {"end_id": F.col("span_id"), "steps": F.lit(0), "ended": F.col("next_id").isNull()}
-    passes = [scratch.keep(nodes.withColumns(start))]
-
-    found = F.col("target").isNotNull()
     jump = {
-        "next_id": F.when(found, F.col("target.next_id")).otherwise(F.col("next_id")),
+        "next_id": F.when(F.col("target").isNull(), F.col("next_id")).otherwise(F.col("target.next_id")),
         "end_id": F.coalesce("target.end_id", "end_id"),
         "steps": F.col("steps") + F.coalesce(F.col("target.steps") + 1, F.lit(0)),
         "ended": F.coalesce("target.ended", F.lit(True)),
     }
     if path:
         jump[path] = F.concat_ws(">", f"target.{path}", path)
+    progress = {"unfinished": F.count_if(~ended), "longest": F.max(F.when(ended, F.col("steps") + 1).otherwise(0))}
 
-    def current() -> DataFrame:
-        return reduce(DataFrame.unionByName, [*(rows.where("ended") for rows in passes[:-1]), passes[-1]])
+    scratch = Scratch(nodes.sparkSession)
+    rows, seen = scratch.keep_measured(nodes.withColumns(start), **progress)
+    finished, targets = [], _as_targets(rows, *jump)
+    settled = _as_targets(rows.where(ended), *jump)
+    # A longer chain that ends has a tail of every shorter length. Without one, the rest loop.
+    while seen["unfinished"] and seen["longest"] >= 2 ** len(finished) // 2 - 1:
+        finished.append(rows.where(ended))
+        jumped = _with_target(rows.where(~ended), seen["unfinished"], targets, "left")
+        # A node takes over another's link, so of the nodes that finished earlier, the next pass can
+        # only need those that this one met. Passes thus shrink with the number of unfinished nodes.
+        is_first_pass = len(finished) == 1
+        met = F.when(F.lit(not is_first_pass) & F.col("target.ended"), F.struct("next_id", "target"))
+        stored, seen = scratch.keep_measured(jumped.withColumns(jump | {"target": met}), **progress)
+        if not is_first_pass:
+            settled = stored.where(F.col("target").isNotNull()).select("trace_id", "target.*").distinct()
+        rows = stored.drop("target")
+        targets = _as_targets(rows, *jump).union(settled)
 
-    while True:
-        jumped = passes[-1].where(~F.col("ended")).join(_as_targets(current(), *jump), _LINK, "left")
-        rows, seen = scratch.keep_measured(
-            jumped.withColumns(jump).drop("target"),
-            unfinished=F.count_if(~F.col("ended")),
-            longest=F.max(F.when(F.col("ended"), F.col("steps") + 1)),
-        )
-        covered = 2 ** len(passes)
-        passes.append(rows)
-        # A longer chain that ends has a tail of every shorter length. Without one, the rest loop.
-        if not seen["unfinished"] or (seen["longest"] or 0) < covered - 1:
-            break
     results = ["end_id", "steps", *([path] if path else [])]
-    return current().withColumns({name: F.when(F.col("ended"), F.col(name)) for name in results}).drop("ended")
+    followed = reduce(DataFrame.unionByName, finished, rows)
+    return followed.withColumns({name: F.when(ended, F.col(name)) for name in results}).drop("ended")
 
 
 def totals_below(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -77,12 +85,12 @@ def totals_below(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in values]
     handed = []
     linked = nodes.where(F.col("next_id").isNotNull()).withColumn("lowest", F.col("span_id"))
-    before = None
+    count = before = None
     while True:
         handed.append(linked.select("trace_id", F.col("next_id").alias("span_id"), *values))
         received = handed[-1].groupBy(*NODE).agg(F.struct(*sums).alias("received"))
         jumped = (
-            linked.join(_as_targets(linked, "next_id", "lowest"), _LINK)
+            _with_target(linked, count, _as_targets(linked, "next_id", "lowest"), "inner")
             .join(received, NODE, "left")
             .select(
                 *NODE,
@@ -102,9 +110,10 @@ def totals_below(nodes: DataFrame, values: Sequence[str]) -> DataFrame:
         )
         # Once nothing changes, only endless chains are left: the nodes still reached are those on
         # a cycle, and `cycle` is the lowest span id of the cycle that a node leads to.
-        if not seen["linked"] or (seen["linked"], seen["reached"], seen["lowered"]) == before:
+        count = seen["linked"]
+        if not count or (count, seen["reached"], seen["lowered"]) == before:
             break
-        before = (seen["linked"], seen["reached"], 0)
+        before = (count, seen["reached"], 0)
 
     own = nodes.drop("next_id")
     members = linked.select(*NODE, "cycle", "reached")

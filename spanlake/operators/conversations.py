@@ -1,8 +1,6 @@
 """Rebuilding one row per conversation from its root span and its LLM calls."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanlake.functions.identity import mask_id
@@ -32,7 +30,7 @@ _FROM_USAGE = {
     "total_cost_usd": "cost_usd",
 }
 _AFTER_ALL_TIMES = 2**63 - 1
-_STRETCH_MICROS = 10 * 60 * 1_000_000
+_STRETCH_MICROS = 60 * 1_000_000
 
 
 def conversation_part() -> Column:
@@ -53,30 +51,28 @@ def conversation_part() -> Column:
     return F.when(is_kind("conversation", "llm_call"), part)
 
 
-def assemble(copies: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Conversations from the `latest_copies` of `conversation_part`, one per trace and `per`.
+def _stretches(copies: DataFrame, *per: str) -> DataFrame:
+    """The best root and the sums and ordered step names of the calls, per trace and minute.
 
-    Roots and calls are aggregated together, which spares a join and a second scan. A trace is
-    first summed up in stretches of ten minutes: a looping trace is thus sorted by many tasks, and
-    all that meets in one of them is the list of step names that its row has to hold.
+    Roots and calls are aggregated together, which spares a join and a second scan. A looping trace
+    is sorted by many tasks, and all that later meets in one is the names that its row has to hold.
     """
     parts = copies.where(F.col("content").isNotNull()).select("*", "content.*")
     candidate = F.struct("ingested_ts", "event_id", "arrival", "root")
     step = F.struct("call.start", "call.span_id", "event_id", "call.span_name")
-    stretches = parts.groupBy(
-        "trace_id", *per, quotient(F.col("call.start"), _STRETCH_MICROS).alias("stretch")
-    ).agg(
+    return parts.groupBy("trace_id", *per, quotient(F.col("call.start"), _STRETCH_MICROS).alias("stretch")).agg(
         F.max(F.when(F.col("root").isNotNull(), candidate)).alias("chosen"),
         F.sum(F.when(F.col("call").isNotNull(), 1)).alias("llm_call_count"),
         F.sum("call.errors").alias("llm_error_count"),
         *(F.sum(f"call.llm_usage.{field}").alias(name) for name, field in _FROM_USAGE.items()),
         F.max("call.llm_usage.model").alias("model"),
-        F.sort_array(F.collect_list(F.when(F.col("call.span_name").isNotNull(), step)))
-        .getField("span_name")
-        .alias("names"),
+        F.sort_array(F.collect_list(F.when(F.col("call.span_name").isNotNull(), step)))["span_name"].alias("names"),
     )
-    steps = F.flatten(F.sort_array(F.collect_list(F.struct("stretch", "names"))).getField("names"))
-    traces = stretches.groupBy("trace_id", *per).agg(
+
+
+def _conversations(stretches: DataFrame) -> DataFrame:
+    steps = F.flatten(F.sort_array(F.collect_list(F.struct("stretch", "names")))["names"])
+    traces = stretches.groupBy("trace_id").agg(
         F.max("chosen").alias("chosen"),
         *(F.sum(name).alias(name) for name in ("llm_call_count", "llm_error_count", *_FROM_USAGE)),
         F.max("model").alias("model"),
@@ -90,18 +86,30 @@ def assemble(copies: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def build_conversations(bronze: DataFrame) -> DataFrame:
-    """One row per trace that has a root, from all of `bronze` at once.
+def assemble(copies: DataFrame) -> DataFrame:
+    """One row per trace that has a root, from the `latest_copies` of `conversation_part`.
 
     Of several roots the one sent last counts. Without LLM calls the LLM columns are null.
     """
+    return _conversations(_stretches(copies))
+
+
+def _assemble_last_runs(copies: DataFrame, run: Column) -> DataFrame:
+    """`assemble` each trace from the copies of the last `run` that has a root of it."""
+    last_run = F.max(F.when(F.col("chosen").isNotNull(), F.col("run"))).over(Window.partitionBy("trace_id"))
+    stretches = _stretches(copies.withColumn("run", run), "run").withColumn("last_run", last_run)
+    return _conversations(stretches.where(F.col("run") == F.col("last_run")))
+
+
+def build_conversations(bronze: DataFrame) -> DataFrame:
+    """The conversations in all of `bronze` taken together."""
     return assemble(latest_copies(bronze.where(is_well_formed()), conversation_part()))
 
 
 def conversations_by_hour(bronze: DataFrame) -> DataFrame:
     """What building each partition alone and upserting them in order leaves, in a single plan."""
     copies = latest_copies(bronze.where(is_well_formed()), conversation_part(), ARRIVAL_COLUMNS)
-    return _from_latest_partition(assemble(copies, ARRIVAL_COLUMNS))
+    return _assemble_last_runs(copies, F.col("arrival"))
 
 
 def conversations_with_lookback(
@@ -113,32 +121,28 @@ def conversations_with_lookback(
     from H alone: otherwise a neighbour's run could replace a whole row with a partial one.
     `takes_roots` limits which partitions have a run.
     """
-    hour = hour_number(arrival_hour())
-    rows = bronze.where(is_well_formed() & hour.isNotNull())
-    copies = latest_copies(rows, conversation_part(), ARRIVAL_COLUMNS).withColumn("own_run", hour)
-
-    # Each copy competes with the event's copies in other hours, once for every run that sees it.
-    # Its own hour has settled already whether it is a root, so as a root it stands apart.
-    is_root = F.col("content.root").isNotNull()
-    offers = F.transform(
-        F.sequence(F.col("own_run") - grace, F.col("own_run") + lookback),
-        lambda run: F.struct(run.alias("run"), F.lit(False).alias("as_root")),
+    rows = bronze.where(is_well_formed() & arrival_hour().isNotNull())
+    own_run, recency = F.col("own_run"), F.struct("ingested_ts", "own_run")
+    reach = lookback + grace
+    nearby = Window.partitionBy("event_id").orderBy(own_run).rangeBetween(-reach, reach)
+    copies = (
+        latest_copies(rows, conversation_part(), ARRIVAL_COLUMNS)
+        .withColumn("own_run", hour_number(arrival_hour()))
+        .withColumn("rivals", F.collect_list(recency).over(nearby))
     )
-    as_root = F.struct(F.col("own_run").alias("run"), F.lit(True).alias("as_root"))
-    has_run = is_root if takes_roots is None else is_root & takes_roots
-    offered = copies.select("*", F.inline(F.when(has_run, F.array_append(offers, as_root)).otherwise(offers)))
-    content = F.when(F.col("as_root") == is_root, F.col("content"))
-    seen = (
-        offered.groupBy("event_id", "run", "as_root")
-        .agg(F.max(F.struct("ingested_ts", "arrival", content.alias("content"))).alias("copy"))
-        .select("event_id", "run", "copy.*")
-    )
-    return _from_latest_partition(assemble(seen, ["run"]))
 
+    def is_latest_in(run: Column) -> Column:
+        def supersedes(rival: Column) -> Column:
+            return (rival > recency) & rival["own_run"].between(run - lookback, run + grace)
+
+        return ~F.exists("rivals", supersedes)
 
-def _from_latest_partition(conversations: DataFrame) -> DataFrame:
-    latest = F.max_by(F.struct(*conversations.columns), "source_partition")
-    return conversations.groupBy("trace_id").agg(latest.alias("row")).select("row.*")
+    # A root competes only within its own hour, which is settled already.
+    is_root = F.col("content.root").isNotNull()
+    call_runs = F.filter(F.sequence(own_run - grace, own_run + lookback), is_latest_in)
+    if takes_roots is not None:
+        copies = copies.where(takes_roots | ~is_root)
+    return _assemble_last_runs(copies, F.explode(F.when(is_root, F.array(own_run)).otherwise(call_runs)))
 
 
 def started(conversations: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from spanlake.functions.measures import quotient
 from spanlake.operators.chains import NODE, totals_below
-from spanlake.operators.ordered import hot_key_rows, hot_keys, with_preceding
+from spanlake.operators.ordered import with_preceding
+from spanlake.operators.skew import hot_key_rows, hot_keys, look_up
 from spanlake.sources.scratch import materialize
 
 # The children of one span.
@@ -74,9 +75,9 @@ def last_finishing_chain(children: DataFrame) -> DataFrame:
     large = materialize(children.groupBy(*FAMILY).count().where(F.col("count") > limit))
     if large.isEmpty():
         return _chain_by_scanning(children)
-    return _chain_by_scanning(children.join(large, FAMILY, "left_anti")).unionByName(
-        _chain_by_doubling(children.join(large, FAMILY, "left_semi"))
-    )
+    sized = materialize(look_up(children, large, FAMILY, hot_keys(children, *FAMILY)))
+    few, many = (sized.where(side).drop("count") for side in (F.isnull("count"), F.isnotnull("count")))
+    return _chain_by_scanning(few).unionByName(_chain_by_doubling(many))
 
 
 def _chain_by_scanning(children: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def _chain_by_doubling(children: DataFrame) -> DataFrame:
         contenders.select(*FAMILY, "span_id", F.inline(moments)),
         FAMILY,
         ["time", "is_start", "span_id"],
-        hot_keys(contenders, "parent_span_id"),
+        hot_keys(contenders, *FAMILY),
         maxima={"ended": F.when(~F.col("is_start"), F.struct("time", "span_id"))},
     ).where(F.col("is_start"))
     last = contenders.groupBy(*FAMILY).agg(F.max_by("span_id", "end").alias("span_id"), F.lit(1).alias("mark"))

@@ -8,29 +8,6 @@ from pyspark.sql import functions as F
 from spanlake.operators.joins import join_on
 from spanlake.sources.scratch import materialize
 
-# A key with fewer rows than this setting is never worth splitting.
-HOT_KEY_ROWS = "spark.spanlake.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = "10000"
-
-
-def hot_key_rows(rows: DataFrame) -> int:
-    """The largest group that is always left to a single task."""
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
-
-
-def hot_keys(rows: DataFrame, key: str) -> Column | None:
-    """A condition for the values of `key` that would fill over half a shuffle partition, if any.
-
-    Fewer than twice as many values as there are partitions can do that, which bounds the list.
-    """
-    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hashes = rows.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias("hash"))
-    sizes = hashes.groupBy("hash").count().where(F.col("count") > hot_key_rows(rows))
-    largest = sizes.orderBy(F.desc("count")).take(most)
-    share = hashes.count() / most if largest else 0
-    hot = [value for value, size in largest if size > share]
-    return F.xxhash64(key).isin(hot) if hot else None
-
 
 def with_preceding(
     rows: DataFrame,

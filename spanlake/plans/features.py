@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from spanlake.functions.measures import is_error
 from spanlake.functions.times import DAY_SECONDS, hour_number
 from spanlake.operators.conversations import started
-from spanlake.operators.ordered import hot_keys, with_preceding
+from spanlake.operators.ordered import with_preceding
+from spanlake.operators.skew import hot_keys
 from spanlake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from spanlake.sources.keyed import Layout
 
@@ -36,7 +37,7 @@ def with_history(conversations: DataFrame, *columns: str) -> DataFrame:
     rows = started(conversations)
     kept = list(dict.fromkeys(["trace_id", "start_ts", "agent_name", *columns]))
     has_user = F.col("user_id_hashed").isNotNull()
-    users = _user_history(rows.where(has_user), kept, hot_keys(conversations, "user_id_hashed"))
+    users = _user_history(rows.where(has_user), kept, hot_keys(conversations.where(has_user), "user_id_hashed"))
     next_hour = (hour_number("start_ts") + 1).alias("hour")
     agents = rows.groupBy("agent_name", next_hour).agg(
         F.avg(is_error("conversation_status").cast("int")).alias("agent_error_rate_prev_hour")

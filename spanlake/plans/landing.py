@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.functions.json_text import parse_object
+from spanlake.functions.measures import is_error, is_kind
 from spanlake.operators.evaluation import cached, with_column_once
 from spanlake.schemas import ARRIVAL_COLUMNS, SPAN, STRING, record
 from spanlake.sources.bronze import append_bronze
@@ -12,7 +13,7 @@ from spanlake.sources.writers import append_once
 from spanlake.streaming.runtime import Batch, Run, finish
 
 # Every JSON object fits this schema.
-_ANY_EVENT = record(agent_name=STRING)
+_ANY_EVENT = record(trace_id=STRING, agent_name=STRING, span_kind=STRING, status=STRING)
 
 
 def convert_lines(lines: DataFrame) -> DataFrame:
@@ -49,11 +50,31 @@ def load_landing_files(spark: SparkSession, folder: str, bronze: str, quarantine
     finish(Run(checkpoint, catch_up=True).start(stream_lines(spark, folder), deliver))
 
 
+def _events(lines: DataFrame) -> DataFrame:
+    parsed = with_column_once(lines, "event", parse_object("line_text", _ANY_EVENT))
+    return parsed.where(F.col("event").isNotNull()).select("file_path", "event.*")
+
+
 def events_by_agent(lines: DataFrame) -> DataFrame:
     """How many events, in how many files, each agent wrote: a quick check of a client run."""
+    counts = F.count("*").alias("events"), F.count_distinct("file_path").alias("files")
+    return _events(lines).groupBy("agent_name").agg(*counts)
+
+
+def run_summary(lines: DataFrame) -> DataFrame:
+    """Per writer, the top folder of a file's path: its traces that completed, errored or have no root."""
+    errored = F.col("errored")
     return (
-        with_column_once(lines, "event", parse_object("line_text", _ANY_EVENT))
-        .where(F.col("event").isNotNull())
-        .groupBy("event.agent_name")
-        .agg(F.count("*").alias("events"), F.count_distinct("file_path").alias("files"))
+        _events(lines)
+        .where(F.col("trace_id").isNotNull())
+        .groupBy(F.substring_index("file_path", "/", 1).alias("writer"), "trace_id")
+        .agg(F.count("*").alias("events"), F.max(F.when(is_kind("conversation"), is_error("status"))).alias("errored"))
+        .groupBy("writer")
+        .agg(
+            F.count("*").alias("traces"),
+            F.count_if(~errored).alias("completed"),
+            F.count_if(errored).alias("errored"),
+            F.count_if(errored.isNull()).alias("unfinished"),
+            F.sum("events").alias("events"),
+        )
     )

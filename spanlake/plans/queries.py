@@ -44,8 +44,7 @@ from spanlake.sources.keyed import KeyedTable
 from spanlake.sources.landing import restore_files
 from spanlake.sources.scratch import Scratch, materialize
 from spanlake.sources.tables import HOURLY_KEY, SILVER, Lake, input_path, read_input
-from spanlake.streaming.feeds import replay_input
-from spanlake.streaming.runtime import Run
+from spanlake.streaming.feeds import replaying
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +78,7 @@ def _given_silver(spark: SparkSession, data_dir: str) -> KeyedTable:
 
 
 def _hourly_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = KeyedTable(spark, Scratch(spark).path("sketches"), sketches.HOURLY_SKETCHES)
+    table = KeyedTable.temporary(spark, sketches.HOURLY_SKETCHES)
     sketches.upsert_sketches(_given_silver(spark, data_dir), table)
     return table.rows()
 
@@ -106,6 +105,11 @@ def landing_events_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.events_by_agent(read_input(spark, data_dir, "landing_lines"))
 
 
+def landing_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many conversations of each client completed, errored or never closed."""
+    return landing.run_summary(read_input(spark, data_dir, "landing_lines"))
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that clients send, and how they differ from the Bronze schema."""
     return drift.log_drift(read_input(spark, data_dir, "ingest_requests"), Scratch(spark).path("drift"))
@@ -257,6 +261,12 @@ def silver_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return erasure.erase_users(requests, _lake_with_silver(spark, data_dir).silver)
 
 
+def erasure_bronze_residue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of erased users that Bronze still holds, and when they expire."""
+    requests = read_input(spark, data_dir, "erasure_requests")
+    return erasure.bronze_residue(requests, read_input(spark, data_dir, "bronze_events"))
+
+
 def silver_to_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly Gold table."""
     lake = _empty_lake(spark, data_dir)
@@ -306,10 +316,9 @@ def bronze_to_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requests_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly Gold after carrying the raw requests through an empty lake."""
-    work = Scratch(spark)
-    lake = Lake.at(spark, work.root)
-    requests = replay_input(spark, data_dir, "ingest_requests", work.path("requests"), batches=1)
-    log.info("refresh: %s", refresh.refresh_from_requests(requests, lake, Run(work.path("checkpoint"))))
+    lake = Lake.at(spark, Scratch(spark).root)
+    with replaying(spark, data_dir, "ingest_requests", batches=1) as (requests, run):
+        log.info("refresh: %s", refresh.refresh_from_requests(requests, lake, run))
     return lake.hourly.rows()
 
 
@@ -325,5 +334,5 @@ def daily_latency_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table: each conversation's user and agent history at its start."""
-    table = KeyedTable(spark, Scratch(spark).path("features"), features.FEATURES)
+    table = KeyedTable.temporary(spark, features.FEATURES)
     return table.create(features.with_history(read_input(spark, data_dir, "silver_conversations"))).rows()

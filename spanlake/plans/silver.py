@@ -48,7 +48,7 @@ def merge_hour_by_hour(
     silver: KeyedTable,
     hours: Hours | None = None,
     progress: str | None = None,
-    hours_per_commit: int = 72,
+    hours_per_commit: int = 7 * 24,
 ) -> dict[str, int]:
     """Process each arrival hour alone, oldest first, as an hourly schedule would have.
 

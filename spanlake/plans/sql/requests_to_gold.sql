@@ -1,7 +1,12 @@
 WITH events AS (
     SELECT *, instant(ingested_at) AS ingested_ts FROM landed_requests
     WHERE (event_id || trace_id || span_id || agent_name || span_kind || start_time) IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_ts DESC NULLS LAST, received DESC) = 1
+    -- Copies that were sent at one instant and landed in one hour go by content.
+    QUALIFY row_number() OVER (
+        PARTITION BY event_id ORDER BY ingested_ts DESC NULLS LAST, date_trunc('hour', received) DESC,
+            trace_id DESC, agent_name DESC, user_id_hashed DESC, customer_id DESC, start_time DESC,
+            duration_ms DESC, status DESC, input_tokens DESC, output_tokens DESC, total_tokens DESC, cost_usd DESC
+    ) = 1
 ), last_roots AS (
     SELECT trace_id, agent_name, customer_id, date_trunc('hour', instant(start_time)) AS hour_bucket,
         CASE WHEN regexp_full_match(user_id_hashed, '[0-9a-f]{16}') THEN user_id_hashed

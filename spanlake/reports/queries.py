@@ -15,7 +15,7 @@ from spanlake.reports import (
     usage,
 )
 from spanlake.sources.keyed import KeyedTable
-from spanlake.sources.scratch import Scratch
+from spanlake.sources.scratch import materialize
 from spanlake.sources.tables import read_input
 
 
@@ -150,9 +150,8 @@ def hallucination_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's hours scored against the day before. Anomalies also go to an alerts table."""
-    work = Scratch(spark)
-    scores = work.keep(alerts.anomaly_scores(_silver(spark, data_dir)))
-    KeyedTable(spark, work.path("alerts"), alerts.ANOMALY_ALERTS).upsert(scores.where(F.col("is_anomaly")))
+    scores = materialize(alerts.anomaly_scores(_silver(spark, data_dir)))
+    KeyedTable.temporary(spark, alerts.ANOMALY_ALERTS).upsert(scores.where(F.col("is_anomaly")))
     return scores
 
 
@@ -163,7 +162,7 @@ def latency_slo_breaches(spark: SparkSession, data_dir: str, objective_ms: int =
 
 def cost_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts table of days on which a tenant's spend jumped."""
-    table = KeyedTable(spark, Scratch(spark).path("alerts"), alerts.COST_ALERTS)
+    table = KeyedTable.temporary(spark, alerts.COST_ALERTS)
     table.upsert(alerts.cost_spikes(_silver(spark, data_dir)))
     return table.rows()
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from spanlake.functions.measures import has_failed, is_error, is_kind
 from spanlake.functions.text import error_class
 from spanlake.operators.joins import join_on
-from spanlake.operators.ordered import hot_keys, share_within, with_preceding
+from spanlake.operators.ordered import share_within, with_preceding
 from spanlake.operators.percentiles import exact_percentiles
+from spanlake.operators.skew import hot_keys
 from spanlake.operators.spans import end_ts, latest_spans, start_ts
 
 _STEP = ["agent_name", "span_kind", "span_name"]

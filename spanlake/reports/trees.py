@@ -7,7 +7,7 @@ from spanlake.functions.measures import has_failed, is_kind
 from spanlake.operators.chains import NODE, follow_links, shortest_hops, totals_below
 from spanlake.operators.intervals import FAMILY, covered_length, last_finishing_chain
 from spanlake.operators.joins import join_on
-from spanlake.operators.ordered import hot_keys
+from spanlake.operators.skew import hot_keys, look_up
 from spanlake.operators.spans import end_ts, start_ts, tree_nodes
 from spanlake.sources.scratch import materialize
 
@@ -20,9 +20,10 @@ def _is_top_conversation() -> Column:
     return is_kind("conversation") & F.col("parent_span_id").isNull()
 
 
-def _as_parents(nodes: DataFrame, *columns: str) -> DataFrame:
-    """Nodes keyed as their children name them, with `columns` in a struct `parent`."""
-    return nodes.select("trace_id", F.col("span_id").alias("parent_span_id"), F.struct(*columns).alias("parent"))
+def _with_parent(nodes: DataFrame, hot: Column | None, *columns: str) -> DataFrame:
+    """Add `parent`: a struct of the parent's `columns`, or null if there is no such node."""
+    parents = nodes.select("trace_id", F.col("span_id").alias("parent_span_id"), F.struct(*columns).alias("parent"))
+    return look_up(nodes, parents, FAMILY, hot)
 
 
 def _per_parent(children: DataFrame, *aggregates: Column) -> DataFrame:
@@ -46,8 +47,8 @@ def parent_links(bronze: DataFrame) -> DataFrame:
         .otherwise("orphan")
     )
     return (
-        nodes.join(children, NODE, "left")
-        .join(_as_parents(nodes, "span_kind"), FAMILY, "left")
+        _with_parent(nodes, hot_keys(nodes, *FAMILY), "span_kind")
+        .join(children, NODE, "left")
         .select(
             *NODE,
             "span_kind",
@@ -61,14 +62,13 @@ def parent_links(bronze: DataFrame) -> DataFrame:
 def own_times(bronze: DataFrame) -> DataFrame:
     """Each span's time, split into what its children cover and what it spent itself."""
     nodes = materialize(_timed_nodes(bronze).where(F.col("total_us") >= 0))
+    hot = hot_keys(nodes, *FAMILY)
     clipped = (
-        nodes.where(_has_other_parent())
-        .join(_as_parents(nodes, "start", "end"), FAMILY)
-        .select(
-            *FAMILY, F.greatest("start", "parent.start").alias("start"), F.least("end", "parent.end").alias("end")
-        )
+        _with_parent(nodes, hot, "start", "end")
+        .where(_has_other_parent() & F.col("parent").isNotNull())
+        .select(*FAMILY, F.greatest("start", "parent.start").alias("start"), F.least("end", "parent.end").alias("end"))
     )
-    covered = covered_length(clipped, FAMILY, hot_keys(nodes, "parent_span_id"))
+    covered = covered_length(clipped, FAMILY, hot)
     return nodes.join(covered.withColumnRenamed("parent_span_id", "span_id"), NODE, "left").select(
         *NODE,
         F.zeroifnull("intervals").alias("children"),
@@ -178,7 +178,7 @@ def agent_dependencies(bronze: DataFrame) -> DataFrame:
     """Per tenant, the agents that each agent calls directly or through others, and in how many hops."""
     nodes = materialize(tree_nodes(bronze, "agent_name", "customer_id"))
     calls = materialize(
-        nodes.join(_as_parents(nodes, "agent_name"), FAMILY)
+        _with_parent(nodes, hot_keys(nodes, *FAMILY), "agent_name")
         .where(F.col("agent_name") != F.col("parent.agent_name"))
         .groupBy("customer_id", F.col("parent.agent_name").alias("source"), F.col("agent_name").alias("target"))
         .count()

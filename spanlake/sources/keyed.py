@@ -23,6 +23,7 @@ from spanlake.operators.joins import rows_matching
 from spanlake.schemas import DATE, STRING, TIMESTAMP, record
 from spanlake.sources import files, writers
 from spanlake.sources.pending import Note, unfinished_notes
+from spanlake.sources.scratch import Scratch
 
 _REPEATED_KEY = "the source of an upsert repeats a key"
 
@@ -120,6 +121,11 @@ class KeyedTable:
         self._folder = writers.folder_name(self._partition_columns)
         self._staging = f"{path}/_staging"
 
+    @classmethod
+    def temporary(cls, spark: SparkSession, layout: Layout) -> "KeyedTable":
+        """A new table in scratch space, which lasts until the application ends."""
+        return cls(spark, Scratch(spark).path("table"), layout)
+
     def read(self, within: Column | None = None) -> DataFrame:
         """The rows with all stored columns, skipping the days and hours that are not `within`.
 
@@ -162,7 +168,7 @@ class KeyedTable:
     def _change(self, rows: DataFrame, obsolete: DataFrame | None, within: Column | None) -> Written:
         self._check_location()
         if not self.recover()._has_partitions():
-            with self._unique(rows) as unique, counting(self.spark) as count:
+            with self._unique(rows) as unique, counting(rows.sparkSession) as count:
                 self._write(count("written", unique), "append")
             return Written(count["written"], lambda: count["written"])
 
@@ -173,7 +179,9 @@ class KeyedTable:
                 incoming, added = note.keep_measured(unique, "incoming", **measures)
             replaced = incoming.select(*self.layout.key)
             deleted = [] if obsolete is None else [obsolete]
-            elsewhere = [replaced, *deleted] if self.layout.rows_can_move else deleted
+            by_key = obsolete is not None and obsolete.columns == replaced.columns
+            leaving = [replaced.union(obsolete)] if by_key else [replaced, *deleted]
+            elsewhere = leaving if self.layout.rows_can_move else deleted
             searched = stored if within is None else stored.where(within)
             touched = {*added["folders"], *self._folders_matching(searched, elsewhere)}
             if not touched:
@@ -181,8 +189,8 @@ class KeyedTable:
 
             is_touched = self._folder.isin(sorted(touched))
             remaining = stored.where(is_touched)
-            for leaving in (replaced, *deleted):
-                remaining = rows_matching(remaining, leaving, negate=True)
+            for matching in leaving:
+                remaining = rows_matching(remaining, matching, negate=True)
             _, kept = note.keep_measured(remaining, "kept", **measures)
             for folder in touched.difference(added["folders"], kept["folders"]):
                 files.touch(self.spark, note.path(f"emptied/{quote(folder, safe='')}"))

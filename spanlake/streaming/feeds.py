@@ -2,7 +2,8 @@
 
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,11 +11,13 @@ from pyspark.sql.types import StructType
 from spanlake.functions.times import instant
 from spanlake.schemas import ARRIVAL_COLUMNS
 from spanlake.sources import files
-from spanlake.sources.tables import input_path, read_input
+from spanlake.sources.scratch import Scratch
+from spanlake.sources.tables import INPUT_SCHEMAS, input_path, read_input
+from spanlake.streaming.runtime import Run
 
-# A replayed batch has a file for each core, as far as these bounds on a file's share allow.
-_SMALLEST_FILE_BYTES = 128 * 1024
-_LARGEST_FILE_BYTES = 64 * 1024 * 1024
+# A replayed batch has a task for each core, as far as these bounds on a task's share allow.
+_SMALLEST_SHARE_BYTES = 256 * 1024
+_LARGEST_SHARE_BYTES = 64 * 1024 * 1024
 
 
 def follow(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -48,13 +51,27 @@ def arrival_order(table: str) -> list[Column | str]:
     }[table]
 
 
-def replay_input(
-    spark: SparkSession, data_dir: str, table: str, folder: str, batches: int, without: Sequence[str] = ()
-) -> DataFrame:
-    """An input table, `without` the columns that a job never reads, as a stream in arrival order."""
-    batch_bytes = files.size_in_bytes(spark, input_path(data_dir, table)) / batches
-    per_core = min(spark.sparkContext.defaultParallelism, batch_bytes / _SMALLEST_FILE_BYTES)
-    files_per_batch = math.ceil(max(1, per_core, batch_bytes / _LARGEST_FILE_BYTES))
+def _tasks_for(spark: SparkSession, batch_bytes: float) -> int:
+    per_core = min(spark.sparkContext.defaultParallelism, batch_bytes / _SMALLEST_SHARE_BYTES)
+    return math.ceil(max(1, per_core, batch_bytes / _LARGEST_SHARE_BYTES))
+
+
+@contextmanager
+def replaying(
+    spark: SparkSession, data_dir: str, table: str, batches: int, without: Sequence[str] = ()
+) -> Iterator[tuple[DataFrame, Run]]:
+    """An input table as a stream in arrival order, and a new `Run` that ends where the table does.
+
+    Several batches are laid out in scratch space, `without` the columns that the job never reads.
+    A single batch has no order to keep, so it is read where it lies.
+    """
+    tasks = _tasks_for(spark, files.size_in_bytes(spark, input_path(data_dir, table)) / batches)
+    run = Run(Scratch(spark).root, catch_up=True, partitions=tasks)
+    if batches == 1:
+        # As a pattern, the path may name a single file as well as a folder.
+        yield follow(spark, input_path(data_dir, f"{{{table}}}"), INPUT_SCHEMAS[table]), run
+        return
     # The position in the file splits even a flood of identical rows over many tasks.
     order = [*arrival_order(table), "_metadata.row_index"]
-    return replay(read_input(spark, data_dir, table).drop(*without), order, folder, batches, files_per_batch)
+    with Scratch(spark) as feed:
+        yield replay(read_input(spark, data_dir, table).drop(*without), order, feed.path(table), batches, tasks), run

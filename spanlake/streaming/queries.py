@@ -8,101 +8,92 @@ from spanlake.plans.ingest import landed_schema
 from spanlake.schemas import ARRIVAL_COLUMNS, STRING, TIMESTAMP, record
 from spanlake.sources.bronze import flat_span_columns, read_bronze
 from spanlake.sources.files import read_parquet
-from spanlake.sources.keyed import KeyedTable, Layout
+from spanlake.sources.keyed import KeyedTable
 from spanlake.sources.scratch import Scratch
 from spanlake.sources.tables import GOLD_HOURLY, SILVER, read_input
 from spanlake.streaming import alerts, live_tables, sessions, spans, totals
-from spanlake.streaming.feeds import replay_input
+from spanlake.streaming.feeds import replaying
 from spanlake.streaming.ingest import start_ingest
-from spanlake.streaming.runtime import Run, finish
+from spanlake.streaming.runtime import finish
 
 BATCHES = 3
 
 _PAYLOADS = ("input_payload", "output_payload")
 
 
-class _Replay(Scratch):
-    """Scratch space with an input table as a `stream`, and a `run` that ends where that does."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, table: str, batches: int, without: tuple[str, ...] = ()):
-        super().__init__(spark)
-        self.stream = replay_input(spark, data_dir, table, self.path("feed"), batches, without)
-        self.run = Run(self.path("checkpoint"), catch_up=True)
-
-    def table(self, layout: Layout) -> KeyedTable:
-        return KeyedTable(self.spark, self.path("table"), layout)
-
-
 def stream_ingest_to_bronze(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The Bronze rows that the stream of ingest requests leaves."""
-    work = _Replay(spark, data_dir, "ingest_requests", batches)
-    finish(start_ingest(work.stream, work.path("bronze"), work.path("errors"), work.run))
+    work = Scratch(spark)
+    with replaying(spark, data_dir, "ingest_requests", batches) as (requests, run):
+        finish(start_ingest(requests, work.path("bronze"), work.path("errors"), run))
     landed = read_bronze(spark, work.path("bronze"), schema=landed_schema())
     return landed.select("request_id", *flat_span_columns(), *ARRIVAL_COLUMNS)
 
 
 def stream_dedup_spans(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The first copy of every span that arrived on time."""
-    work = _Replay(spark, data_dir, "bronze_events", batches)
-    finish(*spans.start_dedup(work.stream, work.path("emitted"), work.path("set_aside"), work.run))
+    work = Scratch(spark)
+    with replaying(spark, data_dir, "bronze_events", batches) as (bronze, run):
+        finish(*spans.start_dedup(bronze, work.path("emitted"), work.path("set_aside"), run))
     ids = dict.fromkeys(("event_id", *spans.EMITTED_FIELDS), STRING)
     return read_parquet(spark, work.path("emitted"), record(**ids, start_ts=TIMESTAMP, arrival_hour=TIMESTAMP))
 
 
 def stream_conversation_assembly(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The sessions of every trace, including those that the end of the input closes."""
-    work = _Replay(spark, data_dir, "bronze_events", batches, without=_PAYLOADS)
-    finish(sessions.start_sessions(work.stream, work.path("sessions"), work.run))
-    sessions.advance_clock(spark, work.run)
-    finish(sessions.start_sessions(work.stream, work.path("sessions"), work.run))
-    return read_parquet(spark, work.path("sessions"), sessions.SESSION)
+    closed = Scratch(spark).path("sessions")
+    with replaying(spark, data_dir, "bronze_events", batches, without=_PAYLOADS) as (bronze, run):
+        finish(sessions.start_sessions(bronze, closed, run))
+        sessions.advance_clock(spark, run)
+        finish(sessions.start_sessions(bronze, closed, run))
+    return read_parquet(spark, closed, sessions.SESSION)
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Silver as the span stream builds and revises it."""
-    work = _Replay(spark, data_dir, "bronze_events", batches, without=_PAYLOADS)
-    silver = work.table(SILVER)
-    finish(live_tables.start_silver(work.stream, silver, work.run))
+    silver = KeyedTable.temporary(spark, SILVER)
+    with replaying(spark, data_dir, "bronze_events", batches, without=_PAYLOADS) as (bronze, run):
+        finish(live_tables.start_silver(bronze, silver, run))
     return silver.rows().drop("source_partition")
 
 
 def stream_gold_hourly(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Hourly Gold as the stream of finished conversations maintains it."""
-    work = _Replay(spark, data_dir, "silver_conversations", batches)
-    hourly = work.table(GOLD_HOURLY)
-    finish(*live_tables.start_gold_hourly(work.stream, hourly, work.path("set_aside"), work.run))
+    hourly = KeyedTable.temporary(spark, GOLD_HOURLY)
+    with replaying(spark, data_dir, "silver_conversations", batches) as (conversations, run):
+        finish(*live_tables.start_gold_hourly(conversations, hourly, Scratch(spark).path("set_aside"), run))
     return hourly.rows()
 
 
 def stream_error_alerts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The quarter hours in which an agent's calls failed at a high rate."""
-    work = _Replay(spark, data_dir, "bronze_events", batches, without=_PAYLOADS)
-    table = work.table(alerts.ERROR_ALERTS)
-    finish(alerts.start_error_alerts(work.stream, table, work.run))
+    table = KeyedTable.temporary(spark, alerts.ERROR_ALERTS)
+    with replaying(spark, data_dir, "bronze_events", batches, without=_PAYLOADS) as (bronze, run):
+        finish(alerts.start_error_alerts(bronze, table, run))
     return table.rows()
 
 
 def stream_stalled_traces(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The traces that had no root within two hours, and when one came after all."""
-    work = _Replay(spark, data_dir, "bronze_events", batches, without=_PAYLOADS)
-    table = work.table(alerts.STALLED_TRACES)
-    finish(alerts.start_stalled_traces(work.stream, table, work.run))
+    table = KeyedTable.temporary(spark, alerts.STALLED_TRACES)
+    with replaying(spark, data_dir, "bronze_events", batches, without=_PAYLOADS) as (bronze, run):
+        finish(alerts.start_stalled_traces(bronze, table, run))
     return table.rows()
 
 
 def stream_tenant_spend(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The ledger of each tenant's spend per hour and for the month so far."""
-    work = _Replay(spark, data_dir, "bronze_events", batches, without=_PAYLOADS)
-    ledger = work.table(totals.LEDGER)
-    finish(totals.start_tenant_spend(work.stream, read_input(spark, data_dir, "model_prices"), ledger, work.run))
+    ledger = KeyedTable.temporary(spark, totals.LEDGER)
+    with replaying(spark, data_dir, "bronze_events", batches, without=_PAYLOADS) as (bronze, run):
+        finish(totals.start_tenant_spend(bronze, read_input(spark, data_dir, "model_prices"), ledger, run))
     return ledger.rows().drop("last_batch")
 
 
 def stream_batch_reconciliation(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The live and the batch path's hourly figures. Those that differ also go to a repair list."""
-    work = _Replay(spark, data_dir, "bronze_events", batches, without=_PAYLOADS)
-    figures = work.table(totals.LIVE_FIGURES)
-    finish(totals.start_live_figures(work.stream, figures, work.run))
+    work, figures = Scratch(spark), KeyedTable.temporary(spark, totals.LIVE_FIGURES)
+    with replaying(spark, data_dir, "bronze_events", batches, without=_PAYLOADS) as (bronze, run):
+        finish(totals.start_live_figures(bronze, figures, run))
     compared = work.keep(totals.reconcile(figures.rows(), read_input(spark, data_dir, "bronze_events")))
     compared.where(F.col("verdict") != "equal").write.parquet(work.path("repairs"))
     return compared
@@ -116,13 +107,13 @@ def stream_hallucination_scoring(
     Pass a `language_model_scorer` to have a language model grade the answers. Without one, a
     classifier is trained on the folder's human reviews and takes its place.
     """
-    work = _Replay(spark, data_dir, "bronze_events", batches)
+    work = Scratch(spark)
     if scorer is None:
-        bronze, reviews = (read_input(spark, data_dir, name) for name in ("bronze_events", "span_reviews"))
-        reviewed = bronze.join(reviews, "event_id", "left_semi")
-        labelled = work.keep(hallucination.labelled_answers(reviewed, reviews))
+        stored, reviews = (read_input(spark, data_dir, name) for name in ("bronze_events", "span_reviews"))
+        labelled = work.keep(hallucination.labelled_answers(stored, reviews).where(F.col("split") == "train"))
         scorer = hallucination.classifier_scorer(hallucination.train_classifier(labelled, work.path("model")))
-    finish(alerts.start_answer_scoring(work.stream, scorer, work.path("scores"), work.path("alerts"), work.run))
+    with replaying(spark, data_dir, "bronze_events", batches) as (bronze, run):
+        finish(alerts.start_answer_scoring(bronze, scorer, work.path("scores"), work.path("alerts"), run))
     scores, raised = (read_parquet(spark, work.path(name), alerts.ANSWER_SCORE) for name in ("scores", "alerts"))
     key = ["event_id", "start_ts"]
     return scores.join(raised.select(*key, F.lit(True).alias("alerted")), key, "left").fillna({"alerted": False})

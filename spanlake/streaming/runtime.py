@@ -38,11 +38,14 @@ class Run:
     checkpoint: a shared folder for its progress and state. Reuse it to resume the job.
     interval: how often it delivers.
     catch_up: process the input that is there now, then stop.
+    partitions: how many parts its state and shuffles have, if not as many as the session's. The
+        first run fixes this for good.
     """
 
     checkpoint: str
     interval: str = "60 seconds"
     catch_up: bool = False
+    partitions: int | None = None
 
     def part(self, name: str) -> "Run":
         """The run of one of several queries that make up a job."""
@@ -59,8 +62,10 @@ class Run:
         pace = {"availableNow": True} if self.catch_up else {"processingTime": self.interval}
         writer = stream.writeStream.outputMode(mode).foreachBatch(each_batch).trigger(**pace)
         # Only append mode has anything to emit when the watermark moves and no rows arrive.
-        idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append").lower()}
-        with settings(stream.sparkSession, _STATE_SETTINGS | idle_batches):
+        tuning = _STATE_SETTINGS | {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append").lower()}
+        if self.partitions:
+            tuning["spark.sql.shuffle.partitions"] = str(self.partitions)
+        with settings(stream.sparkSession, tuning):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 

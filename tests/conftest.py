@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from spanlake.catalog import QUERIES
-from spanlake.operators.ordered import HOT_KEY_ROWS
+from spanlake.operators.skew import HOT_KEY_ROWS
 from spanlake.session import build_session
 from spanlake.sources.tables import Lake
 from tests.odd_tables import odd_tables

@@ -92,7 +92,7 @@ def _trace(random: Random, trace: str) -> list[dict]:
             "llm_usage": _usage(random),
             "input_payload": _maybe(random, {name: random.choice(PROMPTS) for name in ("system", "user_message")}),
             "output_payload": _maybe(random, {"response_preview": random.choice(PROMPTS)}),
-            "user_id_hashed": random.choice(USERS),
+            "user_id_hashed": random.choice([*USERS, "ann", ERASED_USERS[0]]),
             "customer_id": tenant,
             "sdk_version": random.choice(["0.1.0", "0.2.0", None]),
             "ingested_at": _spelled(random, end),

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from spanlake.operators.chains import follow_links, shortest_hops, totals_below
 from spanlake.operators.intervals import covered_length, last_finishing_chain, peak_overlap
-from spanlake.operators.ordered import HOT_KEY_ROWS, hot_keys, with_preceding
+from spanlake.operators.ordered import with_preceding
 from spanlake.operators.percentiles import exact_percentiles
+from spanlake.operators.skew import HOT_KEY_ROWS, hot_keys, look_up
 from spanlake.schemas import INT, LONG, STRING, record
 from spanlake.session import settings
 from tests.support import assert_same_rows, frame, records, values
@@ -126,6 +127,16 @@ def test_running_totals_carry_across_the_slices_of_a_hot_group(spark, small_grou
     assert_same_rows(records(swept), expected)
 
 
+def test_a_lookup_spreads_a_hot_key_over_tasks_and_loses_no_row(spark, small_groups_are_hot):
+    rows = spark.range(9000).select("id", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    table = spark.range(6000).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}):
+        joined = look_up(rows, table, ["key"], hot_keys(rows, "key"))
+        assert_same_rows(records(joined), records(rows.join(table, "key", "left")))
+        assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 1500
+
+
 @pytest.fixture
 def intervals() -> list[dict]:
     """Intervals on a grid of twenty seconds around the epoch, half of them under one parent."""

@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that states what a query returns, to test the Spark code against.
 
-A query's statement is `sql/<query>.sql` in its package. It may select from the relations that are
-defined in `spanlake/sql`, and use `instant(text)` for the timestamp that time text names.
+A query's statement is `sql/<query>.sql` in its package. Where a query has open or estimated values,
+`sql/partial` has a statement of what is fixed. All may select from the relations in `spanlake/sql`,
+and use `instant(text)` for the timestamp that time text names.
 """
 
 import re
@@ -21,25 +22,20 @@ def stated_queries() -> list[str]:
     return sorted(path.stem for path in _ROOT.glob("*/sql/*.sql"))
 
 
-def statement(query: str) -> str:
-    """The complete statement of a query."""
-    (path,) = _ROOT.glob(f"*/sql/{query}.sql")
-    return expand(path.read_text())
-
-
-def expand(text: str) -> str:
-    """A statement, preceded by the shared relations that it selects from and with `instant` spelled out."""
+def statement(name: str) -> str:
+    """The statement of this name, preceded by the shared relations that it selects from."""
+    (path,) = _ROOT.rglob(f"{name}.sql")
     shared = {}
 
     def include_relations(select: str) -> str:
-        for name in re.findall(r"(?:FROM|JOIN) (\w+)", select):
-            relation = _ROOT / "sql" / f"{name}.sql"
-            if name not in shared and relation.exists():
+        for source in re.findall(r"(?:FROM|JOIN) (\w+)", select):
+            relation = _ROOT / "sql" / f"{source}.sql"
+            if source not in shared and relation.exists():
                 definition = include_relations(relation.read_text())
-                shared[name] = f"{name} AS (\n{definition})"
+                shared[source] = f"{source} AS (\n{definition})"
         return select
 
-    include_relations(text)
+    text = include_relations(path.read_text())
     if shared:
         text = "WITH " + ",\n".join(shared.values()) + f"\nSELECT * FROM (\n{text})"
     return re.sub(r"\binstant\(([\w.]+)\)", lambda call: _INSTANT.replace("TEXT", call[1]), text)

@@ -25,12 +25,14 @@ def labelled_conversations(conversations: DataFrame, cutoff: datetime) -> DataFr
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    # A new version has no weight of its own yet and falls back on its agent's.
+    user_errors = F.col("user_errors_24h") / (F.col("user_conversations_24h") + 2)
     return rows.withColumns(
         {
+            # A new version has no weight of its own yet and falls back on its agent's.
             "terms": F.array(linear.tag("agent_name"), linear.tag("agent_name", "agent_version")),
-            "agent_recent_errors": F.zeroifnull("agent_error_rate_prev_hour"),
-            "user_recent_errors": F.zeroifnull(F.col("user_errors_24h") / (F.col("user_conversations_24h") + 2)),
+            # In whole percents, any number of conversations makes a bounded number of distinct examples.
+            "agent_recent_errors": F.round(F.zeroifnull("agent_error_rate_prev_hour"), 2),
+            "user_recent_errors": F.round(F.zeroifnull(user_errors), 2),
         }
     )
 

@@ -4,13 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.functions.measures import total
+from spanlake.sources.scratch import Scratch
+
 
 def tag(*columns: str) -> Column:
     """A term that stands for the values of categorical columns, such as `model=small`."""
@@ -39,14 +41,16 @@ def fit_probability(train: DataFrame, numbers: Sequence[str], shrinkage: float,
     """A logistic regression of the boolean `label`, stored at `path`; a constant given only one class.
 
     `shrinkage` is the precision of a normal prior on the weights, so it fades as the data grows.
+    Equal examples are folded into one weighted row first, which is all that the iterations read.
     """
-    rows, positives = train.agg(F.count("*"), F.count_if("label")).first()
-    if positives in (0, rows):
-        return _stored(_constant((positives + 0.001) / (rows + 0.002)), path)
-    learner = LogisticRegression(
-        labelCol="target", regParam=shrinkage / rows, standardization=False, maxIter=50, tol=1e-4
-    )
-    return _stored(_fit(train.withColumn("target", F.col("label").cast("double")), numbers, 1 << 16, learner), path)
+    examples = train.groupBy("terms", *numbers, F.col("label").cast("double").alias("target")).count()
+    counts = {"rows": total("count"), "positives": total(F.when(F.col("target") == 1, F.col("count")))}
+    with Scratch(train.sparkSession) as scratch:
+        examples, seen = scratch.keep_measured(examples, **counts)
+        if seen["positives"] in (0, seen["rows"]):
+            return _stored(_constant((seen["positives"] + 0.001) / (seen["rows"] + 0.002)), path)
+        learner = LogisticRegression(labelCol="target", weightCol="count", standardization=False, maxIter=50, tol=1e-4)
+        return _stored(_fit(examples, numbers, 1 << 16, learner.setRegParam(shrinkage / seen["rows"])), path)
 
 
 def fit_quantity(train: DataFrame, numbers: Sequence[str], shrinkage: float, path: str) -> PipelineModel:
@@ -66,8 +70,14 @@ def predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
 
 
 def area_under_roc(scored: DataFrame, score: str) -> float | None:
-    """How well `score` ranks the boolean `label`: 0.5 is chance. None without both classes."""
-    pairs = scored.select(score, F.col("label").cast("double"))
-    if pairs.select("label").distinct().count() < 2:
-        return None
-    return BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(pairs)
+    """How well the probability `score` ranks the boolean `label`: 0.5 is chance. None without both classes.
+
+    Scores are rounded to four decimals, so that at most 10,001 pairs of counts are fetched.
+    """
+    levels = scored.groupBy(F.round(score, 4)).agg(F.count_if("label"), F.count_if(~F.col("label"))).collect()
+    positives = negatives = wins = 0
+    for _, level_positives, level_negatives in sorted(levels):
+        wins += level_positives * (negatives + level_negatives / 2)
+        positives += level_positives
+        negatives += level_negatives
+    return wins / (positives * negatives) if positives and negatives else None

@@ -39,9 +39,9 @@ def hallucination_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze, reviews = (read_input(spark, data_dir, name) for name in ("bronze_events", "span_reviews"))
     answers = work.keep(hallucination.labelled_answers(bronze, reviews).drop("user_message"))
     model = hallucination.train_classifier(answers, work.path("model"))
-    scored = hallucination.classifier_scorer(model)(answers)
+    scored = work.keep(hallucination.classifier_scorer(model)(answers).select("event_id", "split", "label", "score"))
     log.info("hallucination AUC: %s", linear.area_under_roc(scored.where(F.col("split") == "test"), "score"))
-    return scored.select("event_id", "split", "label", "score")
+    return scored
 
 
 def llm_latency_model(spark: SparkSession, data_dir: str, cutoff: datetime = CALL_CUTOFF) -> DataFrame:
@@ -49,9 +49,10 @@ def llm_latency_model(spark: SparkSession, data_dir: str, cutoff: datetime = CAL
     work = Scratch(spark)
     calls = work.keep(latency.timed_calls(read_input(spark, data_dir, "bronze_events"), cutoff))
     model = latency.train_latency_model(calls, work.path("model"))
-    scored = latency.with_expected_latency(model, calls)
+    columns = ("event_id", "split", "duration_ms", "predicted_ms", "is_slow")
+    scored = work.keep(latency.with_expected_latency(model, calls).select(*columns))
     log.info("latency model: %s", latency.held_out_errors(scored))
-    return scored.select("event_id", "split", "duration_ms", "predicted_ms", "is_slow")
+    return scored
 
 
 def conversation_failure_model(
@@ -62,9 +63,9 @@ def conversation_failure_model(
     conversations = read_input(spark, data_dir, "silver_conversations")
     labelled = work.keep(failure.labelled_conversations(conversations, cutoff))
     model = failure.train_failure_model(labelled, work.path("model"))
-    scored = failure.with_risk(model, labelled)
+    scored = work.keep(failure.with_risk(model, labelled).select("trace_id", "agent_name", "split", "label", "risk"))
     log.info("failure model: %s", failure.held_out_quality(scored))
-    return scored.select("trace_id", "split", "label", "risk")
+    return scored.drop("agent_name")
 
 
 def conversation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

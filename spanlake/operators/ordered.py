@@ -87,5 +87,5 @@ def run_id(number: Column, *keys: Column | str) -> Column:
 
 
 def share_within(value: str, *keys: str) -> Column:
-    """`value` as a fraction of its sum over the aggregated rows that share `keys`; null for 0."""
+    """`value` as a fraction of its sum over the few aggregated rows that share `keys`; null for 0."""
     return F.try_divide(value, F.sum(value).over(Window.partitionBy(*keys)))

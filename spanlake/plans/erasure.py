@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlake.functions.identity import hash_user_id, is_hashed, mask_id
-from spanlake.functions.times import arrival_hour, day_of
+from spanlake.functions.times import arrival_hour, day_of, hour_of, instant
 from spanlake.operators.joins import join_on
-from spanlake.operators.rollups import by_start_hour
 from spanlake.plans import gold
 from spanlake.plans.retention import EXPIRES_AFTER_DAYS
-from spanlake.sources.keyed import KeyedTable
+from spanlake.sources.keyed import KeyedTable, extent_of
 from spanlake.sources.scratch import materialize
 from spanlake.sources.tables import HOURLY_KEY, Lake
 
@@ -22,8 +21,23 @@ def _users(requests: DataFrame) -> DataFrame:
     return _hashed(requests).select("user_id_hashed").dropna().distinct()
 
 
-def _conversations(requests: DataFrame, silver: KeyedTable) -> DataFrame:
-    return silver.recover().read().join(_users(requests), "user_id_hashed", "left_semi")
+def _holdings(requests: DataFrame, silver: KeyedTable) -> DataFrame:
+    """How many conversations of each requesting user Silver holds in each hourly Gold group."""
+    rows = silver.recover().read().join(_users(requests), "user_id_hashed", "left_semi")
+    hour = hour_of(instant("conversation_start"))
+    return materialize(rows.withColumn("hour_bucket", hour).groupBy("user_id_hashed", *HOURLY_KEY).count())
+
+
+def _erase(requests: DataFrame, holdings: DataFrame, silver: KeyedTable) -> DataFrame:
+    deleted = holdings.groupBy("user_id_hashed").agg(F.sum("count").alias("count"))
+    silver.delete(deleted.select("user_id_hashed"), within=extent_of(holdings, "hour_bucket").days)
+    first_requests = _hashed(requests).groupBy("user_id_hashed").agg(F.min("erasure_id").alias("erasure_id"))
+    credited = deleted.join(first_requests, "user_id_hashed").select("erasure_id", "count")
+    return (
+        _hashed(requests)
+        .join(credited, "erasure_id", "left")
+        .select("erasure_id", "user_id_hashed", F.zeroifnull("count").alias("deleted_conversations"))
+    )
 
 
 def erase_users(requests: DataFrame, silver: KeyedTable) -> DataFrame:
@@ -32,21 +46,7 @@ def erase_users(requests: DataFrame, silver: KeyedTable) -> DataFrame:
     Raw ids are hashed at once and never written. Where several requests name one user, the first
     gets the count of `deleted_conversations` and the others 0.
     """
-    first_requests = _hashed(requests).groupBy("user_id_hashed").agg(F.min("erasure_id").alias("erasure_id"))
-    deleted = (
-        _conversations(requests, silver)
-        .groupBy("user_id_hashed")
-        .count()
-        .join(first_requests, "user_id_hashed")
-        .select("erasure_id", "count")
-    )
-    receipts = materialize(
-        _hashed(requests)
-        .join(deleted, "erasure_id", "left")
-        .select("erasure_id", "user_id_hashed", F.zeroifnull("count").alias("deleted_conversations"))
-    )
-    silver.delete(_users(requests))
-    return receipts
+    return _erase(requests, _holdings(requests, silver), silver)
 
 
 def erase_users_through_gold(requests: DataFrame, lake: Lake) -> tuple[DataFrame, DataFrame]:
@@ -54,10 +54,10 @@ def erase_users_through_gold(requests: DataFrame, lake: Lake) -> tuple[DataFrame
 
     Returns the receipts, and one row per hourly group that was `updated` or `deleted`.
     """
-    erased = _conversations(requests, lake.silver)
-    losses = materialize(by_start_hour(erased).groupBy(*HOURLY_KEY).agg(F.count("*").alias("erased")))
-    with gold.following_silver(lake, erased):
-        receipts = erase_users(requests, lake.silver)
+    holdings = _holdings(requests, lake.silver)
+    losses = holdings.dropna(subset="hour_bucket").groupBy(*HOURLY_KEY).agg(F.sum("count").alias("erased"))
+    with gold.following_silver(lake, losses):
+        receipts = _erase(requests, holdings, lake.silver)
     remaining = F.zeroifnull("conversations")
     changes = join_on(losses, lake.hourly.read(), HOURLY_KEY, "left").select(
         *HOURLY_KEY,

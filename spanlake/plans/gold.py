@@ -82,7 +82,7 @@ def replace_hours(lake: Lake, hours: DataFrame) -> dict[str, dict[str, int]]:
 def following_silver(lake: Lake, changing: DataFrame) -> Iterator[dict]:
     """Bring Gold up to date with the change to Silver that is made inside the `with` block.
 
-    `changing` has the old and the new versions of the conversations concerned. Their hours are
+    `changing` has the old and the new `hour_bucket` of the conversations concerned. These are
     noted before Silver changes, because afterwards nothing says where a row used to be. A run that
     stops in between leaves the note, and the next run refreshes those hours first. Yields a
     dictionary that receives the Gold row counts.
@@ -92,7 +92,7 @@ def following_silver(lake: Lake, changing: DataFrame) -> Iterator[dict]:
         replace_hours(lake, lake.spark.read.parquet(f"{folder}/hours"))
     counts = {}
     with Note(lake.spark, notes) as note:
-        hours = note.keep(by_start_hour(changing).select("hour_bucket").distinct(), "hours")
+        hours = note.keep(changing.select("hour_bucket").distinct(), "hours")
         note.commit()
         yield counts
         counts |= replace_hours(lake, hours)

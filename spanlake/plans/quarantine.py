@@ -1,19 +1,31 @@
 """Separating the Bronze rows that follow the event model from those that break it."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.operators.evaluation import with_column_once
 from spanlake.operators.event_model import rules, violations
+from spanlake.schemas import BRONZE, STRING, record
+from spanlake.session import settings
+from spanlake.sources.files import read_parquet
 
+# With both of its files open at once, a task need not sort its rows by folder.
+_WRITE_BOTH_AT_ONCE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
-def quarantine_invalid(bronze: DataFrame, valid: str, quarantine: str) -> dict[str, int]:
-    """Write each row, whole, to one of two new tables, and count the rows that break each rule."""
-    checked = with_column_once(bronze, "violations", violations())
-    checked.where(F.col("violations") == "").drop("violations").write.parquet(valid)
 
-    per_rule = Observation()
-    codes = F.split("violations", ",")
-    counts = (F.count_if(F.array_contains(codes, code)).alias(code) for code in rules())
-    checked.where(F.col("violations") != "").observe(per_rule, *counts).write.parquet(quarantine)
-    return per_rule.get
+def quarantine_invalid(bronze: DataFrame, path: str) -> dict[str, int]:
+    """Write each row, whole, to `verdict=valid` or `verdict=quarantined` under `path`, in one scan.
+
+    Returns the number of rows that break each rule.
+    """
+    verdict = F.when(F.col("violations") == "", "valid").otherwise("quarantined")
+    checked = with_column_once(bronze, "violations", violations()).withColumn("verdict", verdict)
+    with settings(bronze.sparkSession, _WRITE_BOTH_AT_ONCE):
+        checked.write.parquet(path, partitionBy="verdict")
+    broken = read_quarantine(bronze.sparkSession, path).select(F.explode(F.split("violations", ",")).alias("rule"))
+    return dict.fromkeys(rules(), 0) | dict(broken.groupBy("rule").count().collect())
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined rows under `path`, with their `violations`."""
+    return read_parquet(spark, f"{path}/verdict=quarantined", record(BRONZE, violations=STRING))

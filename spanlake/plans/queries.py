@@ -182,10 +182,9 @@ def clean_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def span_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bronze rows that break the event model, with the rules they break."""
-    work = Scratch(spark)
-    bronze = read_input(spark, data_dir, "bronze_events")
-    log.info("violations: %s", quarantine.quarantine_invalid(bronze, work.path("valid"), work.path("invalid")))
-    return spark.read.parquet(work.path("invalid")).select("event_id", "trace_id", "span_id", "violations")
+    path = Scratch(spark).path("checked")
+    log.info("violations: %s", quarantine.quarantine_invalid(read_input(spark, data_dir, "bronze_events"), path))
+    return quarantine.read_quarantine(spark, path).select("event_id", "trace_id", "span_id", "violations")
 
 
 def apply_span_defaults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from spanlake.operators.evaluation import counting
+from spanlake.operators.rollups import by_start_hour
 from spanlake.plans import gold, silver
 from spanlake.schemas import REQUEST
 from spanlake.sources.bronze import Hours, read_bronze
@@ -27,7 +28,7 @@ def refresh_from_bronze(lake: Lake, hours: Hours | None = None) -> dict[str, dic
             built = scratch.keep(silver.rebuild_counted(spans, count))
         replaced = lake.silver.recover().read().join(built, "trace_id", "left_semi")
         starts = built.select("conversation_start").union(replaced.select("conversation_start"))
-        with gold.following_silver(lake, starts) as counts:
+        with gold.following_silver(lake, by_start_hour(starts)) as counts:
             counts["silver"] = silver.stage_counts(count, lake.silver.upsert(built))
     return counts
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spanlake.functions.measures import has_failed, is_error, is_kind
 from spanlake.functions.text import error_class
 from spanlake.operators.joins import join_on
-from spanlake.operators.ordered import share_within, with_preceding
+from spanlake.operators.ordered import with_preceding
 from spanlake.operators.percentiles import exact_percentiles
 from spanlake.operators.skew import hot_keys
 from spanlake.operators.spans import end_ts, latest_spans, start_ts
@@ -32,7 +32,12 @@ def error_classes(bronze: DataFrame) -> DataFrame:
         .groupBy(*key)
         .agg(F.min(F.struct("rarity", "error_message"))["error_message"].alias("top_message"))
     )
-    return join_on(reach, messages, key).withColumn("share_of_agent", share_within("spans", "agent_name"))
+    return (
+        join_on(reach, messages, key)
+        .join(failed.groupBy("agent_name").count(), "agent_name")
+        .withColumn("share_of_agent", F.col("spans") / F.col("count"))
+        .drop("count")
+    )
 
 
 def step_latencies(bronze: DataFrame) -> DataFrame:

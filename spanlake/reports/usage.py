@@ -7,7 +7,6 @@ from spanlake.functions.measures import has_failed, is_error, is_kind, total, us
 from spanlake.functions.text import without_repeats
 from spanlake.functions.times import MINUTE_SECONDS, micros_between, period_number
 from spanlake.operators.conversations import started
-from spanlake.operators.ordered import share_within
 from spanlake.operators.rollups import by_start_day
 from spanlake.operators.spans import latest_spans
 
@@ -122,6 +121,7 @@ def tool_usage(bronze: DataFrame) -> DataFrame:
 
 def step_sequences(conversations: DataFrame) -> DataFrame:
     """The sequences of LLM steps that each agent takes, with immediate repeats folded together."""
+    agents = conversations.groupBy("agent_name").count()
     return (
         conversations.withColumn("steps", F.array_compact("llm_steps"))
         .withColumn("folded", without_repeats("steps"))
@@ -132,5 +132,7 @@ def step_sequences(conversations: DataFrame) -> DataFrame:
             F.count_if(F.array_size("folded") < F.array_size("steps")).alias("with_repeats"),
             F.avg(F.zeroifnull("total_cost_usd")).alias("avg_cost_usd"),
         )
-        .withColumn("share_of_agent", share_within("conversations", "agent_name"))
+        .join(agents, "agent_name")
+        .withColumn("share_of_agent", F.col("conversations") / F.col("count"))
+        .drop("count")
     )

@@ -36,16 +36,12 @@ def data_files(spark: SparkSession, folder: str, depth: int = 0) -> list[str]:
     return sorted("/".join(path.split("/")[-depth - 1 :]) for path in paths)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
-    system, location = hadoop_path(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file unless it exists."""
+def touch(spark: SparkSession, path: str, modified: float | None = None) -> None:
+    """Create an empty file unless it exists, and date it `modified` seconds after the epoch."""
     system, location = hadoop_path(spark, path)
     system.createNewFile(location)
+    if modified is not None:
+        system.setTimes(location, int(modified * 1000), -1)
 
 
 def move_data_files(spark: SparkSession, source: str, target: str, depth: int) -> None:

@@ -14,8 +14,9 @@ PLAIN_TEXT = {"format": "text"}
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# Creating a file costs the same whatever its size, so small partitions are spread over all cores too.
-_USE_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# The bounds on how much shuffled data one task writes.
+_SMALLEST_TASK_BYTES = 4 * 1024 * 1024
+_LARGEST_TASK_BYTES = 256 * 1024 * 1024
 
 
 def folder_name(partition_columns: Sequence[str]) -> Column:
@@ -30,6 +31,18 @@ def folder_name(partition_columns: Sequence[str]) -> Column:
     return F.concat_ws("/", *levels)
 
 
+def _task_sizes(rows: DataFrame) -> dict[str, str]:
+    """Settings under which a small write keeps all cores busy and a large one makes large files."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    share = 2 * estimate // rows.sparkSession.sparkContext.defaultParallelism
+    task_bytes = min(max(share, _SMALLEST_TASK_BYTES), _LARGEST_TASK_BYTES)
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        # Creating a file costs the same whatever its size, so tiny partitions are spread as well.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+
+
 def write_partitions(
     rows: DataFrame,
     path: str,
@@ -45,7 +58,7 @@ def write_partitions(
     balanced = rows.hint("rebalance", *partition_columns)
     if order:
         balanced = balanced.sortWithinPartitions(*partition_columns, *order)
-    with settings(rows.sparkSession, _USE_ALL_CORES):
+    with settings(rows.sparkSession, _task_sizes(rows)):
         write_as_distributed(balanced, path, partition_columns, mode, options)
 
 

@@ -6,56 +6,55 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spanlake.functions.times import instant
-from spanlake.schemas import ARRIVAL_COLUMNS
+from spanlake.functions.times import arrival_hour
 from spanlake.sources import files
 from spanlake.sources.scratch import Scratch
 from spanlake.sources.tables import INPUT_SCHEMAS, input_path, read_input
 from spanlake.streaming.runtime import Run
 
 # A replayed batch has a task for each core, as far as these bounds on a task's share allow.
-_SMALLEST_SHARE_BYTES = 256 * 1024
-_LARGEST_SHARE_BYTES = 64 * 1024 * 1024
+_FEWEST_ROWS_PER_TASK = 2_000
+_MOST_ROWS_PER_TASK = 1_000_000
 
 
-def follow(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def follow(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
     """The Parquet files in `folder` as a stream, oldest first, including those still to come."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def replay(
-    rows: DataFrame, order: Sequence[Column | str], folder: str, batches: int, files_per_batch: int = 1
-) -> DataFrame:
-    """Stored rows as a stream of about `batches` equal batches that follow each other in `order`."""
+def replay(rows: DataFrame, arrival: Column, folder: str, batches: int, rows_per_file: int) -> DataFrame:
+    """Stored rows as a stream of up to `batches` similar batches, cut between times of `arrival`.
+
+    The rows are copied to `folder` without a shuffle. Those without a time go in the first batch.
+    """
     spark = rows.sparkSession
-    rows.repartitionByRange(batches * files_per_batch, *order).write.parquet(folder)
-    # A file stream goes by modification time, which parallel tasks leave in no useful order.
-    system, root = files.hadoop_path(spark, folder)
-    now = int(time.time() * 1000)
-    for age, name in enumerate(reversed(files.data_files(spark, folder))):
-        system.setTimes(root.suffix(f"/{name}"), now - age, -1)
-    return follow(spark, folder, rows.schema, files_per_batch)
+    micros = F.unix_micros(arrival)
+    cuts = rows.agg(F.percentile_approx(micros, [n / batches for n in range(1, batches)], 100 * batches)).first()[0]
+    batch = sum((F.when(micros > cut, 1).otherwise(0) for cut in cuts or ()), F.lit(0))
+    writer = rows.withColumn("batch", batch).write.partitionBy("batch")
+    writer.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+
+    # A file stream takes a fixed number of files at a time, by their age. So the files of earlier
+    # batches are made older, and every batch is filled up to the same number with empty ones.
+    names = [files.data_files(spark, f"{folder}/batch={number}") for number in range(batches)]
+    size, now = max(1, *map(len, names)), time.time()
+    for number, present in enumerate(names):
+        for name in [*present, *(f"empty-{n}" for n in range(size - len(present)))]:
+            files.touch(spark, f"{folder}/batch={number}/{name}", modified=now - batches + number)
+    return follow(spark, folder, rows.schema, maxFilesPerTrigger=size, recursiveFileLookup=True)
 
 
-def arrival_order(table: str) -> list[Column | str]:
-    """The order in which the rows of an input table once arrived."""
+def _arrival_time(table: str) -> Column:
     return {
-        "ingest_requests": ["received_at"],
-        "bronze_events": [*ARRIVAL_COLUMNS, instant("ingested_at").asc_nulls_last()],
-        "silver_conversations": ["processed_at"],
+        "ingest_requests": F.col("received_at"),
+        "bronze_events": arrival_hour(),
+        "silver_conversations": F.col("processed_at"),
     }[table]
 
 
-def _tasks_for(spark: SparkSession, batch_bytes: float) -> int:
-    per_core = min(spark.sparkContext.defaultParallelism, batch_bytes / _SMALLEST_SHARE_BYTES)
-    return math.ceil(max(1, per_core, batch_bytes / _LARGEST_SHARE_BYTES))
-
-
 @contextmanager
 def replaying(
     spark: SparkSession, data_dir: str, table: str, batches: int, without: Sequence[str] = ()
@@ -65,13 +64,14 @@ def replaying(
     Several batches are laid out in scratch space, `without` the columns that the job never reads.
     A single batch has no order to keep, so it is read where it lies.
     """
-    tasks = _tasks_for(spark, files.size_in_bytes(spark, input_path(data_dir, table)) / batches)
+    rows = read_input(spark, data_dir, table).drop(*without)
+    batch_rows = rows.count() / batches
+    per_core = min(spark.sparkContext.defaultParallelism, batch_rows / _FEWEST_ROWS_PER_TASK)
+    tasks = math.ceil(max(1, per_core, batch_rows / _MOST_ROWS_PER_TASK))
     run = Run(Scratch(spark).root, catch_up=True, partitions=tasks)
     if batches == 1:
         # As a pattern, the path may name a single file as well as a folder.
         yield follow(spark, input_path(data_dir, f"{{{table}}}"), INPUT_SCHEMAS[table]), run
         return
-    # The position in the file splits even a flood of identical rows over many tasks.
-    order = [*arrival_order(table), "_metadata.row_index"]
     with Scratch(spark) as feed:
-        yield replay(read_input(spark, data_dir, table).drop(*without), order, feed.path(table), batches, tasks), run
+        yield replay(rows, _arrival_time(table), feed.path(table), batches, math.ceil(batch_rows / tasks)), run

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from spanlake.functions.measures import user_sketch
 from spanlake.functions.times import hours, instant
 from spanlake.operators.conversations import assemble, conversation_part
-from spanlake.operators.evaluation import cached, with_column_once
+from spanlake.operators.evaluation import with_column_once
 from spanlake.operators.rollups import measure_hours
 from spanlake.operators.spans import is_well_formed, last_of, latest_copies
 from spanlake.schemas import REPLAY_WINDOW_HOURS
-from spanlake.sources.files import read_parquet
+from spanlake.sources import files
 from spanlake.sources.keyed import KeyedTable
 from spanlake.sources.scratch import Scratch
 from spanlake.streaming.runtime import Batch, Run
@@ -28,17 +28,19 @@ def revise_silver(batch: Batch, silver: KeyedTable, seen: str) -> int:
     """
     spark = batch.rows.sparkSession
     trace_id = F.col("content.trace_id")
-    with cached(latest_copies(batch.rows.where(is_well_formed()), conversation_part())) as arrived:
-        earlier = read_parquet(spark, seen, arrived.schema)
-        claims = earlier.select("event_id", trace_id).dropna()
-        with Scratch(spark) as scratch:
-            former_traces = claims.join(arrived, "event_id", "left_semi").select("trace_id")
-            touched = scratch.keep(former_traces.union(arrived.select(trace_id)).dropna().distinct())
-            members = claims.join(touched, "trace_id", "left_semi").select("event_id")
-            concerned = earlier.join(members.union(arrived.select("event_id")), "event_id", "left_semi")
-            rebuilt = assemble(last_of(arrived.unionByName(concerned))).join(touched, "trace_id", "left_semi")
-            written = silver.replace(touched, rebuilt)
-        arrived.write.mode("append").parquet(seen)
+    with Scratch(spark, f"{seen}/_work") as scratch:
+        arrived = scratch.keep(latest_copies(batch.rows.where(is_well_formed()), conversation_part()), "arrived")
+        earlier = files.read_parquet(spark, seen, arrived.schema)
+        # The history is searched by its ids alone, so that only the few rows found are moved whole.
+        ids = earlier.select("event_id", trace_id)
+        resent = scratch.keep(ids.join(arrived, "event_id", "left_semi"))
+        touched = scratch.keep(resent.select("trace_id").union(arrived.select(trace_id)).dropna().distinct())
+        events = ids.join(touched, "trace_id", "left_semi").unionByName(resent).select("event_id")
+        concerned = earlier.join(scratch.keep(events), "event_id", "left_semi")
+
+        rebuilt = assemble(last_of(arrived.unionByName(concerned))).join(touched, "trace_id", "left_semi")
+        written = silver.replace(touched, rebuilt)
+        files.move_data_files(spark, scratch.path("arrived"), seen, depth=0)
     return written.rows
 
 
@@ -70,6 +72,6 @@ def start_gold_hourly(conversations: DataFrame, hourly: KeyedTable, set_aside: s
         "hour_bucket", F.col("window.start")
     )
     return [
-        run.part("hourly").start(changed, lambda batch: hourly.upsert(batch.rows).rows, "update"),
+        run.part("hourly").start_stateful(changed, lambda batch: hourly.upsert(batch.rows).rows, "update"),
         start_setting_aside(rows.where(F.col("reason").isNotNull()), set_aside, run),
     ]

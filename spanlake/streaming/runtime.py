@@ -5,9 +5,11 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanlake.session import settings
+from spanlake.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -68,6 +70,20 @@ class Run:
         with settings(stream.sparkSession, tuning):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
+    def start_stateful(self, stream: DataFrame, deliver: Callable[[Batch], object], mode: str) -> StreamingQuery:
+        """Like `start`, but each batch is stored first and delivered only if it has rows.
+
+        The state is then updated once however often `deliver` reads the batch, and its work gets
+        adaptive execution, which Spark turns off inside a stateful query.
+        """
+
+        def deliver_stored(batch: Batch) -> object:
+            with Scratch(stream.sparkSession) as scratch:
+                rows, stored = scratch.keep_measured(batch.rows, rows=F.count("*"))
+                return deliver(replace(batch, rows=rows)) if stored["rows"] else None
+
+        return self.start(stream, deliver_stored, mode)
+
 
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""

@@ -10,7 +10,6 @@ from spanlake.functions.measures import is_error, is_kind
 from spanlake.functions.times import day_of
 from spanlake.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, record
 from spanlake.sources import files
-from spanlake.sources.scratch import Scratch
 from spanlake.sources.writers import append_once
 from spanlake.streaming.feeds import follow
 from spanlake.streaming.runtime import Batch, Run
@@ -87,7 +86,6 @@ def start_sessions(bronze: DataFrame, sessions: str, run: Run, gap: str = "30 mi
     )
 
     def deliver(batch: Batch) -> None:
-        with Scratch(batch.rows.sparkSession) as scratch:
-            append_once(scratch.keep(batch.rows), sessions, batch.name, ["utc_day"])
+        append_once(batch.rows, sessions, batch.name, ["utc_day"])
 
-    return run.part("sessions").start(closed, deliver)
+    return run.part("sessions").start_stateful(closed, deliver, "append")

@@ -6,7 +6,6 @@ arrival, never on the watermark, so results do not change with the size of batch
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from spanlake.functions.times import arrival_hour, day_of, hours, instant
 from spanlake.operators.evaluation import with_column_once
 from spanlake.operators.spans import is_well_formed
 from spanlake.schemas import REPLAY_WINDOW_HOURS
-from spanlake.sources.scratch import Scratch
 from spanlake.sources.writers import append_once
 from spanlake.streaming.runtime import Batch, Run
 
@@ -72,14 +70,8 @@ def first_copies(bronze: DataFrame, *columns: Column | str) -> DataFrame:
 def start_on_new_spans(
     bronze: DataFrame, columns: list[Column | str], run: Run, deliver: Callable[[Batch], object]
 ) -> StreamingQuery:
-    """Hand each batch of `first_copies` to `deliver`, which may read it any number of times."""
-
-    def deliver_stored(batch: Batch) -> object:
-        with Scratch(batch.rows.sparkSession) as scratch:
-            spans = scratch.keep(batch.rows)
-            return None if spans.isEmpty() else deliver(replace(batch, rows=spans))
-
-    return run.start(first_copies(bronze, *columns), deliver_stored, "update")
+    """Hand each batch of `first_copies` to `deliver`."""
+    return run.start_stateful(first_copies(bronze, *columns), deliver, "update")
 
 
 def start_dedup(

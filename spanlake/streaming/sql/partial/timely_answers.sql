@@ -1,0 +1,4 @@
+-- The answers that arrive on time, with the human verdict if there is one.
+SELECT DISTINCT event_id, start_ts, label FROM deliveries LEFT JOIN last_verdicts USING (event_id)
+WHERE well_formed AND span_kind = 'llm_call' AND output_payload.response_preview IS NOT NULL
+    AND start_ts >= arrival_hour - INTERVAL 24 HOUR AND start_ts < arrival_hour + INTERVAL 1 HOUR

@@ -1,11 +1,13 @@
 """One local Spark session for all tests, and the folders of input tables."""
 
 import os
+import sys
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from spanlake.catalog import QUERIES
+from spanlake.crosscheck import statement
 from spanlake.operators.skew import HOT_KEY_ROWS
 from spanlake.session import build_session
 from spanlake.sources.tables import Lake
@@ -16,8 +18,15 @@ _TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
-    # Small inputs never run long enough for the optimising compiler to pay off.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    # All sessions share the code that Spark generates.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "10000",
+    # Small inputs never run long enough for the optimising compiler to pay off, and without its
+    # native library Hadoop starts a process for every file that it creates.
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+        + ("-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "")
+    ),
 }
 
 # The odd tables are read under settings that must not matter: a zone far from UTC, no automatic
@@ -60,25 +69,32 @@ def query_runs(request, spark, data_dirs):
     Small inputs leave most cores idle, so the queries run side by side, each in its own session.
     """
 
-    def run(query: str, tables: str) -> list[dict]:
+    def run(query: str, tables: str, arguments: tuple) -> list[dict]:
         session = spark.newSession()
         for key, value in _ODD_SETTINGS.items() if tables == "odd" else ():
             session.conf.set(key, value)
-        return records(QUERIES[query](session, data_dirs[tables]))
+        return records(QUERIES[query](session, data_dirs[tables], *arguments))
 
-    cases = [test.callspec.params for test in request.session.items if "result" in test.fixturenames]
+    tests = [test.callspec.params for test in request.session.items if "result" in test.fixturenames]
+    cases = dict.fromkeys((test["query"], test["tables"], test.get("arguments", ())) for test in tests)
     pool = ThreadPoolExecutor(min(os.cpu_count(), 6))
-    yield {case: pool.submit(run, *case) for case in dict.fromkeys((case["query"], case["tables"]) for case in cases)}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def result(query_runs, query, tables) -> list[dict]:
+def arguments() -> tuple:
+    """What a query is given beyond its session and folder, unless a test says otherwise."""
+    return ()
+
+
+@pytest.fixture
+def result(query_runs, query, tables, arguments) -> list[dict]:
     """The rows of the test's `query` on its `tables`."""
-    return query_runs[query, tables].result()
+    return query_runs[query, tables, arguments].result()
 
 
 @pytest.fixture
 def sql(data_dirs, tables):
-    """A function that runs a DuckDB statement on the test's `tables`."""
-    return lambda statement: run_sql(data_dirs[tables], statement)
+    """A function that runs the library's DuckDB statement of some name on the test's `tables`."""
+    return lambda name: run_sql(data_dirs[tables], statement(name))

@@ -146,12 +146,12 @@ def test_drift_takes_the_last_value_of_a_repeated_key_and_is_logged(spark, lake)
 
 def test_quarantine_and_valid_rows_make_up_the_input(spark, lake):
     rows = [span("fine"), span("fine"), span("odd", kind="LLM", status="OK"), span("bare", llm_usage=usage(1, None))]
-    counts = quarantine.quarantine_invalid(frame(spark, rows), lake.path("valid"), lake.path("invalid"))
+    counts = quarantine.quarantine_invalid(frame(spark, rows), lake.root)
 
-    valid, invalid = (spark.read.parquet(lake.path(name)) for name in ("valid", "invalid"))
+    valid, invalid = spark.read.parquet(f"{lake.root}/verdict=valid"), quarantine.read_quarantine(spark, lake.root)
     assert {rule for rule, count in counts.items() if count} == {"bad_span_kind", "bad_status", "missing_model"}
     assert values(invalid, "violations") == ["bad_span_kind,bad_status", "missing_model"]
-    assert_same_rows(records(valid.union(invalid.drop("violations"))), records(frame(spark, rows)))
+    assert_same_rows(records(valid.union(invalid).drop("violations")), records(frame(spark, rows)))
 
 
 def test_a_sweep_moves_cold_days_and_hands_over_expired_ones(spark, lake):
@@ -180,7 +180,7 @@ def fragmented(spark, lake) -> list[dict]:
 
 
 def test_compaction_keeps_to_its_hours_and_its_target_size(spark, lake, fragmented):
-    half = files.size_in_bytes(spark, f"{lake.bronze}/{folders(lake.bronze)[0]}") // 2
+    half = sum(Path(lake.bronze, name).stat().st_size for name in data_files(lake.bronze)[:3])
 
     assert compaction.compact_bronze(spark, lake.bronze, Hours(NOON, NOON), half) == {"hours": 1, "rows": 60}
     assert [folder[-2:] for folder in folders(lake.bronze)] == ["12"] * 2 + ["13"] * 6

@@ -8,7 +8,6 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from spanlake.crosscheck import expand
 from spanlake.schemas import SPAN
 from tests.support import assert_same_rows, by_key, only
 
@@ -23,10 +22,7 @@ def assert_estimates(estimate: int, truth: int) -> None:
 
 @pytest.mark.parametrize("query", ["bronze_compaction"])
 def test_compaction_leaves_one_file_and_all_rows_per_hour(query, result, sql):
-    expected = sql("""
-        SELECT year, month, day, hour, count(*) AS events, count(DISTINCT event_id) AS distinct_events,
-            sum(llm_usage.total_tokens) AS total_tokens, 1 AS files_after
-        FROM bronze_events GROUP BY ALL""")
+    expected = sql("hour_contents")
     assert_same_rows([{name: row[name] for name in row if name != "files_before"} for row in result], expected)
     assert not result or max(row["files_before"] for row in result) > 1
 
@@ -36,19 +32,13 @@ def test_defaults_fill_only_nulls(query, result, sql):
     def counter(name: str) -> str:
         return f"CASE WHEN llm_usage IS NOT NULL THEN coalesce(llm_usage.{name}, 0) END AS {name}"
 
-    expected = sql(f"""
-        SELECT event_id AS given_event_id, span_id AS given_span_id, trace_id,
-            coalesce(agent_version, '1.0.0') AS agent_version, coalesce(status, 'ok') AS status,
-            coalesce(customer_id, 'demo-customer-001') AS customer_id, coalesce(sdk_version, '0.1.0') AS sdk_version,
-            coalesce(ingested_at, printf('%04d-%02d-%02dT%02d:00:00Z', year, month, day, hour)) AS ingested_at,
-            {", ".join(map(counter, ("input_tokens", "output_tokens", "total_tokens", "cost_usd")))}
-        FROM bronze_events""")
+    expected = sql("filled_defaults")
     ids = ("event_id", "span_id")
     assert_same_rows([{name: row[name] for name in row if name not in ids} for row in result], expected)
     for name in ids:
         assert all(row[name] == row[f"given_{name}"] for row in result if row[f"given_{name}"] is not None)
         new_ids = {row[name] for row in result if row[f"given_{name}"] is None}
-        lacking = sql(f"SELECT DISTINCT {', '.join(SPAN.names)} FROM bronze_events WHERE {name} IS NULL")
+        lacking = {repr(row) for row in only(sql("deliveries"), *SPAN.names) if row[name] is None}
         assert len(new_ids) == len(lacking)
         assert new_ids.isdisjoint(row[f"given_{given}"] for row in result for given in ids)
 
@@ -58,7 +48,7 @@ def test_exported_lines_parse_back_to_the_clean_spans(query, result, sql):
     def spelled(time: datetime | None) -> str | None:
         return time and time.isoformat().replace("+00:00", "Z")
 
-    spans = by_key(sql(expand("SELECT * FROM spans")), "event_id")
+    spans = by_key(sql("spans"), "event_id")
     assert by_key(result, "event_id").keys() == spans.keys()
     for row in result:
         span = spans[row["event_id"]]
@@ -73,12 +63,7 @@ def test_exported_lines_parse_back_to_the_clean_spans(query, result, sql):
 
 @pytest.mark.parametrize("query", ["trace_ordered_replay"])
 def test_replay_shards_keep_traces_together_and_in_order(query, result, sql):
-    expected = sql(
-        expand("""
-        SELECT event_id, trace_id,
-            row_number() OVER (PARTITION BY trace_id ORDER BY ingested_ts NULLS LAST, event_id) AS trace_seq
-        FROM spans""")
-    )
+    expected = sql("sending_order")
     assert_same_rows(only(result, "event_id", "trace_id", "trace_seq"), expected)
 
     in_shard, in_trace, shard_of = Counter(), Counter(), {}
@@ -95,12 +80,7 @@ def test_replay_shards_keep_traces_together_and_in_order(query, result, sql):
 @pytest.mark.parametrize("query", ["daily_users_approx"])
 def test_daily_users_are_close_to_the_exact_counts(query, result, sql):
     key = ("level", "agent_name", "customer_id", "day_bucket")
-    exact = sql(
-        expand("""
-        SELECT if(grouping(customer_id) = 1, 'agent', 'tenant') AS level, agent_name, customer_id, day_bucket,
-            count(*) AS conversations, count(DISTINCT user_id_hashed) AS unique_users
-        FROM started GROUP BY agent_name, day_bucket, ROLLUP (customer_id)""")
-    )
+    exact = sql("exact_daily_users")
     assert_same_rows(only(result, *key, "conversations"), only(exact, *key, "conversations"))
     estimates = by_key(result, *key)
     for group, row in by_key(exact, *key).items():
@@ -110,11 +90,7 @@ def test_daily_users_are_close_to_the_exact_counts(query, result, sql):
 
 @pytest.mark.parametrize("query", ["daily_latency_approx"])
 def test_daily_latencies_are_close_to_the_exact_ranks(query, result, sql):
-    days = sql(
-        expand("""
-        SELECT agent_name, day_bucket, list_sort(list(conversation_duration_ms)) AS durations
-        FROM started WHERE conversation_duration_ms IS NOT NULL GROUP BY ALL""")
-    )
+    days = sql("sorted_daily_durations")
     estimates = by_key(result, "agent_name", "day_bucket")
     assert len(estimates) == len(days)
     for day in days:
@@ -129,7 +105,7 @@ def test_daily_latencies_are_close_to_the_exact_ranks(query, result, sql):
 @pytest.mark.parametrize("query", ["rolling_active_users"])
 def test_active_users_are_close_to_the_exact_counts(query, result, sql):
     users = defaultdict(lambda: defaultdict(list))
-    for row in sql(expand("SELECT customer_id, day_bucket, user_id_hashed FROM started")):
+    for row in sql("started"):
         if row["user_id_hashed"] is not None:
             users[row["customer_id"]][row["day_bucket"]].append(row["user_id_hashed"])
     assert len(by_key(result, "customer_id", "day_bucket")) == sum(map(len, users.values()))
@@ -143,19 +119,7 @@ def test_active_users_are_close_to_the_exact_counts(query, result, sql):
 
 @pytest.mark.parametrize("query", ["stream_gold_hourly"])
 def test_live_gold_equals_batch_gold_over_the_timely_conversations(query, result, sql):
-    exact = sql(
-        expand("""
-        SELECT agent_name, customer_id, hour_bucket, count(*) AS conversations, count_if(is_error) AS error_count,
-            round(error_count * 10000 / count(*)) / 100 AS error_rate_pct, sum(total_tokens) AS total_tokens,
-            sum(input_tokens) AS input_tokens, sum(output_tokens) AS output_tokens,
-            sum(total_cost_usd) AS total_cost_usd, count(DISTINCT user_id_hashed) AS unique_users,
-            quantile_disc(conversation_duration_ms, 0.50) AS latency_p50_ms,
-            quantile_disc(conversation_duration_ms, 0.95) AS latency_p95_ms,
-            quantile_disc(conversation_duration_ms, 0.99) AS latency_p99_ms,
-            avg(llm_call_count) AS avg_llm_calls_per_conversation
-        FROM started WHERE start_ts BETWEEN processed_at - INTERVAL 24 HOUR AND processed_at
-        GROUP BY agent_name, customer_id, hour_bucket""")
-    )
+    exact = sql("timely_hourly_gold")
     key = ("agent_name", "customer_id", "hour_bucket")
     live = by_key(result, *key)
     for group, row in by_key(exact, *key).items():
@@ -166,11 +130,7 @@ def test_live_gold_equals_batch_gold_over_the_timely_conversations(query, result
 
 @pytest.mark.parametrize("query", ["conversation_outliers"])
 def test_outlier_scores_are_mahalanobis_distances(query, result, sql):
-    agents = sql("""
-        SELECT agent_name, list(trace_id ORDER BY trace_id) AS traces,
-            list([conversation_duration_ms, input_tokens, output_tokens] ORDER BY trace_id) AS measures
-        FROM silver_conversations WHERE conversation_duration_ms >= 0 AND input_tokens >= 0 AND output_tokens >= 0
-        GROUP BY ALL""")
+    agents = sql("measures_by_agent")
     expected = []
     for agent in agents:
         points = np.log1p(agent["measures"])

@@ -6,15 +6,10 @@ from statistics import fmean, median
 import numpy as np
 import pytest
 
-from spanlake.crosscheck import expand
 from tests.support import assert_same_rows, by_key, only
 
 pytestmark = pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 
-VERDICTS = """(
-    SELECT event_id, arg_max(hallucinated, (reviewed_at, review_id)) AS label
-    FROM span_reviews WHERE hallucinated IS NOT NULL GROUP BY ALL)"""
-
 
 def area_under_roc(rows: list[dict], score: str) -> float:
     """The chance that a positive row scores above a negative one."""
@@ -28,14 +23,7 @@ def in_split(rows: list[dict], split: str) -> list[dict]:
 
 @pytest.mark.parametrize("query", ["hallucination_classifier"])
 def test_hallucination_classifier(query, tables, result, sql):
-    expected = sql(
-        expand(f"""
-        SELECT event_id,
-            CASE WHEN label IS NULL THEN 'unlabelled' WHEN sha256(trace_id) < '4' THEN 'test' ELSE 'train' END AS split,
-            label
-        FROM spans LEFT JOIN {VERDICTS} USING (event_id)
-        WHERE span_kind = 'llm_call' AND output_payload.response_preview IS NOT NULL""")
-    )
+    expected = sql("answer_labels")
     assert_same_rows(only(result, "event_id", "split", "label"), expected)
     assert all(0 <= row["score"] <= 1 for row in result)
     if tables == "sample":
@@ -44,12 +32,7 @@ def test_hallucination_classifier(query, tables, result, sql):
 
 @pytest.mark.parametrize("query", ["stream_hallucination_scoring"])
 def test_live_hallucination_scoring(query, tables, result, sql):
-    answers = sql(
-        expand(f"""
-        SELECT DISTINCT event_id, start_ts, label FROM deliveries LEFT JOIN {VERDICTS} USING (event_id)
-        WHERE well_formed AND span_kind = 'llm_call' AND output_payload.response_preview IS NOT NULL
-            AND start_ts >= arrival_hour - INTERVAL 24 HOUR AND start_ts < arrival_hour + INTERVAL 1 HOUR""")
-    )
+    answers = sql("timely_answers")
     scored = by_key(result, "event_id", "start_ts")
     assert scored.keys() == by_key(answers, "event_id", "start_ts").keys()
     assert all(0 <= row["score"] <= 1 and row["alerted"] == (row["score"] >= 0.5) for row in result)
@@ -59,12 +42,7 @@ def test_live_hallucination_scoring(query, tables, result, sql):
 
 @pytest.mark.parametrize("query", ["llm_latency_model"])
 def test_latency_model(query, tables, result, sql):
-    expected = sql(
-        expand("""
-        SELECT event_id, if(start_ts < '2026-06-01', 'train', 'test') AS split, duration_ms FROM spans
-        WHERE span_kind = 'llm_call' AND status = 'ok' AND start_ts IS NOT NULL AND duration_ms > 0
-            AND llm_usage.input_tokens >= 0 AND llm_usage.output_tokens >= 0""")
-    )
+    expected = sql("timed_call_splits")
     assert_same_rows(only(result, "event_id", "split", "duration_ms"), expected)
     assert all(0 < row["predicted_ms"] < math.inf for row in result)
     assert all(row["is_slow"] == (row["duration_ms"] > 2 * row["predicted_ms"]) for row in result)
@@ -76,13 +54,7 @@ def test_latency_model(query, tables, result, sql):
 
 @pytest.mark.parametrize("query", ["conversation_failure_model"])
 def test_failure_model(query, tables, result, sql):
-    expected = sql(
-        expand("""
-        SELECT trace_id, if(start_ts < '2026-05-22', 'train', 'test') AS split, is_error AS label, coalesce(
-            avg(is_error::INT) FILTER (split = 'train') OVER (PARTITION BY agent_name),
-            avg(is_error::INT) FILTER (split = 'train') OVER ()) AS agent_rate
-        FROM started""")
-    )
+    expected = sql("failure_labels")
     assert_same_rows(only(result, "trace_id", "split", "label"), only(expected, "trace_id", "split", "label"))
     assert all(0 <= row["risk"] <= 1 for row in result)
     if result:
@@ -94,20 +66,7 @@ def test_failure_model(query, tables, result, sql):
 
 @pytest.mark.parametrize("query", ["token_forecast_hourly"])
 def test_hourly_token_forecast(query, tables, result, sql):
-    expected = sql(
-        expand("""
-        WITH hours AS (SELECT agent_name, hour_bucket, sum(total_tokens) AS tokens FROM started GROUP BY ALL),
-            week AS (
-                SELECT agent_name, unnest(range(TIMESTAMP '2026-05-22', TIMESTAMP '2026-05-29', INTERVAL 1 HOUR))
-                    AS hour_bucket
-                FROM hours WHERE hours.hour_bucket < '2026-05-22' GROUP BY agent_name),
-            week_before AS (SELECT * REPLACE (hour_bucket + INTERVAL 7 DAY AS hour_bucket) FROM hours)
-        SELECT agent_name, hour_bucket, coalesce(hours.tokens, 0) AS actual_tokens,
-            coalesce(week_before.tokens, 0) AS last_week_tokens
-        FROM week
-        LEFT JOIN hours USING (agent_name, hour_bucket)
-        LEFT JOIN week_before USING (agent_name, hour_bucket)""")
-    )
+    expected = sql("backtest_hours")
     assert_same_rows(only(result, "agent_name", "hour_bucket", "actual_tokens", "last_week_tokens"), expected)
     assert all(0 <= row["forecast_tokens"] < math.inf for row in result)
     if tables == "sample":

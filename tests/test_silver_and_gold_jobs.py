@@ -3,8 +3,6 @@
 import hashlib
 from pathlib import Path
 
-import pytest
-
 from spanlake.operators.conversations import build_conversations
 from spanlake.operators.rollups import by_start_hour, daily_metrics, hourly_metrics
 from spanlake.plans import erasure, gold, refresh, silver

@@ -5,16 +5,17 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from spanlake.functions.times import arrival_hour
 from spanlake.schemas import BRONZE, MODEL_PRICE, REQUEST
 from spanlake.sources import files
 from spanlake.sources.bronze import read_bronze
 from spanlake.sources.keyed import KeyedTable
 from spanlake.sources.tables import INPUT_SCHEMAS
 from spanlake.streaming import alerts, live_tables, sessions, spans, totals
-from spanlake.streaming.feeds import follow
+from spanlake.streaming.feeds import follow, replay
 from spanlake.streaming.ingest import start_ingest
 from spanlake.streaming.runtime import Run, finish
 from tests.support import (
@@ -38,7 +39,7 @@ from tests.support import (
 class Job:
     """A streaming job over a folder to which the test delivers rows."""
 
-    def __init__(self, spark: SparkSession, folder: Path, start: Callable[[DataFrame, Run], object], schema: StructType):
+    def __init__(self, spark: SparkSession, folder: Path, start: Callable, schema: StructType):
         self.feed, self.schema = folder / "feed", schema
         self.feed.mkdir()
         self.run = Run(str(folder / "checkpoint"), catch_up=True)
@@ -62,6 +63,15 @@ def streaming(spark, tmp_path):
     return lambda start, schema=BRONZE: Job(spark, tmp_path, start, schema)
 
 
+def test_a_replay_delivers_whole_hours_in_order(spark, tmp_path):
+    rows = [span(f"e{n}", start=after(hour)) for n, hour in enumerate([2, 0, 1, 0, 2, 0, 1, 0, 2])]
+    batches = []
+    stream = replay(frame(spark, rows), arrival_hour(), f"{tmp_path}/feed", batches=3, rows_per_file=1)
+    run = Run(f"{tmp_path}/checkpoint", catch_up=True)
+    finish(run.start(stream, lambda batch: batches.append(values(batch.rows, "hour"))))
+    assert batches == [[12] * 4, [13] * 2, [14] * 3]
+
+
 def test_ingest_repeats_a_stopped_batch_without_repeating_its_rows(spark, lake, streaming):
     job = streaming(lambda stream, run: start_ingest(stream, lake.bronze, lake.errors, run), REQUEST)
     with stopping_at(files, "move_data_files", finish_call=True):

@@ -134,6 +134,7 @@ _ARGUMENTS = {
     "--lake": {"required": True, "help": "the folder that holds the tables"},
     "--bronze": {"help": "the Bronze table, if it lies outside the lake"},
     "--silver": {"help": "the Silver table, if it lies outside the lake"},
+    "--search-days": {"type": int, "help": "the most days by which a correction can move a conversation's start"},
     "--hour": {"type": datetime.fromisoformat, "help": "a UTC hour such as 2026-05-30T14; by default all hours"},
     "--until": {"type": datetime.fromisoformat, "help": "the last hour of a range that begins at --hour"},
     "--mode": {
@@ -159,6 +160,7 @@ _ARGUMENTS = {
     "statement": {"help": "a Spark SQL query"},
 }
 _RANGE = ("--hour", "--until")
+_MERGE = ("--bronze", "--silver", "--search-days")
 _STREAM = ("--checkpoint", "--interval", "--catch-up")
 _RESULT = ("--output", "--rows")
 
@@ -167,9 +169,9 @@ _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "load": (run_load, ("--bronze", "--files", "--checkpoint")),
     "replay": (run_replay, ("--bronze", "--requests")),
     "drift": (run_drift, ("--requests", *_RESULT)),
-    "silver": (run_silver, ("--bronze", "--silver", *_RANGE, "--mode", "--progress", "--lookback", "--grace")),
+    "silver": (run_silver, (*_MERGE, *_RANGE, "--mode", "--progress", "--lookback", "--grace")),
     "gold": (run_gold, ("--silver", *_RANGE)),
-    "refresh": (run_refresh, ("--bronze", "--silver", *_RANGE)),
+    "refresh": (run_refresh, (*_MERGE, *_RANGE)),
     "erase": (run_erase, ("--silver", "--requests")),
     "compact": (run_compact, ("--bronze", *_RANGE)),
     "retention": (run_retention, ("--bronze", "--cold", "--as-of")),
@@ -183,7 +185,7 @@ _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
 def parse(arguments: Sequence[str] | None = None) -> Options:
     """The options of a command line."""
     parser = argparse.ArgumentParser(prog="spanlake", description=__doc__)
-    parser.set_defaults(bronze=None, silver=None, hour=None, until=None)
+    parser.set_defaults(bronze=None, silver=None, search_days=None, hour=None, until=None)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
     for name, (handler, names) in _COMMANDS.items():
@@ -199,7 +201,8 @@ def parse(arguments: Sequence[str] | None = None) -> Options:
 
 def execute(spark: SparkSession, options: Options) -> None:
     """Run a command and print or store what it returns."""
-    result = options.handler(Lake.at(spark, options.lake, options.bronze, options.silver), options)
+    lake = Lake.at(spark, options.lake, options.bronze, options.silver, options.search_days)
+    result = options.handler(lake, options)
     if isinstance(result, DataFrame) and options.output:
         result.write.parquet(options.output)
     elif isinstance(result, DataFrame):

@@ -20,12 +20,19 @@ CALL_CUTOFF = utc(2026, 6, 1)
 
 
 def token_trend_forecast(spark: SparkSession, data_dir: str, as_of: date = TREND_DATE) -> DataFrame:
-    """The next week of daily tokens per agent and tenant, on a straight trend."""
+    """The next week of daily tokens per agent and tenant, on a straight trend.
+
+    For budgets: seven rows per agent and tenant, from the 28 days before `as_of`.
+    """
     return forecasts.daily_trend(read_input(spark, data_dir, "silver_conversations"), as_of)
 
 
 def token_forecast_hourly(spark: SparkSession, data_dir: str, cutoff: datetime = CONVERSATION_CUTOFF) -> DataFrame:
-    """The Gold table of each agent's hourly token forecast for the week from `cutoff`."""
+    """The Gold table of each agent's hourly token forecast for the week from `cutoff`.
+
+    For planning capacity. The true tokens and those of a week earlier stand beside it, and both errors
+    are logged.
+    """
     table = KeyedTable.temporary(spark, forecasts.HOURLY_FORECASTS)
     table.upsert(forecasts.hourly_rhythm(read_input(spark, data_dir, "silver_conversations"), cutoff))
     stored = table.rows()
@@ -34,7 +41,11 @@ def token_forecast_hourly(spark: SparkSession, data_dir: str, cutoff: datetime =
 
 
 def hallucination_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every answer's probability of being hallucinated, learnt from human reviews."""
+    """Every answer's probability of being hallucinated, learnt from human reviews.
+
+    People can review only a few answers, and the score says which are worth their time. The model is
+    stored, and its quality on held-out traces is logged.
+    """
     work = Scratch(spark)
     bronze, reviews = (read_input(spark, data_dir, name) for name in ("bronze_events", "span_reviews"))
     answers = work.keep(hallucination.labelled_answers(bronze, reviews).drop("user_message"))
@@ -45,7 +56,11 @@ def hallucination_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def llm_latency_model(spark: SparkSession, data_dir: str, cutoff: datetime = CALL_CUTOFF) -> DataFrame:
-    """Every successful LLM call's expected duration, and whether it was far slower."""
+    """Every successful LLM call's expected duration, and whether it was far slower.
+
+    A long answer from a large model is slow by nature, so slowness is judged against what such a call
+    usually takes. The model learns from the calls before `cutoff`.
+    """
     work = Scratch(spark)
     calls = work.keep(latency.timed_calls(read_input(spark, data_dir, "bronze_events"), cutoff))
     model = latency.train_latency_model(calls, work.path("model"))
@@ -58,7 +73,10 @@ def llm_latency_model(spark: SparkSession, data_dir: str, cutoff: datetime = CAL
 def conversation_failure_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = CONVERSATION_CUTOFF
 ) -> DataFrame:
-    """Every conversation's risk, at its start, of ending in an error."""
+    """Every conversation's risk, at its start, of ending in an error.
+
+    The model learns from the conversations before `cutoff`, and uses only what is known at the start.
+    """
     work = Scratch(spark)
     conversations = read_input(spark, data_dir, "silver_conversations")
     labelled = work.keep(failure.labelled_conversations(conversations, cutoff))
@@ -69,7 +87,11 @@ def conversation_failure_model(
 
 
 def conversation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each conversation lies from its agent's usual duration and tokens."""
+    """How far each conversation lies from its agent's usual duration and tokens.
+
+    A conversation can be usual in each measure and still odd in their combination, such as very slow
+    for few tokens.
+    """
     conversations = read_input(spark, data_dir, "silver_conversations")
     patterns = Scratch(spark).path("patterns")
     outliers.fit_patterns(conversations).write.parquet(patterns)

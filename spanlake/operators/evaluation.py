@@ -34,7 +34,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 class RowCounter:
-    """Counts rows at several points of a plan during the one action that runs it."""
+    """Counts rows at several points of a plan during the one action that runs it.
+
+    The counts are for reports only: a task that is run again after a lost executor counts twice.
+    """
 
     def __init__(self):
         self._observations: dict[str, Observation] = {}

@@ -46,7 +46,8 @@ def _members(value: Column | str, parent: str | None = None) -> Column:
 
 def _json_type(variant_type: Column) -> Column:
     return (
-        F.when(variant_type.isin("STRING", "BOOLEAN"), F.lower(variant_type))
+        F.when(variant_type == "STRING", "string")
+        .when(variant_type == "BOOLEAN", "boolean")
         .when(variant_type.startswith("OBJECT"), "object")
         .when(variant_type.startswith("ARRAY"), "array")
         .when(variant_type == "BIGINT", "integer")

@@ -84,14 +84,22 @@ def _hourly_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome and status code of every ingest request."""
+    """The outcome and status code of every ingest request.
+
+    Only what is needed to route a span is checked, so that a client learns at once what it must send
+    again. Accepted bodies are stored by trace, and refused ones with the reason.
+    """
     requests = read_input(spark, data_dir, "ingest_requests")
     routed = ingest.route_requests(requests, Scratch(spark).path("requests"))
     return routed.select("request_id", "outcome", "status_code", "missing_fields", "event_id")
 
 
 def landing_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Bronze rows that loading the clients' JSON-lines files leaves."""
+    """The Bronze rows that loading the clients' JSON-lines files leaves.
+
+    This is the way in for clients without a network. The lines are first laid out as the files they
+    came from; those that are no span are quarantined.
+    """
     work = Scratch(spark)
     restore_files(read_input(spark, data_dir, "landing_lines"), work.path("landing"))
     landing.load_landing_files(
@@ -101,22 +109,37 @@ def landing_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_events_by_agent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events and files per agent in the clients' JSON-lines files."""
+    """Events and files per agent in the clients' JSON-lines files.
+
+    Any JSON object counts, so this shows whether a client wrote at all, even if Bronze would not take
+    its lines.
+    """
     return landing.events_by_agent(read_input(spark, data_dir, "landing_lines"))
 
 
 def landing_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many conversations of each client completed, errored or never closed."""
+    """How many conversations of each client completed, errored or never closed.
+
+    One row per writer. Many unfinished traces point to a client that stops before it has flushed its
+    files.
+    """
     return landing.run_summary(read_input(spark, data_dir, "landing_lines"))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that clients send, and how they differ from the Bronze schema."""
+    """The fields that clients send, and how they differ from the Bronze schema.
+
+    Conversion drops unknown keys without a word and refuses wrong types, so this is where a client
+    release that changed its fields shows. One row per field and JSON type.
+    """
     return drift.log_drift(read_input(spark, data_dir, "ingest_requests"), Scratch(spark).path("drift"))
 
 
 def replay_missing_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that replaying the retained requests adds to Bronze."""
+    """The events that replaying the retained requests adds to Bronze.
+
+    This repairs a gap in delivery without repeating what did arrive. One row per appended event.
+    """
     bronze = Scratch(spark).path("bronze")
     append_bronze(read_input(spark, data_dir, "bronze_events"), bronze)
     log.info("replay: %s", ingest.replay_requests(read_input(spark, data_dir, "ingest_requests"), bronze))
@@ -128,7 +151,10 @@ def replay_missing_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str, since: datetime = SCHEMA_CHANGE) -> DataFrame:
-    """Requests landed before and after two fields were added, read as one table."""
+    """Requests landed before and after two fields were added, read as one table.
+
+    Old files are not rewritten, so the new fields are null in every row from before `since`.
+    """
     lake = Lake.at(spark, Scratch(spark).root)
     newer = ingest.FIRST_VERSION.adding({"deploy_zone": STRING, "llm_usage.cached_tokens": INT}, since)
     requests = read_input(spark, data_dir, "ingest_requests")
@@ -144,14 +170,21 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str, since: datetime
 
 
 def bronze_retention_sweep(spark: SparkSession, data_dir: str, as_of: date = RETENTION_DATE) -> DataFrame:
-    """The tier of each day of Bronze, and what is left of it after a sweep."""
+    """The tier of each day of Bronze, and what is left of it after a sweep.
+
+    Old spans are rarely read, so they move to cheaper storage after 30 days and expire after 365.
+    """
     work = Scratch(spark)
     append_bronze(read_input(spark, data_dir, "bronze_events"), work.path("hot"))
     return retention.sweep(spark, work.path("hot"), work.path("cold"), as_of, expire=work.remove)
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each Bronze hour's content after compaction, and its files before and after."""
+    """Each Bronze hour's content after compaction, and its files before and after.
+
+    A delivery every minute leaves many small files, which slow every later scan. Bronze is first stored
+    in that state.
+    """
     bronze = Scratch(spark).path("bronze")
     spans = read_input(spark, data_dir, "bronze_events")
     mean_hour = spans.groupBy(*ARRIVAL_COLUMNS).count().agg(F.avg("count")).first()[0] or 0
@@ -176,19 +209,31 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed, masked row per well-formed event."""
+    """One typed, masked row per well-formed event.
+
+    This is the span table for analysis: of several copies the one sent last is kept, and times are
+    parsed.
+    """
     return typed_spans(read_input(spark, data_dir, "bronze_events"))
 
 
 def span_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Bronze rows that break the event model, with the rules they break."""
+    """The Bronze rows that break the event model, with the rules they break.
+
+    Ingestion is lenient on purpose. This strict check tells the authors of a client all that is wrong
+    with each row.
+    """
     path = Scratch(spark).path("checked")
     log.info("violations: %s", quarantine.quarantine_invalid(read_input(spark, data_dir, "bronze_events"), path))
     return quarantine.read_quarantine(spark, path).select("event_id", "trace_id", "span_id", "violations")
 
 
 def apply_span_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every Bronze row with the event model's defaults filled in, beside the ids it came with."""
+    """Every Bronze row with the event model's defaults filled in, beside the ids it came with.
+
+    Hand-written clients leave out fields that the client library would have filled. New ids are the
+    same on every run.
+    """
     given = {"given_event_id": F.col("event_id"), "given_span_id": F.col("span_id")}
     filled = event_model.with_defaults(read_input(spark, data_dir, "bronze_events").withColumns(given))
     usage = [f"llm_usage.{name}" for name in USAGE_DEFAULTS]
@@ -196,12 +241,18 @@ def apply_span_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def truncate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prompts and answers cut to the length that clients should have cut them to."""
+    """Prompts and answers cut to the length that clients should have cut them to.
+
+    One row per span with such a text, with the number of characters that it lost.
+    """
     return event_model.truncated_payloads(read_input(spark, data_dir, "bronze_events"))
 
 
 def export_spans_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of a JSON-lines export of the clean spans, read back."""
+    """The lines of a JSON-lines export of the clean spans, read back.
+
+    The files have the layout that clients write, so another lake can load them as it would theirs.
+    """
     path = Scratch(spark).path("export")
     exports.export_jsonl(read_input(spark, data_dir, "bronze_events"), path)
     return exports.read_jsonl(spark, path).select(
@@ -215,73 +266,113 @@ def export_spans_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_ordered_replay(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
-    """Where each span lies in replay shards that keep every trace together and in order."""
+    """Where each span lies in replay shards that keep every trace together and in order.
+
+    A consumer that reads one shard from start to end sees whole conversations as they were sent.
+    """
     bronze = read_input(spark, data_dir, "bronze_events")
     return exports.write_replay_shards(bronze, Scratch(spark).path("shards"), shards)
 
 
 def mask_tenant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A shareable copy of Silver with masked user and tenant ids."""
+    """A shareable copy of Silver with masked user and tenant ids.
+
+    Equal ids get equal masks, so figures per tenant can still be worked out from it.
+    """
     conversations = read_input(spark, data_dir, "silver_conversations")
     masked = exports.write_masked_copy(conversations, Scratch(spark).path("masked"))
     return masked.select("trace_id", "agent_name", "user_id_hashed", "customer_id", "total_cost_usd")
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver after the conversations of all Bronze spans have been merged into it."""
+    """Silver after the conversations of all Bronze spans have been merged into it.
+
+    One row per trace. A trace in Bronze replaces its stored row whole, and other stored rows stay, so
+    running the merge again changes nothing.
+    """
     lake = _lake_with_silver(spark, data_dir)
     log.info("silver: %s", silver.merge_into_silver(lake.bronze, lake.silver))
     return lake.silver.read().select(*CONVERSATION.names)
 
 
 def bronze_to_silver_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver as an hourly schedule builds it, with the partition that each row came from."""
+    """Silver as an hourly schedule builds it, with the partition that each row came from.
+
+    Each hour is built alone, which is cheap but misses calls that landed in another hour than their
+    root. `split_trace_audit` measures that loss.
+    """
     lake = _empty_lake(spark, data_dir)
     silver.merge_hour_by_hour(lake.bronze, lake.silver, progress=f"{lake.silver.path}/_progress")
     return lake.silver.read().select(*CONVERSATION.names, "source_partition.*")
 
 
 def silver_lookback_backfill(spark: SparkSession, data_dir: str, lookback: int = 1, grace: int = 1) -> DataFrame:
-    """Silver as a backfill builds it that lets each hour see the calls of its neighbours."""
+    """Silver as a backfill builds it that lets each hour see the calls of its neighbours.
+
+    This mends the conversations that cross the end of an hour, and still reads only a few hours per
+    run.
+    """
     lake = _empty_lake(spark, data_dir)
     silver.backfill_with_lookback(lake.bronze, lake.silver, lookback=lookback, grace=grace)
     return lake.silver.read().select(*CONVERSATION.names, arrival_hour("source_partition").alias("source_hour"))
 
 
 def silver_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What merging Bronze into Silver would change."""
+    """What merging Bronze into Silver would change.
+
+    A dry run with one row per rebuilt conversation, to look at before a backfill alters figures that
+    were already reported.
+    """
     bronze = read_input(spark, data_dir, "bronze_events")
     return silver.pending_changes(bronze, read_input(spark, data_dir, "silver_conversations"))
 
 
 def silver_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipts for deleting the requesting users from Silver."""
+    """The receipts for deleting the requesting users from Silver.
+
+    One row per request, as proof of what was deleted. No raw id is written anywhere.
+    """
     requests = read_input(spark, data_dir, "erasure_requests")
     return erasure.erase_users(requests, _lake_with_silver(spark, data_dir).silver)
 
 
 def erasure_bronze_residue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans of erased users that Bronze still holds, and when they expire."""
+    """The spans of erased users that Bronze still holds, and when they expire.
+
+    One row per user. Until that day, a backfill of those hours would bring the conversations back.
+    """
     requests = read_input(spark, data_dir, "erasure_requests")
     return erasure.bronze_residue(requests, read_input(spark, data_dir, "bronze_events"))
 
 
 def silver_to_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly Gold table."""
+    """The hourly Gold table.
+
+    One row per agent, tenant and start hour, for dashboards. Latency is given in percentiles because a
+    mean hides the slow conversations.
+    """
     lake = _empty_lake(spark, data_dir)
     log.info("hourly: %s", gold.upsert_hourly(_given_silver(spark, data_dir), lake.hourly))
     return lake.hourly.rows()
 
 
 def silver_to_gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily Gold table, rolled up from the stored hourly one."""
+    """The daily Gold table, rolled up from the stored hourly one.
+
+    One row per agent, tenant and day, for trends. Its users and latency are derived from hourly values;
+    `daily_rollup_bias` shows by how much they are off.
+    """
     lake = Lake.at(spark, Scratch(spark).root, silver=input_path(data_dir, "silver_conversations"))
     log.info("gold: %s", gold.upsert_gold(lake))
     return lake.daily.rows()
 
 
 def gold_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly Gold after late conversations have caught up, with what that did to each group."""
+    """Hourly Gold after late conversations have caught up, with what that did to each group.
+
+    Gold is first built without the conversations that were processed more than three hours after their
+    start hour began. Only the groups that these belong to are then rebuilt.
+    """
     given, hourly = _given_silver(spark, data_dir), _empty_lake(spark, data_dir).hourly
     conversations = by_start_hour(given.read())
     is_late = F.col("processed_at") > F.col("hour_bucket") + hours(LATE_AFTER_HOURS)
@@ -300,21 +391,32 @@ def gold_late_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_refresh_after_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly Gold groups that erasing the requesting users updates or deletes."""
+    """The hourly Gold groups that erasing the requesting users updates or deletes.
+
+    An upsert alone would leave a group standing whose last conversation is gone, so the hours concerned
+    are replaced.
+    """
     requests = read_input(spark, data_dir, "erasure_requests")
     _, changes = erasure.erase_users_through_gold(requests, _lake_with_gold(spark, data_dir))
     return changes
 
 
 def bronze_to_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily Gold after Bronze has been merged into existing Silver and Gold tables."""
+    """Daily Gold after Bronze has been merged into existing Silver and Gold tables.
+
+    Only the hours and days that the merge affects are rebuilt, yet the result equals Gold built from
+    scratch.
+    """
     lake = _lake_with_gold(spark, data_dir)
     log.info("refresh: %s", refresh.refresh_from_bronze(lake))
     return lake.daily.rows()
 
 
 def requests_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly Gold after carrying the raw requests through an empty lake."""
+    """Hourly Gold after carrying the raw requests through an empty lake.
+
+    Every stage is stored and read back by the next, as it is in production.
+    """
     lake = Lake.at(spark, Scratch(spark).root)
     with replaying(spark, data_dir, "ingest_requests", batches=1) as (requests, run):
         log.info("refresh: %s", refresh.refresh_from_requests(requests, lake, run))
@@ -322,16 +424,27 @@ def requests_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct daily users, estimated from stored hourly sketches."""
+    """Distinct daily users, estimated from stored hourly sketches.
+
+    Unlike a sum of hourly counts, this counts a user once per day, per tenant and over all tenants.
+    """
     return sketches.daily_users(_hourly_sketches(spark, data_dir))
 
 
 def daily_latency_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily latency percentiles, estimated from stored hourly sketches."""
+    """Daily latency percentiles, estimated from stored hourly sketches.
+
+    Unlike a percentile of hourly percentiles, this does not let a quiet hour weigh as much as a busy
+    one.
+    """
     return sketches.daily_latency(_hourly_sketches(spark, data_dir))
 
 
 def conversation_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table: each conversation's user and agent history at its start."""
+    """The feature table: each conversation's user and agent history at its start.
+
+    Nothing later than the start goes into a row, so models can be trained on it without seeing the
+    future.
+    """
     table = KeyedTable.temporary(spark, features.FEATURES)
     return table.create(features.with_history(read_input(spark, data_dir, "silver_conversations"))).rows()

@@ -26,7 +26,7 @@ def refresh_from_bronze(lake: Lake, hours: Hours | None = None) -> dict[str, dic
         with counting(lake.spark) as count:
             spans = read_bronze(lake.spark, lake.bronze, hours)
             built = scratch.keep(silver.rebuild_counted(spans, count))
-        replaced = lake.silver.recover().read().join(built, "trace_id", "left_semi")
+        replaced = lake.silver.old_versions(built)
         starts = built.select("conversation_start").union(replaced.select("conversation_start"))
         with gold.following_silver(lake, by_start_hour(starts)) as counts:
             counts["silver"] = silver.stage_counts(count, lake.silver.upsert(built))

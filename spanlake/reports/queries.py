@@ -32,216 +32,351 @@ def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_agent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversations, tokens, mean duration and LLM errors per agent."""
+    """Conversations, tokens, mean duration and LLM errors per agent.
+
+    The first thing that a dashboard shows, with the busiest agent on top.
+    """
     _silver(spark, data_dir).createOrReplaceTempView("silver_conversations")
     return adhoc.agent_summary(spark)
 
 
 def bronze_events_by_agent(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:
-    """Raw events per agent in one year of Bronze."""
+    """Raw events per agent in one year of Bronze.
+
+    Rows count as they were delivered, so this shows that ingestion works before any cleaning has run.
+    """
     _bronze(spark, data_dir).createOrReplaceTempView("bronze_events")
     return adhoc.events_by_agent(spark, year)
 
 
 def ingest_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests per hour by what became of them."""
+    """Requests per hour by what became of them.
+
+    Clients are told of refusals but not of failed conversions, so those show only here.
+    """
     return delivery.request_fates(read_input(spark, data_dir, "ingest_requests"))
 
 
 def partition_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of Bronze hours with and without data."""
+    """The stretches of Bronze hours with and without data.
+
+    A gap is either a quiet time or an outage, and the stretches are the ranges to backfill.
+    """
     return delivery.coverage(_bronze(spark, data_dir))
 
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that were delivered more than once."""
+    """The events that were delivered more than once.
+
+    Several versions mean a correction. Copies further apart than the replay window are beyond what the
+    live jobs remember.
+    """
     return delivery.redeliveries(_bronze(spark, data_dir))
 
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many hours after their start spans land in Bronze."""
+    """How many hours after their start spans land in Bronze.
+
+    The cumulative share tells how many hours of lookback or lateness it takes to catch a given part of
+    the spans.
+    """
     return delivery.arrival_lags(_bronze(spark, data_dir))
 
 
 def split_trace_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversations whose LLM calls landed in other hours than their root."""
+    """The conversations whose LLM calls landed in other hours than their root.
+
+    Their tokens and cost are what Silver lacks if each hour is built alone.
+    """
     return delivery.split_traces(_bronze(spark, data_dir))
 
 
 def span_duration_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reported span durations checked against the spans' own times."""
+    """Reported span durations checked against the spans' own times.
+
+    Latency figures rest on what clients report, so this finds the clients whose clocks or arithmetic
+    are wrong.
+    """
     return quality.duration_audit(_bronze(spark, data_dir))
 
 
 def unhashed_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which agents and client versions leak unhashed user ids."""
+    """Which agents and client versions leak unhashed user ids.
+
+    Silver masks such ids, but they stay in Bronze, so the clients that leak them have to be fixed.
+    """
     return quality.leaked_ids(_bronze(spark, data_dir))
 
 
 def trace_root_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The traces with no root or several."""
+    """The traces with no root or several.
+
+    Without a root a trace and its spend never reach Silver. Of several roots, only one does.
+    """
     return quality.root_problems(_bronze(spark, data_dir))
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every Bronze row accounted for at each stage of the hourly Silver job."""
+    """Every Bronze row accounted for at each stage of the hourly Silver job.
+
+    The counts add up to the rows loaded, so a row that went missing can be traced to a stage.
+    """
     return quality.stage_accounts(_bronze(spark, data_dir))
 
 
 def daily_rollup_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the daily table's users and p95 latency are from the true values."""
+    """How far the daily table's users and p95 latency are from the true values.
+
+    Distinct counts and percentiles cannot be rolled up, and this shows how much that matters for each
+    day.
+    """
     return quality.rollup_bias(_silver(spark, data_dir))
 
 
 def price_llm_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each LLM call priced from the list, beside what it reported."""
+    """Each LLM call priced from the list, beside what it reported.
+
+    Clients price their own calls from a list that may be out of date.
+    """
     return costs.repriced_calls(_bronze(spark, data_dir), _prices(spark, data_dir))
 
 
 def model_cost_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens and spend per day and model."""
+    """Tokens and spend per day and model.
+
+    This is the figure to hold against the invoices of model providers, so it includes calls without a
+    root.
+    """
     return costs.daily_model_costs(_bronze(spark, data_dir), _prices(spark, data_dir))
 
 
 def token_estimate_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prompt tokens per agent, estimated by word count and as reported."""
+    """Prompt tokens per agent, estimated by word count and as reported.
+
+    The calls that did report usage show how many tokens a word stands for in those that did not.
+    """
     return costs.prompt_size_estimates(_bronze(spark, data_dir))
 
 
 def tenant_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """LLM spend charged back to tenants per month and agent."""
+    """LLM spend charged back to tenants per month and agent.
+
+    For charging costs back. A trace in both Bronze and Silver counts once, with its newer values.
+    """
     return costs.monthly_statements(_bronze(spark, data_dir), _silver(spark, data_dir))
 
 
 def top_cost_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most expensive conversations of each tenant."""
+    """The ten most expensive conversations of each tenant.
+
+    An agent that is stuck in a loop shows here first.
+    """
     return costs.costliest_conversations(_silver(spark, data_dir))
 
 
 def tenant_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tenant's peak of simultaneous LLM calls and of tokens per minute."""
+    """Each tenant's peak of simultaneous LLM calls and of tokens per minute.
+
+    Providers limit both simultaneous calls and tokens per minute, and these are the limits that each
+    tenant needs.
+    """
     return costs.peak_load(_bronze(spark, data_dir))
 
 
 def agent_hourly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agent's hours across all tenants."""
+    """Each agent's hours across all tenants.
+
+    Users and percentiles cannot be added up from the per-tenant Gold rows, so they are computed from
+    Silver.
+    """
     return dashboards.agent_hours(_silver(spark, data_dir))
 
 
 def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals for every combination of agent, tenant and day."""
+    """Totals for every combination of agent, tenant and day.
+
+    A dashboard can then answer any setting of its three filters with a single row.
+    """
     return dashboards.filter_totals(_silver(spark, data_dir))
 
 
 def daily_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily trends per agent and tenant."""
+    """Daily trends per agent and tenant.
+
+    All comparisons go by the calendar, so a day without traffic counts as 0 rather than being skipped.
+    """
     return dashboards.daily_trends(_silver(spark, data_dir))
 
 
 def conversation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How conversations ended, per agent and day."""
+    """How conversations ended, per agent and day.
+
+    The error rate leaves out timeouts, and conversations that recovered from a failed call.
+    """
     return dashboards.outcomes(_silver(spark, data_dir))
 
 
 def hallucination_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hallucination rate per agent, model and day, from human reviews."""
+    """The hallucination rate per agent, model and day, from human reviews.
+
+    Only reviewed answers count, each once, by its latest verdict.
+    """
     return dashboards.hallucination_rates(_bronze(spark, data_dir), read_input(spark, data_dir, "span_reviews"))
 
 
 def hourly_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agent's hours scored against the day before. Anomalies also go to an alerts table."""
+    """Each agent's hours scored against the day before.
+
+    Agents differ too much for one fixed threshold. The hours flagged as anomalies are also written to
+    an alerts table.
+    """
     scores = materialize(alerts.anomaly_scores(_silver(spark, data_dir)))
     KeyedTable.temporary(spark, alerts.ANOMALY_ALERTS).upsert(scores.where(F.col("is_anomaly")))
     return scores
 
 
 def latency_slo_breaches(spark: SparkSession, data_dir: str, objective_ms: int = 10_000) -> DataFrame:
-    """The stretches of hours in which an agent's p95 latency broke its objective."""
+    """The stretches of hours in which an agent's p95 latency broke its objective.
+
+    One row per incident rather than per hour, with its length and its worst hour.
+    """
     return alerts.objective_breaches(_silver(spark, data_dir), objective_ms)
 
 
 def cost_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts table of days on which a tenant's spend jumped."""
+    """The alerts table of days on which a tenant's spend jumped.
+
+    The baseline is a median, so one spike does not hide the next. Each alert names the costliest
+    conversation.
+    """
     table = KeyedTable.temporary(spark, alerts.COST_ALERTS)
     table.upsert(alerts.cost_spikes(_silver(spark, data_dir)))
     return table.rows()
 
 
 def error_class_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failed spans by agent, span kind and error class."""
+    """Failed spans by agent, span kind and error class.
+
+    The counts of traces and tenants tell a widespread fault from one that loops.
+    """
     return reliability.error_classes(_bronze(spark, data_dir))
 
 
 def step_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures and exact latency percentiles of every step."""
+    """Failures and exact latency percentiles of every step.
+
+    This narrows a slow agent down to the step that makes it so.
+    """
     return reliability.step_latencies(_bronze(spark, data_dir))
 
 
 def agent_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agent version compared with its predecessor."""
+    """Each agent version compared with its predecessor.
+
+    An `error_z` above about 3 is a rise in errors that chance hardly explains.
+    """
     return reliability.version_changes(_silver(spark, data_dir))
 
 
 def call_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often failed calls are retried, and whether that helps."""
+    """How often failed calls are retried, and whether that helps.
+
+    Retries that seldom succeed only add cost and waiting.
+    """
     return reliability.retries(_bronze(spark, data_dir))
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's conversations grouped into visits."""
+    """Each user's conversations grouped into visits.
+
+    A pause of over 30 minutes ends a visit. One that ends on a failure suggests a user who gave up.
+    """
     return usage.visits(_silver(spark, data_dir))
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tenant's estimated active users over 1, 7 and 28 days."""
+    """Each tenant's estimated active users over 1, 7 and 28 days.
+
+    Daily sketches are merged for the longer windows, so no day is read more than once.
+    """
     return usage.active_users(_silver(spark, data_dir))
 
 
 def heavy_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users behind at least 1% of an agent's conversations."""
+    """The users behind at least 1% of an agent's conversations.
+
+    These are mostly scripts and service accounts, which distort figures per user.
+    """
     return usage.heavy_users(_silver(spark, data_dir))
 
 
 def conversation_tool_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each conversation's tool calls and delegated agent runs."""
+    """Each conversation's tool calls and delegated agent runs.
+
+    Silver describes only the LLM calls, and this adds the rest of the work.
+    """
     return usage.tool_usage(_bronze(spark, data_dir))
 
 
 def step_sequence_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sequences of LLM steps that each agent takes."""
+    """The sequences of LLM steps that each agent takes.
+
+    This shows the paths that an agent really takes, and which of them fail or cost most.
+    """
     return usage.step_sequences(_silver(spark, data_dir))
 
 
 def span_parent_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each span's link to its parent and its number of children."""
+    """Each span's link to its parent and its number of children.
+
+    An orphan means that a span was lost or has yet to arrive.
+    """
     return trees.parent_links(_bronze(spark, data_dir))
 
 
 def span_self_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each span's time, split between its children and itself."""
+    """Each span's time, split between its children and itself.
+
+    Children that ran side by side count once, so own time is never negative.
+    """
     return trees.own_times(_bronze(spark, data_dir))
 
 
 def span_tree_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each span's top ancestor, depth and path."""
+    """Each span's top ancestor, depth and path.
+
+    There is no limit on depth, and broken or circular links are reported instead of followed for ever.
+    """
     return trees.ancestry(_bronze(spark, data_dir))
 
 
 def subtree_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens and cost of every conversation and agent run, with everything nested below it."""
+    """Tokens and cost of every conversation and agent run, with everything nested below it.
+
+    This puts a price on delegating work to another agent.
+    """
     return trees.subtree_costs(_bronze(spark, data_dir))
 
 
 def trace_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans that determined each conversation's latency."""
+    """The spans that determined each conversation's latency.
+
+    Speeding up any other span would not have made the conversation end sooner.
+    """
     return trees.critical_paths(_bronze(spark, data_dir))
 
 
 def error_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The span in which each failed conversation's failure began."""
+    """The span in which each failed conversation's failure began.
+
+    A failure is repeated in every span above it, so the root alone seldom says what went wrong.
+    """
     return trees.failure_origins(_bronze(spark, data_dir))
 
 
 def agent_dependency_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per tenant, which agents each agent depends on."""
+    """Per tenant, which agents each agent depends on.
+
+    If an agent goes down, these are the others that are affected.
+    """
     return trees.agent_dependencies(_bronze(spark, data_dir))

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JJavaError
@@ -72,7 +73,8 @@ class Layout:
         derived = {} if "processed_at" in rows.columns else {"processed_at": F.current_timestamp()}
         if self.by_agent:
             safe_name = F.regexp_replace(F.substring("agent_name", 1, 64), r"[^A-Za-z0-9-]", "_")
-            derived["agent"] = F.when(F.col("agent_name") != "", F.lower(safe_name))
+            lower_case = F.translate(safe_name, ascii_uppercase, ascii_lowercase)
+            derived["agent"] = F.when(F.col("agent_name") != "", lower_case)
         if self.by_time:
             time = self.by_time() if callable(self.by_time) else self.by_time
             rows = rows.withColumn("utc_hour", hour_of(time))
@@ -111,12 +113,18 @@ class Written:
 
 
 class KeyedTable:
-    """A keyed table at `path`. It is created by the first write."""
+    """A keyed table at `path`. It is created by the first write.
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    Where rows can move, an upsert looks for their old versions among the keys of the whole table.
+    With `search_days` it looks only that near to the incoming days, and among rows without a time.
+    Set it only if no row's time is ever lost or changed by more, or the row is stored twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, search_days: int | None = None):
         self.spark = spark
         self.path = path
         self.layout = layout
+        self.search_days = search_days
         self._partition_columns = list(layout.partition_types)
         self._folder = writers.folder_name(self._partition_columns)
         self._staging = f"{path}/_staging"
@@ -149,48 +157,54 @@ class KeyedTable:
         self._write(self.layout.conform(rows), "errorifexists")
         return self
 
-    def upsert(self, rows: DataFrame, within: Column | None = None) -> Written:
-        """Replace the rows with these keys and insert the others. Null keys match each other.
-
-        `within` is a condition on `utc_day` and `utc_hour` that all replaced rows are known to
-        meet. It spares searching the rest of the table.
-        """
-        return self._change(rows, None, within)
+    def upsert(self, rows: DataFrame) -> Written:
+        """Replace the rows with these keys and insert the others. Null keys match each other."""
+        return self._change(rows, [], None)
 
     def delete(self, matching: DataFrame, within: Column | None = None) -> Written:
-        """Delete the rows that agree with a row of `matching` in all of its columns."""
-        return self._change(files.no_rows(self.spark, self.layout.schema), matching, within)
+        """Delete the rows that agree with a row of `matching` in all of its columns.
+
+        `within` is a condition on `utc_day` and `utc_hour` that all these rows are known to meet.
+        It spares searching the rest of the table.
+        """
+        return self._change(files.no_rows(self.spark, self.layout.schema), [matching], within)
 
     def replace(self, matching: DataFrame, rows: DataFrame, within: Column | None = None) -> Written:
-        """Delete the `matching` rows and upsert `rows` in one change."""
-        return self._change(rows, matching, within)
+        """`delete` the `matching` rows and upsert `rows` in one change."""
+        return self._change(rows, [matching], within)
+
+    def old_versions(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that an upsert of `rows` would replace."""
+        return self._old_versions(self.recover().read(), self.layout.conform(rows))
 
-    def _change(self, rows: DataFrame, obsolete: DataFrame | None, within: Column | None) -> Written:
+    def _old_versions(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        if self.search_days is not None:
+            days = incoming.select(F.unix_date("utc_day")).dropna().distinct().collect()
+            near = {day + offset for (day,) in days for offset in range(-self.search_days, self.search_days + 1)}
+            stored = stored.where(F.col("utc_day").isNull() | F.unix_date("utc_day").isin(sorted(near)))
+        return rows_matching(stored, incoming.select(*self.layout.key))
+
+    def _change(self, rows: DataFrame, obsolete: list[DataFrame], within: Column | None) -> Written:
         self._check_location()
         if not self.recover()._has_partitions():
-            with self._unique(rows) as unique, counting(rows.sparkSession) as count:
-                self._write(count("written", unique), "append")
-            return Written(count["written"], lambda: count["written"])
+            return self._fill(rows)
 
         stored = self.read()
         measures = {"rows": F.count("*"), "folders": F.collect_set(self._folder)}
         with Note(self.spark, self._staging) as note:
             with self._unique(rows) as unique:
                 incoming, added = note.keep_measured(unique, "incoming", **measures)
-            replaced = incoming.select(*self.layout.key)
-            deleted = [] if obsolete is None else [obsolete]
-            by_key = obsolete is not None and obsolete.columns == replaced.columns
-            leaving = [replaced.union(obsolete)] if by_key else [replaced, *deleted]
-            elsewhere = leaving if self.layout.rows_can_move else deleted
-            searched = stored if within is None else stored.where(within)
-            touched = {*added["folders"], *self._folders_matching(searched, elsewhere)}
+            leaving = [rows_matching(stored if within is None else stored.where(within), match) for match in obsolete]
+            if self.layout.rows_can_move and added["rows"]:
+                leaving.append(self._old_versions(stored, incoming))
+            touched = {*added["folders"], *self._folders_of(leaving)}
             if not touched:
                 return Written(0, stored.count)
 
             is_touched = self._folder.isin(sorted(touched))
             remaining = stored.where(is_touched)
-            for matching in leaving:
-                remaining = rows_matching(remaining, matching, negate=True)
+            for match in (*obsolete, incoming.select(*self.layout.key)):
+                remaining = rows_matching(remaining, match, negate=True)
             _, kept = note.keep_measured(remaining, "kept", **measures)
             for folder in touched.difference(added["folders"], kept["folders"]):
                 files.touch(self.spark, note.path(f"emptied/{quote(folder, safe='')}"))
@@ -198,6 +212,12 @@ class KeyedTable:
             self._publish(note.root)
         return Written(added["rows"], lambda: added["rows"] + kept["rows"] + stored.where(~is_touched).count())
 
+    def _fill(self, rows: DataFrame) -> Written:
+        """The first write, which has no old rows to protect and so needs no staging."""
+        with self._unique(rows) as unique, counting(rows.sparkSession) as count:
+            self._write(count("written", unique), "append")
+        return Written(count["written"], lambda: count["written"])
+
     @contextmanager
     def _unique(self, rows: DataFrame) -> Iterator[DataFrame]:
         """`rows` as they are stored. Writing them inside the block fails if they repeat a key.
@@ -222,12 +242,12 @@ class KeyedTable:
         if not all(name.startswith(own) for name in files.names_in(self.spark, self.path)):
             raise ValueError(f"{self.path} is no table partitioned by {self._partition_columns}")
 
-    def _folders_matching(self, stored: DataFrame, matchings: list[DataFrame]) -> list[str]:
-        """The folders that hold a match. There are at most agents times days, whatever the volume."""
-        found = [rows_matching(stored, matching).select(*self._partition_columns) for matching in matchings]
-        if not found:
+    def _folders_of(self, parts: list[DataFrame]) -> list[str]:
+        """The folders that hold stored rows. There are at most agents times days, whatever the volume."""
+        if not parts:
             return []
-        return [row[0] for row in reduce(DataFrame.union, found).distinct().select(self._folder).collect()]
+        partitions = reduce(DataFrame.union, parts).select(*self._partition_columns).distinct()
+        return [row[0] for row in partitions.select(self._folder).collect()]
 
     def _publish(self, note: str) -> None:
         """Overwrite partitions with the content that was staged for them. This can be repeated."""

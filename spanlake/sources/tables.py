@@ -59,14 +59,24 @@ class Lake:
     daily: KeyedTable
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, bronze: str | None = None, silver: str | None = None) -> "Lake":
-        """The tables under their usual names in `root`; Bronze and Silver may lie elsewhere."""
+    def at(
+        cls,
+        spark: SparkSession,
+        root: str,
+        bronze: str | None = None,
+        silver: str | None = None,
+        search_days: int | None = None,
+    ) -> "Lake":
+        """The tables under their usual names in `root`; Bronze and Silver may lie elsewhere.
+
+        `search_days` bounds how much of Silver an upsert searches; see `KeyedTable`.
+        """
         return cls(
             spark,
             root,
             bronze=bronze or input_path(root, "bronze_events"),
             errors=input_path(root, "ingest_errors"),
-            silver=KeyedTable(spark, silver or input_path(root, "silver_conversations"), SILVER),
+            silver=KeyedTable(spark, silver or input_path(root, "silver_conversations"), SILVER, search_days),
             hourly=KeyedTable(spark, input_path(root, "gold_agent_hourly"), GOLD_HOURLY),
             daily=KeyedTable(spark, input_path(root, "gold_daily_summary"), GOLD_DAILY),
         )

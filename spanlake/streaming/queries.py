@@ -22,7 +22,10 @@ _PAYLOADS = ("input_payload", "output_payload")
 
 
 def stream_ingest_to_bronze(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The Bronze rows that the stream of ingest requests leaves."""
+    """The Bronze rows that the stream of ingest requests leaves.
+
+    Each request ends exactly once in Bronze or in the error folder, also across restarts.
+    """
     work = Scratch(spark)
     with replaying(spark, data_dir, "ingest_requests", batches) as (requests, run):
         finish(start_ingest(requests, work.path("bronze"), work.path("errors"), run))
@@ -31,7 +34,11 @@ def stream_ingest_to_bronze(spark: SparkSession, data_dir: str, batches: int = B
 
 
 def stream_dedup_spans(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The first copy of every span that arrived on time."""
+    """The first copy of every span that arrived on time.
+
+    Delivery is at least once, so every live figure starts from this. Spans that are over a day late or
+    dated in the future are set aside.
+    """
     work = Scratch(spark)
     with replaying(spark, data_dir, "bronze_events", batches) as (bronze, run):
         finish(*spans.start_dedup(bronze, work.path("emitted"), work.path("set_aside"), run))
@@ -40,7 +47,11 @@ def stream_dedup_spans(spark: SparkSession, data_dir: str, batches: int = BATCHE
 
 
 def stream_conversation_assembly(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The sessions of every trace, including those that the end of the input closes."""
+    """The sessions of every trace, including those that the end of the input closes.
+
+    A session ends after 30 minutes without a new span, so it needs neither a root nor the end of an
+    hour.
+    """
     closed = Scratch(spark).path("sessions")
     with replaying(spark, data_dir, "bronze_events", batches, without=_PAYLOADS) as (bronze, run):
         finish(sessions.start_sessions(bronze, closed, run))
@@ -50,7 +61,11 @@ def stream_conversation_assembly(spark: SparkSession, data_dir: str, batches: in
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Silver as the span stream builds and revises it."""
+    """Silver as the span stream builds and revises it.
+
+    Unlike the other live jobs it applies corrections and takes spans however late they are, so it ends
+    up equal to the batch job.
+    """
     silver = KeyedTable.temporary(spark, SILVER)
     with replaying(spark, data_dir, "bronze_events", batches, without=_PAYLOADS) as (bronze, run):
         finish(live_tables.start_silver(bronze, silver, run))
@@ -58,7 +73,11 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str, batches: int = BATC
 
 
 def stream_gold_hourly(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Hourly Gold as the stream of finished conversations maintains it."""
+    """Hourly Gold as the stream of finished conversations maintains it.
+
+    Dashboards see the open hour, at the price of estimated users and of leaving very late conversations
+    to the batch job.
+    """
     hourly = KeyedTable.temporary(spark, GOLD_HOURLY)
     with replaying(spark, data_dir, "silver_conversations", batches) as (conversations, run):
         finish(*live_tables.start_gold_hourly(conversations, hourly, Scratch(spark).path("set_aside"), run))
@@ -66,7 +85,10 @@ def stream_gold_hourly(spark: SparkSession, data_dir: str, batches: int = BATCHE
 
 
 def stream_error_alerts(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The quarter hours in which an agent's calls failed at a high rate."""
+    """The quarter hours in which an agent's calls failed at a high rate.
+
+    A window begins every five minutes, so a burst of failures is not split in two and missed.
+    """
     table = KeyedTable.temporary(spark, alerts.ERROR_ALERTS)
     with replaying(spark, data_dir, "bronze_events", batches, without=_PAYLOADS) as (bronze, run):
         finish(alerts.start_error_alerts(bronze, table, run))
@@ -74,7 +96,10 @@ def stream_error_alerts(spark: SparkSession, data_dir: str, batches: int = BATCH
 
 
 def stream_stalled_traces(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The traces that had no root within two hours, and when one came after all."""
+    """The traces that had no root within two hours, and when one came after all.
+
+    An agent that hangs or crashes sends no error, only nothing more.
+    """
     table = KeyedTable.temporary(spark, alerts.STALLED_TRACES)
     with replaying(spark, data_dir, "bronze_events", batches, without=_PAYLOADS) as (bronze, run):
         finish(alerts.start_stalled_traces(bronze, table, run))
@@ -82,7 +107,10 @@ def stream_stalled_traces(spark: SparkSession, data_dir: str, batches: int = BAT
 
 
 def stream_tenant_spend(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The ledger of each tenant's spend per hour and for the month so far."""
+    """The ledger of each tenant's spend per hour and for the month so far.
+
+    Calls are priced from the list as they arrive, so a budget can be enforced before the month is over.
+    """
     ledger = KeyedTable.temporary(spark, totals.LEDGER)
     with replaying(spark, data_dir, "bronze_events", batches, without=_PAYLOADS) as (bronze, run):
         finish(totals.start_tenant_spend(bronze, read_input(spark, data_dir, "model_prices"), ledger, run))
@@ -90,7 +118,11 @@ def stream_tenant_spend(spark: SparkSession, data_dir: str, batches: int = BATCH
 
 
 def stream_batch_reconciliation(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """The live and the batch path's hourly figures. Those that differ also go to a repair list."""
+    """The live and the batch path's hourly figures. Those that differ also go to a repair list.
+
+    The two paths differ where spans came late or were corrected, and the batch path is the one to
+    trust.
+    """
     work, figures = Scratch(spark), KeyedTable.temporary(spark, totals.LIVE_FIGURES)
     with replaying(spark, data_dir, "bronze_events", batches, without=_PAYLOADS) as (bronze, run):
         finish(totals.start_live_figures(bronze, figures, run))

@@ -62,6 +62,13 @@ def test_a_row_that_moves_leaves_its_old_partition(silver, rows):
     assert values(silver.read(), "trace_id", "agent_name") == [("a", "helper"), ("b", "helper"), ("c", "planner")]
 
 
+def test_a_bounded_search_finds_near_versions_without_reading_far_days(spark, silver, rows):
+    Path(silver.path, data_files(silver.path)[0]).write_text("not Parquet, so reading this day would fail")
+
+    KeyedTable(spark, silver.path, SILVER, search_days=1).upsert(rows(conversation("c", after(48))))
+    assert values(silver.read().where("utc_day > '2026-05-20'"), "trace_id", "utc_hour") == [("c", after(48))]
+
+
 def test_a_null_key_matches_a_null_key_but_not_empty_text(spark, lake):
     group = {"agent_name": "helper", "hour_bucket": NOON}
     for tenant, count in [(None, 1), ("", 2), (None, 3)]:

@@ -36,11 +36,10 @@ def run_ingest(lake: Lake, options: Options) -> None:
     finish(start_ingest(follow(lake.spark, options.requests, REQUEST), lake.bronze, lake.errors, _run(options)))
 
 
-def run_load(lake: Lake, options: Options) -> None:
+def run_load(lake: Lake, options: Options) -> dict:
     """Load the clients' new JSON-lines files into Bronze."""
-    landing.load_landing_files(
-        lake.spark, options.files, lake.bronze, lake.path("landing_quarantine"), options.checkpoint
-    )
+    quarantine = lake.path("landing_quarantine")
+    return landing.load_landing_files(lake.spark, options.files, lake.bronze, quarantine, options.checkpoint)
 
 
 def run_replay(lake: Lake, options: Options) -> dict:

@@ -32,6 +32,4 @@ def derived_uuid(content: Column) -> Column:
 
     It has version 8, so it cannot equal one of the random version 4 UUIDs that clients make.
     """
-    return F.regexp_replace(
-        F.sha2(content, 256), r"\A(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-8$3-8$4-$5"
-    )
+    return F.regexp_replace(F.sha2(content, 256), r"\A(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-8$3-8$4-$5")

@@ -70,9 +70,7 @@ def llm_latency_model(spark: SparkSession, data_dir: str, cutoff: datetime = CAL
     return scored
 
 
-def conversation_failure_model(
-    spark: SparkSession, data_dir: str, cutoff: datetime = CONVERSATION_CUTOFF
-) -> DataFrame:
+def conversation_failure_model(spark: SparkSession, data_dir: str, cutoff: datetime = CONVERSATION_CUTOFF) -> DataFrame:
     """Every conversation's risk, at its start, of ending in an error.
 
     The model learns from the conversations before `cutoff`, and uses only what is known at the start.

@@ -47,25 +47,22 @@ def follow_links(nodes: DataFrame, path: str | None = None) -> DataFrame:
     }
     if path:
         jump[path] = F.concat_ws(">", f"target.{path}", path)
+    met = F.when(F.col("target.ended"), F.struct("next_id", "target"))
     progress = {"unfinished": F.count_if(~ended), "longest": F.max(F.when(ended, F.col("steps") + 1).otherwise(0))}
 
     scratch = Scratch(nodes.sparkSession)
     rows, seen = scratch.keep_measured(nodes.withColumns(start), **progress)
     finished, targets = [], _as_targets(rows, *jump)
-    settled = _as_targets(rows.where(ended), *jump)
     # A longer chain that ends has a tail of every shorter length. Without one, the rest loop.
     while seen["unfinished"] and seen["longest"] >= 2 ** len(finished) // 2 - 1:
         finished.append(rows.where(ended))
         jumped = _with_target(rows.where(~ended), seen["unfinished"], targets, "left")
+        stored, seen = scratch.keep_measured(jumped.withColumns(jump | {"met": met}).drop("target"), **progress)
         # A node takes over another's link, so of the nodes that finished earlier, the next pass can
         # only need those that this one met. Passes thus shrink with the number of unfinished nodes.
-        is_first_pass = len(finished) == 1
-        met = F.when(F.lit(not is_first_pass) & F.col("target.ended"), F.struct("next_id", "target"))
-        stored, seen = scratch.keep_measured(jumped.withColumns(jump | {"target": met}), **progress)
-        if not is_first_pass:
-            settled = stored.where(F.col("target").isNotNull()).select("trace_id", "target.*").distinct()
-        rows = stored.drop("target")
-        targets = _as_targets(rows, *jump).union(settled)
+        rows = stored.drop("met")
+        still_needed = stored.where(F.col("met").isNotNull()).select("trace_id", "met.*").distinct()
+        targets = _as_targets(rows, *jump).union(still_needed)
 
     results = ["end_id", "steps", *([path] if path else [])]
     followed = reduce(DataFrame.unionByName, finished, rows)

@@ -34,8 +34,9 @@ _STRETCH_MICROS = 60 * 1_000_000
 
 
 def conversation_part() -> Column:
-    """What a span gives its conversation: a `root`, a `call`, or null if it is neither."""
-    root = F.struct(*(F.col(field).alias(name) for name, field in _FROM_ROOT.items()))
+    """What a span gives its conversation: a masked `root`, a `call`, or null if it is neither."""
+    fields = {name: F.col(field) for name, field in _FROM_ROOT.items()} | {"user_id_hashed": mask_id("user_id_hashed")}
+    root = F.struct(*(value.alias(name) for name, value in fields.items()))
     call = F.struct(
         F.coalesce(F.unix_micros(instant("start_time")), F.lit(_AFTER_ALL_TIMES)).alias("start"),
         "span_id",
@@ -81,7 +82,6 @@ def _conversations(stretches: DataFrame) -> DataFrame:
     return (
         traces.where(F.col("chosen").isNotNull())
         .select("*", "chosen.root.*", F.col("chosen.arrival").alias("source_partition"))
-        .withColumn("user_id_hashed", mask_id("user_id_hashed"))
         .select(*CONVERSATION.names, "source_partition")
     )
 

@@ -55,14 +55,10 @@ def covered_length(intervals: DataFrame, keys: Sequence[str], hot: Column | None
 
     An interval adds what it reaches beyond all that start before it. Backward ones add nothing.
     """
-    longest = intervals.groupBy(*keys, "start").agg(
-        F.max("end").alias("end"), F.count("*").alias("intervals")
-    )
+    longest = intervals.groupBy(*keys, "start").agg(F.max("end").alias("end"), F.count("*").alias("intervals"))
     swept = with_preceding(longest, keys, ["start"], hot, maxima={"reach": F.col("end")})
     added = F.greatest(F.col("end") - F.greatest("start", "reach"), F.lit(0))
-    return swept.groupBy(*keys).agg(
-        F.sum("intervals").alias("intervals"), F.sum(added).alias("covered")
-    )
+    return swept.groupBy(*keys).agg(F.sum("intervals").alias("intervals"), F.sum(added).alias("covered"))
 
 
 def last_finishing_chain(children: DataFrame) -> DataFrame:

@@ -66,14 +66,10 @@ def latest_spans(bronze: DataFrame, *columns: Column | str, where: Column | None
 
 def typed_spans(bronze: DataFrame) -> DataFrame:
     """The clean span table: one row per event, times parsed, usage flat and user ids masked."""
-    identity = [
-        "trace_id", "span_id", "parent_span_id", "agent_name", "agent_version", "span_kind", "span_name"
-    ]
+    identity = ["trace_id", "span_id", "parent_span_id", "agent_name", "agent_version", "span_kind", "span_name"]
     outcome = ["duration_ms", "status", "error_message"]
     origin = ["customer_id", "sdk_version"]
-    spans = latest_spans(
-        bronze, *identity, start_ts(), end_ts(), *outcome, "llm_usage", "user_id_hashed", *origin
-    )
+    spans = latest_spans(bronze, *identity, start_ts(), end_ts(), *outcome, "llm_usage", "user_id_hashed", *origin)
     return spans.select(
         "event_id",
         *identity,

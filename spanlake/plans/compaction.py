@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spanlake.schemas import ARRIVAL_COLUMNS, BRONZE
 from spanlake.sources import writers
-from spanlake.sources.bronze import Hours, between_partitions, zero_padded
+from spanlake.sources.bronze import COMPACTION_NOTES, Hours, between_partitions, zero_padded
 from spanlake.sources.pending import Note, unfinished_notes
 
 TARGET_FILE_BYTES = 64 * 1024 * 1024
@@ -37,7 +37,7 @@ def compact_bronze(
     The rows are staged and counted before any partition is overwritten, and a run that stops while
     overwriting is completed by the next. Only compact `hours` that receive no more deliveries.
     """
-    notes = f"{bronze}/_compaction"
+    notes = f"{bronze}/{COMPACTION_NOTES}"
     for folder in unfinished_notes(spark, notes):
         _take_over(spark, folder, bronze)
 

@@ -113,9 +113,7 @@ def _replay_index(stored: DataFrame) -> DataFrame:
         F.when(may_continue, F.col("file_number")).alias("slice"),
     )
     counted = over_slices(spans, ["trace_id"], "slice", ["shard_seq"], sums={"earlier": F.lit(1)})
-    return counted.select(
-        "event_id", "trace_id", (F.col("earlier") + 1).alias("trace_seq"), "shard", "shard_seq"
-    )
+    return counted.select("event_id", "trace_id", (F.col("earlier") + 1).alias("trace_seq"), "shard", "shard_seq")
 
 
 def write_masked_copy(

@@ -103,11 +103,12 @@ def land_requests(
     """
     body = F.when(~is_delivered(), F.col("body"))
     with cached(convert_requests(requests, version.span).withColumn("body", body)) as converted:
+        fates = dict(converted.groupBy("fate").count().collect())
         spans = delivered_spans(converted).withColumn("schema_version", F.lit(version.number))
         append_bronze(spans, bronze, delivery)
         refused = zero_padded(undelivered_requests(converted))
         writers.append_once(refused, errors, delivery, ERROR_PARTITIONS)
-        return dict(converted.groupBy("fate").count().collect())
+    return fates
 
 
 def land_across_versions(

@@ -1,5 +1,7 @@
 """Loading the clients' JSON-lines files into Bronze."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from spanlake.functions.measures import is_error, is_kind
 from spanlake.operators.evaluation import cached, with_column_once
 from spanlake.schemas import ARRIVAL_COLUMNS, SPAN, STRING, record
 from spanlake.sources.bronze import append_bronze
+from spanlake.sources.files import quick_listing
 from spanlake.sources.landing import arrival_from_path, stream_lines
 from spanlake.sources.writers import append_once
 from spanlake.streaming.runtime import Batch, Run, finish
@@ -34,20 +37,27 @@ def convert_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def load_landing_files(spark: SparkSession, folder: str, bronze: str, quarantine: str, checkpoint: str) -> None:
+def load_landing_files(
+    spark: SparkSession, folder: str, bronze: str, quarantine: str, checkpoint: str
+) -> dict[str, int]:
     """Load the files below `folder` that no earlier load with this `checkpoint` has seen.
 
-    A file is read once, so it must be complete when it appears in the folder.
+    A file is read once, so it must be complete when it appears in the folder. Returns the number
+    of lines `loaded`, and of those quarantined for each reason.
     """
+    counts = Counter()
 
     def deliver(batch: Batch) -> None:
         with cached(convert_lines(batch.rows)) as lines:
+            counts.update(dict(lines.groupBy(F.ifnull("reason", F.lit("loaded"))).count().collect()))
             fits = F.col("reason").isNull()
             append_bronze(lines.where(fits).select("span.*", *ARRIVAL_COLUMNS), bronze, batch.name)
             misfits = lines.where(~fits).select("file_path", "line_text", "reason")
             append_once(misfits, quarantine, batch.name, ["reason"])
 
-    finish(Run(checkpoint, catch_up=True).start(stream_lines(spark, folder), deliver))
+    with quick_listing(spark, folder):
+        finish(Run(checkpoint, catch_up=True).start(stream_lines(spark, folder), deliver))
+    return dict(counts)
 
 
 def _events(lines: DataFrame) -> DataFrame:

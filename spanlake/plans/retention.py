@@ -35,9 +35,7 @@ def read_all_tiers(spark: SparkSession, hot: str, cold: str) -> DataFrame:
     return read_bronze(spark, hot).unionByName(read_bronze(spark, cold))
 
 
-def sweep(
-    spark: SparkSession, hot: str, cold: str, as_of: date, expire: Callable[[str], object]
-) -> DataFrame:
+def sweep(spark: SparkSession, hot: str, cold: str, as_of: date, expire: Callable[[str], object]) -> DataFrame:
     """Move the days that turned cold to `cold`, and pass each expired day's folder to `expire`.
 
     No data is rewritten: files are moved, so both locations must be on one file system. Destroying

@@ -115,9 +115,7 @@ def retries(bronze: DataFrame) -> DataFrame:
         .drop("ingested_ts", "arrival")
     )
     calls = (
-        with_preceding(
-            calls, series, order, hot, {"position": F.lit(1)}, {"previous": F.struct(*order, "failed_at")}
-        )
+        with_preceding(calls, series, order, hot, {"position": F.lit(1)}, {"previous": F.struct(*order, "failed_at")})
         .withColumn("is_retry", (F.col("previous.failed_at") <= F.col("start_ts")).eqNullSafe(True))
         .drop("previous")
     )

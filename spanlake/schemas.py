@@ -46,9 +46,7 @@ PAYLOAD_LIMIT = 500
 # How long requests are retained, and so how late a span or a copy of it is expected to arrive.
 REPLAY_WINDOW_HOURS = 24
 
-LLM_USAGE = record(
-    input_tokens=INT, output_tokens=INT, total_tokens=INT, cost_usd=DOUBLE, model=STRING
-)
+LLM_USAGE = record(input_tokens=INT, output_tokens=INT, total_tokens=INT, cost_usd=DOUBLE, model=STRING)
 
 SPAN = record(
     event_id=STRING,

@@ -9,9 +9,13 @@ from pyspark.sql.types import StructType
 
 from spanlake.schemas import ARRIVAL_COLUMNS, BRONZE, SPAN
 from spanlake.sources import files, writers
+from spanlake.sources.pending import require_finished
 
 Partition = tuple[int, int, int, int]
 
+# The folder inside Bronze in which compaction stages the hours that it rewrites.
+COMPACTION_NOTES = "_compaction"
+
 _FOLDER_DIGITS = {"year": 4, "month": 2, "day": 2, "hour": 2}
 
 
@@ -62,10 +66,9 @@ def day_folders(spark: SparkSession, path: str) -> dict[tuple[int, ...], str]:
     return folders
 
 
-def read_bronze(
-    spark: SparkSession, path: str, hours: Hours | None = None, schema: StructType = BRONZE
-) -> DataFrame:
+def read_bronze(spark: SparkSession, path: str, hours: Hours | None = None, schema: StructType = BRONZE) -> DataFrame:
     """Bronze through its fixed schema. With `hours`, only the days they lie in are even listed."""
+    require_finished(spark, f"{path}/{COMPACTION_NOTES}")
     if hours is None:
         return files.read_parquet(spark, path, schema)
     first, last = hours.partitions
@@ -83,9 +86,7 @@ def zero_padded(rows: DataFrame) -> DataFrame:
         return F.when(F.col(name).between(0, 10**digits - 1), F.lpad(text, digits, "0")).otherwise(text)
 
     present = rows.columns
-    return rows.withColumns(
-        {name: padded(name, digits) for name, digits in _FOLDER_DIGITS.items() if name in present}
-    )
+    return rows.withColumns({name: padded(name, digits) for name, digits in _FOLDER_DIGITS.items() if name in present})
 
 
 def append_bronze(rows: DataFrame, path: str, delivery: str | None = None) -> None:

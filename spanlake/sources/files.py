@@ -3,6 +3,8 @@
 Nothing here removes anything; only `Scratch` does, and only inside the folder it made.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,12 +38,14 @@ def data_files(spark: SparkSession, folder: str, depth: int = 0) -> list[str]:
     return sorted("/".join(path.split("/")[-depth - 1 :]) for path in paths)
 
 
-def touch(spark: SparkSession, path: str, modified: float | None = None) -> None:
+def touch(spark: SparkSession, path: str, modified: int | None = None) -> None:
     """Create an empty file unless it exists, and date it `modified` seconds after the epoch."""
     system, location = hadoop_path(spark, path)
     system.createNewFile(location)
     if modified is not None:
-        system.setTimes(location, int(modified * 1000), -1)
+        system.setTimes(location, modified * 1000, -1)
+        if system.getFileStatus(location).getModificationTime() != modified * 1000:
+            raise OSError(f"the file system of {path} does not let files be dated")
 
 
 def move_data_files(spark: SparkSession, source: str, target: str, depth: int) -> None:
@@ -65,6 +69,17 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def quick_listing(spark: SparkSession, path: str) -> AbstractContextManager:
+    """Settings for reading many files below `path`, for each of which Spark would start a task.
+
+    A mounted disk is listed directly, and any other store by a few tasks per core.
+    """
+    if hadoop_path(spark, path)[0].getUri().getScheme() == "file":
+        return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10000"})
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType, folders: list[str] | None = None) -> DataFrame:
     """A Parquet table read through `schema`; a table that does not exist yet has no rows.
 
@@ -75,7 +90,5 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType, folders: li
         return no_rows(spark, schema)
     paths = [f"{path}/{folder}" for folder in folders] if folders else [path]
     reader = spark.read.schema(schema).options(**({"basePath": path} if folders else {}))
-    # A mounted disk is listed far quicker directly than by a Spark job with a task per folder.
-    direct = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
-    with settings(spark, direct if system.getUri().getScheme() == "file" else {}):
+    with quick_listing(spark, path):
         return reader.parquet(*paths).select(*schema.names)

@@ -23,7 +23,7 @@ from spanlake.operators.evaluation import counting
 from spanlake.operators.joins import rows_matching
 from spanlake.schemas import DATE, STRING, TIMESTAMP, record
 from spanlake.sources import files, writers
-from spanlake.sources.pending import Note, unfinished_notes
+from spanlake.sources.pending import Note, require_finished, unfinished_notes
 from spanlake.sources.scratch import Scratch
 
 _REPEATED_KEY = "the source of an upsert repeats a key"
@@ -139,6 +139,7 @@ class KeyedTable:
 
         An unpartitioned copy of the table can be read too. It has nothing to skip.
         """
+        require_finished(self.spark, self._staging)
         rows = files.read_parquet(self.spark, self.path, self.layout.schema)
         return rows.where(within) if within is not None and self._has_partitions() else rows
 

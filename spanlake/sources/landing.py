@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from spanlake.schemas import ARRIVAL_COLUMNS
 from spanlake.sources.files import hadoop_path
 
-_HOUR_FOLDERS = r".*/(year=(\d+)/month=(\d+)/day=(\d+)/hour=(\d+))/"
+_HOUR_FOLDERS = r"\A.*/year=(\d+)/month=(\d+)/day=(\d+)/hour=(\d+)/"
 
 
 def arrival_from_path(path: str) -> dict[str, Column]:
     """`year`, `month`, `day` and `hour` from a file's folder names; null where they are missing."""
     return {
         name: F.regexp_extract(path, _HOUR_FOLDERS, group).try_cast("int")
-        for group, name in enumerate(ARRIVAL_COLUMNS, start=2)
+        for group, name in enumerate(ARRIVAL_COLUMNS, start=1)
     }
 
 

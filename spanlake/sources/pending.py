@@ -11,6 +11,10 @@ from spanlake.sources.scratch import Scratch
 log = logging.getLogger(__name__)
 
 
+class UnfinishedChangeError(RuntimeError):
+    """A table is being overwritten, or was when its writer stopped, so rows may be missing."""
+
+
 class Note(Scratch):
     """A new folder under `parent` for all that is needed to take a step, or to take it again.
 
@@ -34,15 +38,23 @@ class Note(Scratch):
             self.close()
 
 
+def _open_notes(spark: SparkSession, parent: str) -> list[str]:
+    marks = {name: files.names_in(spark, f"{parent}/{name}") for name in files.names_in(spark, parent)}
+    return [f"{parent}/{name}" for name in marks if "committed" in marks[name] and "finished" not in marks[name]]
+
+
+def require_finished(spark: SparkSession, parent: str) -> None:
+    """For readers: refuse a table that has an open note under `parent`. Only its writer may act on that."""
+    if notes := _open_notes(spark, parent):
+        raise UnfinishedChangeError(f"the job that staged {notes[0]} is still running or has to be run again")
+
+
 def unfinished_notes(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Yield the folder of each note that a stopped run left, and mark it once it has been handled.
+    """For writers: yield the folder of each note that a stopped run left, and mark it once handled.
 
     Another run made these folders, so they are left for the table's owner to clear.
     """
-    for name in files.names_in(spark, parent):
-        folder = f"{parent}/{name}"
-        marks = files.names_in(spark, folder)
-        if "committed" in marks and "finished" not in marks:
-            yield folder
-            files.touch(spark, f"{folder}/finished")
-            log.warning("finished the work of a stopped run; %s is no longer needed", folder)
+    for folder in _open_notes(spark, parent):
+        yield folder
+        files.touch(spark, f"{folder}/finished")
+        log.warning("finished the work of a stopped run; %s is no longer needed", folder)

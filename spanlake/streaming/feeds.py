@@ -40,7 +40,7 @@ def replay(rows: DataFrame, arrival: Column, folder: str, batches: int, rows_per
     # A file stream takes a fixed number of files at a time, by their age. So the files of earlier
     # batches are made older, and every batch is filled up to the same number with empty ones.
     names = [files.data_files(spark, f"{folder}/batch={number}") for number in range(batches)]
-    size, now = max(1, *map(len, names)), time.time()
+    size, now = max(1, *map(len, names)), int(time.time())
     for number, present in enumerate(names):
         for name in [*present, *(f"empty-{n}" for n in range(size - len(present)))]:
             files.touch(spark, f"{folder}/batch={number}/{name}", modified=now - batches + number)

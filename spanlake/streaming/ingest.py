@@ -17,6 +17,4 @@ def start_ingest(
     versions: Sequence[SchemaVersion] = (FIRST_VERSION,),
 ) -> StreamingQuery:
     """Validate and convert a stream of requests. Each ends once in Bronze or the error folder."""
-    return run.start(
-        requests, lambda batch: land_across_versions(batch.rows, bronze, errors, batch.name, versions)
-    )
+    return run.start(requests, lambda batch: land_across_versions(batch.rows, bronze, errors, batch.name, versions))

@@ -13,7 +13,7 @@ from spanlake.plans import compaction, drift, exports, ingest, landing, quaranti
 from spanlake.schemas import ARRIVAL_COLUMNS, INT, REQUEST, STRING
 from spanlake.sources import files, writers
 from spanlake.sources.bronze import Hours, append_bronze, read_bronze, zero_padded
-from spanlake.sources.pending import Note
+from spanlake.sources.pending import Note, UnfinishedChangeError
 from tests.support import (
     NOON,
     after,
@@ -194,6 +194,8 @@ def test_compaction_that_stops_is_completed_by_the_next_run(spark, lake, fragmen
     # The overwrite had begun to remove the old files.
     Path(lake.bronze, data_files(lake.bronze)[0]).unlink()
 
+    with pytest.raises(UnfinishedChangeError):
+        read_bronze(spark, lake.bronze)
     compaction.compact_bronze(spark, lake.bronze)
     assert len(data_files(lake.bronze)) == 2
     assert_same_rows(records(read_bronze(spark, lake.bronze)), fragmented)

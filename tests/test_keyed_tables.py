@@ -8,7 +8,7 @@ import pytest
 from spanlake.schemas import CONVERSATION, HOURLY_METRICS, STRING, record
 from spanlake.sources import writers
 from spanlake.sources.keyed import KeyedTable, RepeatedKeyError
-from spanlake.sources.pending import Note
+from spanlake.sources.pending import Note, UnfinishedChangeError
 from spanlake.sources.tables import SILVER
 from tests.support import NOON, after, conversation, data_files, frame, stopping_at, values
 
@@ -105,6 +105,8 @@ def test_a_stop_in_the_middle_of_an_overwrite_is_completed_once(silver, rows):
     # The worst moment to stop: a partition's old file is gone and its new one is not there yet.
     Path(silver.path, data_files(silver.path)[0]).unlink()
 
+    with pytest.raises(UnfinishedChangeError):
+        silver.read()
     assert values(silver.recover().read(), "trace_id", "total_tokens") == [("a", None), ("b", None), ("c", 1)]
     silver.upsert(rows(conversation("c", total_tokens=2)))
     assert values(silver.recover().read(), "total_tokens") == [None, None, 2]

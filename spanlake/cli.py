@@ -13,6 +13,7 @@ from spanlake.catalog import QUERIES
 from spanlake.plans import compaction, drift, erasure, exports, gold, ingest, landing, refresh, retention, silver
 from spanlake.schemas import BRONZE, ERASURE_REQUEST, REQUEST
 from spanlake.session import build_session
+from spanlake.sources import files
 from spanlake.sources.bronze import Hours, read_bronze
 from spanlake.sources.tables import Lake, read_input
 from spanlake.streaming import alerts, live_tables, sessions, spans, totals
@@ -23,8 +24,10 @@ from spanlake.streaming.runtime import Run, finish
 Options = argparse.Namespace
 
 
-def _hours(options: Options) -> Hours | None:
-    return Hours(options.hour, options.until or options.hour) if options.hour else None
+def _require(lake: Lake, table: str) -> None:
+    """To the jobs a missing table is an empty one, which would let a mistyped path pass for a quiet hour."""
+    if not files.exists(lake.spark, table):
+        raise SystemExit(f"spanlake: there is no table at {table}")
 
 
 def _run(options: Options) -> Run:
@@ -55,25 +58,29 @@ def run_drift(lake: Lake, options: Options) -> DataFrame:
 
 def run_silver(lake: Lake, options: Options) -> dict:
     """Rebuild conversations from the spans that arrived in some hours and upsert them."""
+    _require(lake, lake.bronze)
     if options.mode == "hourly":
-        return silver.merge_hour_by_hour(lake.bronze, lake.silver, _hours(options), options.progress)
+        return silver.merge_hour_by_hour(lake.bronze, lake.silver, options.hours, options.progress)
     if options.mode == "lookback":
-        return silver.backfill_with_lookback(lake.bronze, lake.silver, _hours(options), options.lookback, options.grace)
-    return silver.merge_into_silver(lake.bronze, lake.silver, _hours(options))
+        return silver.backfill_with_lookback(lake.bronze, lake.silver, options.hours, options.lookback, options.grace)
+    return silver.merge_into_silver(lake.bronze, lake.silver, options.hours)
 
 
 def run_gold(lake: Lake, options: Options) -> dict:
     """Upsert the hourly metrics of some start hours, and the daily metrics of their days."""
-    return gold.upsert_gold(lake, _hours(options))
+    _require(lake, lake.silver.path)
+    return gold.upsert_gold(lake, options.hours)
 
 
 def run_refresh(lake: Lake, options: Options) -> dict:
     """Merge some arrival hours into Silver and refresh every Gold row that this affects."""
-    return refresh.refresh_from_bronze(lake, _hours(options))
+    _require(lake, lake.bronze)
+    return refresh.refresh_from_bronze(lake, options.hours)
 
 
 def run_erase(lake: Lake, options: Options) -> dict:
     """Delete users from Silver and Gold, and store a receipt for each request."""
+    _require(lake, lake.silver.path)
     requests = lake.spark.read.schema(ERASURE_REQUEST).parquet(options.requests)
     receipts, changes = erasure.erase_users_through_gold(requests, lake)
     receipts.write.mode("append").parquet(lake.path("erasure_receipts"))
@@ -82,11 +89,13 @@ def run_erase(lake: Lake, options: Options) -> dict:
 
 def run_compact(lake: Lake, options: Options) -> dict:
     """Merge the small files of Bronze hours that receive no more deliveries."""
-    return compaction.compact_bronze(lake.spark, lake.bronze, _hours(options))
+    _require(lake, lake.bronze)
+    return compaction.compact_bronze(lake.spark, lake.bronze, options.hours)
 
 
 def run_retention(lake: Lake, options: Options) -> dict:
     """Move cold Bronze days to the cold location, and list the expired folders for removal."""
+    _require(lake, lake.bronze)
     expired = []
     days = retention.sweep(lake.spark, lake.bronze, options.cold, options.as_of, expired.append)
     return {"events": dict(days.groupBy("tier").sum("events").collect()), "expired": expired}
@@ -94,11 +103,13 @@ def run_retention(lake: Lake, options: Options) -> dict:
 
 def run_export(lake: Lake, options: Options) -> None:
     """Export clean spans as JSON-lines files in hourly folders."""
-    exports.export_jsonl(read_bronze(lake.spark, lake.bronze, _hours(options)), options.to)
+    _require(lake, lake.bronze)
+    exports.export_jsonl(read_bronze(lake.spark, lake.bronze, options.hours), options.to)
 
 
 def run_live(lake: Lake, options: Options) -> None:
     """Follow Bronze with one of the streaming jobs."""
+    _require(lake, lake.bronze)
     stream, run = follow(lake.spark, lake.bronze, BRONZE), _run(options)
     match options.job:
         case "dedup":
@@ -195,6 +206,10 @@ def parse(arguments: Sequence[str] | None = None) -> Options:
     options = parser.parse_args(arguments)
     if options.until and not options.hour:
         parser.error("--until needs --hour")
+    try:
+        options.hours = options.hour and Hours(options.hour, options.until or options.hour)
+    except ValueError as error:
+        parser.error(str(error))
     return options
 
 

@@ -13,6 +13,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream runs the same few hundred pieces of generated code in every batch. These keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every Column call takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -18,6 +18,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, location = hadoop_path(spark, path)
+    return system.exists(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it is missing or a file."""
     system, location = hadoop_path(spark, folder)
@@ -85,8 +91,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType, folders: li
 
     With `folders`, only those partition folders are listed.
     """
-    system, location = hadoop_path(spark, path)
-    if folders == [] or not system.exists(location):
+    if folders == [] or not exists(spark, path):
         return no_rows(spark, schema)
     paths = [f"{path}/{folder}" for folder in folders] if folders else [path]
     reader = spark.read.schema(schema).options(**({"basePath": path} if folders else {}))

@@ -47,7 +47,7 @@ def revise_silver(batch: Batch, silver: KeyedTable, seen: str) -> int:
 def start_silver(bronze: DataFrame, silver: KeyedTable, run: Run) -> StreamingQuery:
     """After every batch, Silver holds what the batch job would build from all rows so far."""
     seen = f"{run.checkpoint}/seen"
-    return run.part("silver").start(bronze, lambda batch: revise_silver(batch, silver, seen))
+    return run.part("silver").start(bronze, lambda batch: {"rebuilt": revise_silver(batch, silver, seen)})
 
 
 def start_gold_hourly(conversations: DataFrame, hourly: KeyedTable, set_aside: str, run: Run) -> list[StreamingQuery]:

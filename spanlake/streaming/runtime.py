@@ -59,7 +59,7 @@ class Run:
         def each_batch(rows: DataFrame, number: int) -> None:
             query = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             report = deliver(Batch(rows, number, f"{query}/{number}"))
-            log.info("batch %s of %s: %s", number, self.checkpoint, report)
+            log.info("batch %s of %s: %s", number, self.checkpoint, "delivered" if report is None else report)
 
         pace = {"availableNow": True} if self.catch_up else {"processingTime": self.interval}
         writer = stream.writeStream.outputMode(mode).foreachBatch(each_batch).trigger(**pace)
@@ -77,10 +77,11 @@ class Run:
         adaptive execution, which Spark turns off inside a stateful query.
         """
 
-        def deliver_stored(batch: Batch) -> object:
+        def deliver_stored(batch: Batch) -> dict:
             with Scratch(stream.sparkSession) as scratch:
                 rows, stored = scratch.keep_measured(batch.rows, rows=F.count("*"))
-                return deliver(replace(batch, rows=rows)) if stored["rows"] else None
+                written = deliver(replace(batch, rows=rows)) if stored["rows"] else None
+            return stored if written is None else stored | {"written": written}
 
         return self.start(stream, deliver_stored, mode)
 

@@ -18,9 +18,6 @@ _TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
-    # All sessions share the code that Spark generates.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "10000",
     # Small inputs never run long enough for the optimising compiler to pay off, and without its
     # native library Hadoop starts a process for every file that it creates.
     "spark.driver.extraJavaOptions": (

@@ -58,6 +58,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
-def test_a_range_needs_its_first_hour():
+@pytest.mark.parametrize("start", [[], ["--hour", "2026-05-20T13"]])
+def test_a_range_needs_a_first_hour_before_its_last(start):
     with pytest.raises(SystemExit):
-        cli.parse(["gold", "--lake", "anywhere", "--until", "2026-05-20T12"])
+        cli.parse(["gold", "--lake", "anywhere", *start, "--until", "2026-05-20T12"])
+
+
+def test_a_mistyped_location_is_not_taken_for_an_empty_table(tmp_path, spanlake):
+    with pytest.raises(SystemExit, match="no table"):
+        spanlake("erase", "--silver", f"{tmp_path}/slver", "--requests", "anywhere")

@@ -1,4 +1,4 @@
-"""Doing work once: computing costly columns and rows a single time, and counting rows in passing."""
+"""Doing work once: computing costly columns and rows a single time, and sizing rows in passing."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -33,6 +33,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the size of `rows`. It is near for stored rows, and else too high."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 class RowCounter:
     """Counts rows at several points of a plan during the one action that runs it.
 

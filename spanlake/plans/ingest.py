@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, StructType
 from spanlake.functions.measures import total
 from spanlake.functions.times import arrival_columns, instant
 from spanlake.operators.evaluation import cached
+from spanlake.operators.joins import sieve
 from spanlake.operators.requests import (
     convert_requests,
     delivered_spans,
@@ -144,10 +145,12 @@ def replay_requests(requests: DataFrame, bronze: str) -> dict[str, int]:
             F.count("*").alias("requests"),
         )
     )
-    stored = read_bronze(spark, bronze).select("event_id").distinct().withColumn("present", F.lit(True))
     missing = F.col("event_id").isNotNull() & F.col("present").isNull()
     with Scratch(spark) as scratch:
-        events = scratch.keep(events.join(stored, "event_id", "left"))
+        events = scratch.keep(events)
+        stored = sieve(read_bronze(spark, bronze).select("event_id"), events.select("event_id")).distinct()
+        present = scratch.keep(stored.join(events, "event_id", "left_semi").withColumn("present", F.lit(True)))
+        events = events.join(present, "event_id", "left")
         spans = events.where(missing).select("chosen.*", F.lit(FIRST_VERSION.number).alias("schema_version"))
         append_bronze(spans.withColumns(arrival_columns("received_at")), bronze)
         counts = events.agg(

@@ -5,9 +5,10 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanlake.functions.measures import COST_TOLERANCE_USD
+from spanlake.functions.measures import COST_TOLERANCE_USD, is_kind
 from spanlake.operators import conversations
 from spanlake.operators.evaluation import RowCounter, counting
+from spanlake.operators.joins import sieve
 from spanlake.operators.spans import is_well_formed, latest_copies
 from spanlake.schemas import ARRIVAL_COLUMNS, CONVERSATION
 from spanlake.sources import files
@@ -103,6 +104,7 @@ def pending_changes(bronze: DataFrame, stored: DataFrame) -> DataFrame:
     compared = [name for name in CONVERSATION.names if name != "trace_id"]
     differing = F.concat_ws(",", *(F.when(~agrees(name), name) for name in compared))
     is_new = F.col("stored").isNull()
+    stored = sieve(stored, bronze.where(is_kind("conversation")).select("trace_id"))
     return (
         conversations.build_conversations(bronze)
         .join(stored.select("trace_id", F.struct(*compared).alias("stored")), "trace_id", "left")

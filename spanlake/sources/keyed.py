@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from spanlake.functions.times import day_of, hour_of
 from spanlake.operators.evaluation import counting
-from spanlake.operators.joins import rows_matching
+from spanlake.operators.joins import rows_matching, search
 from spanlake.schemas import DATE, STRING, TIMESTAMP, record
 from spanlake.sources import files, writers
 from spanlake.sources.pending import Note, require_finished, unfinished_notes
@@ -183,7 +183,7 @@ class KeyedTable:
             days = incoming.select(F.unix_date("utc_day")).dropna().distinct().collect()
             near = {day + offset for (day,) in days for offset in range(-self.search_days, self.search_days + 1)}
             stored = stored.where(F.col("utc_day").isNull() | F.unix_date("utc_day").isin(sorted(near)))
-        return rows_matching(stored, incoming.select(*self.layout.key))
+        return search(stored, incoming.select(*self.layout.key))
 
     def _change(self, rows: DataFrame, obsolete: list[DataFrame], within: Column | None) -> Written:
         self._check_location()
@@ -195,7 +195,7 @@ class KeyedTable:
         with Note(self.spark, self._staging) as note:
             with self._unique(rows) as unique:
                 incoming, added = note.keep_measured(unique, "incoming", **measures)
-            leaving = [rows_matching(stored if within is None else stored.where(within), match) for match in obsolete]
+            leaving = [search(stored if within is None else stored.where(within), match) for match in obsolete]
             if self.layout.rows_can_move and added["rows"]:
                 leaving.append(self._old_versions(stored, incoming))
             touched = {*added["folders"], *self._folders_of(leaving)}

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.operators.evaluation import estimated_bytes
 from spanlake.session import settings
 from spanlake.sources import files
 from spanlake.sources.scratch import Scratch
@@ -33,8 +34,7 @@ def folder_name(partition_columns: Sequence[str]) -> Column:
 
 def _task_sizes(rows: DataFrame) -> dict[str, str]:
     """Settings under which a small write keeps all cores busy and a large one makes large files."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    share = 2 * estimate // rows.sparkSession.sparkContext.defaultParallelism
+    share = 2 * estimated_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
     task_bytes = min(max(share, _SMALLEST_TASK_BYTES), _LARGEST_TASK_BYTES)
     return {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spanlake.functions.measures import has_failed, is_answer, is_kind
 from spanlake.functions.times import HOUR_SECONDS, day_of, hour_number, hours
 from spanlake.models.hallucination import ANSWER_FIELDS, Scorer
+from spanlake.operators.joins import search
 from spanlake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from spanlake.sources import files
 from spanlake.sources.keyed import KeyedTable, Layout, extent_of
@@ -88,12 +89,28 @@ def _stalled(activity: DataFrame, now: int, deadline_hours: int) -> DataFrame:
     )
 
 
+def _newly_stalled(activity: DataFrame, before: int, now: int, deadline_hours: int) -> DataFrame:
+    """The `_stalled` traces whose deadline had not passed yet in the hour numbered `before`.
+
+    Suspects are found among the last few hours. Only they are then looked up in the whole log of
+    activity, because a straggler of a trace that closed long ago is no stalled trace.
+    """
+    since = F.timestamp_seconds(F.lit((before - deadline_hours) * HOUR_SECONDS))
+    recent = activity.where((F.col("utc_day") >= day_of(since)) & (F.col("arrival_hour") >= since))
+    suspects = _stalled(recent, now, deadline_hours).select("trace_id")
+    return _stalled(search(activity, suspects), now, deadline_hours).where(F.col("first_hour") >= since)
+
+
+def _resolved(alerts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The open alerts whose root is among `spans`, with the hour in which it came."""
+    roots = spans.where(F.col("is_root")).groupBy("trace_id").agg(F.min("arrival_hour").alias("resolved_hour"))
+    return alerts.where(F.col("resolved_hour").isNull()).drop("resolved_hour").join(roots, "trace_id")
+
+
 def start_stalled_traces(bronze: DataFrame, alerts: KeyedTable, run: Run, deadline_hours: int = 2) -> StreamingQuery:
     """Alert on traces without a root `deadline_hours` after their first span, and note a later root.
 
-    Time is the hour of arrival. Deadlines are checked when that hour moves on, among the traces of
-    the last few hours. Only the suspects are then looked up in the whole log of activity, because
-    a straggler of a trace that closed long ago is no stalled trace.
+    Time is the hour of arrival, and deadlines are checked whenever that hour moves on.
     """
     spark = alerts.spark
     log, checked = f"{run.checkpoint}/activity", f"{run.checkpoint}/checked_hours"
@@ -105,18 +122,13 @@ def start_stalled_traces(bronze: DataFrame, alerts: KeyedTable, run: Run, deadli
             .withColumn("utc_day", day_of("arrival_hour"))
         )
         append_once(arrived, log, batch.name, ["utc_day"])
-        roots = batch.rows.where(F.col("is_root")).groupBy("trace_id").agg(F.min("arrival_hour").alias("resolved_hour"))
-        unresolved = alerts.recover().rows().where(F.col("resolved_hour").isNull())
-        changes = unresolved.drop("resolved_hour").join(roots, "trace_id")
 
+        changes = _resolved(alerts.recover().rows(), batch.rows)
         earliest, now = batch.rows.agg(F.min(hour_number("arrival_hour")), F.max(hour_number("arrival_hour"))).first()
         before = max(map(int, files.names_in(spark, checked)), default=earliest)
         if now > before:
             activity = files.read_parquet(spark, log, arrived.schema)
-            since = F.timestamp_seconds(F.lit((before - deadline_hours) * HOUR_SECONDS))
-            recent = activity.where((F.col("utc_day") >= day_of(since)) & (F.col("arrival_hour") >= since))
-            suspects = activity.join(_stalled(recent, now, deadline_hours), "trace_id", "left_semi")
-            changes = changes.unionByName(_stalled(suspects, now, deadline_hours).where(F.col("first_hour") >= since))
+            changes = changes.unionByName(_newly_stalled(activity, before, now, deadline_hours))
         written = alerts.upsert(changes)
         files.touch(spark, f"{checked}/{now}")
         return written.rows

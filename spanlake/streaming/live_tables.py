@@ -8,6 +8,7 @@ from spanlake.functions.measures import user_sketch
 from spanlake.functions.times import hours, instant
 from spanlake.operators.conversations import assemble, conversation_part
 from spanlake.operators.evaluation import with_column_once
+from spanlake.operators.joins import search
 from spanlake.operators.rollups import measure_hours
 from spanlake.operators.spans import is_well_formed, last_of, latest_copies
 from spanlake.schemas import REPLAY_WINDOW_HOURS
@@ -33,10 +34,10 @@ def revise_silver(batch: Batch, silver: KeyedTable, seen: str) -> int:
         earlier = files.read_parquet(spark, seen, arrived.schema)
         # The history is searched by its ids alone, so that only the few rows found are moved whole.
         ids = earlier.select("event_id", trace_id)
-        resent = scratch.keep(ids.join(arrived, "event_id", "left_semi"))
+        resent = scratch.keep(search(ids, arrived.select("event_id")))
         touched = scratch.keep(resent.select("trace_id").union(arrived.select(trace_id)).dropna().distinct())
-        events = ids.join(touched, "trace_id", "left_semi").unionByName(resent).select("event_id")
-        concerned = earlier.join(scratch.keep(events), "event_id", "left_semi")
+        events = search(ids.dropna(), touched).unionByName(resent).select("event_id")
+        concerned = search(earlier, scratch.keep(events))
 
         rebuilt = assemble(last_of(arrived.unionByName(concerned))).join(touched, "trace_id", "left_semi")
         written = silver.replace(touched, rebuilt)

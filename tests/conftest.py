@@ -8,6 +8,7 @@ import pytest
 
 from spanlake.catalog import QUERIES
 from spanlake.crosscheck import statement
+from spanlake.operators.joins import SIEVE_FROM_BYTES
 from spanlake.operators.skew import HOT_KEY_ROWS
 from spanlake.session import build_session
 from spanlake.sources.tables import Lake
@@ -27,11 +28,12 @@ _TEST_SETTINGS = {
 }
 
 # The odd tables are read under settings that must not matter: a zone far from UTC, no automatic
-# broadcasts, and groups of a few rows taken for hot ones.
+# broadcasts, groups of a few rows taken for hot ones, and small tables for large ones.
 _ODD_SETTINGS = {
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     HOT_KEY_ROWS: "3",
+    SIEVE_FROM_BYTES: "0",
 }
 
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from spanlake.functions.measures import total
 from spanlake.session import settings
 
 # This rule drops finished stages from the plan when a later one is empty, and their counts too.
@@ -47,9 +48,10 @@ class RowCounter:
     def __init__(self):
         self._observations: dict[str, Observation] = {}
 
-    def __call__(self, name: str, rows: DataFrame) -> DataFrame:
+    def __call__(self, name: str, rows: DataFrame, weight: str | None = None) -> DataFrame:
+        """`rows`, counted under `name`. With a `weight` column, each stands for that many."""
         self._observations[name] = Observation()
-        return rows.observe(self._observations[name], F.count("*").alias("rows"))
+        return rows.observe(self._observations[name], (total(weight) if weight else F.count("*")).alias("rows"))
 
     def __getitem__(self, name: str) -> int:
         return self._observations[name].get["rows"]

@@ -24,8 +24,8 @@ def by_start_day(conversations: DataFrame) -> DataFrame:
     return started(conversations).withColumn("day_bucket", day_of("start_ts"))
 
 
-def measure_hours(groups: GroupedData, unique_users: Column) -> DataFrame:
-    """The hourly measures of grouped conversations. Batch and stream differ in counting users."""
+def measure_hours(groups: GroupedData, *more: Column) -> DataFrame:
+    """`more` and the hourly measures of grouped conversations, but for users, which streams estimate."""
     fractions = [percentile / 100 for percentile in LATENCY_PERCENTILES.values()]
     latencies = F.percentile_approx("conversation_duration_ms", fractions, _PERCENTILE_ACCURACY)
     sums = ("total_tokens", "input_tokens", "output_tokens", "total_cost_usd")
@@ -33,7 +33,7 @@ def measure_hours(groups: GroupedData, unique_users: Column) -> DataFrame:
         F.count("*").alias("conversations"),
         F.count_if(is_error("conversation_status")).alias("error_count"),
         *(F.sum(name).alias(name) for name in sums),
-        unique_users.alias("unique_users"),
+        *more,
         *(latencies[i].cast("long").alias(name) for i, name in enumerate(LATENCY_PERCENTILES)),
         F.avg("llm_call_count").alias("avg_llm_calls_per_conversation"),
     ).withColumn("error_rate_pct", percent("error_count", "conversations"))
@@ -42,11 +42,14 @@ def measure_hours(groups: GroupedData, unique_users: Column) -> DataFrame:
 def hourly_metrics(hourly_conversations: DataFrame) -> DataFrame:
     """Volume, errors, tokens, cost, users and latency per agent, tenant and hour.
 
-    Takes rows of `by_start_hour`. The distinct count spreads a busy tenant's hour over its users
-    first, and the percentiles merge bounded summaries, so no task sees a group's rows.
+    Takes rows of `by_start_hour`, and reads them twice. The distinct count spreads a busy hour over
+    its users and the percentiles merge one bounded summary per task, so no task sees a group's
+    rows. In a single aggregate Spark would make and merge one summary per user, which is far slower.
     """
-    groups = hourly_conversations.groupBy("hour_bucket", "customer_id", "agent_name")
-    return measure_hours(groups, F.count_distinct("user_id_hashed")).select(*HOURLY_METRICS.names)
+    rows = hourly_conversations.withColumn("group", F.struct("hour_bucket", "customer_id", "agent_name"))
+    users = rows.groupBy("group").agg(F.count_distinct("user_id_hashed").alias("unique_users"))
+    measured = measure_hours(rows.groupBy("group")).join(users, "group")
+    return measured.select("group.*", "*").select(*HOURLY_METRICS.names)
 
 
 def daily_metrics(hourly: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from spanlake.operators.spans import latest_spans
 from spanlake.schemas import ARRIVAL_COLUMNS, SPAN, STRING, record
 from spanlake.sources import files, writers
 from spanlake.sources.bronze import zero_padded
-from spanlake.sources.scratch import Scratch
 
 # Line breaks that JSON allows unescaped inside a string, though some line readers split on them.
 _UNICODE_LINE_BREAKS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
@@ -73,19 +72,19 @@ def write_replay_shards(bronze: DataFrame, path: str, shards: int = 16) -> DataF
     spark = bronze.sparkSession
     shard = F.pmod(F.xxhash64("trace_id"), F.lit(shards)).cast("int")
     order = ["shard", "trace_id", F.col("ingested_ts").asc_nulls_last(), "event_id"]
-    with Scratch(spark) as scratch:
-        spans = scratch.keep(_whole_spans(bronze).withColumn("shard", shard))
-        numbered = (
-            spans.repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .select(
-                *SPAN.names,
-                "shard",
-                F.spark_partition_id().alias("file_number"),
-                F.monotonically_increasing_id().alias("position"),
-            )
+    numbered = (
+        _whole_spans(bronze)
+        .withColumn("shard", shard)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select(
+            *SPAN.names,
+            "shard",
+            F.spark_partition_id().alias("file_number"),
+            F.monotonically_increasing_id().alias("position"),
         )
-        numbered.write.parquet(path, partitionBy="shard")
+    )
+    numbered.write.parquet(path, partitionBy="shard")
     stored = files.read_parquet(spark, path, numbered.schema)
     return _replay_index(stored.select("event_id", "trace_id", "shard", "file_number", "position"))
 

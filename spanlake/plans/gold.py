@@ -36,7 +36,7 @@ def _counts(written: Written) -> dict[str, int]:
 def upsert_hourly(silver: KeyedTable, hourly: KeyedTable, hours: Hours | None = None) -> dict[str, int]:
     """Aggregate the conversations that started in `hours` and upsert the hourly rows."""
     with counting(silver.spark) as count:
-        written = hourly.upsert(hourly_metrics(count("loaded", conversations_of(silver.recover(), hours))))
+        written = hourly.upsert(count("loaded", hourly_metrics(conversations_of(silver, hours)), "conversations"))
     return {"loaded": count["loaded"], **_counts(written)}
 
 

@@ -8,12 +8,13 @@ from spanlake.functions.text import word_count
 from spanlake.functions.times import day_of, minute_of
 from spanlake.operators.conversations import build_conversations
 from spanlake.operators.intervals import peak_overlap
-from spanlake.operators.joins import join_on, replace_rows
+from spanlake.operators.joins import join_on
 from spanlake.operators.ordered import share_within
 from spanlake.operators.pricing import with_list_cost
 from spanlake.operators.rollups import by_start_day
 from spanlake.operators.spans import end_ts, latest_spans, start_ts
-from spanlake.schemas import CONVERSATION
+
+_BILLED = ("customer_id", "agent_name", "conversation_start", "conversation_status", "total_tokens", "total_cost_usd")
 
 
 def _metered_calls(bronze: DataFrame, *columns: Column) -> DataFrame:
@@ -71,8 +72,13 @@ def prompt_size_estimates(bronze: DataFrame) -> DataFrame:
 
 def monthly_statements(bronze: DataFrame, stored: DataFrame) -> DataFrame:
     """Spend per tenant, month and agent, over stored conversations and those still in Bronze."""
-    waiting = build_conversations(bronze).select(*CONVERSATION.names)
-    merged = replace_rows(stored.select(*CONVERSATION.names), waiting, ["trace_id"])
+    merged = (
+        build_conversations(bronze)
+        .select("trace_id", F.struct(*_BILLED).alias("waiting"))
+        .join(stored.select("trace_id", F.struct(*_BILLED).alias("stored")), "trace_id", "full")
+        .select(F.coalesce("waiting", "stored").alias("current"))
+        .select("current.*")
+    )
     tenant_month = ("customer_id", "month_start")
     return (
         by_start_day(merged)

@@ -75,22 +75,21 @@ def active_users(conversations: DataFrame, windows: tuple[int, ...] = (1, 7, 28)
 
 
 def heavy_users(conversations: DataFrame, one_in: int = 100) -> DataFrame:
-    """The users behind at least one in `one_in` of an agent's conversations, with exact counts.
+    """The users behind at least one in `one_in` of an agent's conversations.
 
-    Only `one_in` users can reach that share, so each task passes on no more for an agent.
+    Each task passes on a frequent-items sketch per agent instead of a count per user. An estimate
+    is never too low, and too high by less than a thirtieth of the share asked for. For an agent
+    with up to 100 times `one_in` users it is exact.
     """
-    rows = _with_user(conversations)
-    busiest = Window.partitionBy("agent_name").orderBy(F.desc("estimated_conversations"))
-    leaders = (
-        rows.groupBy("agent_name", "user_id_hashed")
-        .agg(F.count("*").alias("estimated_conversations"))
-        .withColumn("rank", F.row_number().over(busiest))
-        .where(F.col("rank") <= one_in)
-        .drop("rank")
-    )
-    agents = rows.groupBy("agent_name").agg(F.count("*").alias("agent_conversations"))
-    return leaders.join(agents, "agent_name").where(
-        F.col("estimated_conversations") * one_in >= F.col("agent_conversations")
+    leaders = F.call_function("approx_top_k", F.col("user_id_hashed"), F.lit(2 * one_in), F.lit(100 * one_in))
+    return (
+        _with_user(conversations)
+        .groupBy("agent_name")
+        .agg(leaders.alias("leaders"), F.count("*").alias("agent_conversations"))
+        .select(
+            "agent_name", F.inline("leaders").alias("user_id_hashed", "estimated_conversations"), "agent_conversations"
+        )
+        .where(F.col("estimated_conversations") * one_in >= F.col("agent_conversations"))
     )
 
 

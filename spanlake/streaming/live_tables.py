@@ -69,9 +69,8 @@ def start_gold_hourly(conversations: DataFrame, hourly: KeyedTable, set_aside: s
         .withWatermark("start_ts", f"{REPLAY_WINDOW_HOURS} hours")
         .groupBy("customer_id", "agent_name", F.window("start_ts", "1 hour"))
     )
-    changed = measure_hours(groups, F.hll_sketch_estimate(user_sketch())).withColumn(
-        "hour_bucket", F.col("window.start")
-    )
+    users = F.hll_sketch_estimate(user_sketch()).alias("unique_users")
+    changed = measure_hours(groups, users).withColumn("hour_bucket", F.col("window.start"))
     return [
         run.part("hourly").start_stateful(changed, lambda batch: hourly.upsert(batch.rows).rows, "update"),
         start_setting_aside(rows.where(F.col("reason").isNotNull()), set_aside, run),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spanlake.catalog import QUERIES
 from spanlake.operators.conversations import build_conversations
 from spanlake.operators.pricing import with_list_cost
+from spanlake.operators.rollups import by_start_hour, hourly_metrics
 from spanlake.plans.gold import conversations_of
 from spanlake.reports import adhoc
 from spanlake.schemas import CONVERSATION
@@ -57,6 +58,12 @@ def test_rows_are_combined_before_every_shuffle(spark, data_dirs, plan, name):
     assert shuffled and all(re.search(r"Aggregate.*(partial|merge)_", line) for line in shuffled)
 
 
+def test_latency_summaries_are_not_made_per_user(spark, data_dirs, plan):
+    steps = plan(hourly_metrics(by_start_hour(read_input(spark, data_dirs["sample"], "silver_conversations"))))
+    summaries = [line for line in steps.splitlines() if "percentile_approx" in line]
+    assert summaries and not any("user_id_hashed" in line for line in summaries)
+
+
 def test_requests_are_validated_in_the_jvm(spark, data_dirs, plan):
     assert not re.search("Python|Pandas|Arrow", plan(QUERIES["ingest_reject_report"](spark, data_dirs["sample"])))
 

@@ -33,8 +33,10 @@ def refresh_from_bronze(lake: Lake, hours: Hours | None = None) -> dict[str, dic
     return counts
 
 
-def refresh_from_requests(requests: DataFrame, lake: Lake, run: Run) -> dict[str, dict[str, int]]:
-    """Land what is new in the stream of `requests`, then rebuild Silver and Gold from Bronze.
+def refresh_from_requests(
+    requests: DataFrame, lake: Lake, run: Run, hours: Hours | None = None
+) -> dict[str, dict[str, int]]:
+    """Land what is new in the stream of `requests`, then rebuild Silver and Gold from Bronze's `hours`.
 
     Each stage reads what the one before it stored and can be repeated, so after a stop anywhere
     the same call completes the tables.
@@ -44,4 +46,4 @@ def refresh_from_requests(requests: DataFrame, lake: Lake, run: Run) -> dict[str
         "stored": read_bronze(lake.spark, lake.bronze).count(),
         "errors": read_parquet(lake.spark, lake.errors, REQUEST).count(),
     }
-    return {"bronze": landed, **refresh_from_bronze(lake)}
+    return {"bronze": landed, **refresh_from_bronze(lake, hours)}

@@ -62,10 +62,9 @@ def added_to_stored(additions: DataFrame, table: KeyedTable, within: Column, bat
     return join_on(additions, stored, key, "left").select(*key, *totals, F.lit(batch.name).alias("last_batch"))
 
 
-def charge(batch: Batch, prices: DataFrame, ledger: KeyedTable) -> int:
-    """Add a batch of spans, with their `customer_id` and metered `usage`, to the ledger."""
-    calls = batch.rows.where(F.col("usage").isNotNull()).select(*LEDGER.key, "usage.*")
-    additions = (
+def _hourly_charges(spans: DataFrame, prices: DataFrame) -> DataFrame:
+    calls = spans.where(F.col("usage").isNotNull()).select(*LEDGER.key, "usage.*")
+    return (
         with_list_cost(calls, prices)
         .groupBy(*LEDGER.key)
         .agg(
@@ -74,16 +73,29 @@ def charge(batch: Batch, prices: DataFrame, ledger: KeyedTable) -> int:
             F.sum("list_cost_usd").alias("cost_usd"),
         )
     )
-    month = F.trunc(day_of("arrival_hour"), "month")
-    open_months = F.col("utc_day") >= F.lit(batch.rows.agg(F.min(month)).first()[0])
-    charged = added_to_stored(additions, ledger, open_months, batch)
-    hours = replace_rows(ledger.read(open_months).select(*charged.columns), charged, LEDGER.key)
-    so_far = Window.partitionBy("customer_id", month).orderBy("arrival_hour")
-    balances = hours.withColumns(
-        {
-            "month_to_date_usd": F.sum("cost_usd").over(so_far),
-            "has_changed": F.max(F.col("last_batch") == batch.name).over(so_far),
-        }
+
+
+def charge(batch: Batch, prices: DataFrame, ledger: KeyedTable) -> int:
+    """Add a batch of spans, with their `customer_id` and metered `usage`, to the ledger.
+
+    The month's hours before the batch enter the running sum as one opening row per tenant.
+    """
+    first_hour = F.timestamp_seconds(F.lit(batch.rows.agg(F.min(F.unix_seconds("arrival_hour"))).first()[0]))
+    is_settled = F.col("arrival_hour") < first_hour
+    additions = _hourly_charges(batch.rows, prices)
+    charged = added_to_stored(additions, ledger, F.col("utc_day") >= day_of(first_hour), batch)
+    stored = ledger.read(F.col("utc_day") >= F.trunc(day_of(first_hour), "month")).select(*charged.columns)
+    openings = (
+        stored.where(is_settled)
+        .groupBy("customer_id")
+        .agg(F.max("arrival_hour").alias("arrival_hour"), F.sum("cost_usd").alias("cost_usd"))
+    )
+    so_far = Window.partitionBy("customer_id", F.trunc(day_of("arrival_hour"), "month")).orderBy("arrival_hour")
+    balances = (
+        replace_rows(stored.where(~is_settled), charged, LEDGER.key)
+        .unionByName(openings, allowMissingColumns=True)
+        .withColumn("month_to_date_usd", F.sum("cost_usd").over(so_far))
+        .withColumn("has_changed", F.max(F.col("last_batch") == batch.name).over(so_far))
     )
     return ledger.upsert(balances.where(F.col("has_changed"))).rows
 

@@ -49,7 +49,7 @@ def fit_probability(train: DataFrame, numbers: Sequence[str], shrinkage: float,
         examples, seen = scratch.keep_measured(examples, **counts)
         if seen["positives"] in (0, seen["rows"]):
             return _stored(_constant((seen["positives"] + 0.001) / (seen["rows"] + 0.002)), path)
-        learner = LogisticRegression(labelCol="target", weightCol="count", standardization=False, maxIter=50, tol=1e-4)
+        learner = LogisticRegression(labelCol="target", weightCol="count", standardization=False, maxIter=25, tol=1e-4)
         return _stored(_fit(examples, numbers, 1 << 16, learner.setRegParam(shrinkage / seen["rows"])), path)
 
 

@@ -18,6 +18,7 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # The bounds on how much shuffled data one task writes.
 _SMALLEST_TASK_BYTES = 4 * 1024 * 1024
 _LARGEST_TASK_BYTES = 256 * 1024 * 1024
+_SHUFFLED_PER_STORED_BYTE = 4
 
 
 def folder_name(partition_columns: Sequence[str]) -> Column:
@@ -34,7 +35,7 @@ def folder_name(partition_columns: Sequence[str]) -> Column:
 
 def _task_sizes(rows: DataFrame) -> dict[str, str]:
     """Settings under which a small write keeps all cores busy and a large one makes large files."""
-    share = 2 * estimated_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+    share = _SHUFFLED_PER_STORED_BYTE * estimated_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
     task_bytes = min(max(share, _SMALLEST_TASK_BYTES), _LARGEST_TASK_BYTES)
     return {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),

@@ -44,14 +44,17 @@ def data_files(spark: SparkSession, folder: str, depth: int = 0) -> list[str]:
     return sorted("/".join(path.split("/")[-depth - 1 :]) for path in paths)
 
 
-def touch(spark: SparkSession, path: str, modified: int | None = None) -> None:
-    """Create an empty file unless it exists, and date it `modified` seconds after the epoch."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless it exists."""
     system, location = hadoop_path(spark, path)
     system.createNewFile(location)
-    if modified is not None:
-        system.setTimes(location, modified * 1000, -1)
-        if system.getFileStatus(location).getModificationTime() != modified * 1000:
-            raise OSError(f"the file system of {path} does not let files be dated")
+
+
+def set_modified(spark: SparkSession, path: str, seconds: int) -> bool:
+    """Date a file `seconds` after the epoch, and tell whether its store allowed that."""
+    system, location = hadoop_path(spark, path)
+    system.setTimes(location, seconds * 1000, -1)
+    return system.getFileStatus(location).getModificationTime() == seconds * 1000
 
 
 def move_data_files(spark: SparkSession, source: str, target: str, depth: int) -> None:

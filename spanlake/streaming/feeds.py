@@ -36,15 +36,25 @@ def replay(rows: DataFrame, arrival: Column, folder: str, batches: int, rows_per
     batch = sum((F.when(micros > cut, 1).otherwise(0) for cut in cuts or ()), F.lit(0))
     writer = rows.withColumn("batch", batch).write.partitionBy("batch")
     writer.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    files_per_batch = _line_up(spark, [f"{folder}/batch={number}" for number in range(batches)])
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return follow(spark, folder, rows.schema, recursiveFileLookup=True, **pace)
 
-    # A file stream takes a fixed number of files at a time, by their age. So the files of earlier
-    # batches are made older, and every batch is filled up to the same number with empty ones.
-    names = [files.data_files(spark, f"{folder}/batch={number}") for number in range(batches)]
-    size, now = max(1, *map(len, names)), int(time.time())
-    for number, present in enumerate(names):
-        for name in [*present, *(f"empty-{n}" for n in range(size - len(present)))]:
-            files.touch(spark, f"{folder}/batch={number}/{name}", modified=now - batches + number)
-    return follow(spark, folder, rows.schema, maxFilesPerTrigger=size, recursiveFileLookup=True)
+
+def _line_up(spark: SparkSession, folders: list[str]) -> int | None:
+    """Make a file stream take one of the `folders` at a time, and return how many files that is.
+
+    It goes by the number and age of files, so every folder is filled up with empty files and dated.
+    None if the store does not let files be dated: then only a single batch keeps the order.
+    """
+    names = {folder: files.data_files(spark, folder) for folder in folders}
+    size = max(1, *map(len, names.values()))
+    for seconds, (folder, present) in enumerate(names.items(), start=int(time.time()) - len(folders)):
+        for name in [*present, *(f"empty-{number}" for number in range(size - len(present)))]:
+            files.touch(spark, f"{folder}/{name}")
+            if not files.set_modified(spark, f"{folder}/{name}", seconds):
+                return None
+    return size
 
 
 def _arrival_time(table: str) -> Column:

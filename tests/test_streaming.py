@@ -63,13 +63,17 @@ def streaming(spark, tmp_path):
     return lambda start, schema=BRONZE: Job(spark, tmp_path, start, schema)
 
 
-def test_a_replay_delivers_whole_hours_in_order(spark, tmp_path):
+@pytest.mark.parametrize("files_can_be_dated", [True, False])
+def test_a_replay_delivers_whole_hours_in_order(spark, tmp_path, monkeypatch, files_can_be_dated):
+    if not files_can_be_dated:
+        monkeypatch.setattr(files, "set_modified", lambda *_: False)
     rows = [span(f"e{n}", start=after(hour)) for n, hour in enumerate([2, 0, 1, 0, 2, 0, 1, 0, 2])]
     batches = []
     stream = replay(frame(spark, rows), arrival_hour(), f"{tmp_path}/feed", batches=3, rows_per_file=1)
     run = Run(f"{tmp_path}/checkpoint", catch_up=True)
     finish(run.start(stream, lambda batch: batches.append(values(batch.rows, "hour"))))
-    assert batches == [[12] * 4, [13] * 2, [14] * 3]
+    hours = [[12] * 4, [13] * 2, [14] * 3]
+    assert batches == (hours if files_can_be_dated else [sum(hours, [])])
 
 
 def test_ingest_repeats_a_stopped_batch_without_repeating_its_rows(spark, lake, streaming):
@@ -92,6 +96,8 @@ def test_dedup_emits_first_copies_once_and_forgets_them_after_the_replay_window(
     assert job.state_rows_removed == 0
     job.deliver(correction | arriving(after(25)), span("c", start=after(26)))
     job.deliver(span("untimed", start_time="soon"))
+    # Compaction shows the stream old rows again, both remembered and forgotten ones.
+    job.deliver(span("a"), span("c", start=after(26)))
 
     emitted, aside = (spark.read.parquet(lake.path(name)) for name in ("emitted", "aside"))
     assert values(emitted, "event_id", "trace_id") == [("a", "t"), ("b", "t"), ("c", "t"), ("just in time", "t")]

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and key: its own value, then those of the open `settings` blocks.
+_open_values: dict[tuple[SparkSession, str], tuple[str | None, list[str]]] = {}
+_lock = Lock()
+
 
 def build_session(
     app_name: str = "spanlake", master: str | None = None, extra: Mapping[str, str] | None = None
@@ -31,15 +36,30 @@ def build_session(
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings inside a `with` block and put the former ones back afterwards."""
-    former = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+    """Apply runtime settings inside a `with` block and put the former ones back afterwards.
+
+    The blocks of streams that share a session may overlap in any order. The last to end restores.
+    """
+    with _lock:
+        for key, value in values.items():
+            _open_values.setdefault((spark, key), (spark.conf.get(key, None), []))[1].append(value)
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in former.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _lock:
+            for key, value in values.items():
+                _withdraw(spark, key, value)
+
+
+def _withdraw(spark: SparkSession, key: str, value: str) -> None:
+    own, others = _open_values[spark, key]
+    others.remove(value)
+    if others:
+        spark.conf.set(key, others[-1])
+        return
+    del _open_values[spark, key]
+    if own is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, own)

@@ -18,6 +18,8 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # The bounds on how much shuffled data one task writes.
 _SMALLEST_TASK_BYTES = 4 * 1024 * 1024
 _LARGEST_TASK_BYTES = 256 * 1024 * 1024
+
+# Rows take about this many times as much room in a shuffle as in Parquet.
 _SHUFFLED_PER_STORED_BYTE = 4
 
 

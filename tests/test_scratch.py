@@ -1,5 +1,6 @@
-"""Scratch space lies in the shared checkpoint folder and removes nothing but itself."""
+"""What jobs do to their surroundings: scratch space removes only itself, and settings are put back."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -38,3 +39,12 @@ def test_settings_are_put_back_after_a_failure(spark):
         raise KeyError
     assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
     assert spark.conf.get("spark.unheard.of", None) is None
+
+
+def test_overlapping_settings_leave_nothing_behind(spark):
+    with ExitStack() as first:
+        first.enter_context(settings(spark, {"spark.unheard.of": "1"}))
+        with settings(spark, {"spark.unheard.of": "2"}):
+            first.close()
+            assert spark.conf.get("spark.unheard.of") == "2"
+    assert spark.conf.get("spark.unheard.of", None) is None

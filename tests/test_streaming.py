@@ -86,6 +86,20 @@ def test_ingest_repeats_a_stopped_batch_without_repeating_its_rows(spark, lake,
     assert values(spark.read.parquet(lake.errors), "request_id") == ["2"]
 
 
+def test_a_running_ingest_delivers_requests_that_arrive_later(spark, lake, streaming):
+    job = streaming(lambda stream, run: start_ingest(stream, lake.bronze, lake.errors, run), REQUEST)
+    job.run = Run(job.run.checkpoint, interval="200 milliseconds")
+    query = job.start()
+    try:
+        frame(spark, [request("1", body(span("a")))], REQUEST).write.mode("append").parquet(str(job.feed))
+        # The first wait may end with a look at the folder that began before the file was there.
+        for _ in range(2):
+            query.processAllAvailable()
+        assert values(read_bronze(spark, lake.bronze), "event_id") == ["a"]
+    finally:
+        query.stop()
+
+
 def test_dedup_emits_first_copies_once_and_forgets_them_after_the_replay_window(spark, lake, streaming):
     job = streaming(lambda stream, run: spans.start_dedup(stream, lake.path("emitted"), lake.path("aside"), run))
     correction = span("a", "corrected", ingested_at=text(after(seconds=1)))

@@ -5,12 +5,14 @@ ranks of each length go where, and Spark ranks the pieces and looks their places
 the plan, whose sizes follow from the capacity, pass through the application.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlake.llm.packing_plan import Placement, plan_packing
+from spanlake.llm.packing_plan import Placement, plan_packing, sequences_used
 from spanlake.llm.tables import BROADCAST_ROWS
 from spanlake.operators.ordered import over_slices
 from spanlake.sources.scratch import materialize
@@ -19,11 +21,14 @@ from spanlake.sources.scratch import materialize
 _SLICE_PIECES = 100_000
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, groups: int = 256, small_share: float = 0.25) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int = 2048, groups: int = 256, small_shares: Sequence[float] = (0.25, 0.35, 0.45)
+) -> DataFrame:
     """Add to the rows of `cut_into_pieces` their `sequence_id` and their `offset` there, gapless from 0.
 
     Every row is placed, a repeated one each time. Pieces of equal length take their places in an order that
-    depends only on their columns, so a run can be repeated. `plan_packing` explains `groups` and `small_share`.
+    depends only on their columns, so a run can be repeated. Where small pieces should end and large ones begin
+    depends on the lengths, so a plan is made for each of the `small_shares` and the shortest is used.
     """
     spark, pieces = pieces.sparkSession, materialize(pieces.drop("sequence_id", "offset"))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
@@ -33,7 +38,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, groups: int = 256, small_share
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces do not have 1 to {capacity} tokens")
 
-    placements = np.array(plan_packing(histogram, groups, small_share), np.int64).reshape(-1, len(Placement._fields))
+    shortest = min((plan_packing(histogram, groups, share) for share in small_shares), key=sequences_used)
+    placements = np.array(shortest, np.int64).reshape(-1, len(Placement._fields))
     plan = spark.createDataFrame(pa.table(list(placements.T), Placement._fields))
     slices = F.get(F.lit(histogram // _SLICE_PIECES + 1), F.col("length").cast("int"))
     identity = [F.col(f"row.{name}") for name in ("doc_id", "piece", "ids_crc32")]

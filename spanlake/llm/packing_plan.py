@@ -10,8 +10,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Column generation ends once no plan could use fewer sequences by more than this share.
-_OPTIMALITY_GAP = 1e-4
+# The share of all sequences that is not worth optimising further.
+_TOLERANCE = 2e-5
+_NEARLY_WHOLE = 0.05
 _EPSILON = 1e-7
 
 
@@ -56,6 +57,11 @@ def plan_packing(histogram: np.ndarray, groups: int, small_share: float) -> list
     return packer.placements
 
 
+def sequences_used(plan: list[Placement]) -> int:
+    """How many sequences a plan fills."""
+    return max((part.first_sequence + (part.end_rank - part.first_rank) // part.per_sequence for part in plan), default=0)
+
+
 def linear_groups(histogram: np.ndarray, shortest: int, groups: int) -> list[deque[tuple[int, int]]]:
     """The pieces from the length `shortest` up, longest first, in groups of lengths with their counts.
 
@@ -78,22 +84,18 @@ def linear_groups(histogram: np.ndarray, shortest: int, groups: int) -> list[deq
 def best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -> tuple[np.ndarray, list[int]]:
     """Configurations, as counts by size, and how often to use each, rounded down.
 
-    This is the simplex method with column generation (Gilmore and Gomory, 1961). It works in sweeps, each from
-    a freshly inverted basis so that rounding errors do not pile up, until a sweep saves nothing.
+    This is the simplex method with column generation (Gilmore and Gomory, 1961). Its last steps save next to
+    nothing, so it also ends when a sweep of as many steps as there are sizes gains less than the tolerance.
     """
+    basis, inverse = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes))
     # Equal demands make many steps tie, and so the method stall; tiny differences prevent that.
-    demands = demands + np.sqrt(np.arange(2, len(sizes) + 2)) * 1e-3
-    basis, needed = np.diag(capacity // sizes), np.inf
-    while True:
-        inverse = np.linalg.inv(basis.T)
-        uses = np.maximum(inverse @ demands, 0)
-        if uses.sum() >= needed * (1 - _EPSILON):
-            return basis, [round(use) if use % 1 > 0.99 else int(use) for use in uses]
-        needed = uses.sum()
+    uses, before = (demands + np.sqrt(np.arange(2, len(sizes) + 2)) * 1e-3) / (capacity // sizes), np.inf
+    while uses.sum() < before * (1 - _TOLERANCE):
+        before = uses.sum()
         for _ in sizes:
             prices = inverse.sum(axis=0)
             entering = _dearest_configuration(sizes, prices, capacity)
-            if prices @ entering <= 1 + _OPTIMALITY_GAP:
+            if prices @ entering <= 1 + _TOLERANCE:
                 break
             direction = inverse[:, entering > 0] @ entering[entering > 0]
             limits = np.where(direction > _EPSILON, uses / np.maximum(direction, _EPSILON), np.inf)
@@ -102,6 +104,7 @@ def best_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: int) -
             inverse -= np.outer(direction, pivot)
             uses = np.maximum(uses - direction * limits[leaving], 0)
             basis[leaving], inverse[leaving], uses[leaving] = entering, pivot, limits[leaving]
+    return basis, [int(use + _NEARLY_WHOLE) for use in uses]
 
 
 def _dearest_configuration(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:

@@ -52,10 +52,18 @@ def lake(spark, tmp_path) -> Lake:
 
 
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory) -> dict[str, str]:
+def sample_dir() -> str:
+    """The folder of the sample tables. The tests that need it are skipped without it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder that holds sf0.01")
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, tmp_path_factory) -> dict[str, str]:
     """The folders of the `sample`, `odd` and `empty` input tables."""
     return {
-        "sample": f"{os.environ['TEST_DATA_DIR']}/sf0.01",
+        "sample": sample_dir,
         "odd": write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1)),
         "empty": write_tables(tmp_path_factory.mktemp("empty")),
     }

@@ -11,6 +11,7 @@ from spanlake.models import linear
 from spanlake.plans.features import with_history
 
 _NUMBERS = ["agent_recent_errors", "user_recent_errors"]
+_SLOTS = {"terms": 1 << 16}
 _SHRINKAGE = 2.0
 
 
@@ -40,7 +41,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
 def train_failure_model(labelled: DataFrame, path: str) -> PipelineModel:
     """Learn from the `train` rows of `labelled_conversations`, and store the model at `path`."""
     train = _with_features(labelled.where(F.col("split") == "train"))
-    return linear.fit_probability(train, _NUMBERS, _SHRINKAGE, path)
+    return linear.fit_probability(train, _NUMBERS, _SLOTS, _SHRINKAGE, path)
 
 
 def with_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from spanlake.operators.conversations import started
 from spanlake.operators.rollups import by_start_day
 from spanlake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from spanlake.sources.keyed import Layout
+from spanlake.sources.scratch import materialize
 
 WEEK_DAYS = 7
 WEEK_HOURS = 24 * WEEK_DAYS
@@ -63,29 +65,38 @@ def daily_trend(conversations: DataFrame, as_of: date, history_days: int = 28) -
     )
 
 
-def hourly_rhythm(conversations: DataFrame, cutoff: datetime, history_weeks: int = 4) -> DataFrame:
+def hourly_rhythm(conversations: DataFrame, cutoff: datetime, half_weight_weeks: int = 4) -> DataFrame:
     """Each agent's tokens for the 168 hours from the hour of `cutoff`, learnt from the time before.
 
     The forecast is the agent's mean hour times a factor for the hour of the day and one for the
     day of the week. The factors come from counts of conversations, which one runaway conversation
     cannot distort. `actual_tokens` and `last_week_tokens` are there to test it against.
+
+    All history counts, but a week's weight falls with its age, to half at `half_weight_weeks`. A day on which
+    no agent at all has a conversation is a gap in the records rather than a quiet day.
     """
     hour = F.col("hour")
     first_hour = hour_number(F.lit(cutoff))
-    observed = (
+    observed = materialize(
         started(conversations)
         .groupBy("agent_name", (hour_number("start_ts") - first_hour).alias("hour"))
         .agg(F.count("*").alias("conversations"), total("total_tokens").alias("tokens"))
     )
-    calendar = F.explode(F.sequence(F.lit(-history_weeks * WEEK_HOURS), F.lit(WEEK_HOURS - 1)))
+    day = F.floor(hour / 24)
+    recorded = [number for (number,) in observed.where(hour < 0).select(day).distinct().collect()]
+    days = F.lit(np.array(sorted({*recorded, *range(-WEEK_DAYS, WEEK_DAYS)})))
+    calendar = F.explode(F.flatten(F.transform(days, lambda number: F.sequence(number * 24, number * 24 + 23))))
     agents = observed.where(hour < 0).select("agent_name").distinct()
     agent = Window.partitionBy("agent_name")
-    day = F.floor(hour / 24)
     # The days before an agent's first one say nothing about it.
-    in_history = (hour < 0) & (day >= F.min(F.when(F.col("conversations") > 0, day)).over(agent))
+    in_history = day.isin(recorded) & (day >= F.min(F.when(F.col("conversations") > 0, day)).over(agent))
+    age = F.floor((-1 - hour) / WEEK_HOURS) / half_weight_weeks
 
     def known(name: str) -> Column:
-        return F.when(F.col("in_history"), F.col(name))
+        return F.col("weight") * F.col(name)
+
+    def usual(name: str) -> Column:
+        return F.sum(known(name)).over(agent) / F.sum("weight").over(agent)
 
     def factor(slot: Column) -> Column:
         everyone, own = Window.partitionBy(slot), Window.partitionBy(slot, "agent_name")
@@ -99,11 +110,11 @@ def hourly_rhythm(conversations: DataFrame, cutoff: datetime, history_weeks: int
         agents.withColumn("hour", calendar)
         .join(observed, ["agent_name", "hour"], "left")
         .fillna(0)
-        .withColumn("in_history", in_history)
+        .withColumn("weight", F.when(in_history, 1 / (1 + age * age)))
         .withColumns(
             {
-                "usual_conversations": F.avg(known("conversations")).over(agent),
-                "usual_tokens": F.avg(known("tokens")).over(agent),
+                "usual_conversations": usual("conversations"),
+                "usual_tokens": usual("tokens"),
                 "last_week_tokens": F.lag("tokens", WEEK_HOURS).over(agent.orderBy("hour")),
             }
         )

@@ -31,6 +31,7 @@ GRADING_PROMPT = (
     "answer states something invented or unsupported.\n\nQuestion:\n%s\n\nAnswer:\n%s"
 )
 
+_SLOTS = {"terms": 1 << 17}
 _SHRINKAGE = 30.0
 
 
@@ -55,7 +56,8 @@ def _with_terms(answers: DataFrame) -> DataFrame:
 
 def train_classifier(labelled: DataFrame, path: str) -> PipelineModel:
     """Learn from the `train` rows of `labelled_answers` which wording and origin go with the label."""
-    return linear.fit_probability(_with_terms(labelled.where(F.col("split") == "train")), [], _SHRINKAGE, path)
+    train = _with_terms(labelled.where(F.col("split") == "train"))
+    return linear.fit_probability(train, [], _SLOTS, _SHRINKAGE, path)
 
 
 def classifier_scorer(model: PipelineModel) -> Scorer:

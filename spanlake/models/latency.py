@@ -14,6 +14,9 @@ from spanlake.operators.spans import latest_spans, start_ts
 SLOW_FACTOR = 2
 
 _NUMBERS = ["log_input", "log_output", "log_padded_output"]
+# Each name has weights of its own, so that no number of step names can crowd out a model.
+_NAMES = ("model", "agent_name", "span_name")
+_SLOTS = {f"{name}_terms": 256 for name in _NAMES}
 _SHRINKAGE = 0.3
 _LONGEST_LOG_MS = math.log(2**31)
 
@@ -40,7 +43,8 @@ def _with_features(calls: DataFrame) -> DataFrame:
     # A call has a fixed delay worth some dozens of tokens, so small answers are not much quicker.
     return calls.withColumns(
         {
-            "terms": F.array(linear.tag("model"), linear.tag("agent_name"), linear.tag("span_name")),
+            # A value is spelled in three ways, so that two values hardly ever share all their weights.
+            **{f"{name}_terms": F.array(*(F.concat(F.lit(n), linear.tag(name)) for n in "123")) for name in _NAMES},
             "log_input": F.log1p("input_tokens"),
             "log_output": F.log1p("output_tokens"),
             "log_padded_output": F.log(F.col("output_tokens") + 64.0),
@@ -51,7 +55,7 @@ def _with_features(calls: DataFrame) -> DataFrame:
 def train_latency_model(calls: DataFrame, path: str) -> PipelineModel:
     """Fit the logarithm of the duration, on which a model's speed is a summand and outliers are mild."""
     train = _with_features(calls.where(F.col("split") == "train"))
-    return linear.fit_quantity(train.withColumn("target", F.log("duration_ms")), _NUMBERS, _SHRINKAGE, path)
+    return linear.fit_quantity(train.withColumn("target", F.log("duration_ms")), _NUMBERS, _SLOTS, _SHRINKAGE, path)
 
 
 def with_expected_latency(model: PipelineModel, calls: DataFrame) -> DataFrame:

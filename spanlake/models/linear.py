@@ -1,10 +1,10 @@
-"""Regularised linear models over a bag of `terms` and numeric columns, as storable ML pipelines."""
+"""Regularised linear models over bags of terms and numeric columns, as storable ML pipelines."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from spanlake.functions.measures import total
 from spanlake.sources.scratch import Scratch
 
+# Training ends when the loss stops falling, not after some number of steps.
+_UNTIL_CONVERGED = {"maxIter": 2**31 - 1, "tol": 1e-4}
+
 
 def tag(*columns: str) -> Column:
     """A term that stands for the values of categorical columns, such as `model=small`."""
@@ -24,11 +27,11 @@ def _constant(value: float) -> PipelineModel:
     return PipelineModel([SQLTransformer(statement=statement)])
 
 
-def _fit(train: DataFrame, numbers: Sequence[str], vocabulary: int, learner: Estimator) -> PipelineModel:
-    # The model has a weight for each of the most frequent terms; rarer and unseen ones weigh 0.
-    terms = CountVectorizer(inputCol="terms", outputCol="present", binary=True, vocabSize=vocabulary)
-    features = VectorAssembler(inputCols=["present", *numbers], outputCol="features")
-    return Pipeline(stages=[terms, features, learner]).fit(train)
+def _fit(train: DataFrame, numbers: Sequence[str], slots: Mapping[str, int], learner: Estimator) -> PipelineModel:
+    # Each column of terms is hashed into so many weights of its own. No term is left out, however many there are.
+    bags = [HashingTF(inputCol=name, outputCol=f"{name}_slots", binary=True, numFeatures=n) for name, n in slots.items()]
+    features = VectorAssembler(inputCols=[*(bag.getOutputCol() for bag in bags), *numbers], outputCol="features")
+    return Pipeline(stages=[*bags, features, learner]).fit(train)
 
 
 def _stored(model: PipelineModel, path: str) -> PipelineModel:
@@ -37,29 +40,33 @@ def _stored(model: PipelineModel, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def fit_probability(train: DataFrame, numbers: Sequence[str], shrinkage: float, path: str) -> PipelineModel:
+def fit_probability(
+    train: DataFrame, numbers: Sequence[str], slots: Mapping[str, int], shrinkage: float, path: str
+) -> PipelineModel:
     """A logistic regression of the boolean `label`, stored at `path`; a constant given only one class.
 
     `shrinkage` is the precision of a normal prior on the weights, so it fades as the data grows.
     Equal examples are folded into one weighted row first, which is all that the iterations read.
     """
-    examples = train.groupBy("terms", *numbers, F.col("label").cast("double").alias("target")).count()
+    examples = train.groupBy(*slots, *numbers, F.col("label").cast("double").alias("target")).count()
     counts = {"rows": total("count"), "positives": total(F.when(F.col("target") == 1, F.col("count")))}
     with Scratch(train.sparkSession) as scratch:
         examples, seen = scratch.keep_measured(examples, **counts)
         if seen["positives"] in (0, seen["rows"]):
             return _stored(_constant((seen["positives"] + 0.001) / (seen["rows"] + 0.002)), path)
-        learner = LogisticRegression(labelCol="target", weightCol="count", standardization=False, maxIter=25, tol=1e-4)
-        return _stored(_fit(examples, numbers, 1 << 16, learner.setRegParam(shrinkage / seen["rows"])), path)
+        learner = LogisticRegression(labelCol="target", weightCol="count", standardization=False, **_UNTIL_CONVERGED)
+        return _stored(_fit(examples, numbers, slots, learner.setRegParam(shrinkage / seen["rows"])), path)
 
 
-def fit_quantity(train: DataFrame, numbers: Sequence[str], shrinkage: float, path: str) -> PipelineModel:
+def fit_quantity(
+    train: DataFrame, numbers: Sequence[str], slots: Mapping[str, int], shrinkage: float, path: str
+) -> PipelineModel:
     """A ridge regression of `target`, solved in one pass and stored at `path`; a constant if it never varies."""
     rows, least, greatest = train.agg(F.count("*"), F.min("target"), F.max("target")).first()
     if least == greatest:
         return _stored(_constant(least or 0.0), path)
     learner = LinearRegression(labelCol="target", regParam=shrinkage / rows, standardization=False, solver="normal")
-    return _stored(_fit(train, numbers, 1 << 10, learner), path)
+    return _stored(_fit(train, numbers, slots, learner), path)
 
 
 def predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:

@@ -5,7 +5,8 @@ from random import Random
 import pytest
 from pyspark.ml import PipelineModel
 
-from spanlake.models import failure, forecasts, hallucination, latency
+from spanlake.models import failure, forecasts, hallucination, latency, linear
+from spanlake.models.queries import hallucination_classifier
 from spanlake.schemas import CONVERSATION, SPAN_REVIEW, STRING, record
 from tests.support import NOON, after, conversation, frame, span, values
 
@@ -101,3 +102,30 @@ def test_the_hourly_forecast_learns_a_rhythm_and_ignores_what_follows_the_cutoff
     found = forecast(history)
     assert found == pytest.approx([100 if hour % 24 < 8 else 0 for hour in range(168)], abs=2)
     assert forecast(history + later) == pytest.approx(found)
+
+
+def test_the_hourly_forecast_uses_history_of_any_age(spark):
+    dormant = [conversation(f"old-{hour}", after(hour - 24 * 200), total_tokens=10) for hour in range(24 * 14)]
+    week = forecasts.hourly_rhythm(frame(spark, dormant, CONVERSATION), NOON)
+    assert values(week, "forecast_tokens") == pytest.approx([10] * 168)
+
+
+def test_no_number_of_step_names_crowds_out_a_rare_model(spark, tmp_path):
+    def call(number: int, model: str, duration: int) -> dict:
+        size = {"input_tokens": 10, "output_tokens": 10 + number % 7, "model": model}
+        return span(f"e{number}", span_name=f"step {number % 1500}", duration_ms=duration, llm_usage=size)
+
+    rows = [call(number, "usual", 100) for number in range(15_000)] + [call(-n, "rare", 5000) for n in range(1, 9)]
+    calls = latency.timed_calls(frame(spark, rows), after(1))
+    scored = latency.with_expected_latency(latency.train_latency_model(calls, f"{tmp_path}/model"), calls)
+    assert scored.where("is_slow").isEmpty()
+
+
+def test_with_thousands_of_reviews_the_classifier_converges_and_ranks_well(spark, sample_dir, monkeypatch):
+    summaries, store = [], linear._stored
+    monkeypatch.setattr(linear, "_stored", lambda model, path: summaries.append(model.stages[-1].summary) or store(model, path))
+    held_out = hallucination_classifier(spark, sample_dir.replace("sf0.01", "sf0.1")).where("split = 'test'")
+
+    *_, before_last, last = summaries[0].objectiveHistory
+    assert before_last - last < 1e-4 * last
+    assert held_out.count() >= 500 and linear.area_under_roc(held_out, "score") >= 0.78

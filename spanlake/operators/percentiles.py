@@ -1,13 +1,14 @@
 """Exact percentiles of groups of any size."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanlake.functions.measures import nearest_rank
+from spanlake.operators.evaluation import with_column_once
 
 _BAND_BITS = 12
 
@@ -21,19 +22,34 @@ def exact_percentiles(
 ) -> DataFrame:
     """One row per group with nearest-rank `percentiles` of a 32-bit integer column, and `sums`.
 
-    Spark's own exact percentile gathers each group's values in one task. Here a first pass counts
-    the values in bands of 4,096 and finds the band that holds each wanted rank; a second pass
-    counts single values and looks only at those bands. However many rows a group has, no task
-    orders more than its bands or the values of one band. `rows` is read twice.
-
     Nulls have no rank, and a group with nothing else has null percentiles.
     """
+    return values_at_ranks(rows, keys, value, {name: partial(nearest_rank, p) for name, p in percentiles.items()}, sums)
+
+
+def values_at_ranks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ranks_among: Mapping[str, Callable[[Column], Column]],
+    sums: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """`exact_percentiles` for any ascending ranks, each given as a function of the group's number of values.
+
+    Spark's own exact percentile gathers each group's values in one task. Here single values are counted first.
+    Those counts are added up in bands of 4,096 values, to find the band that holds each wanted rank, and only
+    these bands are ordered. However many rows a group has, no task orders more than its bands or the values of
+    one band.
+    """
     sums = sums or {}
-    band = F.struct(*keys, F.shiftright(value, _BAND_BITS).alias("_number")).alias("_band")
+    number = F.shiftright(value, _BAND_BITS).alias("_number")
     group = Window.partitionBy(*keys)
+    # Both uses take the amounts as one column, so their plans are equal and share one scan and shuffle.
+    amounts = F.struct(F.count(value).alias("_size"), *(F.sum(sums[name]).alias(name) for name in sums))
+    counted = with_column_once(rows.groupBy(*keys, value).agg(amounts.alias("_sums")), "_amounts", F.col("_sums"))
     bands = (
-        rows.groupBy(*keys, F.shiftright(value, _BAND_BITS).alias("_number"))
-        .agg(F.count(value).alias("_size"), *(F.sum(sums[name]).alias(name) for name in sums))
+        counted.groupBy(*keys, number)
+        .agg(*(F.sum(F.col("_amounts")[name]).alias(name) for name in ("_size", *sums)))
         .select(
             F.struct(*keys, "_number").alias("_band"),
             "_size",
@@ -42,11 +58,12 @@ def exact_percentiles(
             *(F.sum(name).over(group).alias(name) for name in sums),
         )
     )
-    ranks = {name: nearest_rank(p, F.col("_all")) - F.col("_below") for name, p in percentiles.items()}
+    ranks = {name: rank(F.col("_all")) - F.col("_below") for name, rank in ranks_among.items()}
     holds_a_rank = reduce(or_, (rank.between(1, F.col("_size")) for rank in ranks.values()))
     wanted = bands.where(holds_a_rank | (F.col("_all") == 0))
 
-    values = rows.groupBy(*keys, value).count().select(band, F.col(value).alias("_value"), "count")
+    band = F.struct(*keys, number).alias("_band")
+    values = counted.select(band, F.col(value).alias("_value"), F.col("_amounts._size").alias("count"))
     reached = F.sum("count").over(Window.partitionBy("_band").orderBy("_value"))
     return (
         values.join(wanted, "_band")

@@ -10,6 +10,7 @@ from spanlake.operators.ordered import run_id, share_within
 from spanlake.operators.requests import convert_requests
 from spanlake.operators.spans import latest_spans
 from spanlake.schemas import ARRIVAL_COLUMNS, REPLAY_WINDOW_HOURS, SPAN
+from spanlake.sources.scratch import materialize
 
 # The years for which Bronze partitions are expected.
 FIRST_YEAR, LAST_YEAR = 2025, 2030
@@ -70,19 +71,20 @@ def redeliveries(bronze: DataFrame) -> DataFrame:
     # The hash skips nulls, so where they are is hashed as well.
     content = [*SPAN.names, *(F.isnull(name) for name in (*SPAN.names, *inner))]
     fingerprint = [F.xxhash64(F.lit(seed), *content).alias(f"half_{seed}") for seed in (1, 2)]
-    spread = F.max("arrived") - F.min("arrived")
+    arrived = hour_number(arrival_hour())
+    spread = F.max(arrived) - F.min(arrived)
+    copies = materialize(bronze.where(F.col("event_id").isNotNull()).groupBy("event_id", *fingerprint, *ARRIVAL_COLUMNS).count())
+    repeated = copies.groupBy("event_id").agg(F.sum("count").alias("copies")).where(F.col("copies") > 1)
+    # Two distinct counts triple the rows that they are given, so they get only those of repeated events.
     return (
-        bronze.where(F.col("event_id").isNotNull())
-        .select("event_id", *fingerprint, *ARRIVAL_COLUMNS, hour_number(arrival_hour()).alias("arrived"))
-        .groupBy("event_id")
+        copies.join(repeated, "event_id")
+        .groupBy("event_id", "copies")
         .agg(
-            F.count("*").alias("copies"),
             F.count_distinct("half_1", "half_2").alias("versions"),
             F.count_distinct(*ARRIVAL_COLUMNS).alias("partitions"),
             spread.alias("spread_hours"),
             (F.zeroifnull(spread) > REPLAY_WINDOW_HOURS).alias("beyond_replay"),
         )
-        .where(F.col("copies") > 1)
     )
 
 

@@ -8,17 +8,33 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from spanlake.catalog import QUERIES
-from spanlake.plans import compaction, drift, erasure, exports, gold, ingest, landing, refresh, retention, silver
-from spanlake.schemas import BRONZE, ERASURE_REQUEST, REQUEST
+from spanlake.plans import (
+    audit,
+    bronze_erasure,
+    compaction,
+    drift,
+    erasure,
+    exports,
+    gold,
+    ingest,
+    landing,
+    redrive,
+    refresh,
+    retention,
+    silver,
+)
+from spanlake.schemas import ERASURE_REQUEST, REQUEST
 from spanlake.session import build_session
 from spanlake.sources import files
 from spanlake.sources.bronze import Hours, read_bronze
 from spanlake.sources.tables import Lake, read_input
+from spanlake.sources.versions import change_schema, stored_versions
 from spanlake.streaming import alerts, live_tables, sessions, spans, totals
-from spanlake.streaming.feeds import follow
-from spanlake.streaming.ingest import start_ingest
+from spanlake.streaming.feeds import deliveries_due, follow_bronze
+from spanlake.streaming.ingest import ingest_folder
 from spanlake.streaming.runtime import Run, finish
 
 Options = argparse.Namespace
@@ -36,13 +52,32 @@ def _run(options: Options) -> Run:
 
 def run_ingest(lake: Lake, options: Options) -> None:
     """Stream a folder of requests into Bronze and the error folder."""
-    finish(start_ingest(follow(lake.spark, options.requests, REQUEST), lake.bronze, lake.errors, _run(options)))
+    ingest_folder(lake.spark, options.requests, lake.bronze, lake.errors, _run(options))
 
 
 def run_load(lake: Lake, options: Options) -> dict:
-    """Load the clients' new JSON-lines files into Bronze."""
-    quarantine = lake.path("landing_quarantine")
-    return landing.load_landing_files(lake.spark, options.files, lake.bronze, quarantine, options.checkpoint)
+    """Load the new lines of the clients' JSON-lines files into Bronze."""
+    locations = options.files, lake.bronze, lake.path("landing_quarantine"), options.checkpoint
+    return landing.load_landing_files(lake.spark, *locations, options.finished)
+
+
+def run_tail(lake: Lake, options: Options) -> None:
+    """Keep loading the lines that running clients append to their files."""
+    for _ in deliveries_due(lake.spark, options.files, _run(options)):
+        print(json.dumps(run_load(lake, options)), flush=True)
+
+
+def run_schema(lake: Lake, options: Options) -> dict:
+    """Add or widen fields of the stored Bronze schema, and show its latest version."""
+    fields = {path: DataType.fromDDL(name) for path, _, name in (field.partition("=") for field in options.fields)}
+    latest = change_schema(lake.spark, lake.bronze, fields)
+    return {"version": latest.number, "span": latest.span.simpleString()}
+
+
+def run_redrive(lake: Lake, options: Options) -> dict:
+    """Move the requests that fit the latest schema from the error folder to Bronze."""
+    _require(lake, lake.errors)
+    return redrive.redrive(lake.spark, lake.bronze, lake.errors)
 
 
 def run_replay(lake: Lake, options: Options) -> dict:
@@ -52,7 +87,8 @@ def run_replay(lake: Lake, options: Options) -> dict:
 
 def run_drift(lake: Lake, options: Options) -> DataFrame:
     """Log how the fields in requests differ from the Bronze schema."""
-    findings = drift.log_drift(lake.spark.read.schema(REQUEST).parquet(options.requests), lake.path("drift_log"))
+    requests = lake.spark.read.schema(REQUEST).parquet(options.requests)
+    findings = drift.log_drift(requests, lake.path("drift_log"), stored_versions(lake.spark, lake.bronze)[-1].span)
     return findings.where("drift != 'ok'").orderBy("field_path")
 
 
@@ -63,7 +99,7 @@ def run_silver(lake: Lake, options: Options) -> dict:
         return silver.merge_hour_by_hour(lake.bronze, lake.silver, options.hours, options.progress)
     if options.mode == "lookback":
         return silver.backfill_with_lookback(lake.bronze, lake.silver, options.hours, options.lookback, options.grace)
-    return silver.merge_into_silver(lake.bronze, lake.silver, options.hours)
+    return silver.backfill_across_tiers(lake.bronze, lake.silver, options.hours)
 
 
 def run_gold(lake: Lake, options: Options) -> dict:
@@ -78,10 +114,21 @@ def run_refresh(lake: Lake, options: Options) -> dict:
     return refresh.refresh_from_bronze(lake, options.hours)
 
 
+def run_audit(lake: Lake, options: Options) -> dict:
+    """List the Gold groups that disagree with Silver."""
+    _require(lake, lake.silver.path)
+    findings = audit.audit_gold(lake.spark, lake.silver.path, lake.hourly.path, lake.daily.path, options.to)
+    return dict(findings.groupBy("finding").count().collect())
+
+
 def run_erase(lake: Lake, options: Options) -> dict:
-    """Delete users from Silver and Gold, and store a receipt for each request."""
+    """Delete users from Silver and Gold, or from Bronze too, and store a receipt for each request."""
     _require(lake, lake.silver.path)
     requests = lake.spark.read.schema(ERASURE_REQUEST).parquet(options.requests)
+    if options.from_bronze:
+        _require(lake, lake.bronze)
+        delivered = bronze_erasure.erase_from_bronze(requests, lake.bronze, lake.errors)
+        delivered.write.mode("append").parquet(lake.path("bronze_erasure_receipts"))
     receipts, changes = erasure.erase_users_through_gold(requests, lake)
     receipts.write.mode("append").parquet(lake.path("erasure_receipts"))
     return {"requests": receipts.count(), "hourly_groups": changes.count()}
@@ -94,11 +141,10 @@ def run_compact(lake: Lake, options: Options) -> dict:
 
 
 def run_retention(lake: Lake, options: Options) -> dict:
-    """Move cold Bronze days to the cold location, and list the expired folders for removal."""
+    """Move cold Bronze days to the cold location, and expired ones out of Bronze."""
     _require(lake, lake.bronze)
-    expired = []
-    days = retention.sweep(lake.spark, lake.bronze, options.cold, options.as_of, expired.append)
-    return {"events": dict(days.groupBy("tier").sum("events").collect()), "expired": expired}
+    days = retention.sweep(lake.spark, lake.bronze, options.cold or lake.cold, options.expired, options.as_of)
+    return {"events": dict(days.groupBy("tier").sum("events").collect())}
 
 
 def run_export(lake: Lake, options: Options) -> None:
@@ -110,7 +156,7 @@ def run_export(lake: Lake, options: Options) -> None:
 def run_live(lake: Lake, options: Options) -> None:
     """Follow Bronze with one of the streaming jobs."""
     _require(lake, lake.bronze)
-    stream, run = follow(lake.spark, lake.bronze, BRONZE), _run(options)
+    stream, run = follow_bronze(lake.spark, lake.bronze), _run(options)
     match options.job:
         case "dedup":
             finish(*spans.start_dedup(stream, lake.path("live_spans"), lake.path("untimely_spans"), run))
@@ -160,13 +206,17 @@ _ARGUMENTS = {
     "--checkpoint": {"required": True, "help": "a shared folder for the job's progress; reuse it to resume"},
     "--interval": {"default": Run.interval, "help": "how often to deliver"},
     "--catch-up": {"action": "store_true", "help": "process what is there now, then stop"},
-    "--cold": {"required": True, "help": "the location of cold Bronze"},
+    "--finished": {"action": "store_true", "help": "no client writes any more, so take unterminated last lines too"},
+    "--from-bronze": {"action": "store_true", "help": "also erase from hot and cold Bronze and the error folder"},
+    "--cold": {"help": "the location of cold Bronze, if it is to lie outside the lake"},
+    "--expired": {"required": True, "help": "where expired days go, for you or your store to destroy"},
     "--as-of": {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "by default today"},
-    "--to": {"required": True, "help": "the folder of the export"},
+    "--to": {"required": True, "help": "the folder to write"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to show"},
     "job": {"choices": ("dedup", "sessions", "silver", "errors", "stalled", "figures", "spend")},
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the command `list`"},
+    "fields": {"nargs": "*", "help": "changes such as deploy_zone=string or duration_ms=double"},
     "statement": {"help": "a Spark SQL query"},
 }
 _RANGE = ("--hour", "--until")
@@ -176,15 +226,19 @@ _RESULT = ("--output", "--rows")
 
 _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "ingest": (run_ingest, ("--bronze", "--requests", *_STREAM)),
-    "load": (run_load, ("--bronze", "--files", "--checkpoint")),
+    "load": (run_load, ("--bronze", "--files", "--checkpoint", "--finished")),
+    "tail": (run_tail, ("--bronze", "--files", *_STREAM)),
+    "schema": (run_schema, ("fields", "--bronze")),
+    "redrive": (run_redrive, ("--bronze",)),
     "replay": (run_replay, ("--bronze", "--requests")),
     "drift": (run_drift, ("--requests", *_RESULT)),
     "silver": (run_silver, (*_MERGE, *_RANGE, "--mode", "--progress", "--lookback", "--grace")),
     "gold": (run_gold, ("--silver", *_RANGE)),
     "refresh": (run_refresh, (*_MERGE, *_RANGE)),
-    "erase": (run_erase, ("--silver", "--requests")),
+    "audit": (run_audit, ("--silver", "--to")),
+    "erase": (run_erase, ("--bronze", "--silver", "--requests", "--from-bronze")),
     "compact": (run_compact, ("--bronze", *_RANGE)),
-    "retention": (run_retention, ("--bronze", "--cold", "--as-of")),
+    "retention": (run_retention, ("--bronze", "--cold", "--expired", "--as-of")),
     "export": (run_export, ("--bronze", *_RANGE, "--to")),
     "live": (run_live, ("job", "--bronze", "--silver", *_STREAM)),
     "sql": (run_sql, ("statement", "--bronze", "--silver", *_RESULT)),
@@ -195,7 +249,7 @@ _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
 def parse(arguments: Sequence[str] | None = None) -> Options:
     """The options of a command line."""
     parser = argparse.ArgumentParser(prog="spanlake", description=__doc__)
-    parser.set_defaults(bronze=None, silver=None, search_days=None, hour=None, until=None)
+    parser.set_defaults(bronze=None, silver=None, search_days=None, hour=None, until=None, finished=False)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
     for name, (handler, names) in _COMMANDS.items():

@@ -8,7 +8,7 @@ HASH_DIGITS = 16
 HASHED_ID = rf"\A[0-9a-f]{{{HASH_DIGITS}}}\z"
 
 
-def _short_hash(column: str) -> Column:
+def _short_hash(column: Column | str) -> Column:
     return F.substring(F.sha2(column, 256), 1, HASH_DIGITS)
 
 
@@ -17,14 +17,15 @@ def hash_user_id(column: str) -> Column:
     return F.when(F.col(column) != "", _short_hash(column))
 
 
-def is_hashed(column: str) -> Column:
+def is_hashed(column: Column | str) -> Column:
     """Whether an id has the form of a hash; null for a null id."""
-    return F.col(column).rlike(HASHED_ID)
+    return F.rlike(column, F.lit(HASHED_ID))
 
 
-def mask_id(column: str) -> Column:
+def mask_id(column: Column | str) -> Column:
     """The id if it is a hash already, otherwise its hash. Masking twice equals masking once."""
-    return F.when(is_hashed(column), F.col(column)).otherwise(_short_hash(column))
+    given = F.col(column) if isinstance(column, str) else column
+    return F.when(is_hashed(given), given).otherwise(_short_hash(column))
 
 
 def derived_uuid(content: Column) -> Column:

@@ -29,7 +29,7 @@ def _constant(value: float) -> PipelineModel:
 
 def _fit(train: DataFrame, numbers: Sequence[str], slots: Mapping[str, int], learner: Estimator) -> PipelineModel:
     # Each column of terms is hashed into so many weights of its own. No term is left out, however many there are.
-    bags = [HashingTF(inputCol=name, outputCol=f"{name}_slots", binary=True, numFeatures=n) for name, n in slots.items()]
+    bags = [HashingTF(inputCol=name, outputCol=f"{name}_bag", binary=True, numFeatures=slots[name]) for name in slots]
     features = VectorAssembler(inputCols=[*(bag.getOutputCol() for bag in bags), *numbers], outputCol="features")
     return Pipeline(stages=[*bags, features, learner]).fit(train)
 

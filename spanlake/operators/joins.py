@@ -1,24 +1,14 @@
 """Joins in which a null key equals a null key, as it must for tenants, models and step names.
 
 Spark broadcasts a side only when its measured size is below `spark.sql.autoBroadcastJoinThreshold`,
-and otherwise shuffles both. `sieve` spares a large table most of that shuffle.
+and otherwise shuffles both.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlake.operators.evaluation import estimated_bytes
-
-# A table with fewer bytes than this setting is shuffled sooner than a sieve is made for it.
-SIEVE_FROM_BYTES = "spark.spanlake.sieveFromBytes"
-_DEFAULT_SIEVE_FROM_BYTES = str(256 * 1024 * 1024)
-
-# A sieve has at most this many 64-bit words. Made of 25 million keys, it lets 1 in 60 other rows pass.
-_SIEVE_WORDS = 1 << 22
-
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A null-safe join that keeps one copy of each key column."""
@@ -35,29 +25,6 @@ def rows_matching(rows: DataFrame, matching: DataFrame, negate: bool = False) ->
     return join_on(rows, matching, matching.columns, "left_anti" if negate else "left_semi")
 
 
-def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """All `rows` that match one of far fewer `keys`, and few others, found without shuffling them.
-
-    The keys are hashed into a blocked Bloom filter, whose size is bounded however many they are.
-    """
-    smallest = int(rows.sparkSession.conf.get(SIEVE_FROM_BYTES, _DEFAULT_SIEVE_FROM_BYTES))
-    size = estimated_bytes(rows)
-    if size < smallest or size < 4 * estimated_bytes(keys):
-        return rows
-    digest = F.xxhash64(*keys.columns)
-    word = F.pmod(digest, F.lit(_SIEVE_WORDS))
-    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (32, 38, 44, 50))
-    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    has_bits = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), has_bits, "left_semi")
-
-
-def search(rows: DataFrame, matching: DataFrame) -> DataFrame:
-    """`rows_matching` for a long history in which few rows match. `matching` may be read twice."""
-    return rows_matching(sieve(rows, matching), matching)
-
-
 def replace_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`target` after an upsert: source rows replace those with their key, the rest are kept."""
     return rows_matching(target, source.select(*keys), negate=True).unionByName(source)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spanlake.functions.identity import mask_id
 from spanlake.functions.times import instant
-from spanlake.schemas import ARRIVAL_COLUMNS, REQUIRED_FOR_SILVER
+from spanlake.schemas import ARRIVAL_COLUMNS, LLM_USAGE, REQUIRED_FOR_SILVER, SPAN
 
 
 def is_well_formed() -> Column:
@@ -27,6 +27,18 @@ def end_ts() -> Column:
     return instant("end_time").alias("end_ts")
 
 
+def tie_break() -> Column:
+    """A hash of all span fields but the payloads, which decides between copies that were sent and arrived alike.
+
+    Every job uses it, so all keep the same copy whichever fields they read, and payloads can stay unread.
+    """
+    fields = [name for name in SPAN.names if name != "llm_usage" and not name.endswith("_payload")]
+    fields += [f"llm_usage.{name}" for name in LLM_USAGE.names]
+    # The hash skips nulls, so where they are is hashed as well.
+    nulls = [f"{name} IS NULL" for name in (*fields, "llm_usage")]
+    return F.expr(f"xxhash64({', '.join(fields + nulls)})").alias("tie_break")
+
+
 def latest_copies(rows: DataFrame, content: Column, per: Sequence[str] = ()) -> DataFrame:
     """One row per event (and `per`): the `ingested_ts`, `arrival` and `content` of its last copy."""
     copies = rows.select(
@@ -34,6 +46,7 @@ def latest_copies(rows: DataFrame, content: Column, per: Sequence[str] = ()) ->
         *per,
         instant("ingested_at").alias("ingested_ts"),
         F.struct(*ARRIVAL_COLUMNS).alias("arrival"),
+        tie_break(),
         content.alias("content"),
     )
     return last_of(copies, per)
@@ -42,10 +55,10 @@ def latest_copies(rows: DataFrame, content: Column, per: Sequence[str] = ()) ->
 def last_of(copies: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Of each event's copies, the one sent last, then the one that arrived last.
 
-    Remaining ties go by content, so a repeated task picks the same row. As an aggregate this
+    Remaining ties go by `tie_break`, and last by content. As an aggregate this
     combines copies before the shuffle: an event delivered a billion times costs each task one row.
     """
-    last = F.max(F.struct("ingested_ts", "arrival", "content"))
+    last = F.max(F.struct("ingested_ts", "arrival", "tie_break", "content"))
     return copies.groupBy("event_id", *per).agg(last.alias("copy")).select("event_id", *per, "copy.*")
 
 

@@ -3,28 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlake.schemas import ARRIVAL_COLUMNS, BRONZE
-from spanlake.sources import writers
-from spanlake.sources.bronze import COMPACTION_NOTES, Hours, between_partitions, zero_padded
-from spanlake.sources.pending import Note, unfinished_notes
+from spanlake.schemas import ARRIVAL_COLUMNS, INT, LONG, STRING, record
+from spanlake.sources.bronze import Hours, hour_folders, tier_folders
+from spanlake.sources.files import with_file_details
 
 TARGET_FILE_BYTES = 64 * 1024 * 1024
 
-_HOUR = list(ARRIVAL_COLUMNS)
+_PLAN = record(folder=STRING, rows=LONG, first_task=INT, tasks=INT)
 
 
 class RowCountError(RuntimeError):
     """The rewritten rows of some hour do not number what its files held."""
 
 
-def file_inventory(spark: SparkSession, bronze: str) -> DataFrame:
-    """Per hour, its `files`, their `bytes` and their `rows`. Only file footers are read."""
+def file_inventory(spark: SparkSession, bronze: str, hours: Hours | None = None) -> DataFrame:
+    """Per hour and its `folder`: the `files`, their `bytes` and their `rows`. Only file footers are read."""
+    table = tier_folders(spark, bronze)
+    hour = [F.col(name).try_cast("int").alias(name) for name in ARRIVAL_COLUMNS]
     return (
-        spark.read.schema(BRONZE)
-        .parquet(bronze)
-        .groupBy(*_HOUR, "_metadata.file_path", "_metadata.file_size")
+        with_file_details(table.read(hour_folders(spark, bronze, hours), record()))
+        .groupBy(table.folder, *hour, "_metadata.file_path", "_metadata.file_size")
         .count()
-        .groupBy(*_HOUR)
+        .groupBy("folder", *ARRIVAL_COLUMNS)
         .agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows"))
     )
 
@@ -32,51 +32,32 @@ def file_inventory(spark: SparkSession, bronze: str) -> DataFrame:
 def compact_bronze(
     spark: SparkSession, bronze: str, hours: Hours | None = None, target_bytes: int = TARGET_FILE_BYTES
 ) -> dict[str, int]:
-    """Rewrite the hours that have more files than their size calls for. No row changes.
+    """Rewrite the hot hours that have more files than their size calls for. No row changes, nor its folder.
 
     The rows are staged and counted before any partition is overwritten, and a run that stops while
-    overwriting is completed by the next. Only compact `hours` that receive no more deliveries.
+    overwriting is completed by the next. Only compact `hours` that receive no more deliveries;
+    no file of any other hour is listed or opened.
     """
-    notes = f"{bronze}/{COMPACTION_NOTES}"
-    for folder in unfinished_notes(spark, notes):
-        _take_over(spark, folder, bronze)
-
-    inventory = file_inventory(spark, bronze)
-    if hours:
-        inventory = inventory.where(between_partitions(*hours.partitions))
+    table = tier_folders(spark, bronze).recover()
     wanted = F.greatest(F.round(F.col("bytes") / target_bytes), F.lit(1)).cast("int")
-    with Note(spark, notes) as note:
-        fragmented = inventory.withColumn("_files", wanted).where("_files < files")
-        plan, planned = note.keep_measured(fragmented, "plan", folders=F.collect_set(writers.folder_name(_HOUR)))
-        folders = list(planned["folders"])
-        if not folders:
-            return {"hours": 0, "rows": 0}
-        # Merging the files' own schemas keeps the fields that later schema versions added.
-        rows = spark.read.option("mergeSchema", "true").parquet(bronze)
-        assigned = (
-            rows.where(writers.folder_name(_HOUR).isin(folders))
-            .withColumn("_file", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-            .join(plan.select(*_HOUR, "_files"), _HOUR)
-            .select(*rows.columns, F.pmod("_file", "_files").alias("_file"))
-        )
-        total = _check_counts(note.keep(assigned, "rows"), plan)
-        note.commit()
-        _take_over(spark, note.root, bronze)
-    return {"hours": len(folders), "rows": total}
-
-
-def _check_counts(rows: DataFrame, plan: DataFrame) -> int:
-    counts = rows.groupBy(*_HOUR).count().join(plan, _HOUR, "full")
-    wrong, total = counts.agg(F.count_if(~F.col("count").eqNullSafe(F.col("rows"))), F.sum("rows")).first()
-    if wrong:
-        raise RowCountError(f"compaction would change the row count of {wrong} hours")
-    return total
-
-
-def _take_over(spark: SparkSession, note: str, bronze: str) -> None:
-    """Overwrite the staged hours. The files of one hour go to different tasks."""
-    staged, plan = (spark.read.parquet(f"{note}/{name}") for name in ("rows", "plan"))
-    tasks = plan.agg(F.sum("_files")).first()[0]
-    task = F.pmod(F.hash(*_HOUR) + F.col("_file"), F.lit(tasks)).cast("int")
-    merged = zero_padded(staged.repartitionById(tasks, task).drop("_file"))
-    writers.write_as_distributed(merged, bronze, _HOUR, "overwrite")
+    fragmented = file_inventory(spark, bronze, hours).where(wanted < F.col("files"))
+    planned, first_task = [], 0
+    for folder, rows, tasks in fragmented.select("folder", "rows", wanted).collect():
+        planned.append((folder, rows, first_task, tasks))
+        first_task += tasks
+    if not planned:
+        return {"hours": 0, "rows": 0}
+
+    expected = {folder: rows for folder, rows, *_ in planned}
+    stored = table.read(list(expected))
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("place")
+    assigned = (
+        stored.select(F.struct("*").alias("row"), table.folder, place)
+        .join(F.broadcast(spark.createDataFrame(planned, _PLAN).coalesce(1)), "folder")
+        .select("row.*", (F.col("first_task") + F.pmod("place", "tasks")).cast("int").alias("_task"))
+    )
+    with table.note() as note:
+        if dict(note.keep(assigned, "rows").groupBy(table.folder).count().collect()) != expected:
+            raise RowCountError(f"compaction would change the row counts of {bronze}")
+        table.commit(note)
+    return {"hours": len(expected), "rows": sum(expected.values())}

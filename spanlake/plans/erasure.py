@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlake.functions.identity import hash_user_id, is_hashed, mask_id
-from spanlake.functions.times import arrival_hour, day_of, hour_of, instant
+from spanlake.functions.identity import hash_user_id
+from spanlake.functions.times import hour_of, instant
 from spanlake.operators.joins import join_on
 from spanlake.plans import gold
-from spanlake.plans.retention import EXPIRES_AFTER_DAYS
 from spanlake.sources.keyed import KeyedTable, extent_of
 from spanlake.sources.scratch import materialize
 from spanlake.sources.tables import HOURLY_KEY, Lake
@@ -68,21 +67,3 @@ def erase_users_through_gold(requests: DataFrame, lake: Lake) -> tuple[DataFrame
         "total_cost_usd",
     )
     return receipts, changes
-
-
-def bronze_residue(requests: DataFrame, bronze: DataFrame) -> DataFrame:
-    """What Bronze still holds of each requesting user, and the day on which the last of it expires.
-
-    Bronze is never edited, so rebuilding Silver from these hours calls for another erasure.
-    """
-    return (
-        bronze.groupBy(mask_id("user_id_hashed").alias("user_id_hashed"))
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(~is_hashed("user_id_hashed")).alias("unhashed_events"),
-            F.min(arrival_hour()).alias("first_hour"),
-            F.max(arrival_hour()).alias("last_hour"),
-        )
-        .join(_users(requests), "user_id_hashed", "left_semi")
-        .withColumn("expires_on", F.date_add(day_of("last_hour"), EXPIRES_AFTER_DAYS))
-    )

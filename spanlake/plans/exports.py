@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanlake.functions.identity import mask_id
 from spanlake.functions.times import instant, utc_text
+from spanlake.operators.evaluation import counting
 from spanlake.operators.event_model import TIME_FIELDS
 from spanlake.operators.ordered import over_slices
 from spanlake.operators.spans import latest_spans
@@ -30,8 +31,8 @@ def export_jsonl(bronze: DataFrame, path: str) -> None:
     export to `path`, also in hours for which there are none now.
     """
     spark = bronze.sparkSession
-    earlier = set(files.data_files(spark, path, len(ARRIVAL_COLUMNS)))
-    if any(not name.endswith(".txt") for name in earlier):
+    earlier = set(files.partition_folders(spark, path, len(ARRIVAL_COLUMNS)))
+    if earlier and not files.listing(spark, path).where(~F.col("file_path").endswith(".txt")).isEmpty():
         raise ValueError(f"{path} holds a table that is no export")
 
     spans = (
@@ -43,12 +44,12 @@ def export_jsonl(bronze: DataFrame, path: str) -> None:
     for character in _UNICODE_LINE_BREAKS:
         line = F.replace(line, F.lit(character), F.lit(f"\\u{ord(character):04x}"))
     lines = zero_padded(spans.select(line.alias("json_line"), "arrival.*"))
-    writers.write_partitions(lines, path, ARRIVAL_COLUMNS, "overwrite", options=writers.PLAIN_TEXT)
-
-    if earlier:
-        outdated = earlier.intersection(files.data_files(spark, path, len(ARRIVAL_COLUMNS)))
-        folders = {name.rpartition("/")[0] for name in outdated}
-        writers.write_empty_partitions(lines.select("json_line"), path, folders, writers.PLAIN_TEXT)
+    written = Observation()
+    observed = lines.observe(written, F.collect_set(writers.folder_name(ARRIVAL_COLUMNS)).alias("folders"))
+    with counting(spark):
+        writers.write_partitions(observed, path, ARRIVAL_COLUMNS, "overwrite", options=writers.PLAIN_TEXT)
+    outdated = earlier.difference(written.get["folders"])
+    writers.write_empty_partitions(lines.select("json_line"), path, outdated, writers.PLAIN_TEXT)
 
 
 def read_jsonl(spark: SparkSession, path: str) -> DataFrame:

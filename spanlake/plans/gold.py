@@ -74,7 +74,7 @@ def replace_hours(lake: Lake, hours: DataFrame) -> dict[str, dict[str, int]]:
     members = rows_matching(by_start_hour(lake.silver.recover().read(extent.hours)), hours)
     hourly = _counts(lake.hourly.replace(hours, hourly_metrics(members), extent.hours))
     dates = hours.select(day_of("hour_bucket").alias("day_bucket"))
-    daily = _counts(lake.daily.replace(dates, daily_metrics(lake.hourly.read(extent.days))))
+    daily = _counts(lake.daily.replace(dates, daily_metrics(lake.hourly.read(extent.days)), extent.months))
     return {"hourly": hourly, "daily": daily}
 
 

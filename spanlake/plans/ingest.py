@@ -1,17 +1,14 @@
-"""From ingest requests to Bronze: routing, landing, landing across a schema change, and replay."""
+"""From ingest requests to Bronze: routing, landing under the stored schema, and replay."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import datetime
+from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from spanlake.functions.measures import total
 from spanlake.functions.times import arrival_columns, instant
 from spanlake.operators.evaluation import cached
-from spanlake.operators.joins import sieve
 from spanlake.operators.requests import (
     convert_requests,
     delivered_spans,
@@ -19,48 +16,24 @@ from spanlake.operators.requests import (
     undelivered_requests,
     validate_requests,
 )
-from spanlake.schemas import ARRIVAL, INT, SPAN, STRING, TIMESTAMP, record
+from spanlake.schemas import ARRIVAL, REQUEST, REQUEST_ORIGIN, SPAN, record
 from spanlake.sources import files, writers
 from spanlake.sources.bronze import append_bronze, read_bronze, zero_padded
+from spanlake.sources.rewrites import Folders
 from spanlake.sources.scratch import Scratch
+from spanlake.sources.versions import SchemaVersion, stored_versions
 
 ERROR_PARTITIONS = ("error_type", "year", "month", "day")
 
 
 def landed_schema(span: StructType = SPAN) -> StructType:
     """Bronze with the columns that say which request a row came from."""
-    return record(record(request_id=STRING, received_at=TIMESTAMP, schema_version=INT), span, ARRIVAL)
+    return record(REQUEST_ORIGIN, span, ARRIVAL)
 
 
-@dataclass(frozen=True)
-class SchemaVersion:
-    """The span schema under which requests are converted from the time `since` on."""
-
-    number: int = 1
-    span: StructType = SPAN
-    since: datetime | None = None
-
-    def adding(self, fields: Mapping[str, DataType], since: datetime) -> "SchemaVersion":
-        """The next version, with new fields such as `region` or `llm_usage.cached_tokens`.
-
-        Fields can only be added, which is what keeps the files of older versions readable.
-        """
-        span = self.span
-        for path, data_type in fields.items():
-            span = _with_field(span, path.split("."), data_type)
-        return SchemaVersion(self.number + 1, span, since)
-
-
-FIRST_VERSION = SchemaVersion()
-
-
-def _with_field(struct: StructType, path: list[str], data_type: DataType) -> StructType:
-    name, *inner = path
-    if inner:
-        return record(struct, **{name: _with_field(struct[name].dataType, inner, data_type)})
-    if name in struct.names:
-        raise ValueError(f"the field {name} exists already")
-    return record(struct, **{name: data_type})
+def error_folders(spark: SparkSession, errors: str) -> Folders:
+    """The error folder: the undelivered requests as they came, by `error_type` and date."""
+    return Folders(spark, errors, ERROR_PARTITIONS, REQUEST)
 
 
 def route_requests(requests: DataFrame, path: str) -> DataFrame:
@@ -91,43 +64,35 @@ def route_requests(requests: DataFrame, path: str) -> DataFrame:
     return files.read_parquet(requests.sparkSession, path, routed.schema)
 
 
-def land_requests(
-    requests: DataFrame,
-    bronze: str,
-    errors: str,
-    delivery: str,
-    version: SchemaVersion = FIRST_VERSION,
-) -> dict[str, int]:
+def land_requests(requests: DataFrame, bronze: str, errors: str, delivery: str) -> dict[str, int]:
     """Put each request in either Bronze or the error folder, and count them by fate.
 
-    Bodies are parsed once. Repeating a `delivery` adds nothing to either place.
+    A request is converted under the latest stored schema version that holds for the time at which it was
+    received. Bodies are parsed once. Repeating a `delivery` adds nothing to either place, and
+    goes by the versions of its first attempt.
     """
+    spark, fates = requests.sparkSession, Counter()
+    versions, known = stored_versions(spark, bronze), f"{bronze}/_schema/deliveries/{delivery}"
+    if not files.exists(spark, known):
+        files.write_text(spark, known, str(len(versions)))
+    for version in reversed(versions[: int(files.read_text(spark, known))]):
+        under_it = requests.where(F.col("received_at") >= version.since) if version.since else requests
+        fates.update(_land(under_it, bronze, errors, f"{delivery}-v{version.number}", version))
+        if not version.since:
+            return dict(fates)
+        requests = requests.where(F.col("received_at") < version.since)
+
+
+def _land(requests: DataFrame, bronze: str, errors: str, delivery: str, version: SchemaVersion) -> dict[str, int]:
     body = F.when(~is_delivered(), F.col("body"))
     with cached(convert_requests(requests, version.span).withColumn("body", body)) as converted:
         fates = dict(converted.groupBy("fate").count().collect())
-        spans = delivered_spans(converted).withColumn("schema_version", F.lit(version.number))
-        append_bronze(spans, bronze, delivery)
+        append_bronze(delivered_spans(converted, F.lit(version.number).alias("schema_version")), bronze, delivery)
         refused = zero_padded(undelivered_requests(converted))
         writers.append_once(refused, errors, delivery, ERROR_PARTITIONS)
     return fates
 
 
-def land_across_versions(
-    requests: DataFrame, bronze: str, errors: str, delivery: str, versions: Sequence[SchemaVersion]
-) -> dict[int, dict[str, int]]:
-    """Land each request under the schema version that was in force when it was received."""
-    counts = {}
-    for version, successor in zip(versions, [*versions[1:], None]):
-        received = requests
-        if version.since:
-            received = received.where(F.col("received_at") >= version.since)
-        if successor:
-            received = received.where(F.col("received_at") < successor.since)
-        name = f"{delivery}-v{version.number}"
-        counts[version.number] = land_requests(received, bronze, errors, name, version)
-    return counts
-
-
 def replay_requests(requests: DataFrame, bronze: str) -> dict[str, int]:
     """Append the events among retained `requests` that Bronze lacks, each once.
 
@@ -135,10 +100,11 @@ def replay_requests(requests: DataFrame, bronze: str) -> dict[str, int]:
     others are counted as `superseded`. A request without an event id cannot be matched: `unusable`.
     """
     spark = requests.sparkSession
+    version = stored_versions(spark, bronze)[-1]
     sent = F.unix_micros(instant("span.ingested_at"))
     preference = F.struct(sent.isNull().alias("untimed"), (-sent).alias("age"), "received_at", "request_id")
     events = (
-        convert_requests(requests)
+        convert_requests(requests, version.span)
         .groupBy(F.when(is_delivered(), F.col("span.event_id")).alias("event_id"))
         .agg(
             F.min_by(F.struct("request_id", "received_at", "span.*"), preference).alias("chosen"),
@@ -148,10 +114,10 @@ def replay_requests(requests: DataFrame, bronze: str) -> dict[str, int]:
     missing = F.col("event_id").isNotNull() & F.col("present").isNull()
     with Scratch(spark) as scratch:
         events = scratch.keep(events)
-        stored = sieve(read_bronze(spark, bronze).select("event_id"), events.select("event_id")).distinct()
+        stored = read_bronze(spark, bronze).select("event_id").distinct()
         present = scratch.keep(stored.join(events, "event_id", "left_semi").withColumn("present", F.lit(True)))
         events = events.join(present, "event_id", "left")
-        spans = events.where(missing).select("chosen.*", F.lit(FIRST_VERSION.number).alias("schema_version"))
+        spans = events.where(missing).select("chosen.*", F.lit(version.number).alias("schema_version"))
         append_bronze(spans.withColumns(arrival_columns("received_at")), bronze)
         counts = events.agg(
             F.count_if(missing).alias("appended"),

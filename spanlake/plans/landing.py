@@ -1,65 +1,97 @@
 """Loading the clients' JSON-lines files into Bronze."""
 
+import json
+import math
 from collections import Counter
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spanlake.functions.json_text import parse_object
-from spanlake.functions.measures import is_error, is_kind
+from spanlake.functions.measures import is_error, is_kind, total
 from spanlake.operators.evaluation import cached, with_column_once
-from spanlake.schemas import ARRIVAL_COLUMNS, SPAN, STRING, record
+from spanlake.operators.requests import overflows
+from spanlake.schemas import ARRIVAL_COLUMNS, INT, LINE_ORIGIN, SPAN, STRING, record
+from spanlake.sources import files
 from spanlake.sources.bronze import append_bronze
-from spanlake.sources.files import quick_listing
-from spanlake.sources.landing import arrival_from_path, stream_lines
+from spanlake.sources.landing import STRETCH, arrival_from_path, read_stretches, unread_stretches
+from spanlake.sources.versions import stored_versions
 from spanlake.sources.writers import append_once
-from spanlake.streaming.runtime import Batch, Run, finish
+from spanlake.streaming.feeds import batch_bytes
+
+QUARANTINED_LINE = record(LINE_ORIGIN, line_text=STRING, reason=STRING)
 
 # Every JSON object fits this schema.
 _ANY_EVENT = record(trace_id=STRING, agent_name=STRING, span_kind=STRING, status=STRING)
 
 
-def convert_lines(lines: DataFrame) -> DataFrame:
+def convert_lines(lines: DataFrame, schema: StructType = SPAN) -> DataFrame:
     """Each line that is not blank, as a `span` with its arrival hour or with the `reason` it is none."""
     fault = F.when(parse_object("line_text", _ANY_EVENT).isNull(), "invalid_json").otherwise("conversion_failed")
+    is_unfit = F.col("span").isNull() | overflows(F.col("span"), schema)
     lacks_hour = F.exists(F.array(*ARRIVAL_COLUMNS), F.isnull)
     return (
-        with_column_once(lines.where(F.trim("line_text") != ""), "span", parse_object("line_text", SPAN))
+        with_column_once(lines.where(F.trim("line_text") != ""), "span", parse_object("line_text", schema))
         .withColumns(arrival_from_path("file_path"))
-        .withColumn("reason", F.when(F.col("span").isNull(), fault).when(lacks_hour, "no_hour_in_path"))
-        .select(
-            "file_path",
-            "reason",
-            F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
-            "span",
-            *ARRIVAL_COLUMNS,
-        )
+        .withColumn("reason", F.when(is_unfit, fault).when(lacks_hour, "no_hour_in_path"))
+        .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
     )
 
 
 def load_landing_files(
-    spark: SparkSession, folder: str, bronze: str, quarantine: str, checkpoint: str
+    spark: SparkSession, folder: str, bronze: str, quarantine: str, checkpoint: str, finished: bool = False
 ) -> dict[str, int]:
-    """Load the files below `folder` that no earlier load with this `checkpoint` has seen.
+    """Load the lines below `folder` that no earlier load with this `checkpoint` took, from files of any age.
 
-    A file is read once, so it must be complete when it appears in the folder. Returns the number
-    of lines `loaded`, and of those quarantined for each reason.
+    Clients may still be appending, so a last line waits for its line feed unless the files are `finished`.
+    The files are never changed. A load first notes which bytes it takes, so after a stop the next load
+    completes it with exactly those. Every line keeps its `file_path`, `position` and `load_no`.
+    Returns the number of lines `loaded`, and of those quarantined for each reason.
     """
-    counts = Counter()
-
-    def deliver(batch: Batch) -> None:
-        with cached(convert_lines(batch.rows)) as lines:
-            counts.update(dict(lines.groupBy(F.ifnull("reason", F.lit("loaded"))).count().collect()))
-            fits = F.col("reason").isNull()
-            append_bronze(lines.where(fits).select("span.*", *ARRIVAL_COLUMNS), bronze, batch.name)
-            misfits = lines.where(~fits).select("file_path", "line_text", "reason")
-            append_once(misfits, quarantine, batch.name, ["reason"])
-
-    with quick_listing(spark, folder):
-        finish(Run(checkpoint, catch_up=True).start(stream_lines(spark, folder), deliver))
+    counts, plans = Counter(), f"{checkpoint}/plans"
+
+    def carry_out(load_no: int) -> None:
+        plan = json.loads(files.read_text(spark, f"{plans}/{load_no}"))
+        schema = stored_versions(spark, bronze)[plan["schema_version"] - 1].span
+        stretches = files.read_parquet(spark, f"{checkpoint}/stretches/load_no={load_no}", STRETCH)
+        for batch in range(plan["batches"]):
+            own = stretches.where(F.pmod(F.xxhash64("file_path", "start"), F.lit(plan["batches"])) == batch)
+            lines = convert_lines(read_stretches(own, folder).withColumn("load_no", F.lit(load_no)), schema)
+            counts.update(_deliver(lines, bronze, quarantine, f"{plan['name']}/{batch}"))
+        files.touch(spark, f"{checkpoint}/done/{load_no}")
+
+    last = max((int(name) for name in files.names_in(spark, plans) if name.isdigit()), default=0)
+    if last and not files.exists(spark, f"{checkpoint}/done/{last}"):
+        carry_out(last)
+    plan = _plan_load(spark, folder, f"{checkpoint}/stretches", last + 1, finished)
+    plan["schema_version"] = len(stored_versions(spark, bronze))
+    files.write_text(spark, f"{plans}/{last + 1}", json.dumps(plan))
+    carry_out(last + 1)
     return dict(counts)
 
 
+def _plan_load(spark: SparkSession, folder: str, stretches: str, load_no: int, finished: bool) -> dict:
+    """Store the stretches that a load is to take, and tell its `name` and its number of `batches`."""
+    taken = files.read_parquet(spark, stretches, record(STRETCH, load_no=INT)).where(F.col("load_no") < load_no)
+    progress = taken.groupBy("file_path").agg(F.max("end").alias("end"), F.max("lines").alias("lines"))
+    size = Observation()
+    unread = unread_stretches(spark, folder, progress, finished)
+    measured = unread.observe(size, total(F.col("end") - F.col("start")).alias("bytes"))
+    measured.write.parquet(f"{stretches}/load_no={load_no}", mode="overwrite")
+    return {"name": uuid4().hex, "batches": math.ceil(size.get["bytes"] / batch_bytes(spark))}
+
+
+def _deliver(converted: DataFrame, bronze: str, quarantine: str, delivery: str) -> dict[str, int]:
+    with cached(converted) as lines:
+        counts = dict(lines.groupBy(F.ifnull("reason", F.lit("loaded"))).count().collect())
+        fits = F.col("reason").isNull()
+        append_bronze(lines.where(fits).select(*LINE_ORIGIN.names, "span.*", *ARRIVAL_COLUMNS), bronze, delivery)
+        append_once(lines.where(~fits).select(*QUARANTINED_LINE.names), quarantine, delivery, ["reason"])
+    return counts
+
+
 def _events(lines: DataFrame) -> DataFrame:
     parsed = with_column_once(lines, "event", parse_object("line_text", _ANY_EVENT))
     return parsed.where(F.col("event").isNotNull()).select("file_path", "event.*")

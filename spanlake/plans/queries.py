@@ -4,17 +4,22 @@ The input is never altered: a job works on tables in scratch space, and its resu
 """
 
 import logging
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from spanlake.functions.times import arrival_hour, hours, utc
 from spanlake.operators import event_model
 from spanlake.operators.joins import join_on
+from spanlake.operators.requests import convert_requests, undelivered_requests
 from spanlake.operators.rollups import by_start_hour, daily_metrics, hourly_metrics
 from spanlake.operators.spans import typed_spans
 from spanlake.plans import (
+    audit,
+    bronze_erasure,
     compaction,
     drift,
     erasure,
@@ -24,6 +29,7 @@ from spanlake.plans import (
     ingest,
     landing,
     quarantine,
+    redrive,
     refresh,
     retention,
     silver,
@@ -32,6 +38,7 @@ from spanlake.plans import (
 from spanlake.schemas import (
     ARRIVAL_COLUMNS,
     CONVERSATION,
+    DOUBLE,
     HOURLY_METRICS,
     INT,
     SPAN_DEFAULTS,
@@ -39,17 +46,22 @@ from spanlake.schemas import (
     USAGE_DEFAULTS,
 )
 from spanlake.sources import writers
-from spanlake.sources.bronze import append_bronze, flat_span_columns, read_bronze, zero_padded
+from spanlake.sources.bronze import append_bronze, flat_span_columns, read_bronze, read_tiers, zero_padded
 from spanlake.sources.keyed import KeyedTable
 from spanlake.sources.landing import restore_files
 from spanlake.sources.scratch import Scratch, materialize
 from spanlake.sources.tables import HOURLY_KEY, SILVER, Lake, input_path, read_input
-from spanlake.streaming.feeds import replaying
+from spanlake.sources.versions import change_schema
+from spanlake.streaming.feeds import follow_table, replay_run
+from spanlake.streaming.ingest import start_ingest
+from spanlake.streaming.runtime import finish
 
 log = logging.getLogger(__name__)
 
 RETENTION_DATE = date(2026, 6, 2)
+BACKFILL_DATE = date(2026, 6, 29)
 SCHEMA_CHANGE = utc(2026, 6, 2, 8)
+FRACTIONAL_DURATIONS = {"duration_ms": DOUBLE}
 LATE_AFTER_HOURS = 3
 
 
@@ -58,6 +70,13 @@ def _empty_lake(spark: SparkSession, data_dir: str) -> Lake:
     return Lake.at(spark, Scratch(spark).root, bronze=input_path(data_dir, "bronze_events"))
 
 
+def _lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
+    """A lake with a partitioned copy of the input's Bronze."""
+    lake = Lake.at(spark, Scratch(spark).root)
+    append_bronze(read_input(spark, data_dir, "bronze_events"), lake.bronze)
+    return lake
+
+
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     lake = _empty_lake(spark, data_dir)
     lake.silver.create(read_input(spark, data_dir, "silver_conversations"))
@@ -102,9 +121,8 @@ def landing_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     work = Scratch(spark)
     restore_files(read_input(spark, data_dir, "landing_lines"), work.path("landing"))
-    landing.load_landing_files(
-        spark, work.path("landing"), work.path("bronze"), work.path("quarantine"), work.path("checkpoint")
-    )
+    locations = map(work.path, ("landing", "bronze", "quarantine", "checkpoint"))
+    landing.load_landing_files(spark, *locations, finished=True)
     return read_bronze(spark, work.path("bronze")).select(*flat_span_columns(), *ARRIVAL_COLUMNS)
 
 
@@ -140,8 +158,7 @@ def replay_missing_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This repairs a gap in delivery without repeating what did arrive. One row per appended event.
     """
-    bronze = Scratch(spark).path("bronze")
-    append_bronze(read_input(spark, data_dir, "bronze_events"), bronze)
+    bronze = _lake_with_bronze(spark, data_dir).bronze
     log.info("replay: %s", ingest.replay_requests(read_input(spark, data_dir, "ingest_requests"), bronze))
     return (
         read_bronze(spark, bronze, schema=ingest.landed_schema())
@@ -156,9 +173,8 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str, since: datetime
     Old files are not rewritten, so the new fields are null in every row from before `since`.
     """
     lake = Lake.at(spark, Scratch(spark).root)
-    newer = ingest.FIRST_VERSION.adding({"deploy_zone": STRING, "llm_usage.cached_tokens": INT}, since)
-    requests = read_input(spark, data_dir, "ingest_requests")
-    ingest.land_across_versions(requests, lake.bronze, lake.errors, "all", [ingest.FIRST_VERSION, newer])
+    newer = change_schema(spark, lake.bronze, {"deploy_zone": STRING, "llm_usage.cached_tokens": INT}, since)
+    ingest.land_requests(read_input(spark, data_dir, "ingest_requests"), lake.bronze, lake.errors, "all")
     return read_bronze(spark, lake.bronze, schema=ingest.landed_schema(newer.span)).select(
         "request_id",
         "event_id",
@@ -169,14 +185,56 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str, since: datetime
     )
 
 
+def error_folder_redrive(
+    spark: SparkSession, data_dir: str, change: Mapping[str, DataType] = FRACTIONAL_DURATIONS
+) -> DataFrame:
+    """Where each request ends up when a schema change is followed by a redrive of the error folder.
+
+    Requests that failed only on a type need not be lost: once the stored schema takes their values, they move
+    to the Bronze hour in which they came. One row per request, with its `fate`.
+    """
+    lake = Lake.at(spark, Scratch(spark).root)
+    requests = follow_table(spark, data_dir, "ingest_requests")
+    finish(start_ingest(requests, lake.bronze, lake.errors, replay_run(read_input(spark, data_dir, "ingest_requests"))))
+    latest = change_schema(spark, lake.bronze, change)
+    log.info("redrive: %s", redrive.redrive(spark, lake.bronze, lake.errors))
+    landed = read_bronze(spark, lake.bronze, schema=ingest.landed_schema(latest.span)).select(
+        "request_id",
+        F.when(F.col("redriven"), "redriven").otherwise("delivered").alias("fate"),
+        "event_id",
+        "trace_id",
+        "duration_ms",
+        "llm_usage.total_tokens",
+        *ARRIVAL_COLUMNS,
+    )
+    errors = ingest.error_folders(spark, lake.errors).read()
+    undelivered = errors.select("request_id", F.col("error_type").alias("fate"))
+    return landed.unionByName(undelivered, allowMissingColumns=True)
+
+
 def bronze_retention_sweep(spark: SparkSession, data_dir: str, as_of: date = RETENTION_DATE) -> DataFrame:
     """The tier of each day of Bronze, and what is left of it after a sweep.
 
     Old spans are rarely read, so they move to cheaper storage after 30 days and expire after 365.
     """
-    work = Scratch(spark)
-    append_bronze(read_input(spark, data_dir, "bronze_events"), work.path("hot"))
-    return retention.sweep(spark, work.path("hot"), work.path("cold"), as_of, expire=work.remove)
+    lake = _lake_with_bronze(spark, data_dir)
+    return retention.sweep(spark, lake.bronze, lake.cold, lake.path("expired"), as_of)
+
+
+def cold_bronze_backfill(spark: SparkSession, data_dir: str, as_of: date = BACKFILL_DATE) -> DataFrame:
+    """Silver as a backfill builds it from what a retention sweep has left, with each trace's rows per tier.
+
+    Cold hours are read where they lie, together with the hot ones, so a conversation that straddles the
+    tiers comes out whole.
+    """
+    lake = _lake_with_bronze(spark, data_dir)
+    retention.sweep(spark, lake.bronze, lake.cold, lake.path("expired"), as_of)
+    log.info("backfill: %s", silver.backfill_across_tiers(lake.bronze, lake.silver))
+    conversations = lake.silver.read().select(*CONVERSATION.names)
+    for tier, rows in read_tiers(spark, lake.bronze).items():
+        counts = rows.groupBy("trace_id").agg(F.count("*").alias(f"{tier}_rows"))
+        conversations = conversations.join(counts, "trace_id", "left").fillna(0, f"{tier}_rows")
+    return conversations
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,12 +395,24 @@ def silver_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def erasure_bronze_residue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans of erased users that Bronze still holds, and when they expire.
+    """What Bronze, hot or cold, and the error folder still hold of erased users, and when the spans expire.
 
-    One row per user. Until that day, a backfill of those hours would bring the conversations back.
+    One row per user. Until that day, or until they are erased there too, a backfill of those hours
+    would bring the conversations back.
     """
-    requests = read_input(spark, data_dir, "erasure_requests")
-    return erasure.bronze_residue(requests, read_input(spark, data_dir, "bronze_events"))
+    lake = Lake.at(spark, data_dir)
+    return bronze_erasure.bronze_residue(read_input(spark, data_dir, "erasure_requests"), lake.bronze, lake.errors)
+
+
+def bronze_erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipts for deleting the requesting users' spans from Bronze and their bodies from the error folder.
+
+    One row per request. Afterwards no backfill or redrive can bring their conversations back.
+    """
+    lake = _lake_with_bronze(spark, data_dir)
+    undelivered = undelivered_requests(convert_requests(read_input(spark, data_dir, "ingest_requests")))
+    writers.write_partitions(zero_padded(undelivered), lake.errors, ingest.ERROR_PARTITIONS)
+    return bronze_erasure.erase_from_bronze(read_input(spark, data_dir, "erasure_requests"), lake.bronze, lake.errors)
 
 
 def silver_to_gold_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,11 +488,21 @@ def requests_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     Every stage is stored and read back by the next, as it is in production.
     """
     lake = Lake.at(spark, Scratch(spark).root)
-    with replaying(spark, data_dir, "ingest_requests", batches=1) as (requests, run):
-        log.info("refresh: %s", refresh.refresh_from_requests(requests, lake, run))
+    run = replay_run(read_input(spark, data_dir, "ingest_requests"))
+    log.info("refresh: %s", refresh.refresh_from_requests(follow_table(spark, data_dir, "ingest_requests"), lake, run))
     return lake.hourly.rows()
 
 
+def gold_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly and daily Gold groups that disagree with their Silver table: the list of what to refresh.
+
+    It reads the tables `audit_silver`, `audit_gold_hourly` and `audit_gold_daily`. Gold drifts when late,
+    corrected or erased conversations are not followed up, and nothing in a row shows that.
+    """
+    audited = (input_path(data_dir, f"audit_{name}") for name in ("silver", "gold_hourly", "gold_daily"))
+    return audit.audit_gold(spark, *audited, Scratch(spark).path("refresh_list"))
+
+
 def daily_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct daily users, estimated from stored hourly sketches.
 

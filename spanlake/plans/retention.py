@@ -1,6 +1,5 @@
 """The Bronze lifecycle: a day of data is hot, then cold, then expired."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spanlake.functions.times import arrival_hour, day_of
 from spanlake.sources import files
-from spanlake.sources.bronze import day_folders, read_bronze
+from spanlake.sources.bronze import attach_cold_tier, day_folders, read_bronze
 from spanlake.sources.scratch import materialize
 
 # The ages, in days since arrival, at which data changes tier.
@@ -30,25 +29,22 @@ def retention_tiers(bronze: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def read_all_tiers(spark: SparkSession, hot: str, cold: str) -> DataFrame:
-    """Hot and cold Bronze as one table."""
-    return read_bronze(spark, hot).unionByName(read_bronze(spark, cold))
+def sweep(spark: SparkSession, bronze: str, cold: str, expired: str, as_of: date) -> DataFrame:
+    """Move the days that turned cold to `cold`, and the expired days of both tiers to `expired`.
 
-
-def sweep(spark: SparkSession, hot: str, cold: str, as_of: date, expire: Callable[[str], object]) -> DataFrame:
-    """Move the days that turned cold to `cold`, and pass each expired day's folder to `expire`.
-
-    No data is rewritten: files are moved, so both locations must be on one file system. Destroying
-    data is left to its owner, whose `expire` removes the folder or hands it to whatever does.
-    Returns `retention_tiers` with the `events_kept` that can still be read afterwards.
+    Cold days stay part of Bronze for every reader. Expired days are no part of it any more; destroying them is
+    left to the owner of that location. No data is rewritten: folders are moved, so all three locations must be
+    on one file system. Returns `retention_tiers` with the `events_kept` that can still be read afterwards.
     """
-    days = materialize(retention_tiers(read_all_tiers(spark, hot, cold), as_of))
-    aged = {tuple(day): tier for *day, tier in days.where("tier != 'hot'").select(*_DATE, "tier").collect()}
-    for location in (hot, cold):
+    if files.is_inside(spark, expired, bronze) or files.is_inside(spark, expired, cold):
+        raise ValueError(f"{expired} must lie outside both tiers")
+    attach_cold_tier(spark, bronze, cold)
+    days = materialize(retention_tiers(read_bronze(spark, bronze), as_of))
+    locations = {"cold": cold, "expired": expired}
+    aged = {tuple(day): locations[tier] for *day, tier in days.where("tier != 'hot'").select(*_DATE, "tier").collect()}
+    for location in (cold, bronze):
         for day, folder in day_folders(spark, location).items():
-            if aged.get(day) == "expired":
-                expire(f"{location}/{folder}")
-            elif aged.get(day) == "cold" and location == hot:
-                files.move_data_files(spark, f"{hot}/{folder}", f"{cold}/{folder}", depth=1)
-    kept = read_all_tiers(spark, hot, cold).groupBy(*_DATE).count()
+            if aged.get(day, location) != location:
+                files.move_folder(spark, f"{location}/{folder}", f"{aged[day]}/{folder}")
+    kept = read_bronze(spark, bronze).groupBy(*_DATE).count()
     return days.join(kept, _DATE, "left").select(*days.columns, F.zeroifnull("count").alias("events_kept"))

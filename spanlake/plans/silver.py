@@ -1,19 +1,22 @@
 """The Bronze to Silver jobs: clean, deduplicate, mask, rebuild conversations and upsert them."""
 
+import json
+from collections.abc import Iterable
+from functools import reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.functions.measures import COST_TOLERANCE_USD, is_kind
 from spanlake.operators import conversations
 from spanlake.operators.evaluation import RowCounter, counting
-from spanlake.operators.joins import sieve
 from spanlake.operators.spans import is_well_formed, latest_copies
-from spanlake.schemas import ARRIVAL_COLUMNS, CONVERSATION
+from spanlake.schemas import ARRIVAL, ARRIVAL_COLUMNS, CONVERSATION
 from spanlake.sources import files
-from spanlake.sources.bronze import Hours, between_partitions, read_bronze
+from spanlake.sources.bronze import Hours, Partition, between_partitions, read_bronze, read_tiers
 from spanlake.sources.keyed import KeyedTable, Written
+from spanlake.sources.scratch import Scratch
 
 
 def rebuild_counted(bronze: DataFrame, count: RowCounter) -> DataFrame:
@@ -44,6 +47,12 @@ def merge_into_silver(bronze: str, silver: KeyedTable, hours: Hours | None = Non
     return stage_counts(count, written)
 
 
+def backfill_across_tiers(bronze: str, silver: KeyedTable, hours: Hours | None = None) -> dict[str, int]:
+    """`merge_into_silver`, also reporting how many rows were `loaded_hot` and `loaded_cold`."""
+    loaded = {f"loaded_{tier}": rows.count() for tier, rows in read_tiers(silver.spark, bronze, hours).items()}
+    return {"loaded_cold": 0} | loaded | merge_into_silver(bronze, silver, hours)
+
+
 def merge_hour_by_hour(
     bronze: str,
     silver: KeyedTable,
@@ -54,22 +63,66 @@ def merge_hour_by_hour(
     """Process each arrival hour alone, oldest first, as an hourly schedule would have.
 
     Consecutive hours are computed side by side and committed together, which gives the same table
-    as one upsert each. With a `progress` folder, a rerun skips the hours that were committed.
+    as one upsert each. An hour that runs late never replaces what a newer hour has built.
+
+    With a `progress` folder, each committed hour is noted with a fingerprint of its files. A rerun skips only
+    the hours that are noted as they are now, so it takes up those that were missing and those that have grown.
     """
-    spark = silver.spark
-    rows = read_bronze(spark, bronze, hours)
-    partitions = sorted(map(tuple, rows.select(*ARRIVAL_COLUMNS).distinct().collect()))
-    for marker in files.names_in(spark, progress) if progress else ():
-        first, last = (tuple(map(int, end.split("_"))) for end in marker.split("_to_"))
-        partitions = [partition for partition in partitions if not first <= partition <= last]
-    rebuilt = 0
-    for commit in batched(partitions, hours_per_commit):
-        ends = commit[0], commit[-1]
-        built = conversations.conversations_by_hour(rows.where(between_partitions(*ends)))
-        rebuilt += silver.upsert(built).rows
+    spark, noted = silver.spark, {}
+    notes = [name for name in files.names_in(spark, progress) if name.endswith(".json")] if progress else []
+    for name in notes:
+        noted |= {tuple(hour): state for hour, state in json.loads(files.read_text(spark, f"{progress}/{name}"))}
+    present = _fingerprints(spark, bronze, hours)
+    pending = sorted(hour for hour, state in present.items() if noted.get(hour) != state)
+
+    rows, rebuilt = read_bronze(spark, bronze, hours), 0
+    for number, commit in enumerate(batched(pending, hours_per_commit), start=len(notes)):
+        with Scratch(spark) as scratch:
+            spans = rows.where(_among(commit))
+            built = scratch.keep(conversations.conversations_by_hour(spans))
+            changes = _unless_outdated(built, silver)
+            lost = scratch.keep(_lost_roots(spans, built, silver, commit)) if noted.keys() & commit else None
+            if lost is not None and not lost.isEmpty():
+                finished = read_bronze(spark, bronze).where(_among([*noted, *commit]))
+                earlier = conversations.conversations_by_hour(finished).join(lost, "trace_id", "left_semi")
+                rebuilt += silver.replace(lost, changes.join(lost, "trace_id", "left_anti").union(earlier)).rows
+            else:
+                rebuilt += silver.upsert(changes).rows
+        noted |= {hour: present[hour] for hour in commit}
         if progress:
-            files.touch(spark, f"{progress}/" + "_to_".join("_".join(map(str, end)) for end in ends))
-    return {"hours": len(partitions), "rebuilt": rebuilt}
+            states = [[hour, present[hour]] for hour in commit]
+            files.write_text(spark, f"{progress}/{number:08d}.json", json.dumps(states))
+    return {"hours": len(pending), "rebuilt": rebuilt}
+
+
+def _fingerprints(spark: SparkSession, bronze: str, hours: Hours | None) -> dict[Partition, int]:
+    """For each hour with rows, a hash of the names and sizes of its files, whichever tier they lie in."""
+    file = F.xxhash64(F.substring_index("_metadata.file_path", "/", -1), "_metadata.file_size").alias("file")
+    tiers = read_tiers(spark, bronze, hours, ARRIVAL).values()
+    listed = (files.with_file_details(rows).select(*ARRIVAL_COLUMNS, file) for rows in tiers)
+    found = reduce(DataFrame.union, listed).distinct().groupBy(*ARRIVAL_COLUMNS).agg(F.bit_xor("file"))
+    return {tuple(hour): state for *hour, state in found.collect()}
+
+
+def _among(partitions: Iterable[Partition], prefix: str = "") -> Column:
+    name = F.concat_ws("/", *(prefix + column for column in ARRIVAL_COLUMNS))
+    return name.isin(["/".join(map(str, partition)) for partition in partitions])
+
+
+def _unless_outdated(built: DataFrame, silver: KeyedTable) -> DataFrame:
+    """The conversations for which Silver holds no version from a later hour."""
+    stored = silver.old_versions(built).select("trace_id", F.col("source_partition").alias("stored_from"))
+    is_current = F.col("stored_from").isNull() | (F.col("stored_from") <= F.col("source_partition"))
+    return built.join(stored, "trace_id", "left").where(is_current).drop("stored_from")
+
+
+def _lost_roots(spans: DataFrame, built: DataFrame, silver: KeyedTable, hours: Iterable[Partition]) -> DataFrame:
+    """The traces stored from one of these `hours`, in which a correction has since taken their root away."""
+    roots = spans.where(is_kind("conversation")).select("trace_id", F.col("start_time").alias("conversation_start"))
+    stored = silver.old_versions(built.limit(0).unionByName(roots, allowMissingColumns=True))
+    renewed = built.select(F.col("trace_id").alias("renewed"), F.col("source_partition").alias("renewed_from"))
+    is_renewed = (F.col("trace_id") == F.col("renewed")) & (F.col("renewed_from") >= F.col("source_partition"))
+    return stored.where(_among(hours, "source_partition.")).join(renewed, is_renewed, "left_anti").select("trace_id")
 
 
 def backfill_with_lookback(
@@ -104,7 +157,6 @@ def pending_changes(bronze: DataFrame, stored: DataFrame) -> DataFrame:
     compared = [name for name in CONVERSATION.names if name != "trace_id"]
     differing = F.concat_ws(",", *(F.when(~agrees(name), name) for name in compared))
     is_new = F.col("stored").isNull()
-    stored = sieve(stored, bronze.where(is_kind("conversation")).select("trace_id"))
     return (
         conversations.build_conversations(bronze)
         .join(stored.select("trace_id", F.struct(*compared).alias("stored")), "trace_id", "left")

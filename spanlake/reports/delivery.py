@@ -73,7 +73,8 @@ def redeliveries(bronze: DataFrame) -> DataFrame:
     fingerprint = [F.xxhash64(F.lit(seed), *content).alias(f"half_{seed}") for seed in (1, 2)]
     arrived = hour_number(arrival_hour())
     spread = F.max(arrived) - F.min(arrived)
-    copies = materialize(bronze.where(F.col("event_id").isNotNull()).groupBy("event_id", *fingerprint, *ARRIVAL_COLUMNS).count())
+    events = bronze.where(F.col("event_id").isNotNull())
+    copies = materialize(events.groupBy("event_id", *fingerprint, *ARRIVAL_COLUMNS).count())
     repeated = copies.groupBy("event_id").agg(F.sum("count").alias("copies")).where(F.col("copies") > 1)
     # Two distinct counts triple the rows that they are given, so they get only those of repeated events.
     return (

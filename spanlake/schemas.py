@@ -77,6 +77,10 @@ ARRIVAL_COLUMNS = tuple(ARRIVAL.names)
 
 BRONZE = record(SPAN, ARRIVAL)
 
+# Where a Bronze row came from: a request, or a line of a client's file.
+REQUEST_ORIGIN = record(request_id=STRING, received_at=TIMESTAMP, schema_version=INT, redriven=BOOLEAN)
+LINE_ORIGIN = record(file_path=STRING, position=LONG, load_no=INT)
+
 REQUEST = record(request_id=STRING, received_at=TIMESTAMP, body=STRING, is_base64_encoded=BOOLEAN)
 LANDING_LINE = record(file_path=STRING, line_no=INT, line_text=STRING)
 SPAN_REVIEW = record(review_id=LONG, event_id=STRING, reviewed_at=TIMESTAMP, hallucinated=BOOLEAN)

@@ -1,21 +1,25 @@
-"""Bronze: spans as delivered, in GZIP Parquet under `year=/month=/day=/hour=` folders."""
+"""Bronze: spans as delivered, in GZIP Parquet under `year=/month=/day=/hour=` folders.
+
+A table is known by its hot location, which also stores its schema versions and names its cold location.
+"""
 
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spanlake.schemas import ARRIVAL_COLUMNS, BRONZE, SPAN
+from spanlake.schemas import ARRIVAL_COLUMNS, BRONZE, LINE_ORIGIN, REQUEST_ORIGIN, SPAN, record
 from spanlake.sources import files, writers
 from spanlake.sources.pending import require_finished
+from spanlake.sources.rewrites import REWRITE_NOTES, Folders
+from spanlake.sources.versions import narrowed, stored_versions, widened
 
 Partition = tuple[int, int, int, int]
 
-# The folder inside Bronze in which compaction stages the hours that it rewrites.
-COMPACTION_NOTES = "_compaction"
-
+_COLD_LOCATION = "_cold_location"
 _FOLDER_DIGITS = {"year": 4, "month": 2, "day": 2, "hour": 2}
 
 
@@ -66,16 +70,60 @@ def day_folders(spark: SparkSession, path: str) -> dict[tuple[int, ...], str]:
     return folders
 
 
-def read_bronze(spark: SparkSession, path: str, hours: Hours | None = None, schema: StructType = BRONZE) -> DataFrame:
-    """Bronze through its fixed schema. With `hours`, only the days they lie in are even listed."""
-    require_finished(spark, f"{path}/{COMPACTION_NOTES}")
-    if hours is None:
-        return files.read_parquet(spark, path, schema)
+def hour_folders(spark: SparkSession, path: str, hours: Hours | None) -> list[str] | None:
+    """The folders that hold `hours`: the days inside the range and the hours at its ends. None stands for all."""
+    days = day_folders(spark, path) if hours else {}
+    if not days:
+        return None
     first, last = hours.partitions
-    days = day_folders(spark, path)
-    wanted = [folder for day, folder in days.items() if first[:3] <= day <= last[:3]]
-    rows = files.read_parquet(spark, path, schema, wanted if days else None)
-    return rows.where(between_partitions(first, last))
+    folders = [folder for day, folder in days.items() if first[:3] < day < last[:3]]
+    for day in days.keys() & {first[:3], last[:3]}:
+        names = (name for name in files.names_in(spark, f"{path}/{days[day]}") if name.startswith("hour="))
+        folders += [f"{days[day]}/{name}" for name in names if first <= (*day, int(name.removeprefix("hour="))) <= last]
+    return folders
+
+
+def tiers(spark: SparkSession, bronze: str) -> dict[str, str]:
+    """The `hot` location of a table and, once it has been swept, its `cold` one."""
+    cold = files.read_text(spark, f"{bronze}/{_COLD_LOCATION}")
+    return {"hot": bronze} | ({"cold": cold} if cold else {})
+
+
+def attach_cold_tier(spark: SparkSession, bronze: str, cold: str) -> None:
+    """Make `cold` part of the table for all its readers. A table keeps its first cold location."""
+    cold, attached = files.qualified(spark, cold), tiers(spark, bronze).get("cold")
+    if files.is_inside(spark, cold, bronze) or attached not in (None, cold):
+        raise ValueError(f"the cold tier of {bronze} must be {attached or 'outside it'}")
+    if not attached:
+        files.write_text(spark, f"{bronze}/{_COLD_LOCATION}", cold)
+
+
+def tier_folders(spark: SparkSession, bronze: str, tier: str = "hot") -> Folders:
+    """One tier, for rewriting. Once a field has been widened, the files' own schemas no longer merge."""
+    versions = stored_versions(spark, bronze)
+    latest = versions[-1].span
+    is_widened = any(widened(version.span, latest) != version.span for version in versions)
+    columns = record(REQUEST_ORIGIN, LINE_ORIGIN, latest) if is_widened else None
+    return Folders(spark, tiers(spark, bronze)[tier], ARRIVAL_COLUMNS, columns)
+
+
+def read_tiers(
+    spark: SparkSession, bronze: str, hours: Hours | None = None, schema: StructType = BRONZE
+) -> dict[str, DataFrame]:
+    """Each tier by its name, as `read_bronze` reads it."""
+    stored = widened(schema, stored_versions(spark, bronze)[-1].span)
+
+    def read(path: str) -> DataFrame:
+        require_finished(spark, f"{path}/{REWRITE_NOTES}")
+        rows = narrowed(files.read_parquet(spark, path, stored, hour_folders(spark, path, hours)), schema)
+        return rows.where(between_partitions(*hours.partitions)) if hours else rows
+
+    return {tier: read(path) for tier, path in tiers(spark, bronze).items()}
+
+
+def read_bronze(spark: SparkSession, path: str, hours: Hours | None = None, schema: StructType = BRONZE) -> DataFrame:
+    """Hot and cold Bronze as one table of `schema`. With `hours`, no other folders are even listed."""
+    return reduce(DataFrame.union, read_tiers(spark, path, hours, schema).values())
 
 
 def zero_padded(rows: DataFrame) -> DataFrame:

@@ -3,14 +3,21 @@
 Nothing here removes anything; only `Scratch` does, and only inside the folder it made.
 """
 
+import re
 from contextlib import AbstractContextManager
+from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanlake.session import settings
 
+# File systems that rename a folder in one step, whatever it holds. Object stores copy every file.
+_RENAMING_SCHEMES = ("file", "hdfs", "viewfs", "abfs", "abfss")
+_NO_FILE = "struct<file_path: string, file_size: bigint, row_index: bigint>"
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path as an object."""
@@ -18,6 +25,23 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    system, location = hadoop_path(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` is `folder` or lies below it."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
+
+
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which tasks reach a path through Arrow's file systems."""
+    system, location = hadoop_path(spark, path)
+    return re.sub(r"\As3a:", "s3:", system.makeQualified(location).toUri().toASCIIString())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = hadoop_path(spark, path)
@@ -37,11 +61,32 @@ def has_partitions(spark: SparkSession, table: str) -> bool:
     return any("=" in name for name in names_in(spark, table))
 
 
-def data_files(spark: SparkSession, folder: str, depth: int = 0) -> list[str]:
-    """The sorted relative paths of the data files that lie `depth` partition folders down."""
-    system, pattern = hadoop_path(spark, folder + "/*=*" * depth + "/part-*")
-    paths = (status.getPath().toString() for status in system.globStatus(pattern) or ())
-    return sorted("/".join(path.split("/")[-depth - 1 :]) for path in paths)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted relative paths below `folder` that match a glob `pattern`."""
+    system, location = hadoop_path(spark, re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    paths = (status.getPath().toString() for status in system.globStatus(location) or ())
+    return sorted("/".join(path.split("/")[-pattern.count("/") - 1 :]) for path in paths)
+
+
+def partition_folders(spark: SparkSession, table: str, depth: int) -> list[str]:
+    """The relative paths of the partition folders that lie `depth` levels down."""
+    return matching(spark, table, "/".join(["*=*"] * depth))
+
+
+def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative `file_path` and the `length` of every file below `folder` that is neither hidden nor empty."""
+    system, location = hadoop_path(spark, folder)
+    root = system.makeQualified(location).toUri().getPath().rstrip("/")
+    with quick_listing(spark, folder):
+        found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
+    absolute = F.regexp_replace("path", r"\A[^/]*:(//[^/]*)?", "")
+    return found.select(F.substr(absolute, F.lit(len(root) + 2)).alias("file_path"), "length")
+
+
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below `folder`."""
+    system, location = hadoop_path(spark, folder)
+    return system.getContentSummary(location).getLength()
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -50,26 +95,83 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def set_modified(spark: SparkSession, path: str, seconds: int) -> bool:
-    """Date a file `seconds` after the epoch, and tell whether its store allowed that."""
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, if it exists."""
+    system, location = hadoop_path(spark, path)
+    if not system.exists(location):
+        return None
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears under its name only when it is whole."""
     system, location = hadoop_path(spark, path)
-    system.setTimes(location, seconds * 1000, -1)
-    return system.getFileStatus(location).getModificationTime() == seconds * 1000
+    draft = location.getParent().suffix(f"/.{uuid4().hex}")
+    stream = system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise OSError(f"could not create {path}")
 
 
 def move_data_files(spark: SparkSession, source: str, target: str, depth: int) -> None:
-    """Move the data files below `source` to the same partition folders below `target`.
+    """Move the data files that lie `depth` partition folders below `source` to the same folders below `target`.
 
-    Every file is in exactly one of the two places at any time, so an interrupted move is finished
-    by calling this again. Both folders must be on one file system.
+    A folder that the target lacks is renamed whole where that takes one step, and tasks move all other files.
+    Every file is in exactly one of the two places at any time, so an interrupted move is finished by calling
+    this again. Both folders must be on one file system.
     """
+    system, _ = hadoop_path(spark, source)
+    renames = system.getUri().getScheme() in _RENAMING_SCHEMES
+    if not exists(spark, source) or (renames and _rename_folders(spark, source, target, depth)):
+        return
+    source_uri, target_uri = arrow_uri(spark, source), arrow_uri(spark, target)
+
+    def move(batches):
+        from pyarrow.fs import FileSystem
+
+        (storage, old), (_, new) = FileSystem.from_uri(source_uri), FileSystem.from_uri(target_uri)
+        for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
+            storage.create_dir(f"{new}/{name}".rpartition("/")[0])
+            try:
+                storage.move(f"{old}/{name}", f"{new}/{name}")
+            except FileNotFoundError:
+                # Another attempt at this task may have been first.
+                if not storage.get_file_info(f"{new}/{name}").is_file:
+                    raise
+        yield from ()
+
+    listing(spark, source).mapInArrow(move, "nothing string").collect()
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move all data files below `source` to `target`: in one step if possible, else as `move_data_files` does."""
+    system, location = hadoop_path(spark, source)
+    _, destination = hadoop_path(spark, target)
+    if system.getUri().getScheme() in _RENAMING_SCHEMES and system.exists(location) and not system.exists(destination):
+        system.mkdirs(destination.getParent())
+        system.rename(location, destination)
+    move_data_files(spark, source, target, depth=0)
+
+
+def _rename_folders(spark: SparkSession, source: str, target: str, depth: int) -> bool:
+    """Rename the highest partition folders that `target` lacks, and tell whether that moved everything."""
     system, source_root = hadoop_path(spark, source)
     _, target_root = hadoop_path(spark, target)
-    for name in data_files(spark, source, depth):
-        destination = target_root.suffix(f"/{name}")
-        system.mkdirs(destination.getParent())
-        if not system.rename(source_root.suffix(f"/{name}"), destination):
-            raise OSError(f"could not move {source}/{name} to {target}")
+    system.mkdirs(target_root)
+    moved = [depth > 0]
+    for name in (name for name in names_in(spark, source) if "=" in name) if depth else ():
+        if system.exists(target_root.suffix(f"/{name}")):
+            moved.append(_rename_folders(spark, f"{source}/{name}", f"{target}/{name}", depth - 1))
+        else:
+            moved.append(system.rename(source_root.suffix(f"/{name}"), target_root.suffix(f"/{name}")))
+    return all(moved)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -100,3 +202,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType, folders: li
     reader = spark.read.schema(schema).options(**({"basePath": path} if folders else {}))
     with quick_listing(spark, path):
         return reader.parquet(*paths).select(*schema.names)
+
+
+def with_file_details(rows: DataFrame) -> DataFrame:
+    """The rows of `read_parquet` with their `_metadata`, which a table without files would lack."""
+    try:
+        return rows.select("*", rows.metadataColumn("_metadata"))
+    except AnalysisException:
+        return rows.withColumn("_metadata", F.lit(None).cast(_NO_FILE))

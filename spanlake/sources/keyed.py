@@ -1,16 +1,15 @@
 """Parquet tables with a key: create if missing, upsert, delete and replace.
 
-A change rewrites only the partitions it touches, through Spark's dynamic partition overwrite.
+A change reads and rewrites only the partitions it touches, through Spark's dynamic partition overwrite.
 That is not atomic, so the new content is staged first and a run that stops midway is completed by
 the next one. A table takes one writer at a time.
 """
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
-from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -19,15 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanlake.functions.times import day_of, hour_of
-from spanlake.operators.evaluation import counting
-from spanlake.operators.joins import rows_matching, search
+from spanlake.operators.joins import rows_matching
 from spanlake.schemas import DATE, STRING, TIMESTAMP, record
 from spanlake.sources import files, writers
+from spanlake.sources.key_index import KeyIndex
 from spanlake.sources.pending import Note, require_finished, unfinished_notes
 from spanlake.sources.scratch import Scratch
 
 _REPEATED_KEY = "the source of an upsert repeats a key"
 
+# A change logs the row counts of the folders that it wrote, and one in so many those of all folders.
+_CHANGES_PER_FULL_COUNT = 32
+
 
 class RepeatedKeyError(ValueError):
     """The source of an upsert holds a key twice, so it is unclear which row should win."""
@@ -43,6 +45,7 @@ class Layout:
         name stays in the files, since a folder cannot tell empty from null or hold any length.
     by_time: partition by the day of this timestamp, `utc_day`, and sort the files by its hour,
         `utc_hour`, so that reading one hour skips the pages of the others.
+    by_month: partition by the month of this date, `utc_month`.
     rows_can_move: whether a new version of a row may belong in another partition than the old.
     """
 
@@ -50,6 +53,7 @@ class Layout:
     key: tuple[str, ...]
     by_agent: bool = False
     by_time: Callable[[], Column] | str | None = None
+    by_month: str | None = None
     rows_can_move: bool = False
 
     def __post_init__(self):
@@ -58,7 +62,8 @@ class Layout:
 
     @property
     def partition_types(self) -> dict:
-        return ({"agent": STRING} if self.by_agent else {}) | ({"utc_day": DATE} if self.by_time else {})
+        levels = ("agent", STRING, self.by_agent), ("utc_month", DATE, self.by_month), ("utc_day", DATE, self.by_time)
+        return {name: data_type for name, data_type, is_used in levels if is_used}
 
     @property
     def sort_types(self) -> dict:
@@ -75,6 +80,8 @@ class Layout:
             safe_name = F.regexp_replace(F.substring("agent_name", 1, 64), r"[^A-Za-z0-9-]", "_")
             lower_case = F.translate(safe_name, ascii_uppercase, ascii_lowercase)
             derived["agent"] = F.when(F.col("agent_name") != "", lower_case)
+        if self.by_month:
+            derived["utc_month"] = F.trunc(self.by_month, "month")
         if self.by_time:
             time = self.by_time() if callable(self.by_time) else self.by_time
             rows = rows.withColumn("utc_hour", hour_of(time))
@@ -84,8 +91,9 @@ class Layout:
 
 @dataclass(frozen=True)
 class Extent:
-    """Conditions that prune a table to some whole `days`, or to their `hours` from a first to a last."""
+    """Conditions that prune a table to some whole `months`, to their `days`, or to those days' `hours`."""
 
+    months: Column
     days: Column
     hours: Column
 
@@ -97,16 +105,17 @@ def extent_of(rows: DataFrame, time: Column | str) -> Extent:
     dated = [day for day in found if day[0] is not None]
     undated = F.col("utc_day").isNull() if len(dated) < len(found) else F.lit(False)
     if not dated:
-        return Extent(undated, undated)
+        return Extent(F.lit(False), undated, undated)
     numbers, firsts, lasts = zip(*dated)
     days = F.unix_date("utc_day").isin(*numbers)
     first, last = (F.timestamp_seconds(F.lit(end)) for end in (min(firsts), max(lasts)))
-    return Extent(undated | days, undated | (days & F.col("utc_hour").between(first, last)))
+    months = F.col("utc_month").isin([F.trunc(F.date_from_unix_date(F.lit(number)), "month") for number in numbers])
+    return Extent(months, undated | days, undated | (days & F.col("utc_hour").between(first, last)))
 
 
 @dataclass(frozen=True)
 class Written:
-    """The number of rows a change wrote, and a way to count the table without rereading them."""
+    """The number of rows a change wrote, and a way to learn how many the table holds now."""
 
     rows: int
     count_stored: Callable[[], int]
@@ -115,8 +124,8 @@ class Written:
 class KeyedTable:
     """A keyed table at `path`. It is created by the first write.
 
-    Where rows can move, an upsert looks for their old versions among the keys of the whole table.
-    With `search_days` it looks only that near to the incoming days, and among rows without a time.
+    Where rows can move, an upsert finds their old versions through a `KeyIndex` that is kept inside the table.
+    With `search_days` it reads only the entries that near to the incoming days, and those without a time.
     Set it only if no row's time is ever lost or changed by more, or the row is stored twice.
     """
 
@@ -128,6 +137,8 @@ class KeyedTable:
         self._partition_columns = list(layout.partition_types)
         self._folder = writers.folder_name(self._partition_columns)
         self._staging = f"{path}/_staging"
+        self._counts = f"{path}/_row_counts"
+        self._index = KeyIndex(spark, f"{path}/_index/keys", layout.key, record(**layout.partition_types))
 
     @classmethod
     def temporary(cls, spark: SparkSession, layout: Layout) -> "KeyedTable":
@@ -156,6 +167,7 @@ class KeyedTable:
     def create(self, rows: DataFrame) -> "KeyedTable":
         """Fill a new table with `rows`, whose keys the caller knows to be unique."""
         self._write(self.layout.conform(rows), "errorifexists")
+        self._row_counts()
         return self
 
     def upsert(self, rows: DataFrame) -> Written:
@@ -171,53 +183,54 @@ class KeyedTable:
         return self._change(files.no_rows(self.spark, self.layout.schema), [matching], within)
 
     def replace(self, matching: DataFrame, rows: DataFrame, within: Column | None = None) -> Written:
-        """`delete` the `matching` rows and upsert `rows` in one change."""
+        """`delete` the `matching` rows and upsert `rows`, whose old versions must be `within` too, in one change."""
         return self._change(rows, [matching], within)
 
     def old_versions(self, rows: DataFrame) -> DataFrame:
         """The stored rows that an upsert of `rows` would replace."""
-        return self._old_versions(self.recover().read(), self.layout.conform(rows))
-
-    def _old_versions(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        if self.search_days is not None:
-            days = incoming.select(F.unix_date("utc_day")).dropna().distinct().collect()
-            near = {day + offset for (day,) in days for offset in range(-self.search_days, self.search_days + 1)}
-            stored = stored.where(F.col("utc_day").isNull() | F.unix_date("utc_day").isin(sorted(near)))
-        return search(stored, incoming.select(*self.layout.key))
+        incoming = self.layout.conform(rows)
+        if self.layout.rows_can_move and self.recover()._has_partitions():
+            stored = self._read_folders(self._row_counts().keys() & self._indexed_folders(incoming, incoming.count()))
+        else:
+            stored = self.recover().read()
+        return rows_matching(stored, incoming.select(*self.layout.key))
 
     def _change(self, rows: DataFrame, obsolete: list[DataFrame], within: Column | None) -> Written:
         self._check_location()
         if not self.recover()._has_partitions():
             return self._fill(rows)
 
-        stored = self.read()
-        measures = {"rows": F.count("*"), "folders": F.collect_set(self._folder)}
+        counts = self._row_counts()
         with Note(self.spark, self._staging) as note:
             with self._unique(rows) as unique:
+                measures = {"rows": F.count("*"), "folders": F.collect_set(self._folder)}
                 incoming, added = note.keep_measured(unique, "incoming", **measures)
-            leaving = [search(stored if within is None else stored.where(within), match) for match in obsolete]
-            if self.layout.rows_can_move and added["rows"]:
-                leaving.append(self._old_versions(stored, incoming))
-            touched = {*added["folders"], *self._folders_of(leaving)}
-            if not touched:
-                return Written(0, stored.count)
-
-            is_touched = self._folder.isin(sorted(touched))
-            remaining = stored.where(is_touched)
-            for match in (*obsolete, incoming.select(*self.layout.key)):
-                remaining = rows_matching(remaining, match, negate=True)
-            _, kept = note.keep_measured(remaining, "kept", **measures)
-            for folder in touched.difference(added["folders"], kept["folders"]):
-                files.touch(self.spark, note.path(f"emptied/{quote(folder, safe='')}"))
-            note.commit()
-            self._publish(note.root)
-        return Written(added["rows"], lambda: added["rows"] + kept["rows"] + stored.where(~is_touched).count())
+            touched = set(added["folders"])
+            if self.layout.rows_can_move and added["rows"] and within is None:
+                touched |= counts.keys() & self._indexed_folders(incoming, added["rows"])
+            elif self.layout.rows_can_move and added["rows"]:
+                touched.update(self._folders_with(incoming.select(*self.layout.key), within))
+            for match in obsolete:
+                touched |= counts.keys() & self._folders_with(match, within)
+
+            if touched:
+                remaining = self._read_folders(counts.keys() & touched)
+                for match in (*obsolete, incoming.select(*self.layout.key)):
+                    remaining = rows_matching(remaining, match, negate=True)
+                staged = incoming.union(note.keep(remaining, "kept"))
+                changed = dict.fromkeys(touched, 0) | self._count_folders(staged)
+                files.write_text(self.spark, note.path("counts.json"), json.dumps(changed))
+                note.commit()
+                self._publish(note.root)
+                counts |= changed
+        return Written(added["rows"], lambda: sum(counts.values()))
 
     def _fill(self, rows: DataFrame) -> Written:
         """The first write, which has no old rows to protect and so needs no staging."""
-        with self._unique(rows) as unique, counting(rows.sparkSession) as count:
-            self._write(count("written", unique), "append")
-        return Written(count["written"], lambda: count["written"])
+        with self._unique(rows) as unique:
+            self._write(unique, "append")
+        written = sum(self._row_counts().values())
+        return Written(written, lambda: written)
 
     @contextmanager
     def _unique(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -243,19 +256,67 @@ class KeyedTable:
         if not all(name.startswith(own) for name in files.names_in(self.spark, self.path)):
             raise ValueError(f"{self.path} is no table partitioned by {self._partition_columns}")
 
-    def _folders_of(self, parts: list[DataFrame]) -> list[str]:
-        """The folders that hold stored rows. There are at most agents times days, whatever the volume."""
-        if not parts:
-            return []
-        partitions = reduce(DataFrame.union, parts).select(*self._partition_columns).distinct()
-        return [row[0] for row in partitions.select(self._folder).collect()]
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        return files.read_parquet(self.spark, self.path, self.layout.schema, sorted(folders))
+
+    def _count_folders(self, rows: DataFrame) -> dict[str, int]:
+        """The rows by folder. There are at most agents times days folders, whatever the volume."""
+        return dict(rows.groupBy(*self._partition_columns).count().select(self._folder, "count").collect())
+
+    def _row_counts(self) -> dict[str, int]:
+        """The rows of each folder, from the log of counts. A table that has none yet is counted and indexed now."""
+        counts = {}
+        for name in reversed(self._count_log()):
+            logged = json.loads(files.read_text(self.spark, f"{self._counts}/{name}"))
+            counts = logged["counts"] | counts
+            if logged["is_complete"]:
+                return counts
+        if not self._has_partitions():
+            return {}
+        stored = files.read_parquet(self.spark, self.path, self.layout.schema)
+        if self.layout.rows_can_move:
+            self._index.add(stored)
+        counts = self._count_folders(stored)
+        self._log_counts(counts, is_complete=True)
+        return counts
+
+    def _count_log(self) -> list[str]:
+        return [name for name in files.names_in(self.spark, self._counts) if name.endswith(".json")]
+
+    def _log_counts(self, counts: dict[str, int], is_complete: bool = False) -> None:
+        number = len(self._count_log())
+        if not is_complete and number % _CHANGES_PER_FULL_COUNT == 0:
+            counts, is_complete = self._row_counts() | counts, True
+        entry = json.dumps({"is_complete": is_complete, "counts": counts})
+        files.write_text(self.spark, f"{self._counts}/{number:010d}.json", entry)
+
+    def _indexed_folders(self, rows: DataFrame, count: int) -> Iterable[str]:
+        """The folders that may hold the keys of `rows`."""
+        entries = self._index.partitions_of(rows, count)
+        if self.search_days is not None and "utc_day" in rows.columns:
+            days = rows.select(F.unix_date("utc_day")).dropna().distinct().collect()
+            near = {day + offset for (day,) in days for offset in range(-self.search_days, self.search_days + 1)}
+            dates = [F.date_from_unix_date(F.lit(day)) for day in sorted(near)]
+            entries = entries.where(F.col("utc_day").isNull() | F.col("utc_day").isin(dates))
+        return self._count_folders(entries).keys()
+
+    def _folders_with(self, matching: DataFrame, within: Column | None) -> Iterable[str]:
+        """The folders that may hold `matching` rows."""
+        if within is None and self.layout.rows_can_move and tuple(matching.columns) == self.layout.key:
+            return self._indexed_folders(matching, matching.count())
+        return self._count_folders(rows_matching(self.read(within), matching)).keys()
 
     def _publish(self, note: str) -> None:
         """Overwrite partitions with the content that was staged for them. This can be repeated."""
-        content = self.spark.read.schema(self.layout.schema).parquet(f"{note}/incoming", f"{note}/kept")
+        reader = self.spark.read.schema(self.layout.schema)
+        counts = json.loads(files.read_text(self.spark, f"{note}/counts.json"))
+        if self.layout.rows_can_move:
+            self._index.add(reader.parquet(f"{note}/incoming"))
+        content = reader.parquet(f"{note}/incoming", f"{note}/kept")
         self._write(content, "overwrite")
-        emptied = map(unquote, files.names_in(self.spark, f"{note}/emptied"))
+        emptied = (folder for folder, rows in counts.items() if not rows)
         writers.write_empty_partitions(content.drop(*self._partition_columns), self.path, emptied)
+        self._log_counts(counts)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writers.write_partitions(rows, self.path, self._partition_columns, mode, list(self.layout.sort_types))

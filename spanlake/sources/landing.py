@@ -1,12 +1,18 @@
-"""The JSON-lines files that clients write, one per minute, under hourly folders."""
+"""The JSON-lines files that clients write, one per minute, under hourly folders, and append to meanwhile."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spanlake.schemas import ARRIVAL_COLUMNS
-from spanlake.sources.files import hadoop_path
+from spanlake.schemas import ARRIVAL_COLUMNS, LONG, STRING, record
+from spanlake.sources import files
 
-_HOUR_FOLDERS = r"\A.*/year=(\d+)/month=(\d+)/day=(\d+)/hour=(\d+)/"
+# How far a file has been read: its first `end` bytes, which hold so many `lines`.
+PROGRESS = record(file_path=STRING, end=LONG, lines=LONG)
+# The whole lines from byte `start` to `end` of a file. They follow `lines_before` others.
+STRETCH = record(PROGRESS, start=LONG, lines_before=LONG)
+
+_HOUR_FOLDERS = r"(?s)\A(?:.*/)?year=(\d+)/month=(\d+)/day=(\d+)/hour=(\d+)/"
+_STRETCH_BYTES = 16 * 1024 * 1024
 
 
 def arrival_from_path(path: str) -> dict[str, Column]:
@@ -17,45 +23,123 @@ def arrival_from_path(path: str) -> dict[str, Column]:
     }
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_path` and `line_text` of every file that appears below `folder`."""
+def unread_stretches(spark: SparkSession, folder: str, progress: DataFrame, finished: bool) -> DataFrame:
+    """The lines that the files below `folder` have beyond their `progress`, as stretches of about 16 MB.
+
+    A last line without its line feed may still be growing, so it is left out unless the files are `finished`.
+    """
+    root = files.arrow_uri(spark, folder)
+
+    def find_line_ends(batches):
+        import pyarrow as pa
+        from pyarrow.fs import FileSystem
+
+        storage, base = FileSystem.from_uri(root)
+        for batch in batches:
+            ends, counts = [], []
+            for file_path, length, _, start in zip(*batch.to_pydict().values()):
+                with storage.open_input_file(f"{base}/{file_path}") as stream:
+                    data = stream.read_at(min(_STRETCH_BYTES, length - start), start)
+                closes_file = finished and start + len(data) == length and not data.endswith(b"\n")
+                counts.append(data.count(b"\n") + closes_file)
+                ends.append(length if closes_file else start + data.rfind(b"\n") + 1)
+            yield batch.append_column("end", pa.array(ends)).append_column("count", pa.array(counts))
+
+    grown = (
+        files.listing(spark, folder)
+        .join(progress, "file_path", "left")
+        .fillna(0)
+        .select("file_path", "length", F.struct("end", "lines").alias("read"))
+        .where(F.col("length") > F.col("read.end"))
+    )
+    cuts = grown.withColumn("cut", F.explode(F.sequence("read.end", F.col("length") - 1, F.lit(_STRETCH_BYTES))))
+    in_file = Window.partitionBy("file_path").orderBy("cut")
     return (
-        spark.readStream.options(recursiveFileLookup=True, lineSep="\n", maxFileAge="365d")
-        .text(folder)
-        .select(F.col("_metadata.file_path"), F.col("value").alias("line_text"))
+        _spread(cuts, "cut")
+        .mapInArrow(find_line_ends, record(cuts.schema, end=LONG, count=LONG))
+        .where(F.col("count") > 0)
+        .withColumn("lines", F.col("read.lines") + F.sum("count").over(in_file))
+        .withColumn("lines_before", F.col("lines") - F.col("count"))
+        .withColumn("start", F.coalesce(F.lag("end").over(in_file), "read.end"))
+        .select(*STRETCH.names)
     )
 
 
-def restore_files(lines: DataFrame, folder: str) -> None:
+def read_stretches(stretches: DataFrame, folder: str) -> DataFrame:
+    """`file_path`, `position` (from 1) and `line_text` of every line in the stretches.
+
+    Spark's own readers take whole files, so tasks fetch these byte ranges through Arrow's file systems.
+    """
+    root = files.arrow_uri(stretches.sparkSession, folder)
+
+    def read(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        from pyarrow.fs import FileSystem
+
+        storage, base = FileSystem.from_uri(root)
+        for stretch in (stretch for batch in batches for stretch in batch.to_pylist()):
+            with storage.open_input_file(f"{base}/{stretch['file_path']}") as stream:
+                data = stream.read_at(stretch["end"] - stretch["start"], stretch["start"])
+            positions = np.arange(stretch["lines_before"], stretch["lines"]) + 1
+            lines = pc.split_pattern(pa.array([data]), "\n").values[: len(positions)]
+            paths = pa.repeat(stretch["file_path"], len(lines))
+            yield pa.record_batch({"file_path": paths, "position": positions, "line": lines})
+
+    lines = _spread(stretches, "start").mapInArrow(read, "file_path string, position long, line binary")
+    return lines.select("file_path", "position", F.make_valid_utf8(F.col("line").cast("string")).alias("line_text"))
+
+
+def _spread(stretches: DataFrame, offset: str) -> DataFrame:
+    """Few rows stand for many bytes here, so Spark must not size the tasks by the rows."""
+    return stretches.repartition(stretches.sparkSession.sparkContext.defaultParallelism, "file_path", offset)
+
+
+def given_path(stored: str) -> Column:
+    """The `file_path` that `restore_files` stored under this relative path."""
+    names = F.transform(F.split(stored, "/"), lambda name: F.url_decode(F.regexp_replace(name, r"\A-", "")))
+    return F.array_join(names, "/")
+
+
+def restore_files(lines: DataFrame, folder: str, part: int = 1, parts: int = 1) -> None:
     """Turn a table of `file_path`, `line_no` and `line_text` back into files below `folder`.
 
-    Spark cannot choose the names of the files it writes, so each task streams its sorted lines
-    through Arrow's file systems. A repeated task writes the same bytes to the same files.
+    Each file is left as it was when `part` of its `parts` equal shares of bytes had been written. Spark cannot
+    choose the names of the files it writes, so each task streams its sorted lines through Arrow's file systems,
+    a batch at a time. A repeated task writes the same bytes to the same files.
     """
-    system, location = hadoop_path(lines.sparkSession, folder)
-    system.mkdirs(location)
-    root = system.makeQualified(location).toUri().toString()
+    files.touch(lines.sparkSession, f"{folder}/_restored")
+    root = files.arrow_uri(lines.sparkSession, folder)
 
     def write(batches):
-        from itertools import groupby
-        from operator import itemgetter
+        from itertools import groupby, pairwise
         from urllib.parse import quote
 
+        import pyarrow as pa
+        import pyarrow.compute as pc
         from pyarrow.fs import FileSystem
 
         def safe(name):
             # No name may lead out of the folder, or be one that Spark treats as hidden.
             return quote(name if name[:1].isalnum() else f"-{name}", safe="=")
 
+        def pieces():
+            for batch in batches:
+                cuts = [0, *pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()]
+                joined = pc.binary_join(pa.ListArray.from_arrays(cuts, batch["line"]), "")
+                for (first, _), piece in zip(pairwise(cuts), joined):
+                    yield (batch["file_path"][first].as_py(), batch["bytes"][first].as_py()), piece.as_buffer()
+
         storage, base = FileSystem.from_uri(root)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for file_path, file_lines in groupby(rows, itemgetter(0)):
+        for (file_path, size), file_pieces in groupby(pieces(), lambda piece: piece[0]):
             path = "/".join([base, *map(safe, file_path.split("/"))])
             storage.create_dir(path.rpartition("/")[0])
-            with storage.open_output_stream(path, buffer_size=1 << 20) as stream:
-                for _, text in file_lines:
-                    stream.write(f"{text}\n".encode())
+            with storage.open_output_stream(path, compression=None) as stream:
+                for _, data in file_pieces:
+                    stream.write(data[: size * part // parts - stream.tell()])
         yield from ()
 
-    ordered = lines.repartition("file_path").sortWithinPartitions("file_path", "line_no")
-    ordered.select("file_path", "line_text").mapInArrow(write, "nothing string").collect()
+    ended = lines.select("file_path", "line_no", F.concat("line_text", F.lit("\n")).alias("line"))
+    sized = ended.withColumn("bytes", F.sum(F.octet_length("line")).over(Window.partitionBy("file_path")))
+    sized.sortWithinPartitions("file_path", "line_no").mapInArrow(write, "nothing string").collect()

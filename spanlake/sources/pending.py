@@ -10,6 +10,8 @@ from spanlake.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+_WITHOUT_ROWS = "without_rows"
+
 
 class UnfinishedChangeError(RuntimeError):
     """A table is being overwritten, or was when its writer stopped, so rows may be missing."""
@@ -38,23 +40,40 @@ class Note(Scratch):
             self.close()
 
 
-def _open_notes(spark: SparkSession, parent: str) -> list[str]:
-    marks = {name: files.names_in(spark, f"{parent}/{name}") for name in files.names_in(spark, parent)}
-    return [f"{parent}/{name}" for name in marks if "committed" in marks[name] and "finished" not in marks[name]]
+def _open_notes(spark: SparkSession, parent: str) -> dict[str, bool]:
+    """The folders of the notes that are not finished, and whether each was committed."""
+    marks = {f"{parent}/{name}": files.names_in(spark, f"{parent}/{name}") for name in files.names_in(spark, parent)}
+    return {folder: "committed" in names for folder, names in marks.items() if "finished" not in names}
 
 
 def require_finished(spark: SparkSession, parent: str) -> None:
     """For readers: refuse a table that has an open note under `parent`. Only its writer may act on that."""
-    if notes := _open_notes(spark, parent):
-        raise UnfinishedChangeError(f"the job that staged {notes[0]} is still running or has to be run again")
+    for folder, is_committed in _open_notes(spark, parent).items():
+        if is_committed:
+            raise UnfinishedChangeError(f"the job that staged {folder} is still running or has to be run again")
 
 
 def unfinished_notes(spark: SparkSession, parent: str) -> Iterator[str]:
-    """For writers: yield the folder of each note that a stopped run left, and mark it once handled.
+    """For writers: yield the folder of each committed note that a stopped run left, and mark it once handled.
 
-    Another run made these folders, so they are left for the table's owner to clear.
+    Another run made these folders, so they are left for the table's owner to clear. But the rows
+    staged in them are emptied, or they would outlive a later erasure.
     """
-    for folder in _open_notes(spark, parent):
-        yield folder
+    for folder, is_committed in _open_notes(spark, parent).items():
+        if is_committed:
+            yield folder
         files.touch(spark, f"{folder}/finished")
-        log.warning("finished the work of a stopped run; %s is no longer needed", folder)
+        log.warning("settled the work of a stopped run; %s is no longer needed", folder)
+    for name in files.names_in(spark, parent):
+        empty_staged_rows(spark, f"{parent}/{name}")
+
+
+def empty_staged_rows(spark: SparkSession, folder: str) -> None:
+    """Overwrite each table that a stopped run staged in `folder` with no rows, as an emptied partition is."""
+    names = files.names_in(spark, folder)
+    if not names or _WITHOUT_ROWS in names or not folder.rpartition("/")[2].startswith(Scratch.PREFIX):
+        return
+    for name in names:
+        if files.names_in(spark, f"{folder}/{name}"):
+            spark.range(0).write.parquet(f"{folder}/{name}", mode="overwrite")
+    files.touch(spark, f"{folder}/{_WITHOUT_ROWS}")

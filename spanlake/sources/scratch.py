@@ -26,9 +26,11 @@ class Scratch:
     It is removed at the end of its `with` block, or else when the application ends.
     """
 
+    PREFIX = "spanlake-"
+
     def __init__(self, spark: SparkSession, parent: str | None = None, survives_exit: bool = False):
         self.spark = spark
-        self.root = f"{(parent or checkpoint_root(spark)).rstrip('/')}/spanlake-{uuid4().hex}"
+        self.root = f"{(parent or checkpoint_root(spark)).rstrip('/')}/{self.PREFIX}{uuid4().hex}"
         self._system, self._location = hadoop_path(spark, self.root)
         self._system.mkdirs(self._location)
         if not survives_exit:

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from spanlake import schemas
 from spanlake.functions.times import instant
 from spanlake.schemas import record
-from spanlake.sources.bronze import read_bronze
+from spanlake.sources import files
+from spanlake.sources.bronze import read_bronze, tiers
 from spanlake.sources.keyed import KeyedTable, Layout
+from spanlake.sources.versions import stored_versions
 
 HOURLY_KEY = ("agent_name", "customer_id", "hour_bucket")
 DAILY_KEY = ("agent_name", "customer_id", "day_bucket")
@@ -23,7 +25,7 @@ SILVER = Layout(
     rows_can_move=True,
 )
 GOLD_HOURLY = Layout(schemas.HOURLY_METRICS, HOURLY_KEY, by_agent=True, by_time="hour_bucket")
-GOLD_DAILY = Layout(schemas.DAILY_METRICS, DAILY_KEY, by_agent=True)
+GOLD_DAILY = Layout(schemas.DAILY_METRICS, DAILY_KEY, by_agent=True, by_month="day_bucket")
 
 INPUT_SCHEMAS = {
     "bronze_events": schemas.BRONZE,
@@ -33,6 +35,9 @@ INPUT_SCHEMAS = {
     "span_reviews": schemas.SPAN_REVIEW,
     "erasure_requests": schemas.ERASURE_REQUEST,
     "model_prices": schemas.MODEL_PRICE,
+    "audit_silver": record(schemas.CONVERSATION, processed_at=schemas.TIMESTAMP),
+    "audit_gold_hourly": record(schemas.HOURLY_METRICS, processed_at=schemas.TIMESTAMP),
+    "audit_gold_daily": record(schemas.DAILY_METRICS, processed_at=schemas.TIMESTAMP),
 }
 
 
@@ -42,7 +47,9 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table of a data folder, through its fixed schema."""
+    """An input table of a data folder, through its fixed schema. Bronze includes its cold tier."""
+    if name == "bronze_events" and files.has_partitions(spark, input_path(data_dir, name)):
+        return read_bronze(spark, input_path(data_dir, name))
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
@@ -81,6 +88,11 @@ class Lake:
             daily=KeyedTable(spark, input_path(root, "gold_daily_summary"), GOLD_DAILY),
         )
 
+    @property
+    def cold(self) -> str:
+        """Where cold Bronze lies, or will once it is swept."""
+        return tiers(self.spark, self.bronze).get("cold") or self.path("bronze_events_cold")
+
     def path(self, name: str) -> str:
         """The location of a further table."""
         return input_path(self.root, name)
@@ -90,8 +102,9 @@ class Lake:
         return KeyedTable(self.spark, self.path(name), layout)
 
     def register_views(self) -> None:
-        """Make the tables available by name in `spark.sql`."""
-        read_bronze(self.spark, self.bronze).createOrReplaceTempView("bronze_events")
+        """Make the tables available by name in `spark.sql`; Bronze with both tiers, in its latest schema."""
+        latest = record(stored_versions(self.spark, self.bronze)[-1].span, schemas.ARRIVAL)
+        read_bronze(self.spark, self.bronze, schema=latest).createOrReplaceTempView("bronze_events")
         self.silver.read().createOrReplaceTempView("silver_conversations")
         self.hourly.read().createOrReplaceTempView("gold_agent_hourly")
         self.daily.read().createOrReplaceTempView("gold_daily_summary")

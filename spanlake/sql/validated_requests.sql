@@ -18,10 +18,11 @@ SELECT *,
         ELSE 'accepted' END AS outcome,
     list_bool_and(
         [(doc ->> path) IS NULL OR (json_type(doc, path) LIKE '%INT' AND try_cast(doc ->> path AS INT) IS NOT NULL)
-            FOR path IN ['$.duration_ms', '$.llm_usage.input_tokens', '$.llm_usage.output_tokens',
-                '$.llm_usage.total_tokens']]
+            FOR path IN ['$.llm_usage.input_tokens', '$.llm_usage.output_tokens', '$.llm_usage.total_tokens']]
         || [coalesce(json_type(doc, path), 'NULL') IN ('NULL', 'OBJECT')
             FOR path IN ['$.llm_usage', '$.input_payload', '$.output_payload']]
         || [coalesce(json_type(doc, '$.llm_usage.cost_usd'), 'NULL') IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT')]
-    ) AS fits
+    ) AS others_fit,
+    others_fit AND ((doc ->> 'duration_ms') IS NULL
+        OR (json_type(doc, '$.duration_ms') LIKE '%INT' AND try_cast(doc ->> 'duration_ms' AS INT) IS NOT NULL)) AS fits
 FROM parsed

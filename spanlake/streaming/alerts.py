@@ -1,21 +1,22 @@
 """Live alerts: high failure rates, stalled traces and answers that look hallucinated."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanlake.functions.measures import has_failed, is_answer, is_kind
-from spanlake.functions.times import HOUR_SECONDS, day_of, hour_number, hours
+from spanlake.functions.times import HOUR_SECONDS, arrival_hour, day_of, hour_number, hours
 from spanlake.models.hallucination import ANSWER_FIELDS, Scorer
-from spanlake.operators.joins import search
+from spanlake.operators.spans import is_well_formed, start_ts
 from spanlake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from spanlake.sources import files
 from spanlake.sources.keyed import KeyedTable, Layout, extent_of
 from spanlake.sources.scratch import Scratch
 from spanlake.sources.writers import append_once
 from spanlake.streaming.runtime import Batch, Run
-from spanlake.streaming.spans import start_on_new_spans
-from spanlake.streaming.totals import added_to_stored
+from spanlake.streaming.spans import on_time_copies, start_on_span_changes
+from spanlake.streaming.totals import added_to_stored, weighted
+from spanlake.streaming.traces import TraceChanges, start_on_traces
 
 _WINDOW = record(agent_name=STRING, window_start=TIMESTAMP, window_end=TIMESTAMP)
 
@@ -35,7 +36,13 @@ STALLED_TRACES = Layout(
     by_time="first_hour",
 )
 ANSWER_SCORE = record(
-    event_id=STRING, trace_id=STRING, agent_name=STRING, model=STRING, start_ts=TIMESTAMP, score=DOUBLE
+    event_id=STRING,
+    answer_hash=LONG,
+    trace_id=STRING,
+    agent_name=STRING,
+    model=STRING,
+    start_ts=TIMESTAMP,
+    score=DOUBLE,
 )
 
 
@@ -53,7 +60,7 @@ def start_error_alerts(
         additions = (
             batch.rows.where(F.col("failed").isNotNull())
             .groupBy("agent_name", F.window("start_ts", "15 minutes", "5 minutes"))
-            .agg(F.count("*").alias("calls"), F.count_if("failed").alias("failed_calls"))
+            .agg(F.sum("weight").alias("calls"), weighted(F.col("failed")).alias("failed_calls"))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
             .drop("window")
         )
@@ -61,23 +68,22 @@ def start_error_alerts(
         with Scratch(alerts.spark) as scratch:
             totals = scratch.keep(added_to_stored(additions, windows, within, batch))
             windows.upsert(totals)
-            alarming = totals.withColumn("failure_rate", F.col("failed_calls") / F.col("calls")).where(
+            alarming = totals.withColumn("failure_rate", F.try_divide("failed_calls", "calls")).where(
                 (F.col("failed_calls") >= fewest_failures) & (F.col("failure_rate") >= lowest_rate)
             )
             return alerts.replace(totals.select(*ERROR_ALERTS.key), alarming, within).rows
 
     failed = F.when(is_kind("llm_call", "tool_call"), has_failed("status")).alias("failed")
-    return start_on_new_spans(bronze, ["agent_name", failed], run.part("alerts"), update)
+    return start_on_span_changes(bronze, ["agent_name", failed], run.part("alerts"), update)
 
 
-def _stalled(activity: DataFrame, now: int, deadline_hours: int) -> DataFrame:
-    """The traces that had no root by a deadline that lies before the hour numbered `now`."""
+def _without_timely_root(spans: DataFrame, deadline_hours: int) -> DataFrame:
+    """The traces that have no root by their deadline, whether or not that has passed."""
     in_time = F.col("arrival_hour") <= F.col("first_hour") + hours(deadline_hours)
     return (
-        activity.groupBy("trace_id", "arrival_hour")
-        .agg(F.sum("spans").alias("spans"), F.bool_or("has_root").alias("has_root"))
+        spans.groupBy("trace_id", "arrival_hour")
+        .agg(F.count("*").alias("spans"), F.bool_or("is_root").alias("has_root"))
         .withColumn("first_hour", F.min("arrival_hour").over(Window.partitionBy("trace_id")))
-        .where(hour_number("first_hour") + deadline_hours < now)
         .groupBy("trace_id", "first_hour")
         .agg(
             F.sum(F.when(in_time, F.col("spans"))).alias("spans_by_deadline"),
@@ -89,68 +95,61 @@ def _stalled(activity: DataFrame, now: int, deadline_hours: int) -> DataFrame:
     )
 
 
-def _newly_stalled(activity: DataFrame, before: int, now: int, deadline_hours: int) -> DataFrame:
-    """The `_stalled` traces whose deadline had not passed yet in the hour numbered `before`.
-
-    Suspects are found among the last few hours. Only they are then looked up in the whole log of
-    activity, because a straggler of a trace that closed long ago is no stalled trace.
-    """
-    since = F.timestamp_seconds(F.lit((before - deadline_hours) * HOUR_SECONDS))
-    recent = activity.where((F.col("utc_day") >= day_of(since)) & (F.col("arrival_hour") >= since))
-    suspects = _stalled(recent, now, deadline_hours).select("trace_id")
-    return _stalled(search(activity, suspects), now, deadline_hours).where(F.col("first_hour") >= since)
-
-
-def _resolved(alerts: DataFrame, spans: DataFrame) -> DataFrame:
-    """The open alerts whose root is among `spans`, with the hour in which it came."""
-    roots = spans.where(F.col("is_root")).groupBy("trace_id").agg(F.min("arrival_hour").alias("resolved_hour"))
-    return alerts.where(F.col("resolved_hour").isNull()).drop("resolved_hour").join(roots, "trace_id")
-
-
 def start_stalled_traces(bronze: DataFrame, alerts: KeyedTable, run: Run, deadline_hours: int = 2) -> StreamingQuery:
     """Alert on traces without a root `deadline_hours` after their first span, and note a later root.
 
-    Time is the hour of arrival, and deadlines are checked whenever that hour moves on.
+    Time is the hour of arrival. Traces that lack a timely root wait in a table by their first hour, so when
+    time moves on, only the hours whose deadline has just passed are read.
     """
-    spark = alerts.spark
-    log, checked = f"{run.checkpoint}/activity", f"{run.checkpoint}/checked_hours"
-
-    def update(batch: Batch) -> int:
-        arrived = (
-            batch.rows.groupBy("trace_id", "arrival_hour")
-            .agg(F.count("*").alias("spans"), F.bool_or("is_root").alias("has_root"))
-            .withColumn("utc_day", day_of("arrival_hour"))
-        )
-        append_once(arrived, log, batch.name, ["utc_day"])
-
-        changes = _resolved(alerts.recover().rows(), batch.rows)
-        earliest, now = batch.rows.agg(F.min(hour_number("arrival_hour")), F.max(hour_number("arrival_hour"))).first()
-        before = max(map(int, files.names_in(spark, checked)), default=earliest)
-        if now > before:
-            activity = files.read_parquet(spark, log, arrived.schema)
-            changes = changes.unionByName(_newly_stalled(activity, before, now, deadline_hours))
-        written = alerts.upsert(changes)
-        files.touch(spark, f"{checked}/{now}")
+    spark, checked = alerts.spark, f"{run.checkpoint}/checked_hours"
+    waiting = KeyedTable(spark, f"{run.checkpoint}/waiting", STALLED_TRACES)
+
+    def overdue_before(hour: int) -> Column:
+        return F.timestamp_seconds(F.lit((hour - deadline_hours) * HOUR_SECONDS))
+
+    def update(changes: TraceChanges) -> int:
+        latest = changes.arrived.agg(F.max(hour_number("arrival_hour"))).first()[0]
+        before = max(map(int, files.names_in(spark, checked)), default=latest)
+        since, until = overdue_before(before), overdue_before(max(before, latest))
+        touched_days = extent_of(changes.copies, "arrival_hour").days
+        passing_days = F.col("utc_day").between(day_of(since), day_of(until))
+
+        waiting.replace(changes.touched, _without_timely_root(changes.current, deadline_hours), touched_days)
+        overdue = waiting.read(touched_days | passing_days).where(F.col("first_hour") < until).drop("processed_at")
+        revised = overdue.where(F.col("first_hour") < since).join(changes.touched, "trace_id", "left_semi")
+        newly_overdue = overdue.where(F.col("first_hour") >= since)
+        written = alerts.replace(changes.touched, newly_overdue.unionByName(revised), touched_days)
+        files.touch(spark, f"{checked}/{max(before, latest)}")
         return written.rows
 
-    columns = ["trace_id", is_kind("conversation").alias("is_root")]
-    return start_on_new_spans(bronze, columns, run.part("alerts"), update)
+    copies = on_time_copies(bronze, "trace_id", is_kind("conversation").alias("is_root")).select(
+        F.concat_ws(" ", F.unix_micros("start_ts"), "event_id").alias("span"),
+        day_of("copy.arrival_hour").alias("utc_day"),
+        "copy",
+    )
+    return start_on_traces(copies, F.min, run, update)
 
 
 def start_answer_scoring(
     bronze: DataFrame, scorer: Scorer, scores: str, alerts: str, run: Run, threshold: float = 0.5
 ) -> StreamingQuery:
-    """Score each answer once as it arrives, even if only a correction of its span brings it.
+    """Score each answer once as it arrives, however late or oddly dated, and again if a correction rewords it.
 
-    Those that reach `threshold` also go to `alerts`.
+    Those that reach `threshold` also go to `alerts`. No answer is too late, so the state keeps each one's
+    event id and hash for good.
     """
 
     def deliver(batch: Batch) -> None:
         with Scratch(batch.rows.sparkSession) as scratch:
-            scored = scratch.keep(
-                scorer(batch.rows).select(*ANSWER_SCORE.names, day_of("arrival_hour").alias("utc_day"))
-            )
+            scored = scratch.keep(scorer(batch.rows).select(*ANSWER_SCORE.names, "utc_day"))
             append_once(scored, scores, batch.name, ["utc_day"])
             append_once(scored.where(F.col("score") >= threshold), alerts, batch.name, ["utc_day"])
 
-    return start_on_new_spans(bronze.where(is_answer()), list(ANSWER_FIELDS), run, deliver)
+    answers = bronze.where(is_well_formed() & is_answer()).select(
+        "event_id",
+        F.xxhash64("output_payload.response_preview").alias("answer_hash"),
+        start_ts(),
+        day_of(arrival_hour()).alias("utc_day"),
+        *ANSWER_FIELDS,
+    )
+    return run.start_stateful(answers.dropDuplicates(["event_id", "answer_hash"]), deliver, "append")

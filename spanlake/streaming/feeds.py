@@ -2,86 +2,130 @@
 
 import math
 import time
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from spanlake.functions.times import arrival_hour
+from spanlake.operators.evaluation import estimated_bytes
+from spanlake.schemas import BRONZE
 from spanlake.sources import files
 from spanlake.sources.scratch import Scratch
 from spanlake.sources.tables import INPUT_SCHEMAS, input_path, read_input
-from spanlake.streaming.runtime import Run
+from spanlake.sources.versions import narrowed, stored_versions, widened
+from spanlake.streaming.runtime import Run, finish
+
+# A job is started on a stream and the keyword `run`. It may consist of several queries.
+Job = Callable[..., StreamingQuery | list[StreamingQuery]]
+
+# A delivery is due once this much input waits, and a batch takes at most this much for each core.
+DELIVERY_BYTES = "spark.spanlake.deliveryBytes"
+_DEFAULT_DELIVERY_BYTES = str(64 * 1024 * 1024)
+
+# By default Spark passes over files that are a week older than the newest.
+_ANY_AGE = "1000000d"
+_POLL_SECONDS = 1.0
 
 # A replayed batch has a task for each core, as far as these bounds on a task's share allow.
 _FEWEST_ROWS_PER_TASK = 2_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 
+def _delivery_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(DELIVERY_BYTES, _DEFAULT_DELIVERY_BYTES))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """The most input that one batch takes. The rest waits for the next."""
+    return _delivery_bytes(spark) * spark.sparkContext.defaultParallelism
+
+
 def follow(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
-    """The Parquet files in `folder` as a stream, oldest first, including those still to come."""
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    """The Parquet files in `folder` as a stream, oldest first: those of any age, and those still to come."""
+    usual = {"maxFileAge": _ANY_AGE, "maxBytesPerTrigger": batch_bytes(spark)}
+    return spark.readStream.schema(schema).options(**usual | options).parquet(folder)
 
 
-def replay(rows: DataFrame, arrival: Column, folder: str, batches: int, rows_per_file: int) -> DataFrame:
-    """Stored rows as a stream of up to `batches` similar batches, cut between times of `arrival`.
+def follow_bronze(spark: SparkSession, bronze: str) -> DataFrame:
+    """What is delivered to Bronze, as a stream. Start it anew after a field has been widened."""
+    return narrowed(follow(spark, bronze, widened(BRONZE, stored_versions(spark, bronze)[-1].span)), BRONZE)
 
-    The rows are copied to `folder` without a shuffle. Those without a time go in the first batch.
-    """
-    spark = rows.sparkSession
-    micros = F.unix_micros(arrival)
-    cuts = rows.agg(F.percentile_approx(micros, [n / batches for n in range(1, batches)], 100 * batches)).first()[0]
-    batch = sum((F.when(micros > cut, 1).otherwise(0) for cut in cuts or ()), F.lit(0))
-    writer = rows.withColumn("batch", batch).write.partitionBy("batch")
-    writer.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files_per_batch = _line_up(spark, [f"{folder}/batch={number}" for number in range(batches)])
-    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return follow(spark, folder, rows.schema, recursiveFileLookup=True, **pace)
-
-
-def _line_up(spark: SparkSession, folders: list[str]) -> int | None:
-    """Make a file stream take one of the `folders` at a time, and return how many files that is.
-
-    It goes by the number and age of files, so every folder is filled up with empty files and dated.
-    None if the store does not let files be dated: then only a single batch keeps the order.
-    """
-    names = {folder: files.data_files(spark, folder) for folder in folders}
-    size = max(1, *map(len, names.values()))
-    for seconds, (folder, present) in enumerate(names.items(), start=int(time.time()) - len(folders)):
-        for name in [*present, *(f"empty-{number}" for number in range(size - len(present)))]:
-            files.touch(spark, f"{folder}/{name}")
-            if not files.set_modified(spark, f"{folder}/{name}", seconds):
-                return None
-    return size
-
-
-def _arrival_time(table: str) -> Column:
-    return {
-        "ingest_requests": F.col("received_at"),
-        "bronze_events": arrival_hour(),
-        "silver_conversations": F.col("processed_at"),
-    }[table]
+
+def follow_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table as a stream, for a job that needs no order. It is read where it lies."""
+    # As a pattern, the path may name a single file as well as a folder.
+    return follow(spark, input_path(data_dir, f"{{{table}}}"), INPUT_SCHEMAS[table])
 
 
-@contextmanager
-def replaying(
-    spark: SparkSession, data_dir: str, table: str, batches: int, without: Sequence[str] = ()
-) -> Iterator[tuple[DataFrame, Run]]:
-    """An input table as a stream in arrival order, and a new `Run` that ends where the table does.
+def deliveries_due(spark: SparkSession, folder: str, run: Run) -> Iterator[None]:
+    """Yield now, and then whenever the run's interval has passed or 64 MB have arrived, whichever comes first.
 
-    Several batches are laid out in scratch space, `without` the columns that the job never reads.
-    A single batch has no order to keep, so it is read where it lies.
+    A run that only catches up has just the first delivery.
     """
-    rows = read_input(spark, data_dir, table).drop(*without)
-    batch_rows = rows.count() / batches
+    seconds = spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(run.interval).intervalMs() / 1000
+    while True:
+        deadline, enough = time.monotonic() + seconds, files.size_of(spark, folder) + _delivery_bytes(spark)
+        yield
+        if run.catch_up:
+            return
+        while time.monotonic() < deadline and files.size_of(spark, folder) < enough:
+            time.sleep(min(_POLL_SECONDS, seconds))
+
+
+def replay_run(rows: DataFrame, batches: int = 1) -> Run:
+    """A new run that ends with its input, and has as many tasks as a batch of these rows calls for."""
+    spark, batch_rows = rows.sparkSession, rows.count() / _batches_for(rows, batches)
     per_core = min(spark.sparkContext.defaultParallelism, batch_rows / _FEWEST_ROWS_PER_TASK)
     tasks = math.ceil(max(1, per_core, batch_rows / _MOST_ROWS_PER_TASK))
-    run = Run(Scratch(spark).root, catch_up=True, partitions=tasks)
-    if batches == 1:
-        # As a pattern, the path may name a single file as well as a folder.
-        yield follow(spark, input_path(data_dir, f"{{{table}}}"), INPUT_SCHEMAS[table]), run
-        return
+    return Run(Scratch(spark).root, catch_up=True, partitions=tasks)
+
+
+def _batches_for(rows: DataFrame, fewest: int) -> int:
+    return max(fewest, math.ceil(estimated_bytes(rows) / batch_bytes(rows.sparkSession)))
+
+
+def replay(
+    rows: DataFrame, arrival: Column, batches: int, job: Job, at_end: Callable[[Run], None] | None = None
+) -> None:
+    """Run a job over stored rows, cut between times of `arrival` into so many similar batches, or more if large.
+
+    The rows are copied to scratch space without a shuffle; those without a time go in the first batch. The
+    batches are released in turn, and for each the job resumes from its checkpoint and catches up.
+    `at_end` can tell the job that its input is over; it is then resumed once more.
+    """
+    spark, run, batches = rows.sparkSession, replay_run(rows, batches), _batches_for(rows, batches)
+    micros, shares = F.unix_micros(arrival), [n / batches for n in range(1, batches + 1)]
+    cuts = sorted(set((rows.agg(F.percentile_approx(micros, shares, 100 * batches)).first()[0] or [])[:-1]))
+    batch = F.size(F.filter(F.lit(cuts).cast("array<long>"), lambda cut: micros > cut))
     with Scratch(spark) as feed:
-        yield replay(rows, _arrival_time(table), feed.path(table), batches, math.ceil(batch_rows / tasks)), run
+        writer = rows.withColumn("batch", batch).write.partitionBy("batch")
+        rows_per_task = math.ceil(rows.count() / batches / run.partitions)
+        writer.option("maxRecordsPerFile", rows_per_task).parquet(feed.path("waiting"))
+        files.touch(spark, feed.path("released/_created"))
+        stream = follow(spark, feed.path("released"), rows.schema, recursiveFileLookup=True, maxBytesPerTrigger=2**62)
+
+        def catch_up() -> None:
+            started = job(stream, run=run)
+            finish(*started if isinstance(started, list) else [started])
+
+        for folder in sorted(files.partition_folders(spark, feed.path("waiting"), 1), key=len):
+            files.move_folder(spark, feed.path(f"waiting/{folder}"), feed.path(f"released/{folder}"))
+            catch_up()
+        if at_end:
+            at_end(run)
+            catch_up()
+
+
+def replay_table(
+    spark: SparkSession, data_dir: str, table: str, batches: int, job: Job, without: Sequence[str] = (), **options
+) -> None:
+    """`replay` an input table in the order of its arrival, `without` the columns that the job never reads."""
+    arrival = {
+        "ingest_requests": F.col("received_at"),
+        "bronze_events": arrival_hour(),
+        "silver_conversations": F.col("processed_at"),
+    }
+    replay(read_input(spark, data_dir, table).drop(*without), arrival[table], batches, job, **options)

@@ -1,20 +1,25 @@
 """Continuous ingestion of requests into Bronze."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spanlake.plans.ingest import FIRST_VERSION, SchemaVersion, land_across_versions
-from spanlake.streaming.runtime import Run
+from spanlake.plans.ingest import land_requests
+from spanlake.schemas import REQUEST
+from spanlake.streaming.feeds import deliveries_due, follow
+from spanlake.streaming.runtime import Run, finish
 
 
-def start_ingest(
-    requests: DataFrame,
-    bronze: str,
-    errors: str,
-    run: Run,
-    versions: Sequence[SchemaVersion] = (FIRST_VERSION,),
-) -> StreamingQuery:
-    """Validate and convert a stream of requests. Each ends once in Bronze or the error folder."""
-    return run.start(requests, lambda batch: land_across_versions(batch.rows, bronze, errors, batch.name, versions))
+def start_ingest(requests: DataFrame, bronze: str, errors: str, run: Run) -> StreamingQuery:
+    """Validate and convert a stream of requests. Each ends once in Bronze or the error folder.
+
+    Every batch looks up the stored schema, so a change takes effect without a restart.
+    """
+    return run.start(requests, lambda batch: land_requests(batch.rows, bronze, errors, batch.name))
+
+
+def ingest_folder(spark: SparkSession, folder: str, bronze: str, errors: str, run: Run) -> None:
+    """Keep landing a folder of requests, every interval or every 64 MB, whichever comes first."""
+    for _ in deliveries_due(spark, folder, run):
+        finish(start_ingest(follow(spark, folder, REQUEST), bronze, errors, replace(run, catch_up=True)))

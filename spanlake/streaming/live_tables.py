@@ -5,50 +5,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spanlake.functions.measures import user_sketch
-from spanlake.functions.times import hours, instant
+from spanlake.functions.times import arrival_hour, day_of, hours, instant
 from spanlake.operators.conversations import assemble, conversation_part
 from spanlake.operators.evaluation import with_column_once
-from spanlake.operators.joins import search
 from spanlake.operators.rollups import measure_hours
-from spanlake.operators.spans import is_well_formed, last_of, latest_copies
-from spanlake.schemas import REPLAY_WINDOW_HOURS
+from spanlake.operators.spans import is_well_formed, tie_break
+from spanlake.schemas import ARRIVAL_COLUMNS, REPLAY_WINDOW_HOURS
 from spanlake.sources import files
-from spanlake.sources.keyed import KeyedTable
-from spanlake.sources.scratch import Scratch
-from spanlake.streaming.runtime import Batch, Run
+from spanlake.sources.keyed import KeyedTable, extent_of
+from spanlake.streaming.runtime import Run
 from spanlake.streaming.spans import start_setting_aside
+from spanlake.streaming.traces import TraceChanges, start_on_traces
 
 
-def revise_silver(batch: Batch, silver: KeyedTable, seen: str) -> int:
-    """Rebuild the conversations that a batch of Bronze rows touches, and return their number.
+def revise_silver(changes: TraceChanges, silver: KeyedTable, began_empty: bool) -> int:
+    """Rebuild the conversations of the touched traces, and return their number.
 
-    No span is too late, so what is needed of each is kept in the narrow table `seen` rather than
-    in streaming state. A repeated batch only adds copies to it, which change nothing. A correction
-    may move an event to another trace or take a root away, so the traces of all its copies are
-    rebuilt, each from all copies of all its events.
+    A correction may take a root away, so a touched trace may also lose its row. If Silver was empty when the
+    stream began, that row lies on the start day of one of the trace's roots, and nothing else is searched.
     """
-    spark = batch.rows.sparkSession
-    trace_id = F.col("content.trace_id")
-    with Scratch(spark, f"{seen}/_work") as scratch:
-        arrived = scratch.keep(latest_copies(batch.rows.where(is_well_formed()), conversation_part()), "arrived")
-        earlier = files.read_parquet(spark, seen, arrived.schema)
-        # The history is searched by its ids alone, so that only the few rows found are moved whole.
-        ids = earlier.select("event_id", trace_id)
-        resent = scratch.keep(search(ids, arrived.select("event_id")))
-        touched = scratch.keep(resent.select("trace_id").union(arrived.select(trace_id)).dropna().distinct())
-        events = search(ids.dropna(), touched).unionByName(resent).select("event_id")
-        concerned = search(earlier, scratch.keep(events))
-
-        rebuilt = assemble(last_of(arrived.unionByName(concerned))).join(touched, "trace_id", "left_semi")
-        written = silver.replace(touched, rebuilt)
-        files.move_data_files(spark, scratch.path("arrived"), seen, depth=0)
-    return written.rows
+    roots = changes.copies.where(F.col("content.root").isNotNull())
+    within = extent_of(roots, instant("content.root.conversation_start")).days if began_empty else None
+    return silver.replace(changes.touched, assemble(changes.current.drop("trace_id")), within).rows
 
 
 def start_silver(bronze: DataFrame, silver: KeyedTable, run: Run) -> StreamingQuery:
-    """After every batch, Silver holds what the batch job would build from all rows so far."""
-    seen = f"{run.checkpoint}/seen"
-    return run.part("silver").start(bronze, lambda batch: {"rebuilt": revise_silver(batch, silver, seen)})
+    """After every batch, Silver holds what the batch job would build from all rows so far. No span is too late."""
+    spark, mark = silver.spark, f"{run.checkpoint}/began_empty"
+    if not files.has_partitions(spark, silver.path):
+        files.touch(spark, mark)
+    began_empty = files.exists(spark, mark)
+    copy = F.struct(
+        instant("ingested_at").alias("ingested_ts"),
+        F.struct(*ARRIVAL_COLUMNS).alias("arrival"),
+        tie_break(),
+        conversation_part().alias("content"),
+        "event_id",
+        "trace_id",
+    )
+    day = F.coalesce(day_of(arrival_hour()), F.date_from_unix_date(F.lit(0)))
+    columns = F.col("event_id").alias("span"), day.alias("utc_day"), copy.alias("copy")
+    copies = bronze.where(is_well_formed()).select(*columns)
+    return start_on_traces(copies, F.max, run, lambda changes: revise_silver(changes, silver, began_empty))
 
 
 def start_gold_hourly(conversations: DataFrame, hourly: KeyedTable, set_aside: str, run: Run) -> list[StreamingQuery]:

@@ -1,34 +1,58 @@
 """The streaming jobs, each run to the end of an input table that is replayed in several batches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.models import hallucination
 from spanlake.plans.ingest import landed_schema
-from spanlake.schemas import ARRIVAL_COLUMNS, STRING, TIMESTAMP, record
+from spanlake.plans.landing import QUARANTINED_LINE, load_landing_files
+from spanlake.schemas import ARRIVAL_COLUMNS, BRONZE, LINE_ORIGIN, STRING, TIMESTAMP, record
 from spanlake.sources.bronze import flat_span_columns, read_bronze
 from spanlake.sources.files import read_parquet
 from spanlake.sources.keyed import KeyedTable
+from spanlake.sources.landing import given_path, restore_files
 from spanlake.sources.scratch import Scratch
 from spanlake.sources.tables import GOLD_HOURLY, SILVER, read_input
 from spanlake.streaming import alerts, live_tables, sessions, spans, totals
-from spanlake.streaming.feeds import replaying
+from spanlake.streaming.feeds import Job, replay_table
 from spanlake.streaming.ingest import start_ingest
-from spanlake.streaming.runtime import finish
 
 BATCHES = 3
 
 _PAYLOADS = ("input_payload", "output_payload")
 
 
+def _replay_bronze(spark: SparkSession, data_dir: str, batches: int, job: Job, **options) -> None:
+    replay_table(spark, data_dir, "bronze_events", batches, job, without=_PAYLOADS, **options)
+
+
+def stream_landing_tail(spark: SparkSession, data_dir: str, loads: int = BATCHES) -> DataFrame:
+    """What became of each line when the clients' files are loaded while they grow, and which load took it.
+
+    The files are replayed in equal shares of their bytes, so most loads meet an unfinished line. That line
+    waits for the next load, and every line is landed or quarantined exactly once.
+    """
+    folder, bronze, quarantine, checkpoint = map(Scratch(spark).path, ("landing", "bronze", "quarantine", "checkpoint"))
+    for load in range(1, loads + 1):
+        restore_files(read_input(spark, data_dir, "landing_lines"), folder, load, loads)
+        load_landing_files(spark, folder, bronze, quarantine, checkpoint)
+    origin = given_path("file_path").alias("file_path"), "position", "load_no"
+    landed = read_bronze(spark, bronze, schema=record(LINE_ORIGIN, BRONZE))
+    quarantined = read_parquet(spark, quarantine, QUARANTINED_LINE).select(*origin, F.lit("quarantined").alias("fate"))
+    rows = landed.select(*origin, F.lit("landed").alias("fate"), "event_id", "trace_id", *ARRIVAL_COLUMNS)
+    return rows.unionByName(quarantined, allowMissingColumns=True)
+
+
 def stream_ingest_to_bronze(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The Bronze rows that the stream of ingest requests leaves.
 
     Each request ends exactly once in Bronze or in the error folder, also across restarts.
     """
     work = Scratch(spark)
-    with replaying(spark, data_dir, "ingest_requests", batches) as (requests, run):
-        finish(start_ingest(requests, work.path("bronze"), work.path("errors"), run))
+    job = partial(start_ingest, bronze=work.path("bronze"), errors=work.path("errors"))
+    replay_table(spark, data_dir, "ingest_requests", batches, job)
     landed = read_bronze(spark, work.path("bronze"), schema=landed_schema())
     return landed.select("request_id", *flat_span_columns(), *ARRIVAL_COLUMNS)
 
@@ -40,8 +64,8 @@ def stream_dedup_spans(spark: SparkSession, data_dir: str, batches: int = BATCHE
     dated in the future are set aside.
     """
     work = Scratch(spark)
-    with replaying(spark, data_dir, "bronze_events", batches) as (bronze, run):
-        finish(*spans.start_dedup(bronze, work.path("emitted"), work.path("set_aside"), run))
+    job = partial(spans.start_dedup, emitted=work.path("emitted"), set_aside=work.path("set_aside"))
+    replay_table(spark, data_dir, "bronze_events", batches, job)
     ids = dict.fromkeys(("event_id", *spans.EMITTED_FIELDS), STRING)
     return read_parquet(spark, work.path("emitted"), record(**ids, start_ts=TIMESTAMP, arrival_hour=TIMESTAMP))
 
@@ -53,10 +77,8 @@ def stream_conversation_assembly(spark: SparkSession, data_dir: str, batches: in
     hour.
     """
     closed = Scratch(spark).path("sessions")
-    with replaying(spark, data_dir, "bronze_events", batches, without=_PAYLOADS) as (bronze, run):
-        finish(sessions.start_sessions(bronze, closed, run))
-        sessions.advance_clock(spark, run)
-        finish(sessions.start_sessions(bronze, closed, run))
+    job = partial(sessions.start_sessions, sessions=closed)
+    _replay_bronze(spark, data_dir, batches, job, at_end=lambda run: sessions.advance_clock(spark, run))
     return read_parquet(spark, closed, sessions.SESSION)
 
 
@@ -67,8 +89,8 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str, batches: int = BATC
     up equal to the batch job.
     """
     silver = KeyedTable.temporary(spark, SILVER)
-    with replaying(spark, data_dir, "bronze_events", batches, without=_PAYLOADS) as (bronze, run):
-        finish(live_tables.start_silver(bronze, silver, run))
+    job = partial(live_tables.start_silver, silver=silver)
+    _replay_bronze(spark, data_dir, batches, job)
     return silver.rows().drop("source_partition")
 
 
@@ -79,8 +101,8 @@ def stream_gold_hourly(spark: SparkSession, data_dir: str, batches: int = BATCHE
     to the batch job.
     """
     hourly = KeyedTable.temporary(spark, GOLD_HOURLY)
-    with replaying(spark, data_dir, "silver_conversations", batches) as (conversations, run):
-        finish(*live_tables.start_gold_hourly(conversations, hourly, Scratch(spark).path("set_aside"), run))
+    job = partial(live_tables.start_gold_hourly, hourly=hourly, set_aside=Scratch(spark).path("set_aside"))
+    replay_table(spark, data_dir, "silver_conversations", batches, job)
     return hourly.rows()
 
 
@@ -90,8 +112,8 @@ def stream_error_alerts(spark: SparkSession, data_dir: str, batches: int = BATCH
     A window begins every five minutes, so a burst of failures is not split in two and missed.
     """
     table = KeyedTable.temporary(spark, alerts.ERROR_ALERTS)
-    with replaying(spark, data_dir, "bronze_events", batches, without=_PAYLOADS) as (bronze, run):
-        finish(alerts.start_error_alerts(bronze, table, run))
+    job = partial(alerts.start_error_alerts, alerts=table)
+    _replay_bronze(spark, data_dir, batches, job)
     return table.rows()
 
 
@@ -101,8 +123,8 @@ def stream_stalled_traces(spark: SparkSession, data_dir: str, batches: int = BAT
     An agent that hangs or crashes sends no error, only nothing more.
     """
     table = KeyedTable.temporary(spark, alerts.STALLED_TRACES)
-    with replaying(spark, data_dir, "bronze_events", batches, without=_PAYLOADS) as (bronze, run):
-        finish(alerts.start_stalled_traces(bronze, table, run))
+    job = partial(alerts.start_stalled_traces, alerts=table)
+    _replay_bronze(spark, data_dir, batches, job)
     return table.rows()
 
 
@@ -112,8 +134,8 @@ def stream_tenant_spend(spark: SparkSession, data_dir: str, batches: int = BATCH
     Calls are priced from the list as they arrive, so a budget can be enforced before the month is over.
     """
     ledger = KeyedTable.temporary(spark, totals.LEDGER)
-    with replaying(spark, data_dir, "bronze_events", batches, without=_PAYLOADS) as (bronze, run):
-        finish(totals.start_tenant_spend(bronze, read_input(spark, data_dir, "model_prices"), ledger, run))
+    job = partial(totals.start_tenant_spend, prices=read_input(spark, data_dir, "model_prices"), ledger=ledger)
+    _replay_bronze(spark, data_dir, batches, job)
     return ledger.rows().drop("last_batch")
 
 
@@ -124,8 +146,8 @@ def stream_batch_reconciliation(spark: SparkSession, data_dir: str, batches: int
     trust.
     """
     work, figures = Scratch(spark), KeyedTable.temporary(spark, totals.LIVE_FIGURES)
-    with replaying(spark, data_dir, "bronze_events", batches, without=_PAYLOADS) as (bronze, run):
-        finish(totals.start_live_figures(bronze, figures, run))
+    job = partial(totals.start_live_figures, figures=figures)
+    _replay_bronze(spark, data_dir, batches, job)
     compared = work.keep(totals.reconcile(figures.rows(), read_input(spark, data_dir, "bronze_events")))
     compared.where(F.col("verdict") != "equal").write.parquet(work.path("repairs"))
     return compared
@@ -144,8 +166,8 @@ def stream_hallucination_scoring(
         stored, reviews = (read_input(spark, data_dir, name) for name in ("bronze_events", "span_reviews"))
         labelled = work.keep(hallucination.labelled_answers(stored, reviews).where(F.col("split") == "train"))
         scorer = hallucination.classifier_scorer(hallucination.train_classifier(labelled, work.path("model")))
-    with replaying(spark, data_dir, "bronze_events", batches) as (bronze, run):
-        finish(alerts.start_answer_scoring(bronze, scorer, work.path("scores"), work.path("alerts"), run))
+    job = partial(alerts.start_answer_scoring, scorer=scorer, scores=work.path("scores"), alerts=work.path("alerts"))
+    replay_table(spark, data_dir, "bronze_events", batches, job)
     scores, raised = (read_parquet(spark, work.path(name), alerts.ANSWER_SCORE) for name in ("scores", "alerts"))
-    key = ["event_id", "start_ts"]
+    key = ["event_id", "answer_hash"]
     return scores.join(raised.select(*key, F.lit(True).alias("alerted")), key, "left").fillna({"alerted": False})

@@ -1,11 +1,12 @@
 """The live span stream: setting untimely spans aside and removing redeliveries.
 
-All jobs here take Bronze rows in order of arrival: by partition hour, then by `ingested_at`. The
-order within a batch does not matter. Whether a span is on time depends only on its own start and
-arrival, never on the watermark, so results do not change with the size of batches.
+All jobs here take Bronze rows in the order of their partition hours. Within an hour any order will do.
+Whether a span is on time depends only on its own start and arrival, never on the watermark, and a span
+is revised if an earlier copy follows in a later batch. So results do not change with the cuts between batches.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spanlake.functions.times import arrival_hour, day_of, hours, instant
 from spanlake.operators.evaluation import with_column_once
-from spanlake.operators.spans import is_well_formed
+from spanlake.operators.spans import is_well_formed, tie_break
 from spanlake.schemas import REPLAY_WINDOW_HOURS
+from spanlake.sources.files import exists
+from spanlake.sources.rewrites import Folders
+from spanlake.sources.scratch import Scratch
 from spanlake.sources.writers import append_once
 from spanlake.streaming.runtime import Batch, Run
 
@@ -24,6 +28,8 @@ LATENESS = f"{REPLAY_WINDOW_HOURS + 1} hours"
 
 EMITTED_FIELDS = ("trace_id", "span_id", "agent_name", "span_kind")
 
+_SPAN_KEY = ["event_id", "start_ts"]
+
 
 def with_timeliness(bronze: DataFrame) -> DataFrame:
     """The well-formed rows with `start_ts`, `arrival_hour` and the `reason`, if any, to set them aside."""
@@ -43,48 +49,81 @@ def on_time_copies(bronze: DataFrame, *columns: Column | str) -> DataFrame:
     """`event_id`, `start_ts` and a `copy` of each on-time row; the least copy is the first."""
     sent = instant("ingested_at")
     never = F.lit(2**63 - 1)
-    copy = F.struct("arrival_hour", F.coalesce(F.unix_micros(sent), never).alias("sent"), *columns)
+    copy = F.struct("arrival_hour", F.coalesce(F.unix_micros(sent), never).alias("sent"), tie_break(), *columns)
     return with_timeliness(bronze).where(F.col("reason").isNull()).select("event_id", "start_ts", copy.alias("copy"))
 
 
 def first_copies(bronze: DataFrame, *columns: Column | str) -> DataFrame:
-    """`event_id`, `start_ts`, `arrival_hour` and `columns` of each span, once, as soon as it arrives.
+    """`event_id`, `start_ts`, `arrival_hour` and `columns` of each span, as soon as its first copy arrives.
 
     For update mode. `dropDuplicates` would keep an arbitrary one of the copies in a batch and
-    shuffle them all; this aggregate keeps the first and combines copies before the shuffle. A span
-    is new if every batch that has seen it is this one, and the watermark forgets it once no copy
+    shuffle them all; this aggregate keeps the first and combines copies before the shuffle. A span comes
+    again, marked `is_revised`, if a later batch brings an earlier copy. The watermark forgets it once no copy
     can be on time any more.
     """
+    batch = F.unix_micros(F.current_timestamp())
     return (
         on_time_copies(bronze, *columns)
-        .withColumn("batch_time", F.current_timestamp())
+        .withColumn("batch", batch)
         .withWatermark("start_ts", LATENESS)
-        .groupBy("event_id", "start_ts")
-        .agg(F.min("copy").alias("copy"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where(F.col("is_new"))
-        .select("event_id", "start_ts", "copy.*")
-        .drop("sent")
+        .groupBy(*_SPAN_KEY)
+        .agg(
+            F.min(F.struct("copy", "batch")).alias("first"),
+            F.max("batch").alias("last_batch"),
+            (F.bit_or("batch") != F.bit_and("batch")).alias("is_revised"),
+        )
+        .where(F.col("first.batch") == F.col("last_batch"))
+        .select(*_SPAN_KEY, "first.copy.*", "is_revised")
+        .drop("sent", "tie_break")
     )
 
 
-def start_on_new_spans(
+def start_on_span_changes(
     bronze: DataFrame, columns: list[Column | str], run: Run, deliver: Callable[[Batch], object]
 ) -> StreamingQuery:
-    """Hand each batch of `first_copies` to `deliver`."""
-    return run.start_stateful(first_copies(bronze, *columns), deliver, "update")
+    """Hand each batch of `first_copies` to `deliver`, with the `weight` 1.
+
+    A revised span also comes as it was before, with the `weight` -1, so that running totals can take it back.
+    Only then is the state read as the batch before left it.
+    """
+
+    def with_retractions(batch: Batch) -> object:
+        spark, revised = batch.rows.sparkSession, batch.rows.where(F.col("is_revised"))
+        added = batch.rows.drop("is_revised").withColumn("weight", F.lit(1))
+        if not batch.number or revised.isEmpty():
+            return deliver(replace(batch, rows=added))
+        state = spark.read.load(run.checkpoint, "statestore", batchId=batch.number - 1)
+        former = state.select("key.*", "value.min.copy.*").join(revised, _SPAN_KEY, "left_semi")
+        with Scratch(spark) as scratch:
+            retracted = scratch.keep(former.withColumn("weight", F.lit(-1)).select(*added.columns))
+            return deliver(replace(batch, rows=added.union(retracted)))
+
+    return run.start_stateful(first_copies(bronze, *columns), with_retractions, "update")
 
 
 def start_dedup(
     bronze: DataFrame, emitted: str, set_aside: str, run: Run, fields: tuple[str, ...] = EMITTED_FIELDS
 ) -> list[StreamingQuery]:
-    """Append the first copy of each on-time span to `emitted`, and untimely rows to `set_aside`."""
+    """Append the first copy of each on-time span to `emitted`, and untimely rows to `set_aside`.
+
+    The rare revised span replaces its row, which rewrites the day that holds it.
+    """
 
     def emit(batch: Batch) -> None:
-        append_once(batch.rows.withColumn("utc_day", day_of("arrival_hour")), emitted, batch.name, ["utc_day"])
+        spans = batch.rows.withColumn("utc_day", day_of("arrival_hour").cast("string"))
+        new, revised = (spans.where(F.col("is_revised") == flag).drop("is_revised") for flag in (False, True))
+        table = Folders(spans.sparkSession, emitted, ["utc_day"], new.schema).recover()
+        append_once(new, emitted, batch.name, ["utc_day"])
+        if not revised.isEmpty():
+            # An on-time copy arrives on the day on which its span starts or the next.
+            days = revised.select(F.explode(F.sequence(day_of("start_ts"), day_of("start_ts") + 1)).alias("utc_day"))
+            folders = [folder for (folder,) in days.select(table.folder).distinct().collect()]
+            folders = [folder for folder in folders if exists(table.spark, f"{emitted}/{folder}")]
+            table.replace(folders, table.read(folders).join(revised, _SPAN_KEY, "left_anti").unionByName(revised))
 
     untimely = with_timeliness(bronze).where(F.col("reason").isNotNull())
     return [
-        start_on_new_spans(bronze, list(fields), run.part("emitted"), emit),
+        run.part("emitted").start_stateful(first_copies(bronze, *fields), emit, "update"),
         start_setting_aside(untimely, set_aside, run),
     ]
 

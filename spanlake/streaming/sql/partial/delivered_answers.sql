@@ -1,4 +1,5 @@
--- The answers that arrive on time, with the human verdict if there is one.
-SELECT DISTINCT event_id, start_ts, label FROM deliveries LEFT JOIN last_verdicts USING (event_id)
+-- Every distinct answer of every event. The human verdict is given only for traces that no model learns from.
+SELECT event_id, any_value(CASE WHEN sha256(trace_id) < '4' THEN label END) AS label
+FROM deliveries LEFT JOIN last_verdicts USING (event_id)
 WHERE well_formed AND span_kind = 'llm_call' AND output_payload.response_preview IS NOT NULL
-    AND start_ts >= arrival_hour - INTERVAL 24 HOUR AND start_ts < arrival_hour + INTERVAL 1 HOUR
+GROUP BY event_id, output_payload.response_preview

@@ -11,9 +11,10 @@ from spanlake.operators.pricing import with_list_cost
 from spanlake.operators.spans import latest_spans, start_ts
 from spanlake.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from spanlake.sources.keyed import KeyedTable, Layout, extent_of
+from spanlake.sources.scratch import Scratch
 from spanlake.sources.tables import HOURLY_KEY
 from spanlake.streaming.runtime import Batch, Run
-from spanlake.streaming.spans import start_on_new_spans
+from spanlake.streaming.spans import start_on_span_changes
 
 LEDGER = Layout(
     record(
@@ -36,6 +37,7 @@ LIVE_FIGURES = Layout(
         roots=LONG,
         errors=LONG,
         tokens=LONG,
+        spans=LONG,
         last_batch=STRING,
     ),
     HOURLY_KEY,
@@ -46,6 +48,24 @@ _FIGURES = ("roots", "errors", "tokens")
 _FIGURE_FIELDS = ["agent_name", "customer_id", "span_kind", "status", "llm_usage.total_tokens"]
 
 
+def weighted(amount: Column) -> Column:
+    """The sum of a whole amount, or the count of a condition, over spans that are added or taken back."""
+    return total(F.col("weight") * amount.cast("long"))
+
+
+def store_totals(table: KeyedTable, totals: DataFrame, count: str, within: Column) -> int:
+    """Upsert running totals, but delete those whose spans have all been taken back.
+
+    A repeated batch takes them back from nothing, so a `count` below 0 means the same.
+    """
+    with Scratch(table.spark) as scratch:
+        is_void = F.col(count) <= 0
+        totals, found = scratch.keep_measured(totals, void=F.count_if(is_void))
+        if not found["void"]:
+            return table.upsert(totals).rows
+        return table.replace(totals.where(is_void).select(*table.layout.key), totals.where(~is_void), within).rows
+
+
 def added_to_stored(additions: DataFrame, table: KeyedTable, within: Column, batch: Batch) -> DataFrame:
     """The new totals of the keys in `additions`, whose other columns are amounts to add.
 
@@ -63,14 +83,14 @@ def added_to_stored(additions: DataFrame, table: KeyedTable, within: Column, bat
 
 
 def _hourly_charges(spans: DataFrame, prices: DataFrame) -> DataFrame:
-    calls = spans.where(F.col("usage").isNotNull()).select(*LEDGER.key, "usage.*")
+    calls = spans.where(F.col("usage").isNotNull()).select(*LEDGER.key, "weight", "usage.*")
     return (
         with_list_cost(calls, prices)
         .groupBy(*LEDGER.key)
         .agg(
-            F.count("*").alias("calls"),
-            F.count_if(~F.col("priced")).alias("unpriced_calls"),
-            F.sum("list_cost_usd").alias("cost_usd"),
+            F.sum("weight").alias("calls"),
+            weighted(~F.col("priced")).alias("unpriced_calls"),
+            F.sum(F.col("weight") * F.col("list_cost_usd")).alias("cost_usd"),
         )
     )
 
@@ -94,24 +114,26 @@ def charge(batch: Batch, prices: DataFrame, ledger: KeyedTable) -> int:
     balances = (
         replace_rows(stored.where(~is_settled), charged, LEDGER.key)
         .unionByName(openings, allowMissingColumns=True)
+        .withColumn("cost_usd", F.when(F.col("calls") <= 0, 0.0).otherwise(F.col("cost_usd")))
         .withColumn("month_to_date_usd", F.sum("cost_usd").over(so_far))
         .withColumn("has_changed", F.max(F.col("last_batch") == batch.name).over(so_far))
     )
-    return ledger.upsert(balances.where(F.col("has_changed"))).rows
+    return store_totals(ledger, balances.where(F.col("has_changed")), "calls", F.col("utc_day") >= day_of(first_hour))
 
 
 def start_tenant_spend(bronze: DataFrame, prices: DataFrame, ledger: KeyedTable, run: Run) -> StreamingQuery:
     """Price each LLM call once, from the list, and keep each tenant's hourly and monthly spend."""
     columns = ["customer_id", F.when(is_metered_call(), F.col("llm_usage")).alias("usage")]
-    return start_on_new_spans(bronze, columns, run, lambda batch: charge(batch, prices, ledger))
+    return start_on_span_changes(bronze, columns, run, lambda batch: charge(batch, prices, ledger))
 
 
 def _hourly_figures(spans: DataFrame) -> DataFrame:
     is_root = is_kind("conversation")
     return spans.groupBy("agent_name", "customer_id", hour_of("start_ts").alias("hour_bucket")).agg(
-        F.count_if(is_root).alias("roots"),
-        F.count_if(is_root & is_error("status")).alias("errors"),
-        total(F.when(is_kind("llm_call"), F.col("total_tokens"))).alias("tokens"),
+        weighted(is_root).alias("roots"),
+        weighted(is_root & is_error("status")).alias("errors"),
+        weighted(F.when(is_kind("llm_call"), F.col("total_tokens"))).alias("tokens"),
+        F.sum("weight").alias("spans"),
     )
 
 
@@ -120,16 +142,18 @@ def start_live_figures(bronze: DataFrame, figures: KeyedTable, run: Run) -> Stre
 
     def add(batch: Batch) -> int:
         within = extent_of(batch.rows, "start_ts").hours
-        return figures.upsert(added_to_stored(_hourly_figures(batch.rows), figures, within, batch)).rows
+        totals = added_to_stored(_hourly_figures(batch.rows), figures, within, batch)
+        return store_totals(figures, totals, "spans", within)
 
-    return start_on_new_spans(bronze, _FIGURE_FIELDS, run, add)
+    return start_on_span_changes(bronze, _FIGURE_FIELDS, run, add)
 
 
 def reconcile(live_figures: DataFrame, bronze: DataFrame) -> DataFrame:
     """The live figures beside the batch path's, which also knows late spans and corrections."""
     spans = latest_spans(bronze, *_FIGURE_FIELDS, start_ts()).where(F.col("start_ts").isNotNull())
     stream = live_figures.select(*HOURLY_KEY, F.struct(*_FIGURES).alias("stream"))
-    batch = _hourly_figures(spans).select(*HOURLY_KEY, F.struct(*_FIGURES).alias("batch"))
+    settled = _hourly_figures(spans.withColumn("weight", F.lit(1)))
+    batch = settled.select(*HOURLY_KEY, F.struct(*_FIGURES).alias("batch"))
     verdict = (
         F.when(F.col("stream").isNull(), "batch_only")
         .when(F.col("batch").isNull(), "stream_only")

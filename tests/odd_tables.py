@@ -33,7 +33,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
     spans = [row for trace in range(70) for row in _trace(random, f"trace-{trace}")]
     bronze = spans[60:] + _copies(random, spans[60:])
-    return {
+    tables = {
         "bronze_events": bronze,
         "silver_conversations": [_conversation(random, f"trace-{number}") for number in range(55, 500)],
         "ingest_requests": _requests(random, spans[:120]),
@@ -48,6 +48,26 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             for model, price in {"small": 0.25, "large": 3.0, "free": 0.0, "unused": 1.0}.items()
         ],
     }
+    return tables | _audited(random, tables["silver_conversations"])
+
+
+def _audited(random: Random, conversations: list[dict]) -> dict[str, list[dict]]:
+    """A Silver table, and Gold rows that were each made from a single conversation: right only for lone ones."""
+    hourly = []
+    for row in random.choices(conversations, k=300):
+        hour = (row["processed_at"] - timedelta(hours=1)).replace(minute=0, microsecond=0)
+        errors, users = int(row["conversation_status"] == "error"), int(row["user_id_hashed"] is not None)
+        latencies = ("latency_p50_ms", "latency_p95_ms", "latency_p99_ms", "latency_p95_ms_day")
+        measures = dict.fromkeys(latencies, row["conversation_duration_ms"]) | {
+            "conversations": 1,
+            "error_count": errors,
+            "error_rate_pct": 100 * errors + random.choice([0, 0, 0.01, 0.02]),
+            "unique_users": users,
+            "unique_users_sum_of_hourly": users,
+            "avg_llm_calls_per_conversation": row["llm_call_count"],
+        }
+        hourly.append(row | measures | {"hour_bucket": hour, "day_bucket": hour.date()})
+    return {"audit_silver": conversations, "audit_gold_hourly": hourly, "audit_gold_daily": hourly[:150]}
 
 
 def _spelled(random: Random, time: datetime) -> str:

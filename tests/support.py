@@ -125,6 +125,19 @@ def data_files(table: str) -> list[str]:
     return sorted(str(path) for path in paths if not path.parts[0].startswith(("_", ".")))
 
 
+def spoil(table: str, part_of_path: str) -> None:
+    """Corrupt on purpose the files of a table whose path has this part, so that a job fails if it opens one."""
+    names = [name for name in data_files(table) if part_of_path in name]
+    assert names
+    for name in names:
+        Path(table, name).write_text("not Parquet")
+
+
+def anywhere_below(folder: str) -> str:
+    """All rows of all Parquet files below a folder as text, also of the hidden and staged ones."""
+    return repr([pq.ParquetFile(path).read().to_pylist() for path in Path(folder).rglob("part-*.parquet")])
+
+
 @contextmanager
 def stopping_at(owner: object, name: str, call: int = 1, finish_call: bool = False) -> Iterator[None]:
     """Expect the job in the block to stop at the `call`-th call of a function, before or after its work."""

@@ -2,6 +2,7 @@
 
 import base64
 import json
+import os
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -9,11 +10,14 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
-from spanlake.plans import compaction, drift, exports, ingest, landing, quarantine, retention
-from spanlake.schemas import ARRIVAL_COLUMNS, INT, REQUEST, STRING
+from spanlake.plans import compaction, drift, exports, ingest, landing, quarantine, redrive, retention
+from spanlake.schemas import ARRIVAL_COLUMNS, DOUBLE, INT, REQUEST, STRING
 from spanlake.sources import files, writers
-from spanlake.sources.bronze import Hours, append_bronze, read_bronze, zero_padded
+from spanlake.sources import landing as landing_files
+from spanlake.sources.bronze import Hours, append_bronze, read_bronze, read_tiers, zero_padded
 from spanlake.sources.pending import Note, UnfinishedChangeError
+from spanlake.sources.rewrites import Folders
+from spanlake.sources.versions import change_schema
 from tests.support import (
     NOON,
     after,
@@ -77,12 +81,12 @@ def test_a_delivery_that_stops_is_repeated_without_loss_or_repeats(spark, lake,
 
 
 def test_a_schema_change_leaves_old_files_alone(spark, lake):
-    newer = ingest.FIRST_VERSION.adding({"region": STRING, "llm_usage.cached": INT}, since=after(minutes=30))
+    newer = change_schema(spark, lake.bronze, {"region": STRING, "llm_usage.cached": INT}, since=after(minutes=30))
     extended = body(span("e"), region="west", llm_usage={"cached": 4})
 
     def land(name: str, minutes: int) -> None:
         requests = frame(spark, [request(name, extended, after(minutes=minutes))], REQUEST)
-        ingest.land_across_versions(requests, lake.bronze, lake.errors, name, [ingest.FIRST_VERSION, newer])
+        ingest.land_requests(requests, lake.bronze, lake.errors, name)
 
     land("early", 29)
     (old_file,) = data_files(lake.bronze)
@@ -93,7 +97,7 @@ def test_a_schema_change_leaves_old_files_alone(spark, lake):
     stored = read_bronze(spark, lake.bronze, schema=ingest.landed_schema(newer.span))
     assert values(stored, "schema_version", "region", "llm_usage.cached") == [(1, None, None), (2, "west", 4)]
     with pytest.raises(ValueError, match="exists"):
-        newer.adding({"llm_usage.model": INT}, after(1))
+        newer.changing({"llm_usage.model": INT}, after(1))
 
 
 def test_replay_appends_each_missing_event_once(spark, lake):
@@ -115,7 +119,8 @@ def test_loading_files_again_adds_only_new_ones(spark, lake, tmp_path):
         path.write_text("\n".join(lines))
 
     def load() -> list:
-        landing.load_landing_files(spark, f"{tmp_path}/landing", lake.bronze, lake.errors, f"{tmp_path}/checkpoint")
+        locations = f"{tmp_path}/landing", lake.bronze, lake.errors, f"{tmp_path}/checkpoint"
+        landing.load_landing_files(spark, *locations, finished=True)
         return values(read_bronze(spark, lake.bronze), "event_id", "month", "hour")
 
     write("a/year=2026/month=06/day=01/hour=07/events-00.jsonl", GOOD[:-5], "  ", GOOD + "\r", '{"duration_ms": []}')
@@ -132,6 +137,47 @@ def test_loading_files_again_adds_only_new_ones(spark, lake, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("stretch_bytes", [100, 1 << 20])
+def test_lines_appended_to_a_file_of_any_age_arrive_once(spark, lake, tmp_path, monkeypatch, stretch_bytes):
+    monkeypatch.setattr(landing_files, "_STRETCH_BYTES", stretch_bytes)
+    path = tmp_path / "a landing/50%+ü [1]/year=2026/month=06/day=01/hour=07/events-00.jsonl"
+    path.parent.mkdir(parents=True)
+    content = "".join(f"{line}\n" for line in (body(span("a")), "", "é", body(span("b")), body(span("c")))).encode()
+
+    def load(written: int) -> dict:
+        path.write_bytes(content[:written])
+        os.utime(path, (0, 0))
+        return landing.load_landing_files(spark, f"{tmp_path}/a landing", lake.bronze, lake.errors, f"{tmp_path}/loads")
+
+    assert load(content.index("é".encode()) + 1) == {"loaded": 1}
+    with stopping_at(landing, "append_once"):
+        load(len(content) - 1)
+    assert load(len(content)) == {"loaded": 2, "invalid_json": 1}
+    assert load(len(content)) == {}
+    landed = values(spark.read.parquet(lake.bronze), "event_id", "position", "load_no")
+    assert landed == [("a", 1, 1), ("b", 4, 2), ("c", 5, 3)]
+    assert values(spark.read.parquet(lake.errors), "line_text", "position") == [("é", 3)]
+
+
+@pytest.mark.parametrize(
+    "stop", [(files, "move_data_files"), (Folders, "replace"), (writers, "write_empty_partitions")]
+)
+def test_a_redrive_that_stops_moves_each_request_once(spark, lake, stop):
+    fractional = request("fractional", body(span("fractional"), duration_ms=1.5), after(24))
+    endless = request("endless", fractional["body"].replace("1.5", "1e999"))
+    ingest.land_requests(frame(spark, [*REQUESTS, fractional, endless], REQUEST), lake.bronze, lake.errors, "all")
+    change_schema(spark, lake.bronze, {"duration_ms": DOUBLE})
+    earlier = set(data_files(lake.bronze))
+
+    with stopping_at(*stop):
+        redrive.redrive(spark, lake.bronze, lake.errors)
+    redrive.redrive(spark, lake.bronze, lake.errors)
+    assert earlier < set(data_files(lake.bronze))
+    landed = values(read_bronze(spark, lake.bronze), "event_id", "day")
+    assert landed == [("fractional", 21), ("good", 20), ("good", 21)]
+    assert values(spark.read.parquet(lake.errors), "body") == sorted(row["body"] for row in [*REQUESTS[2:], endless])
+
+
 def test_drift_takes_the_last_value_of_a_repeated_key_and_is_logged(spark, lake):
     unusual = GOOD[:-1] + ', "tags": 1, "tags": ["a"], "duration_ms": 1.0, "serial": 123456789012345678901234567890}'
     findings = drift.log_drift(frame(spark, [request("r", unusual)], REQUEST), lake.path("log"))
@@ -154,18 +200,36 @@ def test_quarantine_and_valid_rows_make_up_the_input(spark, lake):
     assert_same_rows(records(valid.union(invalid).drop("violations")), records(frame(spark, rows)))
 
 
-def test_a_sweep_moves_cold_days_and_hands_over_expired_ones(spark, lake):
+@pytest.mark.parametrize("renames_folders", [True, False])
+def test_a_sweep_keeps_cold_days_readable_and_moves_expired_ones_out(spark, lake, monkeypatch, renames_folders):
+    if not renames_folders:
+        monkeypatch.setattr(files, "_RENAMING_SCHEMES", ())
     append_bronze(frame(spark, [span(str(age), start=after(-24 * age)) for age in (-1, 29, 30, 364, 365)]), lake.bronze)
-    cold, expired = lake.path("cold"), []
-
-    for _ in range(2):
-        retention.sweep(spark, lake.bronze, cold, NOON.date(), expired.append)
-        assert values(read_bronze(spark, lake.bronze), "event_id") == ["-1", "29", "365"]
-        assert values(read_bronze(spark, cold), "event_id") == ["30", "364"]
-    assert set(expired) == {f"{lake.bronze}/year=2025/month=05/day=20"}
 
-    retention.sweep(spark, lake.bronze, cold, date(2026, 5, 21), expired.append)
-    assert f"{cold}/year=2025/month=05/day=21" in expired
+    def sweep(as_of: date) -> list:
+        retention.sweep(spark, lake.bronze, lake.cold, lake.path("expired"), as_of)
+        stores = *read_tiers(spark, lake.bronze).values(), read_bronze(spark, lake.path("expired"))
+        return [values(rows, "event_id") for rows in stores]
+
+    assert sweep(NOON.date()) == sweep(NOON.date()) == [["-1", "29"], ["30", "364"], ["365"]]
+    assert sweep(date(2026, 5, 21)) == [["-1"], ["29", "30"], ["364", "365"]]
+    assert values(read_bronze(spark, lake.bronze, Hours(after(-24 * 29), after(24))), "event_id") == ["-1", "29"]
+    assert ingest.replay_requests(frame(spark, [request("r", body(span("30")))], REQUEST), lake.bronze)["appended"] == 0
+    with pytest.raises(ValueError, match="cold tier"):
+        retention.sweep(spark, lake.bronze, lake.path("elsewhere"), lake.path("expired"), NOON.date())
+
+
+def test_compaction_writes_back_to_the_folders_it_read_and_opens_no_others(spark, lake):
+    rows = [span("a"), span("b"), span("other hour", start=after(1)), span("other day", start=after(48))]
+    for row in rows:
+        frame(spark, [row]).write.parquet(lake.bronze, mode="append", partitionBy=list(ARRIVAL_COLUMNS))
+    for name in data_files(lake.bronze)[2:]:
+        Path(lake.bronze, name).write_text("not Parquet, so opening this file would fail")
+
+    assert compaction.compact_bronze(spark, lake.bronze, Hours(NOON, NOON)) == {"hours": 1, "rows": 2}
+    assert compaction.compact_bronze(spark, lake.bronze, Hours(after(5), after(5))) == {"hours": 0, "rows": 0}
+    assert folders(lake.bronze)[:-2] == ["year=2026/month=5/day=20/hour=12"]
+    assert values(read_bronze(spark, lake.bronze, Hours(NOON, NOON)), "event_id") == ["a", "b"]
 
 
 @pytest.fixture

@@ -49,8 +49,40 @@ def test_from_requests_to_reports_erasure_and_retention(spark, lake, tmp_path, s
     spanlake("erase", "--requests", f"{tmp_path}/erasures")
     assert values(lake.daily.read(), "conversations") == [1]
     assert json.loads(spanlake("compact")) == {"hours": 0, "rows": 0}
-    swept = spanlake("retention", "--cold", f"{tmp_path}/cold", "--as-of", "2026-07-01")
-    assert json.loads(swept) == {"events": {"cold": 3}, "expired": []}
+    assert json.loads(spanlake("audit", "--to", f"{tmp_path}/findings")) == {}
+    expired = "--expired", f"{tmp_path}/expired"
+    swept = spanlake("retention", "--cold", f"{tmp_path}/cold", *expired, "--as-of", "2026-07-01")
+    assert json.loads(swept) == {"events": {"cold": 3}}
+    spanlake("erase", "--requests", f"{tmp_path}/erasures", "--from-bronze")
+    assert "|2 " in spanlake("sql", "SELECT count(*) FROM bronze_events")
+    backfilled = json.loads(spanlake("silver", "--hour", "2026-05-20T12"))
+    assert (backfilled["loaded_hot"], backfilled["loaded_cold"], backfilled["stored"]) == (0, 1, 1)
+    spanlake("retention", *expired, "--as-of", "2027-07-01")
+    assert not data_files(lake.bronze) and not data_files(lake.cold)
+    assert spark.read.parquet(expired[1]).count() == 2
+
+
+def test_a_stored_schema_change_reaches_ingest_files_redrive_and_sql(spark, lake, tmp_path, spanlake):
+    def ingest(name: str, **fields) -> None:
+        sent = frame(spark, [request(name, body(root(name), region="west", **fields))], REQUEST)
+        sent.write.mode("append").parquet(f"{tmp_path}/requests")
+        spanlake("ingest", "--requests", f"{tmp_path}/requests", "--checkpoint", f"{tmp_path}/ingest", "--catch-up")
+
+    ingest("a", duration_ms=1)
+    ingest("b", duration_ms=2.5)
+    assert json.loads(spanlake("schema", "duration_ms=double", "region=string"))["version"] == 2
+    ingest("c", duration_ms=1e12)
+    (hour := tmp_path / "files/year=2026/month=05/day=20/hour=12").mkdir(parents=True)
+    (hour / "events-00.jsonl").write_text(body(root("d"), region="east") + "\n")
+    spanlake("tail", "--files", f"{tmp_path}/files", "--checkpoint", f"{tmp_path}/tail", "--catch-up")
+    assert [json.loads(spanlake("redrive")) for _ in range(2)] == [{"redriven": 1}, {"redriven": 0}]
+    assert json.loads(spanlake("compact")) == {"hours": 1, "rows": 4}
+
+    spanlake("sql", "SELECT trace_id, duration_ms, region FROM bronze_events", "--output", f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    assert values(rows, *rows.columns) == [("a", 1, None), ("b", 2.5, "west"), ("c", 1e12, "west"), ("d", None, "east")]
+    spanlake("silver")
+    assert values(lake.silver.read(), "conversation_duration_ms") == [None, None, 1, 3]
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

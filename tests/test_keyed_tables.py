@@ -6,11 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from spanlake.schemas import CONVERSATION, HOURLY_METRICS, STRING, record
-from spanlake.sources import writers
+from spanlake.sources import key_index, writers
 from spanlake.sources.keyed import KeyedTable, RepeatedKeyError
 from spanlake.sources.pending import Note, UnfinishedChangeError
 from spanlake.sources.tables import SILVER
-from tests.support import NOON, after, conversation, data_files, frame, stopping_at, values
+from tests.support import NOON, after, conversation, data_files, frame, spoil, stopping_at, values
 
 
 @pytest.fixture
@@ -69,6 +69,18 @@ def test_a_bounded_search_finds_near_versions_without_reading_far_days(spark, si
     assert values(silver.read().where("utc_day > '2026-05-20'"), "trace_id", "utc_hour") == [("c", after(48))]
 
 
+@pytest.mark.parametrize("listed_keys", [0, 200])
+def test_an_upsert_opens_no_partition_that_it_does_not_change(silver, rows, monkeypatch, listed_keys):
+    monkeypatch.setattr(key_index, "_LISTED_KEYS", listed_keys)
+    monkeypatch.setattr(key_index, "_BROADCAST_KEYS", 1)
+    spoil(silver.path, "2026-05-20")
+
+    for hours in (2400, 48):
+        written = silver.upsert(rows(conversation("c", after(hours)), conversation("d", after(hours))))
+        assert written.count_stored() == 4
+    assert values(silver.read().where("utc_day > '2026-05-20'"), "utc_hour") == [after(48)] * 2
+
+
 def test_a_null_key_matches_a_null_key_but_not_empty_text(spark, lake):
     group = {"agent_name": "helper", "hour_bucket": NOON}
     for tenant, count in [(None, 1), ("", 2), (None, 3)]:

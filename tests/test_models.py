@@ -123,7 +123,12 @@ def test_no_number_of_step_names_crowds_out_a_rare_model(spark, tmp_path):
 
 def test_with_thousands_of_reviews_the_classifier_converges_and_ranks_well(spark, sample_dir, monkeypatch):
     summaries, store = [], linear._stored
-    monkeypatch.setattr(linear, "_stored", lambda model, path: summaries.append(model.stages[-1].summary) or store(model, path))
+
+    def note_summary(model, path):
+        summaries.append(model.stages[-1].summary)
+        return store(model, path)
+
+    monkeypatch.setattr(linear, "_stored", note_summary)
     held_out = hallucination_classifier(spark, sample_dir.replace("sf0.01", "sf0.1")).where("split = 'test'")
 
     *_, before_last, last = summaries[0].objectiveHistory

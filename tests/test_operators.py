@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from spanlake.operators.chains import follow_links, shortest_hops, totals_below
 from spanlake.operators.intervals import covered_length, last_finishing_chain, peak_overlap
-from spanlake.operators.joins import SIEVE_FROM_BYTES, search, sieve
 from spanlake.operators.ordered import with_preceding
 from spanlake.operators.percentiles import exact_percentiles
 from spanlake.operators.skew import HOT_KEY_ROWS, hot_keys, look_up
@@ -138,15 +137,6 @@ def test_a_lookup_spreads_a_hot_key_over_tasks_and_loses_no_row(spark, small_gro
         assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 1500
 
 
-def test_a_sieve_keeps_every_match_and_few_other_rows(spark):
-    key = F.when(F.col("id") > 0, F.hex("id")).alias("key")
-    rows, keys = spark.range(200_000).select("id", key), spark.range(0, 200_000, 20).select(key)
-    assert sieve(rows, keys) is rows
-    with settings(spark, {SIEVE_FROM_BYTES: "0"}):
-        assert sieve(rows, keys).count() < 10_100
-        assert values(search(rows, keys), "id") == list(range(0, 200_000, 20))
-
-
 @pytest.fixture
 def intervals() -> list[dict]:
     """Intervals on a grid of twenty seconds around the epoch, half of them under one parent."""

@@ -8,8 +8,9 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from spanlake.crosscheck import statement
 from spanlake.schemas import SPAN
-from tests.support import assert_same_rows, by_key, only
+from tests.support import assert_same_rows, by_key, only, run_sql, write_tables
 
 pytestmark = pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 
@@ -29,9 +30,6 @@ def test_compaction_leaves_one_file_and_all_rows_per_hour(query, result, sql):
 
 @pytest.mark.parametrize("query", ["apply_span_defaults"])
 def test_defaults_fill_only_nulls(query, result, sql):
-    def counter(name: str) -> str:
-        return f"CASE WHEN llm_usage IS NOT NULL THEN coalesce(llm_usage.{name}, 0) END AS {name}"
-
     expected = sql("filled_defaults")
     ids = ("event_id", "span_id")
     assert_same_rows([{name: row[name] for name in row if name not in ids} for row in result], expected)
@@ -143,3 +141,12 @@ def test_outlier_scores_are_mahalanobis_distances(query, result, sql):
             for trace, score in zip(agent["traces"], scores)
         ]
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("query", ["cold_bronze_backfill"])
+def test_a_backfill_after_a_sweep_builds_what_the_retained_rows_give(query, result, sql, tmp_path):
+    retained = sql("retained_rows")
+    rows = Counter((row["trace_id"], row["is_cold"]) for row in retained)
+    built = run_sql(write_tables(tmp_path, bronze_events=retained), statement("built_conversations"))
+    per_tier = [{"hot_rows": rows[row["trace_id"], False], "cold_rows": rows[row["trace_id"], True]} for row in built]
+    assert_same_rows(result, [row | counts for row, counts in zip(built, per_tier)])

@@ -32,12 +32,12 @@ def test_hallucination_classifier(query, tables, result, sql):
 
 @pytest.mark.parametrize("query", ["stream_hallucination_scoring"])
 def test_live_hallucination_scoring(query, tables, result, sql):
-    answers = sql("timely_answers")
-    scored = by_key(result, "event_id", "start_ts")
-    assert scored.keys() == by_key(answers, "event_id", "start_ts").keys()
+    answers = sql("delivered_answers")
+    assert_same_rows(only(result, "event_id"), only(answers, "event_id"))
     assert all(0 <= row["score"] <= 1 and row["alerted"] == (row["score"] >= 0.5) for row in result)
     if tables == "sample":
-        assert area_under_roc([row | scored[row["event_id"], row["start_ts"]] for row in answers], "score") >= 0.65
+        scored = by_key(result, "event_id")
+        assert area_under_roc([row | scored[row["event_id"]] for row in answers], "score") >= 0.65
 
 
 @pytest.mark.parametrize("query", ["llm_latency_model"])

@@ -26,6 +26,7 @@ from tests.support import (
     request,
     root,
     span,
+    spoil,
     stopping_at,
     text,
     usage,
@@ -112,6 +113,34 @@ def test_an_hourly_range_resumes_after_its_finished_hours(spark, lake):
     assert values(lake.silver.read(), "trace_id", "llm_call_count") == [("t", 1), ("u", None), ("v", None)]
 
 
+def test_gap_hours_and_grown_hours_end_as_in_a_run_from_scratch(spark, lake):
+    def run(*rows: dict) -> int:
+        append_bronze(frame(spark, rows), lake.bronze)
+        return silver.merge_hour_by_hour(lake.bronze, lake.silver, progress=lake.path("progress"))["hours"]
+
+    assert run(root("grows"), root("demoted"), root("resent", **arriving(after(2))), root("demoted", after(2))) == 2
+    assert run(root("in gap", after(1)), root("resent", after(1)), span("call", "resent", start=after(1))) == 1
+    assert run(span("late call", "grows"), span("demoted-root", "demoted", "tool_call", after(2, 30))) == 2
+    assert run() == 0
+    assert values(lake.silver.read(), "trace_id", "source_partition.hour", "llm_call_count") == [
+        ("demoted", 12, None),
+        ("grows", 12, 1),
+        ("in gap", 13, None),
+        ("resent", 14, None),
+    ]
+
+
+def test_an_hour_of_gold_leaves_the_other_months_alone(spark, lake):
+    fill(lake, conversation("april", after(-24 * 30)), conversation("may"))
+    gold.upsert_gold(lake, Hours(NOON, NOON))
+    for table in (lake.silver, lake.hourly, lake.daily):
+        spoil(table.path, "=2026-04-")
+    append_bronze(frame(spark, [root("new")]), lake.bronze)
+
+    assert refresh.refresh_from_bronze(lake, Hours(NOON, NOON))["daily"] == {"built": 1, "stored": 2}
+    assert gold.upsert_gold(lake, Hours(NOON, NOON))["daily"] == {"built": 1, "stored": 2}
+
+
 def test_a_backfill_takes_calls_from_neighbours_but_roots_only_from_its_range(spark, lake):
     append_bronze(frame(spark, SPREAD), lake.bronze)
 

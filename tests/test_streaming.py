@@ -1,6 +1,9 @@
 """The streaming jobs batch by batch: each delivery restarts the job from its checkpoint."""
 
+import os
+import time
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,13 +12,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from spanlake.functions.times import arrival_hour
+from spanlake.models.hallucination import language_model_scorer
 from spanlake.schemas import BRONZE, MODEL_PRICE, REQUEST
+from spanlake.session import settings
 from spanlake.sources import files
 from spanlake.sources.bronze import read_bronze
 from spanlake.sources.keyed import KeyedTable
 from spanlake.sources.tables import INPUT_SCHEMAS
 from spanlake.streaming import alerts, live_tables, sessions, spans, totals
-from spanlake.streaming.feeds import follow, replay
+from spanlake.streaming.feeds import DELIVERY_BYTES, deliveries_due, follow, replay
 from spanlake.streaming.ingest import start_ingest
 from spanlake.streaming.runtime import Run, finish
 from tests.support import (
@@ -25,10 +30,12 @@ from tests.support import (
     arrow,
     body,
     conversation,
+    data_files,
     frame,
     request,
     root,
     span,
+    spoil,
     stopping_at,
     text,
     usage,
@@ -63,17 +70,121 @@ def streaming(spark, tmp_path):
     return lambda start, schema=BRONZE: Job(spark, tmp_path, start, schema)
 
 
-@pytest.mark.parametrize("files_can_be_dated", [True, False])
-def test_a_replay_delivers_whole_hours_in_order(spark, tmp_path, monkeypatch, files_can_be_dated):
-    if not files_can_be_dated:
-        monkeypatch.setattr(files, "set_modified", lambda *_: False)
-    rows = [span(f"e{n}", start=after(hour)) for n, hour in enumerate([2, 0, 1, 0, 2, 0, 1, 0, 2])]
-    batches = []
-    stream = replay(frame(spark, rows), arrival_hour(), f"{tmp_path}/feed", batches=3, rows_per_file=1)
-    run = Run(f"{tmp_path}/checkpoint", catch_up=True)
-    finish(run.start(stream, lambda batch: batches.append(values(batch.rows, "hour"))))
-    hours = [[12] * 4, [13] * 2, [14] * 3]
-    assert batches == (hours if files_can_be_dated else [sum(hours, [])])
+@pytest.mark.parametrize("renames_folders", [True, False])
+def test_a_replay_delivers_whole_hours_in_order_on_any_store(spark, monkeypatch, renames_folders):
+    if not renames_folders:
+        monkeypatch.setattr(files, "_RENAMING_SCHEMES", ())
+    rows, batches = [span(f"e{n}", start=after(hour)) for n, hour in enumerate([2, 0, 1, 0, 2, 0, 1, 0, 2])], []
+
+    def job(stream, run):
+        return run.start(stream, lambda batch: batches.append(values(batch.rows, "hour")))
+
+    replay(frame(spark, rows), arrival_hour(), 3, job)
+    assert batches == [[12] * 4, [13] * 2, [14] * 3]
+
+
+def test_a_backlog_of_any_age_lands_once_in_batches_of_bounded_size(spark, lake, streaming):
+    job = streaming(lambda stream, run: start_ingest(stream, lake.bronze, lake.errors, run), REQUEST)
+    job.deliver(request("new", body(span("new"))))
+    for name in ("old", "older"):
+        pq.write_table(arrow([request(name, body(span(name)))], REQUEST), job.feed / name)
+        os.utime(job.feed / name, (1, 1))
+    with settings(spark, {DELIVERY_BYTES: "1"}):
+        job.resume()
+    job.resume()
+    assert values(read_bronze(spark, lake.bronze), "event_id") == ["new", "old", "older"]
+    assert len(data_files(lake.bronze)) == 3
+
+
+def test_a_delivery_is_due_by_size_or_by_time_whichever_comes_first(spark, tmp_path):
+    with settings(spark, {DELIVERY_BYTES: "10"}):
+        by_size, by_time = (deliveries_due(spark, str(tmp_path), Run("", pace)) for pace in ("20 seconds", "1 second"))
+        began = time.monotonic()
+        next(by_size)
+        (tmp_path / "arrival").write_bytes(bytes(10))
+        for due in (by_size, by_time, by_time):
+            next(due)
+    assert 1 <= time.monotonic() - began < 15
+
+
+@pytest.mark.parametrize("order", [1, -1])
+@pytest.mark.parametrize("name", ["dedup", "errors", "spend", "stalled", "figures"])
+def test_an_hour_may_be_split_over_batches_in_either_order(spark, lake, streaming, name, order):
+    prices = frame(spark, [{"model": "small", "input_usd_per_m": 1e6, "output_usd_per_m": 1e6}], MODEL_PRICE)
+    layouts = {"errors": alerts.ERROR_ALERTS, "spend": totals.LEDGER, "stalled": alerts.STALLED_TRACES}
+    table = lake.table("result", layouts.get(name, totals.LIVE_FIGURES))
+    start, columns, expected = {
+        "dedup": (
+            partial(spans.start_dedup, emitted=table.path, set_aside=lake.errors),
+            ["trace_id"],
+            ["first"] * 3 + ["later"],
+        ),
+        "errors": (partial(alerts.start_error_alerts, alerts=table), ["agent_name", "calls"], [("first", 3)] * 3),
+        "spend": (
+            partial(totals.start_tenant_spend, prices=prices, ledger=table),
+            ["customer_id", "month_to_date_usd"],
+            [("first", 30)],
+        ),
+        "stalled": (
+            partial(alerts.start_stalled_traces, alerts=table),
+            ["trace_id", "spans_by_deadline"],
+            [("first", 3)],
+        ),
+        "figures": (
+            partial(totals.start_live_figures, figures=table),
+            ["agent_name", "tokens"],
+            [("first", 30), ("helper", 0)],
+        ),
+    }[name]
+
+    def copies(owner: str, sent: int) -> list[dict]:
+        fields = {"agent_name": owner, "customer_id": owner, "status": "error", "llm_usage": usage(10 + sent)}
+        return [span(f"e{n}", owner, ingested_at=text(after(seconds=sent)), **fields) for n in range(3)]
+
+    job = streaming(lambda stream, run: start(stream, run=run))
+    one, other = [copies("first", 0), copies("second", 5)][::order]
+    job.deliver(*one)
+    first_write = (spans, "append_once") if name == "dedup" else (KeyedTable, "_change")
+    with stopping_at(*first_write, finish_call=True):
+        job.deliver(*other, root("later", after(3)))
+    job.resume()
+    assert values(spark.read.parquet(table.path), *columns) == expected
+
+
+@pytest.mark.parametrize("name", ["silver", "stalled"])
+def test_a_batch_reads_only_the_days_of_its_own_traces(lake, streaming, name):
+    table = lake.silver if name == "silver" else lake.table("stalled", alerts.STALLED_TRACES)
+    start = live_tables.start_silver if name == "silver" else alerts.start_stalled_traces
+    job = streaming(lambda stream, run: start(stream, table, run))
+    kind = "conversation" if name == "silver" else "llm_call"
+    history = [span(f"old{day}", f"old{day}", kind, after(-24 * day)) for day in range(21, 31)]
+    job.deliver(*history, span("a", "recent", kind, after(-48)), root("clock", after(-24)))
+
+    for folder in (table.path, f"{job.run.checkpoint}/spans", *[f"{job.run.checkpoint}/waiting"] * (name == "stalled")):
+        spoil(folder, "utc_day=2026-04-")
+    job.deliver(span("b", "recent", "llm_call" if name == "silver" else "conversation"))
+    revised = table.read().where("utc_day = '2026-05-18'")
+    column, expected = ("llm_call_count", 1) if name == "silver" else ("resolved_hour", NOON)
+    assert values(revised, column) == [expected]
+
+
+def test_a_language_model_grades_every_answer_of_the_stream_once(spark, lake, streaming):
+    def connect():
+        # Stands in for a language model: the made-up answers are their own grades.
+        return lambda prompts: [prompt.rpartition("\n")[2] for prompt in prompts]
+
+    def answer(event: str, grade: str, **fields) -> dict:
+        return span(event, output_payload={"response_preview": grade}, **fields)
+
+    scorer, scores, raised = language_model_scorer(connect), lake.path("scores"), lake.path("alerts")
+    job = streaming(lambda stream, run: alerts.start_answer_scoring(stream, scorer, scores, raised, run))
+    untimely = answer("future", "0.2", **arriving(after(-48))), answer("untimed", "0.9", start_time="")
+    job.deliver(answer("timely", "0.1"), *untimely)
+    days_later = {"timely": "0.1", "late": "0.3", "future": "0.6"}
+    job.deliver(*(answer(event, grade, **arriving(after(100))) for event, grade in days_later.items()))
+    expected = [("future", 0.2), ("future", 0.6), ("late", 0.3), ("timely", 0.1), ("untimed", 0.9)]
+    assert values(spark.read.parquet(scores), "event_id", "score") == expected
+    assert values(spark.read.parquet(raised), "event_id") == ["future", "untimed"]
 
 
 def test_ingest_repeats_a_stopped_batch_without_repeating_its_rows(spark, lake, streaming):
@@ -188,7 +299,7 @@ def test_a_silent_trace_is_reported_after_its_deadline_and_resolved_by_its_root(
 
     job.deliver(span("a"), root("closed"), span("b", start=after(2)))
     assert values(table.read(), "trace_id") == []
-    with stopping_at(KeyedTable, "upsert", finish_call=True):
+    with stopping_at(KeyedTable, "replace", call=2, finish_call=True):
         job.deliver(span("straggler", "closed", start=after(3)))
     job.resume()
     assert values(table.rows(), *table.rows().columns) == [("t", NOON, 2, None)]

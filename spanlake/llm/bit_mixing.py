@@ -22,7 +22,6 @@ _PSEUDO_COUNT = 0.3
 
 # One set of weights each for the start of a word, its next bytes and its tail, and for each half of a byte.
 _GATE_EDGES = np.array([0, 1, 3, HISTORY + 1], np.uint8)
-_GATES = len(_GATE_EDGES) - 1
 _FIRST_WEIGHTS = np.array([[0.05, 0.1, 0.2, 0.3, 0.35], [0, 0.1, 0.2, 0.2, 0.5], [0, 0.1, 0.3, 0.3, 0.35]], np.float32)
 _LEARNING_RATE = 0.4
 
@@ -104,7 +103,9 @@ class _Mixers:
         self._weights = np.tile(_FIRST_WEIGHTS / _STRETCH_STEPS, (2, texts, 1, 1))
         self._tallies = np.zeros((texts, 2 * _REFINING_STEPS + 1), np.float32)
 
-    def predict_and_learn(self, texts: slice, inputs: np.ndarray, into_word: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    def predict_and_learn(
+        self, texts: slice, inputs: np.ndarray, into_word: np.ndarray, inside: np.ndarray
+    ) -> np.ndarray:
         """The nats of each text's step. `inputs` goes by half of the byte, text, predictor and bit."""
         reached = into_word[:, None] >= _GATE_EDGES[:, None]
         gates = _for_four_bits(reached[:, :-1] & ~reached[:, 1:])

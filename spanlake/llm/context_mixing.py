@@ -121,4 +121,5 @@ def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> It
 
 
 def _predict(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield pa.record_batch({"stripe": [key[0].as_py()], "predictions": [bit_mixing.predictions(_total(batches)).tobytes()]})
+    predictions = bit_mixing.predictions(_total(batches))
+    yield pa.record_batch({"stripe": [key[0].as_py()], "predictions": [predictions.tobytes()]})

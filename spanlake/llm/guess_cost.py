@@ -65,8 +65,8 @@ def cheapest_segments(password: str, words: dict[str, float]) -> list[Segment]:
     repeats = _repeats(password, words)
     for start in range(len(password)):
         brute_force = Segment("brute force", start, start + 1, _CHARACTER_COST)
-        patterns = *_words(password, start, words), *_dates(password, start), *_walks(password, start), *repeats.get(start, ())
-        for segment in (brute_force, *patterns):
+        patterns = *_words(password, start, words), *_dates(password, start), *_walks(password, start)
+        for segment in (brute_force, *patterns, *repeats.get(start, ())):
             if costs[start] + segment.cost < costs[segment.end]:
                 costs[segment.end], last[segment.end] = costs[start] + segment.cost, segment
 

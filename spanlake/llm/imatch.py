@@ -92,7 +92,8 @@ def _in_subset(seed: int) -> Column:
     """`term` under the number of its subset. The trailing zeros of a random draw give the level."""
     draw = F.xxhash64("term", F.lit(seed))
     level = F.least(F.bit_count(F.bitwise_not(draw).bitwiseAND(F.pmod(draw, F.lit(1 << 32)) - 1)), F.lit(_LEVELS - 1))
-    return _numbered(1 + level * _SUBSETS_PER_LEVEL + F.shiftrightunsigned(draw, 32) % _SUBSETS_PER_LEVEL, F.col("term"))
+    subset = 1 + level * _SUBSETS_PER_LEVEL + F.shiftrightunsigned(draw, 32) % _SUBSETS_PER_LEVEL
+    return _numbered(subset, F.col("term"))
 
 
 def _with_signatures(gathered: DataFrame) -> DataFrame:

@@ -107,6 +107,9 @@ def _clutter(elements: list[Element], texts: list[TextBlock]) -> set[Element]:
         if element.tag in ("h1", "main") or element in holds_title:
             holds_title |= {element, element.parent}
 
+    def is_wrapper(element: Element) -> bool:
+        return element in holds_title and 2 * chars[element] > chars[elements[0]]
+
     clutter, headers, in_article = set(), set(), set()
     for element in elements[1:]:
         marks = (_words(element) & _CLUTTER_WORDS) | ({element.tag} & _CLUTTER_TAGS)
@@ -120,7 +123,7 @@ def _clutter(elements: list[Element], texts: list[TextBlock]) -> set[Element]:
         elif marks == {"header"} and element in in_article:
             clutter.add(element)
             headers.add(element)
-        elif marks and not (element in holds_title and "header" not in marks and 2 * chars[element] > chars[elements[0]]):
+        elif marks and ("header" in marks or not is_wrapper(element)):
             clutter.add(element)
     return clutter
 

@@ -19,6 +19,7 @@ from spanlake.sources.scratch import materialize
 
 # The pieces of one length are ranked in slices of about this many, so no length is too common for a task.
 _SLICE_PIECES = 100_000
+_IDENTITY = ("doc_id", "piece", "ids_crc32")
 
 
 def pack(
@@ -42,9 +43,8 @@ def pack(
     placements = np.array(shortest, np.int64).reshape(-1, len(Placement._fields))
     plan = spark.createDataFrame(pa.table(list(placements.T), Placement._fields))
     slices = F.get(F.lit(histogram // _SLICE_PIECES + 1), F.col("length").cast("int"))
-    identity = [F.col(f"row.{name}") for name in ("doc_id", "piece", "ids_crc32")]
-    sliced = pieces.select("length", F.struct("*").alias("row")).withColumn("slice", F.pmod(F.xxhash64(*identity), slices))
-    ranked = over_slices(sliced, ["length"], "slice", identity, sums={"rank": F.lit(1)})
+    sliced = pieces.select("length", F.struct("*").alias("row"), F.pmod(F.xxhash64(*_IDENTITY), slices).alias("slice"))
+    ranked = over_slices(sliced, ["length"], "slice", [f"row.{name}" for name in _IDENTITY], sums={"rank": F.lit(1)})
 
     placed = ranked.join(F.broadcast(plan) if len(placements) <= BROADCAST_ROWS else plan, "length")
     return placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
@@ -58,4 +58,4 @@ def sequences(packed: DataFrame) -> DataFrame:
     """Per `sequence_id` its `ids` and the `boundaries` at which its pieces begin, from packed pieces with ids."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     gathered = packed.groupBy("sequence_id").agg(parts.alias("parts"))
-    return gathered.select("sequence_id", F.flatten("parts.ids").alias("ids"), F.col("parts.offset").alias("boundaries"))
+    return gathered.selectExpr("sequence_id", "flatten(parts.ids) AS ids", "parts.offset AS boundaries")

@@ -59,7 +59,8 @@ def plan_packing(histogram: np.ndarray, groups: int, small_share: float) -> list
 
 def sequences_used(plan: list[Placement]) -> int:
     """How many sequences a plan fills."""
-    return max((part.first_sequence + (part.end_rank - part.first_rank) // part.per_sequence for part in plan), default=0)
+    ends = (part.first_sequence + (part.end_rank - part.first_rank) // part.per_sequence for part in plan)
+    return max(ends, default=0)
 
 
 def linear_groups(histogram: np.ndarray, shortest: int, groups: int) -> list[deque[tuple[int, int]]]:
@@ -154,7 +155,10 @@ class _Packer:
         """Put each remaining piece of this length where it leaves the least room."""
         while left := self._counts[length] - self._placed[length]:
             place = bisect_left(self._runs, (length,))
-            run = self._runs.pop(place) if place < len(self._runs) else self._open(-(-left // (self._capacity // length)))
+            if place < len(self._runs):
+                run = self._runs.pop(place)
+            else:
+                run = self._open(-(-left // (self._capacity // length)))
             each = min(run.free // length, left)
             self._keep(*self._put(run, min(run.sequences, left // each), length, each))
 

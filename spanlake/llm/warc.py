@@ -17,7 +17,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -145,7 +145,8 @@ def _sorted_records(pages: DataFrame, scratch: Scratch, shard_bytes: int, min_sh
     splits = [float("-inf"), *_range_bounds(sizes, shard_bytes, min_shards), float("inf")]
 
     ranges = Bucketizer(splits=splits, inputCol="place", outputCol="range")
-    placed = ranges.transform(records.withColumn("place", F.coalesce(F.col("page_id").cast("double"), F.lit(splits[0]))))
+    place = F.coalesce(F.col("page_id").cast("double"), F.lit(splits[0]))
+    placed = ranges.transform(records.withColumn("place", place))
     sharded = placed.select(*records.columns, F.col("range").cast("int").alias("shard"))
     return sharded.repartitionById(len(splits) - 1, "shard").sortWithinPartitions("page_id", "url", "sha1")
 
@@ -178,7 +179,9 @@ def _write_shard(pages: Iterator[dict], root: str, shard: int, file_bytes: int,
             while record and (not entry["records"] or entry["bytes"] + len(record) <= file_bytes):
                 stream.write(record)
                 checksum.update(record)
-                entry |= {"records": entry["records"] + 1, "bytes": entry["bytes"] + len(record), "last_page_id": page_id}
+                entry["records"] += 1
+                entry["bytes"] += len(record)
+                entry["last_page_id"] = page_id
                 page_id, record = next(records, (None, None))
         storage.move(temporary, f"{base}/{name}")
         yield entry | {"sha256": checksum.hexdigest()}

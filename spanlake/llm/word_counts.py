@@ -39,7 +39,8 @@ def unigram_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     texts every token is the one unknown token, and every score is 0.
     """
     scratch = Scratch(docs.sparkSession)
-    counts, totals = scratch.keep_measured(count_words(training), words=F.zeroifnull(F.sum("count")), distinct=F.count("*"))
+    sizes = {"words": F.zeroifnull(F.sum("count")), "distinct": F.count("*")}
+    counts, totals = scratch.keep_measured(count_words(training), **sizes)
     ends = training.count()
     tokens, distinct = totals["words"] + ends, totals["distinct"] + bool(ends)
 

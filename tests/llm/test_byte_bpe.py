@@ -42,7 +42,8 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark):
     ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     signs = [chr(n) for n in range(sys.maxunicode) if unicodedata.category(chr(n)) not in ("Cs", "Cn", "Co", "Lo")]
-    rows = [*ODD_ROWS, *REPEATED_ROWS, (98, "<|endoftext|>"), (99, "".join(f"a{sign}1 {sign}{sign} " for sign in signs))]
+    all_signs = "".join(f"a{sign}1 {sign}{sign} " for sign in signs)
+    rows = [*ODD_ROWS, *REPEATED_ROWS, (98, "<|endoftext|>"), (99, all_signs)]
     expected = [(doc_id, library.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows]
 
     encoded = byte_bpe.encode(documents(spark, rows), ranks, round_trip=True)

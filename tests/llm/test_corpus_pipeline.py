@@ -11,7 +11,7 @@ from tests.test_lost_executors import lose_executor_data
 pytestmark = needs_tokenizers
 
 CLEAN = [*((number, prose(number)) for number in range(100)), (100, LONG_TEXT[:40_000]), (None, prose(101))]
-LOW_QUALITY = [(200, None), (201, ""), (202, "too short"), (203, "again and " * 60), (204, prose(204).replace(" ", "### "))]
+LOW_QUALITY = list(enumerate([None, "", "too short", "again and " * 60, prose(204).replace(" ", "### ")], start=200))
 TOXIC = [(300 + n, f"{prose(300 + n)} grubnik{'sx'[n % 2]}") for n in range(20)]
 COPIES = [(400, prose(5)), (401, prose(6).replace(" ", "  ")), CLEAN[7], CLEAN[-1]]
 SECRET = (500, f"{prose(500)} pwd=k#7Vq!x2Rz")

@@ -31,7 +31,8 @@ def fingerprint_by_hand(text: str | None, lexicon: set[int]) -> list[int]:
         subset = 1 + min((draw & -draw).bit_length() - 1, 11) * 8 + (draw >> 32) % 8
         subsets[subset].append(numbered(subset, term))
     whole = sorted(term for members in subsets.values() for term in members) or sorted(terms)
-    return [numbered(0, hashed(*whole)), *(numbered(subset, hashed(*sorted(subsets[subset]))) for subset in sorted(subsets))]
+    of_subsets = (numbered(subset, hashed(*sorted(subsets[subset]))) for subset in sorted(subsets))
+    return [numbered(0, hashed(*whole)), *of_subsets]
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,7 @@ def test_the_lexicon_is_the_band_of_inverse_document_frequencies(lexicon):
 def test_fingerprints_agree_with_hashing_by_hand(spark, lexicon):
     rows, terms = ODD_ROWS + REPEATED_ROWS, {row.term for row in lexicon.collect()}
     printed = imatch.fingerprints(documents(spark, rows), lexicon, carried=["term"]).collect()
-    assert in_order(printed) == in_order((doc_id, "clash", fingerprint_by_hand(text, terms)) for doc_id, text in set(rows))
+    assert in_order(printed) == in_order((n, "clash", fingerprint_by_hand(text, terms)) for n, text in set(rows))
 
 
 def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
@@ -57,7 +58,8 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     versions = [words, [*reversed(words), "tpyo"], words[:190] + other[:10], words[:120] + other[:80], other]
     printed = imatch.fingerprints(documents(spark, list(enumerate(map(" ".join, versions)))), lexicon).orderBy("doc_id")
     original = F.array(*(F.lit(signature).cast("long") for signature in printed.first().fingerprint))
-    same, reordered, touched, rewritten, unrelated = (row[0] for row in printed.select(imatch.likeness("fingerprint", original)).collect())
+    likenesses = printed.select(imatch.likeness("fingerprint", original)).collect()
+    same, reordered, touched, rewritten, unrelated = (value for (value,) in likenesses)
     assert 1 == same == reordered > touched > rewritten > unrelated + 0.05
 
 

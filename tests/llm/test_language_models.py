@@ -39,13 +39,15 @@ def test_unigram_scores_agree_with_counting_by_hand(spark, monkeypatch, common_s
         return doc_id, len(tokens), sum(token in counts for token in tokens), total, round(score, 4)
 
     scored = word_counts.unigram_scores(documents(spark, rows), documents(spark, training)).drop("text_hash")
-    assert in_order((*row[:4], round(row[4], 4)) for row in scored.collect()) == in_order(by_hand(*row) for row in set(rows))
+    rounded = ((*counted, round(score, 4)) for *counted, score in scored.collect())
+    assert in_order(rounded) == in_order(by_hand(*row) for row in set(rows))
 
 
 def test_the_table_holds_the_counts_of_all_training_bytes(model):
     counts = np.zeros(len(model.table), np.int64)
     for _, text in [*TRAINING, (None, None)]:
-        stream = np.frombuffer((" " * bit_mixing.HISTORY + " ".join(words_of(text, lower=True)) + "\n").encode(), np.uint8)
+        read = " " * bit_mixing.HISTORY + " ".join(words_of(text, lower=True)) + "\n"
+        stream = np.frombuffer(read.encode(), np.uint8)
         np.add.at(counts, bit_mixing.cells(stream, np.arange(bit_mixing.HISTORY, len(stream)), SLOT_BITS)[0], 1)
     assert np.array_equal(model.table, bit_mixing.predictions(counts))
 

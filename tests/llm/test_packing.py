@@ -76,7 +76,8 @@ def test_a_plan_for_billions_of_pieces_is_small_and_nearly_full():
 def test_packed_sequences_hold_exactly_the_tokens_of_all_rows(spark, monkeypatch, name, by_word):
     monkeypatch.setattr(packing, "_SLICE_PIECES", 50)
     sizes = random.Random(0).choices(range(1, 150), k=200)
-    rows = [*ODD_ROWS, *REPEATED_ROWS, (99, "a<|endoftext|>b"), *((100 + n, prose(n, size)) for n, size in enumerate(sizes))]
+    rows = [*ODD_ROWS, *REPEATED_ROWS, (99, "a<|endoftext|>b")]
+    rows += [(100 + n, prose(n, size)) for n, size in enumerate(sizes)]
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(name)), []
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
@@ -84,7 +85,8 @@ def test_packed_sequences_hold_exactly_the_tokens_of_all_rows(spark, monkeypatch
             part = ids[start : start + 256]
             expected.append((doc_id, piece, start, len(part), zlib.crc32(struct.pack(f"<{len(part)}I", *part)), part))
 
-    packed = packing.pack(cut_into_pieces(documents(spark, rows), tokenizer_file(name), 256, 0, by_word), 256, groups=16)
+    pieces = cut_into_pieces(documents(spark, rows), tokenizer_file(name), 256, 0, by_word)
+    packed = packing.pack(pieces, 256, groups=16)
     placed = packed.collect()
     assert in_order(row[:6] for row in placed) == in_order(expected)
     used = assert_gapless([(row.sequence_id, row.offset, row.length) for row in placed], 256)

@@ -39,7 +39,7 @@ def test_measures_agree_with_counting_by_hand(spark):
     edges += [" ".join(distinct[:75] + distinct[:25]), " ".join(distinct[:74] + distinct[:25])]
     rows = [*ODD_ROWS, *REPEATED_ROWS, *enumerate(edges, start=60)]
     judged = quality.judge_quality(documents(spark, rows), documents(spark, [])).drop("text_hash").collect()
-    assert in_order(row[:7] for row in judged) == in_order((doc_id, *measures_by_hand(text)) for doc_id, text in set(rows))
+    assert in_order(row[:7] for row in judged) == in_order((n, *measures_by_hand(text)) for n, text in set(rows))
     assert all(row.score == 0 and row.kept != row.base_failed for row in judged)
     assert sorted(row.doc_id for row in judged if row.kept and row.doc_id in range(60, 65)) == [62, 63]
 

@@ -61,7 +61,8 @@ def test_documents_are_grouped_as_by_comparing_all_pairs(spark):
     edits = [(200 + n, " ".join([*original[: n * 70], "edited", *original[n * 70 + 1 :]])) for n in range(40)]
     rows = [*ODD_ROWS, *REPEATED_ROWS, *edits, *((300 + n, prose(3).upper()) for n in range(30)), (None, prose(1))]
     prints = {row: fingerprint_by_hand(row[1]) for row in rows}
-    groups = groups_by_hand(prints, (pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= 2))
+    close = ((one, other) for one, other in combinations(prints, 2) if (prints[one] ^ prints[other]).bit_count() <= 2)
+    groups = groups_by_hand(prints, close)
     assert len({prints[row] for row in groups[edits[0]]}) > 3
 
     def first_id(row):

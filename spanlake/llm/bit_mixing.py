@@ -18,12 +18,12 @@ HISTORY = 8
 NIBBLES = 16
 
 _STRETCH_STEPS = 12
-_PSEUDO_COUNT = 0.3
+_PSEUDO_COUNT = 0.125
 
 # One set of weights each for the start of a word, its next bytes and its tail, and for each half of a byte.
 _GATE_EDGES = np.array([0, 1, 3, HISTORY + 1], np.uint8)
 _FIRST_WEIGHTS = np.array([[0.05, 0.1, 0.2, 0.3, 0.35], [0, 0.1, 0.2, 0.2, 0.5], [0, 0.1, 0.3, 0.3, 0.35]], np.float32)
-_LEARNING_RATE = 0.4
+_LEARNING_RATE = 1.0
 
 _REFINING_STEPS = 12
 _REFINING_PRIOR = 1000.0

@@ -33,7 +33,10 @@ _PARTS = HEADINGS | frozenset("address blockquote caption dd dl dt figcaption fi
 
 _SHORTEST_PARAGRAPH = 25
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+# Points for being an `article`, and factors for being named like one and for holding the title.
 _ARTICLE_BONUS = 25
+_NAME_FACTOR = 1.5
+_TITLE_FACTOR = 1.9
 _SIBLING_SHARE = 0.2
 _BLOCK_BYTES = 4 << 20
 
@@ -63,11 +66,12 @@ def main_text(html: str) -> str:
     texts = [block for block in texts if block.element not in clutter]
     chars, linked = _totals(elements, texts)
     density = {element: linked[element] / size for element, size in chars.items() if size}
-    scores = _scores(texts, density)
+    own_points = _paragraph_points(texts)
+    scores = _scores(own_points, density, {block.element.parent for block in texts if block.element.tag == "h1"})
     if not any(scores.values()):
         return ""
     best = _whole_article(max(scores, key=scores.get), chars)
-    kept = {best} | _siblings(best, scores, chars, density, elements)
+    kept = {best} | _siblings(best, own_points, chars, density, texts)
     for element in elements:
         is_link_list = element.tag in ("div", "section", "table", "ul", "ol") and density.get(element, 0) > 0.6
         if element.parent in kept and not is_link_list:
@@ -99,7 +103,7 @@ def _clutter(elements: list[Element], texts: list[TextBlock]) -> set[Element]:
     """The elements that are marked as no part of the article, and all inside them.
 
     A mark does not count on a wrapper, such as a form around the page: an element with the title or the main
-    part, and most of the text. The title in an article's own header is no clutter either.
+    part that has most of the text or is named like an article. Nor are an article's own headings clutter.
     """
     chars, _ = _totals(elements, texts)
     holds_title = set()
@@ -108,12 +112,14 @@ def _clutter(elements: list[Element], texts: list[TextBlock]) -> set[Element]:
             holds_title |= {element, element.parent}
 
     def is_wrapper(element: Element) -> bool:
-        return element in holds_title and 2 * chars[element] > chars[elements[0]]
+        return element in holds_title and (_is_named_article(element) or 2 * chars[element] > chars[elements[0]])
 
     clutter, headers, in_article = set(), set(), set()
     for element in elements[1:]:
         marks = (_words(element) & _CLUTTER_WORDS) | ({element.tag} & _CLUTTER_TAGS)
-        if element.tag in _ARTICLE_TAGS or element.parent in in_article:
+        if element.tag in HEADINGS:
+            marks.discard("header")
+        if element.parent in in_article or _is_named_article(element):
             in_article.add(element)
         if element.parent in clutter:
             if element.parent in headers and not marks:
@@ -128,22 +134,31 @@ def _clutter(elements: list[Element], texts: list[TextBlock]) -> set[Element]:
     return clutter
 
 
-def _scores(texts: list[TextBlock], density: dict[Element, float]) -> dict[Element, float]:
-    """The points that each element gets from the paragraphs below it, discounted by its link density."""
+def _paragraph_points(texts: list[TextBlock]) -> Counter:
+    """The points of the paragraphs that each container holds itself. Short ones count only if there are no others."""
     points = Counter()
     for block in [block for block in texts if len(block.text) - block.linked >= _SHORTEST_PARAGRAPH] or texts:
-        earned = 1 + sum(map(block.text.count, ",，、،")) + min(len(block.text) / 100, 3)
-        ancestor = block.element
-        while ancestor.tag in _PARTS:
-            ancestor = ancestor.parent
+        container = block.element
+        while container.tag in _PARTS:
+            container = container.parent
+        points[container] += 1 + sum(map(block.text.count, ",，、،")) + min(len(block.text) / 100, 3)
+    return points
+
+
+def _scores(own_points: Counter, density: dict[Element, float], titled: set[Element]) -> dict[Element, float]:
+    """The points that each element gets from the paragraphs below it, discounted by its link density."""
+    points = Counter()
+    for ancestor, earned in own_points.items():
         for share in _ANCESTOR_SHARES:
             points[ancestor] += earned * share
             if not (ancestor := ancestor.parent):
                 break
-    return {
-        element: (earned + _ARTICLE_BONUS * _is_named_article(element)) * (1 - density[element])
-        for element, earned in points.items()
-    }
+
+    def score(element: Element) -> float:
+        factor = _TITLE_FACTOR if element in titled else _NAME_FACTOR if _is_named_article(element) else 1
+        return (points[element] * factor + _ARTICLE_BONUS * (element.tag == "article")) * (1 - density[element])
+
+    return {element: score(element) for element in points}
 
 
 def _whole_article(best: Element, chars: Counter) -> Element:
@@ -159,21 +174,30 @@ def _whole_article(best: Element, chars: Counter) -> Element:
 
 
 def _siblings(
-    best: Element, scores: dict[Element, float], chars: Counter, density: dict[Element, float], elements: list[Element]
+    best: Element, own_points: Counter, chars: Counter, density: dict[Element, float], texts: list[TextBlock]
 ) -> set[Element]:
-    """The siblings that continue the best element: its likes, its headings, good scorers and plain paragraphs."""
-    least = max(10, _SIBLING_SHARE * max(scores.values()))
+    """The siblings that continue the best element: its likes, its headings, plain paragraphs and good scorers.
+
+    A good scorer holds most of its text in one run of paragraphs, which a list of comments or teasers does not.
+    """
+    least = max(10, _SIBLING_SHARE * max(own_points.values()))
+    good_scorers = set()
+    for container in (element for element, points in own_points.items() if points >= least):
+        ancestor = container
+        while ancestor and 3 * chars[container] > 2 * chars[ancestor]:
+            good_scorers.add(ancestor)
+            ancestor = ancestor.parent
+    sentences = {block.element for block in texts if block.text.endswith((".", "!", "?"))}
 
     def continues(sibling: Element) -> bool:
-        if density.get(sibling, 1) >= 0.25:
-            return False
         if sibling.tag == "h1":
             return True
         is_alike = (sibling.tag, _words(sibling)) == (best.tag, _words(best))
         if best.tag in _ARTICLE_TAGS:
-            return is_alike and scores.get(sibling, 0) - _ARTICLE_BONUS >= least
+            return is_alike and sibling in good_scorers
         if sibling.tag in _PARTS:
-            return sibling.tag in HEADINGS or chars[sibling] > 80
-        return (is_alike and bool(_words(best))) or scores.get(sibling, 0) >= least
+            return sibling.tag in HEADINGS or chars[sibling] > 80 or sibling in sentences
+        return sibling in good_scorers or (is_alike and (best.tag == "section" or sibling.names == best.names != ""))
 
-    return {element for element in elements if element.parent is best.parent and continues(element)}
+    siblings = (element for element in density if element.parent is best.parent)
+    return {sibling for sibling in siblings if density[sibling] < 0.25 and continues(sibling)}

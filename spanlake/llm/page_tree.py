@@ -75,7 +75,7 @@ class _TreeBuilder(HTMLParser):
             self.end_block()
             self._close_implied(tag)
             names = " ".join(["hidden" if hidden else "", *(values.get(name, "") for name in ("id", "class", "role"))])
-            self.elements.append(Element(tag, names, self._open[-1]))
+            self.elements.append(Element(tag, names.strip(), self._open[-1]))
             self._open.append(self.elements[-1])
             self._open_tags[tag] += 1
         elif tag in _UNSEEN or (hidden and tag not in _VOID | {"html", "body"}):

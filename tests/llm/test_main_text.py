@@ -12,6 +12,7 @@ MENU = "".join(f'<li><a href="/{n}">Another page of this site, number {n}</a>' f
 BODY = f"<h1>Title</h1><p>{A}</p><p>Short.</p><p>{B}</p><p>{C}</p>"
 ARTICLE = f"Title\n{A}\nShort.\n{B}\n{C}"
 COMMENTS = f"<article><p>{NOISE}</p><p>{NOISE}</p></article>" * 9
+UNMARKED_COMMENTS = f"<div><b>A reader</b><p>{NOISE}</p></div>" * 9
 
 LAYOUTS = {
     "semantic tags": (
@@ -25,6 +26,12 @@ LAYOUTS = {
     "no hints": f"<div><ul>{MENU}</ul></div><div><div>{BODY}</div></div><div>All rights reserved by the owner.</div>",
     "tables": f"<table><tr><td><ul>{MENU}</ul><td>{BODY}<tr><td>All rights reserved by the owner.</table>",
     "long comments": f'<main><div class="post">{BODY}</div><section id="comments">{COMMENTS}</section></main>',
+    "unmarked comments": f"<div class='c1'>{BODY}</div><div class='c2'>{UNMARKED_COMMENTS}</div>",
+    "marked article": f"<article class='has-comments'>{BODY}</article><div id='comments'>{COMMENTS}</div>",
+    "named headers": (
+        f"<div class='post'><div class='post-header'><h1>Title</h1></div><p>{A}<h2 class='sub-header'>Short.</h2>"
+        f"<p>{B}<p>{C}</div>"
+    ),
     "clutter inside": (
         f"<article><header><h1>Title</h1><p>By someone</p></header><p>{A}</p><div class='ad'>{NOISE}</div>"
         f"<p>Short.<span hidden>no</span><form><p>{NOISE}<button>Go</button></form><p style='display: none'>{NOISE}"

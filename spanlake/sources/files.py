@@ -4,6 +4,7 @@ Nothing here removes anything; only `Scratch` does, and only inside the folder i
 """
 
 import re
+from collections.abc import Iterable
 from contextlib import AbstractContextManager
 from uuid import uuid4
 
@@ -48,6 +49,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """Those of the relative paths that exist below `folder`, sorted."""
+    system, location = hadoop_path(spark, folder)
+    return [name for name in sorted(names) if system.exists(location.suffix(f"/{name}"))]
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it is missing or a file."""
     system, location = hadoop_path(spark, folder)

@@ -35,15 +35,15 @@ class KeyIndex:
         entries = rows.select(F.xxhash64(*self.key).alias("key_hash"), *self.partition.names).hint("rebalance")
         entries.sortWithinPartitions("key_hash").write.options(**_BLOOM_FILTER).parquet(self.path, mode="append")
 
-    def partitions_of(self, keys: DataFrame, count: int) -> DataFrame:
-        """The partition columns of every entry for the `keys`, of which there are at most `count`.
+    def partitions_of(self, keys: DataFrame) -> DataFrame:
+        """The partition columns of every entry for the `keys`, which are counted first.
 
         The index is never shuffled. For few keys Parquet skips nearly all of it. Many are cut into buckets
         by their hash; each bucket is broadcast, and meets only its own range of the sorted files.
         """
         entries = files.read_parquet(self.spark, self.path, record(self.partition, key_hash=LONG))
         hashes, key_hash = keys.select(F.xxhash64(*self.key).alias("key_hash")), F.col("key_hash")
-        if count <= _LISTED_KEYS:
+        if (count := keys.count()) <= _LISTED_KEYS:
             return entries.where(key_hash.isin([value for (value,) in hashes.collect()])).drop("key_hash")
         buckets = -(-count // _BROADCAST_KEYS)
         bounds = [-(2**63) + 2**64 * bucket // buckets for bucket in range(buckets + 1)]

@@ -189,11 +189,9 @@ class KeyedTable:
     def old_versions(self, rows: DataFrame) -> DataFrame:
         """The stored rows that an upsert of `rows` would replace."""
         incoming = self.layout.conform(rows)
-        if self.layout.rows_can_move and self.recover()._has_partitions():
-            stored = self._read_folders(self._row_counts().keys() & self._indexed_folders(incoming, incoming.count()))
-        else:
-            stored = self.recover().read()
-        return rows_matching(stored, incoming.select(*self.layout.key))
+        keys = incoming.select(*self.layout.key)
+        suspects = self._folders_with(keys, None, incoming) if self.recover()._row_counts() else ()
+        return rows_matching(self._read_folders(files.existing(self.spark, self.path, suspects)), keys)
 
     def _change(self, rows: DataFrame, obsolete: list[DataFrame], within: Column | None) -> Written:
         self._check_location()
@@ -205,17 +203,14 @@ class KeyedTable:
             with self._unique(rows) as unique:
                 measures = {"rows": F.count("*"), "folders": F.collect_set(self._folder)}
                 incoming, added = note.keep_measured(unique, "incoming", **measures)
-            touched = set(added["folders"])
-            if self.layout.rows_can_move and added["rows"] and within is None:
-                touched |= counts.keys() & self._indexed_folders(incoming, added["rows"])
-            elif self.layout.rows_can_move and added["rows"]:
-                touched.update(self._folders_with(incoming.select(*self.layout.key), within))
-            for match in obsolete:
-                touched |= counts.keys() & self._folders_with(match, within)
-
-            if touched:
-                remaining = self._read_folders(counts.keys() & touched)
-                for match in (*obsolete, incoming.select(*self.layout.key)):
+            keys = incoming.select(*self.layout.key)
+            searched = [*obsolete, keys] if self.layout.rows_can_move and added["rows"] else obsolete
+            suspects = (folder for match in searched for folder in self._folders_with(match, within, incoming))
+            holding = files.existing(self.spark, self.path, {*added["folders"], *suspects})
+
+            if touched := {*added["folders"], *holding}:
+                remaining = self._read_folders(holding)
+                for match in (*obsolete, keys):
                     remaining = rows_matching(remaining, match, negate=True)
                 staged = incoming.union(note.keep(remaining, "kept"))
                 changed = dict.fromkeys(touched, 0) | self._count_folders(staged)
@@ -256,8 +251,8 @@ class KeyedTable:
         if not all(name.startswith(own) for name in files.names_in(self.spark, self.path)):
             raise ValueError(f"{self.path} is no table partitioned by {self._partition_columns}")
 
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        return files.read_parquet(self.spark, self.path, self.layout.schema, sorted(folders))
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        return files.read_parquet(self.spark, self.path, self.layout.schema, folders)
 
     def _count_folders(self, rows: DataFrame) -> dict[str, int]:
         """The rows by folder. There are at most agents times days folders, whatever the volume."""
@@ -274,9 +269,11 @@ class KeyedTable:
         if not self._has_partitions():
             return {}
         stored = files.read_parquet(self.spark, self.path, self.layout.schema)
+        counts = self._count_folders(stored)
+        if counts and not files.exists(self.spark, f"{self.path}/{min(counts)}"):
+            raise ValueError(f"{self.path} is no table partitioned by {self._partition_columns}")
         if self.layout.rows_can_move:
             self._index.add(stored)
-        counts = self._count_folders(stored)
         self._log_counts(counts, is_complete=True)
         return counts
 
@@ -290,21 +287,17 @@ class KeyedTable:
         entry = json.dumps({"is_complete": is_complete, "counts": counts})
         files.write_text(self.spark, f"{self._counts}/{number:010d}.json", entry)
 
-    def _indexed_folders(self, rows: DataFrame, count: int) -> Iterable[str]:
-        """The folders that may hold the keys of `rows`."""
-        entries = self._index.partitions_of(rows, count)
-        if self.search_days is not None and "utc_day" in rows.columns:
-            days = rows.select(F.unix_date("utc_day")).dropna().distinct().collect()
+    def _folders_with(self, matching: DataFrame, within: Column | None, incoming: DataFrame) -> Iterable[str]:
+        """The folders that may hold `matching` rows. Keys that could be anywhere are looked up in the index."""
+        if within is not None or not self.layout.rows_can_move or tuple(matching.columns) != self.layout.key:
+            return self._count_folders(rows_matching(self.read(within), matching))
+        entries = self._index.partitions_of(matching)
+        if self.search_days is not None:
+            days = incoming.select(F.unix_date("utc_day")).dropna().distinct().collect()
             near = {day + offset for (day,) in days for offset in range(-self.search_days, self.search_days + 1)}
             dates = [F.date_from_unix_date(F.lit(day)) for day in sorted(near)]
-            entries = entries.where(F.col("utc_day").isNull() | F.col("utc_day").isin(dates))
-        return self._count_folders(entries).keys()
-
-    def _folders_with(self, matching: DataFrame, within: Column | None) -> Iterable[str]:
-        """The folders that may hold `matching` rows."""
-        if within is None and self.layout.rows_can_move and tuple(matching.columns) == self.layout.key:
-            return self._indexed_folders(matching, matching.count())
-        return self._count_folders(rows_matching(self.read(within), matching)).keys()
+            entries = entries.where(F.col("utc_day").isNull() | F.col("utc_day").isin(dates)) if dates else entries
+        return self._count_folders(entries)
 
     def _publish(self, note: str) -> None:
         """Overwrite partitions with the content that was staged for them. This can be repeated."""

@@ -34,14 +34,13 @@ IDENTITY_TERMS = (
 
 _LETTERS = r"[\p{L}\p{N}]+"
 _SENTENCE_END = r"[.!?\n]+"
-_STEM_LENGTHS = range(3, 9)
-# Whole words are stems too. A longer one is known by its beginning, which bounds the size of the model.
-_LONGEST_STEM = 40
+# The stems of a word are its beginnings of these lengths, where a space marks its end. The last covers whole words.
+_STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 40)
 # A stem is a candidate if toxic texts hold it this many times as often as others, by a G-test at p < 0.001.
 _MIN_LIFT = 4.0
 _MIN_G = 10.83
-# Every text has the empty stem, whose weight is the intercept.
-_INTERCEPT = ""
+# Every text is given the empty word, whose weight is the intercept.
+INTERCEPT = " "
 
 
 @dataclass(frozen=True)
@@ -57,12 +56,10 @@ class ToxicityModel:
         id and text give one row.
         """
         weights = docs.sparkSession.createDataFrame(list(self.weights.items()), "stem string, weight double")
-        stems = _with_stems(id_and_text(docs, text_hash())).select(
-            "doc_id", "text_hash", F.explode(F.array_append("stems", _INTERCEPT)).alias("stem")
-        )
+        stems = _stem_rows(id_and_text(docs, text_hash()), "doc_id", "text_hash")
         # Decimals add up alike in any order. Each repeat of a row brings its own intercept.
         total = F.sum(F.col("weight").cast("decimal(12, 8)")).cast("double")
-        logit = total / F.count_if(F.col("stem") == _INTERCEPT)
+        logit = total / F.count_if(F.col("stem") == INTERCEPT)
         scored = stems.join(F.broadcast(weights), "stem").groupBy("doc_id", "text_hash")
         return scored.agg((1 / (1 + F.exp(-logit))).alias("score")).withColumn("predicted", F.expr("int(score >= 0.5)"))
 
@@ -90,14 +87,14 @@ def fit_toxicity(
         stems = _telling_stems(examples, max_stems)
         features = F.broadcast(spark.createDataFrame(list(enumerate(stems)), "feature int, stem string"))
 
-        present = _with_stems(examples).select("doc_id", F.explode_outer("stems").alias("stem")).join(features, "stem")
+        present = _stem_rows(examples, "doc_id").join(features, "stem")
         vectors = present.groupBy("doc_id").agg(F.collect_list("feature").alias("features"))
         rows = examples.select("doc_id", "toxic").join(vectors, "doc_id", "left").toArrow().sort_by("doc_id")
         changes = _logit_change_moments(counterfactuals(examples, identity_terms), features) if pairing else {}
 
     penalty = {pair: pairing * rows.num_rows * moment for pair, moment in changes.items()}
     intercept, weights = fit_sparse_logistic(rows["features"], rows["toxic"].to_numpy(), len(stems), penalty)
-    return ToxicityModel({_INTERCEPT: intercept} | {stem: weight for stem, weight in zip(stems, weights) if weight})
+    return ToxicityModel({INTERCEPT: intercept} | {stem: weight for stem, weight in zip(stems, weights) if weight})
 
 
 def counterfactuals(texts: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
@@ -123,21 +120,26 @@ def counterfactuals(texts: DataFrame, identity_terms: Sequence[Sequence[str]] =
     return turns.select("words", F.transform("words", swap).alias("swapped"))
 
 
-def _stems(words: str) -> Column:
-    """The distinct beginnings of 3 to 8 characters of these words, and the words themselves."""
-
-    def beginnings(length: int) -> Column:
-        return F.array_distinct(F.transform(words, lambda word: F.substring(word, 1, length)))
+def _ended(word: Column | str) -> Column:
+    return F.concat(word, F.lit(" "))
 
-    return F.array_distinct(F.concat(*map(beginnings, [*_STEM_LENGTHS, _LONGEST_STEM])))
 
+def _stem_rows(texts: DataFrame, *carried: str) -> DataFrame:
+    """One row for each distinct `stem` of each text. Among sorted words, a stem is new if the word before lacks it."""
+    words = F.sort_array(F.array_distinct(F.array_append(matches(F.lower("text"), _LETTERS), "")))
+    before = F.array_prepend("word", F.lit(None).cast("string")).alias("before")
+    pairs = texts.select(*carried, words.alias("word")).select(*carried, F.inline_outer(F.arrays_zip("word", before)))
+    ended = pairs.withColumns({"word": _ended("word"), "before": _ended("before")})
+    # The first length that covers a word is its last, since all greater ones would repeat it.
+    lengths = F.slice(F.lit(list(_STEM_LENGTHS)), 1, F.greatest(F.length("word") - _STEM_LENGTHS[0] + 1, F.lit(1)))
+    stem = F.left("word", "length")
+    is_new = F.isnotnull("word") & ~stem.eqNullSafe(F.left("before", "length"))
+    return ended.withColumn("length", F.explode(lengths)).where(is_new).select(*carried, stem.alias("stem"))
 
-def _ended(words: Column | str) -> Column:
-    return F.transform(F.array_distinct(words), lambda word: F.concat(word, F.lit(" ")))
 
-
-def _with_stems(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("words", _ended(matches(F.lower("text"), _LETTERS))).withColumn("stems", _stems("words"))
+def _stems(words: str) -> Column:
+    """The stems of a sentence's words, as one array."""
+    return F.flatten(F.transform(words, lambda word: F.array(*(F.substring(_ended(word), 1, n) for n in _STEM_LENGTHS))))
 
 
 def _sampled_labels(labels: DataFrame, most: int) -> DataFrame:
@@ -153,13 +155,13 @@ def _telling_stems(examples: DataFrame, most: int) -> list[str]:
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if not 0 < toxic < total:
         return []
-    stems = _with_stems(examples).select("toxic", F.explode_outer("stems").alias("stem"))
+    stems = _stem_rows(examples, "toxic")
     counts = stems.groupBy("stem").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     bad, good, clean = F.col("bad"), F.col("good"), total - toxic
     rate = (bad + good) / total
     cells = (bad, rate * toxic), (good, rate * clean), (toxic - bad, toxic - rate * toxic), (clean - good, clean - rate * clean)
     g = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
-    telling = counts.dropna().where(bad / toxic >= _MIN_LIFT * good / clean).withColumn("g", g).where(F.col("g") >= _MIN_G)
+    telling = counts.where(bad / toxic >= _MIN_LIFT * good / clean).withColumn("g", g).where(F.col("g") >= _MIN_G)
     return [row.stem for row in telling.orderBy(F.desc("g"), F.desc("stem")).take(most)]
 
 
@@ -168,8 +170,7 @@ def _logit_change_moments(pairs: DataFrame, features: DataFrame) -> dict[tuple[i
 
     Only stems of identity terms can change, so its size follows from their number, not from that of the pairs.
     """
-    ended = pairs.select(_ended("words").alias("words"), _ended("swapped").alias("swapped"))
-    stems = ended.select(_stems("words").alias("before"), _stems("swapped").alias("after"))
+    stems = pairs.select(_stems("words").alias("before"), _stems("swapped").alias("after"))
     changes = stems.groupBy(
         F.sort_array(F.array_except("before", "after")).alias("lost"),
         F.sort_array(F.array_except("after", "before")).alias("gained"),

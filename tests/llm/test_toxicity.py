@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from spanlake.llm.toxicity import counterfactuals, fit_toxicity
+from spanlake.llm.toxicity import INTERCEPT, counterfactuals, fit_toxicity
 from tests.llm.corpus import ODD_ROWS, REPEATED_ROWS, documents, in_order, prose
 
 
@@ -70,4 +70,4 @@ def test_without_enough_labels_nothing_is_toxic(spark, corpus, training_labels):
     untaught = fit_toxicity(documents(spark, []), labels(spark, []))
     assert untaught.score(documents(spark, [])).isEmpty()
     assert untaught.score(corpus).where("predicted = 1").isEmpty()
-    assert list(fit_toxicity(corpus, training_labels, max_labelled=5).weights) == [""]
+    assert list(fit_toxicity(corpus, training_labels, max_labelled=5).weights) == [INTERCEPT]

@@ -2,21 +2,20 @@
 
 import zlib
 from collections.abc import Iterator
-from itertools import chain, pairwise
-from pathlib import Path
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from spanlake.llm.batches import blocks, concatenated, offsets_of, split_words
 from spanlake.llm.columns import id_and_text
 
 _BLOCK_BYTES = 4 << 20
-_BYTES_PER_CALL = 1 << 16
-_REMEMBERED_WORDS = 1 << 19
+_WORDS_PER_CALL = 128
+_REMEMBERED_WORDS = 900_000
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -29,17 +28,19 @@ def cut_into_pieces(
     as little-endian 32-bit numbers) and, `with_ids`, the `ids`. An empty text is one piece, its end id.
 
     `tokenizer_path` is a file of the `tokenizers` library. Set `by_word` if that tokenizer drops white space:
-    then each distinct word is tokenized only once in a task, with the same result.
+    then a worker tokenizes a word only when it first meets it, with the same result.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        memory = _WordMemory(tokenizer)
+        # A worker keeps its copy of a broadcast from task to task, and with it the words in its `memory`.
+        own_tokenizer, memory = shared.value
         for block in blocks(batches, _BLOCK_BYTES):
-            ids = memory.tokenize(block["text"]) if by_word else _tokenize(tokenizer, block["text"])
+            texts = block["text"]
+            ids = _tokenize_by_word(own_tokenizer, texts, memory) if by_word else _tokenize(own_tokenizer, texts)
             pieces = _pieces(block["doc_id"], ids, capacity, end_id)
             yield pieces if with_ids else pieces.drop_columns("ids")
 
@@ -47,29 +48,27 @@ def cut_into_pieces(
 
 
 def _tokenize(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    parts = [pa.array([], pa.list_(pa.int32()))]
-    for some in blocks([pa.record_batch({"text": texts})], _BYTES_PER_CALL):
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(some["text"].to_pylist(), add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(ids), np.int32)
-        parts.append(pa.ListArray.from_arrays(offsets_of(list(map(len, ids))), flat))
-    return pa.concat_arrays(parts)
-
-
-class _WordMemory:
-    """The ids of the words that a task met first. Later words are tokenized once for each block."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
-
-    def tokenize(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, as those of its words in order."""
-        words, offsets = split_words(texts)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        known = len(self._words)
-        ids = pa.concat_arrays([self._ids, _tokenize(self._tokenizer, numbered.dictionary[known:])])
-        self._words, self._ids = numbered.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
-        return concatenated(ids, numbered.indices[known:], offsets)
+    encodings = (tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)[0] for text in texts)
+    return pa.array([np.array(encoding.ids, np.int32) for encoding in encodings], pa.list_(pa.int32()))
+
+
+def _tokenize_by_word(tokenizer: Tokenizer, texts: pa.Array, memory: dict) -> pa.ListArray:
+    """The ids of each text, as those of its words in order. `memory` keeps the words that came first."""
+    words, offsets = split_words(texts)
+    known, known_ids = memory.get("words") or (words[:0], pa.array([], pa.list_(pa.int32())))
+    numbered = pc.dictionary_encode(pa.concat_arrays([known, words]))
+    ids = pa.concat_arrays([known_ids, _tokenize_words(tokenizer, numbered.dictionary[len(known) :])])
+    memory["words"] = numbered.dictionary[:_REMEMBERED_WORDS], ids[:_REMEMBERED_WORDS]
+    return concatenated(ids, numbered.indices[len(known) :], offsets)
+
+
+def _tokenize_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """The ids of each word. Many go into one call, as lines: the line feed is made a token that no word can hold."""
+    tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+    calls = pa.ListArray.from_arrays([*range(0, len(words), _WORDS_PER_CALL), len(words)], words)
+    ids = _tokenize(tokenizer, pc.binary_join_element_wise(pc.binary_join(calls, "\n"), "", "\n")).flatten().to_numpy()
+    is_break = ids == tokenizer.token_to_id("\n")
+    return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(is_break) - np.arange(len(words))), ids[~is_break])
 
 
 def _pieces(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:

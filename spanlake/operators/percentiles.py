@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanlake.functions.measures import nearest_rank
-from spanlake.operators.evaluation import with_column_once
+from spanlake.sources.scratch import materialize
 
 _BAND_BITS = 12
 
@@ -39,17 +39,16 @@ def values_at_ranks(
     Spark's own exact percentile gathers each group's values in one task. Here single values are counted first.
     Those counts are added up in bands of 4,096 values, to find the band that holds each wanted rank, and only
     these bands are ordered. However many rows a group has, no task orders more than its bands or the values of
-    one band.
+    one band. `rows` is read once.
     """
     sums = sums or {}
     number = F.shiftright(value, _BAND_BITS).alias("_number")
     group = Window.partitionBy(*keys)
-    # Both uses take the amounts as one column, so their plans are equal and share one scan and shuffle.
-    amounts = F.struct(F.count(value).alias("_size"), *(F.sum(sums[name]).alias(name) for name in sums))
-    counted = with_column_once(rows.groupBy(*keys, value).agg(amounts.alias("_sums")), "_amounts", F.col("_sums"))
+    amounts = F.count(value).alias("_size"), *(F.sum(sums[name]).alias(name) for name in sums)
+    counted = materialize(rows.groupBy(*keys, value).agg(*amounts))
     bands = (
         counted.groupBy(*keys, number)
-        .agg(*(F.sum(F.col("_amounts")[name]).alias(name) for name in ("_size", *sums)))
+        .agg(*(F.sum(name).alias(name) for name in ("_size", *sums)))
         .select(
             F.struct(*keys, "_number").alias("_band"),
             "_size",
@@ -63,7 +62,7 @@ def values_at_ranks(
     wanted = bands.where(holds_a_rank | (F.col("_all") == 0))
 
     band = F.struct(*keys, number).alias("_band")
-    values = counted.select(band, F.col(value).alias("_value"), F.col("_amounts._size").alias("count"))
+    values = counted.select(band, F.col(value).alias("_value"), F.col("_size").alias("count"))
     reached = F.sum("count").over(Window.partitionBy("_band").orderBy("_value"))
     return (
         values.join(wanted, "_band")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spanlake.functions.measures import is_answer, is_error, percent, total
 from spanlake.functions.times import day_of, instant
+from spanlake.operators.joins import join_on
 from spanlake.operators.percentiles import exact_percentiles
 from spanlake.operators.reviews import with_verdict
 from spanlake.operators.rollups import LATENCY_PERCENTILES, by_start_day, by_start_hour
@@ -17,14 +18,14 @@ def agent_hours(conversations: DataFrame) -> DataFrame:
     """Each agent's hours across all tenants: errors, users, exact latency percentiles and cost."""
     rows = by_start_hour(conversations)
     key = ["agent_name", "hour_bucket"]
-    volumes = rows.groupBy(*key).agg(
-        F.count("*").alias("conversations"),
-        F.count_if(is_error("conversation_status")).alias("errors"),
-        F.count_distinct("user_id_hashed").alias("unique_users"),
-        F.sum("total_cost_usd").alias("total_cost_usd"),
-    )
-    latencies = exact_percentiles(rows, key, "conversation_duration_ms", LATENCY_PERCENTILES)
-    return volumes.join(latencies, key).select(
+    sums = {
+        "conversations": F.lit(1),
+        "errors": is_error("conversation_status").cast("int"),
+        "total_cost_usd": F.col("total_cost_usd"),
+    }
+    measured = exact_percentiles(rows, key, "conversation_duration_ms", LATENCY_PERCENTILES, sums)
+    users = rows.groupBy(*key).agg(F.count_distinct("user_id_hashed").alias("unique_users"))
+    return join_on(measured, users, key).select(
         *key,
         "conversations",
         percent("errors", "conversations").alias("error_rate_pct"),

@@ -13,7 +13,7 @@ from spanlake.functions.json_text import parse_object
 from spanlake.functions.measures import is_error, is_kind, total
 from spanlake.operators.evaluation import cached, with_column_once
 from spanlake.operators.requests import overflows
-from spanlake.schemas import ARRIVAL_COLUMNS, INT, LINE_ORIGIN, SPAN, STRING, record
+from spanlake.schemas import ARRIVAL_COLUMNS, LINE_ORIGIN, SPAN, STRING, record
 from spanlake.sources import files
 from spanlake.sources.bronze import append_bronze
 from spanlake.sources.landing import STRETCH, arrival_from_path, read_stretches, unread_stretches
@@ -23,6 +23,9 @@ from spanlake.streaming.feeds import batch_bytes
 
 QUARANTINED_LINE = record(LINE_ORIGIN, line_text=STRING, reason=STRING)
 
+# One load in so many also notes how far all other files have been read, so later ones need not look further back.
+_LOADS_PER_SUMMARY = 32
+
 # Every JSON object fits this schema.
 _ANY_EVENT = record(trace_id=STRING, agent_name=STRING, span_kind=STRING, status=STRING)
 
@@ -55,7 +58,7 @@ def load_landing_files(
     def carry_out(load_no: int) -> None:
         plan = json.loads(files.read_text(spark, f"{plans}/{load_no}"))
         schema = stored_versions(spark, bronze)[plan["schema_version"] - 1].span
-        stretches = files.read_parquet(spark, f"{checkpoint}/stretches/load_no={load_no}", STRETCH)
+        stretches = files.read_parquet(spark, f"{checkpoint}/stretches/load_no={load_no}", STRETCH).dropna()
         for batch in range(plan["batches"]):
             own = stretches.where(F.pmod(F.xxhash64("file_path", "start"), F.lit(plan["batches"])) == batch)
             lines = convert_lines(read_stretches(own, folder).withColumn("load_no", F.lit(load_no)), schema)
@@ -74,10 +77,13 @@ def load_landing_files(
 
 def _plan_load(spark: SparkSession, folder: str, stretches: str, load_no: int, finished: bool) -> dict:
     """Store the stretches that a load is to take, and tell its `name` and its number of `batches`."""
-    taken = files.read_parquet(spark, stretches, record(STRETCH, load_no=INT)).where(F.col("load_no") < load_no)
+    since = max((load_no - 1) // _LOADS_PER_SUMMARY * _LOADS_PER_SUMMARY, 1)
+    taken = files.read_parquet(spark, stretches, STRETCH, [f"load_no={number}" for number in range(since, load_no)])
     progress = taken.groupBy("file_path").agg(F.max("end").alias("end"), F.max("lines").alias("lines"))
-    size = Observation()
     unread = unread_stretches(spark, folder, progress, finished)
+    if load_no % _LOADS_PER_SUMMARY == 0:
+        unread = unread.unionByName(progress, allowMissingColumns=True)
+    size = Observation()
     measured = unread.observe(size, total(F.col("end") - F.col("start")).alias("bytes"))
     measured.write.parquet(f"{stretches}/load_no={load_no}", mode="overwrite")
     return {"name": uuid4().hex, "batches": math.ceil(size.get["bytes"] / batch_bytes(spark))}

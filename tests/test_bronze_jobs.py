@@ -140,6 +140,7 @@ def test_loading_files_again_adds_only_new_ones(spark, lake, tmp_path):
 @pytest.mark.parametrize("stretch_bytes", [100, 1 << 20])
 def test_lines_appended_to_a_file_of_any_age_arrive_once(spark, lake, tmp_path, monkeypatch, stretch_bytes):
     monkeypatch.setattr(landing_files, "_STRETCH_BYTES", stretch_bytes)
+    monkeypatch.setattr(landing, "_LOADS_PER_SUMMARY", 2)
     path = tmp_path / "a landing/50%+ü [1]/year=2026/month=06/day=01/hour=07/events-00.jsonl"
     path.parent.mkdir(parents=True)
     content = "".join(f"{line}\n" for line in (body(span("a")), "", "é", body(span("b")), body(span("c")))).encode()
@@ -153,7 +154,7 @@ def test_lines_appended_to_a_file_of_any_age_arrive_once(spark, lake, tmp_path,
     with stopping_at(landing, "append_once"):
         load(len(content) - 1)
     assert load(len(content)) == {"loaded": 2, "invalid_json": 1}
-    assert load(len(content)) == {}
+    assert load(len(content)) == load(len(content)) == {}
     landed = values(spark.read.parquet(lake.bronze), "event_id", "position", "load_no")
     assert landed == [("a", 1, 1), ("b", 4, 2), ("c", 5, 3)]
     assert values(spark.read.parquet(lake.errors), "line_text", "position") == [("é", 3)]

@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spanlake.functions.identity import hash_user_id, is_hashed, mask_id
 from spanlake.functions.json_text import quoted_values, unwrap_base64
@@ -11,13 +12,13 @@ from spanlake.functions.times import arrival_hour, day_of
 from spanlake.operators.evaluation import with_column_once
 from spanlake.operators.skew import hot_keys, look_up
 from spanlake.plans.ingest import error_folders
-from spanlake.plans.redrive import finish_redrives
+from spanlake.plans.redrive import REDRIVE_NOTES, finish_redrives
 from spanlake.plans.retention import EXPIRES_AFTER_DAYS
 from spanlake.schemas import LONG, STRING, record
 from spanlake.sources import files, writers
 from spanlake.sources.bronze import read_bronze, tier_folders, tiers
-from spanlake.sources.pending import Note, unfinished_notes
-from spanlake.sources.rewrites import Folders
+from spanlake.sources.pending import Note, erase_from_leftovers, notes_in, unfinished_notes
+from spanlake.sources.rewrites import REWRITE_NOTES, Folders
 from spanlake.sources.scratch import materialize
 
 _OWNERS = record(trace_id=STRING, user_id_hashed=STRING)
@@ -38,15 +39,15 @@ def erase_from_bronze(requests: DataFrame, bronze: str, errors: str) -> DataFram
     without user id to them. A stopped run is completed by the next, whose receipts include its counts.
     """
     spark, notes = requests.sparkSession, f"{bronze}/_erasures"
-    stores = _settled_stores(spark, bronze, errors)
-    finds = [_apply(spark, note, stores) for note in unfinished_notes(spark, notes)]
+    stores, leftovers = _settled_stores(spark, bronze, errors)
+    finds = [_apply(spark, note, stores, leftovers) for note in unfinished_notes(spark, notes)]
 
     receipts = requests.select("erasure_id", hash_user_id("user_id").alias("user_id_hashed"))
     with Note(spark, notes) as note:
         first_requests = receipts.dropna().groupBy(F.col("user_id_hashed").alias("_user"))
         users = note.keep(first_requests.agg(F.min("erasure_id").alias("_by_user")), "users")
         spans = reduce(DataFrame.union, (_located(stores[name], name, _OWNERS) for name in stores if name != _ERRORS))
-        owners = spans.select("trace_id", mask_id("user_id_hashed").alias("_user")).dropna().distinct()
+        owners = spans.select("trace_id", mask_id("user_id_hashed").alias("_user")).dropna()
         owned = look_up(owners, users, ["_user"], hot_keys(owners, "_user"), "inner")
         traces = note.keep(owned.groupBy("trace_id").agg(F.min("_by_user").alias("_by_trace")), "traces")
 
@@ -54,7 +55,7 @@ def erase_from_bronze(requests: DataFrame, bronze: str, errors: str) -> DataFram
         reached = _marked_spans(spans, users, traces).unionByName(_marked_requests(bodies, users), True)
         note.keep(reached.groupBy("store", "folder", F.col("_erasure").alias("erasure_id")).count().dropna(), "finds")
         note.commit()
-        finds.append(_apply(spark, note.root, stores))
+        finds.append(_apply(spark, note.root, stores, leftovers))
 
     is_request = F.col("store") == _ERRORS
     deleted = {"deleted_spans": ~is_request, "deleted_requests": is_request}
@@ -83,17 +84,19 @@ def bronze_residue(requests: DataFrame, bronze: str, errors: str) -> DataFrame:
     return spans.join(bodies, "user_id_hashed", "full").fillna(0).join(users, "user_id_hashed", "left_semi")
 
 
-def _settled_stores(spark: SparkSession, bronze: str, errors: str) -> dict[str, Folders]:
-    """The stores by name, after all that stopped jobs left beside their partitions has been put in or emptied."""
-    stores = {name: tier_folders(spark, bronze, name) for name in tiers(spark, bronze)}
+def _settled_stores(spark: SparkSession, bronze: str, errors: str) -> tuple[dict[str, Folders], list[str]]:
+    """The stores by name, once the work of stopped runs is complete, and the folders that such runs have left."""
+    stores = {name: tier_folders(spark, bronze, name).recover() for name in tiers(spark, bronze)}
     stores[_ERRORS] = error_folders(spark, errors)
-    for store in stores.values():
-        writers.settle_deliveries(spark, store.recover().path, len(store.partition_columns))
     finish_redrives(spark, bronze, errors)
-    return stores
+    leftovers = notes_in(spark, f"{errors}/{REDRIVE_NOTES}")
+    for store in stores.values():
+        leftovers += writers.settle_deliveries(spark, store.path, len(store.partition_columns))
+        leftovers += notes_in(spark, f"{store.path}/{REWRITE_NOTES}")
+    return stores, leftovers
 
 
-def _located(store: Folders, name: str, columns) -> DataFrame:
+def _located(store: Folders, name: str, columns: StructType) -> DataFrame:
     return store.read(columns=columns).select(F.lit(name).alias("store"), store.folder, *columns.names)
 
 
@@ -118,12 +121,16 @@ def _marked_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
     return look_up(rows, erased, ["_users"], hot_keys(rows, "_users")).select(*requests.columns, "_erasure")
 
 
-def _apply(spark: SparkSession, note: str, stores: dict[str, Folders]) -> DataFrame:
+def _apply(spark: SparkSession, note: str, stores: dict[str, Folders], leftovers: list[str]) -> DataFrame:
     """Rewrite the folders that a note names without its users, and return its finds. This can be repeated."""
     users, traces = (spark.read.parquet(f"{note}/{name}") for name in ("users", "traces"))
+
+    def kept_of(rows: DataFrame) -> DataFrame:
+        marked = _marked_spans(rows, users, traces) if "trace_id" in rows.columns else _marked_requests(rows, users)
+        return marked.where(F.col("_erasure").isNull()).drop("_erasure")
+
+    erase_from_leftovers(spark, leftovers, kept_of)
     finds = materialize(files.read_parquet(spark, f"{note}/finds", _FINDS))
     for name, folders in sorted(finds.groupBy("store").agg(F.collect_set("folder")).collect()):
-        rows = stores[name].read(folders)
-        marked = _marked_requests(rows, users) if name == _ERRORS else _marked_spans(rows, users, traces)
-        stores[name].replace(folders, marked.where(F.col("_erasure").isNull()).drop("_erasure"))
+        stores[name].replace(folders, kept_of(stores[name].read(folders)))
     return finds

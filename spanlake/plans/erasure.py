@@ -28,6 +28,7 @@ def _holdings(requests: DataFrame, silver: KeyedTable) -> DataFrame:
 
 
 def _erase(requests: DataFrame, holdings: DataFrame, silver: KeyedTable) -> DataFrame:
+    silver.delete_from_leftovers(_users(requests))
     deleted = holdings.groupBy("user_id_hashed").agg(F.sum("count").alias("count"))
     silver.delete(deleted.select("user_id_hashed"), within=extent_of(holdings, "hour_bucket").days)
     first_requests = _hashed(requests).groupBy("user_id_hashed").agg(F.min("erasure_id").alias("erasure_id"))

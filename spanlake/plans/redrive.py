@@ -12,7 +12,7 @@ from spanlake.sources.pending import Note, unfinished_notes
 from spanlake.sources.versions import stored_versions
 
 _UNCONVERTIBLE = "error_type=conversion_failed"
-_NOTES = "_redrives"
+REDRIVE_NOTES = "_redrives"
 
 
 def redrive(spark: SparkSession, bronze: str, errors: str) -> dict[str, int]:
@@ -27,7 +27,7 @@ def redrive(spark: SparkSession, bronze: str, errors: str) -> dict[str, int]:
     version, stored = stored_versions(spark, bronze)[-1], error_folders(spark, errors)
     requests = stored.read([_UNCONVERTIBLE]).select(*REQUEST.names, stored.folder)
     fitting = convert_requests(requests, version.span).where(is_delivered())
-    with Note(spark, f"{errors}/{_NOTES}") as note:
+    with Note(spark, f"{errors}/{REDRIVE_NOTES}") as note:
         numbered = fitting.withColumn("schema_version", F.lit(version.number))
         _, counts = note.keep_measured(numbered, "requests", redriven=F.count("*"))
         if counts["redriven"]:
@@ -39,7 +39,7 @@ def redrive(spark: SparkSession, bronze: str, errors: str) -> dict[str, int]:
 def finish_redrives(spark: SparkSession, bronze: str, errors: str) -> None:
     """Complete the redrive of a stopped run."""
     error_folders(spark, errors).recover()
-    for note in unfinished_notes(spark, f"{errors}/{_NOTES}"):
+    for note in unfinished_notes(spark, f"{errors}/{REDRIVE_NOTES}"):
         _move(spark, note, bronze, errors)
 
 

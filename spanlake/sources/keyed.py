@@ -22,7 +22,7 @@ from spanlake.operators.joins import rows_matching
 from spanlake.schemas import DATE, STRING, TIMESTAMP, record
 from spanlake.sources import files, writers
 from spanlake.sources.key_index import KeyIndex
-from spanlake.sources.pending import Note, require_finished, unfinished_notes
+from spanlake.sources.pending import Note, erase_from_leftovers, notes_in, require_finished, unfinished_notes
 from spanlake.sources.scratch import Scratch
 
 _REPEATED_KEY = "the source of an upsert repeats a key"
@@ -182,6 +182,11 @@ class KeyedTable:
         """
         return self._change(files.no_rows(self.spark, self.layout.schema), [matching], within)
 
+    def delete_from_leftovers(self, matching: DataFrame) -> None:
+        """Delete the `matching` rows also from the copies that stopped runs staged inside the table."""
+        leftovers = notes_in(self.spark, self.recover()._staging)
+        erase_from_leftovers(self.spark, leftovers, lambda rows: rows_matching(rows, matching, negate=True))
+
     def replace(self, matching: DataFrame, rows: DataFrame, within: Column | None = None) -> Written:
         """`delete` the `matching` rows and upsert `rows`, whose old versions must be `within` too, in one change."""
         return self._change(rows, [matching], within)

@@ -1,16 +1,17 @@
 """Notes of work in progress, so that the next run can finish what a stopped run began."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from spanlake.sources import files
 from spanlake.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-_WITHOUT_ROWS = "without_rows"
+# Where Spark keeps the files of a write that has not ended.
+_UNFINISHED_WRITE = ("_temporary", ".spark-staging")
 
 
 class UnfinishedChangeError(RuntimeError):
@@ -40,40 +41,47 @@ class Note(Scratch):
             self.close()
 
 
-def _open_notes(spark: SparkSession, parent: str) -> dict[str, bool]:
-    """The folders of the notes that are not finished, and whether each was committed."""
-    marks = {f"{parent}/{name}": files.names_in(spark, f"{parent}/{name}") for name in files.names_in(spark, parent)}
-    return {folder: "committed" in names for folder, names in marks.items() if "finished" not in names}
+def notes_in(spark: SparkSession, parent: str) -> list[str]:
+    """The folders of all notes under `parent`, finished or not."""
+    return [f"{parent}/{name}" for name in files.names_in(spark, parent)]
+
+
+def _open_notes(spark: SparkSession, parent: str) -> list[str]:
+    marks = {folder: files.names_in(spark, folder) for folder in notes_in(spark, parent)}
+    return [folder for folder, names in marks.items() if "committed" in names and "finished" not in names]
 
 
 def require_finished(spark: SparkSession, parent: str) -> None:
     """For readers: refuse a table that has an open note under `parent`. Only its writer may act on that."""
-    for folder, is_committed in _open_notes(spark, parent).items():
-        if is_committed:
-            raise UnfinishedChangeError(f"the job that staged {folder} is still running or has to be run again")
+    if notes := _open_notes(spark, parent):
+        raise UnfinishedChangeError(f"the job that staged {notes[0]} is still running or has to be run again")
 
 
 def unfinished_notes(spark: SparkSession, parent: str) -> Iterator[str]:
-    """For writers: yield the folder of each committed note that a stopped run left, and mark it once handled.
+    """For writers: yield the folder of each note that a stopped run left, and mark it once handled.
 
-    Another run made these folders, so they are left for the table's owner to clear. But the rows
-    staged in them are emptied, or they would outlive a later erasure.
+    Another run made these folders, so they are left for the table's owner to clear.
     """
-    for folder, is_committed in _open_notes(spark, parent).items():
-        if is_committed:
-            yield folder
+    for folder in _open_notes(spark, parent):
+        yield folder
         files.touch(spark, f"{folder}/finished")
-        log.warning("settled the work of a stopped run; %s is no longer needed", folder)
-    for name in files.names_in(spark, parent):
-        empty_staged_rows(spark, f"{parent}/{name}")
-
-
-def empty_staged_rows(spark: SparkSession, folder: str) -> None:
-    """Overwrite each table that a stopped run staged in `folder` with no rows, as an emptied partition is."""
-    names = files.names_in(spark, folder)
-    if not names or _WITHOUT_ROWS in names or not folder.rpartition("/")[2].startswith(Scratch.PREFIX):
-        return
-    for name in names:
-        if files.names_in(spark, f"{folder}/{name}"):
-            spark.range(0).write.parquet(f"{folder}/{name}", mode="overwrite")
-    files.touch(spark, f"{folder}/{_WITHOUT_ROWS}")
+        log.warning("finished the work of a stopped run; %s is no longer needed", folder)
+
+
+def erase_from_leftovers(
+    spark: SparkSession, folders: Iterable[str], kept_of: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Extend an erasure to the tables that stopped runs staged in these folders, which nothing needs any more.
+
+    A table that holds erased rows is rewritten with only those that are `kept_of` it, as a partition would be.
+    One that was killed in the middle of its write cannot be read, so the erasure is refused while it is there.
+    """
+    for table in (f"{folder}/{name}" for folder in folders for name in files.names_in(spark, folder)):
+        names = files.names_in(spark, table)
+        if any(name.startswith(_UNFINISHED_WRITE) for name in names):
+            raise UnfinishedChangeError(f"{table} is half written and may hold rows to erase; remove it first")
+        if any(name.startswith("part-") or "=" in name for name in names):
+            rows = spark.read.parquet(table)
+            with Scratch(spark) as scratch:
+                if (kept := scratch.keep(kept_of(rows))).count() < rows.count():
+                    kept.write.parquet(table, mode="overwrite")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from spanlake.operators.evaluation import estimated_bytes
 from spanlake.session import settings
 from spanlake.sources import files
-from spanlake.sources.pending import empty_staged_rows
 from spanlake.sources.scratch import Scratch
 
 GZIP_PARQUET = {"format": "parquet", "compression": "gzip"}
@@ -91,8 +90,10 @@ def append_once(rows: DataFrame, path: str, delivery: str, partition_columns: Se
     file sink this keeps the table plain Parquet, which batch jobs can append to and compact too.
     """
     spark, receipt, depth = rows.sparkSession, f"{path}/{_DELIVERIES}/{delivery}", len(partition_columns)
-    if _settle(spark, path, receipt, depth):
-        return
+    for name in files.names_in(spark, receipt):
+        if name.endswith(".complete"):
+            files.move_data_files(spark, f"{receipt}/{name.removesuffix('.complete')}/rows", path, depth)
+            return
     attempt = Scratch(spark, receipt, survives_exit=True)
     write_partitions(rows, attempt.path("rows"), partition_columns)
     files.touch(spark, f"{attempt.root}.complete")
@@ -100,19 +101,13 @@ def append_once(rows: DataFrame, path: str, delivery: str, partition_columns: Se
     attempt.close()
 
 
-def settle_deliveries(spark: SparkSession, path: str, depth: int) -> None:
-    """Leave no rows of stopped deliveries beside the table, whose partition folders are `depth` deep."""
-    for receipts in ("*", "*/*"):
-        for rows in files.matching(spark, f"{path}/{_DELIVERIES}", f"{receipts}/*/rows"):
-            _settle(spark, path, f"{path}/{_DELIVERIES}/{rows.rsplit('/', 2)[0]}", depth)
-
-
-def _settle(spark: SparkSession, path: str, receipt: str, depth: int) -> bool:
-    """Finish the complete attempt at a delivery and empty the others. Tells whether one was complete."""
-    names = files.names_in(spark, receipt)
-    for attempt in names:
-        if f"{attempt}.complete" in names:
-            files.move_data_files(spark, f"{receipt}/{attempt}/rows", path, depth)
+def settle_deliveries(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """Move in the files of complete attempts that were stopped, and return the folders of the incomplete ones."""
+    receipts, abandoned = f"{path}/{_DELIVERIES}", []
+    for rows in (*files.matching(spark, receipts, "*/*/rows"), *files.matching(spark, receipts, "*/*/*/rows")):
+        attempt = f"{receipts}/{rows.removesuffix('/rows')}"
+        if files.exists(spark, f"{attempt}.complete"):
+            files.move_data_files(spark, f"{attempt}/rows", path, depth)
         else:
-            empty_staged_rows(spark, f"{receipt}/{attempt}")
-    return any(name.endswith(".complete") for name in names)
+            abandoned.append(attempt)
+    return abandoned

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,7 @@ from spanlake.plans import bronze_erasure, erasure, ingest, retention, silver
 from spanlake.schemas import CONVERSATION, ERASURE_REQUEST, REQUEST
 from spanlake.sources import files, writers
 from spanlake.sources.bronze import append_bronze, read_bronze
-from spanlake.sources.pending import Note
+from spanlake.sources.pending import Note, UnfinishedChangeError
 from spanlake.sources.rewrites import Folders
 from tests.support import (
     NOON,
@@ -47,6 +48,13 @@ def test_rows_staged_by_a_stopped_upsert_do_not_outlive_an_erasure(spark, lake,
     assert values(lake.silver.read(), "trace_id") == ["b"]
 
 
+def test_no_receipt_is_given_while_a_half_written_copy_may_hold_the_user(spark, lake, requests):
+    lake.silver.create(frame(spark, [conversation("a", user_id_hashed=ZOE)], CONVERSATION))
+    Path(lake.silver.path, "_staging/killed/kept/_temporary").mkdir(parents=True)
+    with pytest.raises(UnfinishedChangeError, match="killed/kept is half written"):
+        erasure.erase_users(requests, lake.silver)
+
+
 @pytest.mark.parametrize("stop", [(Folders, "replace", 2), (writers, "write_empty_partitions", 3)])
 def test_erasure_reaches_both_tiers_the_error_folder_and_stopped_deliveries(spark, lake, requests, stop):
     erased = [root("t", COLD, user_id_hashed="zoë"), span("child", "t"), span("child", "t")]
@@ -79,5 +87,7 @@ def test_erasure_reaches_both_tiers_the_error_folder_and_stopped_deliveries(spar
 
     assert values(read_bronze(spark, lake.bronze), "event_id") == ["guest", "traceless", "u-root"]
     assert values(spark.read.parquet(lake.errors), "request_id") == ["cut", "none", "other key"]
-    assert not any(trace in anywhere_below(lake.root) for trace in (ZOE, YAN, "zoë", "yan-x", "child"))
+    # The stopped run's note keeps the hashes, as the receipts do, but no span or body with them.
+    traces = (f"'user_id_hashed': '{ZOE}'", f"'user_id_hashed': '{YAN}'", "zoë", "yan-x", "child", bodies["wrapped"])
+    assert not any(trace in anywhere_below(lake.root) for trace in traces)
     assert silver.merge_into_silver(lake.bronze, lake.silver)["stored"] == 1

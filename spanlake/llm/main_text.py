@@ -32,6 +32,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PARTS = HEADINGS | frozenset("address blockquote caption dd dl dt figcaption figure li ol p pre summary ul".split())
 
 _SHORTEST_PARAGRAPH = 25
+_COMMAS = ",\N{FULLWIDTH COMMA}\N{IDEOGRAPHIC COMMA}\N{ARABIC COMMA}"
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # Points for being an `article`, and factors for being named like one and for holding the title.
 _ARTICLE_BONUS = 25
@@ -135,13 +136,15 @@ def _clutter(elements: list[Element], texts: list[TextBlock]) -> set[Element]:
 
 
 def _paragraph_points(texts: list[TextBlock]) -> Counter:
-    """The points of the paragraphs that each container holds itself. Short ones count only if there are no others."""
+    """The points of the paragraphs that each container holds itself. Short ones earn next to nothing."""
     points = Counter()
-    for block in [block for block in texts if len(block.text) - block.linked >= _SHORTEST_PARAGRAPH] or texts:
+    for block in texts:
         container = block.element
         while container.tag in _PARTS:
             container = container.parent
-        points[container] += 1 + sum(map(block.text.count, ",，、،")) + min(len(block.text) / 100, 3)
+        points[container] += min(len(block.text) / 100, 3)
+        if len(block.text) - block.linked >= _SHORTEST_PARAGRAPH:
+            points[container] += 1 + sum(map(block.text.count, _COMMAS))
     return points
 
 
@@ -187,6 +190,7 @@ def _siblings(
         while ancestor and 3 * chars[container] > 2 * chars[ancestor]:
             good_scorers.add(ancestor)
             ancestor = ancestor.parent
+    is_one_paragraph = any(len(block.text) == chars[best] for block in texts)
     sentences = {block.element for block in texts if block.text.endswith((".", "!", "?"))}
 
     def continues(sibling: Element) -> bool:
@@ -195,7 +199,7 @@ def _siblings(
         is_alike = (sibling.tag, _words(sibling)) == (best.tag, _words(best))
         if best.tag in _ARTICLE_TAGS:
             return is_alike and sibling in good_scorers
-        if sibling.tag in _PARTS:
+        if sibling.tag in _PARTS or (is_alike and is_one_paragraph):
             return sibling.tag in HEADINGS or chars[sibling] > 80 or sibling in sentences
         return sibling in good_scorers or (is_alike and (best.tag == "section" or sibling.names == best.names != ""))
 

@@ -24,6 +24,7 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr"}, {"table"}),
 }
+_MARKUP = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -48,9 +49,11 @@ class TextBlock:
 def parse_page(html: str) -> tuple[list[Element], list[TextBlock]]:
     """The block elements, the root first and parents before children, and the blocks of text in page order."""
     builder = _TreeBuilder()
-    # Browsers read marked sections as comments, whereas the standard parser refuses unknown ones.
+    # The standard parser refuses unknown marked sections, which browsers read as comments, and endless numbers.
     builder.feed(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html.replace("<![", "<!-[")))
-    builder.close()
+    # A tag or comment that is still open where the page ends is dropped. Closing would turn it into text.
+    if not _MARKUP.match(builder.rawdata):
+        builder.close()
     builder.end_block()
     return builder.elements, builder.blocks
 

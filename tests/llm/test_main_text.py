@@ -54,6 +54,11 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_short_articles_and_paragraphs_in_their_own_containers():
+    assert main_text(f"<div><p>{NOISE}</div><article><h1>Title</h1><p>Short.</article>") == "Title\nShort."
+    assert main_text(f"<ul>{MENU}</ul><div><div>{A} {B}</div><div>Short.</div></div>") == f"{A} {B}\nShort."
+
+
 def test_references_are_decoded_once_and_white_space_is_folded():
     page = "<p> a&amp;lt;b \n\t &#x1F600;&#233;&nbsp;c<b>d</b> <a href=x>e</a>, 1 < 2 and enough further words </p>"
     assert main_text(page) == "a&lt;b 😀é cd e, 1 < 2 and enough further words"
@@ -64,6 +69,11 @@ def test_a_page_without_an_article_has_no_text(page):
     assert main_text(page) == ""
 
 
+@pytest.mark.parametrize("cut_off", ["<a ", '<a href="', "<!-- ", "</p"])
+def test_markup_that_is_cut_off_is_no_text(cut_off):
+    assert main_text(f"<p>{A}" + cut_off * 100_000) == A
+
+
 def test_deep_and_long_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + BODY) == ARTICLE
     assert main_text(f"<p>{A}" * 20_000) == "\n".join([A] * 20_000)

@@ -115,10 +115,11 @@ def run_refresh(lake: Lake, options: Options) -> dict:
 
 
 def run_audit(lake: Lake, options: Options) -> dict:
-    """List the Gold groups that disagree with Silver."""
+    """List the Gold groups that disagree with Silver, and rebuild them if asked to."""
     _require(lake, lake.silver.path)
     findings = audit.audit_gold(lake.spark, lake.silver.path, lake.hourly.path, lake.daily.path, options.to)
-    return dict(findings.groupBy("finding").count().collect())
+    counts = dict(findings.groupBy("finding").count().collect())
+    return counts | {"rebuilt": audit.repair_gold(lake, findings)} if options.repair else counts
 
 
 def run_erase(lake: Lake, options: Options) -> dict:
@@ -208,6 +209,7 @@ _ARGUMENTS = {
     "--catch-up": {"action": "store_true", "help": "process what is there now, then stop"},
     "--finished": {"action": "store_true", "help": "no client writes any more, so take unterminated last lines too"},
     "--from-bronze": {"action": "store_true", "help": "also erase from hot and cold Bronze and the error folder"},
+    "--repair": {"action": "store_true", "help": "rebuild the listed groups"},
     "--cold": {"help": "the location of cold Bronze, if it is to lie outside the lake"},
     "--expired": {"required": True, "help": "where expired days go, for you or your store to destroy"},
     "--as-of": {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "by default today"},
@@ -235,7 +237,7 @@ _COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {
     "silver": (run_silver, (*_MERGE, *_RANGE, "--mode", "--progress", "--lookback", "--grace")),
     "gold": (run_gold, ("--silver", *_RANGE)),
     "refresh": (run_refresh, (*_MERGE, *_RANGE)),
-    "audit": (run_audit, ("--silver", "--to")),
+    "audit": (run_audit, ("--silver", "--to", "--repair")),
     "erase": (run_erase, ("--bronze", "--silver", "--requests", "--from-bronze")),
     "compact": (run_compact, ("--bronze", *_RANGE)),
     "retention": (run_retention, ("--bronze", "--cold", "--expired", "--as-of")),

@@ -1,4 +1,4 @@
-"""Auditing stored Gold against Silver, to find the groups that need a refresh."""
+"""Auditing stored Gold against Silver, to find the groups that need a refresh, and refreshing them."""
 
 from collections.abc import Sequence
 
@@ -8,14 +8,14 @@ from pyspark.sql.types import StructType
 
 from spanlake.functions.measures import is_error, nearest_rank, percent, quotient, small_group_percentile
 from spanlake.functions.times import day_of, midnight_of
-from spanlake.operators.joins import join_on
+from spanlake.operators.joins import join_on, rows_matching
 from spanlake.operators.percentiles import values_at_ranks
-from spanlake.operators.rollups import LATENCY_PERCENTILES, by_start_hour
+from spanlake.operators.rollups import LATENCY_PERCENTILES, by_start_hour, daily_metrics, hourly_metrics
 from spanlake.schemas import DAILY_METRICS, DOUBLE, HOURLY_METRICS
 from spanlake.sources import files
-from spanlake.sources.keyed import KeyedTable
+from spanlake.sources.keyed import KeyedTable, extent_of
 from spanlake.sources.scratch import Scratch
-from spanlake.sources.tables import DAILY_KEY, GOLD_DAILY, GOLD_HOURLY, HOURLY_KEY, SILVER
+from spanlake.sources.tables import DAILY_KEY, GOLD_DAILY, GOLD_HOURLY, HOURLY_KEY, SILVER, Lake
 
 # Gold's percentiles may be off by one in this many ranks, and its rounded rate by one hundredth.
 _RANKS_PER_ERROR = 1000
@@ -43,6 +43,21 @@ def audit_gold(spark: SparkSession, silver: str, hourly: str, daily: str, refres
     return files.read_parquet(spark, refresh_list, findings.schema)
 
 
+def repair_gold(lake: Lake, findings: DataFrame) -> dict[str, int]:
+    """Rebuild from Silver exactly the groups on a refresh list, and count the rows written to each table.
+
+    Orphaned and repeated rows go. All other rows stay as they are, with their `processed_at`.
+    """
+    hours, days = (findings.where(F.col("grain") == grain) for grain in ("hourly", "daily"))
+    groups, extent = hours.withColumnRenamed("bucket", "hour_bucket").select(*HOURLY_KEY), extent_of(hours, "bucket")
+    members = rows_matching(by_start_hour(lake.silver.read(extent.hours)), groups)
+    written = {"hourly": lake.hourly.replace(groups, hourly_metrics(members), extent.hours).rows}
+
+    groups, extent = days.withColumn("day_bucket", day_of("bucket")).select(*DAILY_KEY), extent_of(days, "bucket")
+    rebuilt = rows_matching(daily_metrics(lake.hourly.read(extent.days)), groups)
+    return written | {"daily": lake.daily.replace(groups, rebuilt, extent.months).rows}
+
+
 def _expected_hours(conversations: DataFrame) -> DataFrame:
     """The hourly measures, with the `least_` and the `greatest_` allowed value in place of each percentile."""
 

@@ -65,7 +65,7 @@ def load_landing_files(
             counts.update(_deliver(lines, bronze, quarantine, f"{plan['name']}/{batch}"))
         files.touch(spark, f"{checkpoint}/done/{load_no}")
 
-    last = max((int(name) for name in files.names_in(spark, plans) if name.isdigit()), default=0)
+    last = files.last_number(spark, plans)
     if last and not files.exists(spark, f"{checkpoint}/done/{last}"):
         carry_out(last)
     plan = _plan_load(spark, folder, f"{checkpoint}/stretches", last + 1, finished)

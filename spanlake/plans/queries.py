@@ -503,6 +503,22 @@ def gold_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_gold(spark, *audited, Scratch(spark).path("refresh_list"))
 
 
+def gold_repair_from_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings of `gold_consistency_audit`, and whether each is `repaired` once the listed groups are rebuilt.
+
+    This mends a drifted Gold without rebuilding all of it. A second audit of the result decides what counts
+    as repaired, and would also show any group that the repair had spoilt.
+    """
+    lake, findings = Lake.at(spark, Scratch(spark).root), gold_consistency_audit(spark, data_dir)
+    for table, name in ((lake.silver, "silver"), (lake.hourly, "gold_hourly"), (lake.daily, "gold_daily")):
+        table.create(read_input(spark, data_dir, f"audit_{name}"))
+    log.info("repair: %s", audit.repair_gold(lake, findings))
+    left = audit.audit_gold(spark, lake.silver.path, lake.hourly.path, lake.daily.path, lake.path("refresh_list"))
+    group = ["grain", "agent_name", "customer_id", "bucket"]
+    compared = join_on(findings, left.select(*group, F.lit(False).alias("repaired")), group, "full")
+    return compared.fillna({"repaired": True})
+
+
 def daily_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct daily users, estimated from stored hourly sketches.
 

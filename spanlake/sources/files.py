@@ -4,6 +4,7 @@ Nothing here removes anything; only `Scratch` does, and only inside the folder i
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable
 from contextlib import AbstractContextManager
 from uuid import uuid4
@@ -55,6 +56,15 @@ def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str
     return [name for name in sorted(names) if system.exists(location.suffix(f"/{name}"))]
 
 
+def last_number(spark: SparkSession, folder: str) -> int:
+    """The last of the files `1`, `2`, ... in `folder`, found by bisection rather than a listing; 0 without any."""
+    beyond = 1
+    while exists(spark, f"{folder}/{beyond}"):
+        beyond *= 2
+    unknown = range(beyond // 2 + 1, beyond)
+    return beyond // 2 + bisect_left(unknown, True, key=lambda number: not exists(spark, f"{folder}/{number}"))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it is missing or a file."""
     system, location = hadoop_path(spark, folder)

@@ -266,8 +266,8 @@ class KeyedTable:
     def _row_counts(self) -> dict[str, int]:
         """The rows of each folder, from the log of counts. A table that has none yet is counted and indexed now."""
         counts = {}
-        for name in reversed(self._count_log()):
-            logged = json.loads(files.read_text(self.spark, f"{self._counts}/{name}"))
+        for number in range(files.last_number(self.spark, self._counts), 0, -1):
+            logged = json.loads(files.read_text(self.spark, f"{self._counts}/{number}"))
             counts = logged["counts"] | counts
             if logged["is_complete"]:
                 return counts
@@ -282,15 +282,12 @@ class KeyedTable:
         self._log_counts(counts, is_complete=True)
         return counts
 
-    def _count_log(self) -> list[str]:
-        return [name for name in files.names_in(self.spark, self._counts) if name.endswith(".json")]
-
     def _log_counts(self, counts: dict[str, int], is_complete: bool = False) -> None:
-        number = len(self._count_log())
+        number = files.last_number(self.spark, self._counts) + 1
         if not is_complete and number % _CHANGES_PER_FULL_COUNT == 0:
             counts, is_complete = self._row_counts() | counts, True
         entry = json.dumps({"is_complete": is_complete, "counts": counts})
-        files.write_text(self.spark, f"{self._counts}/{number:010d}.json", entry)
+        files.write_text(self.spark, f"{self._counts}/{number}", entry)
 
     def _folders_with(self, matching: DataFrame, within: Column | None, incoming: DataFrame) -> Iterable[str]:
         """The folders that may hold `matching` rows. Keys that could be anywhere are looked up in the index."""

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spanlake.schemas import CONVERSATION, HOURLY_METRICS, STRING, record
-from spanlake.sources import key_index, writers
+from spanlake.sources import files, key_index, keyed, writers
 from spanlake.sources.keyed import KeyedTable, RepeatedKeyError
 from spanlake.sources.pending import Note, UnfinishedChangeError
 from spanlake.sources.tables import SILVER
@@ -27,13 +27,13 @@ def silver(lake, rows) -> KeyedTable:
 def test_first_upsert_creates_gzip_files_by_agent_and_day(lake, rows):
     written = lake.silver.upsert(rows(conversation("a"), conversation("b", after(24), agent_name="Ops/Night")))
 
-    files = data_files(lake.silver.path)
+    names = data_files(lake.silver.path)
     assert (written.rows, written.count_stored()) == (2, 2)
-    assert [name.rpartition("/")[0] for name in files] == [
+    assert [name.rpartition("/")[0] for name in names] == [
         "agent=helper/utc_day=2026-05-20",
         "agent=ops_night/utc_day=2026-05-21",
     ]
-    assert pq.read_metadata(f"{lake.silver.path}/{files[0]}").row_group(0).column(0).compression == "GZIP"
+    assert pq.read_metadata(f"{lake.silver.path}/{names[0]}").row_group(0).column(0).compression == "GZIP"
     assert values(lake.silver.read(), "agent_name") == ["Ops/Night", "helper"]
 
 
@@ -73,6 +73,7 @@ def test_a_bounded_search_finds_near_versions_without_reading_far_days(spark, si
 def test_an_upsert_opens_no_partition_that_it_does_not_change(silver, rows, monkeypatch, listed_keys):
     monkeypatch.setattr(key_index, "_LISTED_KEYS", listed_keys)
     monkeypatch.setattr(key_index, "_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(keyed, "_CHANGES_PER_FULL_COUNT", 2)
     spoil(silver.path, "2026-05-20")
 
     for hours in (2400, 48):
@@ -128,3 +129,9 @@ def test_a_folder_with_other_content_is_not_written_to(spark, tmp_path, rows):
     (tmp_path / "notes.txt").write_text("someone else's")
     with pytest.raises(ValueError, match="no table"):
         KeyedTable(spark, str(tmp_path), SILVER).upsert(rows(conversation("a")))
+
+
+def test_the_last_entry_of_a_log_is_found_at_every_length(spark, tmp_path):
+    for number in range(20):
+        assert files.last_number(spark, str(tmp_path)) == number
+        (tmp_path / str(number + 1)).touch()

@@ -150,3 +150,8 @@ def test_a_backfill_after_a_sweep_builds_what_the_retained_rows_give(query, resu
     built = run_sql(write_tables(tmp_path, bronze_events=retained), statement("built_conversations"))
     per_tier = [{"hot_rows": rows[row["trace_id"], False], "cold_rows": rows[row["trace_id"], True]} for row in built]
     assert_same_rows(result, [row | counts for row, counts in zip(built, per_tier)])
+
+
+@pytest.mark.parametrize("query", ["gold_repair_from_audit"])
+def test_a_repair_mends_every_finding_and_spoils_nothing(query, result, sql):
+    assert_same_rows(result, [row | {"repaired": True} for row in sql("gold_consistency_audit")])

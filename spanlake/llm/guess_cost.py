@@ -54,7 +54,7 @@ class Segment(NamedTuple):
 
 
 def word_costs(ranked_words: Iterable[str] = ()) -> dict[str, float]:
-    """The cost of each common password and each of the lower-case `ranked_words`, which come likeliest first."""
+    """The cost of each common password and each of the `ranked_words`: lower-case letters, likeliest first."""
     words = dict.fromkeys([*COMMON_PASSWORDS, *ranked_words])
     return {word: log10(rank) for rank, word in enumerate(words, start=1)}
 
@@ -89,7 +89,9 @@ def _words(password: str, start: int, words: dict[str, float]) -> Iterator[Segme
     for end in range(start + 2, min(start + LONGEST_WORD, len(password)) + 1):
         written = password[start:end]
         lowered = written.lower()
-        if (word := lowered if lowered in words else lowered.translate(_LOOK_ALIKES)) in words:
+        if not (word := lowered.translate(_LOOK_ALIKES)).isalpha():
+            return
+        if word in words:
             capitals = sum(map(str.isupper, written))
             changes = min(capitals, 1) if written.istitle() or written.isupper() else 2 * capitals
             changes += 2 * sum(map(str.__ne__, word, lowered))

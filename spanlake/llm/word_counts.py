@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from spanlake.llm.batches import blocks, offsets_of, split_words, sums_between
 from spanlake.llm.columns import id_and_text, text_hash, whole_text
+from spanlake.operators.joins import join_on
 from spanlake.sources.scratch import Scratch
 
+_ROW = ("doc_id", "text_hash")
 _BLOCK_BYTES = 8 << 20
 # Short words with at least this share of all tokens are broadcast. There are at most 2**21 of them, and
 # none of the others is frequent enough to be a hot key.
@@ -45,24 +47,22 @@ def unigram_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     tokens, distinct = totals["words"] + ends, totals["distinct"] + bool(ends)
 
     is_common = (F.col("count") >= tokens * _COMMON_SHARE) & (F.octet_length("word") <= _COMMON_BYTES)
-    looked_up = _look_up_common(id_and_text(docs, text_hash()), counts.where(is_common).toArrow())
-    partly = scratch.keep(looked_up.withColumn("row", F.xxhash64("doc_id", "text_hash")))
+    partly = scratch.keep(_look_up_common(id_and_text(docs, text_hash()), counts.where(is_common).toArrow()))
     rare = (
-        partly.select("row", F.explode("rare").alias("word"))
+        partly.select(*_ROW, F.explode("rare").alias("word"))
         .join(counts.where(~is_common).hint("shuffle_hash"), "word")
-        .groupBy("row")
+        .groupBy(*_ROW)
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
     )
-    rows = partly.drop("rare").groupBy("row", "doc_id", "text_hash", "words", "known", "logs").count()
+    rows = partly.drop("rare").groupBy(*_ROW, "words", "known", "logs").count()
 
     def of_rare(name: str):
         return F.zeroifnull(name) / F.col("count")
 
     n_tokens = F.col("words") + 1
     logs = F.col("logs") + of_rare("rare_logs") + float(np.log10(ends + 1))
-    return rows.join(rare, "row", "left").select(
-        "doc_id",
-        "text_hash",
+    return join_on(rows, rare, _ROW, "left").select(
+        *_ROW,
         n_tokens.alias("n_tokens"),
         (F.col("known") + of_rare("rare_known").cast("long") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),

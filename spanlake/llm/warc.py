@@ -25,7 +25,6 @@ from pyspark.sql.types import StructType
 from spanlake.llm import warc_records
 from spanlake.llm.batches import blocks
 from spanlake.llm.columns import whole_text
-from spanlake.llm.tables import lookup_side
 from spanlake.operators.skew import hot_keys, look_up
 from spanlake.sources.files import exists, hadoop_path
 from spanlake.sources.scratch import Scratch
@@ -37,6 +36,8 @@ _RECORD_SCHEMA = (
     "payload_bytes long, payload_digest string, file string"
 )
 _HEADER_BYTES = 600
+_INDEX_ROW_BYTES = 100
+_BROADCAST_BYTES = 64 << 20
 _MARKS_PER_SHARD = 16
 _BLOCK_BYTES = 4 << 20
 
@@ -131,8 +132,11 @@ def _sorted_records(pages: DataFrame, scratch: Scratch, shard_bytes: int, min_sh
     index = scratch.keep(rows.drop("payload"))
     rank = F.struct(F.isnull("page_id").alias("has_no_id"), "page_id", "url")
     copies = index.where(F.col("payload_bytes") >= min_bytes).groupBy("sha1")
-    originals = lookup_side(copies.agg(F.min(rank).alias("first"), F.count("*").alias("pages")).where("pages > 1"))
-    hot = hot_keys(index, "sha1")
+    repeated = copies.agg(F.min(rank).alias("first"), F.count("*").alias("pages")).where("pages > 1")
+    weight = F.zeroifnull(F.sum(_INDEX_ROW_BYTES + F.zeroifnull(F.octet_length("first.url"))))
+    originals, measured = scratch.keep_measured(repeated, bytes=weight)
+    is_small = measured["bytes"] <= _BROADCAST_BYTES
+    originals, hot = (F.broadcast(originals), None) if is_small else (originals, hot_keys(index, "sha1"))
 
     def with_original(some: DataFrame) -> DataFrame:
         found = look_up(some, originals, ["sha1"], hot)

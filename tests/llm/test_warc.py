@@ -96,6 +96,7 @@ def test_a_stopped_run_commits_nothing_and_its_repeat_writes_the_same_bytes(spar
         patch.setattr(DataFrameWriter, "json", write_and_stop)
         warc.write_archive(pages(spark, MANY), str(tmp_path), **SIZES)
     assert not (tmp_path / "manifest").exists()
+    monkeypatch.setattr(warc, "_BROADCAST_BYTES", 0)
     with settings(spark, {HOT_KEY_ROWS: "5"}):
         warc.write_archive(pages(spark, MANY[::-1]).repartition(5), str(tmp_path), **SIZES)
     assert contents(tmp_path) == contents(archive)

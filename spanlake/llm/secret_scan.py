@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spanlake.llm.columns import id_and_text, whole_text
 from spanlake.llm.guess_cost import LONGEST_WORD, guess_cost, word_costs
 from spanlake.llm.word_counts import count_words
+from spanlake.sources.scratch import Scratch
 
 # The plain rules by kind. The group is the secret.
 BASE_RULES = {
@@ -46,10 +47,16 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(),
 _SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, guess_cost: double>>"
 
 
-def common_words(docs: DataFrame, size: int = 30_000) -> list[str]:
-    """The `size` most frequent words of all texts, likeliest first: the dictionary that an attacker would try."""
-    counts = count_words(docs).where(F.col("word").rlike(rf"\A\p{{Ll}}{{2,{LONGEST_WORD}}}\z"))
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
+def common_words(docs: DataFrame, min_share: float = 2e-6) -> list[str]:
+    """The dictionary that an attacker would try: the words with `min_share` of all plain words, likeliest first.
+
+    There can be no more of them than one over that share.
+    """
+    plain = count_words(docs).where(F.col("word").rlike(rf"\A\p{{Ll}}{{2,{LONGEST_WORD}}}\z"))
+    with Scratch(docs.sparkSession) as scratch:
+        counts, all_words = scratch.keep_measured(plain, count=F.zeroifnull(F.sum("count")))
+        common = counts.where(F.col("count") >= min_share * all_words["count"]).toArrow()
+    return common.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_pylist()
 
 
 def find_secrets(docs: DataFrame, dictionary: Sequence[str] = (), min_cost: float = 8.0) -> DataFrame:

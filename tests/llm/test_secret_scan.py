@@ -77,7 +77,8 @@ def test_a_value_is_followed_beyond_the_plain_rule_and_needs_a_context():
 
 def test_the_dictionary_comes_from_the_corpus(spark):
     docs = documents(spark, [(1, "Zyxqvlorpt zyxqvlorpt rare 12 a"), (2, "the token is zyxqvlorpt"), (3, None)])
-    assert secret_scan.common_words(docs, 2) == ["zyxqvlorpt", "is"]
+    assert secret_scan.common_words(docs) == ["zyxqvlorpt", "is", "rare", "the", "token"]
+    assert secret_scan.common_words(docs, min_share=0.2) == ["zyxqvlorpt"]
     assert secret_scan.find_secrets(docs).where("size(spans) > 0").count() == 1
     assert secret_scan.find_secrets(docs, ["zyxqvlorpt"]).where("size(spans) > 0").isEmpty()
 

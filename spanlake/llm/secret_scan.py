@@ -6,16 +6,19 @@ a value that is dear to guess is taken for a real secret.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType
 
 from spanlake.llm.columns import id_and_text, whole_text
 from spanlake.llm.guess_cost import LONGEST_WORD, guess_cost, word_costs
 from spanlake.llm.word_counts import count_words
+from spanlake.schemas import DOUBLE, LONG, STRING, record
 from spanlake.sources.scratch import Scratch
 
 # The plain rules by kind. The group is the secret.
@@ -43,8 +46,7 @@ _CONTEXTS = (
 # Values that only refer to a secret: variables, template fields, calls and subscripts.
 _REFERENCE = re.compile(r"\$[A-Z_]+$|[$%]?[{(<\[]+ ?[\w .-]+ ?[})>\]]*s?$|[A-Za-z_]+(\.[A-Za-z_]+)*[(\[]$")
 
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "guess_cost": pa.float64()})
-_SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, guess_cost: double>>"
+_SPAN = record(kind=STRING, start=LONG, end=LONG, guess_cost=DOUBLE)
 
 
 def common_words(docs: DataFrame, min_share: float = 2e-6) -> list[str]:
@@ -67,7 +69,8 @@ def find_secrets(docs: DataFrame, dictionary: Sequence[str] = (), min_cost: floa
     a value in a credential context that no such span covers, and whose `guess_cost` under the ranked `dictionary`
     is at least `min_cost`. A text without secrets has an empty list.
     """
-    return id_and_text(docs).select("doc_id", _spans(docs.sparkSession, dictionary, min_cost).alias("spans"))
+    spans = _scanned(docs.sparkSession, dictionary, min_cost, ArrayType(_SPAN), lambda _, found: found)
+    return id_and_text(docs).select("doc_id", F.coalesce(spans, F.array()).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, dictionary: Sequence[str] = (), min_cost: float = 8.0) -> DataFrame:
@@ -75,38 +78,42 @@ def redact_secrets(docs: DataFrame, dictionary: Sequence[str] = (), min_cost: fl
 
     A text without secrets stays as it is, also a null one. Where a text changes, `n_chars` is recounted.
     """
-    rows = docs.select(F.struct("*").alias("row"), _spans(docs.sparkSession, dictionary, min_cost).alias("spans"))
-    text = whole_text("row.text")
-
-    def skip_span(done: Column, span: Column) -> Column:
-        gap = F.concat(F.substring(text, done.end + 1, span.start - done.end), F.lit(REDACTED))
-        is_apart = (span.start > done.end) | (done.end == 0)
-        kept = F.when(is_apart, F.concat(done.text, gap)).otherwise(done.text)
-        return F.struct(kept.alias("text"), F.greatest(done.end, span.end).alias("end"))
-
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    redacted = F.aggregate("spans", start, skip_span, lambda done: F.concat(done.text, F.substr(text, done.end + 1)))
+    redacted = _scanned(docs.sparkSession, dictionary, min_cost, STRING, _redacted)
     changed = F.col("row").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("redacted").cast(docs.schema["n_chars"].dataType))
-    has_secrets = F.size("spans") > 0
-    rows = rows.withColumn("redacted", F.when(has_secrets, redacted))
-    return rows.select(F.when(has_secrets, changed).otherwise(F.col("row")).alias("row")).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), redacted.alias("redacted"))
+    return rows.select(F.when(F.isnull("redacted"), F.col("row")).otherwise(changed).alias("row")).select("row.*")
 
 
-def _spans(spark: SparkSession, dictionary: Sequence[str], min_cost: float) -> Column:
+def _scanned(
+    spark: SparkSession, dictionary: Sequence[str], min_cost: float, result_type: DataType, result: Callable
+) -> Column:
+    """The `result` of each text and its spans; null for a text that has none."""
     shared = spark.sparkContext.broadcast(word_costs(dictionary))
 
-    @F.arrow_udf(_SPANS_TYPE)
+    @F.arrow_udf(result_type)
     def scan(texts: pa.Array) -> pa.Array:
         # One pass of Arrow's automaton rules out nearly all texts before any is read in Python.
-        suspects = pc.match_substring_regex(texts, "|".join([*BASE_RULES.values(), *_CONTEXTS])).to_pylist()
-        found = (secret_spans(text.as_py(), shared.value, min_cost) if suspect else [] for text, suspect in zip(texts, suspects))
-        return pa.array(found, pa.list_(_SPAN))
+        is_suspect = pc.match_substring_regex(texts, "|".join([*BASE_RULES.values(), *_CONTEXTS]))
+        results = [None] * len(texts)
+        for row in pc.indices_nonzero(is_suspect).to_pylist():
+            if spans := secret_spans(text := texts[row].as_py(), shared.value, min_cost):
+                results[row] = result(text, spans)
+        return pa.array(results, to_arrow_type(result_type))
 
     return scan(whole_text())
 
 
+def _redacted(text: str, spans: list[tuple]) -> str:
+    kept, covered_to = [], 0
+    for _, start, end, _ in spans:
+        if start > covered_to or not kept:
+            kept.append(text[covered_to:start])
+        covered_to = max(covered_to, end)
+    return REDACTED.join([*kept, text[covered_to:]])
+
+
 def secret_spans(text: str, words: dict[str, float], min_cost: float) -> list[tuple[str, int, int, float | None]]:
     """The spans of one text."""
     spans = [

@@ -92,6 +92,11 @@ def _lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def _land_requests(lake: Lake, data_dir: str) -> None:
+    run = replay_run(read_input(lake.spark, data_dir, "ingest_requests"))
+    finish(start_ingest(follow_table(lake.spark, data_dir, "ingest_requests"), lake.bronze, lake.errors, run))
+
+
 def _given_silver(spark: SparkSession, data_dir: str) -> KeyedTable:
     return KeyedTable(spark, input_path(data_dir, "silver_conversations"), SILVER)
 
@@ -174,7 +179,7 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str, since: datetime
     """
     lake = Lake.at(spark, Scratch(spark).root)
     newer = change_schema(spark, lake.bronze, {"deploy_zone": STRING, "llm_usage.cached_tokens": INT}, since)
-    ingest.land_requests(read_input(spark, data_dir, "ingest_requests"), lake.bronze, lake.errors, "all")
+    _land_requests(lake, data_dir)
     return read_bronze(spark, lake.bronze, schema=ingest.landed_schema(newer.span)).select(
         "request_id",
         "event_id",
@@ -194,8 +199,7 @@ def error_folder_redrive(
     to the Bronze hour in which they came. One row per request, with its `fate`.
     """
     lake = Lake.at(spark, Scratch(spark).root)
-    requests = follow_table(spark, data_dir, "ingest_requests")
-    finish(start_ingest(requests, lake.bronze, lake.errors, replay_run(read_input(spark, data_dir, "ingest_requests"))))
+    _land_requests(lake, data_dir)
     latest = change_schema(spark, lake.bronze, change)
     log.info("redrive: %s", redrive.redrive(spark, lake.bronze, lake.errors))
     landed = read_bronze(spark, lake.bronze, schema=ingest.landed_schema(latest.span)).select(

@@ -75,7 +75,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def has_partitions(spark: SparkSession, table: str) -> bool:
     """Whether there is any partition folder in `table`."""
-    return any("=" in name for name in names_in(spark, table))
+    return bool(partition_folders(spark, table, 1))
 
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -11,13 +11,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spanlake.functions.times import day_of, hour_of
+from spanlake.functions.times import day_of, hour_of, hours, midnight_of
 from spanlake.operators.joins import rows_matching
 from spanlake.schemas import DATE, STRING, TIMESTAMP, record
 from spanlake.sources import files, writers
@@ -146,13 +147,14 @@ class KeyedTable:
         return cls(spark, Scratch(spark).path("table"), layout)
 
     def read(self, within: Column | None = None) -> DataFrame:
-        """The rows with all stored columns, skipping the days and hours that are not `within`.
+        """The rows with all stored columns, skipping the days and hours that are not `within` without listing them.
 
         An unpartitioned copy of the table can be read too. It has nothing to skip.
         """
         require_finished(self.spark, self._staging)
-        rows = files.read_parquet(self.spark, self.path, self.layout.schema)
-        return rows.where(within) if within is not None and self._has_partitions() else rows
+        if within is None or not self._has_partitions():
+            return self._read_folders(None)
+        return self._read_folders(self._folders_within(within)).where(within)
 
     def rows(self) -> DataFrame:
         """All rows, with only the layout's own columns."""
@@ -256,24 +258,37 @@ class KeyedTable:
         if not all(name.startswith(own) for name in files.names_in(self.spark, self.path)):
             raise ValueError(f"{self.path} is no table partitioned by {self._partition_columns}")
 
-    def _read_folders(self, folders: list[str]) -> DataFrame:
+    def _read_folders(self, folders: list[str] | None) -> DataFrame:
         return files.read_parquet(self.spark, self.path, self.layout.schema, folders)
 
     def _count_folders(self, rows: DataFrame) -> dict[str, int]:
         """The rows by folder. There are at most agents times days folders, whatever the volume."""
         return dict(rows.groupBy(*self._partition_columns).count().select(self._folder, "count").collect())
 
-    def _row_counts(self) -> dict[str, int]:
-        """The rows of each folder, from the log of counts. A table that has none yet is counted and indexed now."""
+    def _folders_within(self, within: Column) -> list[str] | None:
+        """The logged folders with any hour that is `within`; None, for all folders, if the table has no log."""
+        if not (folders := list(self._logged_counts())):
+            return None
+        period = F.substring_index("folder", "=", -1).try_cast("date")
+        hour = F.explode_outer(F.sequence(midnight_of(period), midnight_of(period) + hours(23), hours(1)))
+        periods = self.spark.createDataFrame(pa.table({"folder": folders})).coalesce(1)
+        dated = periods.withColumns({"utc_month": period, "utc_day": period, "utc_hour": hour})
+        return [folder for (folder,) in dated.where(within).select("folder").distinct().collect()]
+
+    def _logged_counts(self) -> dict[str, int]:
         counts = {}
         for number in range(files.last_number(self.spark, self._counts), 0, -1):
             logged = json.loads(files.read_text(self.spark, f"{self._counts}/{number}"))
             counts = logged["counts"] | counts
             if logged["is_complete"]:
-                return counts
-        if not self._has_partitions():
-            return {}
-        stored = files.read_parquet(self.spark, self.path, self.layout.schema)
+                break
+        return counts
+
+    def _row_counts(self) -> dict[str, int]:
+        """The rows of each folder, from the log of counts. A table that has none yet is counted and indexed now."""
+        if (counts := self._logged_counts()) or not self._has_partitions():
+            return counts
+        stored = self._read_folders(None)
         counts = self._count_folders(stored)
         if counts and not files.exists(self.spark, f"{self.path}/{min(counts)}"):
             raise ValueError(f"{self.path} is no table partitioned by {self._partition_columns}")

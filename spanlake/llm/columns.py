@@ -1,5 +1,8 @@
 """Column expressions that the text operators share."""
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +29,22 @@ def matches(text: Column | str, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def windows(words: str, size: int) -> list[Column]:
+def windows(words: Column | str, size: int) -> list[Column]:
     """Parallel arrays `word0`, `word1`, ... of all runs of `size` words. Fewer words make one short run."""
     count = F.greatest(F.size(words) - size + 1, F.lit(1))
     return [F.slice(words, place + 1, count).alias(f"word{place}") for place in range(size)]
 
 
+def constant(values: list | dict, data_type: str) -> Column:
+    """A long list or a dictionary as one literal, where `lit` would make an expression of every element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a costly `value`, which is computed a single time however often it is referred to."""
+    return F.transform(F.array(value), use)[0]
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves the remainder `fold`. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

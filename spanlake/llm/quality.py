@@ -3,49 +3,101 @@
 Tokens and pairs of tokens are hashed into buckets. One multinomial over the buckets is estimated from
 trusted texts and one from the whole raw corpus. A document's score is the mean, over its n-grams, of the
 logarithm of their ratio: near or above 0 for text like the trusted, far below for what only the raw corpus
-holds. Everything runs as Spark SQL expressions, and no text is shuffled.
+holds. Everything runs as Spark SQL expressions. Only the counts are shuffled; a verdict needs its own row alone.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanlake.llm.columns import WORD, id_and_text, matches, text_hash, whole_text, windows
-from spanlake.llm.tables import BROADCAST_ROWS, lookup_side
+from spanlake.llm.columns import WORD, constant, id_and_text, matches, once, whole_text, windows
+from spanlake.llm.tables import lookup_side
 from spanlake.operators.evaluation import with_column_once
 from spanlake.sources.scratch import Scratch
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 _REPEAT_WINDOW = 3
-_SYMBOLS = "[#*$%&|<>]"
+_SYMBOLS = "[#*$%&|<>]+"
 # Case and punctuation are kept, because both tell prose from junk.
 _TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
+_MOST_BUCKETS = 1 << 18
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """The log ratio of each bucket in millionths, which add up exactly, and the least score that is kept."""
+
+    log_ratios: list[int]
+    threshold: float
+
+    def judge(self, docs: DataFrame) -> DataFrame:
+        """For every row its `doc_id` and these columns; words lie between ASCII white space.
+
+        - `n_words`, and `word_chars`, the code points in them;
+        - `n_symbols`: the characters among `#*$%&|<>`;
+        - `n_dup_lines`: the lines with a word that equal an earlier line;
+        - `n_repeat_words`: the words inside runs of three that occur more than once;
+        - `base_failed`: it has under 50 words, or over half of them are repeated;
+        - `kept`: it has not failed, and its `score` reaches the threshold.
+        """
+        lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+        counts = {
+            "n_words": F.size("words"),
+            "word_chars": F.length(F.concat_ws("", "words")),
+            "n_symbols": F.octet_length("text") - F.octet_length(F.regexp_replace("text", _SYMBOLS, "")),
+            "n_dup_lines": once(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
+            "n_repeat_words": _repeated_words(F.col("words")),
+        }
+        measures = *(n.cast("long").alias(name) for name, n in counts.items()), self.score("text").alias("score")
+        worded = id_and_text(docs).withColumn("words", matches("text"))
+        measured = with_column_once(worded, "measures", F.struct(*measures)).select("doc_id", "measures.*")
+        failed = _fails_base_rules(F.col("n_words"), F.col("n_repeat_words"))
+        kept = ~failed & (F.col("score") >= self.threshold)
+        return measured.select("doc_id", *counts, failed.alias("base_failed"), kept.alias("kept"), "score")
+
+    def keep(self, docs: DataFrame) -> DataFrame:
+        """The rows that `judge` keeps, with all their columns."""
+        failed = once(matches(whole_text()), lambda words: _fails_base_rules(F.size(words), _repeated_words(words)))
+        return docs.where(~failed & (self.score(whole_text()) >= self.threshold))
+
+    def score(self, text: Column | str) -> Column:
+        """The mean log-likelihood ratio of a text's n-grams, in nats; 0 for a text without tokens."""
+        table = constant(self.log_ratios, "array<int>")
+
+        def mean(buckets: Column) -> Column:
+            total = F.aggregate(buckets, F.lit(0).cast("long"), lambda so_far, bucket: so_far + F.get(table, bucket))
+            return F.zeroifnull(F.try_divide(total, F.size(buckets))) / 1e6
+
+        return once(_ngram_buckets(text, len(self.log_ratios)), mean)
+
+
+def fit_quality(
+    raw: DataFrame, trusted: DataFrame, threshold: float = -0.25, buckets: int = 1 << 16, smoothing: float = 5.0
+) -> QualityModel:
+    """Count the n-grams in the `text` of every `raw` and every `trusted` row; repeated rows count each time.
+
+    The raw counts are scaled to the trusted total before both get `smoothing` added. So a ratio leaves 1 only
+    as far as the trusted texts give evidence, however few they are. If there are none, every score is 0.
+    """
+    if not 0 < buckets <= _MOST_BUCKETS:
+        raise ValueError(f"buckets must be from 1 to {_MOST_BUCKETS}, because every task is sent their ratios")
 
+    def counted(texts: DataFrame, name: str) -> DataFrame:
+        tokens = texts.select(matches(whole_text(), _TOKEN).alias("token"))
+        pairs = tokens.select(F.inline_outer(F.arrays_zip("token", _successors("token").alias("successor"))))
+        both = F.array(_bucket(buckets, "token"), _bucket(buckets, "token", F.lit(0), "successor"))
+        ngrams = pairs.where(F.isnotnull("token")).select(F.explode(both).alias("bucket"))
+        return ngrams.groupBy("bucket").agg(F.count("*").alias(name))
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -0.25, buckets: int = 1 << 16) -> DataFrame:
-    """Decide for every document whether to keep it, given the `text` of some `trusted` documents.
-
-    Returns the columns of `text_measures` but the text, and:
-
-    - `base_failed`: it has under 50 words, or over half of them are repeated;
-    - `score`: the mean log-likelihood ratio in nats; 0 for a text without tokens, or if nothing is trusted;
-    - `kept`: it has not failed, and its score is `threshold` or more.
-
-    Rows that agree in id and text give one row, though each counts in the raw corpus.
-    """
-    measured = text_measures(docs)
-    measures = [name for name in measured.columns if name != "text"]
-    ratios = F.broadcast(log_ratios(docs, trusted, buckets))
-    scored = (
-        _ngram_buckets(measured, buckets, *measures)
-        .join(ratios, "bucket", "left")
-        .groupBy(*measures)
-        # Whole millionths add up exactly, so that no verdict depends on the order of a sum.
-        .agg((F.zeroifnull(F.avg("micronats")) / 1e6).alias("score"))
-    )
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    kept = ~failed & (F.col("score") >= threshold)
-    return scored.select(*measures, failed.alias("base_failed"), kept.alias("kept"), "score")
+    both = counted(raw, "raw").join(counted(trusted, "trusted"), "bucket", "full").fillna(0)
+    with Scratch(raw.sparkSession) as scratch:
+        counts, totals = scratch.keep_measured(both, raw=F.sum("raw"), trusted=F.sum("trusted"))
+        expected = F.col("raw") * (totals["trusted"] / totals["raw"] if totals["raw"] else 0.0)
+        ratio = (F.col("trusted") + smoothing) / (expected + smoothing)
+        found = dict(counts.select("bucket", F.round(F.log(ratio) * 1e6).cast("int")).collect())
+    return QualityModel([found.get(bucket, 0) for bucket in range(buckets)], threshold)
 
 
 def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -54,61 +106,39 @@ def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
 
 
-def text_measures(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `text`, `text_hash` and these counts for every row; words lie between ASCII white space.
+def _fails_base_rules(words: Column, repeated_words: Column) -> Column:
+    return (words < MIN_WORDS) | (repeated_words.cast("long") * 100 > words.cast("long") * MAX_REPEATED_PERCENT)
 
-    - `n_words`, and `word_chars`, the code points in them;
-    - `n_symbols`: the characters among `#*$%&|<>`;
-    - `n_dup_lines`: the lines with a word that equal an earlier line;
-    - `n_repeat_words`: the words inside runs of three that occur more than once.
-    """
-    rows = id_and_text(docs, text_hash()).withColumns(
-        {"words": matches("text"), "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))}
-    )
-    # Sorting brings equal runs side by side, which keeps the work near linear in the longest texts too.
-    runs = F.transform(
-        F.arrays_zip(*windows("words", _REPEAT_WINDOW)),
-        lambda run, start: F.struct(F.xxhash64(run).alias("hash"), start.alias("start")),
-    )
-    rows = with_column_once(rows, "runs", F.sort_array(runs))
-    repeats = "filter(runs, (run, i) -> run.hash = get(runs, i - 1).hash OR run.hash = get(runs, i + 1).hash)"
-    covered = F.flatten(F.transform(F.expr(repeats), lambda run: F.sequence(run.start, run.start + _REPEAT_WINDOW - 1)))
-    counts = {
-        "n_words": F.size("words"),
-        "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": F.octet_length("text") - F.octet_length(F.regexp_replace("text", f"{_SYMBOLS}+", "")),
-        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": F.size(F.array_distinct(covered)),
-    }
-    return rows.select("doc_id", "text", "text_hash", *(n.cast("long").alias(name) for name, n in counts.items()))
-
-
-def log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, smoothing: float = 5.0) -> DataFrame:
-    """Per `bucket` that occurs, the logarithm of its trusted over its raw probability, in `micronats`.
-
-    The raw counts are scaled to the trusted total before both get `smoothing` added. So a ratio leaves 1
-    only as far as the trusted texts give evidence, however few they are.
-    """
-    if not 0 < buckets <= BROADCAST_ROWS:
-        raise ValueError(f"buckets must be from 1 to {BROADCAST_ROWS}, because their ratios are broadcast")
 
-    def counted(texts: DataFrame, name: str) -> DataFrame:
-        ngrams = _ngram_buckets(texts.select(whole_text().alias("text")), buckets)
-        return ngrams.groupBy("bucket").agg(F.count("bucket").alias(name))
-
-    both = counted(raw, "raw").join(counted(trusted, "trusted"), "bucket", "full").fillna(0, ["raw", "trusted"])
-    counts = Scratch(raw.sparkSession).keep(both)
-    in_raw, in_trusted = counts.agg(F.sum("raw"), F.sum("trusted")).first()
-    expected = F.col("raw") * (in_trusted / in_raw if in_raw else 0.0)
-    ratio = (F.col("trusted") + smoothing) / (expected + smoothing)
-    return counts.dropna().select("bucket", F.round(F.log(ratio) * 1e6).cast("long").alias("micronats"))
-
-
-def _ngram_buckets(texts: DataFrame, buckets: int, *carried: str) -> DataFrame:
-    """The `bucket` of each token, and of each token with its successor or the end; null for a text with none."""
-    tokens = texts.select(*carried, matches("text", _TOKEN).alias("token"))
-    successors = F.slice("token", 2, F.size("token")).alias("successor")
-    pairs = tokens.select(*carried, F.inline_outer(F.arrays_zip("token", successors)))
-    hashes = F.when(F.isnotnull("token"), F.array(F.xxhash64("token"), F.xxhash64("token", F.lit(0), "successor")))
-    ngrams = pairs.select(*carried, F.explode_outer(hashes).alias("hash"))
-    return ngrams.select(*carried, F.pmod("hash", F.lit(buckets)).alias("bucket"))
+def _repeated_words(words: Column) -> Column:
+    """Sorting brings equal runs side by side, which keeps the work near linear in the longest texts too."""
+    runs = F.arrays_zip(*windows(words, _REPEAT_WINDOW))
+    located = F.transform(runs, lambda run, start: F.struct(F.xxhash64(run).alias("hash"), start.alias("start")))
+
+    def covered(in_order: Column) -> Column:
+        def has_equal_neighbour(run: Column, place: Column) -> Column:
+            return (run.hash == F.get(in_order, place - 1).hash) | (run.hash == F.get(in_order, place + 1).hash)
+
+        starts = F.filter(in_order, has_equal_neighbour).start
+        places = F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1))
+        return F.size(F.array_distinct(F.flatten(places)))
+
+    return once(F.sort_array(located), covered)
+
+
+def _bucket(buckets: int, *parts: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*parts), F.lit(buckets)).cast("int")
+
+
+def _successors(tokens: Column | str) -> Column:
+    return F.slice(tokens, 2, F.size(tokens))
+
+
+def _ngram_buckets(text: Column | str, buckets: int) -> Column:
+    """The bucket of each token, and of each token with its successor or the end."""
+
+    def of(tokens: Column) -> Column:
+        pairs = F.zip_with(tokens, _successors(tokens), lambda one, other: _bucket(buckets, one, F.lit(0), other))
+        return F.concat(F.transform(tokens, lambda token: _bucket(buckets, token)), pairs)
+
+    return once(matches(text, _TOKEN), of)

@@ -71,7 +71,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's plain measures and whether to keep it, with the documents labelled good as the trusted ones."""
     docs = _documents(spark, data_dir)
     trusted = quality.labelled_good(docs, read_table(spark, data_dir, "labels"))
-    return quality.judge_quality(docs, trusted).drop("text_hash")
+    return quality.fit_quality(docs, trusted).judge(docs)
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

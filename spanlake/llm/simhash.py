@@ -12,12 +12,12 @@ at most 128 fingerprints, so the comparisons grow in proportion to the number of
 import string
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanlake.llm.columns import id_and_text, matches, text_hash, windows
 from spanlake.llm.components import smallest_reachable
-from spanlake.llm.tables import once_each, without
+from spanlake.llm.tables import lookup_side
 from spanlake.operators.skew import hot_keys, look_up
 from spanlake.sources.scratch import Scratch
 
@@ -52,8 +52,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The first row of each group of `near_duplicates`, with all its columns."""
-    return without(once_each(docs), near_duplicates(docs, shingle_words, max_distance).where(~F.col("is_first")))
+    """The first row of each group of `near_duplicates`, with all its columns. The texts are shuffled at most once.
+
+    Of rows that agree in id and text, the one whose other columns come first as JSON stays.
+    """
+    groups = near_duplicates(docs, shingle_words, max_distance)
+    keyed = groups.select(F.struct("doc_id", "text_hash").alias("key"), "is_first")
+    verdicts, measured = Scratch(docs.sparkSession).keep_measured(keyed, keys=F.count("*"))
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash())
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    if docs.count() > measured["keys"]:
+        repeats = Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text")))
+        rows = rows.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
+    return rows.join(lookup_side(verdicts.where("NOT is_first").select("key")), "key", "left_anti").select("row.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:

@@ -1,11 +1,10 @@
-"""Reading the corpus tables, and selecting documents by what is known about them."""
+"""Reading the corpus tables, and preparing them for parallel work and for joins."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlake.llm.columns import text_hash
 from spanlake.operators.evaluation import estimated_bytes
-from spanlake.sources.scratch import Scratch, materialize
+from spanlake.sources.scratch import Scratch
 from spanlake.sources.tables import input_path
 
 # The most rows of a few numbers each that are sent to every executor: some tens of megabytes.
@@ -30,17 +29,3 @@ def lookup_side(rows: DataFrame) -> DataFrame:
     """Narrow `rows`, computed once. They are counted, and broadcast in joins only if they are few."""
     kept, measured = Scratch(rows.sparkSession).keep_measured(rows, rows=F.count("*"))
     return F.broadcast(kept) if measured["rows"] <= BROADCAST_ROWS else kept
-
-
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose `doc_id` and `text_hash` are not `rejected`."""
-    keys = materialize(rejected.select(F.struct("doc_id", "text_hash").alias("key")))
-    own = F.struct(docs["doc_id"].cast("long").alias("doc_id"), text_hash(docs["text"]))
-    return docs.join(keys, own == keys["key"], "left_anti")
-
-
-def once_each(docs: DataFrame) -> DataFrame:
-    """One row of those that agree in `doc_id` and text: the least. Repeats are dropped before the shuffle too."""
-    rows = docs.select("doc_id", text_hash(), F.struct("*").alias("row"))
-    repeats = Window.partitionBy("doc_id", "text_hash").orderBy(F.to_json(F.col("row").dropFields("text")))
-    return rows.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").select("row.*")

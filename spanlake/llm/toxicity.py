@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanlake.llm.columns import id_and_text, matches, text_hash
+from spanlake.llm.columns import constant, id_and_text, matches, whole_text
 from spanlake.llm.sparse_logistic import fit_sparse_logistic
 from spanlake.operators.evaluation import with_column_once
 from spanlake.sources.scratch import Scratch
@@ -39,29 +39,33 @@ _STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 40)
 # A stem is a candidate if toxic texts hold it this many times as often as others, by a G-test at p < 0.001.
 _MIN_LIFT = 4.0
 _MIN_G = 10.83
-# Every text is given the empty word, whose weight is the intercept.
-INTERCEPT = " "
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weight of each stem that counts. A stem that ends in a space is a whole word."""
+    """The logit of a text is the `intercept` plus the `weights` of its stems. One that ends in a space is a word."""
 
+    intercept: float
     weights: dict[str, float]
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """`doc_id`, `text_hash`, `score` (the probability of being toxic) and `predicted` (1 from 0.5 up, else 0).
+        """For every row `doc_id`, `score` (the `probability`) and `predicted` (1 from 0.5 up, else 0)."""
+        scored = with_column_once(id_and_text(docs), "score", self.probability("text"))
+        return scored.select("doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
-        Only the text decides a score; one without words gets that of the intercept. Rows that agree in
-        id and text give one row.
-        """
-        weights = docs.sparkSession.createDataFrame(list(self.weights.items()), "stem string, weight double")
-        stems = _stem_rows(id_and_text(docs, text_hash()), "doc_id", "text_hash")
-        # Decimals add up alike in any order. Each repeat of a row brings its own intercept.
-        total = F.sum(F.col("weight").cast("decimal(12, 8)")).cast("double")
-        logit = total / F.count_if(F.col("stem") == INTERCEPT)
-        scored = stems.join(F.broadcast(weights), "stem").groupBy("doc_id", "text_hash")
-        return scored.agg((1 / (1 + F.exp(-logit))).alias("score")).withColumn("predicted", F.expr("int(score >= 0.5)"))
+    def keep(self, docs: DataFrame) -> DataFrame:
+        """The rows that are not predicted to be toxic, with all their columns."""
+        return docs.where(self.probability(whole_text()) < 0.5)
+
+    def probability(self, text: Column | str) -> Column:
+        """How likely a text is to be toxic. One without words gets the probability of the intercept."""
+        weights = constant(self.weights, "map<string, double>")
+        shortest = _STEM_LENGTHS[0]
+        beginnings = sorted({stem[:shortest].rstrip() for stem in self.weights})
+        suspects = F.filter(matches(F.lower(text), _LETTERS), lambda word: word.substr(1, shortest).isin(beginnings))
+        present = F.filter(_stems(F.array_distinct(suspects)), lambda stem: stem.isin(list(self.weights)))
+        logit = F.aggregate(F.array_distinct(present), F.lit(self.intercept), lambda total, stem: total + weights[stem])
+        return 1 / (1 + F.exp(-logit))
 
 
 def fit_toxicity(
@@ -94,7 +98,7 @@ def fit_toxicity(
 
     penalty = {pair: pairing * rows.num_rows * moment for pair, moment in changes.items()}
     intercept, weights = fit_sparse_logistic(rows["features"], rows["toxic"].to_numpy(), len(stems), penalty)
-    return ToxicityModel({INTERCEPT: intercept} | {stem: weight for stem, weight in zip(stems, weights) if weight})
+    return ToxicityModel(intercept, {stem: weight for stem, weight in zip(stems, weights) if weight})
 
 
 def counterfactuals(texts: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
@@ -107,10 +111,10 @@ def counterfactuals(texts: DataFrame, identity_terms: Sequence[Sequence[str]] =
             for part in (F.lit(term), F.split(F.lit(" ".join([*kind[place:], *kind[:place]])), " "))
         )
     )
-    named = "|".join(term for kind in identity_terms for term in kind)
+    named = [term for kind in identity_terms for term in kind]
     sentences = texts.select(F.explode(F.split(F.lower("text"), _SENTENCE_END)).alias("sentence"))
     worded = with_column_once(sentences, "words", matches("sentence", _LETTERS))
-    naming = worded.where(F.exists("words", lambda word: word.isin(named.split("|"))))
+    naming = worded.where(F.exists("words", lambda word: word.isin(named)))
     turns = naming.select("words", F.explode(F.lit(list(range(1, max(map(len, identity_terms)))))).alias("turn"))
 
     def swap(word: Column) -> Column:
@@ -126,7 +130,7 @@ def _ended(word: Column | str) -> Column:
 
 def _stem_rows(texts: DataFrame, *carried: str) -> DataFrame:
     """One row for each distinct `stem` of each text. Among sorted words, a stem is new if the word before lacks it."""
-    words = F.sort_array(F.array_distinct(F.array_append(matches(F.lower("text"), _LETTERS), "")))
+    words = F.sort_array(F.array_distinct(matches(F.lower("text"), _LETTERS)))
     before = F.array_prepend("word", F.lit(None).cast("string")).alias("before")
     pairs = texts.select(*carried, words.alias("word")).select(*carried, F.inline_outer(F.arrays_zip("word", before)))
     ended = pairs.withColumns({"word": _ended("word"), "before": _ended("before")})
@@ -137,9 +141,10 @@ def _stem_rows(texts: DataFrame, *carried: str) -> DataFrame:
     return ended.withColumn("length", F.explode(lengths)).where(is_new).select(*carried, stem.alias("stem"))
 
 
-def _stems(words: str) -> Column:
-    """The stems of a sentence's words, as one array."""
-    return F.flatten(F.transform(words, lambda word: F.array(*(F.substring(_ended(word), 1, n) for n in _STEM_LENGTHS))))
+def _stems(words: Column | str) -> Column:
+    """The stems of a few words as one array, with repeats."""
+    ended = F.transform(words, _ended)
+    return F.flatten(F.transform(ended, lambda word: F.array(*(word.substr(1, length) for length in _STEM_LENGTHS))))
 
 
 def _sampled_labels(labels: DataFrame, most: int) -> DataFrame:
@@ -159,7 +164,8 @@ def _telling_stems(examples: DataFrame, most: int) -> list[str]:
     counts = stems.groupBy("stem").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     bad, good, clean = F.col("bad"), F.col("good"), total - toxic
     rate = (bad + good) / total
-    cells = (bad, rate * toxic), (good, rate * clean), (toxic - bad, toxic - rate * toxic), (clean - good, clean - rate * clean)
+    cells = [(bad, rate * toxic), (toxic - bad, (1 - rate) * toxic)]
+    cells += [(good, rate * clean), (clean - good, (1 - rate) * clean)]
     g = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
     telling = counts.where(bad / toxic >= _MIN_LIFT * good / clean).withColumn("g", g).where(F.col("g") >= _MIN_G)
     return [row.stem for row in telling.orderBy(F.desc("g"), F.desc("stem")).take(most)]

@@ -38,17 +38,24 @@ def test_measures_agree_with_counting_by_hand(spark):
     edges = ["a\n\n \n \na\na\r\nb #*$%&|<>\na", " ".join(distinct[:49]), " ".join(distinct[:50])]
     edges += [" ".join(distinct[:75] + distinct[:25]), " ".join(distinct[:74] + distinct[:25])]
     rows = [*ODD_ROWS, *REPEATED_ROWS, *enumerate(edges, start=60)]
-    judged = quality.judge_quality(documents(spark, rows), documents(spark, [])).drop("text_hash").collect()
-    assert in_order(row[:7] for row in judged) == in_order((n, *measures_by_hand(text)) for n, text in set(rows))
+    docs = documents(spark, rows)
+    model = quality.fit_quality(docs, documents(spark, []))
+    judged = model.judge(docs).collect()
+    assert in_order(row[:7] for row in judged) == in_order((n, *measures_by_hand(text)) for n, text in rows)
     assert all(row.score == 0 and row.kept != row.base_failed for row in judged)
     assert sorted(row.doc_id for row in judged if row.kept and row.doc_id in range(60, 65)) == [62, 63]
+    kept = model.keep(docs)
+    assert kept.columns == docs.columns
+    assert in_order(kept.select("doc_id").collect()) == in_order([row.doc_id] for row in judged if row.kept)
 
 
 def test_junk_goes_and_unlabelled_prose_stays(spark):
     docs = documents(spark, GOOD + JUNK)
     labels = [*((doc_id, 1) for doc_id, _ in GOOD[:40] + GOOD[:1]), (300, 0), (301, None), (None, 1)]
     trusted = quality.labelled_good(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
-    judged = {row.doc_id: row for row in quality.judge_quality(docs, trusted, buckets=4096).collect()}
+    model = quality.fit_quality(docs, trusted, buckets=4096)
+    judged = {row.doc_id: row for row in model.judge(docs).collect()}
+    assert model.keep(docs).count() == len(GOOD)
     assert {doc_id for doc_id, row in judged.items() if row.kept} == {doc_id for doc_id, _ in GOOD}
     assert all(judged[doc_id].score < -0.25 for doc_id, _ in JUNK) and not judged[300].base_failed
 
@@ -61,6 +68,6 @@ def test_junk_goes_and_unlabelled_prose_stays(spark):
 
 def test_no_documents_and_too_many_buckets(spark):
     nothing = documents(spark, [])
-    assert quality.judge_quality(nothing, nothing).isEmpty()
-    with pytest.raises(ValueError, match="broadcast"):
-        quality.log_ratios(nothing, nothing, buckets=1 << 30)
+    assert quality.fit_quality(nothing, nothing).judge(nothing).isEmpty()
+    with pytest.raises(ValueError, match="buckets"):
+        quality.fit_quality(nothing, nothing, buckets=1 << 30)

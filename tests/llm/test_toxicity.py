@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from spanlake.llm.toxicity import INTERCEPT, counterfactuals, fit_toxicity
+from spanlake.llm.toxicity import counterfactuals, fit_toxicity
 from tests.llm.corpus import ODD_ROWS, REPEATED_ROWS, documents, in_order, prose
 
 
@@ -61,7 +61,9 @@ def test_only_sentences_that_name_a_group_are_swapped(spark):
 def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     rows = [*ODD_ROWS, *REPEATED_ROWS, (60, "fwomp"), (60, "fwomp"), (61, "fwomp"), (62, ODD_ROWS[8][1] + " FWOMP")]
     scored = model.score(documents(spark, rows)).collect()
-    assert in_order((row.doc_id, row.predicted) for row in scored) == in_order((n, int(n in (60, 61, 62))) for n, _ in set(rows))
+    expected = [(doc_id, int(doc_id in (60, 61, 62))) for doc_id, _ in rows]
+    assert in_order((row.doc_id, row.predicted) for row in scored) == in_order(expected)
+    assert model.keep(documents(spark, rows)).count() == len(rows) - 4
     assert all(0 < row.score < 1 for row in scored)
     assert len({row.score for row in scored if row.doc_id in (60, 61)}) == 1
 
@@ -70,4 +72,4 @@ def test_without_enough_labels_nothing_is_toxic(spark, corpus, training_labels):
     untaught = fit_toxicity(documents(spark, []), labels(spark, []))
     assert untaught.score(documents(spark, [])).isEmpty()
     assert untaught.score(corpus).where("predicted = 1").isEmpty()
-    assert list(fit_toxicity(corpus, training_labels, max_labelled=5).weights) == [INTERCEPT]
+    assert not fit_toxicity(corpus, training_labels, max_labelled=5).weights

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanlake.llm import quality, secret_scan, simhash
 from spanlake.llm.queries import pack_documents
-from spanlake.llm.tables import read_table, spread, without
+from spanlake.llm.tables import read_table, spread
 from spanlake.llm.toxicity import fit_toxicity
 from spanlake.sources.scratch import Scratch
 
@@ -17,7 +17,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Drop short, repetitive and junk texts, null and empty ones among them. Repeated rows share one verdict."""
     texts = spread(docs)
     trusted = quality.labelled_good(texts, read_table(spark, sf_dir, "labels"))
-    return without(docs, quality.judge_quality(texts, trusted).where("NOT kept"))
+    return quality.fit_quality(texts, trusted).keep(texts)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,8 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Without toxic examples nothing is dropped. Repeated rows share one verdict.
     """
     texts = spread(docs)
-    model = fit_toxicity(texts, read_table(spark, sf_dir, "labels"))
-    return without(docs, model.score(texts).where("predicted = 1"))
+    return fit_toxicity(texts, read_table(spark, sf_dir, "labels")).keep(texts)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

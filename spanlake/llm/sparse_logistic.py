@@ -1,6 +1,6 @@
-"""Logistic regression over few binary features, with a lasso and any quadratic penalty."""
+"""Logistic regression over sparse binary features, with a lasso and any quadratic penalty."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,36 +15,41 @@ _TOLERANCE = 1e-6
 
 
 def fit_sparse_logistic(
-    rows: pa.ChunkedArray, labels: np.ndarray, size: int, quadratic: Mapping[tuple[int, int], float]
-) -> tuple[float, list[float]]:
-    """The intercept and the `size` weights w that minimise the summed log loss plus w'Qw and the lasso.
+    rows: pa.ChunkedArray, labels: np.ndarray, names: Sequence[str], quadratic: Mapping[tuple[str, str], float]
+) -> tuple[float, dict[str, float]]:
+    """The intercept and the weights w other than 0 that minimise the summed log loss plus w'Qw and the lasso.
 
-    Each of `rows` lists the features that are present, and `quadratic` holds the cells of the symmetric Q.
-    Newton steps go over one weight at a time until a sweep no longer lowers the loss.
+    Each of `rows` lists which of the features `names` are present, and `quadratic` holds the cells of the
+    symmetric Q. Newton steps go over one weight at a time until a sweep no longer lowers the loss.
     """
-    rows = rows.combine_chunks()
-    features, holders = pc.list_flatten(rows).to_numpy(), pc.list_parent_indices(rows).to_numpy()
-    labels = np.append(labels, _PRIOR_LABELS)
+    rows, size, labels = rows.combine_chunks(), len(names), np.append(labels, _PRIOR_LABELS)
+    features = pc.index_in(pc.list_flatten(rows), pa.array(names, pa.string())).to_numpy()
+    holders = pc.list_parent_indices(rows).to_numpy()
     by_feature = np.split(holders[np.lexsort((holders, features))], np.cumsum(np.bincount(features, minlength=size)))
     by_feature[size] = np.arange(len(labels))
-    coupled = [{} for _ in by_feature]
-    for (feature, other), cell in sorted(quadratic.items()):
-        coupled[feature][other] = cell
+    numbers, coupled = {name: number for number, name in enumerate(names)}, [{} for _ in by_feature]
+    for (name, other), cell in sorted(quadratic.items()):
+        coupled[numbers[name]][numbers[other]] = cell
+    is_coupled = np.array(list(map(bool, coupled[:size])), bool)
 
     weights, logits, gain = np.zeros(size + 1), np.zeros(len(labels)), np.inf
     while gain > _TOLERANCE * len(labels):
-        gain = 0.0
-        for feature in (size, *range(size)):
+        # Most weights are 0 and have too little slope to move, which one pass over all of them shows.
+        slopes, gain = np.bincount(features, (_chance(logits) - labels)[holders], size), 0.0
+        for feature in (size, *np.flatnonzero((abs(slopes) > _LASSO) | (weights[:size] != 0) | is_coupled)):
             held, weight = by_feature[feature], weights[feature]
-            chance = 0.5 + 0.5 * np.tanh(logits[held] / 2)
+            chance = _chance(logits[held])
             pull = sum(cell * weights[other] for other, cell in coupled[feature].items())
             slope = (chance - labels[held]).sum() + 2 * (pull + _RIDGE * weight)
-            curve = chance @ (1 - chance) + 2 * (coupled[feature].get(feature, 0) + _RIDGE)
+            curve = (chance * (1 - chance)).sum() + 2 * (coupled[feature].get(feature, 0) + _RIDGE)
             aim, shrink = weight - slope / curve, _LASSO / curve if feature < size else 0
             # Within one unit the curvature changes too little for the step to raise the loss.
-            step = np.clip(np.sign(aim) * max(abs(aim) - shrink, 0) - weight, -1, 1)
-            if step:
-                weights[feature] += step
-                logits[held] += step
-                gain += curve * step**2 / 2
-    return float(weights[size]), weights[:size].tolist()
+            step = min(max(np.sign(aim) * max(abs(aim) - shrink, 0) - weight, -1), 1)
+            weights[feature] += step
+            logits[held] += step
+            gain += curve * step**2 / 2
+    return float(weights[size]), {name: weight for name, weight in zip(names, weights.tolist()) if weight}
+
+
+def _chance(logits: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(logits / 2)

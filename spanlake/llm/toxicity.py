@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spanlake.llm.columns import constant, id_and_text, matches, whole_text
 from spanlake.llm.sparse_logistic import fit_sparse_logistic
+from spanlake.llm.tables import lookup_side
 from spanlake.operators.evaluation import with_column_once
 from spanlake.sources.scratch import Scratch
 
@@ -74,12 +75,11 @@ def fit_toxicity(
     pairing: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_labelled: int = 100_000,
-    max_stems: int = 4096,
 ) -> ToxicityModel:
     """Learn from the documents whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
     `pairing` weighs the mean squared change of the logit under swaps of `identity_terms` against the mean log
-    loss. At most `max_labelled` labels are used, chosen by a hash of the id, and at most `max_stems` stems.
+    loss. At most `max_labelled` labels are used, chosen by a hash of the id; their texts are read whole.
     Null ids and labels are skipped, an id with both labels is toxic, and repeated rows count once. Without any
     toxic example, no text is predicted toxic.
     """
@@ -88,17 +88,15 @@ def fit_toxicity(
         sample = F.broadcast(scratch.keep(_sampled_labels(labels, max_labelled)))
         labelled = id_and_text(docs).join(sample, "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
         examples = scratch.keep(labelled)
-        stems = _telling_stems(examples, max_stems)
-        features = F.broadcast(spark.createDataFrame(list(enumerate(stems)), "feature int, stem string"))
-
-        present = _stem_rows(examples, "doc_id").join(features, "stem")
-        vectors = present.groupBy("doc_id").agg(F.collect_list("feature").alias("features"))
+        telling = lookup_side(_telling_stems(examples))
+        stems = sorted((stem for (stem,) in telling.collect()), reverse=True)
+        present = _stem_rows(examples, "doc_id").join(telling, "stem")
+        vectors = present.groupBy("doc_id").agg(F.collect_list("stem").alias("stems"))
         rows = examples.select("doc_id", "toxic").join(vectors, "doc_id", "left").toArrow().sort_by("doc_id")
-        changes = _logit_change_moments(counterfactuals(examples, identity_terms), features) if pairing else {}
+        changes = _logit_change_moments(counterfactuals(examples, identity_terms), telling) if pairing else {}
 
     penalty = {pair: pairing * rows.num_rows * moment for pair, moment in changes.items()}
-    intercept, weights = fit_sparse_logistic(rows["features"], rows["toxic"].to_numpy(), len(stems), penalty)
-    return ToxicityModel(intercept, {stem: weight for stem, weight in zip(stems, weights) if weight})
+    return ToxicityModel(*fit_sparse_logistic(rows["stems"], rows["toxic"].to_numpy(), stems, penalty))
 
 
 def counterfactuals(texts: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
@@ -155,11 +153,11 @@ def _sampled_labels(labels: DataFrame, most: int) -> DataFrame:
     return distinct.where(draw * distinct.count() <= 2 * most + 100).orderBy(draw, "doc_id").limit(most)
 
 
-def _telling_stems(examples: DataFrame, most: int) -> list[str]:
-    """The stems that are most clearly more common in the toxic examples."""
+def _telling_stems(examples: DataFrame) -> DataFrame:
+    """Every `stem` that is clearly more common in the toxic examples."""
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     if not 0 < toxic < total:
-        return []
+        return _stem_rows(examples).limit(0)
     stems = _stem_rows(examples, "toxic")
     counts = stems.groupBy("stem").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     bad, good, clean = F.col("bad"), F.col("good"), total - toxic
@@ -167,11 +165,10 @@ def _telling_stems(examples: DataFrame, most: int) -> list[str]:
     cells = [(bad, rate * toxic), (toxic - bad, (1 - rate) * toxic)]
     cells += [(good, rate * clean), (clean - good, (1 - rate) * clean)]
     g = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
-    telling = counts.where(bad / toxic >= _MIN_LIFT * good / clean).withColumn("g", g).where(F.col("g") >= _MIN_G)
-    return [row.stem for row in telling.orderBy(F.desc("g"), F.desc("stem")).take(most)]
+    return counts.where((bad / toxic >= _MIN_LIFT * good / clean) & (g >= _MIN_G)).select("stem")
 
 
-def _logit_change_moments(pairs: DataFrame, features: DataFrame) -> dict[tuple[int, int], float]:
+def _logit_change_moments(pairs: DataFrame, telling: DataFrame) -> dict[tuple[str, str], float]:
     """The matrix M for which the mean squared change of the logit over the `pairs` is w'Mw.
 
     Only stems of identity terms can change, so its size follows from their number, not from that of the pairs.
@@ -187,7 +184,7 @@ def _logit_change_moments(pairs: DataFrame, features: DataFrame) -> dict[tuple[i
         if not total:
             return {}
         for axis in ("row", "column"):
-            changed = cells.withColumn("stem", F.explode(F.concat("lost", "gained"))).join(features, "stem")
+            changed = cells.withColumn("stem", F.explode(F.concat("lost", "gained"))).join(telling, "stem")
             signed = changed.withColumn("count", F.expr("if(array_contains(lost, stem), -count, count)"))
-            cells = signed.withColumnRenamed("feature", axis).drop("stem")
+            cells = signed.withColumnRenamed("stem", axis)
         return {(row, column): n / total for row, column, n in cells.groupBy("row", "column").sum("count").collect()}

@@ -1,14 +1,22 @@
-"""The named corpus queries on the sample tables: against SQL, by held-out accuracy and by their plans."""
+"""The named corpus queries on the sample tables: against SQL, brute force and held-out labels."""
 
 import re
+from hashlib import sha256
 
 import duckdb
 import pytest
+import tiktoken
+from tokenizers import Tokenizer
 
 from spanlake.crosscheck import statement
-from spanlake.llm import imatch, queries
+from spanlake.llm import byte_bpe, imatch, queries
+from spanlake.llm.quality import QualityModel
 from spanlake.llm.tables import read_table
-from tests.llm.corpus import needs_tokenizers
+from spanlake.llm.toxicity import ToxicityModel
+from spanlake.llm.vocabularies import read_ranks, tokenizer_file
+from tests.llm.corpus import documents, needs_tokenizers
+from tests.llm.test_packing import assert_gapless
+from tests.llm.test_simhash import fingerprint_by_hand
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +27,11 @@ def database(sample_dir):
         yield connection
 
 
+@pytest.fixture(scope="module")
+def texts(database) -> dict[int, str]:
+    return dict(database.sql("SELECT doc_id, coalesce(text, '') FROM documents").fetchall())
+
+
 @pytest.mark.parametrize(
     ("named_query", "name"),
     [
@@ -35,6 +48,45 @@ def test_what_sql_can_state(spark, sample_dir, database, named_query, name):
     assert sorted(map(tuple, rows)) == [pytest.approx(row) for row in sorted(stated.fetchall())]
 
 
+@needs_tokenizers
+def test_token_digests_are_those_of_tiktoken(spark, sample_dir, texts):
+    ranks = read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for row in queries.byte_bpe_round_trip(spark, sample_dir).collect():
+        ids = library.encode_ordinary(texts[row.doc_id])
+        assert (row.n_tokens, row.ids_sha256) == (len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest())
+
+
+@needs_tokenizers
+def test_all_tokens_are_packed_into_nearly_the_fewest_sequences(spark, sample_dir, texts):
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    tokens = sum(len(tokenizer.encode(text, add_special_tokens=False).ids) + 1 for text in texts.values())
+    places = queries.packed_pieces(spark, sample_dir).select("sequence_id", "offset", "length").collect()
+    assert sum(length for *_, length in places) == tokens
+    assert assert_gapless(places, 2048) <= 1.005 * tokens / 2048 + 1
+
+
+def test_near_duplicates_are_those_of_comparing_all_pairs(spark, sample_dir, texts):
+    prints = {doc_id: fingerprint_by_hand(text) for doc_id, text in texts.items()}
+    groups = {row.doc_id: row for row in queries.near_duplicate_groups(spark, sample_dir).collect()}
+    for doc_id, bits in prints.items():
+        linked = [other for other in prints if (prints[other] ^ bits).bit_count() <= 2]
+        assert groups[doc_id].fingerprint == f"{bits:016x}"
+        assert {groups[other].component_id for other in linked} == {groups[min(linked)].component_id}
+        assert len(linked) > 1 or groups[doc_id].component_id == doc_id
+
+
+def test_secret_findings_list_the_plain_spans_apart_from_the_guessed_ones(spark, tmp_path):
+    # Both credentials are made up for the test.
+    rows = [(1, f"pwd=k#7Vq!x2Rz é token: {'ab' * 12}"), (2, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    plain = "assign:24:48,hex:24:48"
+    assert sorted(queries.secret_findings(spark, str(tmp_path)).collect()) == [
+        (1, 1, 0, 1, sha256(plain.encode()).hexdigest(), f"password:4:14,{plain}"),
+        (2, 0, 0, 0, sha256().hexdigest(), ""),
+    ]
+
+
 def test_toxicity_holds_on_documents_whose_labels_it_never_saw(spark, sample_dir):
     scored = queries.toxicity_scores(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
     flagged = dict(scored.where("held_out").groupBy("toxic").avg("predicted").collect())
@@ -42,9 +94,9 @@ def test_toxicity_holds_on_documents_whose_labels_it_never_saw(spark, sample_dir
 
 
 def test_every_page_has_an_article_without_its_frame(spark, sample_dir):
-    texts = [row.text for row in queries.page_main_texts(spark, sample_dir).collect()]
-    assert len(texts) == read_table(spark, sample_dir, "pages").count()
-    assert all(text and "©" not in text and "track(" not in text for text in texts)
+    articles = [row.text for row in queries.page_main_texts(spark, sample_dir).collect()]
+    assert len(articles) == read_table(spark, sample_dir, "pages").count()
+    assert all(text and "©" not in text and "track(" not in text for text in articles)
 
 
 def test_quality_and_fingerprints_run_no_python_in_tasks(spark, sample_dir, capsys):
@@ -52,3 +104,9 @@ def test_quality_and_fingerprints_run_no_python_in_tasks(spark, sample_dir, caps
     queries.quality_verdicts(spark, sample_dir).explain()
     imatch.fingerprints(docs, imatch.idf_lexicon(docs)).explain()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+def test_verdicts_on_quality_and_toxicity_need_no_shuffle(spark, sample_dir, capsys):
+    docs = read_table(spark, sample_dir, "documents")
+    ToxicityModel(-1.0, {"abc": 2.0}).keep(QualityModel([0, 1], -0.25).keep(docs)).explain()
+    assert "Exchange" not in capsys.readouterr().out

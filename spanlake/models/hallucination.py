@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spanlake.functions.measures import is_answer
 from spanlake.models import linear
 from spanlake.operators.reviews import with_verdict
-from spanlake.operators.spans import latest_spans
+from spanlake.operators.spans import latest_spans_by_payload
 
 # What a scorer is given about each answer, as fields of a Bronze row.
 ANSWER_FIELDS = (
@@ -37,7 +37,7 @@ _SHRINKAGE = 30.0
 
 def labelled_answers(bronze: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every answer with its `label` and `split`. A quarter of the traces is held out for testing."""
-    answers = with_verdict(latest_spans(bronze, *ANSWER_FIELDS, where=is_answer()), reviews)
+    answers = with_verdict(latest_spans_by_payload(bronze, *ANSWER_FIELDS, where=is_answer()), reviews)
     split = (
         F.when(F.col("verdict").isNull(), "unlabelled")
         .when(F.sha2("trace_id", 256) < "4", "test")

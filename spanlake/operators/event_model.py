@@ -7,7 +7,7 @@ from spanlake import schemas
 from spanlake.functions.identity import derived_uuid
 from spanlake.functions.text import characters_beyond
 from spanlake.functions.times import instant
-from spanlake.operators.spans import latest_spans
+from spanlake.operators.spans import latest_spans_by_payload
 
 _MANDATORY = ("trace_id", "agent_name", "span_kind", "span_name", "start_time")
 TIME_FIELDS = ("start_time", "end_time", "ingested_at")
@@ -51,7 +51,7 @@ def with_defaults(bronze: DataFrame) -> DataFrame:
 def truncated_payloads(bronze: DataFrame, limit: int = schemas.PAYLOAD_LIMIT) -> DataFrame:
     """Each span's prompt and answer cut to the clients' `limit` of code points, and what that cut."""
     prompt, answer = F.col("input_payload.user_message"), F.col("output_payload.response_preview")
-    return latest_spans(
+    return latest_spans_by_payload(
         bronze,
         "input_payload.system",
         F.substring(prompt, 1, limit).alias("user_message"),

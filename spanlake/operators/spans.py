@@ -77,6 +77,15 @@ def latest_spans(bronze: DataFrame, *columns: Column | str, where: Column | None
     )
 
 
+def latest_spans_by_payload(bronze: DataFrame, *columns: Column | str, where: Column | None = None) -> DataFrame:
+    """`latest_spans` for a job that reads any payload. Copies that differ only there are told apart by its hash."""
+    texts = "input_payload.system", "input_payload.user_message", "output_payload.response_preview"
+    payload_hash = F.xxhash64(*texts, *map(F.isnull, (*texts, "input_payload", "output_payload"))).alias("payload_hash")
+    wanted = F.struct(*columns) if where is None else F.when(where, F.struct(*columns))
+    spans = latest_spans(bronze, payload_hash, wanted.alias("wanted")).where(F.col("wanted").isNotNull())
+    return spans.select("event_id", "ingested_ts", "arrival", "wanted.*")
+
+
 def typed_spans(bronze: DataFrame) -> DataFrame:
     """The clean span table: one row per event, times parsed, usage flat and user ids masked."""
     identity = ["trace_id", "span_id", "parent_span_id", "agent_name", "agent_version", "span_kind", "span_name"]

@@ -10,7 +10,7 @@ from spanlake.functions.times import instant, utc_text
 from spanlake.operators.evaluation import counting
 from spanlake.operators.event_model import TIME_FIELDS
 from spanlake.operators.ordered import over_slices
-from spanlake.operators.spans import latest_spans
+from spanlake.operators.spans import latest_spans_by_payload
 from spanlake.schemas import ARRIVAL_COLUMNS, SPAN, STRING, record
 from spanlake.sources import files, writers
 from spanlake.sources.bronze import zero_padded
@@ -21,7 +21,7 @@ _UNICODE_LINE_BREAKS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 
 def _whole_spans(bronze: DataFrame) -> DataFrame:
     fields = [name for name in SPAN.names if name != "event_id"]
-    return latest_spans(bronze, *fields).withColumn("user_id_hashed", mask_id("user_id_hashed"))
+    return latest_spans_by_payload(bronze, *fields).withColumn("user_id_hashed", mask_id("user_id_hashed"))
 
 
 def export_jsonl(bronze: DataFrame, path: str) -> None:

@@ -12,7 +12,7 @@ from spanlake.operators.joins import join_on
 from spanlake.operators.ordered import share_within
 from spanlake.operators.pricing import with_list_cost
 from spanlake.operators.rollups import by_start_day
-from spanlake.operators.spans import end_ts, latest_spans, start_ts
+from spanlake.operators.spans import end_ts, latest_spans, latest_spans_by_payload, start_ts
 
 _BILLED = ("customer_id", "agent_name", "conversation_start", "conversation_status", "total_tokens", "total_cost_usd")
 
@@ -57,8 +57,9 @@ def prompt_size_estimates(bronze: DataFrame) -> DataFrame:
     """Per agent, prompt tokens estimated by counting words, for calls with and without usage."""
     words = word_count("input_payload.system") + word_count("input_payload.user_message")
     metered = F.col("input_tokens").isNotNull()
+    columns = "agent_name", "llm_usage.input_tokens", words.alias("words")
     return (
-        latest_spans(bronze, "agent_name", "llm_usage.input_tokens", words.alias("words"), where=is_kind("llm_call"))
+        latest_spans_by_payload(bronze, *columns, where=is_kind("llm_call"))
         .groupBy("agent_name")
         .agg(
             F.count("*").alias("calls"),

@@ -9,7 +9,7 @@ from spanlake.operators.joins import join_on
 from spanlake.operators.percentiles import exact_percentiles
 from spanlake.operators.reviews import with_verdict
 from spanlake.operators.rollups import LATENCY_PERCENTILES, by_start_day, by_start_hour
-from spanlake.operators.spans import latest_spans, start_ts
+from spanlake.operators.spans import latest_spans_by_payload, start_ts
 from spanlake.schemas import SPAN_STATUSES
 from spanlake.sources.tables import DAILY_KEY
 
@@ -99,7 +99,7 @@ def outcomes(conversations: DataFrame) -> DataFrame:
 
 def hallucination_rates(bronze: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per agent, model and day, the share of reviewed answers that were found hallucinated."""
-    answers = latest_spans(
+    answers = latest_spans_by_payload(
         bronze, "agent_name", "llm_usage.model", day_of(start_ts()).alias("day_bucket"), where=is_answer()
     ).where(F.col("day_bucket").isNotNull())
     return (

@@ -126,6 +126,15 @@ def test_all_queries_keep_the_same_one_of_tied_copies(report):
     assert values(built, "trace_id", "total_tokens") == [(f"t{event[1:]}", tokens) for event, _, tokens in kept]
 
 
+def test_queries_that_read_payloads_agree_on_copies_that_differ_only_there(report):
+    prompts = ("a b c", "z")
+    rows = [span(f"e{n}", input_payload={"user_message": f"{prompt}{n}"}) for n in range(20) for prompt in prompts]
+    kept = values(report("export_spans_jsonl", bronze_events=rows), "user_message")
+    assert values(report("truncate_payloads", bronze_events=rows), "user_message") == kept
+    estimates = report("token_estimate_by_words", bronze_events=rows)
+    assert values(estimates, "unmetered_estimate") == [len(" ".join(kept).split())]
+
+
 def test_an_audit_allows_a_percentile_one_rank_in_a_thousand(report):
     rows = [conversation(str(n), after(n // 2000), conversation_duration_ms=n % 2000 + 1) for n in range(6000)]
     usual = {"agent_name": "helper", "error_count": 0, "error_rate_pct": 0.015, "unique_users": 0}

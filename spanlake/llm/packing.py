@@ -12,13 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanlake.llm.columns import constant
 from spanlake.llm.packing_plan import Placement, plan_packing, sequences_used
 from spanlake.llm.tables import BROADCAST_ROWS
 from spanlake.operators.ordered import over_slices
 from spanlake.sources.scratch import materialize
 
-# The pieces of one length are ranked in slices of about this many, so no length is too common for a task.
-_SLICE_PIECES = 100_000
+# The pieces of one length are ranked in slices that fill at most this share of a shuffle partition.
+_SLICE_SHARE = 0.25
 _IDENTITY = ("doc_id", "piece", "ids_crc32")
 
 
@@ -42,7 +43,8 @@ def pack(
     shortest = min((plan_packing(histogram, groups, share) for share in small_shares), key=sequences_used)
     placements = np.array(shortest, np.int64).reshape(-1, len(Placement._fields))
     plan = spark.createDataFrame(pa.table(list(placements.T), Placement._fields))
-    slices = F.get(F.lit(histogram // _SLICE_PIECES + 1), F.col("length").cast("int"))
+    slice_size = int(_SLICE_SHARE * histogram.sum() / int(spark.conf.get("spark.sql.shuffle.partitions"))) + 1
+    slices = constant((histogram // slice_size + 1).tolist(), "array<int>")[F.col("length").cast("int")]
     sliced = pieces.select("length", F.struct("*").alias("row"), F.pmod(F.xxhash64(*_IDENTITY), slices).alias("slice"))
     ranked = over_slices(sliced, ["length"], "slice", [f"row.{name}" for name in _IDENTITY], sums={"rank": F.lit(1)})
 

@@ -73,8 +73,7 @@ def test_a_plan_for_billions_of_pieces_is_small_and_nearly_full():
 
 @needs_tokenizers
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_packed_sequences_hold_exactly_the_tokens_of_all_rows(spark, monkeypatch, name, by_word):
-    monkeypatch.setattr(packing, "_SLICE_PIECES", 50)
+def test_packed_sequences_hold_exactly_the_tokens_of_all_rows(spark, name, by_word):
     sizes = random.Random(0).choices(range(1, 150), k=200)
     rows = [*ODD_ROWS, *REPEATED_ROWS, (99, "a<|endoftext|>b")]
     rows += [(100 + n, prose(n, size)) for n, size in enumerate(sizes)]

@@ -1,8 +1,9 @@
 """The arithmetic of context mixing: hashed contexts, their bit predictions, the mixer and its refinement.
 
-A byte is predicted as two nibbles, each by four binary decisions. Every context hashes to a slot of 16 cells,
-one per nibble. In training a cell counts its nibble. In scoring it holds the four stretched predictions
-ln(p / (1 - p)) on the way to that nibble, one byte each, so one look-up feeds four bits to the mixer.
+Bytes are first spelled in a prefix code of one to three nibbles, shortest for the commonest, and each nibble is
+predicted by four binary decisions. Every context hashes to a slot of 16 cells, one per nibble. In training a cell
+counts its nibble. In scoring it holds the four stretched predictions ln(p / (1 - p)) on the way to that nibble,
+one byte each, so one look-up feeds four bits to the mixer.
 
 Predictions are kept as those of the bit that really follows. The mixer and the refinement treat 0 and 1
 alike, so the probabilities of both always add up to one.
@@ -10,55 +11,65 @@ alike, so the probabilities of both always add up to one.
 
 import numpy as np
 
-# The contexts are the last 2, 3, 4 and 6 bytes, and the word so far. The short ones need fewer slots.
+# The contexts are the last 2, 3, 4 and 6 nibbles, and the word so far. The short ones need fewer slots.
 _ORDERS = (2, 3, 4, 6)
 _FEWER_SLOT_BITS = (3, 1, 0, 0, 0)
 PREDICTORS = len(_FEWER_SLOT_BITS)
 HISTORY = 8
 NIBBLES = 16
+# These first nibbles announce that one, or two, more follow.
+_ONE_MORE, _TWO_MORE = 14, 15
 
 _STRETCH_STEPS = 12
 _PSEUDO_COUNT = 0.125
 
-# One set of weights each for the start of a word, its next bytes and its tail, and for each half of a byte.
+# One set of weights each for the start of a word, its next nibbles and its tail.
 _GATE_EDGES = np.array([0, 1, 3, HISTORY + 1], np.uint8)
 _FIRST_WEIGHTS = np.array([[0.05, 0.1, 0.2, 0.3, 0.35], [0, 0.1, 0.2, 0.2, 0.5], [0, 0.1, 0.3, 0.3, 0.35]], np.float32)
 _LEARNING_RATE = 1.0
 
-_REFINING_STEPS = 12
-_REFINING_PRIOR = 1000.0
+# The mixer's output is rounded to one of these stretches, each of which starts as if seen so many times.
+_LEVELS_PER_UNIT = 4
+_LEVELS = np.arange(-10 * _LEVELS_PER_UNIT, 10 * _LEVELS_PER_UNIT + 1, dtype=np.float32) / _LEVELS_PER_UNIT
+_REFINING_PRIOR = 500.0
 
-_FIRST_STEP_BYTES = 64
-_STEP_BYTES = 8192
+_FIRST_STEP = 96
+_LONGEST_STEP = 12_288
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _EACH_BYTE = 0x0101010101010101
 
 
-def table_offsets(slot_bits: int) -> np.ndarray:
-    """Where each predictor's cells begin in the one array that holds them all, and last its size."""
-    return np.cumsum([0, *(NIBBLES << slot_bits - fewer for fewer in _FEWER_SLOT_BITS)])
+def prefix_code(byte_counts: np.ndarray) -> list[bytes]:
+    """The spelling of each byte. A nibble is stored in a byte of its own, below a mark of its place; a space is 0."""
+    code = [bytes([_TWO_MORE, 0x20 | byte >> 4, 0x30 | byte & 15]) for byte in range(256)]
+    commonest = sorted(range(256), key=lambda byte: (byte != ord(" "), -byte_counts[byte]))
+    for rank, byte in enumerate(commonest[: _ONE_MORE + NIBBLES]):
+        code[byte] = bytes([rank] if rank < _ONE_MORE else [_ONE_MORE, 0x10 | rank - _ONE_MORE])
+    return code
+
+
+def table_size(slot_bits: int) -> int:
+    """The number of cells in the one array that holds those of all predictors in turn."""
+    return sum(NIBBLES << slot_bits - fewer for fewer in _FEWER_SLOT_BITS)
 
 
 def cells(stream: np.ndarray, positions: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of the bytes at `positions` by half and predictor, and how far each byte is into its word.
+    """By predictor the cells of the nibbles at `positions`, and how far each nibble is into its word.
 
-    `stream` must have `HISTORY` bytes before every position.
+    `stream` must have `HISTORY` nibbles before every position.
     """
     history = np.ndarray(len(stream) - HISTORY + 1, ">u8", stream, strides=(1,))[positions - HISTORY].astype(np.uint64)
-    differences = history ^ np.uint64(_EACH_BYTE * ord(" "))
-    spaces = (differences - np.uint64(_EACH_BYTE)) & ~differences & np.uint64(_EACH_BYTE * 0x80)
+    spaces = (history - np.uint64(_EACH_BYTE)) & ~history & np.uint64(_EACH_BYTE * 0x80)
     since_space = ~spaces & (spaces - np.uint64(1))
 
-    byte = stream[positions].astype(np.int64)
-    high = byte >> 4
-    low = (high + 1) * 0x9E3779B0 | byte & 15
-    found, offsets = np.empty((2, PREDICTORS, *positions.shape), np.int64), table_offsets(slot_bits)
+    nibble = (stream.take(positions) & NIBBLES - 1).astype(np.int64)
+    found, first_cell = np.empty((PREDICTORS, *positions.shape), np.int64), 0
     for predictor, kept in enumerate([*(np.uint64(256**order - 1) for order in _ORDERS), since_space]):
-        bits = slot_bits - _FEWER_SLOT_BITS[predictor] + 4
-        slot = ((history & kept) * _ODD >> np.uint64(64 - bits)).view(np.int64) & -NIBBLES
-        np.add(slot | high, offsets[predictor], out=found[0, predictor])
-        np.add((slot ^ low) & (1 << bits) - 1, offsets[predictor], out=found[1, predictor])
+        bits = slot_bits - _FEWER_SLOT_BITS[predictor]
+        slot = ((history & kept) * _ODD >> np.uint64(64 - bits)).view(np.int64)
+        np.add((slot << 4) + first_cell, nibble, out=found[predictor])
+        first_cell += NIBBLES << bits
     return found, np.bitwise_count(since_space) >> 3
 
 
@@ -75,60 +86,61 @@ def predictions(counts: np.ndarray) -> np.ndarray:
 
 
 def code_lengths(stream: np.ndarray, offsets: np.ndarray, table: np.ndarray, slot_bits: int) -> np.ndarray:
-    """The bits that each text of the `stream` takes. A text begins with `HISTORY` bytes that are not coded.
+    """The bits that each text of the `stream` takes. A text begins with `HISTORY` spaces that are not coded.
 
     Each text has a mixer of its own. The texts are read side by side, in steps that grow with what was read,
     and a mixer learns from each step only after it has predicted it.
     """
     order = np.argsort(-np.diff(offsets), kind="stable")
     starts, ends = offsets[:-1][order, None] + HISTORY, offsets[1:][order, None]
-    mixers, nats, done = _Mixers(len(order)), np.zeros(len(order)), 0
+    mixers, bits, done = _Mixers(len(order)), np.zeros(len(order)), 0
     while reading := np.count_nonzero(starts + done < ends):
-        step = min(max(done // 4, _FIRST_STEP_BYTES), _STEP_BYTES)
-        for first in range(0, reading, _STEP_BYTES // step):
-            texts = slice(first, min(first + _STEP_BYTES // step, reading))
-            positions = starts[texts] + np.arange(done, done + step)
+        step = min(max(done // 4, _FIRST_STEP), _LONGEST_STEP)
+        for first in range(0, reading, _LONGEST_STEP // step):
+            texts = slice(first, min(first + _LONGEST_STEP // step, reading))
+            positions = starts[texts] + np.arange(done, min(done + step, ends[first, 0] - starts[first, 0]))
             inside = positions < ends[texts]
             found, into_word = cells(stream, np.minimum(positions, ends[texts] - 1), slot_bits)
-            inputs = table.take(found).view(np.int8).astype(np.float32).transpose(0, 2, 1, 3)
-            nats[texts] += mixers.predict_and_learn(texts, inputs, into_word, inside)
+            inputs = table.take(found).view(np.int8).astype(np.float32).swapaxes(0, 1)
+            bits[texts] += mixers.predict_and_learn(texts, inputs, into_word, inside)
         done += step
-    return nats[np.argsort(order)] / np.log(2)
+    return bits[np.argsort(order)]
 
 
 class _Mixers:
     """Per text, the gated weights of a logistic mixer and the tallies that refine its output."""
 
     def __init__(self, texts: int):
-        self._weights = np.tile(_FIRST_WEIGHTS / _STRETCH_STEPS, (2, texts, 1, 1))
-        self._tallies = np.zeros((texts, 2 * _REFINING_STEPS + 1), np.float32)
+        self._weights = np.tile(_FIRST_WEIGHTS / _STRETCH_STEPS, (texts, 1, 1))
+        self._tallies = np.zeros((texts, len(_LEVELS)), np.float32)
 
     def predict_and_learn(
         self, texts: slice, inputs: np.ndarray, into_word: np.ndarray, inside: np.ndarray
     ) -> np.ndarray:
-        """The nats of each text's step. `inputs` goes by half of the byte, text, predictor and bit."""
+        """The bits of each text's step. `inputs` goes by text, predictor and bit.
+
+        Beyond the end of a text no gate is open, which makes a nibble cost exactly the four bits that are taken off.
+        """
         reached = into_word[:, None] >= _GATE_EDGES[:, None]
-        gates = _for_four_bits(reached[:, :-1] & ~reached[:, 1:])
-        mixed = self._weights[:, texts] @ inputs
+        gates = _for_four_bits(reached[:, :-1] & ~reached[:, 1:] & inside[:, None])
+        mixed = self._weights[texts] @ inputs
         mixed *= gates
-        stretched = mixed.sum(axis=2).clip(-_REFINING_STEPS, _REFINING_STEPS)
-        chance = 1 / (1 + np.exp(-stretched))
+        stretched = mixed.sum(axis=1).clip(_LEVELS[0], _LEVELS[-1])
 
         rate = _LEARNING_RATE / (inputs.shape[-1] * _STRETCH_STEPS**2)
-        errors = np.multiply(gates, (1 - chance)[:, :, None], out=mixed)
-        self._weights[:, texts] += rate * (errors @ inputs.transpose(0, 1, 3, 2))
-        refined = self._refine(texts, stretched, chance)
-        return -(np.log(refined[0] * refined[1]) * _for_four_bits(inside)).sum(axis=1)
+        errors = np.multiply(gates, (rate / (1 + np.exp(stretched)))[:, None], out=mixed)
+        self._weights[texts] += errors @ inputs.swapaxes(1, 2)
+        return self._refined_bits(texts, stretched) - 4 * np.count_nonzero(~inside, axis=1)
 
-    def _refine(self, texts: slice, stretched: np.ndarray, chance: np.ndarray) -> np.ndarray:
-        """Move each `chance` towards how often equally sure predictions came true earlier in the text."""
+    def _refined_bits(self, texts: slice, stretched: np.ndarray) -> np.ndarray:
+        """Code each bit by how often equally sure predictions came true earlier in the text."""
         tallies = self._tallies[texts]
-        middles = np.arange(_REFINING_STEPS, tallies.size, tallies.shape[1], dtype=np.float32)[:, None]
-        places = (np.rint(stretched) + middles).astype(np.intp)
-        trials = tallies + tallies[:, ::-1] + _REFINING_PRIOR
-        refined = (tallies.take(places) + _REFINING_PRIOR * chance) / trials.take(places)
-        tallies += np.bincount(places.ravel(), minlength=tallies.size).reshape(tallies.shape)
-        return refined
+        middles = np.arange(len(_LEVELS) // 2, tallies.size, len(_LEVELS), dtype=np.float32)[:, None]
+        places = (np.rint(stretched * _LEVELS_PER_UNIT) + middles).astype(np.intp)
+        seen = np.bincount(places.ravel(), minlength=tallies.size).reshape(tallies.shape).astype(np.float32)
+        refined = (tallies + _REFINING_PRIOR / (1 + np.exp(-_LEVELS))) / (tallies + tallies[:, ::-1] + _REFINING_PRIOR)
+        tallies += seen
+        return -(seen * np.log2(refined)).sum(axis=1, dtype=np.float64)
 
 
 def _for_four_bits(flags: np.ndarray) -> np.ndarray:

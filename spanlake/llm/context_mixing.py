@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlake.llm import bit_mixing
-from spanlake.llm.batches import blocks, bytes_of, offsets_of
+from spanlake.llm.batches import blocks, bytes_of
 from spanlake.llm.columns import id_and_text, text_hash, whole_text
 
 _END = "\n"
@@ -27,14 +27,15 @@ _COUNTING_STEP = 1 << 13
 # Tables are summed in stripes of this many cells, first among so many tasks and then over all.
 _STRIPE = 1 << 16
 _TASKS_PER_SUM = 256
-_STRIPE_SCHEMA = "stripe long, cells binary, counts array<long>"
+_STRIPE_SCHEMA = "stripe long, cells binary, counts binary"
 _SLOT_BITS = range(8, 23)
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The predictions of all contexts. Their size follows from `slot_bits` alone: 58 MiB at 18."""
+    """The `code` of each byte, and the predictions of all contexts: 58 MiB for 18 `slot_bits`."""
 
+    code: list[bytes]
     table: np.ndarray
     slot_bits: int
 
@@ -43,12 +44,12 @@ class ContextMixingModel:
 
         The bytes are those that the model reads, so a text without words still has one: its end mark.
         """
-        table, slot_bits = docs.sparkSession.sparkContext.broadcast(self.table), self.slot_bits
+        code, table, slot_bits = self.code, docs.sparkSession.sparkContext.broadcast(self.table), self.slot_bits
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches, _BLOCK_BYTES):
-                stream, offsets = _as_read(block["text"])
-                bits = bit_mixing.code_lengths(stream, offsets, table.value, slot_bits)
+                read, offsets = _as_read(block["text"])
+                bits = bit_mixing.code_lengths(*spelled(read, offsets, code), table.value, slot_bits)
                 scores = {"score": -bits * np.log10(2), "bits_per_byte": bits / (np.diff(offsets) - bit_mixing.HISTORY)}
                 yield pa.record_batch({"doc_id": block["doc_id"], "text_hash": block["text_hash"]} | scores)
 
@@ -60,16 +61,18 @@ def fit_context_mixing(training: DataFrame, slot_bits: int = 18) -> ContextMixin
     """Count the contexts of every byte of all `training` texts; repeated rows count each time.
 
     A long context has 2 ** `slot_bits` slots. More of them mean fewer collisions in a large corpus, but every
-    worker holds them all. Without training texts each byte costs eight bits.
+    worker holds them all. Without training texts every binary decision costs one bit.
     """
     if slot_bits not in _SLOT_BITS:
         raise ValueError(f"slot_bits must be from {_SLOT_BITS[0]} to {_SLOT_BITS[-1]}")
-    size = -(-int(bit_mixing.table_offsets(slot_bits)[-1]) // _STRIPE) * _STRIPE
+    size = -(-bit_mixing.table_size(slot_bits) // _STRIPE) * _STRIPE
+    texts = training.select(whole_text().alias("text"))
+    code = bit_mixing.prefix_code(_byte_counts(texts))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen, one = np.zeros(size, np.uint32), 0, np.ones(1, np.uint32)
         for block in blocks(batches, _BLOCK_BYTES):
-            stream, offsets = _as_read(block["text"])
+            stream, offsets = spelled(*_as_read(block["text"]), code)
             coded = np.ones(len(stream), bool)
             coded[offsets[:-1, None] + np.arange(bit_mixing.HISTORY)] = False
             for start in range(0, len(stream), _COUNTING_STEP):
@@ -81,8 +84,7 @@ def fit_context_mixing(training: DataFrame, slot_bits: int = 18) -> ContextMixin
         yield from _stripes(counts)
 
     stripes = (
-        training.select(whole_text().alias("text"))
-        .mapInArrow(count, _STRIPE_SCHEMA)
+        texts.mapInArrow(count, _STRIPE_SCHEMA)
         .withColumn("tasks", F.expr(f"spark_partition_id() div {_TASKS_PER_SUM}"))
         .groupBy("stripe", "tasks")
         .applyInArrow(_add_up, _STRIPE_SCHEMA)
@@ -92,7 +94,25 @@ def fit_context_mixing(training: DataFrame, slot_bits: int = 18) -> ContextMixin
     table = np.zeros(size, np.uint32)
     for stripe, predictions in stripes.toLocalIterator(prefetchPartitions=True):
         table.reshape(-1, _STRIPE)[stripe] = np.frombuffer(predictions, np.uint32)
-    return ContextMixingModel(table, slot_bits)
+    return ContextMixingModel(code, table, slot_bits)
+
+
+def spelled(read: np.ndarray, offsets: np.ndarray, code: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes as the nibbles of their code, and the offsets of the texts among those."""
+    _, bounds, nibbles = pa.array(code, pa.binary()).take(read).buffers()
+    offsets = np.frombuffer(bounds, np.int32)[offsets].astype(np.int64)
+    return np.frombuffer(nibbles, np.uint8)[: offsets[-1]], offsets
+
+
+def _byte_counts(texts: DataFrame) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(256, np.int64)
+        for block in blocks(batches, _BLOCK_BYTES // 16):
+            counts += np.bincount(bytes_of(pc.ascii_lower(block["text"]))[0], minlength=256)
+        yield pa.record_batch({"byte": np.arange(256), "count": counts})
+
+    found = dict(texts.mapInArrow(count, "byte long, count long").groupBy("byte").sum("count").collect())
+    return np.array([found.get(byte, 0) for byte in range(256)])
 
 
 def _as_read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,17 +122,18 @@ def _as_read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _stripes(counts: np.ndarray, first: int = 0) -> Iterator[pa.RecordBatch]:
-    """One row for each stripe with counts, which holds only the cells that are not 0."""
+    """One row for each stripe with counts, which holds only the cells that are not 0, in as few bytes as fit."""
     for stripe, part in enumerate(counts.reshape(-1, _STRIPE), first):
         if len(used := np.flatnonzero(part)):
-            listed = pa.ListArray.from_arrays(offsets_of([len(used)]), part[used].astype(np.int64))
-            yield pa.record_batch({"stripe": [stripe], "cells": [used.astype(np.uint16).tobytes()], "counts": listed})
+            cells, found = used.astype(np.uint16), part[used].astype(np.min_scalar_type(part.max()))
+            yield pa.record_batch({"stripe": [stripe], "cells": [cells.tobytes()], "counts": [found.tobytes()]})
 
 
 def _total(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    total = np.zeros(_STRIPE, np.int64)
-    for batch in batches:
-        np.add.at(total, bytes_of(batch["cells"])[0].view(np.uint16), batch["counts"].flatten().to_numpy())
+    total = np.zeros(_STRIPE, np.uint64)
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        cells = np.frombuffer(part["cells"], np.uint16)
+        total[cells] += np.frombuffer(part["counts"], f"u{len(part['counts']) // len(cells)}")
     return total
 
 

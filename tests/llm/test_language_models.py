@@ -8,7 +8,7 @@ import pytest
 
 from spanlake.llm import bit_mixing, word_counts
 from spanlake.llm.batches import offsets_of
-from spanlake.llm.context_mixing import fit_context_mixing
+from spanlake.llm.context_mixing import fit_context_mixing, spelled
 from tests.llm.corpus import ODD_ROWS, REPEATED_ROWS, documents, in_order, prose, words_of
 
 TRAINING = [(number, prose(100 + number, 300)) for number in range(150)]
@@ -20,10 +20,24 @@ def model(spark):
     return fit_context_mixing(documents(spark, [*TRAINING, (None, None)]), SLOT_BITS)
 
 
-def bits_of(model, *texts: bytes) -> np.ndarray:
-    padded = [b" " * bit_mixing.HISTORY + text for text in texts]
-    stream = np.frombuffer(b"".join(padded), np.uint8)
-    return bit_mixing.code_lengths(stream, offsets_of(list(map(len, padded))), model.table, SLOT_BITS)
+def nibbles_of(model, text: bytes) -> bytes:
+    return b"".join(model.code[byte] for byte in b" " * bit_mixing.HISTORY + text)
+
+
+def bits_of_nibbles(model, *texts: bytes) -> np.ndarray:
+    stream = np.frombuffer(b"".join(texts), np.uint8)
+    return bit_mixing.code_lengths(stream, offsets_of(list(map(len, texts))), model.table, SLOT_BITS)
+
+
+def bits_of(model, text: bytes) -> np.ndarray:
+    return bits_of_nibbles(model, nibbles_of(model, text))
+
+
+def test_no_spelling_begins_another_and_common_bytes_are_short(model):
+    assert sum(other.startswith(one) for one in model.code for other in model.code) == 256
+    assert [len(model.code[ord(letter)]) for letter in " a~"] == [1, 1, 3]
+    stream, offsets = spelled(np.arange(256, dtype=np.uint8), np.array([0, 256]), model.code)
+    assert stream.tobytes() == b"".join(model.code) and list(offsets) == [0, len(stream)]
 
 
 @pytest.mark.parametrize("common_share", [2.0**-21, 0.002])
@@ -46,16 +60,16 @@ def test_unigram_scores_agree_with_counting_by_hand(spark, monkeypatch, common_s
 def test_the_table_holds_the_counts_of_all_training_bytes(model):
     counts = np.zeros(len(model.table), np.int64)
     for _, text in [*TRAINING, (None, None)]:
-        read = " " * bit_mixing.HISTORY + " ".join(words_of(text, lower=True)) + "\n"
-        stream = np.frombuffer(read.encode(), np.uint8)
+        read = " ".join(words_of(text, lower=True)) + "\n"
+        stream = np.frombuffer(nibbles_of(model, read.encode()), np.uint8)
         np.add.at(counts, bit_mixing.cells(stream, np.arange(bit_mixing.HISTORY, len(stream)), SLOT_BITS)[0], 1)
     assert np.array_equal(model.table, bit_mixing.predictions(counts))
 
 
-@pytest.mark.parametrize("read_bytes", [0, 5, 64, 1000])
-def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, read_bytes):
-    read = prose(7, 300).lower().encode()[:read_bytes]
-    before, *after = bits_of(model, read, *(read + bytes([byte]) for byte in range(256)))
+@pytest.mark.parametrize("nibbles_read", [0, 5, 96, 1000])
+def test_the_probabilities_of_all_next_nibbles_add_up_to_one(model, nibbles_read):
+    read = nibbles_of(model, prose(7, 300).lower().encode())[: bit_mixing.HISTORY + nibbles_read]
+    before, *after = bits_of_nibbles(model, read, *(read + bytes([nibble]) for nibble in range(16)))
     assert np.exp2(before - np.array(after)).sum() == pytest.approx(1, abs=1e-3)
 
 
@@ -84,10 +98,11 @@ def test_every_odd_row_gets_the_score_that_it_has_alone(spark, model):
     assert scored == [(doc_id, pytest.approx(bits, rel=1e-5)) for doc_id, bits in alone]
 
 
-def test_without_training_a_byte_costs_eight_bits(spark):
+def test_without_training_each_decision_costs_one_bit(spark):
     nothing, one = documents(spark, []), documents(spark, [(1, "short text")])
     untrained = fit_context_mixing(nothing, SLOT_BITS)
-    assert untrained.score(one).first().bits_per_byte == pytest.approx(8)
+    decisions = [4 * len(untrained.code[byte]) for byte in b"short text\n"]
+    assert untrained.score(one).first().bits_per_byte == pytest.approx(np.mean(decisions))
     assert untrained.score(nothing).isEmpty()
     assert word_counts.unigram_scores(one, nothing).drop("text_hash").collect() == [(1, 3, 0, 0, 0.0)]
     assert word_counts.unigram_scores(nothing, nothing).isEmpty()

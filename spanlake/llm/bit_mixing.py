@@ -27,6 +27,8 @@ _PSEUDO_COUNT = 0.125
 _GATE_EDGES = np.array([0, 1, 3, HISTORY + 1], np.uint8)
 _FIRST_WEIGHTS = np.array([[0.05, 0.1, 0.2, 0.3, 0.35], [0, 0.1, 0.2, 0.2, 0.5], [0, 0.1, 0.3, 0.3, 0.35]], np.float32)
 _LEARNING_RATE = 1.0
+# Sure predictions that keep failing, as on foreign text, would otherwise make the weights swing wider and wider.
+_LARGEST_CHANGE = 0.05 / _STRETCH_STEPS
 
 # The mixer's output is rounded to one of these stretches, each of which starts as if seen so many times.
 _LEVELS_PER_UNIT = 4
@@ -129,7 +131,7 @@ class _Mixers:
 
         rate = _LEARNING_RATE / (inputs.shape[-1] * _STRETCH_STEPS**2)
         errors = np.multiply(gates, (rate / (1 + np.exp(stretched)))[:, None], out=mixed)
-        self._weights[texts] += errors @ inputs.swapaxes(1, 2)
+        self._weights[texts] += (errors @ inputs.swapaxes(1, 2)).clip(-_LARGEST_CHANGE, _LARGEST_CHANGE)
         return self._refined_bits(texts, stretched) - 4 * np.count_nonzero(~inside, axis=1)
 
     def _refined_bits(self, texts: slice, stretched: np.ndarray) -> np.ndarray:

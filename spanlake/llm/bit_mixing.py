@@ -1,20 +1,23 @@
-"""The arithmetic of context mixing: hashed contexts, their bit predictions, the mixer and its refinement.
+"""The arithmetic of context mixing: contexts, their bit predictions, the mixer and its refinement.
 
 Bytes are first spelled in a prefix code of one to three nibbles, shortest for the commonest, and each nibble is
-predicted by four binary decisions. Every context hashes to a slot of 16 cells, one per nibble. In training a cell
-counts its nibble. In scoring it holds the four stretched predictions ln(p / (1 - p)) on the way to that nibble,
-one byte each, so one look-up feeds four bits to the mixer.
+predicted by four binary decisions. Every context has a key of its own, whose lowest four bits are free for a
+nibble. Training counts these cells. Scoring looks up the stretched predictions ln(p / (1 - p)) of a context's
+decisions, one byte each, so one look-up feeds four bits to the mixer.
 
-Predictions are kept as those of the bit that really follows. The mixer and the refinement treat 0 and 1
+Predictions are mixed as those of the bit that really follows. The mixer and the refinement treat 0 and 1
 alike, so the probabilities of both always add up to one.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 
-# The contexts are the last 2, 3, 4 and 6 nibbles, and the word so far. The short ones need fewer slots.
-_ORDERS = (2, 3, 4, 6)
-_FEWER_SLOT_BITS = (3, 1, 0, 0, 0)
-PREDICTORS = len(_FEWER_SLOT_BITS)
+from spanlake.llm.context_table import ContextTable
+
+# The contexts are the last 2, 3, 4 and 6 nibbles, and the word so far.
+ORDERS = (2, 3, 4, 6)
+PREDICTORS = len(ORDERS) + 1
 HISTORY = 8
 NIBBLES = 16
 # These first nibbles announce that one, or two, more follow.
@@ -41,6 +44,14 @@ _LONGEST_STEP = 12_288
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _EACH_BYTE = 0x0101010101010101
 
+# A key holds its order above the context itself. A word does not fit, so its key is a mark and a hash of 59 bits.
+_ORDER_SHIFT, _CONTEXT_SHIFT = 58, 10
+_WORD_MARK = np.uint64(1 << 63)
+KEY_BITS = ~np.uint64(NIBBLES - 1)
+
+# For each nibble four bytes, one per decision: 1 where its bit is 0, and -1 where it is 1.
+_SIGNS = (1 - 2 * (np.arange(NIBBLES)[:, None] >> np.arange(3, -1, -1) & 1)).astype(np.int8).view(np.uint32).ravel()
+
 
 def prefix_code(byte_counts: np.ndarray) -> list[bytes]:
     """The spelling of each byte. A nibble is stored in a byte of its own, below a mark of its place; a space is 0."""
@@ -51,44 +62,69 @@ def prefix_code(byte_counts: np.ndarray) -> list[bytes]:
     return code
 
 
-def table_size(slot_bits: int) -> int:
-    """The number of cells in the one array that holds those of all predictors in turn."""
-    return sum(NIBBLES << slot_bits - fewer for fewer in _FEWER_SLOT_BITS)
+class Contexts:
+    """The contexts in a `stream` of nibbles, at positions that have `HISTORY` nibbles before them."""
 
+    def __init__(self, stream: np.ndarray):
+        self._stream = stream
 
-def cells(stream: np.ndarray, positions: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """By predictor the cells of the nibbles at `positions`, and how far each nibble is into its word.
+    def nibbles(self, positions: np.ndarray) -> np.ndarray:
+        """The nibbles at `positions`, without the marks of their places."""
+        return self._stream.take(positions) & NIBBLES - 1
 
-    `stream` must have `HISTORY` nibbles before every position.
-    """
-    history = np.ndarray(len(stream) - HISTORY + 1, ">u8", stream, strides=(1,))[positions - HISTORY].astype(np.uint64)
-    spaces = (history - np.uint64(_EACH_BYTE)) & ~history & np.uint64(_EACH_BYTE * 0x80)
-    since_space = ~spaces & (spaces - np.uint64(1))
+    def longest(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The keys of the highest order, those of the word so far, and how far each nibble is into its word."""
+        windows = np.ndarray(len(self._stream) - HISTORY + 1, ">u8", self._stream, strides=(1,))
+        history = windows[positions - HISTORY].astype(np.uint64)
+        spaces = (history - np.uint64(_EACH_BYTE)) & ~history & np.uint64(_EACH_BYTE * 0x80)
+        since_space = ~spaces & (spaces - np.uint64(1))
 
-    nibble = (stream.take(positions) & NIBBLES - 1).astype(np.int64)
-    found, first_cell = np.empty((PREDICTORS, *positions.shape), np.int64), 0
-    for predictor, kept in enumerate([*(np.uint64(256**order - 1) for order in _ORDERS), since_space]):
-        bits = slot_bits - _FEWER_SLOT_BITS[predictor]
-        slot = ((history & kept) * _ODD >> np.uint64(64 - bits)).view(np.int64)
-        np.add((slot << 4) + first_cell, nibble, out=found[predictor])
-        first_cell += NIBBLES << bits
-    return found, np.bitwise_count(since_space) >> 3
+        word = (history & since_space) * _ODD
+        word = (word ^ word >> np.uint64(32)) * _ODD
+        highest = shortened(history << np.uint64(_CONTEXT_SHIFT), ORDERS[-1])
+        return highest, word & KEY_BITS | _WORD_MARK, np.bitwise_count(since_space) >> 3
 
+    def keys(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By predictor the keys at `positions`, and how far each nibble is into its word."""
+        highest, word, into_word = self.longest(positions)
+        return np.stack([*(shortened(highest, order) for order in ORDERS[:-1]), highest, word]), into_word
 
-def predictions(counts: np.ndarray) -> np.ndarray:
-    """Turn whole slots of counts into cells of four stretched predictions."""
-    below = counts.reshape(-1, NIBBLES).astype(np.float64)
-    stretched = np.empty((len(below), NIBBLES, 4), np.int8)
-    for bit in range(4):
-        sides = np.log(below.reshape(len(below), -1, 2) + _PSEUDO_COUNT)
-        odds = (sides - sides[..., ::-1]).reshape(below.shape)
-        stretched[..., bit] = np.rint(odds * _STRETCH_STEPS).clip(-127, 127).repeat(1 << bit, axis=1)
-        below = below.reshape(len(below), -1, 2).sum(axis=2)
-    return stretched.view(np.uint32).ravel()
+
+def shortened(keys: np.ndarray, order: int) -> np.ndarray:
+    """The keys or cells of a higher order as those of this one."""
+    return keys & np.uint64((256**order << _CONTEXT_SHIFT) - 1) | np.uint64(order << _ORDER_SHIFT)
 
 
-def code_lengths(stream: np.ndarray, offsets: np.ndarray, table: np.ndarray, slot_bits: int) -> np.ndarray:
-    """The bits that each text of the `stream` takes. A text begins with `HISTORY` spaces that are not coded.
+def predictions(counts: np.ndarray) -> np.ndarray:
+    """Turn each context's 16 counts into two halves of eight stretched predictions that a bit is 0.
+
+    A nibble's first bit chooses the half. That holds the first decision, and the seven that can follow it.
+    """
+    below, levels = counts.astype(np.float64), []
+    for width in (8, 4, 2, 1):
+        zeros, ones = below[:, ::2], below[:, 1::2]
+        odds = np.log(zeros + _PSEUDO_COUNT) - np.log(ones + _PSEUDO_COUNT)
+        stretched = np.rint(odds * _STRETCH_STEPS).clip(-127, 127).astype(np.int8)
+        levels.append(stretched.reshape(-1, 2, width // 2) if width > 1 else stretched[:, None].repeat(2, axis=1))
+        below = zeros + ones
+    return np.concatenate(levels[::-1], axis=2).view(np.uint64)[..., 0]
+
+
+def _inputs(keys: np.ndarray, nibbles: np.ndarray, tables: Sequence[ContextTable]) -> np.ndarray:
+    """The four predictions on the way to each nibble, from the first table that knows its context, or else 0."""
+    first_bits = (nibbles >> 3).astype(np.int64)
+    halves, unknown = tables[0].look_up(keys, first_bits)
+    for table in filter(len, tables[1:]):
+        halves.ravel()[unknown], left = table.look_up(keys.take(unknown), first_bits.take(unknown % nibbles.size))
+        unknown = unknown[left]
+    early, late = halves.astype(np.uint32), (halves >> np.uint64(32)).astype(np.uint32)
+    third = early >> (2 * (nibbles & 4)).astype(np.uint32) & np.uint32(0xFF0000)
+    fourth = late >> (4 * (nibbles & 6)).astype(np.uint32) << np.uint32(24)
+    return (early & np.uint32(0xFFFF) | third | fourth).view(np.int8) * _SIGNS.take(nibbles).view(np.int8)
+
+
+def code_lengths(contexts: Contexts, offsets: np.ndarray, tables: Sequence[ContextTable]) -> np.ndarray:
+    """The bits that each text of a stream takes. A text begins with `HISTORY` spaces that are not coded.
 
     Each text has a mixer of its own. The texts are read side by side, in steps that grow with what was read,
     and a mixer learns from each step only after it has predicted it.
@@ -102,8 +138,9 @@ def code_lengths(stream: np.ndarray, offsets: np.ndarray, table: np.ndarray, slo
             texts = slice(first, min(first + _LONGEST_STEP // step, reading))
             positions = starts[texts] + np.arange(done, min(done + step, ends[first, 0] - starts[first, 0]))
             inside = positions < ends[texts]
-            found, into_word = cells(stream, np.minimum(positions, ends[texts] - 1), slot_bits)
-            inputs = table.take(found).view(np.int8).astype(np.float32).swapaxes(0, 1)
+            positions = np.minimum(positions, ends[texts] - 1)
+            keys, into_word = contexts.keys(positions)
+            inputs = _inputs(keys, contexts.nibbles(positions), tables).astype(np.float32).swapaxes(0, 1)
             bits[texts] += mixers.predict_and_learn(texts, inputs, into_word, inside)
         done += step
     return bits[np.argsort(order)]

@@ -1,14 +1,17 @@
 """Language-model scoring by online logistic context mixing (Mahoney, 2005).
 
-Five predictors count which bits follow their hashed contexts in all training texts. A document is then read
+Five predictors count which bits follow their contexts in all training texts. A document is then read
 from start to end. A logistic mixer combines the five predictions of each bit with weights that a gate selects,
 an adaptive map refines the result, and both keep learning from the document as they go. Nothing is learned
 across scored documents, so a score depends on neither the other documents nor the partitioning.
 
 The model reads a text as its words, with A to Z lower-cased, joined by one space and closed by an end mark.
+
+Every context keeps its own counts, so the model grows with the corpus. The commonest contexts are broadcast.
+The others stay in a partitioned table, and each text is joined to those it needs. Scores are the same either way.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,81 +23,104 @@ from pyspark.sql import functions as F
 from spanlake.llm import bit_mixing
 from spanlake.llm.batches import blocks, bytes_of
 from spanlake.llm.columns import id_and_text, text_hash, whole_text
+from spanlake.llm.context_table import ContextTable, Tally, bucket_of, run_starts
+from spanlake.session import settings
+from spanlake.sources.scratch import Scratch, materialize
 
 _END = "\n"
 _BLOCK_BYTES = 2 << 20
-_COUNTING_STEP = 1 << 13
-# Tables are summed in stripes of this many cells, first among so many tasks and then over all.
-_STRIPE = 1 << 16
-_TASKS_PER_SUM = 256
-_STRIPE_SCHEMA = "stripe long, cells binary, counts binary"
-_SLOT_BITS = range(8, 23)
+_STEP = 1 << 14
+# A task sums a tally of this many cells, and passes it on if over two thirds of them are distinct.
+_TALLY_CELLS = 3 << 20
+# Counts are summed in stripes of contexts: one for so many bytes of training text, so that none grows with it.
+_BYTES_PER_STRIPE = 2 << 20
+_FEWEST_STRIPES = 256
+# At 28 bytes each these take 112 MiB.
+_BROADCAST_CONTEXTS = 1 << 22
+# Once a step's result is stored, Spark may release its shuffle files, so those of all steps do not pile up.
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The `code` of each byte, and the predictions of all contexts: 58 MiB for 18 `slot_bits`."""
+    """The `code` of each byte, and the predictions of the `common` contexts and of the `rare` rest, if any."""
 
     code: list[bytes]
-    table: np.ndarray
-    slot_bits: int
+    common: ContextTable
+    rare: DataFrame | None
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For every row `doc_id`, `text_hash`, `score` (the log10 probability of the text) and `bits_per_byte`.
 
         The bytes are those that the model reads, so a text without words still has one: its end mark.
         """
-        code, table, slot_bits = self.code, docs.sparkSession.sparkContext.broadcast(self.table), self.slot_bits
+        code, common = self.code, docs.sparkSession.sparkContext.broadcast(self.common)
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches, _BLOCK_BYTES):
+                keys = _missing_keys(*_contexts(block["text"], code), common.value)
+                yield pa.record_batch({"row": block["row"], "keys": keys})
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches, _BLOCK_BYTES):
                 read, offsets = _as_read(block["text"])
-                bits = bit_mixing.code_lengths(*spelled(read, offsets, code), table.value, slot_bits)
+                stream, starts = spelled(read, offsets, code)
+                rare = ContextTable(bytes_of(block["rare"].flatten())[0].view(np.uint64).reshape(-1, 3))
+                bits = bit_mixing.code_lengths(bit_mixing.Contexts(stream), starts, [common.value, rare])
                 scores = {"score": -bits * np.log10(2), "bits_per_byte": bits / (np.diff(offsets) - bit_mixing.HISTORY)}
                 yield pa.record_batch({"doc_id": block["doc_id"], "text_hash": block["text_hash"]} | scores)
 
+        rows, spark = id_and_text(docs, text_hash()), docs.sparkSession
         schema = "doc_id long, text_hash long, score double, bits_per_byte double"
-        return id_and_text(docs, text_hash()).mapInArrow(score, schema)
-
-
-def fit_context_mixing(training: DataFrame, slot_bits: int = 18) -> ContextMixingModel:
+        if self.rare is None:
+            return rows.withColumn("rare", F.lit(None).cast("array<binary>")).mapInArrow(score, schema)
+
+        # Rows that share this hash are only handed some entries that they do not need.
+        rows = rows.withColumn("row", F.xxhash64("doc_id", "text_hash"))
+        answers = (
+            rows.select("row", "text")
+            .mapInArrow(ask, "row long, keys array<long>")
+            .select("row", F.explode("keys").alias("key"))
+            .join(self.rare.hint("shuffle_hash"), "key")
+            .groupBy("row")
+            .agg(F.collect_set("entry").alias("rare"))
+        )
+        with settings(spark, _SPARING_DISK), Scratch(spark) as scratch:
+            return materialize(rows.join(scratch.keep(answers), "row", "left").mapInArrow(score, schema))
+
+
+def fit_context_mixing(training: DataFrame, broadcast_contexts: int = _BROADCAST_CONTEXTS) -> ContextMixingModel:
     """Count the contexts of every byte of all `training` texts; repeated rows count each time.
 
-    A long context has 2 ** `slot_bits` slots. More of them mean fewer collisions in a large corpus, but every
-    worker holds them all. Without training texts every binary decision costs one bit.
+    Every worker holds at most `broadcast_contexts` of them. If there are more, scoring shuffles the texts once
+    to meet the rest. Without training texts every binary decision costs one bit.
     """
-    if slot_bits not in _SLOT_BITS:
-        raise ValueError(f"slot_bits must be from {_SLOT_BITS[0]} to {_SLOT_BITS[-1]}")
-    size = -(-bit_mixing.table_size(slot_bits) // _STRIPE) * _STRIPE
+    if broadcast_contexts < 0:
+        raise ValueError("broadcast_contexts must not be negative")
     texts = training.select(whole_text().alias("text"))
-    code = bit_mixing.prefix_code(_byte_counts(texts))
+    byte_counts = _byte_counts(texts)
+    code = bit_mixing.prefix_code(byte_counts)
+    stripes = max(int(byte_counts.sum()) // _BYTES_PER_STRIPE, _FEWEST_STRIPES)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, seen, one = np.zeros(size, np.uint32), 0, np.ones(1, np.uint32)
-        for block in blocks(batches, _BLOCK_BYTES):
-            stream, offsets = spelled(*_as_read(block["text"]), code)
-            coded = np.ones(len(stream), bool)
-            coded[offsets[:-1, None] + np.arange(bit_mixing.HISTORY)] = False
-            for start in range(0, len(stream), _COUNTING_STEP):
-                positions = start + np.flatnonzero(coded[start : start + _COUNTING_STEP])
-                np.add.at(counts, bit_mixing.cells(stream, positions, slot_bits)[0].ravel(), one)
-            if (seen := seen + len(stream)) >= 2**30:
-                yield from _stripes(counts)
-                counts[:], seen = 0, 0
-        yield from _stripes(counts)
-
-    stripes = (
-        texts.mapInArrow(count, _STRIPE_SCHEMA)
-        .withColumn("tasks", F.expr(f"spark_partition_id() div {_TASKS_PER_SUM}"))
-        .groupBy("stripe", "tasks")
-        .applyInArrow(_add_up, _STRIPE_SCHEMA)
-        .groupBy("stripe")
-        .applyInArrow(_predict, "stripe long, predictions binary")
-    )
-    table = np.zeros(size, np.uint32)
-    for stripe, predictions in stripes.toLocalIterator(prefetchPartitions=True):
-        table.reshape(-1, _STRIPE)[stripe] = np.frombuffer(predictions, np.uint32)
-    return ContextMixingModel(code, table, slot_bits)
+        for cells, counts in _counted(_contexts(block["text"], code) for block in blocks(batches, _BLOCK_BYTES)):
+            yield from _stripes(cells, counts, stripes)
+
+    counted = texts.mapInArrow(count, "stripe long, cells binary, counts binary").groupBy("stripe")
+    with settings(training.sparkSession, _SPARING_DISK):
+        table = materialize(counted.applyInArrow(_predict, "key long, seen long, entry binary"))
+    common, most_seen_rare = 0, 0
+    for seen, contexts in sorted(table.groupBy("seen").count().collect(), reverse=True):
+        if common + contexts > broadcast_contexts:
+            most_seen_rare = seen
+            break
+        common += contexts
+    is_rare = F.col("seen") <= most_seen_rare
+    rare = table.where(is_rare).drop("seen") if most_seen_rare else None
+    return ContextMixingModel(code, _fetched(table.where(~is_rare), common), rare)
 
 
 def spelled(read: np.ndarray, offsets: np.ndarray, code: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -121,26 +147,124 @@ def _as_read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bytes_of(pc.binary_join_element_wise(" " * bit_mixing.HISTORY, pc.binary_join(words, " "), _END, ""))
 
 
-def _stripes(counts: np.ndarray, first: int = 0) -> Iterator[pa.RecordBatch]:
-    """One row for each stripe with counts, which holds only the cells that are not 0, in as few bytes as fit."""
-    for stripe, part in enumerate(counts.reshape(-1, _STRIPE), first):
-        if len(used := np.flatnonzero(part)):
-            cells, found = used.astype(np.uint16), part[used].astype(np.min_scalar_type(part.max()))
-            yield pa.record_batch({"stripe": [stripe], "cells": [cells.tobytes()], "counts": [found.tobytes()]})
+def _contexts(texts: pa.Array, code: list[bytes]) -> tuple[bit_mixing.Contexts, np.ndarray]:
+    stream, offsets = spelled(*_as_read(texts), code)
+    return bit_mixing.Contexts(stream), offsets
 
 
-def _total(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    total = np.zeros(_STRIPE, np.uint64)
-    for part in (part for batch in batches for part in batch.to_pylist()):
-        cells = np.frombuffer(part["cells"], np.uint16)
-        total[cells] += np.frombuffer(part["counts"], f"u{len(part['counts']) // len(cells)}")
-    return total
+def _coded_positions(offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """The positions of all nibbles but the texts' histories, in steps that fit a processor's cache."""
+    coded = np.ones(offsets[-1], bool)
+    coded[offsets[:-1, None] + np.arange(bit_mixing.HISTORY)] = False
+    for start in range(0, len(coded), _STEP):
+        yield start + np.flatnonzero(coded[start : start + _STEP])
+
+
+def _counted(streams: Iterable[tuple[bit_mixing.Contexts, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The cells of all predictors and their counts, in parts of bounded size. Lower orders are sums of higher ones."""
+    tallies, lower_orders = [Tally(), Tally()], [bit_mixing.ORDERS[-2::-1], ()]
+
+    def emptied(kind: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        (cells, counts), tallies[kind] = tallies[kind].summed(), Tally()
+        yield cells, counts
+        for order in lower_orders[kind]:
+            cells, counts = Tally().add(bit_mixing.shortened(cells, order), counts).summed()
+            yield cells, counts
 
+    for contexts, offsets in streams:
+        for kind, counted in enumerate(_count_longest(contexts, offsets)):
+            tally = tallies[kind].add(*counted)
+            if len(tally) >= _TALLY_CELLS and 3 * len(tally.summed()[0]) > 2 * _TALLY_CELLS:
+                yield from emptied(kind)
+    for kind in range(len(tallies)):
+        yield from emptied(kind)
 
-def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield from _stripes(_total(batches), key[0].as_py())
 
+def _count_longest(contexts: bit_mixing.Contexts, offsets: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The distinct cells and their counts, for the highest order and for the words."""
+    found, done = np.empty((2, offsets[-1]), np.uint64), 0
+    for positions in _coded_positions(offsets):
+        nibbles = contexts.nibbles(positions).astype(np.uint64)
+        for cells, keys in zip(found, contexts.longest(positions)):
+            np.bitwise_or(keys, nibbles, out=cells[done : done + len(positions)])
+        done += len(positions)
+    counted = []
+    for cells in found[:, :done]:
+        cells.sort()
+        starts = run_starts(cells)
+        counted.append((cells.take(starts), np.diff(starts, append=done)))
+    return counted
 
-def _predict(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    predictions = bit_mixing.predictions(_total(batches))
-    yield pa.record_batch({"stripe": [key[0].as_py()], "predictions": [predictions.tobytes()]})
+
+def _stripes(cells: np.ndarray, counts: np.ndarray, stripes: int) -> Iterator[pa.RecordBatch]:
+    """One row for each stripe with counts. Bytes of the same significance lie together, to compress better."""
+    numbers = bucket_of(cells & bit_mixing.KEY_BITS, stripes).astype(np.min_scalar_type(stripes))
+    order = np.argsort(numbers, kind="stable")
+
+    def packed(values: np.ndarray) -> bytes:
+        return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+    if parts := np.split(order, run_starts(numbers[order]))[1:]:
+        narrow = (found.astype(np.min_scalar_type(found.max())) for found in map(counts.take, parts))
+        columns = {"cells": [packed(cells.take(part)) for part in parts], "counts": list(map(packed, narrow))}
+        yield pa.record_batch({"stripe": [int(numbers[part[0]]) for part in parts]} | columns)
+
+
+def _predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each context of a stripe its `key`, how often it was `seen`, and its `entry` for a `ContextTable`."""
+
+    def unpacked(data: bytes, size: int) -> np.ndarray:
+        return np.frombuffer(data, np.uint8).reshape(-1, size).T.ravel().view(f"u{len(data) // size}")
+
+    tally = Tally()
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        size = len(part["cells"]) // 8
+        tally.add(unpacked(part["cells"], size), unpacked(part["counts"], size).astype(np.int64))
+    cells, counts = tally.summed()
+    starts = run_starts(cells & bit_mixing.KEY_BITS)
+    for first in range(0, len(starts), _STEP):
+        own = slice(starts[first], starts[first + _STEP] if first + _STEP < len(starts) else None)
+        keys = cells[starts[first : first + _STEP]] & bit_mixing.KEY_BITS
+        by_nibble = np.zeros((len(keys), bit_mixing.NIBBLES), np.int64)
+        by_nibble[np.searchsorted(keys, cells[own], "right") - 1, cells[own] & ~bit_mixing.KEY_BITS] = counts[own]
+        entries = pa.py_buffer(np.column_stack([keys, bit_mixing.predictions(by_nibble)]).tobytes())
+        entry = pa.Array.from_buffers(pa.binary(24), len(keys), [None, entries]).cast(pa.binary())
+        yield pa.record_batch({"key": keys.view(np.int64), "seen": by_nibble.sum(axis=1), "entry": entry})
+
+
+def _fetched(contexts: DataFrame, size: int) -> ContextTable:
+    """A table of these `size` contexts, in which the commoner ones are found sooner."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            priority = np.log2(batch["seen"].to_numpy()).astype(np.uint8)
+            yield pa.record_batch({"found": [bytes_of(batch["entry"])[0].tobytes()], "priority": [priority.tobytes()]})
+
+    entries, priorities, done = np.empty((size, 3), np.uint64), np.empty(size, np.uint8), 0
+    parts = contexts.select("entry", "seen").mapInArrow(pack, "found binary, priority binary")
+    for found, priority in parts.toLocalIterator(prefetchPartitions=True):
+        entries[done : done + len(priority)] = np.frombuffer(found, np.uint64).reshape(-1, 3)
+        priorities[done : done + len(priority)] = np.frombuffer(priority, np.uint8)
+        done += len(priority)
+    return ContextTable(entries, priorities)
+
+
+def _missing_keys(contexts: bit_mixing.Contexts, offsets: np.ndarray, common: ContextTable) -> pa.ListArray:
+    """For each text the distinct keys that `common` lacks.
+
+    The end of a context is at least as common as the whole, so lower orders are tried only where a long one fails.
+    """
+    doubtful = []
+    for positions in _coded_positions(offsets):
+        _, unknown = common.look_up(np.stack(contexts.longest(positions)[:2]))
+        doubtful.append(positions[np.unique(unknown % len(positions))])
+    doubtful, texts, missing = np.concatenate(doubtful), [], []
+    for positions in np.split(doubtful, range(_STEP, len(doubtful), _STEP)):
+        keys, _ = contexts.keys(positions)
+        _, unknown = common.look_up(keys)
+        texts.append(np.searchsorted(offsets, positions[unknown % len(positions)], "right") - 1)
+        missing.append(keys.take(unknown).view(np.int64))
+    texts, missing = np.concatenate(texts), np.concatenate(missing)
+    order = np.lexsort((missing, texts))
+    distinct = order[np.union1d(run_starts(texts[order]), run_starts(missing[order]))]
+    return pa.ListArray.from_arrays(np.searchsorted(texts[distinct], np.arange(len(offsets))), missing[distinct])

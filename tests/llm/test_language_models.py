@@ -1,23 +1,24 @@
 """Context mixing and the unigram baseline."""
 
 import math
-from collections import Counter
+import random
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from spanlake.llm import bit_mixing, word_counts
+from spanlake.llm import bit_mixing, context_mixing, word_counts
 from spanlake.llm.batches import offsets_of
 from spanlake.llm.context_mixing import fit_context_mixing, spelled
 from tests.llm.corpus import ODD_ROWS, REPEATED_ROWS, documents, in_order, prose, words_of
 
 TRAINING = [(number, prose(100 + number, 300)) for number in range(150)]
-SLOT_BITS = 14
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_context_mixing(documents(spark, [*TRAINING, (None, None)]), SLOT_BITS)
+    return fit_context_mixing(documents(spark, [*TRAINING, (None, None)]))
 
 
 def nibbles_of(model, text: bytes) -> bytes:
@@ -26,7 +27,7 @@ def nibbles_of(model, text: bytes) -> bytes:
 
 def bits_of_nibbles(model, *texts: bytes) -> np.ndarray:
     stream = np.frombuffer(b"".join(texts), np.uint8)
-    return bit_mixing.code_lengths(stream, offsets_of(list(map(len, texts))), model.table, SLOT_BITS)
+    return bit_mixing.code_lengths(bit_mixing.Contexts(stream), offsets_of(list(map(len, texts))), [model.common])
 
 
 def bits_of(model, text: bytes) -> np.ndarray:
@@ -58,12 +59,53 @@ def test_unigram_scores_agree_with_counting_by_hand(spark, monkeypatch, common_s
 
 
 def test_the_table_holds_the_counts_of_all_training_bytes(model):
-    counts = np.zeros(len(model.table), np.int64)
+    counts = defaultdict(lambda: [0] * 16)
     for _, text in [*TRAINING, (None, None)]:
         read = " ".join(words_of(text, lower=True)) + "\n"
         stream = np.frombuffer(nibbles_of(model, read.encode()), np.uint8)
-        np.add.at(counts, bit_mixing.cells(stream, np.arange(bit_mixing.HISTORY, len(stream)), SLOT_BITS)[0], 1)
-    assert np.array_equal(model.table, bit_mixing.predictions(counts))
+        for keys in bit_mixing.Contexts(stream).keys(np.arange(bit_mixing.HISTORY, len(stream)))[0].tolist():
+            for key, nibble in zip(keys, stream[bit_mixing.HISTORY :].tolist()):
+                counts[key][nibble & 15] += 1
+    stored = [model.common.look_up(np.array(list(counts), np.uint64), half)[0] for half in (0, 1)]
+    assert len(model.common) == len(counts) and model.rare is None
+    assert np.array_equal(np.column_stack(stored), bit_mixing.predictions(np.array(list(counts.values()))))
+
+
+def test_a_large_unrelated_corpus_does_not_change_a_score(spark):
+    # Made up for the test: random letters, so that there are many contexts. Sorted, the same bytes have few.
+    noise, probe = random.Random(1).choices("abcdefghij", k=600_000), "".join(random.Random(2).choices("xyz", k=3000))
+
+    def bits_after_the_start(other: str) -> float:
+        fitted = fit_context_mixing(documents(spark, [(1, probe), (2, other)]))
+        scored = fitted.score(documents(spark, [(1, probe), (2, probe[:12] + probe[-12:])])).orderBy("doc_id")
+        whole, start = (row.score / -math.log10(2) for row in scored.collect())
+        return whole - start
+
+    few, many = (bits_after_the_start("a" * 8 + "".join(letters)) for letters in (sorted(noise), noise))
+    assert many == pytest.approx(few, rel=1e-6)
+
+
+@pytest.mark.parametrize("bound", [0, 2000])
+def test_contexts_beyond_the_broadcast_are_joined_and_give_the_same_scores(spark, model, bound):
+    bounded = fit_context_mixing(documents(spark, [*TRAINING, (None, None)]), broadcast_contexts=bound)
+    assert len(bounded.common) <= bound and len(bounded.common) + bounded.rare.count() == len(model.common)
+
+    docs = documents(spark, ODD_ROWS + REPEATED_ROWS)
+    joined, whole = (in_order(fitted.score(docs).collect()) for fitted in (bounded, model))
+    assert [row[:2] for row in joined] == [row[:2] for row in whole]
+    assert [row[2] for row in joined] == pytest.approx([row[2] for row in whole], rel=1e-5)
+
+
+def test_counts_that_a_task_passes_on_early_add_up_to_the_same(model, monkeypatch):
+    def counted() -> tuple[int, Counter]:
+        streams = (context_mixing._contexts(pa.array([text]), model.code) for _, text in TRAINING[:10])
+        parts = [Counter(dict(zip(*part))) for part in context_mixing._counted(streams)]
+        return len(parts), sum(parts, Counter())
+
+    few_parts, at_once = counted()
+    monkeypatch.setattr(context_mixing, "_TALLY_CELLS", 2000)
+    many_parts, early = counted()
+    assert many_parts > few_parts and early == at_once
 
 
 @pytest.mark.parametrize("nibbles_read", [0, 5, 96, 1000])
@@ -100,7 +142,7 @@ def test_every_odd_row_gets_the_score_that_it_has_alone(spark, model):
 
 def test_without_training_each_decision_costs_one_bit(spark):
     nothing, one = documents(spark, []), documents(spark, [(1, "short text")])
-    untrained = fit_context_mixing(nothing, SLOT_BITS)
+    untrained = fit_context_mixing(nothing)
     decisions = [4 * len(untrained.code[byte]) for byte in b"short text\n"]
     assert untrained.score(one).first().bits_per_byte == pytest.approx(np.mean(decisions))
     assert untrained.score(nothing).isEmpty()

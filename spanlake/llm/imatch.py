@@ -6,6 +6,9 @@ within the lexicon, or within a random subset of it. An edit changes only the su
 
 The subsets come in levels, each half as large as those of the level before. Whatever a document's length,
 some of them hold just a few of its terms, and so outlast even heavy edits. All of it is Spark SQL.
+
+A text that is copied often enough pushes its own terms out of the band. So a text with few terms in the lexicon
+also gets secondary signatures, over random subsets of all its terms, however frequent or rare.
 """
 
 from collections.abc import Sequence
@@ -21,6 +24,11 @@ _LEVELS = 12
 _SUBSETS_PER_LEVEL = 8
 # A long holds the number of a subset above a hash of this many bits. Number 0 is the whole lexicon.
 _HASH_BITS = 56
+# Secondary subsets are numbered from here on, which makes their signatures negative.
+_SECONDARY = 128
+# They are for texts with less than this share of their terms in the lexicon. It is over a third, so that a text
+# without any keeps them when a third of it is replaced.
+_ENOUGH_IN_LEXICON = 0.4
 
 
 def idf_lexicon(docs: DataFrame, min_idf: float = 1.0, max_idf: float = 4.0) -> DataFrame:
@@ -38,11 +46,11 @@ def idf_lexicon(docs: DataFrame, min_idf: float = 1.0, max_idf: float = 4.0) ->
 def fingerprints(
     docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",), carried: Sequence[str] = (), seed: int = 0
 ) -> DataFrame:
-    """The `keys` and `carried` columns, and a `fingerprint`: the sorted signatures of the subsets that a text meets.
+    """The `keys` and `carried` columns, and a `fingerprint`: the signatures of the subsets a text meets, by number.
 
-    The first signature is the classic one over the whole lexicon. For a text with no term of the lexicon it is
-    the only one and covers all terms, so that such texts match only their like. Rows that agree in keys
-    and text give one row. Input that is partitioned by some of the keys is not shuffled again.
+    The first signature is the classic one over the whole lexicon; for a text with no term of the lexicon it covers
+    all terms. Secondary signatures come last. Rows that agree in keys and text give one row. Input that is
+    partitioned by some of the keys is not shuffled again.
     """
     key = [F.col(name).alias(f"key{place}") for place, name in enumerate(keys)]
     group = [*(f"key{place}" for place in range(len(keys))), "text_hash"]
@@ -52,26 +60,35 @@ def fingerprints(
         F.struct(*carried).alias("carried"),
         _distinct_terms().alias("terms"),
     )
-    all_terms = F.xxhash64(F.sort_array(F.transform("terms", lambda term: F.xxhash64(term))))
-    terms = texts.withColumn("once", F.struct("carried", all_terms.alias("all_terms"))).select(
-        *group, "once", F.posexplode_outer("terms")
-    )
+    hashed = texts.withColumn("all_terms", F.transform("terms", lambda term: F.xxhash64(term)))
     is_first = F.zeroifnull("pos") == 0
+    once = [F.when(is_first, F.col(name)).alias(name) for name in ("carried", "all_terms")]
     gathered = (
-        terms.join(lexicon, F.xxhash64("col") == F.col("term"), "left")
+        hashed.select(*group, "carried", "all_terms", F.posexplode_outer("all_terms"))
+        .select(*group, *once, "pos", "col")
+        .join(lexicon, F.col("col") == F.col("term"), "left")
         .where(is_first | F.isnotnull("term"))
-        .select(*group, F.when(is_first, F.col("once")).alias("once"), _in_subset(seed).alias("term"))
+        .select(*group, "carried", "all_terms", _in_subset(F.col("term"), seed).alias("term"))
         .groupBy(*group)
-        .agg(F.first("once", ignorenulls=True).alias("once"), F.collect_set("term").alias("terms"))
+        .agg(
+            F.first("carried", ignorenulls=True).alias("carried"),
+            F.collect_set("all_terms")[0].alias("all_terms"),
+            F.collect_set("term").alias("terms"),
+        )
     )
-    return _with_signatures(gathered).select(
-        *(F.col(f"key{place}").alias(name) for place, name in enumerate(keys)), "once.carried.*", "fingerprint"
+    return _with_signatures(gathered, seed).select(
+        *(F.col(f"key{place}").alias(name) for place, name in enumerate(keys)), "carried.*", "fingerprint"
     )
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """Of the subsets that either of two fingerprints meets, the share whose signatures agree: 0 to 1."""
-    subsets = F.transform(F.concat(one, other), lambda signature: F.shiftright(signature, _HASH_BITS))
+    """Of the subsets that either of two fingerprints meets, the share whose signatures agree: 0 to 1.
+
+    Secondary subsets count only if both fingerprints have some.
+    """
+    both, have_secondary = F.concat(one, other), (F.array_min(one) < 0) & (F.array_min(other) < 0)
+    compared = F.when(have_secondary, both).otherwise(F.filter(both, lambda signature: signature >= 0))
+    subsets = F.transform(compared, lambda signature: F.shiftright(signature, _HASH_BITS))
     return F.size(F.array_intersect(one, other)) / F.size(F.array_distinct(subsets))
 
 
@@ -88,17 +105,20 @@ def _numbered(subset: Column, hashed: Column) -> Column:
     return F.shiftleft(subset.cast("long"), _HASH_BITS) + F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
 
 
-def _in_subset(seed: int) -> Column:
+def _in_subset(term: Column, seed: int, after: int = 0) -> Column:
     """`term` under the number of its subset. The trailing zeros of a random draw give the level."""
-    draw = F.xxhash64("term", F.lit(seed))
+    draw = F.xxhash64(term, F.lit(seed))
     level = F.least(F.bit_count(F.bitwise_not(draw).bitwiseAND(F.pmod(draw, F.lit(1 << 32)) - 1)), F.lit(_LEVELS - 1))
     subset = 1 + level * _SUBSETS_PER_LEVEL + F.shiftrightunsigned(draw, 32) % _SUBSETS_PER_LEVEL
-    return _numbered(subset, F.col("term"))
+    return _numbered(after + subset, term)
 
 
-def _with_signatures(gathered: DataFrame) -> DataFrame:
-    """Hash the sorted `terms` as a whole, and each subset's stretch of them."""
-    rows = with_column_once(gathered, "sorted", F.sort_array("terms"))
+def _with_signatures(gathered: DataFrame, seed: int) -> DataFrame:
+    """Hash the sorted `terms` as a whole, and each subset's stretch of them and, if they are few, of `all_terms`."""
+    secondary = F.sort_array(F.transform("all_terms", lambda term: _in_subset(term, seed, _SECONDARY)))
+    are_few = F.size("primary") < _ENOUGH_IN_LEXICON * F.size("all_terms")
+    rows = with_column_once(gathered, "primary", F.sort_array("terms"))
+    rows = with_column_once(rows, "sorted", F.when(are_few, F.concat("primary", secondary)).otherwise(F.col("primary")))
     changes = f"NOT get(sorted, i - 1) >> {_HASH_BITS} <=> get(sorted, i) >> {_HASH_BITS}"
     rows = with_column_once(rows, "cuts", F.expr(f"filter(sequence(0, size(sorted)), i -> {changes})"))
 
@@ -106,6 +126,6 @@ def _with_signatures(gathered: DataFrame) -> DataFrame:
         stretch = F.slice("sorted", start + 1, F.get("cuts", place + 1) - start)
         return _numbered(F.shiftright(F.get("sorted", start), _HASH_BITS), F.xxhash64(stretch))
 
-    whole = F.when(F.size("sorted") > 0, F.xxhash64("sorted")).otherwise(F.col("once.all_terms"))
+    whole = F.xxhash64(F.when(F.size("primary") > 0, F.col("primary")).otherwise(F.sort_array("all_terms")))
     subsets = F.array_compact(F.transform("cuts", signature))
     return rows.withColumn("fingerprint", F.array_prepend(subsets, _numbered(F.lit(0), whole)))

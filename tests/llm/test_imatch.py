@@ -23,14 +23,15 @@ def hashed(*parts: int | str | bytes) -> int:
 
 def fingerprint_by_hand(text: str | None, lexicon: set[int]) -> list[int]:
     def numbered(subset: int, value: int) -> int:
-        return subset << 56 | value % 2**64 >> 8
+        return (subset << 56 | value % 2**64 >> 8) - (subset >> 7 << 64)
 
     terms, subsets = {hashed(word) for word in words_of((text or "").lower())}, defaultdict(list)
-    for term in terms & lexicon:
+    secondary = terms if len(terms & lexicon) < 0.4 * len(terms) else ()
+    for first, term in [*((1, term) for term in terms & lexicon), *((129, term) for term in secondary)]:
         draw = hashed(term, bytes(4)) % 2**64
-        subset = 1 + min((draw & -draw).bit_length() - 1, 11) * 8 + (draw >> 32) % 8
+        subset = first + min((draw & -draw).bit_length() - 1, 11) * 8 + (draw >> 32) % 8
         subsets[subset].append(numbered(subset, term))
-    whole = sorted(term for members in subsets.values() for term in members) or sorted(terms)
+    whole = sorted(term for members in subsets.values() for term in members if term > 0) or sorted(terms)
     of_subsets = (numbered(subset, hashed(*sorted(subsets[subset]))) for subset in sorted(subsets))
     return [numbered(0, hashed(*whole)), *of_subsets]
 
@@ -63,9 +64,22 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     assert 1 == same == reordered > touched > rewritten > unrelated + 0.05
 
 
+def test_near_copies_of_a_text_that_fills_a_third_of_the_corpus_are_alike(spark):
+    words, other = prose(7, 200).split(), CORPUS[1][1].split()
+    skewed = imatch.idf_lexicon(documents(spark, CORPUS + [(number, " ".join(words)) for number in range(50)]))
+    versions = [words, [*words, "tpyo"], words[:190] + other[:10], words[:134] + other[:66], other]
+    printed = imatch.fingerprints(documents(spark, list(enumerate(map(" ".join, versions)))), skewed).orderBy("doc_id")
+    original = F.array(*(F.lit(signature).cast("long") for signature in printed.first().fingerprint))
+    likenesses = printed.select(imatch.likeness("fingerprint", original)).collect()
+    same, one_more, touched, rewritten, unrelated = (value for (value,) in likenesses)
+    assert 1 == same > one_more > 0.9
+    assert one_more > touched > rewritten > unrelated + 0.05
+
+
 def test_an_empty_corpus_has_an_empty_lexicon_under_which_only_equal_terms_match(spark):
     nothing = imatch.idf_lexicon(documents(spark, []))
     assert imatch.fingerprints(documents(spark, []), nothing).isEmpty()
     printed = imatch.fingerprints(documents(spark, [(1, "a b"), (2, "B a"), (3, "a c")]), nothing).orderBy("doc_id")
     first, second, third = (row[0] for row in printed.select(imatch.as_text("fingerprint")).collect())
-    assert first == second != third and len(first) == 16
+    assert first == second != third
+    assert first == "-".join(f"{signature % 2**64:016x}" for signature in fingerprint_by_hand("a b", set()))

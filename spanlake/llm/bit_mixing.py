@@ -15,7 +15,8 @@ import numpy as np
 
 from spanlake.llm.context_table import ContextTable
 
-# The contexts are the last 2, 3, 4 and 6 nibbles, and the word so far.
+# The contexts are the last 2, 3, 4 and 6 whole bytes, and up to `HISTORY` bytes of the word so far. Each also holds
+# the nibbles that the current byte has begun with.
 ORDERS = (2, 3, 4, 6)
 PREDICTORS = len(ORDERS) + 1
 HISTORY = 8
@@ -26,7 +27,7 @@ _ONE_MORE, _TWO_MORE = 14, 15
 _STRETCH_STEPS = 12
 _PSEUDO_COUNT = 0.125
 
-# One set of weights each for the start of a word, its next nibbles and its tail.
+# One set of weights each for the start of a word, its next bytes and its tail.
 _GATE_EDGES = np.array([0, 1, 3, HISTORY + 1], np.uint8)
 _FIRST_WEIGHTS = np.array([[0.05, 0.1, 0.2, 0.3, 0.35], [0, 0.1, 0.2, 0.2, 0.5], [0, 0.1, 0.3, 0.3, 0.35]], np.float32)
 _LEARNING_RATE = 1.0
@@ -48,6 +49,8 @@ _EACH_BYTE = 0x0101010101010101
 _ORDER_SHIFT, _CONTEXT_SHIFT = 58, 10
 _WORD_MARK = np.uint64(1 << 63)
 KEY_BITS = ~np.uint64(NIBBLES - 1)
+# By the stored nibble before: the part of a key that tells how the current byte has begun, 0 at its start.
+_BEGUN = np.array([last << 4 if last in (_ONE_MORE, _TWO_MORE) or last >> 4 == 2 else 0 for last in range(64)], "u8")
 
 # For each nibble four bytes, one per decision: 1 where its bit is 0, and -1 where it is 1.
 _SIGNS = (1 - 2 * (np.arange(NIBBLES)[:, None] >> np.arange(3, -1, -1) & 1)).astype(np.int8).view(np.uint32).ravel()
@@ -63,29 +66,34 @@ def prefix_code(byte_counts: np.ndarray) -> list[bytes]:
 
 
 class Contexts:
-    """The contexts in a `stream` of nibbles, at positions that have `HISTORY` nibbles before them."""
+    """The contexts in the `stream` of nibbles that spells the bytes `read`, from `HISTORY` bytes on."""
 
-    def __init__(self, stream: np.ndarray):
+    def __init__(self, stream: np.ndarray, read: np.ndarray):
         self._stream = stream
+        self._windows = np.ndarray(len(read) - HISTORY + 1, ">u8", read, strides=(1,))
+        ends_byte = (stream < _ONE_MORE) | (stream & 0x10 > 0)
+        self._bytes_done = np.cumsum(ends_byte, dtype=np.int32)
 
     def nibbles(self, positions: np.ndarray) -> np.ndarray:
         """The nibbles at `positions`, without the marks of their places."""
         return self._stream.take(positions) & NIBBLES - 1
 
     def longest(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The keys of the highest order, those of the word so far, and how far each nibble is into its word."""
-        windows = np.ndarray(len(self._stream) - HISTORY + 1, ">u8", self._stream, strides=(1,))
-        history = windows[positions - HISTORY].astype(np.uint64)
+        """The keys of the highest order, those of the word so far, and how many bytes each nibble is into its word."""
+        before = positions - 1
+        begun = _BEGUN.take(self._stream.take(before))
+        history = self._windows[np.subtract(self._bytes_done.take(before), HISTORY, dtype=np.int64)].astype(np.uint64)
+        history ^= np.uint64(_EACH_BYTE * ord(" "))
         spaces = (history - np.uint64(_EACH_BYTE)) & ~history & np.uint64(_EACH_BYTE * 0x80)
         since_space = ~spaces & (spaces - np.uint64(1))
 
         word = (history & since_space) * _ODD
-        word = (word ^ word >> np.uint64(32)) * _ODD
-        highest = shortened(history << np.uint64(_CONTEXT_SHIFT), ORDERS[-1])
+        word = (word ^ word >> np.uint64(32) ^ begun) * _ODD
+        highest = shortened(history << np.uint64(_CONTEXT_SHIFT) | begun, ORDERS[-1])
         return highest, word & KEY_BITS | _WORD_MARK, np.bitwise_count(since_space) >> 3
 
     def keys(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By predictor the keys at `positions`, and how far each nibble is into its word."""
+        """By predictor the keys at `positions`, and how many bytes each nibble is into its word."""
         highest, word, into_word = self.longest(positions)
         return np.stack([*(shortened(highest, order) for order in ORDERS[:-1]), highest, word]), into_word
 

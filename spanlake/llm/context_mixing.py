@@ -69,7 +69,7 @@ class ContextMixingModel:
                 read, offsets = _as_read(block["text"])
                 stream, starts = spelled(read, offsets, code)
                 rare = ContextTable(bytes_of(block["rare"].flatten())[0].view(np.uint64).reshape(-1, 3))
-                bits = bit_mixing.code_lengths(bit_mixing.Contexts(stream), starts, [common.value, rare])
+                bits = bit_mixing.code_lengths(bit_mixing.Contexts(stream, read), starts, [common.value, rare])
                 scores = {"score": -bits * np.log10(2), "bits_per_byte": bits / (np.diff(offsets) - bit_mixing.HISTORY)}
                 yield pa.record_batch({"doc_id": block["doc_id"], "text_hash": block["text_hash"]} | scores)
 
@@ -148,8 +148,9 @@ def _as_read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _contexts(texts: pa.Array, code: list[bytes]) -> tuple[bit_mixing.Contexts, np.ndarray]:
-    stream, offsets = spelled(*_as_read(texts), code)
-    return bit_mixing.Contexts(stream), offsets
+    read, offsets = _as_read(texts)
+    stream, starts = spelled(read, offsets, code)
+    return bit_mixing.Contexts(stream, read), starts
 
 
 def _coded_positions(offsets: np.ndarray) -> Iterator[np.ndarray]:

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -25,9 +26,15 @@ def nibbles_of(model, text: bytes) -> bytes:
     return b"".join(model.code[byte] for byte in b" " * bit_mixing.HISTORY + text)
 
 
+def contexts_of(model, nibbles: bytes) -> bit_mixing.Contexts:
+    byte_of = {spelling: byte for byte, spelling in enumerate(model.code)}
+    read = [byte_of[spelling] for spelling in re.findall(b"|".join(map(re.escape, model.code)), nibbles)]
+    return bit_mixing.Contexts(np.frombuffer(nibbles, np.uint8), np.array(read, np.uint8))
+
+
 def bits_of_nibbles(model, *texts: bytes) -> np.ndarray:
-    stream = np.frombuffer(b"".join(texts), np.uint8)
-    return bit_mixing.code_lengths(bit_mixing.Contexts(stream), offsets_of(list(map(len, texts))), [model.common])
+    each = (bit_mixing.code_lengths(contexts_of(model, one), offsets_of([len(one)]), [model.common]) for one in texts)
+    return np.concatenate(list(each))
 
 
 def bits_of(model, text: bytes) -> np.ndarray:
@@ -63,7 +70,7 @@ def test_the_table_holds_the_counts_of_all_training_bytes(model):
     for _, text in [*TRAINING, (None, None)]:
         read = " ".join(words_of(text, lower=True)) + "\n"
         stream = np.frombuffer(nibbles_of(model, read.encode()), np.uint8)
-        for keys in bit_mixing.Contexts(stream).keys(np.arange(bit_mixing.HISTORY, len(stream)))[0].tolist():
+        for keys in contexts_of(model, stream.tobytes()).keys(np.arange(bit_mixing.HISTORY, len(stream)))[0].tolist():
             for key, nibble in zip(keys, stream[bit_mixing.HISTORY :].tolist()):
                 counts[key][nibble & 15] += 1
     stored = [model.common.look_up(np.array(list(counts), np.uint64), half)[0] for half in (0, 1)]
@@ -85,6 +92,16 @@ def test_a_large_unrelated_corpus_does_not_change_a_score(spark):
     assert many == pytest.approx(few, rel=1e-6)
 
 
+def test_contexts_reach_back_over_whole_bytes_that_take_three_nibbles(spark):
+    # Made up for the test: only the first character of a word, four to six bytes back, tells its last one.
+    filler = "abcdefghijklmnopqrstuvwxyz.,;:!?" * 1000
+    fitted = fit_context_mixing(documents(spark, [(1, filler), (2, "中文1 한文2 " * 100)]))
+    assert {len(fitted.code[byte]) for byte in "中한文12".encode()} == {3}
+    seen, swapped = fitted.score(documents(spark, [(1, "中文1 한文2"), (2, "中文2 한文1")])).orderBy("doc_id").collect()
+    assert seen.score > swapped.score
+    assert bits_of(fitted, "中文1".encode()) + 2 < bits_of(fitted, "中文2".encode())
+
+
 @pytest.mark.parametrize("bound", [0, 2000])
 def test_contexts_beyond_the_broadcast_are_joined_and_give_the_same_scores(spark, model, bound):
     bounded = fit_context_mixing(documents(spark, [*TRAINING, (None, None)]), broadcast_contexts=bound)

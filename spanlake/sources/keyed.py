@@ -147,7 +147,7 @@ class KeyedTable:
         return cls(spark, Scratch(spark).path("table"), layout)
 
     def read(self, within: Column | None = None) -> DataFrame:
-        """The rows with all stored columns, skipping the days and hours that are not `within` without listing them.
+        """The rows with all stored columns, skipping the hours not `within`. Files of other days are not listed.
 
         An unpartitioned copy of the table can be read too. It has nothing to skip.
         """
@@ -266,8 +266,8 @@ class KeyedTable:
         return dict(rows.groupBy(*self._partition_columns).count().select(self._folder, "count").collect())
 
     def _folders_within(self, within: Column) -> list[str] | None:
-        """The logged folders with any hour that is `within`; None, for all folders, if the table has no log."""
-        if not (folders := list(self._logged_counts())):
+        """The stored folders with any hour that is `within`, judged by name; None if there are none of full depth."""
+        if not (folders := files.partition_folders(self.spark, self.path, len(self._partition_columns))):
             return None
         period = F.substring_index("folder", "=", -1).try_cast("date")
         hour = F.explode_outer(F.sequence(midnight_of(period), midnight_of(period) + hours(23), hours(1)))

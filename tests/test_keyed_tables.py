@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from spanlake.schemas import CONVERSATION, HOURLY_METRICS, STRING, record
 from spanlake.sources import files, key_index, keyed, writers
@@ -82,6 +83,14 @@ def test_an_upsert_opens_no_partition_that_it_does_not_change(silver, rows, monk
     assert values(silver.read().where("utc_day > '2026-05-20'"), "utc_hour") == [after(48)] * 2
 
 
+def test_a_pruned_read_finds_a_partition_that_another_writer_added(silver, rows):
+    added = SILVER.conform(rows(conversation("d", after(48))))
+    writers.write_partitions(added, silver.path, list(SILVER.partition_types), "append")
+    spoil(silver.path, "2026-05-20")
+
+    assert values(silver.read(F.col("utc_day") > "2026-05-20"), "trace_id") == ["c", "d"]
+
+
 def test_a_null_key_matches_a_null_key_but_not_empty_text(spark, lake):
     group = {"agent_name": "helper", "hour_bucket": NOON}
     for tenant, count in [(None, 1), ("", 2), (None, 3)]:

@@ -80,7 +80,10 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per text, the finds of each plain rule with a digest of them, and all spans as `kind:start:end`."""
+    """Per text, the finds of each plain rule with a digest of them, and all spans as `kind:start:end`.
+
+    The span of a plain rule is its whole match, so that of an assignment begins at the credential's name.
+    """
     docs = _documents(spark, data_dir)
 
     def of_kinds(*kinds: str) -> Column:
@@ -89,7 +92,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
 
-    return secret_scan.find_secrets(docs, secret_scan.common_words(docs)).select(
+    return secret_scan.find_secrets(docs, secret_scan.common_words(docs), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.BASE_RULES),
         F.sha2(listed(of_kinds(*secret_scan.BASE_RULES)), 256).alias("base_sha256"),

@@ -61,15 +61,19 @@ def common_words(docs: DataFrame, min_share: float = 2e-6) -> list[str]:
     return common.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_pylist()
 
 
-def find_secrets(docs: DataFrame, dictionary: Sequence[str] = (), min_cost: float = 8.0) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, dictionary: Sequence[str] = (), min_cost: float = 8.0, whole_matches: bool = False
+) -> DataFrame:
     """`doc_id` and the `spans` of secrets for every row, ordered by start and then as the kinds are listed here.
 
     A span has a `kind`, a `start` and an exclusive `end` in code points. The kinds `assign` (the value of 6 or
     more characters), `access` and `hex` come from the plain rules and may overlap each other. The kind `password` is
     a value in a credential context that no such span covers, and whose `guess_cost` under the ranked `dictionary`
     is at least `min_cost`. A text without secrets has an empty list.
+
+    With `whole_matches` an `assign` span is all that its rule matches, from the credential's name to the value's end.
     """
-    spans = _scanned(docs.sparkSession, dictionary, min_cost, ArrayType(_SPAN), lambda _, found: found)
+    spans = _scanned(docs.sparkSession, dictionary, min_cost, ArrayType(_SPAN), lambda _, found: found, whole_matches)
     return id_and_text(docs).select("doc_id", F.coalesce(spans, F.array()).alias("spans"))
 
 
@@ -87,7 +91,12 @@ def redact_secrets(docs: DataFrame, dictionary: Sequence[str] = (), min_cost: fl
 
 
 def _scanned(
-    spark: SparkSession, dictionary: Sequence[str], min_cost: float, result_type: DataType, result: Callable
+    spark: SparkSession,
+    dictionary: Sequence[str],
+    min_cost: float,
+    result_type: DataType,
+    result: Callable,
+    whole_matches: bool = False,
 ) -> Column:
     """The `result` of each text and its spans; null for a text that has none."""
     shared = spark.sparkContext.broadcast(word_costs(dictionary))
@@ -98,7 +107,7 @@ def _scanned(
         is_suspect = pc.match_substring_regex(texts, "|".join([*BASE_RULES.values(), *_CONTEXTS]))
         results = [None] * len(texts)
         for row in pc.indices_nonzero(is_suspect).to_pylist():
-            if spans := secret_spans(text := texts[row].as_py(), shared.value, min_cost):
+            if spans := secret_spans(text := texts[row].as_py(), shared.value, min_cost, whole_matches):
                 results[row] = result(text, spans)
         return pa.array(results, to_arrow_type(result_type))
 
@@ -114,17 +123,17 @@ def _redacted(text: str, spans: list[tuple]) -> str:
     return REDACTED.join([*kept, text[covered_to:]])
 
 
-def secret_spans(text: str, words: dict[str, float], min_cost: float) -> list[tuple[str, int, int, float | None]]:
+def secret_spans(
+    text: str, words: dict[str, float], min_cost: float, whole_matches: bool = False
+) -> list[tuple[str, int, int, float | None]]:
     """The spans of one text."""
-    spans = [
-        (kind, *match.span(1), None)
-        for kind, rule in BASE_RULES.items()
-        for match in re.finditer(rule, text, re.ASCII)
-        if len(match[1]) >= _SHORTEST_SECRET
-    ]
-    covered = bytearray(len(text))
-    for _, start, end, _ in spans:
-        covered[start:end] = b"\1" * (end - start)
+    spans, covered = [], bytearray(len(text))
+    for kind, rule in BASE_RULES.items():
+        for match in re.finditer(rule, text, re.ASCII):
+            start, end = match.span(1)
+            if end - start >= _SHORTEST_SECRET:
+                spans.append((kind, match.start() if whole_matches else start, end, None))
+                covered[start:end] = b"\1" * (end - start)
     for start, end in sorted(set(_credential_values(text))):
         if 0 in covered[start:end] and (cost := guess_cost(text[start:end], words)) >= min_cost:
             spans.append((GUESSED_KIND, start, end, cost))

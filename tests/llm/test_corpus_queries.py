@@ -80,13 +80,26 @@ def test_secret_findings_list_the_plain_spans_apart_from_the_guessed_ones(spark,
     # Both credentials are made up for the test.
     rows = [(1, f"pwd=k#7Vq!x2Rz é token: {'ab' * 12}"), (2, None)]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    plain = "assign:24:48,hex:24:48"
+    plain = "assign:17:48,hex:24:48"
     assert sorted(queries.secret_findings(spark, str(tmp_path)).collect()) == [
         (1, 1, 0, 1, sha256(plain.encode()).hexdigest(), f"password:4:14,{plain}"),
         (2, 0, 0, 0, sha256().hexdigest(), ""),
     ]
 
 
+def test_secret_findings_span_an_assignment_from_its_name(spark, tmp_path):
+    # All credentials are made up for the test.
+    spans = {
+        "😀 db_PASSWORD' = \"abcdef\" token=abcde": "assign:5:24",
+        f"secret=AKIA{'X' * 16}": "assign:0:27,access:7:27",
+        f"{'0' * 23}api_key:abcdef": "hex:0:24,assign:23:37",
+    }
+    documents(spark, list(enumerate(spans))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    expected = [(listed, sha256(listed.encode()).hexdigest()) for listed in spans.values()]
+    assert [(row.spans, row.base_sha256) for row in found] == expected
+
+
 def test_toxicity_holds_on_documents_whose_labels_it_never_saw(spark, sample_dir):
     scored = queries.toxicity_scores(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
     flagged = dict(scored.where("held_out").groupBy("toxic").avg("predicted").collect())

@@ -59,10 +59,10 @@ def word_costs(ranked_words: Iterable[str] = ()) -> dict[str, float]:
     return {word: log10(rank) for rank, word in enumerate(words, start=1)}
 
 
-def cheapest_segments(password: str, words: dict[str, float]) -> list[Segment]:
+def cheapest_segments(password: str, words: dict[str, float], known: dict | None = None) -> list[Segment]:
     """The segmentation of least total cost, by dynamic programming in time linear in the length."""
     costs, last = [0.0, *[inf] * len(password)], [None] * (len(password) + 1)
-    repeats = _repeats(password, words)
+    repeats = _repeats(password, words, known)
     for start in range(len(password)):
         brute_force = Segment("brute force", start, start + 1, _CHARACTER_COST)
         patterns = *_words(password, start, words), *_dates(password, start), *_walks(password, start)
@@ -79,9 +79,15 @@ def cheapest_segments(password: str, words: dict[str, float]) -> list[Segment]:
     return segments[::-1]
 
 
-def guess_cost(password: str, words: dict[str, float]) -> float:
-    """The decimal logarithm of the guesses that an attacker needs; 0 for the empty password."""
-    return sum(segment.cost for segment in cheapest_segments(password, words))
+def guess_cost(password: str, words: dict[str, float], known: dict | None = None) -> float:
+    """The decimal logarithm of the guesses that an attacker needs; 0 for the empty password.
+
+    `known` gathers the costs under these `words`, so that no password or unit of a repeat is segmented twice.
+    """
+    known = {} if known is None else known
+    if password not in known:
+        known[password] = sum(segment.cost for segment in cheapest_segments(password, words, known))
+    return known[password]
 
 
 def _words(password: str, start: int, words: dict[str, float]) -> Iterator[Segment]:
@@ -125,11 +131,11 @@ def _alphabet_step(letter: str, following: str) -> int | None:
     return step if abs(step := ord(following) - ord(letter)) == 1 else None
 
 
-def _repeats(password: str, words: dict[str, float]) -> dict[int, list[Segment]]:
+def _repeats(password: str, words: dict[str, float], known: dict | None = None) -> dict[int, list[Segment]]:
     """By their start, the runs of a unit that is written at least twice. A run costs its unit and its count."""
     found = {}
     for size in range(1, min(_LONGEST_UNIT, len(password) // 2) + 1):
         for run in re.finditer(rf"(.{{{size}}})\1++", password, re.DOTALL):
-            cost = _PATTERN_COST + guess_cost(run[1], words) + log10(len(run[0]) // size)
+            cost = _PATTERN_COST + guess_cost(run[1], words, known) + log10(len(run[0]) // size)
             found.setdefault(run.start(), []).append(Segment("repeat", *run.span(), cost))
     return found

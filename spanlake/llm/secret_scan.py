@@ -105,9 +105,9 @@ def _scanned(
     def scan(texts: pa.Array) -> pa.Array:
         # One pass of Arrow's automaton rules out nearly all texts before any is read in Python.
         is_suspect = pc.match_substring_regex(texts, "|".join([*BASE_RULES.values(), *_CONTEXTS]))
-        results = [None] * len(texts)
+        results, known = [None] * len(texts), {}
         for row in pc.indices_nonzero(is_suspect).to_pylist():
-            if spans := secret_spans(text := texts[row].as_py(), shared.value, min_cost, whole_matches):
+            if spans := secret_spans(text := texts[row].as_py(), shared.value, min_cost, whole_matches, known):
                 results[row] = result(text, spans)
         return pa.array(results, to_arrow_type(result_type))
 
@@ -124,9 +124,9 @@ def _redacted(text: str, spans: list[tuple]) -> str:
 
 
 def secret_spans(
-    text: str, words: dict[str, float], min_cost: float, whole_matches: bool = False
+    text: str, words: dict[str, float], min_cost: float, whole_matches: bool = False, known: dict | None = None
 ) -> list[tuple[str, int, int, float | None]]:
-    """The spans of one text."""
+    """The spans of one text. Texts may share the costs that are `known`; see `guess_cost`."""
     spans, covered = [], bytearray(len(text))
     for kind, rule in BASE_RULES.items():
         for match in re.finditer(rule, text, re.ASCII):
@@ -135,7 +135,7 @@ def secret_spans(
                 spans.append((kind, match.start() if whole_matches else start, end, None))
                 covered[start:end] = b"\1" * (end - start)
     for start, end in sorted(set(_credential_values(text))):
-        if 0 in covered[start:end] and (cost := guess_cost(text[start:end], words)) >= min_cost:
+        if 0 in covered[start:end] and (cost := guess_cost(text[start:end], words, known)) >= min_cost:
             spans.append((GUESSED_KIND, start, end, cost))
     return sorted(spans, key=lambda span: span[1])
 

@@ -1,6 +1,6 @@
 """Exact word counts of a corpus, and the add-one unigram model that language models are measured against."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,13 +8,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanlake.llm.batches import blocks, offsets_of, split_words, sums_between
+from spanlake.llm.batches import blocks, bytes_of, offsets_of, split_words, sums_between
 from spanlake.llm.columns import id_and_text, text_hash, whole_text
+from spanlake.llm.context_table import Tally, run_starts
 from spanlake.operators.joins import join_on
 from spanlake.sources.scratch import Scratch
 
 _ROW = ("doc_id", "text_hash")
 _BLOCK_BYTES = 8 << 20
+# A task sums its counts and passes them on once it holds this many words.
+_HELD_WORDS = 2 << 20
+_BATCH_WORDS = 1 << 16
+# A word of up to eight bytes, filled up with spaces, is counted as a number: sorting those beats hashing strings.
+_NUMBER_BYTES = 8
+_FIRST_BYTES = np.array([256**size - 1 for size in range(_NUMBER_BYTES + 1)], np.uint64)
+_SPACES = np.uint64(int.from_bytes(b" " * _NUMBER_BYTES))
 # Short words with at least this share of all tokens are broadcast. There are at most 2**21 of them, and
 # none of the others is frequent enough to be a hot key.
 _COMMON_SHARE = 2.0**-21
@@ -25,14 +33,41 @@ def count_words(docs: DataFrame) -> DataFrame:
     """Each `word` between ASCII white space, with A to Z lower-cased, and its `count` over all rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, _BLOCK_BYTES):
-            words, _ = split_words(pc.ascii_lower(block["text"]))
-            yield pa.record_batch(pc.value_counts(words).flatten(), ["word", "count"])
+        words = (split_words(pc.ascii_lower(block["text"]))[0] for block in blocks(batches, _BLOCK_BYTES // 2))
+        for counts in _summed(words):
+            yield from counts.to_batches(_BATCH_WORDS)
 
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, "word string, count long")
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _summed(parts: Iterable[pa.Array]) -> Iterator[pa.Table]:
+    """The counts of the words in all `parts`, summed over as many parts at a time as a task may hold."""
+    short, long = Tally(), []
+    for words in filter(len, parts):
+        data, offsets = bytes_of(words)
+        lengths = np.diff(offsets)
+        fitting = np.flatnonzero(lengths <= _NUMBER_BYTES)
+        windows = np.ndarray(len(data), "<u8", np.pad(data, (0, _NUMBER_BYTES)), strides=(1,))
+        numbers = (windows[offsets.take(fitting)] ^ _SPACES) & _FIRST_BYTES.take(lengths.take(fitting))
+        numbers.sort()
+        starts = run_starts(numbers)
+        short.add(numbers.take(starts), np.diff(starts, append=len(numbers)))
+        long.append(words.take(np.flatnonzero(lengths > _NUMBER_BYTES)))
+        if len(short) + sum(map(len, long)) >= _HELD_WORDS:
+            yield from _as_tables(short, long)
+            short, long = Tally(), []
+    if long:
+        yield from _as_tables(short, long)
+
+
+def _as_tables(short: Tally, long: list[pa.Array]) -> Iterator[pa.Table]:
+    numbers, counts = short.summed()
+    filled = pa.Array.from_buffers(pa.binary(_NUMBER_BYTES), len(numbers), [None, pa.py_buffer(numbers ^ _SPACES)])
+    yield pa.table({"word": pc.ascii_rtrim_whitespace(filled.cast(long[0].type)), "count": counts})
+    yield pa.table(pc.value_counts(pa.chunked_array(long)).flatten(), ["word", "count"])
+
+
 def unigram_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score documents by the add-one unigram model of the `training` texts. Tokens are the words and one end.
 

@@ -1,12 +1,15 @@
 """Guess costs and secret spans. Every credential here is made up for the test."""
 
+from collections import Counter
+
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spanlake.llm import guess_cost as costs
-from spanlake.llm import secret_scan
+from spanlake.llm import secret_scan, word_counts
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, REPEATED_ROWS, documents, in_order
 
 WORDS = costs.word_costs(["horse", "battery", "correct"])
@@ -83,6 +86,27 @@ def test_the_dictionary_comes_from_the_corpus(spark):
     assert secret_scan.find_secrets(docs, ["zyxqvlorpt"]).where("size(spans) > 0").isEmpty()
 
 
+def test_no_value_or_repeated_unit_is_segmented_twice(monkeypatch):
+    segmented, segment = [], costs.cheapest_segments
+    monkeypatch.setattr(costs, "cheapest_segments", lambda *given: segmented.append(given[0]) or segment(*given))
+    text = f"pwd={('z' * 32 + '#') * 5} "
+    assert len(found(text)) == 1 and len(segmented) == len(set(segmented))
+
+    segmented.clear()
+    assert len(secret_scan.secret_spans(text * 3, WORDS, 8.0, known={})) == 3
+    assert len(segmented) == len(set(segmented))
+
+
+@pytest.mark.parametrize(("held", "rows_per_word"), [(1000, 1), (1, 5)])
+def test_a_task_sums_its_word_counts_as_far_as_it_may_hold_them(monkeypatch, held, rows_per_word):
+    monkeypatch.setattr(word_counts, "_HELD_WORDS", held)
+    parts = [["a", "a\0", "\0", "a", "abcdefgh", "😀😀"], [], ["abcdefghi", "abcdefgé", "abcdefghi"]] * 5
+    tables = word_counts._summed(pa.array(part, pa.string()) for part in parts)
+    rows = [Counter({row["word"]: row["count"]}) for table in tables for row in table.to_pylist()]
+    expected = Counter(word for part in parts for word in part)
+    assert sum(rows, Counter()) == expected and len(rows) == rows_per_word * len(expected)
+
+
 def test_spans_count_code_points_and_redaction_changes_nothing_else(spark):
     secrets = {
         f"😀 token={HEX} and {ACCESS_KEY}": "😀 token=<SECRET> and <SECRET>",

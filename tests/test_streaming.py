@@ -18,8 +18,9 @@ from spanlake.session import settings
 from spanlake.sources import files
 from spanlake.sources.bronze import read_bronze
 from spanlake.sources.keyed import KeyedTable
+from spanlake.sources.scratch import Scratch
 from spanlake.sources.tables import INPUT_SCHEMAS
-from spanlake.streaming import alerts, live_tables, sessions, spans, totals
+from spanlake.streaming import alerts, live_tables, sessions, spans, totals, traces
 from spanlake.streaming.feeds import DELIVERY_BYTES, deliveries_due, follow, replay
 from spanlake.streaming.ingest import start_ingest
 from spanlake.streaming.runtime import Run, finish
@@ -168,6 +169,27 @@ def test_a_batch_reads_only_the_days_of_its_own_traces(lake, streaming, name):
     assert values(revised, column) == [expected]
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_only_traces_that_continue_are_fetched_from_the_log(lake, streaming, monkeypatch, broadcasts):
+    fetched, keep = [], Scratch.keep
+
+    def noting(scratch, rows, name=None):
+        kept = keep(scratch, rows, name)
+        if kept.columns == ["key", "copy"]:
+            fetched.extend(values(kept, "key"))
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", noting)
+    if not broadcasts:
+        monkeypatch.setattr(traces, "_BROADCAST_KEYS", 0)
+    job = streaming(lambda stream, run: live_tables.start_silver(stream, lake.silver, run))
+    job.deliver(root("done"), root("open"), root("left"), span("moved", "left"))
+    job.deliver(span("late", "open"), root("new"), span("call", "new"), span("moved", ingested_at=text(after(900))))
+    expected = [("done", None), ("left", None), ("new", 1), ("open", 1)]
+    assert values(lake.silver.read(), "trace_id", "llm_call_count") == expected
+    assert set(fetched) == {"open-root", "late", "left-root", "moved"}
+
+
 def test_a_language_model_grades_every_answer_of_the_stream_once(spark, lake, streaming):
     def connect():
         # Stands in for a language model: the made-up answers are their own grades.

@@ -7,7 +7,11 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Deal keys evenly over fewer than 2 ** 32 buckets."""
-    return ((keys * _ODD >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
+    hashes = keys * _ODD
+    hashes >>= np.uint64(32)
+    hashes *= np.uint64(buckets)
+    hashes >>= np.uint64(32)
+    return hashes.view(np.int64)
 
 
 def run_starts(ordered: np.ndarray) -> np.ndarray:
@@ -50,34 +54,50 @@ class Tally:
 class ContextTable:
     """A hash table from the keys of contexts, which are never 0, to the two halves of their predictions.
 
-    It is built from rows of a key and two halves. Within a bucket, those with more `priority` are found sooner.
+    It is built from rows of a key and two halves. Of those in a bucket, the one with most `priority` lies in the
+    bucket's own slot, so most look-ups read one place in memory. The others follow it, linked through free slots.
     """
 
     def __init__(self, entries: np.ndarray, priority: np.ndarray | int = 0):
         self._size = len(entries)
-        buckets = bucket_of(entries[:, 0], self._size + 1)
-        self._firsts = np.zeros(self._size + 2, np.int32)
-        np.cumsum(np.bincount(buckets, minlength=self._size + 1), out=self._firsts[1:])
-        order = np.argsort((buckets << 8) - priority)
-        del buckets
+        slots = bucket_of(entries[:, 0], self._size)
+        order = np.argsort((slots << 8) - priority)
+        slots = slots.astype(np.int32).take(order)
+        is_free, follows = np.ones(self._size, bool), slots[1:] == slots[:-1]
+        is_free[slots] = False
+        slots[1:][follows] = np.flatnonzero(is_free)
+        self._next = np.full(self._size + 1, self._size, np.int32)
+        self._next[slots[:-1][follows]] = slots[1:][follows]
+        order[slots] = order.copy()
+        del slots, is_free, follows
         self._entries = np.zeros((self._size + 1, 3), np.uint64)
         entries.take(order, axis=0, out=self._entries[:-1], mode="clip")
 
     def __len__(self) -> int:
         return self._size
 
+    def __setstate__(self, state: dict) -> None:
+        # NumPy asks for huge pages, which speed up scattered reads, only for memory that it allocates itself.
+        self._size, self._next, self._entries = state["_size"], state["_next"].copy(), state["_entries"].copy()
+
     def look_up(self, keys: np.ndarray, halves: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
         """The chosen half for each key, 0 if it is unknown, and the flat indices of the unknown keys."""
-        wanted, stored = keys.ravel(), self._entries.ravel()
-        buckets = bucket_of(wanted, self._size + 1)
-        places = np.multiply(self._firsts.take(buckets), 3, dtype=np.int64)
-        searching = np.flatnonzero(stored.take(places) != wanted)
-        tried, ends = places[searching], 3 * self._firsts.take(buckets[searching] + 1).astype(np.int64)
-        places[missed := searching] = 3 * self._size
+        places, unknown = self._find(keys.ravel())
+        return self._entries.ravel().take(places.reshape(keys.shape) + (1 + halves), mode="clip"), unknown
+
+    def unknown(self, keys: np.ndarray) -> np.ndarray:
+        """The flat indices of the unknown keys."""
+        return self._find(keys.ravel())[1]
+
+    def _find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each key is stored, or else the row of zeros, and the indices of the unknown keys."""
+        stored, slots = self._entries.ravel(), bucket_of(wanted, self._size)
+        places = 3 * slots
+        missed = searching = np.flatnonzero(stored.take(places, mode="clip") != wanted)
+        slots, wanted = slots.take(searching), wanted.take(searching)
         while len(searching):
-            tried = tried + 3
-            is_found = stored.take(tried, mode="clip") == wanted[searching]
-            places[searching[is_found]] = tried[is_found]
-            going_on = np.flatnonzero(~is_found & (tried + 3 < ends))
-            searching, tried, ends = searching[going_on], tried[going_on], ends[going_on]
-        return stored.take(places.reshape(keys.shape) + (1 + halves)), missed[places[missed] == 3 * self._size]
+            slots = self._next.take(slots, mode="clip").astype(np.int64)
+            places[searching] = tried = 3 * slots
+            going_on = np.flatnonzero((stored.take(tried, mode="clip") != wanted) & (slots < self._size))
+            searching, slots, wanted = searching.take(going_on), slots.take(going_on), wanted.take(going_on)
+        return places, missed[places.take(missed) == 3 * self._size]

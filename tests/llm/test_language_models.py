@@ -1,6 +1,7 @@
 """Context mixing and the unigram baseline."""
 
 import math
+import pickle
 import random
 import re
 from collections import Counter, defaultdict
@@ -12,6 +13,7 @@ import pytest
 from spanlake.llm import bit_mixing, context_mixing, word_counts
 from spanlake.llm.batches import offsets_of
 from spanlake.llm.context_mixing import fit_context_mixing, spelled
+from spanlake.llm.context_table import ContextTable, bucket_of
 from tests.llm.corpus import ODD_ROWS, REPEATED_ROWS, documents, in_order, prose, words_of
 
 TRAINING = [(number, prose(100 + number, 300)) for number in range(150)]
@@ -113,6 +115,23 @@ def test_contexts_beyond_the_broadcast_are_joined_and_give_the_same_scores(spark
     assert [row[2] for row in joined] == pytest.approx([row[2] for row in whole], rel=1e-5)
 
 
+@pytest.mark.parametrize("size", [0, 1, 5000])
+def test_a_shipped_table_holds_every_context_and_a_buckets_commonest_in_its_own_slot(size):
+    rows = np.random.default_rng(1).integers(1, 2**64, (size + 100, 3), np.uint64)
+    entries, priority = rows[:size], np.arange(size) % 200
+    table = pickle.loads(pickle.dumps(ContextTable(entries, priority), pickle.HIGHEST_PROTOCOL))
+    for half in (0, 1):
+        found, unknown = table.look_up(rows[:, 0], half)
+        assert found.tolist() == [*entries[:, 1 + half].tolist(), *[0] * 100]
+        assert unknown.tolist() == table.unknown(rows[:, 0]).tolist() == list(range(size, size + 100))
+
+    buckets, highest = bucket_of(entries[:, 0], size), np.zeros(size, np.int64)
+    np.maximum.at(highest, buckets, priority)
+    is_first = table._entries[buckets, 0] == entries[:, 0]
+    assert sorted(buckets[is_first]) == sorted(set(buckets))
+    assert np.array_equal(priority[is_first], highest[buckets[is_first]])
+
+
 def test_counts_that_a_task_passes_on_early_add_up_to_the_same(model, monkeypatch):
     def counted() -> tuple[int, Counter]:
         streams = (context_mixing._contexts(pa.array([text]), model.code) for _, text in TRAINING[:10])

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from spanlake.llm.context_table import ContextTable
+from spanlake.llm.context_table import ContextTable, bucket_of
 
 # The contexts are the last 2, 3, 4 and 6 whole bytes, and up to `HISTORY` bytes of the word so far. Each also holds
 # the nibbles that the current byte has begun with.
@@ -42,8 +42,13 @@ _REFINING_PRIOR = 500.0
 _FIRST_STEP = 96
 _LONGEST_STEP = 12_288
 
+_CACHE_ROW = np.dtype([("history", "u8"), ("current", "u4"), ("inputs", "u4", PREDICTORS)])
+# At 32 bytes each these take 16 MiB.
+_CACHE_ROWS = 1 << 19
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _EACH_BYTE = 0x0101010101010101
+_HIGHEST_ORDER_BYTES = np.uint64(256 ** ORDERS[-1] - 1)
 
 # A key holds its order above the context itself. A word does not fit, so its key is a mark and a hash of 59 bits.
 _ORDER_SHIFT, _CONTEXT_SHIFT = 58, 10
@@ -70,7 +75,7 @@ class Contexts:
 
     def __init__(self, stream: np.ndarray, read: np.ndarray):
         self._stream = stream
-        self._windows = np.ndarray(len(read) - HISTORY + 1, ">u8", read, strides=(1,))
+        self._windows = np.ndarray(len(read) - HISTORY + 1, ">u8", read ^ ord(" "), strides=(1,))
         ends_byte = (stream < _ONE_MORE) | (stream & 0x10 > 0)
         self._bytes_done = np.cumsum(ends_byte, dtype=np.int32)
 
@@ -78,24 +83,60 @@ class Contexts:
         """The nibbles at `positions`, without the marks of their places."""
         return self._stream.take(positions) & NIBBLES - 1
 
+    def keys(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By predictor the keys at `positions`, and how many bytes each nibble is into its word."""
+        history, begun = self._behind(positions)
+        since_space, highest = _since_space(history), _highest_keys(history, begun)
+        keys = *(shortened(highest, order) for order in ORDERS[:-1]), highest, _word_keys(history & since_space, begun)
+        return np.stack(keys), np.bitwise_count(since_space) >> 3
+
     def longest(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The keys of the highest order, those of the word so far, and how many bytes each nibble is into its word."""
+        """The keys of the highest order, the indices of those without a space, and the keys of the words there.
+
+        All other contexts are ends of the highest order: see `shortened` and `short_words`.
+        """
+        history, begun = self._behind(positions)
+        since_space = _since_space(history)
+        in_long_word = np.flatnonzero(since_space >= _HIGHEST_ORDER_BYTES)
+        words = _word_keys((history & since_space).take(in_long_word), begun.take(in_long_word))
+        return _highest_keys(history, begun), in_long_word, words
+
+    def spans(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes that any context covers, the current byte up to the nibble, and how far that is into its word."""
+        history, begun = self._behind(positions)
+        since_space = _since_space(history)
+        history &= since_space | _HIGHEST_ORDER_BYTES
+        return history, begun | self.nibbles(positions), np.bitwise_count(since_space) >> 3
+
+    def _behind(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The last `HISTORY` whole bytes as a number in which a space is 0, and how the current byte has begun."""
         before = positions - 1
-        begun = _BEGUN.take(self._stream.take(before))
-        history = self._windows[np.subtract(self._bytes_done.take(before), HISTORY, dtype=np.int64)].astype(np.uint64)
-        history ^= np.uint64(_EACH_BYTE * ord(" "))
-        spaces = (history - np.uint64(_EACH_BYTE)) & ~history & np.uint64(_EACH_BYTE * 0x80)
-        since_space = ~spaces & (spaces - np.uint64(1))
+        history = self._windows[np.subtract(self._bytes_done.take(before), HISTORY, dtype=np.int64)]
+        return history.astype(np.uint64), _BEGUN.take(self._stream.take(before))
 
-        word = (history & since_space) * _ODD
-        word = (word ^ word >> np.uint64(32) ^ begun) * _ODD
-        highest = shortened(history << np.uint64(_CONTEXT_SHIFT) | begun, ORDERS[-1])
-        return highest, word & KEY_BITS | _WORD_MARK, np.bitwise_count(since_space) >> 3
 
-    def keys(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """By predictor the keys at `positions`, and how many bytes each nibble is into its word."""
-        highest, word, into_word = self.longest(positions)
-        return np.stack([*(shortened(highest, order) for order in ORDERS[:-1]), highest, word]), into_word
+def _since_space(history: np.ndarray) -> np.ndarray:
+    """A mask that keeps only the bytes after the last space."""
+    spaces = (history - np.uint64(_EACH_BYTE)) & ~history & np.uint64(_EACH_BYTE * 0x80)
+    return ~spaces & (spaces - np.uint64(1))
+
+
+def _highest_keys(history: np.ndarray, begun: np.ndarray) -> np.ndarray:
+    return shortened(history << np.uint64(_CONTEXT_SHIFT) | begun, ORDERS[-1])
+
+
+def _word_keys(words: np.ndarray, begun: np.ndarray) -> np.ndarray:
+    hashes = words * _ODD
+    return (hashes ^ hashes >> np.uint64(32) ^ begun) * _ODD & KEY_BITS | _WORD_MARK
+
+
+def short_words(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those cells of the highest order that hold a space, as cells of the word after it, and their counts."""
+    history = cells >> np.uint64(_CONTEXT_SHIFT)
+    since_space = _since_space(history)
+    is_short = since_space < _HIGHEST_ORDER_BYTES
+    current = cells[is_short] & np.uint64((1 << _CONTEXT_SHIFT) - 1)
+    return _word_keys((history & since_space)[is_short], current & KEY_BITS) | current & ~KEY_BITS, counts[is_short]
 
 
 def shortened(keys: np.ndarray, order: int) -> np.ndarray:
@@ -131,12 +172,45 @@ def _inputs(keys: np.ndarray, nibbles: np.ndarray, tables: Sequence[ContextTable
     return (early & np.uint32(0xFFFF) | third | fourth).view(np.int8) * _SIGNS.take(nibbles).view(np.int8)
 
 
-def code_lengths(contexts: Contexts, offsets: np.ndarray, tables: Sequence[ContextTable]) -> np.ndarray:
+class InputCache:
+    """The mixer's inputs for recently read nibbles, so that most take one read instead of a look-up per predictor.
+
+    A row is used only if all the bytes that it came from match, so no score depends on what was read before.
+    A cache serves one model.
+    """
+
+    def __init__(self, rows: int = _CACHE_ROWS):
+        self._rows = np.zeros(rows, _CACHE_ROW)
+        self._rows["current"] = np.iinfo(np.uint32).max
+
+    def inputs(
+        self, contexts: Contexts, positions: np.ndarray, tables: Sequence[ContextTable]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The inputs at `positions` by text, predictor and bit, and how many bytes each nibble is into its word."""
+        history, current, into_word = contexts.spans(positions.ravel())
+        slots = bucket_of(history * _ODD + current, len(self._rows))
+        rows = self._rows.take(slots)
+        missed = np.flatnonzero((rows["history"] != history) | (rows["current"] != current))
+
+        wanted, new = positions.take(missed), np.empty(len(missed), _CACHE_ROW)
+        new["history"], new["current"] = history.take(missed), current.take(missed)
+        new["inputs"] = _inputs(contexts.keys(wanted)[0], contexts.nibbles(wanted), tables).view(np.uint32).T
+        rows.put(missed, new)
+        self._rows.put(slots.take(missed), new)
+
+        inputs = np.ascontiguousarray(rows.reshape(positions.shape)["inputs"].swapaxes(1, 2))
+        return inputs.view(np.int8).astype(np.float32), into_word.reshape(positions.shape)
+
+
+def code_lengths(
+    contexts: Contexts, offsets: np.ndarray, tables: Sequence[ContextTable], cache: InputCache | None = None
+) -> np.ndarray:
     """The bits that each text of a stream takes. A text begins with `HISTORY` spaces that are not coded.
 
     Each text has a mixer of its own. The texts are read side by side, in steps that grow with what was read,
     and a mixer learns from each step only after it has predicted it.
     """
+    cache = cache or InputCache()
     order = np.argsort(-np.diff(offsets), kind="stable")
     starts, ends = offsets[:-1][order, None] + HISTORY, offsets[1:][order, None]
     mixers, bits, done = _Mixers(len(order)), np.zeros(len(order)), 0
@@ -147,9 +221,7 @@ def code_lengths(contexts: Contexts, offsets: np.ndarray, tables: Sequence[Conte
             positions = starts[texts] + np.arange(done, min(done + step, ends[first, 0] - starts[first, 0]))
             inside = positions < ends[texts]
             positions = np.minimum(positions, ends[texts] - 1)
-            keys, into_word = contexts.keys(positions)
-            inputs = _inputs(keys, contexts.nibbles(positions), tables).astype(np.float32).swapaxes(0, 1)
-            bits[texts] += mixers.predict_and_learn(texts, inputs, into_word, inside)
+            bits[texts] += mixers.predict_and_learn(texts, *cache.inputs(contexts, positions, tables), inside)
         done += step
     return bits[np.argsort(order)]
 
@@ -171,8 +243,7 @@ class _Mixers:
         reached = into_word[:, None] >= _GATE_EDGES[:, None]
         gates = _for_four_bits(reached[:, :-1] & ~reached[:, 1:] & inside[:, None])
         mixed = self._weights[texts] @ inputs
-        mixed *= gates
-        stretched = mixed.sum(axis=1).clip(_LEVELS[0], _LEVELS[-1])
+        stretched = np.einsum("tgb,tgb->tb", mixed, gates).clip(_LEVELS[0], _LEVELS[-1])
 
         rate = _LEARNING_RATE / (inputs.shape[-1] * _STRETCH_STEPS**2)
         errors = np.multiply(gates, (rate / (1 + np.exp(stretched)))[:, None], out=mixed)

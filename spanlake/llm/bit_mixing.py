@@ -9,11 +9,11 @@ Predictions are mixed as those of the bit that really follows. The mixer and the
 alike, so the probabilities of both always add up to one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from spanlake.llm.context_table import ContextTable, bucket_of
+from spanlake.llm.context_table import ContextTable, run_starts
 
 # The contexts are the last 2, 3, 4 and 6 whole bytes, and up to `HISTORY` bytes of the word so far. Each also holds
 # the nibbles that the current byte has begun with.
@@ -29,6 +29,8 @@ _PSEUDO_COUNT = 0.125
 
 # One set of weights each for the start of a word, its next bytes and its tail.
 _GATE_EDGES = np.array([0, 1, 3, HISTORY + 1], np.uint8)
+# By gate and bytes into the word, one byte per decision: 1 where the gate is open.
+_GATES = np.diff(np.arange(HISTORY + 1) < _GATE_EDGES[:, None], axis=0) * np.uint32(0x01010101)
 _FIRST_WEIGHTS = np.array([[0.05, 0.1, 0.2, 0.3, 0.35], [0, 0.1, 0.2, 0.2, 0.5], [0, 0.1, 0.3, 0.3, 0.35]], np.float32)
 _LEARNING_RATE = 1.0
 # Sure predictions that keep failing, as on foreign text, would otherwise make the weights swing wider and wider.
@@ -42,9 +44,10 @@ _REFINING_PRIOR = 500.0
 _FIRST_STEP = 96
 _LONGEST_STEP = 12_288
 
-_CACHE_ROW = np.dtype([("history", "u8"), ("current", "u4"), ("inputs", "u4", PREDICTORS)])
-# At 32 bytes each these take 16 MiB.
-_CACHE_ROWS = 1 << 19
+# Work on this many positions at a time fits a processor's cache.
+_PART = 1 << 14
+# To find repeats, nibbles are sorted by a number whose lowest bits are their position.
+_POSITION_BITS = 22
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _EACH_BYTE = 0x0101010101010101
@@ -74,51 +77,103 @@ class Contexts:
     """The contexts in the `stream` of nibbles that spells the bytes `read`, from `HISTORY` bytes on."""
 
     def __init__(self, stream: np.ndarray, read: np.ndarray):
-        self._stream = stream
-        self._windows = np.ndarray(len(read) - HISTORY + 1, ">u8", read ^ ord(" "), strides=(1,))
+        self._stream, self._windows = stream, _windows(read)
         ends_byte = (stream < _ONE_MORE) | (stream & 0x10 > 0)
         self._bytes_done = np.cumsum(ends_byte, dtype=np.int32)
 
-    def nibbles(self, positions: np.ndarray) -> np.ndarray:
-        """The nibbles at `positions`, without the marks of their places."""
-        return self._stream.take(positions) & NIBBLES - 1
+    def __len__(self) -> int:
+        return len(self._stream)
 
     def keys(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By predictor the keys at `positions`, and how many bytes each nibble is into its word."""
-        history, begun = self._behind(positions)
-        since_space, highest = _since_space(history), _highest_keys(history, begun)
-        keys = *(shortened(highest, order) for order in ORDERS[:-1]), highest, _word_keys(history & since_space, begun)
-        return np.stack(keys), np.bitwise_count(since_space) >> 3
+        history = self._windows[self._bytes_done.take(positions - 1) - HISTORY].astype(np.uint64)
+        return _keys(history, _BEGUN.take(self._stream.take(positions - 1)))
+
+    def spans(self, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """For a range of positions the bytes that any context covers, and the current byte up to the nibble."""
+        done, before = self._bytes_done[start - 1 : end - 1], self._stream[start - 1 : end - 1]
+        history = self._windows[done[0] - HISTORY : done[-1] - HISTORY + 1].astype(np.uint64)
+        history &= _since_space(history) | _HIGHEST_ORDER_BYTES
+        current = _BEGUN.take(before, mode="clip") | self._stream[start:end] & NIBBLES - 1
+        return history.take(done - done[0], mode="clip"), current
+
+
+class ByteContexts:
+    """The same contexts, for work that needs no order: only the bytes that matter are spelled out as nibbles."""
+
+    def __init__(self, read: np.ndarray, code: list[bytes]):
+        # A byte goes by the rank of its spelling, so the cells of sorted bytes come out sorted.
+        spellings = sorted(code)
+        self._windows = _windows(read)
+        self._ranks = np.frombuffer(read.tobytes().translate(bytes(map(spellings.index, code))), np.uint8)
+        self._lengths = np.array(list(map(len, spellings)), np.uint8)
+        stored = np.array([list((b"\0" + spelling).ljust(4, b"\0")) for spelling in spellings], np.uint8).T
+        self._current = np.ascontiguousarray(_BEGUN[stored[:-1]] | stored[1:] & NIBBLES - 1)
+        self._last_begun = self._current[self._lengths - 1, np.arange(len(code))] & KEY_BITS
 
-    def longest(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The keys of the highest order, the indices of those without a space, and the keys of the words there.
+    def keys(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By predictor the keys of all nibbles of the bytes at `positions`, and the position of each nibble's byte."""
+        owners, current = self._spelled(self._ranks.take(positions))
+        positions = positions.take(owners)
+        return _keys(self._windows[positions - HISTORY].astype(np.uint64), current & KEY_BITS)[0], positions
+
+    def rarest(self, part: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the longest contexts of each byte's last nibble, and the index of each key's byte.
+
+        Every other context of a byte is seen at least as often as one of these.
+        """
+        history, in_long_word, words = self._behind(part)
+        begun = self._last_begun.take(self._ranks[part])
+        keys = _highest_keys(history, begun), _word_keys(words, begun.take(in_long_word))
+        return np.concatenate(keys), np.concatenate([np.arange(len(history)), in_long_word])
+
+    def longest(self, part: slice, coded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each `coded` byte with its context of the highest order as a gram, and the cells of words beyond that.
 
         All other contexts are ends of the highest order: see `shortened` and `short_words`.
         """
-        history, begun = self._behind(positions)
+        (history, in_long_word, words), ranks = self._behind(part), self._ranks[part]
+        is_coded = coded.take(in_long_word)
+        owners, current = self._spelled(ranks.take(in_long_word[is_coded]))
+        grams = (history & _HIGHEST_ORDER_BYTES) << np.uint64(8) | ranks
+        return grams[coded], _word_keys(words[is_coded].take(owners), current & KEY_BITS) | current & ~KEY_BITS
+
+    def cells(self, grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counted grams as cells of the highest order, which may repeat, and their counts."""
+        owners, current = self._spelled(grams.astype(np.uint8))
+        return _highest_keys(grams.take(owners) >> np.uint64(8), current), counts.take(owners)
+
+    def _behind(self, part: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes before each byte, the indices where the highest order holds no space, and the words there."""
+        history = self._windows[part.start - HISTORY : part.stop - HISTORY].astype(np.uint64)
         since_space = _since_space(history)
         in_long_word = np.flatnonzero(since_space >= _HIGHEST_ORDER_BYTES)
-        words = _word_keys((history & since_space).take(in_long_word), begun.take(in_long_word))
-        return _highest_keys(history, begun), in_long_word, words
+        return history, in_long_word, (history & since_space).take(in_long_word)
+
+    def _spelled(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For all first, then second, then third nibbles the index of their byte, and that byte up to the nibble."""
+        lengths = self._lengths.take(ranks)
+        owners = [np.flatnonzero(lengths > place) for place in range(len(self._current))]
+        current = [by_rank.take(ranks.take(having)) for by_rank, having in zip(self._current, owners)]
+        return np.concatenate(owners), np.concatenate(current)
+
+
+def _windows(read: np.ndarray) -> np.ndarray:
+    """Every run of `HISTORY` bytes as a number in which a space is 0."""
+    return np.ndarray(len(read) - HISTORY + 1, ">u8", read ^ ord(" "), strides=(1,))
 
-    def spans(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The bytes that any context covers, the current byte up to the nibble, and how far that is into its word."""
-        history, begun = self._behind(positions)
-        since_space = _since_space(history)
-        history &= since_space | _HIGHEST_ORDER_BYTES
-        return history, begun | self.nibbles(positions), np.bitwise_count(since_space) >> 3
 
-    def _behind(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The last `HISTORY` whole bytes as a number in which a space is 0, and how the current byte has begun."""
-        before = positions - 1
-        history = self._windows[np.subtract(self._bytes_done.take(before), HISTORY, dtype=np.int64)]
-        return history.astype(np.uint64), _BEGUN.take(self._stream.take(before))
+def _keys(history: np.ndarray, begun: np.ndarray, orders: Sequence[int] = ORDERS) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of these `orders` and of the word, and how many bytes the word has so far."""
+    since_space, whole = _since_space(history), history << np.uint64(_CONTEXT_SHIFT) | begun
+    keys = *(shortened(whole, order) for order in orders), _word_keys(history & since_space, begun)
+    return np.stack(keys), np.bitwise_count(since_space) >> 3
 
 
 def _since_space(history: np.ndarray) -> np.ndarray:
     """A mask that keeps only the bytes after the last space."""
-    spaces = (history - np.uint64(_EACH_BYTE)) & ~history & np.uint64(_EACH_BYTE * 0x80)
-    return ~spaces & (spaces - np.uint64(1))
+    spaces = (history.view(np.uint8) == 0).view(np.uint64)
+    return spaces ^ (spaces - np.uint64(1))
 
 
 def _highest_keys(history: np.ndarray, begun: np.ndarray) -> np.ndarray:
@@ -130,6 +185,12 @@ def _word_keys(words: np.ndarray, begun: np.ndarray) -> np.ndarray:
     return (hashes ^ hashes >> np.uint64(32) ^ begun) * _ODD & KEY_BITS | _WORD_MARK
 
 
+def words_apart(cells: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sorted cells and their counts in two parts: those of orders, and those of words."""
+    first_word = np.searchsorted(cells, _WORD_MARK)
+    return [(cells[:first_word], counts[:first_word]), (cells[first_word:], counts[first_word:])]
+
+
 def short_words(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Those cells of the highest order that hold a space, as cells of the word after it, and their counts."""
     history = cells >> np.uint64(_CONTEXT_SHIFT)
@@ -172,56 +233,90 @@ def _inputs(keys: np.ndarray, nibbles: np.ndarray, tables: Sequence[ContextTable
     return (early & np.uint32(0xFFFF) | third | fourth).view(np.int8) * _SIGNS.take(nibbles).view(np.int8)
 
 
-class InputCache:
-    """The mixer's inputs for recently read nibbles, so that most take one read instead of a look-up per predictor.
+class MixerInputs:
+    """The mixer's inputs and gates at every position of a stream.
 
-    A row is used only if all the bytes that it came from match, so no score depends on what was read before.
-    A cache serves one model.
+    Equal nibbles behind equal bytes are sorted together and share a row, so their contexts are looked up once.
+    The order goes by hashes, but only the bytes themselves decide what is shared.
     """
 
-    def __init__(self, rows: int = _CACHE_ROWS):
-        self._rows = np.zeros(rows, _CACHE_ROW)
-        self._rows["current"] = np.iinfo(np.uint32).max
-
-    def inputs(
-        self, contexts: Contexts, positions: np.ndarray, tables: Sequence[ContextTable]
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The inputs at `positions` by text, predictor and bit, and how many bytes each nibble is into its word."""
-        history, current, into_word = contexts.spans(positions.ravel())
-        slots = bucket_of(history * _ODD + current, len(self._rows))
-        rows = self._rows.take(slots)
-        missed = np.flatnonzero((rows["history"] != history) | (rows["current"] != current))
-
-        wanted, new = positions.take(missed), np.empty(len(missed), _CACHE_ROW)
-        new["history"], new["current"] = history.take(missed), current.take(missed)
-        new["inputs"] = _inputs(contexts.keys(wanted)[0], contexts.nibbles(wanted), tables).view(np.uint32).T
-        rows.put(missed, new)
-        self._rows.put(slots.take(missed), new)
-
-        inputs = np.ascontiguousarray(rows.reshape(positions.shape)["inputs"].swapaxes(1, 2))
-        return inputs.view(np.int8).astype(np.float32), into_word.reshape(positions.shape)
-
-
-def code_lengths(
-    contexts: Contexts, offsets: np.ndarray, tables: Sequence[ContextTable], cache: InputCache | None = None
-) -> np.ndarray:
+    def __init__(self, contexts: Contexts, tables: Sequence[ContextTable]):
+        self._row_at = np.empty(len(contexts), np.int32)
+        self._rows, used = _aligned_rows(len(contexts), PREDICTORS + len(_GATES)), 1
+        self._row_at[:HISTORY] = self._rows[0] = 0
+        for positions, history, current in _alike_together(contexts):
+            is_new = np.ones(len(positions), bool)
+            is_new[1:] = (history[1:] != history[:-1]) | (current[1:] != current[:-1])
+            numbers = is_new.astype(np.int32)
+            numbers[0] = used
+            self._row_at[positions] = numbers.cumsum(dtype=np.int32, out=numbers)
+            new = np.flatnonzero(is_new)
+            self._rows[used : used + len(new)] = _inputs_and_gates(history.take(new), current.take(new), tables).T
+            used += len(new)
+
+    def at(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The inputs by text, predictor and bit, and the gates likewise. At position 0 no gate is open."""
+        rows = self._rows.take(self._row_at.take(positions, mode="clip"), axis=0, mode="clip")
+        values = np.ascontiguousarray(rows.swapaxes(1, 2)).view(np.int8).astype(np.float32)
+        return values[:, :PREDICTORS], values[:, PREDICTORS:]
+
+
+def _aligned_rows(rows: int, columns: int) -> np.ndarray:
+    """Unfilled rows of 32-bit numbers from the start of a cache line, so that a row of eight takes a single read."""
+    room = np.empty(rows * columns + 16, np.uint32)
+    return room[-room.ctypes.data % 64 // room.itemsize :][: rows * columns].reshape(rows, columns)
+
+
+def _alike_together(contexts: Contexts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All positions and their spans, by the current byte, a hash of the lower orders' bytes and one of all bytes."""
+    current_shift = np.uint64(64 - _CONTEXT_SHIFT)
+    for first in range(HISTORY, len(contexts), 1 << _POSITION_BITS):
+        order = np.arange(min(1 << _POSITION_BITS, len(contexts) - first), dtype=np.uint64)
+        histories = np.empty_like(order)
+        for start in range(0, len(order), _PART):
+            end = min(start + _PART, len(order))
+            history, current = contexts.spans(first + start, first + end)
+            # The low half of the product depends on the last four bytes alone. It gives 19 bits, the high half 13.
+            product = history * _ODD
+            hashes = product & np.uint64(0xFFFFE000) | product >> np.uint64(51)
+            order[start:end] |= current << current_shift | hashes << np.uint64(_POSITION_BITS)
+            histories[start:end] = history
+        order.sort()
+        for part in np.split(order, range(4 * _PART, len(order), 4 * _PART)):
+            places = part.view(np.int64) & (1 << _POSITION_BITS) - 1
+            yield first + places, histories.take(places, mode="clip"), part >> current_shift
+
+
+def _inputs_and_gates(history: np.ndarray, current: np.ndarray, tables: Sequence[ContextTable]) -> np.ndarray:
+    """By predictor and then by gate, four bytes for each span. Neighbours that end alike share the lower orders."""
+    nibbles = current.astype(np.uint8) & NIBBLES - 1
+    long_keys, into_word = _keys(history, current & KEY_BITS, ORDERS[-1:])
+    starts = run_starts(shortened(long_keys[0], ORDERS[-2]) | nibbles)
+    highest = long_keys[0].take(starts)
+    short = _inputs(np.stack([shortened(highest, order) for order in ORDERS[:-1]]), nibbles.take(starts), tables)
+    runs = np.arange(len(starts)).repeat(np.diff(starts, append=len(history)))
+    long = _inputs(long_keys, nibbles, tables).view(np.uint32)
+    return np.concatenate([short.view(np.uint32).take(runs, axis=1), long, _GATES.take(into_word, axis=1)])
+
+
+def code_lengths(contexts: Contexts, offsets: np.ndarray, tables: Sequence[ContextTable]) -> np.ndarray:
     """The bits that each text of a stream takes. A text begins with `HISTORY` spaces that are not coded.
 
     Each text has a mixer of its own. The texts are read side by side, in steps that grow with what was read,
     and a mixer learns from each step only after it has predicted it.
     """
-    cache = cache or InputCache()
+    inputs = MixerInputs(contexts, tables)
     order = np.argsort(-np.diff(offsets), kind="stable")
     starts, ends = offsets[:-1][order, None] + HISTORY, offsets[1:][order, None]
     mixers, bits, done = _Mixers(len(order)), np.zeros(len(order)), 0
     while reading := np.count_nonzero(starts + done < ends):
         step = min(max(done // 4, _FIRST_STEP), _LONGEST_STEP)
-        for first in range(0, reading, _LONGEST_STEP // step):
-            texts = slice(first, min(first + _LONGEST_STEP // step, reading))
+        side_by_side = 2 * _PART // step or 1
+        for first in range(0, reading, side_by_side):
+            texts = slice(first, min(first + side_by_side, reading))
             positions = starts[texts] + np.arange(done, min(done + step, ends[first, 0] - starts[first, 0]))
             inside = positions < ends[texts]
-            positions = np.minimum(positions, ends[texts] - 1)
-            bits[texts] += mixers.predict_and_learn(texts, *cache.inputs(contexts, positions, tables), inside)
+            bits[texts] += mixers.predict_and_learn(texts, *inputs.at(positions * inside), inside)
         done += step
     return bits[np.argsort(order)]
 
@@ -233,34 +328,29 @@ class _Mixers:
         self._weights = np.tile(_FIRST_WEIGHTS / _STRETCH_STEPS, (texts, 1, 1))
         self._tallies = np.zeros((texts, len(_LEVELS)), np.float32)
 
-    def predict_and_learn(
-        self, texts: slice, inputs: np.ndarray, into_word: np.ndarray, inside: np.ndarray
-    ) -> np.ndarray:
+    def predict_and_learn(self, texts: slice, inputs: np.ndarray, gates: np.ndarray, inside: np.ndarray) -> np.ndarray:
         """The bits of each text's step. `inputs` goes by text, predictor and bit.
 
         Beyond the end of a text no gate is open, which makes a nibble cost exactly the four bits that are taken off.
         """
-        reached = into_word[:, None] >= _GATE_EDGES[:, None]
-        gates = _for_four_bits(reached[:, :-1] & ~reached[:, 1:] & inside[:, None])
         mixed = self._weights[texts] @ inputs
-        stretched = np.einsum("tgb,tgb->tb", mixed, gates).clip(_LEVELS[0], _LEVELS[-1])
+        stretched = np.einsum("tgb,tgb->tb", mixed, gates)
+        stretched.clip(_LEVELS[0], _LEVELS[-1], out=stretched)
 
         rate = _LEARNING_RATE / (inputs.shape[-1] * _STRETCH_STEPS**2)
-        errors = np.multiply(gates, (rate / (1 + np.exp(stretched)))[:, None], out=mixed)
+        odds = np.exp(stretched)
+        odds += 1
+        errors = np.multiply(gates, np.divide(rate, odds, out=odds)[:, None], out=mixed)
         self._weights[texts] += (errors @ inputs.swapaxes(1, 2)).clip(-_LARGEST_CHANGE, _LARGEST_CHANGE)
         return self._refined_bits(texts, stretched) - 4 * np.count_nonzero(~inside, axis=1)
 
     def _refined_bits(self, texts: slice, stretched: np.ndarray) -> np.ndarray:
-        """Code each bit by how often equally sure predictions came true earlier in the text."""
+        """Code each bit by how often equally sure predictions came true earlier in the text. Overwrites `stretched`."""
         tallies = self._tallies[texts]
         middles = np.arange(len(_LEVELS) // 2, tallies.size, len(_LEVELS), dtype=np.float32)[:, None]
-        places = (np.rint(stretched * _LEVELS_PER_UNIT) + middles).astype(np.intp)
+        stretched *= _LEVELS_PER_UNIT
+        places = np.add(np.rint(stretched, out=stretched), middles, out=stretched).astype(np.intp)
         seen = np.bincount(places.ravel(), minlength=tallies.size).reshape(tallies.shape).astype(np.float32)
         refined = (tallies + _REFINING_PRIOR / (1 + np.exp(-_LEVELS))) / (tallies + tallies[:, ::-1] + _REFINING_PRIOR)
         tallies += seen
         return -(seen * np.log2(refined)).sum(axis=1, dtype=np.float64)
-
-
-def _for_four_bits(flags: np.ndarray) -> np.ndarray:
-    """Each flag as four times 0.0 or 1.0."""
-    return (flags * np.uint32(0x01010101)).view(np.uint8).astype(np.float32)

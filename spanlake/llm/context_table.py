@@ -41,12 +41,14 @@ class Tally:
         cells, self._cells = np.concatenate(self._cells), []
         counts, self._counts = np.concatenate(self._counts), []
         order = np.argsort(cells, kind="stable")
-        cells = cells.take(order)
-        counts = counts.take(order)
-        del order
+        cells = cells.take(order, mode="clip")
+        totals = np.zeros(len(order) + 1, np.int64)
+        counts.take(order, out=totals[1:], mode="clip")
+        del order, counts
         starts = run_starts(cells)
-        cells = cells.take(starts)
-        counts = np.add.reduceat(counts, starts)
+        cells = cells.take(starts, mode="clip")
+        totals = totals.cumsum(out=totals).take(np.append(starts, len(totals) - 1), mode="clip")
+        counts = np.diff(totals)
         self.add(cells, counts)
         return cells, counts
 

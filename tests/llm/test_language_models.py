@@ -13,10 +13,12 @@ import pytest
 from spanlake.llm import bit_mixing, context_mixing, word_counts
 from spanlake.llm.batches import offsets_of
 from spanlake.llm.context_mixing import fit_context_mixing, spelled
-from spanlake.llm.context_table import ContextTable, bucket_of
+from spanlake.llm.context_table import ContextTable, Tally, bucket_of
 from tests.llm.corpus import ODD_ROWS, REPEATED_ROWS, documents, in_order, prose, words_of
 
 TRAINING = [(number, prose(100 + number, 300)) for number in range(150)]
+# Made up for the test: bytes of one, two and three nibbles, long and short words, a zero byte and no word at all.
+MIXED_TEXTS = [prose(7, 200), "", "中文한文 1234567890 a\0b " * 5, prose(7, 200)[::-1], "x" * 300, prose(7, 200)]
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +26,19 @@ def model(spark):
     return fit_context_mixing(documents(spark, [*TRAINING, (None, None)]))
 
 
+@pytest.fixture
+def looked_up(monkeypatch) -> list[int]:
+    """The keys that any table is asked for."""
+    keys, find = [], ContextTable._find
+
+    def recording(table, wanted):
+        keys.extend(wanted.tolist())
+        return find(table, wanted)
+
+    monkeypatch.setattr(ContextTable, "_find", recording)
+    return keys
+
+
 def nibbles_of(model, text: bytes) -> bytes:
     return b"".join(model.code[byte] for byte in b" " * bit_mixing.HISTORY + text)
 
@@ -43,6 +58,18 @@ def bits_of(model, text: bytes) -> np.ndarray:
     return bits_of_nibbles(model, nibbles_of(model, text))
 
 
+def bits_side_by_side(model, texts: list[str]) -> np.ndarray:
+    read, offsets = context_mixing._as_read(pa.array(texts))
+    stream, starts = spelled(read, offsets, model.code)
+    return bit_mixing.code_lengths(bit_mixing.Contexts(stream, read), starts, [model.common])
+
+
+def cells_by_hand(model, text: str) -> list[int]:
+    stream = nibbles_of(model, f"{' '.join(words_of(text, lower=True))}\n".encode())
+    keys, _ = contexts_of(model, stream).keys(np.arange(bit_mixing.HISTORY, len(stream)))
+    return [key | nibble & 15 for row in keys.tolist() for key, nibble in zip(row, stream[bit_mixing.HISTORY :])]
+
+
 def test_no_spelling_begins_another_and_common_bytes_are_short(model):
     assert sum(other.startswith(one) for one in model.code for other in model.code) == 256
     assert [len(model.code[ord(letter)]) for letter in " a~"] == [1, 1, 3]
@@ -144,6 +171,55 @@ def test_counts_that_a_task_passes_on_early_add_up_to_the_same(model, monkeypatc
     assert many_parts > few_parts and early == at_once
 
 
+def test_counting_whole_bytes_gives_the_counts_of_all_their_nibbles(model, monkeypatch):
+    monkeypatch.setattr(context_mixing, "_STEP", 7)
+    longest = context_mixing._counted([context_mixing._contexts(pa.array(MIXED_TEXTS), model.code)])
+    parts = (part for summed in longest for part in context_mixing._with_shorter(*summed))
+    counted = sum((Counter(dict(zip(cells.tolist(), counts.tolist()))) for cells, counts in parts), Counter())
+    assert counted == Counter(cell for text in MIXED_TEXTS for cell in cells_by_hand(model, text))
+
+
+@pytest.mark.parametrize("width", [1, 2**61 - 1, 2**61, 2**63 - 1])
+def test_a_tally_sums_cells_however_far_apart_they_lie(width):
+    low, high = 2**63, 2**63 + width
+    cells, counts = Tally().add(np.array([high, low, high, low, high], np.uint64), np.arange(1, 6)).summed()
+    assert (cells.tolist(), counts.tolist()) == ([low, high], [6, 9])
+
+
+@pytest.mark.parametrize("least_seen", [1, 2, 3, 6, 1000])
+def test_a_text_asks_for_exactly_the_contexts_that_are_not_common(model, least_seen):
+    needed = [[cell & ~15 for cell in cells_by_hand(model, text)] for text in MIXED_TEXTS]
+    common = {key for key, seen in sum(map(Counter, needed), Counter()).items() if seen >= least_seen}
+    table = ContextTable(np.array([(key, 0, 0) for key in common], np.uint64).reshape(-1, 3))
+    asked = context_mixing._missing_keys(*context_mixing._contexts(pa.array(MIXED_TEXTS), model.code), table)
+    unsigned = [sorted(key % 2**64 for key in keys) for keys in asked.to_pylist()]
+    assert unsigned == [sorted(set(keys) - common) for keys in needed]
+
+
+def test_a_known_byte_takes_at_most_two_look_ups_however_long_its_spelling(model, looked_up):
+    text = "中文한文" * 50
+    table = ContextTable(np.array(list({(cell & ~15, 0, 0) for cell in cells_by_hand(model, text)}), np.uint64))
+    asked = context_mixing._missing_keys(*context_mixing._contexts(pa.array([text]), model.code), table)
+    assert asked.to_pylist() == [[]]
+    assert len(looked_up) <= 2 * len(f"{text}\n".encode())
+
+
+def test_texts_that_are_read_side_by_side_share_their_look_ups(model, looked_up):
+    few = bits_side_by_side(model, [prose(7, 100)] * 2)
+    for_few = len(looked_up)
+    looked_up.clear()
+    assert bits_side_by_side(model, [prose(7, 100)] * 20) == pytest.approx([few[0]] * 20, rel=1e-6)
+    assert len(looked_up) == for_few
+
+
+def test_scores_do_not_depend_on_which_nibbles_are_sorted_together(model, monkeypatch):
+    together = bits_side_by_side(model, MIXED_TEXTS)
+    for position_bits, part in [(0, 1), (9, 50)]:
+        monkeypatch.setattr(bit_mixing, "_POSITION_BITS", position_bits)
+        monkeypatch.setattr(bit_mixing, "_PART", part)
+        assert np.array_equal(bits_side_by_side(model, MIXED_TEXTS), together)
+
+
 @pytest.mark.parametrize("nibbles_read", [0, 5, 96, 1000])
 def test_the_probabilities_of_all_next_nibbles_add_up_to_one(model, nibbles_read):
     read = nibbles_of(model, prose(7, 300).lower().encode())[: bit_mixing.HISTORY + nibbles_read]

Stop I-Match fingerprints from spilling to disk

Symptom: The imatch_fingerprints query spilled 615 MB on 0.51 GB of documents.
Evidence: All of it came from the aggregate that regroups each text's lexicon terms; it falls back to sorting and took in 124.4 million rows, 3.31 million in the largest task.
Fix: Regroup only the rare terms that the lexicon does not list, and get the terms in the band by taking those and the stop words away from the text's own. idf_lexicon can now list the stop words. Fingerprints are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 795 -> 737 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6381 -> 5171 s, shuffle 7.82 -> 7.82 GB, spill 25.25 -> 0.00 GB, read 18.17 -> 18.17 GB, longest task 40 -> 27 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 528 -> 458 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 74 -> 74 MB.

@@ -31,16 +31,21 @@ _SECONDARY = 128
 _ENOUGH_IN_LEXICON = 0.4
 
 
-def idf_lexicon(docs: DataFrame, min_idf: float = 1.0, max_idf: float = 4.0) -> DataFrame:
+def idf_lexicon(docs: DataFrame, min_idf: float = 1.0, max_idf: float = 4.0, stop_words: bool = False) -> DataFrame:
     """The hashed `term`s, lower-cased words, for which log10(documents / documents with it) lies in the band.
 
     Both ends belong to the band, and every row counts as a document. The lexicon is counted, and marked
     for broadcast only if it is small.
+
+    With `stop_words` the terms that are too common are listed too, marked `is_stop_word`. That changes no
+    fingerprint, but tasks hold fewer rows. They number at most 10^`min_idf` times the terms of an average text.
     """
     terms = docs.select(F.explode(_distinct_terms()).alias("term"))
     frequencies = terms.groupBy(F.xxhash64("term").alias("term")).count()
-    in_band = F.log10(F.lit(docs.count()) / F.col("count")).between(min_idf, max_idf)
-    return lookup_side(frequencies.where(in_band).select("term"))
+    idf = F.log10(F.lit(docs.count()) / F.col("count"))
+    if stop_words:
+        return lookup_side(frequencies.where(idf <= max_idf).select("term", (idf < min_idf).alias("is_stop_word")))
+    return lookup_side(frequencies.where(idf.between(min_idf, max_idf)).select("term"))
 
 
 def fingerprints(
@@ -63,18 +68,22 @@ def fingerprints(
     hashed = texts.withColumn("all_terms", F.transform("terms", lambda term: F.xxhash64(term)))
     is_first = F.zeroifnull("pos") == 0
     once = [F.when(is_first, F.col(name)).alias(name) for name in ("carried", "all_terms")]
+    is_unlisted = F.isnull("term")
+    # Spark sorts all the rows that a task gathers. So only the few terms that the lexicon does not list are
+    # gathered, and a text's terms in the band are those that remain without them and the stop words.
     gathered = (
         hashed.select(*group, "carried", "all_terms", F.posexplode_outer("all_terms"))
         .select(*group, *once, "pos", "col")
         .join(lexicon, F.col("col") == F.col("term"), "left")
-        .where(is_first | F.isnotnull("term"))
-        .select(*group, "carried", "all_terms", _in_subset(F.col("term"), seed).alias("term"))
+        .where(is_first | is_unlisted)
+        .select(*group, "carried", "all_terms", F.when(is_unlisted, F.col("col")).alias("unlisted"))
         .groupBy(*group)
         .agg(
             F.first("carried", ignorenulls=True).alias("carried"),
             F.collect_set("all_terms")[0].alias("all_terms"),
-            F.collect_set("term").alias("terms"),
+            F.collect_set("unlisted").alias("unlisted"),
         )
+        .withColumn("terms", F.array_except("all_terms", F.concat("unlisted", _stop_words(lexicon))))
     )
     return _with_signatures(gathered, seed).select(
         *(F.col(f"key{place}").alias(name) for place, name in enumerate(keys)), "carried.*", "fingerprint"
@@ -101,23 +110,34 @@ def _distinct_terms() -> Column:
     return F.array_distinct(matches(F.lower(whole_text())))
 
 
+def _stop_words(lexicon: DataFrame) -> Column:
+    if "is_stop_word" not in lexicon.columns:
+        return F.array().cast("array<long>")
+    return lexicon.where("is_stop_word").agg(F.collect_list("term")).scalar()
+
+
 def _numbered(subset: Column, hashed: Column) -> Column:
     return F.shiftleft(subset.cast("long"), _HASH_BITS) + F.shiftrightunsigned(hashed, 64 - _HASH_BITS)
 
 
-def _in_subset(term: Column, seed: int, after: int = 0) -> Column:
-    """`term` under the number of its subset. The trailing zeros of a random draw give the level."""
-    draw = F.xxhash64(term, F.lit(seed))
+def _in_subset(term: Column, draw: Column, after: int) -> Column:
+    """`term` under the number of its subset. The trailing zeros of its random `draw` give the level."""
     level = F.least(F.bit_count(F.bitwise_not(draw).bitwiseAND(F.pmod(draw, F.lit(1 << 32)) - 1)), F.lit(_LEVELS - 1))
-    subset = 1 + level * _SUBSETS_PER_LEVEL + F.shiftrightunsigned(draw, 32) % _SUBSETS_PER_LEVEL
-    return _numbered(after + subset, term)
+    subset = after + 1 + level * _SUBSETS_PER_LEVEL + F.shiftrightunsigned(draw, 32) % _SUBSETS_PER_LEVEL
+    return _numbered(subset, term)
+
+
+def _by_subset(terms: str, seed: int, after: int = 0) -> Column:
+    """The `terms` under the numbers of their subsets, sorted."""
+    draws = F.transform(terms, lambda term: F.xxhash64(term, F.lit(seed)))
+    return F.sort_array(F.zip_with(terms, draws, lambda term, draw: _in_subset(term, draw, after)))
 
 
 def _with_signatures(gathered: DataFrame, seed: int) -> DataFrame:
     """Hash the sorted `terms` as a whole, and each subset's stretch of them and, if they are few, of `all_terms`."""
-    secondary = F.sort_array(F.transform("all_terms", lambda term: _in_subset(term, seed, _SECONDARY)))
+    secondary = _by_subset("all_terms", seed, _SECONDARY)
     are_few = F.size("primary") < _ENOUGH_IN_LEXICON * F.size("all_terms")
-    rows = with_column_once(gathered, "primary", F.sort_array("terms"))
+    rows = with_column_once(gathered, "primary", _by_subset("terms", seed))
     rows = with_column_once(rows, "sorted", F.when(are_few, F.concat("primary", secondary)).otherwise(F.col("primary")))
     changes = f"NOT get(sorted, i - 1) >> {_HASH_BITS} <=> get(sorted, i) >> {_HASH_BITS}"
     rows = with_column_once(rows, "cuts", F.expr(f"filter(sequence(0, size(sorted)), i -> {changes})"))

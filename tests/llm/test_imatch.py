@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanlake.llm import imatch
@@ -36,6 +37,17 @@ def fingerprint_by_hand(text: str | None, lexicon: set[int]) -> list[int]:
     return [numbered(0, hashed(*whole)), *of_subsets]
 
 
+def rows_gathered(printed: DataFrame) -> int:
+    """Compute the fingerprints, and count the rows that entered the aggregate which collects each text's terms."""
+    printed.collect()
+    steps = [printed._jdf.queryExecution().executedPlan().executedPlan().plan()]
+    while steps[-1].children().nonEmpty():
+        steps.append(steps[-1].children().head())
+    lowest = max(place for place, step in enumerate(steps) if "Aggregate" in step.nodeName())
+    counts = (step.metrics().get("numOutputRows") for step in steps[lowest + 1 :])
+    return next(count.get().value() for count in counts if count.isDefined())
+
+
 @pytest.fixture(scope="module")
 def lexicon(spark):
     return imatch.idf_lexicon(documents(spark, CORPUS), min_idf=0.5, max_idf=1.9)
@@ -54,6 +66,27 @@ def test_fingerprints_agree_with_hashing_by_hand(spark, lexicon):
     assert in_order(printed) == in_order((n, "clash", fingerprint_by_hand(text, terms)) for n, text in set(rows))
 
 
+def test_listing_stop_words_changes_no_fingerprint_of_odd_or_repeated_rows(spark, lexicon):
+    rows, terms = ODD_ROWS + REPEATED_ROWS, {row.term for row in lexicon.collect()}
+    listed = imatch.idf_lexicon(documents(spark, CORPUS), min_idf=0.5, max_idf=1.9, stop_words=True)
+    is_stop_word = dict(listed.collect())
+    assert {term for term in is_stop_word if not is_stop_word[term]} == terms
+    assert is_stop_word[hashed("ka")] and is_stop_word[hashed("lo")]
+    rows.append((60, "ka lo"))
+    printed = imatch.fingerprints(documents(spark, rows), listed, carried=["term"]).collect()
+    assert in_order(printed) == in_order((n, "clash", fingerprint_by_hand(text, terms)) for n, text in set(rows))
+
+
+@pytest.mark.parametrize("copies", [0, 50])
+def test_a_task_gathers_a_row_per_text_and_rare_term_at_most(spark, copies):
+    rows = CORPUS + [(number, prose(7, 200)) for number in range(copies)]
+    frequencies = Counter(word for _, text in rows for word in set(words_of(text.lower())))
+    rare = sum(count for count in frequencies.values() if math.log10(len(rows) / count) > 1.9)
+    docs = documents(spark, rows).repartition(2, "doc_id")
+    printed = imatch.fingerprints(docs, imatch.idf_lexicon(docs, min_idf=0.5, max_idf=1.9, stop_words=True))
+    assert rare <= rows_gathered(printed) <= rare + len(rows) < frequencies.total() / 5
+
+
 def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     words, other = CORPUS[0][1].split(), CORPUS[1][1].split()
     versions = [words, [*reversed(words), "tpyo"], words[:190] + other[:10], words[:120] + other[:80], other]

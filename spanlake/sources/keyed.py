@@ -9,6 +9,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
@@ -212,6 +213,9 @@ class KeyedTable:
                 incoming, added = note.keep_measured(unique, "incoming", **measures)
             keys = incoming.select(*self.layout.key)
             searched = [*obsolete, keys] if self.layout.rows_can_move and added["rows"] else obsolete
+            if within is not None and len(searched) > 1 and all(match.columns == keys.columns for match in searched):
+                # One scan of those days finds the keys to delete and the keys to replace.
+                searched = [reduce(DataFrame.union, searched)]
             suspects = (folder for match in searched for folder in self._folders_with(match, within, incoming))
             holding = files.existing(self.spark, self.path, {*added["folders"], *suspects})
 

@@ -23,8 +23,9 @@ def revise_silver(changes: TraceChanges, silver: KeyedTable, began_empty: bool)
 
     A correction may take a root away, so a touched trace may also lose its row. If Silver was empty when the
     stream began, that row lies on the start day of one of the trace's roots, and nothing else is searched.
+    A trace that begins in this batch has a row only if the batch is repeated, in the partition that it goes to again.
     """
-    roots = changes.copies.where(F.col("content.root").isNotNull())
+    roots = changes.fetched.where(F.col("content.root").isNotNull())
     within = extent_of(roots, instant("content.root.conversation_start")).days if began_empty else None
     return silver.replace(changes.touched, assemble(changes.current.drop("trace_id")), within).rows
 

@@ -9,10 +9,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanlake.functions.times import arrival_hour
 from spanlake.models.hallucination import language_model_scorer
+from spanlake.operators.conversations import build_conversations
 from spanlake.schemas import BRONZE, MODEL_PRICE, REQUEST
 from spanlake.session import settings
 from spanlake.sources import files
@@ -29,10 +31,12 @@ from tests.support import (
     after,
     arriving,
     arrow,
+    assert_same_rows,
     body,
     conversation,
     data_files,
     frame,
+    records,
     request,
     root,
     span,
@@ -190,6 +194,60 @@ def test_only_traces_that_continue_are_fetched_from_the_log(lake, streaming, mon
     assert set(fetched) == {"open-root", "late", "left-root", "moved"}
 
 
+def test_a_batch_scans_the_log_twice_and_searches_silver_once_for_continued_traces(lake, streaming, monkeypatch):
+    job = streaming(lambda stream, run: live_tables.start_silver(stream, lake.silver, run))
+    job.deliver(root("open"), span("again", "open"), root("done", after(-48), agent_name="other"))
+    log_scans, searches, keep, read = [], [], Scratch.keep, KeyedTable.read
+
+    def keeping(scratch, rows, name=None):
+        log_scans.append(any(f"{job.run.checkpoint}/spans/" in path for path in rows.inputFiles()))
+        return keep(scratch, rows, name)
+
+    def reading(table, within=None):
+        searches.append(within)
+        return read(table, within)
+
+    monkeypatch.setattr(Scratch, "keep", keeping)
+    monkeypatch.setattr(KeyedTable, "read", reading)
+    spoil(lake.silver.path, "agent=other")
+    job.deliver(span("late", "open"), span("again", "open"), root("new", after(-48), **arriving(NOON)))
+    assert (sum(log_scans), len(searches)) == (2, 1)
+    stored = lake.silver.read().where("agent = 'helper'")
+    assert values(stored, "trace_id", "llm_call_count") == [("new", None), ("open", 2)]
+
+
+def test_a_correction_without_a_trace_touches_the_trace_that_its_span_left(streaming):
+    delivered = []
+
+    def note(changes: traces.TraceChanges) -> None:
+        delivered.append((values(changes.touched, "trace_id"), values(changes.current, "event_id")))
+
+    columns = "event_id AS span", "make_date(year, month, day) AS utc_day", "(ingested_at, event_id, trace_id) AS copy"
+    job = streaming(lambda stream, run: traces.start_on_traces(stream.selectExpr(*columns), F.max, run, note))
+    job.deliver(span("a"), span("b"))
+    job.deliver(span("a", None, ingested_at=text(after(1))))
+    assert delivered == [(["t"], ["a", "b"]), (["t"], ["b"])]
+
+
+def test_live_silver_equals_the_batch_job_on_odd_rows_and_after_a_repeated_batch(spark, lake, streaming):
+    resent = {"ingested_at": text(after(900))} | arriving(after(48))
+    # Made-up faults: missing ids, an unreadable start and an empty trace id.
+    odd = [span(None), span("lost", None), root("undated", start_time="soon"), root(""), span("blank", "")]
+    first = [*odd, *odd, root("t"), root("u"), root("v"), span("a"), span("b", "u"), root("w"), span("c", "w")]
+    corrected = [span("a", "new", **resent), root("v", after(-72), agent_name=""), span("c", "w", "other", **resent)]
+    second = [*odd, *corrected, root("new", after(24)), root("fresh", after(72)), span("d", "fresh", start=after(72))]
+    outdated = [span("a"), span("b", "w", ingested_at=text(after(-1))), root("v", after(96), **resent)]
+
+    job = streaming(lambda stream, run: live_tables.start_silver(stream, lake.silver, run))
+    job.deliver(*first)
+    with stopping_at(live_tables, "revise_silver", finish_call=True):
+        job.deliver(*second)
+    job.resume()
+    assert_same_rows(records(lake.silver.rows()), records(build_conversations(frame(spark, first + second))))
+    job.deliver(*outdated)
+    assert_same_rows(records(lake.silver.rows()), records(build_conversations(frame(spark, first + second + outdated))))
+
+
 def test_a_language_model_grades_every_answer_of_the_stream_once(spark, lake, streaming):
     def connect():
         # Stands in for a language model: the made-up answers are their own grades.
